@@ -20,6 +20,8 @@ def _resolve(spark: SparkSession, path: str):
 
 def folder_name(name: str) -> str:
     """Percent-encode a table name, so that it is one path segment that Spark does not hide."""
+    if not name:
+        raise ValueError("a table needs a name")
     encoded = quote(name, safe="")
     if encoded[0] in "._":
         return f"%{ord(encoded[0]):02X}{encoded[1:]}"

@@ -18,23 +18,31 @@ from cohortgate.functions.columns import quoted
 _NESTED = (ArrayType, MapType, StructType)
 
 
+def _laid_out(size: str) -> str:
+    """A positive double's first 15 digits around a point. Unlike a decimal, this fits any size."""
+    # Java prints subnormal doubles with too few digits, so they are scaled up first.
+    shift = f"IF({size} < 2.2250738585072014e-308, 22, 0)"
+    scientific = f"split(format_number({size} * pow(10, {shift}), '0.{'#' * 14}E0'), 'E')"
+    parts = f"struct(replace(_s[0], '.') AS digits, int(_s[1]) + 1 - {shift} AS whole)"
+    return f"""transform(transform(array({scientific}), _s -> {parts}), n -> CASE
+        WHEN n.whole <= 0 THEN '0.' || repeat('0', -n.whole) || n.digits
+        WHEN n.whole >= length(n.digits) THEN rpad(n.digits, n.whole, '0')
+        ELSE overlay(n.digits PLACING '.' FROM n.whole + 1 FOR 0) END)[0]"""
+
+
 def plain_number(value: str) -> str:
     """A double with at most 15 significant digits, no exponent and no needless zeros.
 
-    Most values already print that way. The rest are laid out from their scientific form, which
-    unlike a decimal covers the whole range of doubles. Non-finite values give null.
+    Whole numbers and those with few decimals take a short cut. Non-finite values give null.
     """
-    scientific = f"split(format_number(abs({value}), '0.{'#' * 14}E0'), 'E')"
-    digits, before_point = f"replace({scientific}[0], '.')", f"(int({scientific}[1]) + 1)"
-    laid_out = f"""CASE
-        WHEN {before_point} <= 0 THEN '0.' || repeat('0', -{before_point}) || {digits}
-        WHEN {before_point} >= length({digits}) THEN rpad({digits}, {before_point}, '0')
-        ELSE overlay({digits} PLACING '.' FROM {before_point} + 1 FOR 0) END"""
+    size = f"abs({value})"
     return f"""CASE
-        WHEN abs({value}) < 1e15 AND {value} = rint({value}) THEN string(bigint({value}))
-        WHEN abs({value}) >= 1e-3 AND abs({value}) < 1e7 AND rint({value} * 1e7) / 1e7 = {value}
+        WHEN {size} < 1e15 AND {value} = rint({value}) THEN string(bigint({value}))
+        WHEN {size} >= 1e-3 AND {size} < 1e7 AND rint({value} * 1e7) / 1e7 = {value}
             THEN string({value})
-        WHEN abs({value}) < double('Infinity') THEN IF({value} < 0, '-', '') || {laid_out} END"""
+        WHEN {size} BETWEEN 1e15 AND 1e16 THEN string(bround(bigint({value}), -1))
+        WHEN {size} BETWEEN 1e16 AND 1e17 THEN string(bround(bigint({value}), -2))
+        WHEN {size} < double('Infinity') THEN IF({value} < 0, '-', '') || {_laid_out(size)} END"""
 
 
 def is_text(field: StructField) -> bool:

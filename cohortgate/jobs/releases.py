@@ -20,7 +20,7 @@ from cohortgate.plans.refresh import refresh_programme
 from cohortgate.plans.release import Release, release_study
 from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, LinkedStudy, Study
 from cohortgate.sinks.store import TableStore
-from cohortgate.sources.forms import UNNAMED_FORM
+from cohortgate.sources.forms import NAMELESS_FORMS
 from cohortgate.sources.released import scan_release
 from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import output_folder, run_each
@@ -130,7 +130,8 @@ def release_partial_keys(
     study = programme.CEDAR
     tables = _release(study, TrialTables(spark, data_dir), output, release_date).tables
     tables = {name: df.drop("trialno") if name in study.keyless else df for name, df in tables.items()}
-    return _rows_per_key(tables, trialno="string").replace({UNNAMED_FORM: None}, subset="table_name")
+    received_names = {table: form for form, table in NAMELESS_FORMS.items()}
+    return _rows_per_key(tables, trialno="string").replace(received_names, subset="table_name")
 
 
 def release_genomes_only(

@@ -98,7 +98,7 @@ def parse_records(
     are not counted. The columns in ``keep`` are carried along.
     """
     field = _field_pattern(sep)
-    pattern = F.lit(rf"({field}(?:{_literal(sep)}{field})*+)(?:(?:\r?\n)++|(?<=[^\n])\z)")
+    pattern = F.lit(rf"(?!\z)({field}(?:{_literal(sep)}{field})*+)(?:\r?\n)*+")
     if skip is None:
         text = F.regexp_replace("body", r"\A(?:\r?\n)++", "")
     else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from cohortgate.functions.columns import quoted
 from cohortgate.functions.dates import register_sql_functions
 from cohortgate.operators.tablesets import TableSet
 
+_FINAL_SEMICOLON = re.compile(r";\s*(--.*\n\s*)*\Z")
+
 
 def run_extracts(
     spark: SparkSession, folder: str, tables: TableSet, exclude: Collection[str] = ()
@@ -30,7 +33,7 @@ def run_extracts(
 
 
 def _evaluate(spark: SparkSession, query: str, tables: TableSet) -> DataFrame:
-    query = query.strip().removesuffix(";")
+    query = _FINAL_SEMICOLON.sub("", query + "\n")
     used = {f"t{n}": name for n, name in enumerate(tables) if name.lower() in query.lower()}
     if not used:
         return spark.sql(query)

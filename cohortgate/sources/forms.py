@@ -11,8 +11,8 @@ from cohortgate.sources.delimited import field_named, parse_records
 
 FORM_SEPARATOR = "|"
 ORIGIN = ("file_path", "record_no")
-# The table for files that came without a form name.
-UNNAMED_FORM = "(unnamed)"
+# The tables for files whose form name is missing or empty.
+NAMELESS_FORMS = {None: "(unnamed)", "": "(blank)"}
 # More distinct column names than this mean that data is being read as headers.
 MAX_COLUMNS = 100_000
 
@@ -80,7 +80,7 @@ def form_tables(records: DataFrame, with_origin: bool = True) -> dict[str, DataF
             for name, spellings in columns.items()
         )
         own = records.where(_ACCEPTED).where(F.col("form_name").eqNullSafe(form))
-        tables[UNNAMED_FORM if form is None else form] = own.select(*values, *origin)
+        tables[NAMELESS_FORMS.get(form, form)] = own.select(*values, *origin)
     return dict(sorted(tables.items()))
 
 

@@ -45,13 +45,14 @@ def scan_released_table(spark: SparkSession, path: str, sep: str = "\t") -> Data
 
 
 def scan_release(spark: SparkSession, folder: str, sep: str = "\t") -> dict[str, DataFrame]:
-    """Every table in a folder, found by listing it."""
-    tables = run_each(
-        spark,
-        lambda name: scan_released_table(spark, f"{folder}/{name}", sep),
-        files.list_names(spark, folder),
-    )
-    return {unquote(re.sub(r"\.(txt|tsv)\Z", "", name)): df for name, df in tables.items()}
+    """Every table in a folder, found by listing it. A single file is named without its extension."""
+
+    def scan(entry: str) -> tuple[str, DataFrame]:
+        path = f"{folder}/{entry}"
+        name = unquote(entry) if files.is_folder(spark, path) else entry.rsplit(".", 1)[0]
+        return name, scan_released_table(spark, path, sep)
+
+    return dict(run_each(spark, scan, files.list_names(spark, folder)).values())
 
 
 def scan_releases(spark: SparkSession, root: str) -> dict[str, dict[str, DataFrame]]:
