@@ -1,4 +1,4 @@
-"""Single tables written as text. These are working copies for the data team, not releases."""
+"""Exports of single tables. These are working copies for the data team, not releases."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from cohortgate import files
 from cohortgate.operators.consent import EDITED_FIELDS
 from cohortgate.operators.projection import day_only, project_allowlist
 from cohortgate.sinks import text
+from cohortgate.sinks.ordered import write_sorted
 from cohortgate.sources.released import scan_data_lines
 from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import output_folder
@@ -47,10 +48,8 @@ def write_audit_tsv(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def sorted_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all assessments in participant order across files, and give each row's place."""
-    order = ["trial", F.asc_nulls_last("patno"), "entered_at", "visit_id"]
-    numbered = text.write_sorted_tsv(
-        TrialTables(spark, data_dir)["visits"],
-        f"{output_folder(spark, output, 'export')}/visits",
-        order,
-    )
+    visits = TrialTables(spark, data_dir)["visits"]
+    # The last term lets a large group of identical rows spread over several tasks.
+    order = ["trial", F.asc_nulls_last("patno"), "entered_at", "visit_id", "_metadata.row_index"]
+    numbered = write_sorted(visits, f"{output_folder(spark, output, 'export')}/visits", order)
     return numbered.select("row_no", "trial", "patno", "entered_at", "visit_id")

@@ -77,7 +77,7 @@ def reconcile_identifiers(spark: SparkSession, data_dir: str, output: str | None
     diagnosed = reconcile.diagnose_forms(
         data["consent_manifest"].select(*columns), biobank, data["sequencing_manifest"], clinical
     )
-    report = reconcile.crosswalk_lookup(materialize(diagnosed), biobank)
+    report = materialize(reconcile.crosswalk_lookup(diagnosed, biobank))
     write_audit_tsv(report, f"{output_folder(spark, output, 'reconciliation')}/reconciliation")
     return report.drop(*CONSENT_FLAGS)
 

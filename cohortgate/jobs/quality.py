@@ -6,11 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.operators import gates, profiling
 from cohortgate.operators.cohort import filter_trial
-from cohortgate.operators.genomes import count_linked_genomes
-from cohortgate.operators.tablesets import stack_named
+from cohortgate.operators.genomes import count_formless_genomes, count_linked_genomes
+from cohortgate.operators.tablesets import stack
 from cohortgate.operators.visits import MEASURES
-from cohortgate.plans.programme import CEDAR, LINKED_FORMS, LINKED_STUDIES, ROSTER_FORMS, by_study
-from cohortgate.plans.studies import GENOMES, LinkedStudy
+from cohortgate.plans.programme import (
+    CEDAR,
+    LINKED_FORMS,
+    LINKED_STUDIES,
+    ROSTER_FORMS,
+    by_study,
+    linked_consent,
+)
+from cohortgate.plans.studies import GENOMES
 from cohortgate.sinks.text import write_audit_tsv
 from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import materialize, output_folder
@@ -57,16 +64,16 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check per linked study that each table on offer has a patno, empty only among genomes."""
     data = TrialTables(spark, data_dir)
+    trials = [study.name for study in LINKED_STUDIES]
+    sequencing, consent = data["sequencing_manifest"], linked_consent(data)
     offered = data.pick(*LINKED_FORMS, "trial_links", "biobank_manifest")
-
-    def check(study: LinkedStudy) -> DataFrame:
-        tables = {name: study.own_rows(df) for name, df in offered.items()}
-        tables[GENOMES] = count_linked_genomes(
-            data["sequencing_manifest"], study.own_consent(data), tables["trial_links"]
-        )
-        return gates.check_required_key(tables, "patno", [GENOMES], weight="n_rows")
-
-    return stack_named({study.name: check(study) for study in LINKED_STUDIES}, "trial")
+    offered[GENOMES] = stack(
+        [
+            count_linked_genomes(sequencing, consent, data["trial_links"]),
+            count_formless_genomes(sequencing, consent, trials),
+        ]
+    )
+    return gates.check_required_key(offered, "patno", trials, [GENOMES], weight="n_rows")
 
 
 def month_text_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,13 +11,13 @@ from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import product
-from math import prod
+from math import isclose, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.text import letters_only
-from cohortgate.operators.joins import flag_membership, key_set, per_key
+from cohortgate.operators.joins import flag_membership, per_key
 from cohortgate.operators.near_ids import near_pairs
 from cohortgate.operators.tablesets import TableSet, stack, stack_named
 from cohortgate.workspace import materialize
@@ -34,48 +34,57 @@ COMPARISONS = {
 Pattern = tuple[str | None, ...]
 Rates = dict[str, dict[str, float]]
 
+_UNRELATED = ("different", "different", None, None)
+_RECORD = ["source", "other_patientid"]
 _MAX_STEPS, _TOLERANCE, _SMOOTHING = 500, 1e-9, 0.5
 
 
+def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs of a form and another source's patient id, with their edit ``distance`` if at most 1."""
+    equal = others.where("has_form").selectExpr(
+        *_RECORD, "other_patientid AS patientid", "0 AS distance"
+    )
+    formless = others.where("NOT has_form").select(*_RECORD)
+    near = near_pairs(forms, "patientid", formless, "other_patientid").join(formless, "other_patientid")
+    only_id = "IF(min(other_patientid) = max(other_patientid), min(other_patientid), NULL)"
+    owners = per_key(records, ["source", "trialno"], F.expr(f"{only_id} AS other_patientid"))
+    return (
+        stack([forms.join(stack([equal, near]), "patientid"), forms.join(owners, "trialno")])
+        .groupBy(*forms.columns, *_RECORD)
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
 def compare_records(consent: DataFrame, sources: TableSet) -> DataFrame:
     """Each consent form against the patient ids of other sources that could be its own.
 
-    An id is a candidate if it is within one slip of the form's, or is the only one to which the
-    source gives the form's trial number. A number that several ids share, like a placeholder,
-    points to nobody, though it still counts as evidence. ``rival_form`` says whether the
-    candidate is the exact id of some other form and not of this one.
+    Candidates are the form's own id, ids without a form that are within one slip of it, and the
+    id to which a source gives its trial number. A number that several ids share, like a
+    placeholder, points to nobody, though it still counts as evidence. ``rival_form`` says whether
+    the candidate is the exact id of another form and not of this one.
     """
     forms = consent.select("consent_id", "patientid", "trialno", "form_initials")
+    # The empty frame supplies the trialno column if no source has one.
     records = stack([stack_named(sources, "source"), forms.select("trialno").limit(0)]).selectExpr(
         "source", "patientid AS other_patientid", "trialno"
     )
-    record = ["source", "other_patientid"]
-    others = per_key(records, record, F.expr("count(trialno) > 0 AS numbered"))
+    others = per_key(records, _RECORD, F.expr("count(trialno) > 0 AS numbered"))
     own_ids = forms.selectExpr("patientid AS other_patientid")
     others = materialize(flag_membership(others, own_ids, "other_patientid", "has_form"))
-
-    near = near_pairs(forms, "patientid", others, "other_patientid")
-    by_id = forms.join(near.join(others.select(*record), "other_patientid"), "patientid")
-    only_id = "IF(min(other_patientid) = max(other_patientid), min(other_patientid), NULL)"
-    owners = per_key(records, ["source", "trialno"], F.expr(f"{only_id} AS other_patientid"))
-    pairs = (
-        stack([by_id, forms.join(owners, "trialno")])
-        .groupBy(*forms.columns, *record)
-        .agg(F.min("distance").alias("distance"))
-        .join(others, record)
-    )
-    pairs = flag_membership(pairs, key_set(records, records.columns), records.columns, "same_number")
-    same_initials = letters_only("form_initials") == F.left(letters_only("other_patientid"), F.lit(2))
-    return pairs.withColumn("same_initials", same_initials).selectExpr(
+    pairs = _candidates(forms, records, others).join(others, _RECORD)
+    pairs = flag_membership(pairs, records, records.columns, "same_number")
+    initials = F.left(letters_only("other_patientid"), F.lit(2))
+    return pairs.withColumn("same_initials", letters_only("form_initials") == initials).selectExpr(
         "consent_id",
         "patientid",
         "trialno",
-        *record,
+        *_RECORD,
         """CASE WHEN distance = 0 THEN 'same' WHEN distance = 1 THEN 'one_slip'
             WHEN patientid IS NOT NULL THEN 'different' END AS patientid_agreement""",
         """CASE WHEN same_number THEN 'same' WHEN numbered AND trialno IS NOT NULL
             THEN 'different' END AS trialno_agreement""",
-        "CASE same_initials WHEN true THEN 'same' WHEN false THEN 'different' END AS initials_agreement",
+        """CASE same_initials WHEN true THEN 'same' WHEN false THEN 'different' END
+            AS initials_agreement""",
         "IF(has_form AND patientid IS DISTINCT FROM other_patientid, 'yes', 'no') AS rival_form",
     )
 
@@ -121,12 +130,16 @@ def learn_match_model(compared: DataFrame) -> MatchModel:
     """Fit the model to the rows of :func:`compare_records`."""
     rows = sorted(compared.groupBy(*COMPARISONS).count().collect(), key=str)
     counts = {tuple(row[:-1]): row[-1] for row in rows}
-    model = MatchModel(0.5, COMPARISONS, _rates({}))
+    # Candidates were picked for agreeing somewhere. Without the mass of pairs that agree nowhere,
+    # the fit would conclude that unrelated records usually share an identifier.
+    n_candidates = sum(counts.values())
+    counts[_UNRELATED] = n_candidates * (n_candidates - 1)
+    model = MatchModel(1 / (n_candidates + 2), COMPARISONS, _rates(counts))
     for _ in range(_MAX_STEPS):
         matches = {pattern: n * model.probability(pattern) for pattern, n in counts.items()}
         others = {pattern: n - matches[pattern] for pattern, n in counts.items()}
         share = (sum(matches.values()) + 1) / (sum(counts.values()) + 2)
         before, model = model, MatchModel(share, _rates(matches), _rates(others))
-        if abs(share - before.share) < _TOLERANCE:
+        if isclose(share, before.share, rel_tol=_TOLERANCE):
             break
     return model

@@ -17,16 +17,15 @@ SCORE_DECIMALS = 4
 
 
 def _terms(texts: DataFrame, *keep: str) -> DataFrame:
-    """Each comment's distinct words and word pairs, with digits and capitalised names masked."""
-    digits_masked = F.regexp_replace("comments", "[0-9]", "9")
-    words = F.regexp_extract_all(digits_masked, F.lit(r"\p{L}+|9+(?:[-/]9+)*+|\S"), 0)
-    shape = r"IF(word RLIKE r'^\p{Lu}\p{Ll}', '<Name>', word)"
-    pairs = "zip_with(array_prepend({0}, '<start>'), {1}, (one, two) -> one || ' ' || two)"
-    kinds = ["words", pairs.format("words", "shapes"), pairs.format("shapes", "shapes")]
-    return (
-        texts.select(*keep, words.alias("words"))
-        .selectExpr("*", f"transform(words, word -> {shape}) AS shapes")
-        .selectExpr(*keep, f"explode_outer(array_distinct(concat({', '.join(kinds)}))) AS term")
+    """Each comment's distinct words and word pairs, with digits and capitalised words masked.
+
+    Masking lets the model carry over to names and numbers it has not seen, and keeps them out of it.
+    """
+    masked = F.regexp_replace(F.regexp_replace("comments", "[0-8]", "9"), r"\p{Lu}\p{Ll}+", "Name")
+    words = F.regexp_extract_all(masked, F.lit(r"\p{L}+|9+(?:[-/]9+)*+|\S"), 0)
+    pairs = "transform(words, (word, n) -> word || ' ' || coalesce(get(words, n + 1), ''))"
+    return texts.select(*keep, words.alias("words")).selectExpr(
+        *keep, f"explode(array_distinct(concat(words, {pairs}))) AS term"
     )
 
 
@@ -41,7 +40,6 @@ def learn_term_risks(labelled: DataFrame) -> DataFrame:
     prior = PRIOR_WEIGHT * (n_flagged + 1) / (n_read + 2)
     return (
         _terms(texts.where("n_read > 0"), "n_read", "n_flagged")
-        .where("term IS NOT NULL")
         .groupBy("term")
         .agg(F.sum("n_read").alias("n_read"), F.sum("n_flagged").alias("n_flagged"))
         .withColumn("risk", (F.col("n_flagged") + prior) / (F.col("n_read") + PRIOR_WEIGHT))

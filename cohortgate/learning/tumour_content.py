@@ -21,6 +21,10 @@ _RIDGE = 0.01
 _DECIMALS = 6
 
 
+def _as_percentage(sql: str) -> str:
+    return f"least(greatest({sql}, 0D), 100D)"
+
+
 def _features() -> dict[str, str]:
     """By name, SQL for each value's logarithm, its absence, and each other value in its absence."""
     known = {name: f"(abs({name}) < double('Infinity')) IS TRUE" for name in BLOOD_VALUES}
@@ -45,14 +49,15 @@ class TumourContentModel:
         """The estimate in percent. It is never null."""
         features = _features()
         terms = [f"{weight!r}D * {features[name]}" for name, weight in self.weights.items()]
-        return F.expr(f"least(greatest({' + '.join([f'{self.intercept!r}D', *terms])}, 0D), 100D)")
+        return F.expr(_as_percentage(" + ".join([f"{self.intercept!r}D", *terms])))
 
 
 def learn_tumour_content(baselines: DataFrame) -> TumourContentModel:
     """Fit a ridge regression, in one pass, to the rows with a measured tumour content."""
     features = _features()
     measured = baselines.where(finite(TARGET).isNotNull()).selectExpr(
-        TARGET, *(f"{sql} AS {name}" for name, sql in features.items())
+        f"{_as_percentage(TARGET)} AS {TARGET}",
+        *(f"{sql} AS {name}" for name, sql in features.items()),
     )
     lowest, highest = measured.agg(F.min(TARGET), F.max(TARGET)).first()
     if lowest == highest:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import as_names, present, quoted
-from cohortgate.operators.cohort import eligible_forms, resolve_cohort
+from cohortgate.operators.cohort import eligible_forms, filter_trial, resolve_cohort
 from cohortgate.operators.joins import Keys
-from cohortgate.operators.tablesets import TableSet, stack_named
+from cohortgate.operators.tablesets import TableSet, literal_rows, stack, stack_named
 
 
 def check_unique_keys(df: DataFrame, keys: Keys, within: Sequence[str] = ()) -> DataFrame:
@@ -33,25 +33,43 @@ def repeated_cohort_keys(consent: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def check_required_key(
-    tables: TableSet, key: str, nullable_in: Collection[str] = (), weight: str | None = None
+    tables: TableSet,
+    key: str,
+    trials: Sequence[str],
+    nullable_in: Collection[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per table: whether it has the key column, how often that is null, and whether it is ``ok``.
+    """Per trial and table: whether it has the key column, how often that is null, and if it is ``ok``.
 
-    Only the tables in ``nullable_in`` may leave the key empty. A table that is already counted can
-    say in the column ``weight`` how many rows each of its rows stands for.
+    Only the tables in ``nullable_in`` may leave the key empty. A table without a ``trial`` column
+    counts whole for every trial. A table that is already counted can say in the column ``weight``
+    how many rows each of its rows stands for.
     """
+    spark = next(iter(tables.values())).sparkSession
+    has_key = {name: bool(present(df, key)) for name, df in tables.items()}
+    offered = literal_rows(
+        spark,
+        [{"trial": t, "table_name": name, "has_key": has_key[name]} for t in trials for name in tables],
+        "trial string, table_name string, has_key boolean",
+    )
 
-    def counts(df: DataFrame) -> DataFrame:
-        each = weight if weight in df.columns else "1"
-        has_key = bool(present(df, key))
-        nulls = f"coalesce(sum({each}) FILTER (WHERE {quoted(key)} IS NULL), 0)"
-        return df.selectExpr(
-            f"{has_key} AS has_key",
-            f"coalesce(sum({each}), 0) AS n_rows",
-            f"{nulls if has_key else 'bigint(NULL)'} AS n_null",
+    def rows(name: str, df: DataFrame) -> DataFrame:
+        if not present(df, "trial"):
+            df = df.withColumn("trial", F.explode(F.lit(list(trials))))
+        return filter_trial(df, trials).selectExpr(
+            "trial",
+            f"{weight if weight in df.columns else '1L'} AS n",
+            f"{quoted(key) if has_key[name] else 'NULL'} IS NULL AS keyless",
         )
 
     filled = F.expr("n_null = 0") | F.col("table_name").isin(list(nullable_in))
-    return stack_named({name: counts(df) for name, df in tables.items()}).withColumn(
-        "ok", F.col("has_key") & filled
+    return (
+        stack([offered, stack_named({name: rows(name, df) for name, df in tables.items()})])
+        .groupBy("trial", "table_name")
+        .agg(
+            F.max("has_key").alias("has_key"),
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
+            F.expr("IF(max(has_key), sum(IF(keyless, n, 0)), NULL) AS n_null"),
+        )
+        .withColumn("ok", F.col("has_key") & filled)
     )

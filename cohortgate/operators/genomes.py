@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.identifiers import genome_build, is_germline, patient_from_sample
-from cohortgate.operators.cohort import eligible_forms
+from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER, eligible_forms
 from cohortgate.operators.joins import (
     drop_members,
     flag_membership,
@@ -100,19 +102,43 @@ def link_genomes(sequencing: DataFrame, consent: DataFrame, links: DataFrame) ->
 
 
 def count_linked_genomes(sequencing: DataFrame, consent: DataFrame, links: DataFrame) -> DataFrame:
-    """How many rows :func:`link_genomes` gives each ``patno``, null included.
+    """Per trial and ``patno``, the ``n_rows`` that :func:`link_genomes` gives samples with a form.
 
     Counts are passed along the chain instead of rows, so repeated ids multiply numbers, not work.
+    Samples whose form has no link count under a null patno.
     """
-    samples = sequencing.groupBy("patientid").agg(F.count("*").alias("n_rows"))
-    for source, key, target in ((consent, "patientid", "trialno"), (links, "trialno", "patno")):
-        ways = source.groupBy(key, target).agg(F.count("*").alias("n_ways"))
-        samples = (
-            left_join(samples, ways, key)
-            .groupBy(target)
-            .agg(F.expr("sum(n_rows * coalesce(n_ways, 1)) AS n_rows"))
+    samples = per_key(sequencing, "patientid", F.count("*").alias("n_rows"))
+    numbers = (
+        consent.join(samples, "patientid")
+        .groupBy(F.struct(*TRIAL_NUMBER).alias("number"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .select("number.*", "n_rows")
+    )
+    return (
+        left_join(numbers, links, TRIAL_NUMBER)
+        .groupBy(*PARTICIPANT)
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+
+
+def count_formless_genomes(
+    sequencing: DataFrame, consent: DataFrame, trials: Sequence[str]
+) -> DataFrame:
+    """Per trial, the ``n_rows`` of samples whose patient id is on none of its consent forms."""
+    patients = (
+        stack([sequencing.selectExpr("patientid", "1 AS sample"), consent.select("patientid", "trial")])
+        .groupBy("patientid")
+        .agg(
+            F.count("sample").alias("n_rows"),
+            F.array(*(F.max(F.col("trial") == trial) for trial in trials)).alias("on_form"),
         )
-    return samples
+    )
+    return (
+        patients.selectExpr("patientid", "n_rows", "posexplode(on_form) AS (place, found)")
+        .where("patientid IS NULL OR found IS NOT TRUE")
+        .groupBy(F.lit(list(trials))[F.col("place")].alias("trial"))
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
 
 
 def delivered_genomes(sequencing: DataFrame, consent: DataFrame) -> DataFrame:

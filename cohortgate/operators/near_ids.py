@@ -2,7 +2,8 @@
 
 Two ids are one replacement apart if they are equal once the same position is deleted from both,
 and one insertion apart if a deletion from one gives the other. Joining on those deletions finds
-every such pair and only such pairs, so the work follows the answer, not the square of the input.
+every such pair, and meets no id that is more than two edits away, so the work follows the answer
+and not the square of the input.
 """
 
 from __future__ import annotations
@@ -14,24 +15,19 @@ from cohortgate.functions.columns import ColumnOrName, as_column
 from cohortgate.functions.text import ascii_upper
 from cohortgate.operators.joins import drop_members, key_set
 
-# Join keys hash a text with a tag: a deleted position, 0 for the whole id, or one of these.
-_LEFT_IS_LONGER, _RIGHT_IS_LONGER = -1, -2
-
 
 def comparable_id(value: ColumnOrName) -> Column:
     """An id without outer spaces and in upper case."""
     return ascii_upper(F.trim(as_column(value)))
 
 
-def _with_join_keys(ids: DataFrame, column: str, longer: int, shorter: int) -> DataFrame:
-    whole = f"array(xxhash64(0, text), xxhash64({shorter}, text))"
-    deleted = f"array(xxhash64(position, rest), xxhash64({longer}, rest))"
+def _deletions(ids: DataFrame, column: str) -> DataFrame:
+    """A hash of each id less each of its positions; the position past the end leaves it whole."""
     return (
         key_set(ids, column)
         .withColumn("text", comparable_id(column))
-        .selectExpr("*", "explode(sequence(0, length(text))) AS position")
-        .selectExpr("*", "left(text, position - 1) || substr(text, position + 1) AS rest")
-        .selectExpr(column, f"explode(IF(position = 0, {whole}, {deleted})) AS join_key")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS before")
+        .selectExpr(column, "xxhash64(left(text, before) || substr(text, before + 2)) AS deletion")
     )
 
 
@@ -41,12 +37,12 @@ def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -
     Case and outer spaces are ignored. The two columns must have different names.
     """
     return (
-        _with_join_keys(left, left_id, _LEFT_IS_LONGER, _RIGHT_IS_LONGER)
-        .join(_with_join_keys(right, right_id, _RIGHT_IS_LONGER, _LEFT_IS_LONGER), "join_key")
+        _deletions(left, left_id)
+        .join(_deletions(right, right_id), "deletion")
         .select(left_id, right_id)
         .distinct()
         .withColumn("distance", F.levenshtein(comparable_id(left_id), comparable_id(right_id), 1))
-        # Beyond its threshold the distance is -1, which only a hash collision can produce.
+        # Beyond its threshold the distance is -1.
         .where("distance >= 0")
     )
 

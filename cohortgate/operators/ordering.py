@@ -17,9 +17,6 @@ from cohortgate.workspace import checkpointed
 
 RANGE = "_range"
 
-# monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
-_PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
-
 
 def in_ranges(df: DataFrame, order: Sequence[ColumnOrName], ranges: int | None = None) -> DataFrame:
     """Sort ``df`` across partitions and record each row's partition in the column ``_range``.
@@ -66,19 +63,3 @@ def with_running_total(
     within = Window.partitionBy(*keys, RANGE).orderBy(order)
     total = F.sum(amount).over(within) + F.coalesce("_carried", F.lit(0))
     return _with_carry(ranged, keys, amount, F.sum).withColumn(name, total).drop("_carried")
-
-
-def sort_by_key(
-    df: DataFrame, order: Sequence[ColumnOrName], name: str = "row_no", ranges: int | None = None
-) -> DataFrame:
-    """Sort all rows and number them from 1 in a first column. Partitions come in that order."""
-    # The tie-break lets a large group of identical rows spread over several ranges.
-    distinguished = df.withColumn("_tie", F.monotonically_increasing_id())
-    ranged = in_ranges(distinguished, [*order, "_tie"], ranges)
-    sizes = dict(ranged.groupBy(RANGE).count().collect())
-    first_rows = [1]
-    for index in range(max(sizes, default=0)):
-        first_rows.append(first_rows[-1] + sizes.get(index, 0))
-    first_row = F.from_json(F.lit(str(first_rows)), "array<bigint>")[F.col(RANGE)]
-    number = first_row + F.expr(_PLACE_IN_PARTITION)
-    return ranged.select(number.alias(name), "*").drop("_tie", RANGE)

@@ -11,9 +11,9 @@ from cohortgate.functions.columns import quoted
 from cohortgate.functions.identifiers import trialno_suffix
 from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
-from cohortgate.operators.joins import drop_members, flag_membership, key_set, left_join, per_key
+from cohortgate.operators.joins import drop_members, flag_membership, key_set, per_key
 from cohortgate.operators.projection import add_constants
-from cohortgate.operators.tablesets import stack_named
+from cohortgate.operators.tablesets import literal_rows, stack_named
 
 # Diagnoses by four flags, in this order: trial number in the clinical data, patient id in the
 # biobank, trial number in the biobank, patient id sequenced. 1000 has no diagnosis.
@@ -43,18 +43,6 @@ def classify_linkage(flags: tuple[str, str, str, str] = LINKAGE_FLAGS) -> Column
     return F.expr(f"try_element_at(map({entries}), {digits})")
 
 
-def crosswalk_lookup(consent: DataFrame, biobank: DataFrame) -> DataFrame:
-    """Add the biobank's trial numbers for the form's patient id, and the reverse.
-
-    Where the biobank has several, the form comes once for each combination.
-    """
-    pairs = biobank.select(*_PAIR).distinct()
-    numbers = pairs.withColumnRenamed("trialno", "trialno_biobank")
-    patients = pairs.withColumnRenamed("patientid", "patientid_biobank")
-    joined = left_join(left_join(consent, numbers, "patientid"), patients, "trialno")
-    return joined.selectExpr(*map(quoted, consent.columns), "trialno_biobank", "patientid_biobank")
-
-
 def diagnose_forms(
     consent: DataFrame,
     biobank: DataFrame,
@@ -81,6 +69,24 @@ def diagnose_forms(
     )
 
 
+def crosswalk_lookup(diagnosed: DataFrame, biobank: DataFrame) -> DataFrame:
+    """To the result of :func:`diagnose_forms`, add the biobank's partners of either identifier.
+
+    Where the biobank has several, the form comes once for each combination. Forms known to have
+    none are matched with one blank row, which makes these inner joins: Spark can split those on
+    the biobank's side too, where a placeholder may be shared by very many.
+    """
+    pairs = biobank.select(*_PAIR).distinct()
+    blank = literal_rows(biobank.sparkSession, [{}], "patientid string, trialno string")
+    report = diagnosed
+    for known, partner in (_PAIR, _PAIR[::-1]):
+        partners = pairs.where(f"{known} IS NOT NULL").union(blank)
+        partners = partners.selectExpr(f"struct({known} AS id) AS _id", f"{partner} {partner}_biobank")
+        sought = F.expr(f"struct(IF({known}_in_biobank, {known}, NULL) AS id)")
+        report = report.withColumn("_id", sought).join(partners, "_id").drop("_id")
+    return report
+
+
 def crosswalk_disagreements(consent: DataFrame, biobank: DataFrame) -> DataFrame:
     """The biobank's pairings that share exactly one identifier with a consent form."""
     pairs = per_key(

@@ -136,7 +136,7 @@ class LinkedStudy(Study):
 
     def findings(self, inputs: Inputs) -> DataFrame:
         repeats = gates.repeated_cohort_keys(inputs.consent, self.links(inputs))
-        keyless = gates.check_required_key(inputs.forms, "patno").where("NOT ok")
+        keyless = gates.check_required_key(inputs.forms, "patno", [self.name]).where("NOT ok")
         return _repeats_as_findings(repeats).union(
             keyless.selectExpr(
                 "IF(has_key, 'null_key', 'no_key_column')",
@@ -195,10 +195,8 @@ class LinkedStudy(Study):
         if GENOMES in self.excluded:
             return keep_members(forms, members, "patno")
         consent = self._forms_with_genomes(inputs)
-        samples = keep_members(inputs.shared[SEQUENCING], consent, "patientid")
-        linked = stack_named(
-            {GENOMES: genomes.count_linked_genomes(samples, consent, self.links(inputs))}
-        )
+        linked = genomes.count_linked_genomes(inputs.shared[SEQUENCING], consent, self.links(inputs))
+        linked = stack_named({GENOMES: linked.drop("trial")})
         if self.genomes_by_patient:
             return keep_members(forms, members, "patno").union(linked)
         return keep_members(forms.union(linked), members, "patno")

@@ -100,7 +100,7 @@ def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
     for instalment in yearly_instalments(visits, "entered_at"):
         merge_visit_instalment(store, instalment)
     schema = f"{visits.schema.toDDL()}, first_entered_at timestamp_ntz, n_versions bigint"
-    return _current_visits(store.read("visits", schema))
+    return store.read_merged("visits", _current_visits, schema)
 
 
 def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:

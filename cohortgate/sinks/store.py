@@ -23,6 +23,8 @@ MAX_PARTS = 8
 
 _PART = "stored_part"
 
+Combine = Callable[[DataFrame], DataFrame]
+
 
 class TableStore:
     """The tables under one folder, as of their newest complete version."""
@@ -51,6 +53,14 @@ class TableStore:
         table = self._state["tables"][name]
         return self.read_parts(name, table["parts"], StructType.fromJson(table["schema"]))
 
+    def read_merged(self, name: str, combine: Combine, schema: str | None = None) -> DataFrame:
+        """A table written by :meth:`Change.merge`. Just after a rewrite this costs no shuffle."""
+        rows = self.read(name, schema)
+        return rows if self.count_parts(name) == 1 else combine(rows)
+
+    def count_parts(self, name: str) -> int:
+        return len(self._state["tables"].get(name, {}).get("parts", ()))
+
     def read_parts(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
         folder = self.table_folder(name)
         reader = self.spark.read.schema(schema).option("basePath", folder)
@@ -105,15 +115,13 @@ class Change:
         self.tables.pop(name, None)
         return self.append(name, rows, partition_by)
 
-    def merge(
-        self, name: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Merge rows into a table whose content is ``combine(store.read(name))``.
+    def merge(self, name: str, rows: DataFrame, combine: Combine) -> DataFrame:
+        """Merge rows into a table that is read with :meth:`TableStore.read_merged`.
 
         ``combine`` reduces rows to one per key, in the same columns, and gives the same result in
         steps as at once. So a batch usually writes only its own rows, and the cost of rewriting
         the table is shared by ``MAX_PARTS`` batches.
         """
-        if len(self.tables.get(name, {}).get("parts", ())) < MAX_PARTS:
+        if self.store.count_parts(name) < MAX_PARTS:
             return self.append(name, combine(rows))
         return self.replace(name, combine(self.store.read(name).unionByName(rows)))

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortgate import files
-from cohortgate.functions.columns import ColumnOrName
 from cohortgate.functions.rendering import audit_value, holds_separator, is_text, release_value
-from cohortgate.operators.ordering import sort_by_key
 from cohortgate.operators.shapes import compare_shapes, file_shapes
 from cohortgate.sources.released import scan_physical_lines
 
@@ -60,7 +58,8 @@ def write_release_tsv(
     """Write a table so that every row is one line with the same number of fields.
 
     Nothing is quoted or trimmed, and null is empty. A separator or line break within a value
-    becomes a space or, if ``replace_separators`` is false, stops the job before it writes.
+    becomes a space or, if ``replace_separators`` is false, stops the job before it writes. The
+    files of a sorted table hold its rows in order when read by name.
     """
     damaged = [holds_separator(field, sep) for field in df.schema if is_text(field)]
     if damaged and not replace_separators and not df.where(" OR ".join(damaged)).isEmpty():
@@ -84,15 +83,6 @@ def write_audit_tsv(df: DataFrame, path: str, sep: str = "\t") -> None:
     _write_verbatim(rendered, names, path, sep)
 
 
-def write_sorted_tsv(
-    df: DataFrame, path: str, order: Sequence[ColumnOrName], n_files: int | None = None
-) -> DataFrame:
-    """Write files that hold the rows in order when read by name; return the numbered rows."""
-    numbered = sort_by_key(df, order, ranges=n_files)
-    write_release_tsv(numbered, path)
-    return numbered
-
-
 def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:
     """Write each decoded workbook as one delimited file with double-quote quoting, header first.
 

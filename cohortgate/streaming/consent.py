@@ -60,7 +60,7 @@ def track_consent(
 
 def consent_states(spark: SparkSession, path: str) -> DataFrame:
     """What :func:`track_consent` has stored. A form is ``revoked`` if it ceased to be eligible."""
-    return _latest_decisions(TableStore(spark, path).read("decisions")).selectExpr(
+    return TableStore(spark, path).read_merged("decisions", _latest_decisions).selectExpr(
         "consent_id",
         "trialno",
         "state",

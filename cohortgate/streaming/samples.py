@@ -41,7 +41,7 @@ def register_plates(plates: DataFrame, path: str, trigger: Trigger = None) -> St
 
 def plate_register(spark: SparkSession, path: str) -> DataFrame:
     """The wells that :func:`register_plates` knows, and in how many files each has come."""
-    register = _latest_bookings(TableStore(spark, path).read("register", _REGISTER))
+    register = TableStore(spark, path).read_merged("register", _latest_bookings, _REGISTER)
     return register.select("sample_well", "sample_id", "file_path", "received_at", "n_files")
 
 
@@ -87,7 +87,7 @@ def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> S
 
 def delivery_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals that :func:`total_deliveries` has stored."""
-    return _summed(TableStore(spark, path).read("totals", _TOTALS)).where("n_deliveries > 0")
+    return TableStore(spark, path).read_merged("totals", _summed, _TOTALS).where("n_deliveries > 0")
 
 
 def _earliest_dates(dates: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def await_pairs(
 def ready_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The patients whose pair of genomes was completed by the stream of :func:`await_pairs`."""
     return (
-        _earliest_dates(TableStore(spark, path).read("dates"))
+        TableStore(spark, path)
+        .read_merged("dates", _earliest_dates)
         .where(f"{_PAIRED} AND NOT ready_before")
         .selectExpr("* EXCEPT (ready_before)", "greatest(germline_date, tumour_date) AS ready_date")
     )

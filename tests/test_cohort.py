@@ -40,7 +40,7 @@ def test_withheld_columns_are_never_even_read(spark, settings, small_dir):
 def test_only_the_named_table_may_leave_the_key_empty(spark):
     gappy = frame(spark, "patno long", [(1,), (None,)])
     tables = {"genomes": gappy, "visits": gappy, "lots": gappy.toDF("lot"), "none": gappy.limit(0)}
-    assert bag(gates.check_required_key(tables, "patno", ["genomes"])) == bag(
+    assert bag(gates.check_required_key(tables, "patno", ["T"], ["genomes"]).drop("trial")) == bag(
         [
             ("genomes", True, 2, 1, True),
             ("visits", True, 2, 1, False),

@@ -76,13 +76,3 @@ def test_a_hot_key_spans_ranges_yet_scans_equal_plain_windows(ranged):
     )
     totals = ordering.with_running_total(ranged, ["k"], "at", F.col("v"), "x")
     assert bag(totals.select("at", "x")) == bag(ranged.select("at", F.sum("v").over(whole)))
-
-
-def test_numbering_is_gapless_and_spreads_identical_rows(spark):
-    rows = spark.range(0, 900, 1, 4).selectExpr("IF(id < 600, 700, id) AS k")
-    numbered = ordering.sort_by_key(rows, ["k"], ranges=6)
-    assert [tuple(row) for row in numbered.collect()] == list(
-        enumerate(sorted([700] * 600 + list(range(600, 900))), 1)
-    )
-    assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
-    assert numbered.where("k = 899").first().row_no == 900

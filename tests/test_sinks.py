@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from cohortgate import files
 from cohortgate.operators.profiling import table_dims
 from cohortgate.plans.release import seal_export
 from cohortgate.sinks import snapshots, text
+from cohortgate.sinks.ordered import write_sorted
 from cohortgate.sinks.resumable import is_complete
 from cohortgate.sinks.store import MAX_PARTS, TableStore
 from cohortgate.sources.released import scan_release, scan_released_table
@@ -58,14 +60,22 @@ def test_audit_format_tells_null_from_text(spark, tmp_path):
     ]
 
 
-def test_sorted_files_hold_the_rows_in_order_when_read_by_name(spark, tmp_path):
-    rows = spark.range(500).selectExpr("id * 7919 % 100 AS k")
-    text.write_sorted_tsv(rows, f"{tmp_path}/t", ["k"], n_files=12)
+def test_sorted_files_hold_the_rows_in_order_and_share_out_identical_rows(spark, tmp_path):
+    spark.range(0, 900, 1, 4).selectExpr("IF(id < 600, 700, id) AS k").write.parquet(f"{tmp_path}/in")
+    rows = spark.read.parquet(f"{tmp_path}/in")
+    numbered = write_sorted(rows, f"{tmp_path}/t", ["k", "_metadata.row_index"], n_files=12)
+    expected = sorted([700] * 600 + list(range(600, 900)))
+    assert bag(numbered) == bag(enumerate(expected, 1))
+    parts = [pq.read_table(path)["k"].to_pylist() for path in sorted(tmp_path.glob("t/part-*"))]
+    assert sum(parts, []) == expected and max(map(len, parts)) < 300
+
+
+def test_the_text_files_of_a_sorted_table_are_in_order_too(spark, tmp_path):
+    rows = spark.range(500).selectExpr("id * 7919 % 100 AS k", "0 AS v")
+    text.write_release_tsv(rows.repartitionByRange(12, "k").sortWithinPartitions("k"), f"{tmp_path}/t")
     written = text_files(tmp_path / "t")
     assert len(written) == 12
-    assert [line for lines in written for line in lines[1:]] == [
-        f"{place + 1}\t{place // 5}" for place in range(500)
-    ]
+    assert [line for lines in written for line in lines[1:]] == [f"{n // 5}\t0" for n in range(500)]
 
 
 @pytest.mark.parametrize("damage", [None, "lost line", "extra field", "lost table", "stray table"])
