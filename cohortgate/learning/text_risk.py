@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortgate.operators.joins import per_key
+
 # A term's rate starts from that of all comments, which weighs as much as this many sightings.
 PRIOR_WEIGHT = 4
 # Scores are kept to this many decimals, which also bounds the number of distinct scores.
@@ -49,13 +51,8 @@ def learn_term_risks(labelled: DataFrame) -> DataFrame:
 def score_comments(rows: DataFrame, risks: DataFrame) -> DataFrame:
     """Add a ``score`` from 0 to 1. Each distinct comment is scored once, over its whole text."""
     keyed = rows.withColumn("digest", F.unhex(F.sha2("comments", 256)))
-    scores = (
-        _terms(keyed.select("digest", "comments").distinct(), "digest")
-        .join(risks, "term")
-        .groupBy(F.struct("digest").alias("text"))
-        .agg(F.round(F.max("risk"), SCORE_DECIMALS).alias("score"))
-        .select("text.digest", "score")
-    )
+    known = _terms(keyed.select("digest", "comments").distinct(), "digest").join(risks, "term")
+    scores = per_key(known, "digest", F.round(F.max("risk"), SCORE_DECIMALS).alias("score"))
     return keyed.join(scores, "digest", "left").drop("digest").fillna(0.0, ["score"])
 
 

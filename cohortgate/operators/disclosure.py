@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.functions.text import ascii_lower
 from cohortgate.operators.cohort import PARTICIPANT
-from cohortgate.operators.joins import key_set, per_key
+from cohortgate.operators.joins import key_set, per_key, splittable
 from cohortgate.operators.tablesets import TableSet, select_present, stack_named
 from cohortgate.workspace import materialize, materialize_counted
 
@@ -115,7 +115,7 @@ def sample_distinct_texts(df: DataFrame, column: str, by: str, size: int, seed:
 def small_groups(people: DataFrame, traits: Sequence[str]) -> DataFrame:
     """Per trial and group size: the groups of that many participants who share all the traits."""
     members = materialize(
-        people.select(*PARTICIPANT, F.struct(*traits).alias("traits")).distinct()
+        splittable(people).select(*PARTICIPANT, F.struct(*traits).alias("traits")).distinct()
     )
     sizes = per_key(
         members,

@@ -16,6 +16,7 @@ from cohortgate.operators.joins import (
     latest_per_key,
     left_join,
     per_key,
+    splittable,
 )
 from cohortgate.operators.tablesets import stack
 
@@ -108,17 +109,9 @@ def count_linked_genomes(sequencing: DataFrame, consent: DataFrame, links: DataF
     Samples whose form has no link count under a null patno.
     """
     samples = per_key(sequencing, "patientid", F.count("*").alias("n_rows"))
-    numbers = (
-        consent.join(samples, "patientid")
-        .groupBy(F.struct(*TRIAL_NUMBER).alias("number"))
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select("number.*", "n_rows")
-    )
-    return (
-        left_join(numbers, links, TRIAL_NUMBER)
-        .groupBy(*PARTICIPANT)
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    total = F.sum("n_rows").alias("n_rows")
+    numbers = splittable(consent.join(samples, "patientid").groupBy(*TRIAL_NUMBER).agg(total))
+    return left_join(numbers, links, TRIAL_NUMBER).groupBy(*PARTICIPANT).agg(total)
 
 
 def count_formless_genomes(

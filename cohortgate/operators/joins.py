@@ -17,24 +17,27 @@ from cohortgate.functions.columns import all_filled, as_names, quoted
 
 Keys = str | Sequence[str]
 
+_MORE_THAN_ALL_PARTITIONS = 10_000_000
 
-def _packed(names: Keys, alias: str) -> Column:
-    return F.expr(f"struct({', '.join(map(quoted, as_names(names)))}) AS {alias}")
 
+def splittable(df: DataFrame) -> DataFrame:
+    """The same rows in the same partitions, but without Spark knowing how they are partitioned.
 
-def per_key(df: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
-    """One aggregated row per non-null key, to be used as the lookup side of a join.
-
-    The keys are grouped as one struct. Grouped as plain columns, the join would inherit the
-    aggregation's partitions, and Spark could no longer split a hot key of the other side.
+    Spark does not split a hot key of a join that inherits its partitions from the step before, or
+    passes them on to the step after. This belongs between two such steps on the same key.
     """
-    grouped = df.where(all_filled(keys)).groupBy(_packed(keys, "_key")).agg(*aggregates)
-    return grouped.selectExpr("_key.*", "* EXCEPT (_key)")
+    return df.coalesce(_MORE_THAN_ALL_PARTITIONS)
+
+
+def per_key(df: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
+    """One aggregated row per non-null key, to be used as the lookup side of a join."""
+    grouped = df.where(all_filled(keys)).groupBy(*map(quoted, as_names(keys)))
+    return splittable(grouped.agg(*aggregates))
 
 
 def key_set(df: DataFrame, keys: Keys) -> DataFrame:
-    """The distinct non-null keys of ``df``, laid out like :func:`per_key`."""
-    return df.where(all_filled(keys)).select(_packed(keys, "_key")).distinct().selectExpr("_key.*")
+    """The distinct non-null keys of ``df``, to be used as the lookup side of a join."""
+    return splittable(df.where(all_filled(keys)).selectExpr(*map(quoted, as_names(keys))).distinct())
 
 
 def keep_members(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:

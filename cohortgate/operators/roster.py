@@ -11,7 +11,7 @@ from cohortgate.functions.columns import present, quoted
 from cohortgate.functions.consent import CONSENT_FLAGS, export_decision
 from cohortgate.functions.identifiers import compose_trialno, unpack_trialno
 from cohortgate.operators.cohort import flag_eligible
-from cohortgate.operators.joins import full_join, keep_members, per_key
+from cohortgate.operators.joins import full_join, keep_members, per_key, splittable
 from cohortgate.operators.projection import drop_incomplete
 from cohortgate.operators.tablesets import TableSet, stack_named, union_manifests
 from cohortgate.workspace import materialize
@@ -75,7 +75,7 @@ def participant_manifest(roster: DataFrame, sequencing: DataFrame) -> DataFrame:
 
 def admitted(roster: DataFrame, key: str) -> DataFrame:
     """All roster rows of those whom at least one eligible row admits under ``key``."""
-    return keep_members(roster, roster.where("export_to_research"), key)
+    return splittable(keep_members(roster, roster.where("export_to_research"), key))
 
 
 def attach_trialno(form: DataFrame, roster: DataFrame, key: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.text import null_if_missing
-from cohortgate.operators.joins import per_key
+from cohortgate.operators.joins import per_key, splittable
 from cohortgate.sources.delimited import field_named, parse_records
 
 FORM_SEPARATOR = "|"
@@ -116,9 +116,8 @@ def header_drift(received: DataFrame) -> DataFrame:
     )
     sizes = per_key(headers, "form_name", F.count("*").alias("n_files"))
     columns = headers.selectExpr("file_path", "form_name", "explode_outer(header) AS column_name")
-    usage = per_key(columns, ["form_name", "column_name"], F.count("*").alias("n_files_with")).join(
-        sizes, "form_name"
-    )
+    usage = per_key(columns, ["form_name", "column_name"], F.count("*").alias("n_files_with"))
+    usage = splittable(usage.join(sizes, "form_name"))
     usual = "2 * n_files_with > n_files"
     # A form has fewer usual columns than twice its average header, so this join stays linear.
     missing = headers.join(usage.where(usual), "form_name").where(

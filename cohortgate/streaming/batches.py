@@ -84,7 +84,7 @@ def append_unseen(
 
     Rows with equal keys must be copies. The first key should roughly follow the order of arrival.
     """
-    unseen = rows.distinct()
+    unseen = rows.dropDuplicates(list(keys))
     if name in change.store.table_names:
         stored = overlapping(change.store.read(name), keys[0], rows, keys[0], keys[0])
         unseen = unseen.join(stored, list(keys), "left_anti").select(*rows.columns)
