@@ -42,6 +42,13 @@ def normalize_trialno(value: ColumnOrName) -> Column:
     return F.replace(as_column(value), F.lit("/"), F.lit("-"))
 
 
+def repair_trialno(value: ColumnOrName) -> Column:
+    """``11/675`` as ``011-0675``: any two numbers, padded and hyphenated. Other text gives null."""
+    two_numbers = r"^ *([0-9]{1,9})[^0-9A-Za-z]+([0-9]{1,9}) *\z"
+    site, number = (F.regexp_extract(as_column(value), two_numbers, part) for part in (1, 2))
+    return compose_trialno(site.try_cast("int"), number.try_cast("int"))
+
+
 def trialno_suffix(value: ColumnOrName) -> Column:
     """The number after the last hyphen; null unless that is 1 to 18 digits."""
     return F.regexp_extract(as_column(value), r"-([0-9]{1,18})\z", 1).try_cast("bigint")

@@ -15,6 +15,7 @@ from cohortgate.plans.programme import (
     POPLAR,
     ROSTER_FORMS,
     ROWAN,
+    by_study,
     linked_consent,
 )
 from cohortgate.sinks.text import write_audit_tsv
@@ -111,6 +112,20 @@ def confirm_trialno_by_initials(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def repair_trialno_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the forms that miss their clinical record only through padding or a separator."""
+    data = TrialTables(spark, data_dir)
+    return reconcile.repairable_trialnos(by_study(data["consent_manifest"]), data["trial_links"])
+
+
+def check_linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the consent forms whose trial number may release the wrong person's data."""
+    data = TrialTables(spark, data_dir)
+    return reconcile.doubtful_links(
+        by_study(data["consent_manifest"]), data["trial_links"], data["randomisations"]
+    )
+
+
 def near_patientid_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the consent forms that a sample may have missed through one typing slip."""
     data = TrialTables(spark, data_dir)

@@ -9,6 +9,11 @@ from cohortgate.jobs.shared_sql import (
     unpacked,
 )
 
+
+def _letters(column: str) -> str:
+    return f"nullif(upper(regexp_replace({column}, '[^A-Za-z]', '', 'g')), '')"
+
+
 LINK_GENOMES = """
 SELECT s.*, l.patno, l.trialno
 FROM sequencing_manifest s
@@ -127,8 +132,7 @@ matched AS (
            CASE WHEN n_candidates = 1 THEN min(r.patno) END AS found
     FROM forms f
     LEFT JOIN randomisations r ON r.trial = f.study AND r.dob = f.form_dob
-     AND upper(regexp_replace(initf03, '[^A-Za-z]', '', 'g'))
-         = nullif(upper(regexp_replace(form_initials, '[^A-Za-z]', '', 'g')), '')
+     AND {_letters("initf03")} = {_letters("form_initials")}
     WHERE study IN ('Alder', 'Birch', 'Fern')
       AND NOT EXISTS (FROM trial_links l WHERE l.trial = f.study AND l.trialno = f.trialno)
     GROUP BY consent_id, study, f.trialno
@@ -139,6 +143,35 @@ SELECT consent_id, trialno, n_candidates, found AS patno,
 FROM matched m
 """
 
+REPAIR_TRIALNO_FORMATS = f"""
+WITH {FORMS},
+parts AS (
+    SELECT *, regexp_extract_all(trialno, '[0-9]{{1,9}}')::INTEGER[] AS numbers FROM forms f
+    WHERE regexp_full_match(trialno, ' *[0-9]{{1,9}}[^[:alnum:]]+[0-9]{{1,9}} *')
+      AND NOT EXISTS (FROM trial_links l WHERE l.trial = f.study AND l.trialno = f.trialno)
+),
+repaired AS (
+    SELECT consent_id, study AS trial, trialno AS as_written,
+           {composed("numbers[1]", "numbers[2]")} AS trialno, eligible
+    FROM parts
+)
+SELECT *, EXISTS (FROM forms f WHERE f.study = r.trial AND f.trialno = r.trialno) AS already_claimed
+FROM repaired r SEMI JOIN trial_links USING (trial, trialno)
+"""
+
+CHECK_LINKED_IDENTITIES = f"""
+WITH {FORMS}
+SELECT consent_id, l.trial, l.trialno, l.patno,
+       bool_or({_letters("initf03")} = {_letters("form_initials")}) AS same_initials,
+       bool_or(dob = form_dob) AS same_dob
+FROM forms f
+JOIN trial_links l ON l.trial = f.study AND l.trialno = f.trialno
+JOIN randomisations r ON r.trial = l.trial AND r.patno = l.patno
+WHERE eligible
+GROUP BY consent_id, l.trial, l.trialno, l.patno
+HAVING NOT same_initials OR NOT same_dob
+"""
+
 _CODE_POINTS = """regexp_extract_all(translate(trim(patientid, ' '),
     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'), '(?s).')"""
 NEAR_PATIENTID_CANDIDATES = f"""

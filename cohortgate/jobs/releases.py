@@ -17,7 +17,7 @@ from cohortgate.plans import amendments, programme
 from cohortgate.plans.catalog import CATALOG
 from cohortgate.plans.programme import ALDER, BIRCH, FERN, linked_cohort
 from cohortgate.plans.refresh import refresh_programme
-from cohortgate.plans.release import Release, release_study
+from cohortgate.plans.release import Release, release_extract_folder, release_study, written_sizes
 from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, LinkedStudy, Study
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.forms import NAMELESS_FORMS
@@ -167,6 +167,19 @@ def release_full_extract_catalog(
     )
 
 
+def release_from_extract_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release_date: date | None = None,
+    folder: str = f"{programme.POLICY_FOLDER}/extracts",
+) -> DataFrame:
+    """Release Alder through a folder of query files, and give the size of each written table."""
+    data, output = TrialTables(spark, data_dir), output_folder(spark, output, "releases")
+    release = release_extract_folder(ALDER, data, folder, output, release_date)
+    return written_sizes(spark, release.receipts)
+
+
 def release_appending(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Release Alder, append those who have consented since, and give the marked link rows."""
     data = TrialTables(spark, data_dir)

@@ -48,6 +48,17 @@ SELECT table_name, patno, count(*) AS n_rows, (FROM verdict) AS published
 FROM released GROUP BY table_name, patno
 """
 
+RELEASE_FROM_EXTRACT_FOLDER = f"""
+WITH {_linked_study("Alder", _TABLES)},
+extracts(name, table_name, ncols) AS (
+    VALUES ('rand', 'randomisations', 5), ('death', 'deaths', 8), ('trialno', 'trial_links', 3),
+           ('genomes', 'genomes', 13)
+)
+SELECT name AS table_name, count(patno) AS nrows, ncols
+FROM extracts LEFT JOIN released USING (table_name)
+WHERE (FROM verdict) GROUP BY name, ncols
+"""
+
 RELEASE_WITH_EXCLUDED_EXTRACTS = f"""
 WITH {_linked_study("Birch", _TABLES[:-1])}
 SELECT table_name, count(patno) AS n_rows, count(DISTINCT patno) AS n_participants,

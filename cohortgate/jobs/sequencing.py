@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.operators import genomes
+from cohortgate.plans.programme import STUDIES, by_study
 from cohortgate.sources.tables import TrialTables
 
 
@@ -21,3 +22,13 @@ def sequencing_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each patient's newest germline genome and newest tumour genome."""
     return genomes.latest_deliveries(TrialTables(spark, data_dir)["sequencing_manifest"])
+
+
+def unconsented_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the delivered genomes that no release may include, and the storage they take."""
+    data = TrialTables(spark, data_dir)
+    return genomes.unconsented_genomes(
+        data["sequencing_manifest"],
+        by_study(data["consent_manifest"]),
+        [study.name for study in STUDIES],
+    )

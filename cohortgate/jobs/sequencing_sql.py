@@ -1,6 +1,6 @@
 """The results of :mod:`cohortgate.jobs.sequencing`, as DuckDB SQL."""
 
-from cohortgate.jobs.shared_sql import GERMLINE
+from cohortgate.jobs.shared_sql import FORMS, GERMLINE
 
 WELL_CONFLICTS = """
 SELECT sample_well, sample_id, count(*) OVER (PARTITION BY sample_well) AS n_samples_in_well,
@@ -33,3 +33,23 @@ QUALIFY row_number() OVER (
     ORDER BY delivery_date DESC NULLS LAST, deliveryid DESC NULLS LAST, sample_well DESC, path DESC
 ) = 1
 """
+
+UNCONSENTED_GENOMES = f"""
+WITH {FORMS},
+held AS (
+    SELECT patientid, count(*) AS n_paths, coalesce(sum(bytes), 0)::BIGINT AS total_bytes
+    FROM (SELECT patientid, max(bam_size) AS bytes FROM sequencing_manifest
+          WHERE path IS NOT NULL GROUP BY patientid, path)
+    GROUP BY patientid
+),
+admitted AS (
+    FROM forms WHERE eligible AND study IN ('Alder', 'Birch', 'Fern', 'Rowan', 'Poplar', 'Cedar')
+)
+SELECT patientid,
+       CASE WHEN patientid IS NULL THEN 'no_patientid'
+            WHEN patientid IN (SELECT patientid FROM forms WHERE eligible) THEN 'unknown_study'
+            WHEN patientid IN (SELECT patientid FROM forms) THEN 'not_eligible'
+            ELSE 'no_consent' END AS reason,
+       n_paths, total_bytes
+FROM held ANTI JOIN admitted USING (patientid)
+"""

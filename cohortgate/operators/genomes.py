@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.consent import is_eligible
 from cohortgate.functions.identifiers import genome_build, is_germline, patient_from_sample
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER, eligible_forms
 from cohortgate.operators.joins import (
@@ -140,6 +141,29 @@ def delivered_genomes(sequencing: DataFrame, consent: DataFrame) -> DataFrame:
     return sequencing.where("path IS NOT NULL").join(forms, "patientid")
 
 
+def unconsented_genomes(sequencing: DataFrame, consent: DataFrame, studies: Sequence[str]) -> DataFrame:
+    """Per patient id that no study may release: the ``reason``, and the genome files still held."""
+    of_study = F.col("trial").isin(list(studies))
+    forms = per_key(
+        consent,
+        "patientid",
+        F.max(is_eligible()).alias("eligible"),
+        F.max(is_eligible() & of_study).alias("admitted"),
+    )
+    reason = """CASE WHEN patientid IS NULL THEN 'no_patientid' WHEN eligible THEN 'unknown_study'
+        WHEN NOT eligible THEN 'not_eligible' ELSE 'no_consent' END AS reason"""
+    return (
+        sequencing.where("path IS NOT NULL")
+        .groupBy("patientid", "path")
+        .agg(F.max("bam_size").alias("bytes"))
+        .groupBy("patientid")
+        .agg(F.count("*").alias("n_paths"), F.expr("coalesce(sum(bytes), 0) AS total_bytes"))
+        .join(forms, "patientid", "left")
+        .where("admitted IS NOT TRUE")
+        .selectExpr("patientid", reason, "n_paths", "total_bytes")
+    )
+
+
 def split_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The germline samples and the tumour samples."""
     return samples.where(is_germline()), samples.where(~is_germline())

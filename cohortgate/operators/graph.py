@@ -7,8 +7,6 @@ with more than ``task_edges`` edges never enter one task: they are solved exactl
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +20,8 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 
 # The most edges that a task holds in memory at once: about 100 MB of Python objects.
 TASK_EDGES = 200_000
+# How far a large component is searched before it is first checked for having fallen apart.
+_FIRST_HOPS = 4
 
 
 def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
@@ -89,36 +89,55 @@ def _split_by_size(
     return sized.where(f"NOT {too_large}"), materialize(sized.where(too_large)) if n_large else None
 
 
-def _spread_by_joins(edges: DataFrame) -> DataFrame:
+def _advance(edges: DataFrame, n_hops: int) -> tuple[DataFrame, DataFrame | None]:
+    """Settle the nodes less than ``n_hops`` from a source, by one join per hop.
+
+    Also gives the graph that remains to be searched, if any, with the next nodes as its sources.
+    """
     steps = _both_ways(edges, "source")
     offers = steps.where("source IS NOT NULL")
     levels: list[DataFrame] = []
-    for hops in count():
+    while True:
         arrived = per_key(offers, "node", F.min("source").alias("source"))
         # Edges run both ways, so a neighbour that was reached before is in the last two levels.
         if levels:
             arrived = drop_members(arrived, stack(levels[-2:]), "node")
         frontier, n_nodes = materialize_counted(arrived)
-        levels.append(frontier.selectExpr("node", f"{hops} AS hops", "source"))
         if not n_nodes:
+            return stack(levels), None
+        if len(levels) == n_hops:
             break
-        offers = steps.drop("source").join(frontier, "node").selectExpr("neighbour AS node", "source")
-    return stack(levels)
+        levels.append(frontier.selectExpr("node", f"{len(levels)} AS hops", "source"))
+        onward = steps.drop("source").join(frontier, "node")
+        offers = onward.selectExpr("neighbour AS node", "source")
+    settled, rest = stack(levels), edges.select("a", "b", "source")
+    for end in ("a", "b"):
+        rest = drop_members(rest, settled.selectExpr(f"node AS {end}"), end)
+    return settled, materialize(rest.union(frontier.selectExpr("node", "node", "source")))
 
 
 def distances_from_sources(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``(node, hops, source)`` for every node that can be reached from an edge with a ``source``.
 
-    Both ends of such an edge are 0 hops away. Of equally near sources the smallest is given.
+    Both ends of such an edge are 0 hops away. Of equally near sources the smallest is given. Once
+    the search has passed the hubs of a large component, the rest falls apart into small ones.
     """
-    small, large = _split_by_size(edges, task_edges, wanted="source IS NOT NULL")
-    reached = (
-        small.select("component", "a", "b", "source")
-        .repartition("component")
-        .sortWithinPartitions("component")
-        .mapInArrow(graph_tasks.spread_from_sources, "node string, hops int, source bigint")
-    )
-    return reached if large is None else reached.union(_spread_by_joins(large))
+    reached, hops_done = [], 0
+    while edges is not None:
+        small, large = _split_by_size(edges, task_edges, wanted="source IS NOT NULL")
+        parts = [
+            small.select("component", "a", "b", "source")
+            .repartition("component")
+            .sortWithinPartitions("component")
+            .mapInArrow(graph_tasks.spread_from_sources, "node string, hops int, source bigint")
+        ]
+        n_hops, edges = max(_FIRST_HOPS, hops_done), None
+        if large is not None:
+            settled, edges = _advance(large, n_hops)
+            parts.append(settled)
+        reached.append(stack(parts).withColumn("hops", F.col("hops") + hops_done))
+        hops_done += n_hops
+    return stack(reached)
 
 
 def _best_at_both_ends(edges: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import quoted
-from cohortgate.functions.identifiers import trialno_suffix
+from cohortgate.functions.consent import is_eligible
+from cohortgate.functions.identifiers import repair_trialno, trialno_suffix
 from cohortgate.functions.text import letters_only
-from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
-from cohortgate.operators.joins import drop_members, flag_membership, key_set, per_key
+from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER, eligible_forms
+from cohortgate.operators.joins import drop_members, flag_membership, key_set, per_key, splittable
 from cohortgate.operators.projection import add_constants
 from cohortgate.operators.tablesets import literal_rows, stack_named
 
@@ -180,3 +181,45 @@ def confirm_by_initials(
             "proposed_trialno",
         )
     )
+
+
+def repairable_trialnos(consent: DataFrame, links: DataFrame) -> DataFrame:
+    """The forms whose trial number has no link as written, but has one once it is well formatted.
+
+    ``already_claimed`` says whether another form of the trial has the repaired number.
+    """
+    repaired = drop_members(consent, links, TRIAL_NUMBER).select(
+        "consent_id",
+        "trial",
+        F.col("trialno").alias("as_written"),
+        repair_trialno("trialno").alias("trialno"),
+        is_eligible().alias("eligible"),
+    )
+    claims = flag_membership(key_set(links, TRIAL_NUMBER), consent, TRIAL_NUMBER, "already_claimed")
+    return repaired.join(splittable(claims), TRIAL_NUMBER).select(*repaired.columns, "already_claimed")
+
+
+def doubtful_links(consent: DataFrame, links: DataFrame, randomisations: DataFrame) -> DataFrame:
+    """The eligible forms that admit a patno with other initials or another birth date.
+
+    A detail agrees if any randomisation form of the patno has it, and is null if it cannot be
+    compared. Where neither agrees, the release probably holds somebody who never consented.
+    """
+    details = {"initials": letters_only("form_initials"), "dob": F.col("form_dob")}
+    people = randomisations.withColumn("initials", letters_only("initf03"))
+    recorded = per_key(people, PARTICIPANT, *(F.count(name).alias(f"n_{name}") for name in details))
+    pairs = (
+        eligible_forms(consent)
+        .withColumns(details)
+        .join(key_set(links, [*PARTICIPANT, "trialno"]), TRIAL_NUMBER)
+        .join(recorded, PARTICIPANT)
+    )
+    for name in details:
+        pairs = flag_membership(pairs, people, [*PARTICIPANT, name], f"same_{name}")
+    verdicts = (
+        f"IF({name} IS NOT NULL AND n_{name} > 0, same_{name}, NULL) AS same_{name}"
+        for name in details
+    )
+    return pairs.selectExpr("consent_id", *TRIAL_NUMBER, "patno", *verdicts).where(
+        "NOT (same_initials AND same_dob)"
+    )

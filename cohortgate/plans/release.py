@@ -12,8 +12,9 @@ A release is the folder ``<output>/<study>/<date>``::
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate import files
 from cohortgate.operators.tablesets import TableSet, literal_rows
-from cohortgate.plans.studies import CONSENT, Inputs, Study
+from cohortgate.plans.studies import CONSENT, Extract, Inputs, LinkedStudy, Study
 from cohortgate.sinks.resumable import (
     COMPLETE,
     AlreadyCompleteError,
@@ -30,6 +31,7 @@ from cohortgate.sinks.resumable import (
     is_complete,
 )
 from cohortgate.sinks.text import verify_export, write_audit_tsv, write_release_tsv
+from cohortgate.sources.extracts import run_extracts
 from cohortgate.workspace import materialize_counted, run_each
 
 log = logging.getLogger(__name__)
@@ -57,6 +59,12 @@ def release_path(output: str, study: Study, release_date: date) -> str:
     return f"{output}/{files.folder_name(study.name)}/{release_date.isoformat()}"
 
 
+def written_sizes(spark: SparkSession, receipts: Mapping[str, Receipt]) -> DataFrame:
+    """The receipts of a release's tables, as a DataFrame."""
+    rows = [{"table_name": name, **receipt} for name, receipt in receipts.items()]
+    return literal_rows(spark, rows, "table_name string, nrows bigint, ncols int")
+
+
 def seal_export(path: str, expected: DataFrame) -> DataFrame:
     """Verify the text under ``<path>/tables``, and mark the folder complete if every table is ok.
 
@@ -92,12 +100,7 @@ class ReleaseRun(ResumableRun):
         return self.produce(part, lambda path: write_release_tsv(df, path)._asdict())
 
     def seal(self, receipts: Mapping[str, Receipt]) -> None:
-        expected = literal_rows(
-            self.spark,
-            [{"table_name": name, **receipt} for name, receipt in receipts.items()],
-            "table_name string, nrows bigint, ncols int",
-        )
-        report = seal_export(self.path, expected)
+        report = seal_export(self.path, written_sizes(self.spark, receipts))
         if not is_complete(self.spark, self.path):
             raise ExportMismatchError(f"{self.path}: {report.where('NOT ok').collect()}")
 
@@ -144,7 +147,7 @@ def release_study(
     If a key check fails, no release folder is made. A release that stopped halfway is finished
     with the cohort it began with. A complete one raises :class:`AlreadyCompleteError`.
     """
-    spark: SparkSession = data[CONSENT].sparkSession
+    spark = data[CONSENT].sparkSession
     path = release_path(output, study, release_date or date.today())
     if is_complete(spark, path):
         raise AlreadyCompleteError(path)
@@ -154,3 +157,25 @@ def release_study(
         if findings is not None:
             return Release(path, findings=findings)
     return ReleaseRun(spark, path).publish(study, inputs, study.select_cohort(inputs))
+
+
+def release_extract_folder(
+    study: LinkedStudy, data: TableSet, folder: str, output: str, release_date: date | None = None
+) -> Release:
+    """:func:`release_study` with a folder of SQL files in place of the study's own extracts.
+
+    The queries see only the study's rows. Their results are checked and gated like any extract.
+    """
+    spark = data[CONSENT].sparkSession
+    results = run_extracts(spark, folder, data, study.excluded, study.own_rows)
+    queried = replace(study, extracts={name: Extract(f"{name}.sql") for name in results})
+    sources = ChainMap({f"{name}.sql": df for name, df in results.items()}, data)
+    return release_study(queried, sources, output, release_date)
+
+
+def write_release_set(spark: SparkSession, tables: TableSet, path: str) -> Release:
+    """Write, verify and seal tables that the caller has already gated."""
+    run = ReleaseRun(spark, path)
+    receipts = run_each(spark, lambda name: run.write_table(name, tables[name]), tables)
+    run.seal(receipts)
+    return Release(path, tables, receipts)

@@ -209,6 +209,10 @@ class ComposedNumbers:
     site: str
     number: str
 
+    @property
+    def sources(self) -> Collection[str]:
+        return self.site, self.number
+
     def numbered_forms(self, forms: TableSet) -> TableSet:
         return rosters.with_composed_trialno(forms, self.site, self.number)
 
@@ -219,6 +223,10 @@ class PackedNumbers:
 
     columns: Mapping[str, str]
 
+    @property
+    def sources(self) -> Collection[str]:
+        return self.columns.values()
+
     def numbered_forms(self, forms: TableSet) -> TableSet:
         return rosters.with_unpacked_trialno(forms, self.columns)
 
@@ -255,16 +263,19 @@ class RosterStudy(Study):
         if not self.forms:
             records = materialize(form_records(inbox(data, "form")))
             quarantine = rejected_records(records)
-            forms = {
-                name: df.withColumns({key: digits_to_key(key) for key in present(df, self.key)})
-                for name, df in form_tables(records, with_origin=False).items()
-            }
+            forms = form_tables(records, with_origin=False)
+        forms = {name: self._with_numeric_keys(df) for name, df in forms.items()}
         if GENOMES in forms:
             raise ValueError(f"a form cannot be called {GENOMES}")
         if forms:
             check_denylist(forms, self.denylist)
         return Inputs(data, self.own_consent(data), forms, quarantine)
 
+    def _with_numeric_keys(self, form: DataFrame) -> DataFrame:
+        keys = present(form, [self.key, *(self.numbers.sources if self.numbers else ())])
+        as_text = [key for key in keys if (key, "string") in form.dtypes]
+        return form.withColumns({key: digits_to_key(key) for key in as_text}) if as_text else form
+
     def identities(self, inputs: Inputs) -> DataFrame:
         if not self.numbers:
             return self.own_rows(inputs.shared[LINKS]).select(*self.identity_columns)
@@ -287,8 +298,8 @@ class RosterStudy(Study):
 
     def released_forms(self, inputs: Inputs, roster: DataFrame) -> TableSet:
         def gate(name: str, df: DataFrame) -> DataFrame:
-            if isinstance(self.numbers, PackedNumbers) and name in self.numbers.columns:
-                df = df.drop(*self.numbers.columns.values())
+            if isinstance(self.numbers, PackedNumbers):
+                df = df.drop(*self.numbers.sources)
             if name in self.keyless:
                 return df
             if present(df, self.key):

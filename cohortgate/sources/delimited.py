@@ -14,11 +14,16 @@ from cohortgate.workspace import run_each
 
 
 def scan_delimited(
-    spark: SparkSession, path: str, sep: str = "|", schema: str | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = "|",
+    schema: str | None = None,
+    origin: str | None = None,
 ) -> DataFrame:
     """Read double-quoted text with a header. Empty fields and ``NA`` are null; ``#`` is data.
 
-    Columns are text unless a schema is given. A malformed record stops the job.
+    Columns are text unless a schema is given. A malformed record stops the job. ``origin`` names
+    a column to add, with the file that each row came from.
     """
     df = spark.read.csv(
         path,
@@ -31,6 +36,8 @@ def scan_delimited(
         nullValue="NA",
         mode="FAILFAST",
     )
+    if origin:
+        df = df.withColumn(origin, F.col("_metadata.file_path"))
     return df.withColumns(
         {name: null_if_missing(name) for name, kind in df.dtypes if kind == "string"}
     )

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,27 +12,35 @@ from cohortgate.functions.columns import quoted
 from cohortgate.functions.dates import register_sql_functions
 from cohortgate.operators.tablesets import TableSet
 
+Restriction = Callable[[DataFrame], DataFrame]
+
 _FINAL_SEMICOLON = re.compile(r";\s*(--.*\n\s*)*\Z")
 
 
 def run_extracts(
-    spark: SparkSession, folder: str, tables: TableSet, exclude: Collection[str] = ()
+    spark: SparkSession,
+    folder: str,
+    tables: TableSet,
+    exclude: Collection[str] = (),
+    restrict: Restriction = lambda df: df,
 ) -> dict[str, DataFrame]:
     """Evaluate each ``<name>.sql`` in a folder, except those in ``exclude``, as the table ``name``.
 
-    A query sees ``tables`` under their names and may call ``month_to_date``. The tables are bound
-    for that query alone, so two studies can run in one session.
+    A query may call ``month_to_date``. It sees ``tables`` under their names, as ``restrict`` leaves
+    them. They are bound for that query alone, so two studies can run in one session.
     """
     register_sql_functions(spark)
     names = [file[:-4] for file in files.list_names(spark, folder) if file.endswith(".sql")]
     return {
-        name: _evaluate(spark, files.read_text(spark, f"{folder}/{name}.sql"), tables)
+        name: _evaluate(spark, files.read_text(spark, f"{folder}/{name}.sql"), tables, restrict)
         for name in names
         if name not in exclude
     }
 
 
-def _evaluate(spark: SparkSession, query: str, tables: TableSet) -> DataFrame:
+def _evaluate(
+    spark: SparkSession, query: str, tables: TableSet, restrict: Restriction
+) -> DataFrame:
     query = _FINAL_SEMICOLON.sub("", query + "\n")
     used = {f"t{n}": name for n, name in enumerate(tables) if name.lower() in query.lower()}
     if not used:
@@ -41,7 +49,7 @@ def _evaluate(spark: SparkSession, query: str, tables: TableSet) -> DataFrame:
     body = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(
         f"WITH {views} SELECT * FROM (\n{body}\n)",
-        **{slot: tables[name] for slot, name in used.items()},
+        **{slot: restrict(tables[name]) for slot, name in used.items()},
     )
 
 

@@ -46,6 +46,11 @@ CASES = [
         "string",
         {"1-2-007": 7, "-5": 5, "007": None, "1-7 ": None, "1-7\n": None, "1-" + "1" * 19: None},
     ),
+    (
+        identifiers.repair_trialno,
+        "string",
+        {"11/675": "011-0675", " 1 - 2 ": "001-0002", "110675": None, "1a2": None, "1-2-3": None},
+    ),
     (identifiers.digits_to_key, "string", {"007": 7, "tbc": None, " 7": None, "9" * 20: None}),
     (
         identifiers.patient_from_sample,

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from cohortgate.jobs import releases
 from cohortgate.operators.projection import UnknownFieldError
 from cohortgate.plans import amendments, programme, refresh
-from cohortgate.plans.release import release_study
-from cohortgate.plans.studies import Extract
+from cohortgate.plans.release import (
+    ExportMismatchError,
+    release_extract_folder,
+    release_study,
+    write_release_set,
+)
+from cohortgate.plans.studies import Extract, PackedNumbers, RosterStudy
 from cohortgate.sinks.resumable import AlreadyCompleteError, is_complete
 from cohortgate.sinks.store import TableStore
+from cohortgate.sources.delimited import scan_table_set
 from cohortgate.sources.tables import TrialTables
 from tests.support import NO, YES, bag, file_states, frame, text_files, text_rows
 
@@ -129,6 +135,55 @@ def test_a_roster_release_stops_before_writing_if_asked_or_misspecified(spark, a
     assert not (tmp_path / "Rowan").exists()
 
 
+def test_query_files_see_only_their_study_and_are_gated_and_checked(spark, tmp_path):
+    (tmp_path / "deaths.sql").write_text("SELECT patno, count(*) AS n FROM deaths GROUP BY patno")
+    (tmp_path / "visits.sql").write_text("SELECT visit_id AS patno FROM visits")
+    data, output = _trial(spark), f"{tmp_path}/out"
+    release = release_extract_folder(programme.ALDER, data, str(tmp_path), output, DAY)
+    assert text_rows(f"{release.path}/tables/deaths") == [{"patno": "1", "n": "1"}]
+    assert text_rows(f"{release.path}/tables/visits") == [{"patno": "1"}] * 2
+
+    (tmp_path / "keyless.sql").write_text("SELECT hb FROM visits")
+    refused = release_extract_folder(programme.ALDER, data, str(tmp_path), output)
+    assert bag(refused.findings) == bag([("no_key_column", "keyless.sql", "patno", 3)])
+
+
+def test_a_study_is_released_from_a_folder_of_text_tables(spark, tmp_path):
+    # The staff name and birth dates are made up for the test.
+    (tmp_path / "Reg.txt").write_text(
+        "PersonId|REGTrialNo|REGDOB|CompBy\n1|110675|1950/03/02|Ann\n2|110676|1951/01/01|Ann\n"
+    )
+    (tmp_path / "Lab.txt").write_text("PersonId|Hb.g\n1|9.50\n2|8\nNA|7\n")
+    (tmp_path / "Sites.txt").write_text("Site|Contact\n11|Ann\n")
+    forms = scan_table_set(spark, str(tmp_path))
+    study = RosterStudy(
+        name="Elm",
+        key="personid",
+        forms=list(forms),
+        numbers=PackedNumbers({"Reg": "REGTrialNo"}),
+        denylist=["CompBy"],
+        birth_years={"REGDOB": "REGYOB"},
+    )
+    form = {"consent_id": 9, "trial": "Elm", "trialno": "011-0675", **YES}
+    data = {**_trial(spark, consent_manifest=[form]), **forms}
+    release = release_study(study, data, f"{tmp_path}/out", DAY)
+    assert {name: text_rows(f"{release.path}/tables/{name}") for name in forms} == {
+        "Reg": [{"PersonId": "1", "REGYOB": "1950", "trialno": "011-0675"}],
+        "Lab": [{"PersonId": "1", "Hb.g": "9.50", "trialno": "011-0675"}],
+        "Sites": [],
+    }
+
+
+def test_a_release_with_a_stray_table_is_not_sealed(spark, tmp_path):
+    tables = {"t": frame(spark, "a int, b int", [(1, 2)])}
+    assert is_complete(spark, write_release_set(spark, tables, f"{tmp_path}/good").path)
+    (tmp_path / "bad/tables/stray").mkdir(parents=True)
+    (tmp_path / "bad/tables/stray/part.txt").write_text("a\n1\n")
+    with pytest.raises(ExportMismatchError, match="stray"):
+        write_release_set(spark, tables, f"{tmp_path}/bad")
+    assert not is_complete(spark, f"{tmp_path}/bad")
+
+
 def test_the_catalog_divides_the_released_visits_among_its_extracts(spark, medium_dir, tmp_path):
     listed = releases.release_full_extract_catalog(spark, medium_dir, str(tmp_path), DAY).collect()
     assert bag([(row.trial,) for row in listed]) == {("Alder",): 27, ("Birch",): 22, ("Fern",): 4}

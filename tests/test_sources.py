@@ -20,6 +20,15 @@ def test_delimited_folder_becomes_a_table_set(spark, tmp_path):
     )
 
 
+def test_delimited_files_are_typed_and_tagged_but_never_misaligned(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("id|hb\n1|9.5\n")
+    typed = delimited.scan_delimited(spark, str(tmp_path), schema="id long, hb double", origin="file")
+    assert bag(typed) == bag([(1, 9.5, f"file:{tmp_path}/a.txt")])
+    (tmp_path / "b.txt").write_text("hb|id\n8|2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        delimited.scan_delimited(spark, str(tmp_path)).collect()
+
+
 def test_plate_files_on_disk_are_read_by_their_own_header_and_preamble(spark, tmp_path):
     (tmp_path / "usual.csv").write_bytes(b"x\r\n" * 5 + b"\r\nSample Well,Sample ID\r\nP_DNA_A1,s\r\n")
     (tmp_path / "short.csv").write_bytes(b"\xef\xbb\xbfSample Well,Sample ID\nP-DNA_B02,t\nP-DNA_B03,")
