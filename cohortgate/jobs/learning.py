@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,9 @@ from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import materialize, output_folder
 
 
-def _report_quality(folder: str, measures: DataFrame) -> None:
-    files.write_json(measures.sparkSession, f"{folder}/quality.json", measures.first().asDict())
+def _report_quality(folder: str, predicted: DataFrame, measure: Callable[[DataFrame], dict]) -> None:
+    quality = measure(predicted.where("held_out"))
+    files.write_json(predicted.sparkSession, f"{folder}/quality.json", quality)
 
 
 def learn_free_text_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +34,7 @@ def learn_free_text_risk(spark: SparkSession, data_dir: str, output: str | None
     learned = {"term_risks": text_risk.learn_term_risks(comments.where("NOT held_out"))}
     risks = snapshot_set(spark, learned, f"{folder}/model")["term_risks"]
     scored = materialize(text_risk.score_comments(comments, risks).drop("comments"))
-    _report_quality(folder, text_risk.ranking_quality(scored.where("held_out")))
+    _report_quality(folder, scored, text_risk.ranking_quality)
     return scored
 
 
@@ -48,7 +50,7 @@ def learn_tumour_content(spark: SparkSession, data_dir: str, output: str | None
     model = tumour_content.learn_tumour_content(baselines.where("NOT held_out"))
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     estimated = baselines.withColumn("predicted", model.predict())
-    _report_quality(folder, tumour_content.estimation_error(estimated.where("held_out")))
+    _report_quality(folder, estimated, tumour_content.estimation_error)
     return estimated
 
 
@@ -72,7 +74,7 @@ def learn_record_linkage(spark: SparkSession, data_dir: str, output: str | None
             record_linkage.best_candidates(candidates, rates), "consent_id", "left"
         )
     )
-    _report_quality(folder, record_linkage.linkage_accuracy(predicted.where("held_out")))
+    _report_quality(folder, predicted, record_linkage.linkage_accuracy)
     return predicted
 
 

@@ -130,11 +130,12 @@ def best_candidates(candidates: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def linkage_accuracy(predicted: DataFrame) -> DataFrame:
+def linkage_accuracy(predicted: DataFrame) -> dict:
     """How many forms with a known participant got a prediction, and how many the right one."""
-    return predicted.where("known_patno IS NOT NULL").selectExpr(
+    counts = predicted.where("known_patno IS NOT NULL").selectExpr(
         "count(*) AS n_known",
         "count(predicted_patno) AS n_predicted",
         "count_if(predicted_patno = known_patno) AS n_right",
         "avg(double(predicted_patno <=> known_patno)) AS accuracy",
     )
+    return counts.first().asDict()

@@ -7,7 +7,7 @@ It is learned by counting: one shuffle, the same result on every run, and a tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.operators.joins import per_key
@@ -56,15 +56,15 @@ def score_comments(rows: DataFrame, risks: DataFrame) -> DataFrame:
     return keyed.join(scores, "digest", "left").drop("digest").fillna(0.0, ["score"])
 
 
-def ranking_quality(scored: DataFrame) -> DataFrame:
-    """The area under the ROC curve of ``score`` against ``comment_flagged``, in one row."""
+def ranking_quality(scored: DataFrame) -> dict:
+    """The area under the ROC curve of ``score`` against ``comment_flagged``, and the counts."""
     levels = scored.groupBy("score").agg(
-        F.expr("count_if(comment_flagged) AS flagged"), F.expr("count_if(NOT comment_flagged) AS clear")
-    )
-    # The window runs over distinct scores, of which there are at most 10^SCORE_DECIMALS + 1.
-    outranked = F.sum("clear").over(Window.orderBy("score")) - F.col("clear") / 2
-    return levels.withColumn("outranked", outranked).selectExpr(
-        "coalesce(sum(flagged), 0) AS n_flagged",
-        "coalesce(sum(clear), 0) AS n_clear",
-        "try_divide(sum(flagged * outranked), double(sum(flagged)) * sum(clear)) AS area_under_roc",
+        F.count_if("comment_flagged"), F.count_if(~F.col("comment_flagged"))
     )
+    n_flagged = n_clear = ranked_right = 0
+    # There are at most 10^SCORE_DECIMALS + 1 distinct scores.
+    for _, flagged, clear in sorted(levels.collect()):
+        ranked_right += flagged * (n_clear + clear / 2)
+        n_flagged, n_clear = n_flagged + flagged, n_clear + clear
+    area = ranked_right / (n_flagged * n_clear) if n_flagged and n_clear else None
+    return {"n_flagged": n_flagged, "n_clear": n_clear, "area_under_roc": area}

@@ -68,10 +68,11 @@ def learn_tumour_content(baselines: DataFrame) -> TumourContentModel:
     return TumourContentModel(round(fitted.intercept, _DECIMALS), dict(zip(features, weights)))
 
 
-def estimation_error(predicted: DataFrame) -> DataFrame:
+def estimation_error(predicted: DataFrame) -> dict:
     """The root mean squared error of ``predicted``, beside the spread of the measured values."""
-    return predicted.where(finite(TARGET).isNotNull()).selectExpr(
+    errors = predicted.where(finite(TARGET).isNotNull()).selectExpr(
         "count(*) AS n_measured",
         f"sqrt(avg(pow(predicted - {TARGET}, 2))) AS rmse",
         f"stddev_pop({TARGET}) AS measured_stddev",
     )
+    return errors.first().asDict()

@@ -48,18 +48,16 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return latest_per_key(versions, "consent_id", EDIT_ORDER, **from_form)
 
 
-def live_forms(versions: DataFrame) -> DataFrame:
-    """The consent table that the versions amount to, with each form's ``last_update_id``."""
-    return (
-        latest_versions(versions)
-        .where("NOT deleted")
-        .selectExpr("consent_id", *EDITED_FIELDS, *FORM_FIELDS, "update_id AS last_update_id")
+def live_forms(latest: DataFrame) -> DataFrame:
+    """The consent table that the latest versions amount to, with each form's ``last_update_id``."""
+    return latest.where("NOT deleted").selectExpr(
+        "consent_id", *EDITED_FIELDS, *FORM_FIELDS, "update_id AS last_update_id"
     )
 
 
 def current_consent(manifest: DataFrame, updates: DataFrame) -> DataFrame:
     """The manifest after all logged edits, new forms and deletions, in whatever order they came."""
-    return live_forms(first_versions(manifest).union(edited_versions(updates)))
+    return live_forms(latest_versions(first_versions(manifest).union(edited_versions(updates))))
 
 
 def _timeline(manifest: DataFrame, updates: DataFrame, status: Column) -> DataFrame:
@@ -121,8 +119,9 @@ def consent_at_entry(
         F.min("moment").alias("first_change"),
         F.max("moment").alias("last_change"),
     )
+    keyed = forms.where("patno IS NOT NULL")
     # All entries before the first change share one answer, as do all after the last.
-    entries = forms.join(spans, PARTICIPANT, "left").selectExpr(
+    entries = keyed.join(spans, PARTICIPANT, "left").selectExpr(
         *PARTICIPANT,
         "CASE WHEN entered_at >= first_change THEN least(entered_at, last_change) END AS moment",
         "0L AS step",
@@ -140,7 +139,7 @@ def consent_at_entry(
     ranged = in_ranges(moments, [*PARTICIPANT, "moment"])
     return (
         with_running_total(ranged, PARTICIPANT, "moment", F.col("step"), "n_forms")
-        .where("n_rows > 0 AND patno IS NOT NULL")
+        .where("n_rows > 0")
         .groupBy(*PARTICIPANT)
         .agg(
             F.sum("n_rows").alias("n_rows"),

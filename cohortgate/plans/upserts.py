@@ -1,8 +1,11 @@
-"""Stored tables that are kept current batch by batch. Repeating a batch changes nothing."""
+"""Stored tables that are kept current batch by batch. Repeating a batch changes nothing.
+
+A batch writes only its own rows, except the last of a run, which leaves one stored row per key.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,12 +28,17 @@ class Instalment(NamedTuple):
     rows: DataFrame
 
 
-def yearly_instalments(df: DataFrame, column: str) -> Iterator[Instalment]:
-    """Divide a table by the year of a timestamp, with range filters that Parquet can prune on."""
+def yearly_instalments(df: DataFrame, column: str, merged: Collection[str] = ()) -> list[Instalment]:
+    """Divide a table by the year of a timestamp, leaving out the instalments named in ``merged``.
+
+    Each is a range filter, so it skips the Parquet row groups of other years.
+    """
+    instalments = []
     for year, n_rows in sorted(df.groupBy(F.year(column)).count().collect()):
         start, end = (f"make_timestamp_ntz({bound}, 1, 1, 0, 0, 0)" for bound in (year, year + 1))
         rows = df.where(f"{column} >= {start} AND {column} < {end}")
-        yield Instalment(year, f"{year}:{n_rows}", rows)
+        instalments.append(Instalment(year, f"{year}:{n_rows}", rows))
+    return [instalment for instalment in instalments if instalment.name not in merged]
 
 
 def _seed(store: TableStore, name: str, rows: DataFrame) -> None:
@@ -42,12 +50,12 @@ def _seed(store: TableStore, name: str, rows: DataFrame) -> None:
 def apply_consent_edits(store: TableStore, manifest: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge edits into a stored copy of the manifest, by year of arrival; return the live forms."""
     _seed(store, "consent", consent.first_versions(manifest))
-    for instalment in yearly_instalments(updates, "arrived_at"):
-        if instalment.name not in store.batches:
-            with store.change(instalment.name) as change:
-                versions = consent.edited_versions(instalment.rows)
-                change.merge("consent", versions, consent.latest_versions)
-    return consent.live_forms(store.read("consent"))
+    pending = yearly_instalments(updates, "arrived_at", store.batches)
+    for instalment in pending:
+        with store.change(instalment.name) as change:
+            versions = consent.edited_versions(instalment.rows)
+            change.merge("consent", versions, consent.latest_versions, instalment is pending[-1])
+    return consent.live_forms(store.read_merged("consent", consent.latest_versions))
 
 
 def apply_delivery_report(store: TableStore, manifest: DataFrame, report: DataFrame) -> DataFrame:
@@ -79,7 +87,7 @@ def _current_visits(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_visit_instalment(store: TableStore, instalment: Instalment) -> None:
+def merge_visit_instalment(store: TableStore, instalment: Instalment, compact: bool = False) -> None:
     """Merge one year of entries, unless it is merged already.
 
     Versions are counted by adding up years, so a merged year must not come back with other rows.
@@ -92,13 +100,14 @@ def merge_visit_instalment(store: TableStore, instalment: Instalment) -> None:
         "*", "entered_at AS first_entered_at", "1L AS n_versions"
     )
     with store.change(instalment.name) as change:
-        change.merge("visits", versions, _current_visits)
+        change.merge("visits", versions, _current_visits, compact)
 
 
 def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
     """Merge the years not merged yet; return each form's latest version and number of versions."""
-    for instalment in yearly_instalments(visits, "entered_at"):
-        merge_visit_instalment(store, instalment)
+    pending = yearly_instalments(visits, "entered_at", store.batches)
+    for instalment in pending:
+        merge_visit_instalment(store, instalment, compact=instalment is pending[-1])
     schema = f"{visits.schema.toDDL()}, first_entered_at timestamp_ntz, n_versions bigint"
     return store.read_merged("visits", _current_visits, schema)
 

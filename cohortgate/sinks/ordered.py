@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import ColumnOrName
+from cohortgate.operators.tablesets import literal_rows
 
 # Spark numbers its files with five digits, so beyond this many their names would sort wrongly.
 MAX_FILES = 100_000
@@ -28,10 +30,13 @@ def write_sorted(
     ranges.sortWithinPartitions(*order).write.option("maxRecordsPerFile", 0).parquet(path)
 
     written = spark.read.schema(df.schema).parquet(path)
-    placed = written.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _index")
-    # The window and the broadcast hold one row per file: at most MAX_FILES.
-    before = F.sum("count").over(Window.orderBy("_file")) - F.col("count")
-    offsets = placed.groupBy("_file").count().select("_file", before.alias("_before"))
-    return placed.join(F.broadcast(offsets), "_file").selectExpr(
-        "_before + _index + 1 AS row_no", "* EXCEPT (_file, _index, _before)"
+    placed = written.selectExpr("*", "_metadata.file_name _file", "_metadata.row_index _index")
+    # One row per file, so at most MAX_FILES are collected and broadcast.
+    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
+    firsts = zip(sizes, accumulate(sizes.values(), initial=1))
+    starts = literal_rows(
+        spark, [{"_file": name, "_first": first} for name, first in firsts], "_file string, _first long"
+    )
+    return placed.join(F.broadcast(starts), "_file").selectExpr(
+        "_first + _index AS row_no", "* EXCEPT (_file, _index, _first)"
     )

@@ -18,8 +18,8 @@ from cohortgate import files
 from cohortgate.functions.columns import quoted
 from cohortgate.operators.tablesets import literal_rows
 
-# A merged table is rewritten as one folder once it has this many.
-MAX_PARTS = 8
+# How many folders of a merged table, all of about the same size, are folded into one.
+FOLD_PARTS = 16
 
 _PART = "stored_part"
 
@@ -54,12 +54,10 @@ class TableStore:
         return self.read_parts(name, table["parts"], StructType.fromJson(table["schema"]))
 
     def read_merged(self, name: str, combine: Combine, schema: str | None = None) -> DataFrame:
-        """A table written by :meth:`Change.merge`. Just after a rewrite this costs no shuffle."""
+        """A table written by :meth:`Change.merge`. A compacted one costs no shuffle."""
         rows = self.read(name, schema)
-        return rows if self.count_parts(name) == 1 else combine(rows)
-
-    def count_parts(self, name: str) -> int:
-        return len(self._state["tables"].get(name, {}).get("parts", ()))
+        parts = self._state["tables"].get(name, {}).get("parts", ())
+        return rows if len(parts) == 1 else combine(rows)
 
     def read_parts(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
         folder = self.table_folder(name)
@@ -92,14 +90,14 @@ class TableStore:
 
 
 class Change:
-    """The writes of one batch. Each method returns the rows that it wrote, read back."""
+    """The writes of one batch."""
 
     def __init__(self, store: TableStore, tables: dict):
         self.store = store
         self.tables = tables
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table. New columns are added, and read as null in older rows."""
+        """Add rows to a table and return them as stored. A new column is null in older rows."""
         part = f"{_PART}={files.unique_name(f'v{self.store.version + 1}')}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.store.table_folder(name)}/{part}")
         table = self.tables.setdefault(name, {"parts": [], "schema": StructType().jsonValue()})
@@ -111,17 +109,27 @@ class Change:
         return self.store.read_parts(name, [part], rows.schema)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
+        """Make ``rows`` the whole content of a table, and return them as stored."""
         self.tables.pop(name, None)
         return self.append(name, rows, partition_by)
 
-    def merge(self, name: str, rows: DataFrame, combine: Combine) -> DataFrame:
+    def merge(self, name: str, rows: DataFrame, combine: Combine, compact: bool = False) -> None:
         """Merge rows into a table that is read with :meth:`TableStore.read_merged`.
 
         ``combine`` reduces rows to one per key, in the same columns, and gives the same result in
-        steps as at once. So a batch usually writes only its own rows, and the cost of rewriting
-        the table is shared by ``MAX_PARTS`` batches.
+        steps as at once. So a batch need only write its own rows. Recent folders are folded
+        together like the carries of a counter, which keeps them few and rewrites a row seldom.
+        With ``compact``, the whole table is rewritten with one row per key.
         """
-        if self.store.count_parts(name) < MAX_PARTS:
-            return self.append(name, combine(rows))
-        return self.replace(name, combine(self.store.read(name).unionByName(rows)))
+        table = self.tables.get(name, {"parts": []})
+        parts, n_merges = table["parts"], 0 if compact else table.get("merges", 0) + 1
+        n_kept = 0 if compact else len(parts) - (FOLD_PARTS - 1) * _carries(n_merges)
+        if parts[n_kept:]:
+            rows = rows.unionByName(self.store.read_parts(name, parts[n_kept:], rows.schema))
+            del parts[n_kept:]
+        self.append(name, combine(rows))
+        self.tables[name]["merges"] = n_merges
+
+
+def _carries(count: int) -> int:
+    return 0 if count % FOLD_PARTS else 1 + _carries(count // FOLD_PARTS)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortgate.functions.identifiers import genome_build, is_germline
 from cohortgate.operators.genomes import latest_report_lines
-from cohortgate.operators.joins import keep_members, key_set, latest_per_key, per_key
+from cohortgate.operators.joins import keep_members, latest_per_key, per_key
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.sources.plates import plate_samples
 from cohortgate.streaming.batches import Trigger, start_applying
@@ -118,11 +118,11 @@ def await_pairs(
         known = _earliest_dates(_dates_by_kind(samples.where(delivered)))
         with store.change("manifest") as change:
             change.append("dates", known.withColumn("ready_before", F.expr(_PAIRED)))
-    wells = key_set(samples, ["sample_well", "patientid", "germline"])
 
     def apply(change: Change, batch: DataFrame) -> None:
         earliest = per_key(batch, "sample_well", F.min("delivery_date").alias("delivery_date"))
-        change.merge("dates", _dates_by_kind(wells.join(earliest, "sample_well")), _earliest_dates)
+        deliveries = samples.drop("delivery_date").join(earliest, "sample_well")
+        change.merge("dates", _dates_by_kind(deliveries), _earliest_dates)
 
     news = report.where(delivered).selectExpr("platekey AS sample_well", "delivery_date")
     return start_applying(news, path, apply, trigger)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +18,8 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+_intermediate_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -37,9 +38,11 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> str:
     return chosen or f"{shared_folder(spark)}/{files.unique_name(label)}"
 
 
-@cache
-def _intermediates(spark: SparkSession, shared: str) -> str:
-    return files.make_temporary_folder(spark, shared)
+def _intermediates(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    if shared not in _intermediate_folders:
+        _intermediate_folders[shared] = files.make_temporary_folder(spark, shared)
+    return _intermediate_folders[shared]
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -49,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     columns they need.
     """
     spark = df.sparkSession
-    path = f"{_intermediates(spark, shared_folder(spark))}/{files.unique_name('table')}"
+    path = f"{_intermediates(spark)}/{files.unique_name('table')}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

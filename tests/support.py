@@ -54,7 +54,8 @@ def duck(data_dir):
 
 
 def assert_matches_sql(result, sql, data_dir):
-    found, expected = result.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
+    found = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = duck(data_dir).sql(sql).to_arrow_table()
     assert found.schema.names == expected.schema.names
     for ours, theirs in zip(found.schema.types, expected.schema.types):
         assert getattr(ours, "value_type", ours) == getattr(theirs, "value_type", theirs)

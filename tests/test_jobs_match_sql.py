@@ -1,7 +1,8 @@
-"""Every job whose result is stated in SQL must give exactly what DuckDB gives."""
+"""Every job runs on usual, awkward and empty tables. If SQL states its result, it must give that."""
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -21,13 +22,32 @@ def _statement(job):
 STATED = [name for name, job in JOBS.items() if _statement(job)]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs, run side by side: on small tables each one alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_sql(spark, request, name, tables):
+def test_job_matches_sql(results, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), _statement(JOBS[name]), data_dir)
+    assert_matches_sql(results[name, tables].result(), _statement(JOBS[name]), data_dir)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(STATED)))
-def test_other_job_runs_without_rows(spark, empty_dir, name):
-    JOBS[name](spark, empty_dir).collect()
+def test_other_job_runs(results, name, tables):
+    assert results[name, tables].result().num_columns > 0

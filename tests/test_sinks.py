@@ -11,7 +11,7 @@ from cohortgate.plans.release import seal_export
 from cohortgate.sinks import snapshots, text
 from cohortgate.sinks.ordered import write_sorted
 from cohortgate.sinks.resumable import is_complete
-from cohortgate.sinks.store import MAX_PARTS, TableStore
+from cohortgate.sinks.store import TableStore
 from cohortgate.sources.released import scan_release, scan_released_table
 from tests.support import bag, frame, text_files
 
@@ -124,14 +124,15 @@ def test_a_stopped_batch_leaves_the_last_version_readable(spark, tmp_path):
         pass
 
 
-def test_a_merged_table_is_compacted_without_changing_its_content(spark, tmp_path):
+def test_folding_and_compacting_a_merged_table_keep_its_content(spark, tmp_path, monkeypatch):
     def summed(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    for number in range(MAX_PARTS + 2):
+    monkeypatch.setattr("cohortgate.sinks.store.FOLD_PARTS", 2)
+    batch = frame(spark, "k int, n long", [(1, 1), (1, 1)])
+    for number, n_parts in enumerate([1, 1, 2, 1, 2, 1, 2], 1):
         store = TableStore(spark, str(tmp_path))
-        assert store.version == number
         with store.change(str(number)) as change:
-            change.merge("t", frame(spark, "k int, n long", [(1, 1), (1, 1)]), summed)
-    assert store.read("t").count() == 2
-    assert bag(summed(store.read("t"))) == bag([(1, 2 * (MAX_PARTS + 2))])
+            change.merge("t", batch, summed, compact=number == 6)
+        assert (store.version, store.read("t").count()) == (number, n_parts)
+        assert bag(store.read_merged("t", summed)) == bag([(1, 2 * number)])
