@@ -7,6 +7,7 @@ import posixpath
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 from urllib.parse import quote
 
@@ -105,22 +106,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a query or a list of names."""
     system, located = _resolve(spark, path)
-    stream = system.open(located)
-    try:
+    with closing(system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode("utf-8-sig")
-    finally:
-        stream.close()
 
 
 def read_first_line(spark: SparkSession, path: str) -> str | None:
     """The first line of a UTF-8 file of any size; ``None`` if the file is empty."""
     system, located = _resolve(spark, path)
     decoded = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(located), "UTF-8")
-    try:
-        line = getattr(spark._jvm, "java.io.BufferedReader")(decoded).readLine()
-        return line and line.removeprefix("\ufeff")
-    finally:
-        decoded.close()
+    with closing(getattr(spark._jvm, "java.io.BufferedReader")(decoded)) as reader:
+        line = reader.readLine()
+    return line and line.removeprefix("\ufeff")
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -131,13 +127,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. An existing one is never replaced."""
     draft = draft_beside(path)
     system, located = _resolve(spark, draft)
-    stream = system.create(located, False)
-    try:
+    with closing(system.create(located, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 
+def fill_if_empty(spark: SparkSession, pattern: str, text: str) -> None:
+    """Write ``text`` into the files that match a pattern and have no content."""
+    system, located = _resolve(spark, pattern)
+    for status in system.globStatus(located):
+        if not status.getLen():
+            with closing(system.create(status.getPath(), True)) as stream:
+                stream.write(text.encode())
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_text(spark, path, json.dumps(value, indent=1))

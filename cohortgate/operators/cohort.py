@@ -72,10 +72,10 @@ def describe_cohort(consent: DataFrame, links: DataFrame, sequencing: DataFrame)
 
 
 def filter_set_by_cohort(
-    tables: TableSet, cohort: DataFrame, keys: Keys = PARTICIPANT
+    tables: TableSet, cohort: DataFrame, keys: Keys = PARTICIPANT, unique: bool = False
 ) -> dict[str, DataFrame]:
-    """The rows of cohort members in every table. Rows are never multiplied."""
-    return {name: keep_members(df, cohort, keys) for name, df in tables.items()}
+    """The rows of cohort members in every table; see :func:`keep_members`."""
+    return {name: keep_members(df, cohort, keys, unique) for name, df in tables.items()}
 
 
 def filter_set_mixed_keys(

@@ -189,7 +189,7 @@ def pair_samples(samples: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_T
         key, "tumour", "explode(sequence(0, n_lots - 1)) AS lot"
     )
     pairs = dealt.repartition(tasks, key, "lot").join(copied, [key, "lot"]).drop("lot")
-    return stack([pairs, drop_members(stack([germline, tumour]), paired, key)])
+    return stack([pairs, drop_members(stack([germline, tumour]), paired, key, unique=True)])
 
 
 def latest_deliveries(sequencing: DataFrame) -> DataFrame:

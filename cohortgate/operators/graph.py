@@ -101,7 +101,7 @@ def _advance(edges: DataFrame, n_hops: int) -> tuple[DataFrame, DataFrame | None
         arrived = per_key(offers, "node", F.min("source").alias("source"))
         # Edges run both ways, so a neighbour that was reached before is in the last two levels.
         if levels:
-            arrived = drop_members(arrived, stack(levels[-2:]), "node")
+            arrived = drop_members(arrived, stack(levels[-2:]), "node", unique=True)
         frontier, n_nodes = materialize_counted(arrived)
         if not n_nodes:
             return stack(levels), None
@@ -112,7 +112,7 @@ def _advance(edges: DataFrame, n_hops: int) -> tuple[DataFrame, DataFrame | None
         offers = onward.selectExpr("neighbour AS node", "source")
     settled, rest = stack(levels), edges.select("a", "b", "source")
     for end in ("a", "b"):
-        rest = drop_members(rest, settled.selectExpr(f"node AS {end}"), end)
+        rest = drop_members(rest, settled.selectExpr(f"node AS {end}"), end, unique=True)
     return settled, materialize(rest.union(frontier.selectExpr("node", "node", "source")))
 
 

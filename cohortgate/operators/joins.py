@@ -40,16 +40,22 @@ def key_set(df: DataFrame, keys: Keys) -> DataFrame:
     return splittable(df.where(all_filled(keys)).selectExpr(*map(quoted, as_names(keys))).distinct())
 
 
-def keep_members(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key occurs in ``members``. Rows are never multiplied."""
-    kept = rows.join(key_set(members, keys), as_names(keys), "left_semi")
+def _filtered(rows: DataFrame, members: DataFrame, keys: Keys, how: str, unique: bool) -> DataFrame:
+    kept = rows.join(members if unique else key_set(members, keys), as_names(keys), how)
     return kept.selectExpr(*map(quoted, rows.columns))
 
 
-def drop_members(rows: DataFrame, members: DataFrame, keys: Keys) -> DataFrame:
-    """The rows whose key is null or does not occur in ``members``."""
-    kept = rows.join(key_set(members, keys), as_names(keys), "left_anti")
-    return kept.selectExpr(*map(quoted, rows.columns))
+def keep_members(rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in ``members``. Rows are never multiplied.
+
+    If ``members`` is known to be ``unique``, the shuffle that would thin out its keys is saved.
+    """
+    return _filtered(rows, members, keys, "left_semi", unique)
+
+
+def drop_members(rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
+    """The rows whose key is null or does not occur in ``members``; see :func:`keep_members`."""
+    return _filtered(rows, members, keys, "left_anti", unique)
 
 
 def flag_membership(rows: DataFrame, members: DataFrame, keys: Keys, name: str) -> DataFrame:

@@ -18,9 +18,9 @@ def file_shapes(lines: DataFrame, sep: str) -> DataFrame:
 
     A file is identified by all columns but ``line``. NULs are ignored; an empty line has no field.
     """
-    line = F.replace("line", F.lit("\0"), F.lit(""))
-    removed = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(sep), F.lit("")))
-    fields = F.when(line == "", 0).otherwise((removed / len(sep.encode())).cast("int") + 1)
+    removed = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(sep)))
+    n_separators = (removed / len(sep.encode())).cast("int")
+    fields = F.when(F.ltrim("line", F.lit("\0")) == "", 0).otherwise(n_separators + 1)
     return (
         lines.withColumn("fields", fields)
         .groupBy(*(name for name in lines.columns if name != "line"))
@@ -38,14 +38,16 @@ def compare_shapes(expected: DataFrame, shapes: DataFrame) -> DataFrame:
 
     A table that is absent on either side is not ``ok``.
     """
-    found = shapes.groupBy("table_name").agg(
-        F.sum("n_lines").alias("found_rows"),
-        F.min("min_fields").alias("min_fields"),
-        F.max("max_fields").alias("max_fields"),
-    )
     ok = "found_rows = expected_rows AND min_fields = expected_cols AND max_fields = expected_cols"
     return (
-        expected.selectExpr("table_name", "nrows AS expected_rows", "ncols AS expected_cols")
-        .join(found, "table_name", "full")
+        expected.unionByName(shapes, allowMissingColumns=True)
+        .groupBy("table_name")
+        .agg(
+            F.max("nrows").alias("expected_rows"),
+            F.max("ncols").alias("expected_cols"),
+            F.sum("n_lines").alias("found_rows"),
+            F.min("min_fields").alias("min_fields"),
+            F.max("max_fields").alias("max_fields"),
+        )
         .selectExpr("*", f"({ok}) IS TRUE AS ok")
     )

@@ -36,24 +36,35 @@ def side_by_side(
     )
 
 
+def _follow_up(visits: DataFrame) -> DataFrame:
+    """Per participant, the first and last month assessed and the longest gap between two."""
+    months = visits.select(*PARTICIPANT, month_to_date("assessdaten").alias("assessed"))
+    number = F.expr("12 * year(assessed) + month(assessed)")
+    # A participant has at most one row per calendar month here, which bounds the window.
+    gap = number - F.lag(number).over(Window.partitionBy(*PARTICIPANT).orderBy("assessed"))
+    return (
+        months.distinct()
+        .withColumn("gap", gap)
+        .groupBy(*PARTICIPANT)
+        .agg(
+            F.min("assessed").alias("first_assessed"),
+            F.max("assessed").alias("last_assessed"),
+            F.max("gap").alias("longest_gap_months"),
+        )
+    )
+
+
 def coverage(
     cohort: DataFrame, randomisations: DataFrame, visits: DataFrame, deaths: DataFrame
 ) -> DataFrame:
     """Per cohort member: which forms exist, and the span of and longest gap in their follow-up."""
-    # A participant has at most one row per calendar month here, which bounds the window.
-    months = (
-        visits.select(*PARTICIPANT, month_to_date("assessdaten").alias("assessed"))
-        .distinct()
-        .withColumn(
-            "before", F.lag("assessed").over(Window.partitionBy(*PARTICIPANT).orderBy("assessed"))
-        )
-    )
+    follow_up = _follow_up(visits)
     facts = [
         cohort.selectExpr(*PARTICIPANT, "true AS member"),
         randomisations.selectExpr(*PARTICIPANT, "true AS randomised"),
         deaths.selectExpr(*PARTICIPANT, "true AS died"),
-        visits.select(*PARTICIPANT, "visit_id").distinct(),
-        months,
+        visits.groupBy(*PARTICIPANT).agg(F.count_distinct("visit_id").alias("n_visits")),
+        follow_up,
     ]
     return (
         stack(facts)
@@ -62,12 +73,8 @@ def coverage(
             F.max("member").alias("member"),
             F.expr("count(randomised) > 0 AS has_randomisation"),
             F.expr("count(died) > 0 AS has_death"),
-            F.count("visit_id").alias("n_visits"),
-            F.min("assessed").alias("first_assessed"),
-            F.max("assessed").alias("last_assessed"),
-            F.expr(
-                "max(12 * (year(assessed) - year(before)) + month(assessed) - month(before))"
-            ).alias("longest_gap_months"),
+            F.expr("coalesce(max(n_visits), 0) AS n_visits"),
+            *(F.max(name).alias(name) for name in follow_up.drop(*PARTICIPANT).columns),
         )
         .where("member")
         .drop("member")

@@ -36,11 +36,11 @@ def append_newcomers(
     is_addition = MEMBERS in store.table_names
     newcomers = key_set(cohort, PARTICIPANT)
     if is_addition:
-        newcomers = drop_members(newcomers, store.read(MEMBERS), PARTICIPANT)
+        newcomers = drop_members(newcomers, store.read(MEMBERS), PARTICIPANT, unique=True)
     newcomers, n_newcomers = materialize_counted(newcomers)
     if is_addition and not n_newcomers:
         return 0
-    added = {**filter_set_by_cohort(tables, newcomers), MEMBERS: newcomers}
+    added = {**filter_set_by_cohort(tables, newcomers, unique=True), MEMBERS: newcomers}
     for name, marker in (markers or {}).items():
         added[name] = add_constants(added[name], {marker: is_addition})
     with store.change(f"addition-{store.version + 1}") as change:
@@ -88,12 +88,12 @@ def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
     )
     if not n_withdrawn:
         return withdrawn.withColumns({f"n_{name}": F.lit(0).cast("bigint") for name in names})
+    purged = {
+        name: drop_members(store.read(name), withdrawn, PARTICIPANT, unique=True)
+        for name in (*names, MEMBERS)
+    }
     with store.change(f"purge-{store.version + 1}") as change:
-        after = run_each(
-            store.spark,
-            lambda name: change.replace(name, drop_members(store.read(name), withdrawn, PARTICIPANT)),
-            [*names, MEMBERS],
-        )
+        after = run_each(store.spark, lambda name: change.replace(name, purged[name]), purged)
         removed, n_wrong = _removal_log(before, {name: after[name] for name in names}, withdrawn)
         if n_wrong:
             raise PurgeMismatchError(f"{n_wrong} participants have wrong row counts in {store.path}")

@@ -20,7 +20,7 @@ from cohortgate.operators.joins import keep_members, key_set
 from cohortgate.operators.projection import Field, check_denylist, deidentify, project_allowlist
 from cohortgate.operators.tablesets import TableSet, stack_named
 from cohortgate.sinks.text import write_audit_tsv, write_release_tsv
-from cohortgate.sources.forms import form_records, form_tables, rejected_records
+from cohortgate.sources.forms import form_tables, records_to_store, rejected_records
 from cohortgate.sources.tables import inbox
 from cohortgate.workspace import materialize
 
@@ -170,7 +170,7 @@ class LinkedStudy(Study):
         return inputs.shared[SEQUENCING].join(cohort["genome_keys"], "patientid")
 
     def tables(self, inputs: Inputs, cohort: TableSet) -> TableSet:
-        gated = cohorts.filter_set_by_cohort(inputs.forms, cohort["members"], "patno")
+        gated = cohorts.filter_set_by_cohort(inputs.forms, cohort["members"], "patno", unique=True)
         extracts = self.active_extracts
         # A source that feeds several extracts is gated once, and sorted so that each extract can
         # skip the row groups of the others.
@@ -261,7 +261,7 @@ class RosterStudy(Study):
     def load(self, data: TableSet) -> Inputs:
         forms, quarantine = {name: self.own_rows(data[name]) for name in self.forms}, None
         if not self.forms:
-            records = materialize(form_records(inbox(data, "form")))
+            records = materialize(records_to_store(inbox(data, "form")))
             quarantine = rejected_records(records)
             forms = form_tables(records, with_origin=False)
         forms = {name: self._with_numeric_keys(df) for name, df in forms.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortgate.operators import consent, genomes
 from cohortgate.operators.joins import drop_members, latest_per_key
 from cohortgate.sinks.store import TableStore
-from cohortgate.sources.forms import form_records, form_tables, rejected_records
+from cohortgate.sources.forms import form_tables, records_to_store, rejected_records
 from cohortgate.workspace import run_each, run_together
 
 FORM_TABLE_PREFIX = "form-"
@@ -119,11 +119,11 @@ def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:
     a ``quarantine`` of rejected records and the list of ``loaded_files``.
     """
     if store.version:
-        received = drop_members(received, store.read("loaded_files"), "file_path")
+        received = drop_members(received, store.read("loaded_files"), "file_path", unique=True)
         if received.isEmpty():
             return store.read("records")
     with store.change(f"load-{store.version + 1}") as change:
-        records = change.append("records", form_records(received))
+        records = change.append("records", records_to_store(received))
         tables = {FORM_TABLE_PREFIX + name: df for name, df in form_tables(records).items()}
         tables["quarantine"] = rejected_records(records)
         tables["loaded_files"] = received.select("file_path")

@@ -5,6 +5,7 @@ Nothing is overwritten: writing to a path that exists is an error.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -25,31 +26,22 @@ class Written(NamedTuple):
     n_replaced: int
 
 
-def _write_verbatim(rendered: DataFrame, names: Sequence[str], path: str, sep: str) -> None:
-    """Write text columns that hold no separator or line break exactly as they are."""
-    if len(names) == 1:
-        _write_single_column(rendered, names[0], path)
-        return
-    # No value holds a CR, so naming it switches quoting off. An empty quote option would not:
-    # Spark then wraps values that start with '#' in NUL characters.
-    rendered.toDF(*names).write.options(quote="\r", escape="\r", comment="\r", extension="txt").csv(
-        path,
-        sep=sep,
-        header=True,
-        lineSep="\n",
-        nullValue="",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
+def _write_lines(
+    df: DataFrame, names: Sequence[str], values: Sequence[str], path: str, sep: str
+) -> None:
+    """Write one line of SQL ``values`` per row, under a header of ``names`` in every file.
 
-def _write_single_column(rendered: DataFrame, header: str, path: str) -> None:
-    """The CSV writer drops empty lines, which in a table of one column are rows."""
-    starts_file = F.monotonically_increasing_id() % 2**33 == 0
-    line = F.concat_ws("", F.when(starts_file, header + "\n"), rendered[0])
-    rendered.select(line).write.option("maxRecordsPerFile", 0).text(path)
-    files.write_text(rendered.sparkSession, f"{path}/header.txt", header + "\n")
+    Spark's CSV writer cannot do this: even with quoting off it wraps values that start with ``#``
+    in NUL characters, and it drops the empty lines of a table with one column.
+    """
+    header = sep.join(re.sub(f"[{re.escape(sep)}\r\n]", " ", name) for name in names) + "\n"
+    # Each partition becomes one file, and the id counts a partition's rows in its lower 33 bits.
+    starts_file = F.expr(f"monotonically_increasing_id() % {2**33} = 0")
+    line = F.expr(f"array_join(array({', '.join(values)}), chr({ord(sep)}), '')")
+    lines = df.select(F.concat_ws("", F.when(starts_file, header), line))
+    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none")
+    # Spark writes a file for the first partition even if that has no rows.
+    files.fill_if_empty(df.sparkSession, f"{path}/part-00000-*", header)
 
 
 def write_release_tsv(
@@ -67,20 +59,14 @@ def write_release_tsv(
     seen = Observation()
     n_replaced = " + ".join(f"count_if({condition})" for condition in damaged) or "0"
     counted = df.observe(seen, F.expr("count(*) AS nrows"), F.expr(f"{n_replaced} AS n_replaced"))
-    rendered = counted.selectExpr(
-        *(f"{release_value(field, sep)} AS c{n}" for n, field in enumerate(df.schema))
-    )
-    _write_verbatim(rendered, df.columns, path, sep)
+    _write_lines(counted, df.columns, [release_value(field, sep) for field in df.schema], path, sep)
     return Written(ncols=len(df.columns), **seen.get)
 
 
 def write_audit_tsv(df: DataFrame, path: str, sep: str = "\t") -> None:
     """Write a manifest or report with quoted text and ``NA`` for null, which keeps them apart."""
-    rendered = df.selectExpr(
-        *(f"{audit_value(field, sep)} AS c{n}" for n, field in enumerate(df.schema))
-    )
     names = ['"' + name.replace('"', '\\"') + '"' for name in df.columns]
-    _write_verbatim(rendered, names, path, sep)
+    _write_lines(df, names, [audit_value(field, sep) for field in df.schema], path, sep)
 
 
 def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:

@@ -26,6 +26,11 @@ def form_records(received: DataFrame) -> DataFrame:
     return parse_records(received, FORM_SEPARATOR, keep=("file_path", "form_name"))
 
 
+def records_to_store(received: DataFrame) -> DataFrame:
+    """:func:`form_records` with each form's together, so that reading one skips the others."""
+    return form_records(received.sortWithinPartitions("form_name"))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with more or fewer fields than their header."""
     return records.where("size(fields) <> size(header)")
@@ -68,7 +73,7 @@ def form_tables(records: DataFrame, with_origin: bool = True) -> dict[str, DataF
     """One table of text columns per form: the accepted records of its files, aligned by name.
 
     Names that differ only in case are one column, as they are to Spark. ``records`` is read once
-    per form, so it should be stored.
+    per form, so it should be the stored result of :func:`records_to_store`.
     """
     origin = ORIGIN if with_origin else ()
     tables = {}

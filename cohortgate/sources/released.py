@@ -21,9 +21,7 @@ def _header(spark: SparkSession, path: str) -> str | None:
 
 
 def _lines_below(spark: SparkSession, path: str, header: str | None) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").toDF("line")
-    bare = lines.selectExpr("TRIM(TRAILING chr(13) FROM line) AS line")
-    return bare.where(F.col("line") != F.lit(header))
+    return spark.read.text(path).toDF("line").where(F.col("line") != F.lit(header))
 
 
 def scan_data_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cohortgate.operators.joins import drop_members
 from cohortgate.sinks.store import Change, TableStore
 
 Trigger = Mapping[str, Any] | None
@@ -87,5 +88,5 @@ def append_unseen(
     unseen = rows.dropDuplicates(list(keys))
     if name in change.store.table_names:
         stored = overlapping(change.store.read(name), keys[0], rows, keys[0], keys[0])
-        unseen = unseen.join(stored, list(keys), "left_anti").select(*rows.columns)
+        unseen = drop_members(unseen, stored, keys, unique=True)
     return change.append(name, unseen, partition_by)

@@ -45,6 +45,14 @@ def test_blank_rows_survive_writing_and_reading(spark, tmp_path, schema):
     assert bag(scan_released_table(spark, f"{tmp_path}/t")) == bag(table)
 
 
+@pytest.mark.parametrize("kept", ["id < 0", "id >= 2"], ids=["no rows", "empty first partition"])
+def test_every_file_starts_with_a_one_line_header(spark, tmp_path, kept):
+    table = spark.range(0, 4, 1, 4).where(kept).toDF("a\tb\n")
+    text.write_release_tsv(table, f"{tmp_path}/t")
+    assert {lines[0] for lines in text_files(tmp_path / "t")} == {"a b "}
+    assert scan_released_table(spark, f"{tmp_path}/t").count() == table.count()
+
+
 def test_a_release_of_single_files_can_be_read(spark, tmp_path):
     (tmp_path / "rand.txt").write_bytes(b'TrialNo\tx\r\n"1\t\r\n')
     assert {name: bag(df) for name, df in scan_release(spark, str(tmp_path)).items()} == {
