@@ -42,7 +42,9 @@ def build_biobank_manifest(
 ) -> DataFrame:
     """Store the cleaned pairings of the biobank's workbooks, and list the unusable workbooks."""
     sheets = workbooks.scan_workbooks(inbox(TrialTables(spark, data_dir), "biobank"))
-    return _stored(workbooks.biobank_pairings(sheets, BIOBANK_ANNOTATION), output, "biobank_manifest")
+    return _stored(
+        workbooks.biobank_pairings(sheets, BIOBANK_ANNOTATION), output, "biobank_manifest"
+    )
 
 
 def load_consent_workbooks(
@@ -54,7 +56,7 @@ def load_consent_workbooks(
 
 
 def scan_workbook_cells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert every workbook to pipe-separated text, list the unreadable ones and give all cells."""
+    """Convert every workbook to pipe-separated text, list the unreadable and give the cells."""
     folder = output_folder(spark, output, "workbooks")
     received = TrialTables(spark, data_dir)["inbox_files"].where("workbook IS NOT NULL")
     sheets = workbooks.scan_workbooks(received)

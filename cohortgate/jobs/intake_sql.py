@@ -37,7 +37,8 @@ FROM cells GROUP BY form_name, column_name
 
 FORM_HEADER_DRIFT = r"""
 WITH headers AS (
-    SELECT file_path, form_name, string_split(regexp_split_to_array(body, '\r?\n')[1], '|') AS names,
+    SELECT file_path, form_name,
+           string_split(regexp_split_to_array(body, '\r?\n')[1], '|') AS names,
            count(*) OVER (PARTITION BY form_name) AS n_files
     FROM inbox_files WHERE kind = 'form' AND form_name IS NOT NULL AND body <> ''
 ),

@@ -16,12 +16,16 @@ from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import materialize, output_folder
 
 
-def _report_quality(folder: str, predicted: DataFrame, measure: Callable[[DataFrame], dict]) -> None:
+def _report_quality(
+    folder: str, predicted: DataFrame, measure: Callable[[DataFrame], dict]
+) -> None:
     quality = measure(predicted.where("held_out"))
     files.write_json(predicted.sparkSession, f"{folder}/quality.json", quality)
 
 
-def learn_free_text_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_free_text_risk(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score every comment by how likely it is to identify somebody, so the worst are read first."""
     folder = output_folder(spark, output, "text_risk")
     comments = materialize(
@@ -38,7 +42,9 @@ def learn_free_text_risk(spark: SparkSession, data_dir: str, output: str | None
     return scored
 
 
-def learn_tumour_content(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learn_tumour_content(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Estimate each baseline's tumour content from its blood count, beside any measured value."""
     folder = output_folder(spark, output, "tumour_content")
     baselines = (
@@ -54,8 +60,10 @@ def learn_tumour_content(spark: SparkSession, data_dir: str, output: str | None
     return estimated
 
 
-def learn_record_linkage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Predict each consent form's participant from personal details alone, without trial numbers."""
+def learn_record_linkage(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Predict each consent form's participant from personal details, not trial numbers."""
     data, folder = TrialTables(spark, data_dir), output_folder(spark, output, "record_linkage")
     people = data["randomisations"]
     forms = materialize(

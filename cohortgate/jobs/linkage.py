@@ -32,7 +32,7 @@ def link_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gather the participants of Rowan and Poplar from all their forms, marking doubtful numbers."""
+    """Gather the participants of Rowan and Poplar from their forms, marking doubtful numbers."""
     data = TrialTables(spark, data_dir)
     studies = [
         study.numbers.numbered_forms({name: study.own_rows(data[name]) for name in study.forms})
@@ -42,7 +42,9 @@ def harvest_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.identity_evidence(forms, "personid")
 
 
-def participant_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def participant_manifest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write Rowan's audit list: every identity and every consent form, paired where they match."""
     data = TrialTables(spark, data_dir)
     manifest = materialize(
@@ -58,8 +60,10 @@ def cohort_genomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return POPLAR.released_genomes(inputs, materialize(POPLAR.roster(inputs)))
 
 
-def reconcile_identifiers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Report which sources know each consent form's identifiers, and what the biobank has instead."""
+def reconcile_identifiers(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Report which sources know each form's identifiers, and what the biobank has instead."""
     data = TrialTables(spark, data_dir)
     links, registrations, biobank = (
         data[name] for name in ("trial_links", "registrations", "biobank_manifest")
@@ -89,14 +93,18 @@ def crosswalk_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.crosswalk_disagreements(data["consent_manifest"], data["biobank_manifest"])
 
 
-def infer_link_by_suffix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def infer_link_by_suffix(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fill gaps in Fern's link table from the trial numbers, and say what became of each gap.
 
     The completed link table is written with an ``inferred`` flag.
     """
     data = TrialTables(spark, data_dir)
     links = FERN.own_rows(data["trial_links"])
-    clinical = FERN.own_rows(union_manifests(data.pick("randomisations", "visits"), ["trial", "patno"]))
+    clinical = FERN.own_rows(
+        union_manifests(data.pick("randomisations", "visits"), ["trial", "patno"])
+    )
     outcomes = materialize(reconcile.infer_link_by_suffix(FERN.own_consent(data), links, clinical))
     reconcile.with_inferred_links(links, outcomes, FERN.name).write.parquet(
         f"{output_folder(spark, output, 'links')}/trial_links"

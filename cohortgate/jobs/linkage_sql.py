@@ -71,7 +71,8 @@ flagged AS (
     FROM sighted c
 )
 SELECT f.*,
-    CASE concat(in_clinical::INT, patientid_in_biobank::INT, trialno_in_biobank::INT, sequenced::INT)
+    CASE concat(in_clinical::INT, patientid_in_biobank::INT,
+                trialno_in_biobank::INT, sequenced::INT)
         WHEN '0101' THEN 'trialno_suspect' WHEN '1010' THEN 'patientid_suspect'
         WHEN '0110' THEN 'no_clinical_data' WHEN '0111' THEN 'no_clinical_data'
         WHEN '1111' THEN 'all_agree' WHEN '0000' THEN 'no_external_record'
@@ -198,7 +199,8 @@ _GRAPH = """pairings AS (
     FROM (FROM consent_manifest UNION ALL BY NAME FROM biobank_manifest)
 ),
 ends AS (
-    FROM (SELECT p AS node, t AS other, queried FROM pairings UNION SELECT t, p, queried FROM pairings)
+    FROM (SELECT p AS node, t AS other, queried FROM pairings
+          UNION SELECT t, p, queried FROM pairings)
     WHERE node IS NOT NULL
 ),
 edges AS (SELECT DISTINCT node, other FROM ends WHERE other IS NOT NULL)"""

@@ -64,7 +64,11 @@ MONTH_TEXT_FINDINGS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, '{column}' AS column_name, trial, {column} AS value,
                count(*) AS n_rows, count(DISTINCT patno) AS n_participants
         FROM {table} WHERE NOT {valid_month(column)} GROUP BY trial, {column}"""
-    for table, column in (("visits", "assessdaten"), ("visits", "fbcdaten"), ("deaths", "deaddaten"))
+    for table, column in (
+        ("visits", "assessdaten"),
+        ("visits", "fbcdaten"),
+        ("deaths", "deaddaten"),
+    )
 )
 
 IDENTIFIER_FORMAT_AUDIT = " UNION ALL ".join(

@@ -36,7 +36,10 @@ def _rows_per_key(tables: TableSet, **keys: str) -> DataFrame:
     """The rows of each table per key, given as name and type. A key that a table lacks is null."""
     keyed = {
         name: df.selectExpr(
-            *(f"{kind}({key if present(df, key) else 'NULL'}) AS {key}" for key, kind in keys.items())
+            *(
+                f"{kind}({key if present(df, key) else 'NULL'}) AS {key}"
+                for key, kind in keys.items()
+            )
         )
         for name, df in tables.items()
     }
@@ -129,7 +132,9 @@ def release_partial_keys(
     """Release Cedar straight from its received files, and count the rows per trial number."""
     study = programme.CEDAR
     tables = _release(study, TrialTables(spark, data_dir), output, release_date).tables
-    tables = {name: df.drop("trialno") if name in study.keyless else df for name, df in tables.items()}
+    tables = {
+        name: df.drop("trialno") if name in study.keyless else df for name, df in tables.items()
+    }
     received_names = {table: form for form, table in NAMELESS_FORMS.items()}
     return _rows_per_key(tables, trialno="string").replace(received_names, subset="table_name")
 
@@ -233,6 +238,6 @@ def release_diff(
 def refresh_all_studies(
     spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
 ) -> DataFrame:
-    """Run everything from received files to releases and feed; run it again to finish after a stop."""
+    """Run everything from received files to releases and feed. After a stop, run it again."""
     folder = output_folder(spark, output, "refresh")
     return refresh_programme(spark, TrialTables(spark, data_dir), folder, release_date)

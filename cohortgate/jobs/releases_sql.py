@@ -100,7 +100,8 @@ WITH {FORM_RECORDS},
 {roster("Cedar", "SELECT patno, trialno FROM trial_links WHERE trial = 'Cedar'")},
 keyed AS (
     SELECT form_name, fields[list_position(header, 'PatNo')] AS written,
-           CASE WHEN regexp_full_match(written, '[0-9]+') THEN try_cast(written AS BIGINT) END AS patno
+           CASE WHEN regexp_full_match(written, '[0-9]+')
+                THEN try_cast(written AS BIGINT) END AS patno
     FROM accepted WHERE form_name IS DISTINCT FROM 'drug_lots'
 )
 SELECT table_name, trialno, count(*) AS n_rows
@@ -139,7 +140,8 @@ SELECT trial, patno, {_ROWS_REMOVED} FROM (FROM earlier EXCEPT FROM later) w
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY entered_at DESC) = 1"
 RELEASE_DIFF = f"""
 WITH {_BOTH_COHORTS},
-o AS (FROM (FROM visits WHERE entered_at < '2018-01-01' {_LATEST}) JOIN earlier USING (trial, patno)),
+o AS (FROM (FROM visits WHERE entered_at < '2018-01-01' {_LATEST})
+      JOIN earlier USING (trial, patno)),
 n AS (FROM (FROM visits {_LATEST}) JOIN later USING (trial, patno))
 SELECT visit_id, coalesce(n.trial, o.trial) AS trial, coalesce(n.patno, o.patno) AS patno,
        CASE WHEN o.trial IS NULL THEN 'added' WHEN n.trial IS NULL THEN 'removed'

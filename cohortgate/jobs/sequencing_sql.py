@@ -26,7 +26,8 @@ FROM plated p GROUP BY plate
 
 LATEST_DELIVERY = f"""
 SELECT patientid, IF({GERMLINE}, 'germline', 'tumour') AS sample_kind, sample_well, deliveryid,
-       delivery_date, path, count(DISTINCT path) OVER (PARTITION BY patientid, sample_kind) AS n_paths
+       delivery_date, path,
+       count(DISTINCT path) OVER (PARTITION BY patientid, sample_kind) AS n_paths
 FROM sequencing_manifest WHERE patientid IS NOT NULL AND path IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY patientid, sample_kind

@@ -42,7 +42,8 @@ def composed(site: str, number: str) -> str:
 
 
 def unpacked(column: str) -> str:
-    return f"CASE WHEN {column} >= 10000 THEN {composed(f'{column} // 10000', f'{column} % 10000')} END"
+    trialno = composed(f"{column} // 10000", f"{column} % 10000")
+    return f"CASE WHEN {column} >= 10000 THEN {trialno} END"
 
 
 def cohort(name: str = "cohort", consent: str = "consent_manifest") -> str:
@@ -122,6 +123,7 @@ PLATE_ROWS = rf"""plate_records AS (
                 FROM inbox_files WHERE kind = 'plate'))
 ), plate_rows AS (
     SELECT file_path, received_at, sample_id,
-           regexp_replace(replace(well, '_DNA', '-DNA'), '_([A-H])([0-9])$', '_\10\2') AS sample_well
+           regexp_replace(replace(well, '_DNA', '-DNA'), '_([A-H])([0-9])$', '_\10\2')
+               AS sample_well
     FROM plate_records WHERE sample_id <> '' AND well <> ''
 )"""

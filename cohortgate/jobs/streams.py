@@ -17,7 +17,9 @@ from cohortgate.streaming.backfill import backfill
 from cohortgate.workspace import materialize, output_folder
 
 
-def stream_consent_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_consent_state(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each consent form's release decision current as edits arrive."""
     data, path = TrialTables(spark, data_dir), output_folder(spark, output, "consent_state")
     backfill(
@@ -31,7 +33,7 @@ def stream_consent_state(spark: SparkSession, data_dir: str, output: str | None
 def stream_withdrawal_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Alert when data is still entered in the month after a participant's consent became unusable."""
+    """Alert when data is still entered in the month after consent became unusable."""
     data, path = TrialTables(spark, data_dir), output_folder(spark, output, "withdrawal_alerts")
     backfill(
         [data["consent_updates"], data["visits"].select("visit_id", "entered_at", *PARTICIPANT)],
@@ -55,7 +57,9 @@ def stream_gated_visits(spark: SparkSession, data_dir: str, output: str | None =
     return visits.streamed_release(spark, path)
 
 
-def stream_entry_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_entry_quality(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count the faults in arriving assessments, per study and month of entry."""
     data, path = TrialTables(spark, data_dir), output_folder(spark, output, "entry_quality")
     backfill(

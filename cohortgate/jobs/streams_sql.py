@@ -25,7 +25,8 @@ SELECT consent_id, trialno,
        changed_at,
        (SELECT count(DISTINCT update_id) FROM consent_updates u WHERE u.consent_id = l.consent_id)
            AS n_updates,
-       state <> 'eligible' AND consent_id IN (SELECT consent_id FROM forms WHERE eligible) AS revoked
+       state <> 'eligible' AND consent_id IN (SELECT consent_id FROM forms WHERE eligible)
+           AS revoked
 FROM latest l
 """
 

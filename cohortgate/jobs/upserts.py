@@ -25,13 +25,15 @@ def sequencing_manifest_upsert(
     """Bring the stored sequencing manifest up to date with the delivery report, and give it."""
     data = TrialTables(spark, data_dir)
     store = TableStore(spark, output_folder(spark, output, "sequencing"))
-    return upserts.apply_delivery_report(store, data["sequencing_manifest"], data["delivery_report"])
+    return upserts.apply_delivery_report(
+        store, data["sequencing_manifest"], data["delivery_report"]
+    )
 
 
 def visit_instalment_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the assessments year by year into a table of each form's latest version, and give it."""
+    """Merge the assessments year by year into a table of the latest versions, and give it."""
     visits = TrialTables(spark, data_dir)["visits"].select(*_VISIT_COLUMNS)
     store = TableStore(spark, output_folder(spark, output, "visits"))
     return upserts.apply_visit_instalments(store, visits)

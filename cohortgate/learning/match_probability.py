@@ -40,12 +40,14 @@ _MAX_STEPS, _TOLERANCE, _SMOOTHING = 500, 1e-9, 0.5
 
 
 def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs of a form and another source's patient id, with their edit ``distance`` if at most 1."""
+    """Pairs of a form and another source's patient id, with their ``distance`` if at most 1."""
     equal = others.where("has_form").selectExpr(
         *_RECORD, "other_patientid AS patientid", "0 AS distance"
     )
     formless = others.where("NOT has_form").select(*_RECORD)
-    near = near_pairs(forms, "patientid", formless, "other_patientid").join(formless, "other_patientid")
+    near = near_pairs(forms, "patientid", formless, "other_patientid").join(
+        formless, "other_patientid"
+    )
     only_id = "IF(min(other_patientid) = max(other_patientid), min(other_patientid), NULL)"
     owners = per_key(records, ["source", "trialno"], F.expr(f"{only_id} AS other_patientid"))
     return (

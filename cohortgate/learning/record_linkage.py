@@ -37,7 +37,7 @@ def with_known_patno(consent: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def learn_date_slips(known: DataFrame, randomisations: DataFrame) -> list[int]:
-    """The most common differences in days between the birth dates of a well-linked pair of forms."""
+    """The most common differences in days between the birth dates of well-linked forms."""
     people = per_key(randomisations, PARTICIPANT, F.min("dob").alias("dob"))
     slips = (
         known.withColumnRenamed("known_patno", "patno")
@@ -51,7 +51,9 @@ def learn_date_slips(known: DataFrame, randomisations: DataFrame) -> list[int]:
 
 def _spellings(randomisations: DataFrame) -> DataFrame:
     people = randomisations.where("patno IS NOT NULL").select(
-        *PARTICIPANT, F.coalesce(letters_only("initf03"), F.lit("")).alias("initials"), F.expr(_BORN)
+        *PARTICIPANT,
+        F.coalesce(letters_only("initf03"), F.lit("")).alias("initials"),
+        F.expr(_BORN),
     )
     return people.selectExpr(
         *PARTICIPANT, "stack(3, initials, born, '*', born, initials, '*') AS (initials, born)"
@@ -102,7 +104,9 @@ def find_candidates(forms: DataFrame, randomisations: DataFrame, slips: Sequence
     return _guesses(forms, slips).join(index, _SPELLING).withColumn("alone", F.expr("n_people = 1"))
 
 
-def learn_hit_rates(candidates: DataFrame, known: DataFrame, randomisations: DataFrame) -> DataFrame:
+def learn_hit_rates(
+    candidates: DataFrame, known: DataFrame, randomisations: DataFrame
+) -> DataFrame:
     """Per kind of guess, how often the people it fits include the form's known participant."""
     answers = known.selectExpr("consent_id", "known_patno AS patno")
     tried = candidates.drop("patno").join(answers, "consent_id")
@@ -123,11 +127,11 @@ def best_candidates(candidates: DataFrame, rates: DataFrame) -> DataFrame:
         "consent_id",
         "patno AS predicted_patno",
         "coalesce(hit_rate, 0) / n_people AS score",
-        "alone AND born_from = 'form' AND initials_from IN ('both', 'form', 'form, not id') AS exact",
-    )
-    return latest_per_key(scored.where("exact OR score > 0"), "consent_id", ["exact", "score"]).drop(
-        "exact"
+        """alone AND born_from = 'form' AND initials_from IN ('both', 'form', 'form, not id')
+            AS exact""",
     )
+    credible = scored.where("exact OR score > 0")
+    return latest_per_key(credible, "consent_id", ["exact", "score"]).drop("exact")
 
 
 def linkage_accuracy(predicted: DataFrame) -> dict:

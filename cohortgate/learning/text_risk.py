@@ -21,7 +21,7 @@ SCORE_DECIMALS = 4
 def _terms(texts: DataFrame, *keep: str) -> DataFrame:
     """Each comment's distinct words and word pairs, with digits and capitalised words masked.
 
-    Masking lets the model carry over to names and numbers it has not seen, and keeps them out of it.
+    Masking lets the model carry over to names and numbers it has not seen, and never store any.
     """
     masked = F.regexp_replace(F.regexp_replace("comments", "[0-8]", "9"), r"\p{Lu}\p{Ll}+", "Name")
     words = F.regexp_extract_all(masked, F.lit(r"\p{L}+|9+(?:[-/]9+)*+|\S"), 0)

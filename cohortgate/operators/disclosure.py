@@ -55,18 +55,16 @@ def own_identifier_hits(
     )
     if n_crowded:
         crowded = details.where("crowded").withColumn("width", F.length("detail"))
+        overlapping = f"regexp_extract_all({searched}, '(?s)(?=(.{{' || width || '}}))')"
         substrings = (
             comments.join(key_set(crowded, [*PARTICIPANT, "is_number", "width"]), PARTICIPANT)
-            .selectExpr(
-                *entry,
-                "is_number",
-                f"explode(regexp_extract_all({searched}, '(?s)(?=(.{{' || width || '}}))')) AS detail",
-            )
+            .selectExpr(*entry, "is_number", f"explode({overlapping}) AS detail")
             .join(crowded, [*PARTICIPANT, "is_number", "detail"], "left_semi")
         )
         hits = hits.union(substrings.select(*entry, "is_number"))
     return hits.groupBy(*entry).agg(
-        F.expr("max(is_number) AS has_health_number"), F.expr("max(NOT is_number) AS has_birth_date")
+        F.expr("max(is_number) AS has_health_number"),
+        F.expr("max(NOT is_number) AS has_birth_date"),
     )
 
 
@@ -105,8 +103,9 @@ def sample_distinct_texts(df: DataFrame, column: str, by: str, size: int, seed:
     )
     populations = per_key(texts, by, F.expr("count_if(n_rows > 0) AS n_population"))
     draw = F.xxhash64(F.lit(seed), by, column)
-    # Each of many lots keeps its own best first, so no task ranks a whole group.
-    for lots in (256, 1):
+    # Up to this size Spark ranks within each task first. Beyond it, lots serve that purpose.
+    limit = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    for lots in (1,) if size <= limit else (256, 1):
         order = Window.partitionBy(by, F.pmod(draw, F.lit(lots))).orderBy(draw, column)
         texts = texts.withColumn("place", F.row_number().over(order)).where(f"place <= {size}")
     return texts.drop("place").join(populations, by)

@@ -39,7 +39,7 @@ def check_required_key(
     nullable_in: Collection[str] = (),
     weight: str | None = None,
 ) -> DataFrame:
-    """Per trial and table: whether it has the key column, how often that is null, and if it is ``ok``.
+    """Per trial and table: whether it has the key, how often that is null, and if it is ``ok``.
 
     Only the tables in ``nullable_in`` may leave the key empty. A table without a ``trial`` column
     counts whole for every trial. A table that is already counted can say in the column ``weight``
@@ -49,7 +49,11 @@ def check_required_key(
     has_key = {name: bool(present(df, key)) for name, df in tables.items()}
     offered = literal_rows(
         spark,
-        [{"trial": t, "table_name": name, "has_key": has_key[name]} for t in trials for name in tables],
+        [
+            {"trial": t, "table_name": name, "has_key": has_key[name]}
+            for t in trials
+            for name in tables
+        ],
         "trial string, table_name string, has_key boolean",
     )
 

@@ -89,7 +89,7 @@ def unusable_report_lines(manifest: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def clinical_keys(consent: DataFrame, links: DataFrame) -> DataFrame:
-    """Per consent form of one study, its patient id with the ``patno`` and ``trialno`` of its links.
+    """Per form of one study, its patient id with the ``patno`` and ``trialno`` of its links.
 
     Both come from the link row, so they are null without one even if the form has a trial number.
     """
@@ -120,7 +120,12 @@ def count_formless_genomes(
 ) -> DataFrame:
     """Per trial, the ``n_rows`` of samples whose patient id is on none of its consent forms."""
     patients = (
-        stack([sequencing.selectExpr("patientid", "1 AS sample"), consent.select("patientid", "trial")])
+        stack(
+            [
+                sequencing.selectExpr("patientid", "1 AS sample"),
+                consent.select("patientid", "trial"),
+            ]
+        )
         .groupBy("patientid")
         .agg(
             F.count("sample").alias("n_rows"),
@@ -141,7 +146,9 @@ def delivered_genomes(sequencing: DataFrame, consent: DataFrame) -> DataFrame:
     return sequencing.where("path IS NOT NULL").join(forms, "patientid")
 
 
-def unconsented_genomes(sequencing: DataFrame, consent: DataFrame, studies: Sequence[str]) -> DataFrame:
+def unconsented_genomes(
+    sequencing: DataFrame, consent: DataFrame, studies: Sequence[str]
+) -> DataFrame:
     """Per patient id that no study may release: the ``reason``, and the genome files still held."""
     of_study = F.col("trial").isin(list(studies))
     forms = per_key(
@@ -230,7 +237,8 @@ def plate_progress(sequencing: DataFrame) -> DataFrame:
         F.expr("max(path IS NOT NULL AND build <=> 'b38') AS on_b38"),
         F.expr("max(delivery_date) FILTER (WHERE path IS NOT NULL) AS delivery_date"),
     )
-    sizes = rows.where("path IS NOT NULL").groupBy("plate", "path").agg(F.max("bam_size").alias("bytes"))
+    delivered = rows.where("path IS NOT NULL")
+    sizes = delivered.groupBy("plate", "path").agg(F.max("bam_size").alias("bytes"))
     return (
         wells.unionByName(sizes, allowMissingColumns=True)
         .groupBy("plate")

@@ -37,7 +37,8 @@ def per_key(df: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
 
 def key_set(df: DataFrame, keys: Keys) -> DataFrame:
     """The distinct non-null keys of ``df``, to be used as the lookup side of a join."""
-    return splittable(df.where(all_filled(keys)).selectExpr(*map(quoted, as_names(keys))).distinct())
+    filled = df.where(all_filled(keys)).selectExpr(*map(quoted, as_names(keys)))
+    return splittable(filled.distinct())
 
 
 def _filtered(rows: DataFrame, members: DataFrame, keys: Keys, how: str, unique: bool) -> DataFrame:
@@ -45,7 +46,9 @@ def _filtered(rows: DataFrame, members: DataFrame, keys: Keys, how: str, unique:
     return kept.selectExpr(*map(quoted, rows.columns))
 
 
-def keep_members(rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
+def keep_members(
+    rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False
+) -> DataFrame:
     """The rows whose key occurs in ``members``. Rows are never multiplied.
 
     If ``members`` is known to be ``unique``, the shuffle that would thin out its keys is saved.
@@ -53,7 +56,9 @@ def keep_members(rows: DataFrame, members: DataFrame, keys: Keys, unique: bool =
     return _filtered(rows, members, keys, "left_semi", unique)
 
 
-def drop_members(rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
+def drop_members(
+    rows: DataFrame, members: DataFrame, keys: Keys, unique: bool = False
+) -> DataFrame:
     """The rows whose key is null or does not occur in ``members``; see :func:`keep_members`."""
     return _filtered(rows, members, keys, "left_anti", unique)
 

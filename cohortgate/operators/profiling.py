@@ -44,7 +44,7 @@ def _long_values(
 
 
 def table_dims(tables: TableSet, by: Sequence[str] = (), distinct: bool = False) -> DataFrame:
-    """The rows and columns of each table, and on request its distinct rows, which cost a shuffle."""
+    """The rows and columns of each table, and on request its distinct rows (a shuffle)."""
 
     def dims(df: DataFrame) -> DataFrame:
         width = F.lit(len(df.columns)).alias("ncols")
@@ -141,7 +141,9 @@ def overlap_estimates(tables: TableSet, key: str) -> DataFrame:
             F.lit(names[b]).alias("table_b"),
             F.expr(f"theta_sketch_estimate(s{a}) AS n_a"),
             F.expr(f"theta_sketch_estimate(s{b}) AS n_b"),
-            F.expr(f"theta_sketch_estimate(theta_union(s{a}, s{b}, {SKETCH_BITS + 1})) AS n_either"),
+            F.expr(
+                f"theta_sketch_estimate(theta_union(s{a}, s{b}, {SKETCH_BITS + 1})) AS n_either"
+            ),
             F.expr(f"theta_sketch_estimate(theta_intersection(s{a}, s{b})) AS n_both"),
         )
         for a, b in combinations(range(len(names)), 2)

@@ -115,7 +115,7 @@ def check_denylist(tables: TableSet, names: Sequence[str]) -> None:
     """Raise :class:`UnknownFieldError` unless every name is a column of some table."""
     unknown = [name for name in names if not any(present(df, name) for df in tables.values())]
     if unknown:
-        raise UnknownFieldError(f"deny-listed fields are in no table: {', '.join(unknown)}")
+        raise UnknownFieldError(f"fields to be removed are in no table: {', '.join(unknown)}")
 
 
 def drop_denylist(tables: TableSet, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -131,6 +131,7 @@ def deidentify(
 
     This removes fields. It does not anonymise: free text and patient ids stay as they are.
     """
+    check_denylist(tables, list(birth_years))
     return {
         name: reduce_birth_dates(df, birth_years)
         for name, df in drop_denylist(tables, denylist).items()

@@ -82,7 +82,9 @@ def crosswalk_lookup(diagnosed: DataFrame, biobank: DataFrame) -> DataFrame:
     report = diagnosed
     for known, partner in (_PAIR, _PAIR[::-1]):
         partners = pairs.where(f"{known} IS NOT NULL").union(blank)
-        partners = partners.selectExpr(f"struct({known} AS id) AS _id", f"{partner} {partner}_biobank")
+        partners = partners.selectExpr(
+            f"struct({known} AS id) AS _id", f"{partner} {partner}_biobank"
+        )
         sought = F.expr(f"struct(IF({known}_in_biobank, {known}, NULL) AS id)")
         report = report.withColumn("_id", sought).join(partners, "_id").drop("_id")
     return report
@@ -196,7 +198,9 @@ def repairable_trialnos(consent: DataFrame, links: DataFrame) -> DataFrame:
         is_eligible().alias("eligible"),
     )
     claims = flag_membership(key_set(links, TRIAL_NUMBER), consent, TRIAL_NUMBER, "already_claimed")
-    return repaired.join(splittable(claims), TRIAL_NUMBER).select(*repaired.columns, "already_claimed")
+    return repaired.join(splittable(claims), TRIAL_NUMBER).select(
+        *repaired.columns, "already_claimed"
+    )
 
 
 def doubtful_links(consent: DataFrame, links: DataFrame, randomisations: DataFrame) -> DataFrame:

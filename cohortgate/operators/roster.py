@@ -65,7 +65,9 @@ def build_roster(identities: DataFrame, consent: DataFrame) -> DataFrame:
     ``export_to_research`` is the decision of the row's form, and null without one.
     """
     forms = consent.select("trialno", "consent_id", "patientid", *CONSENT_FLAGS)
-    return full_join(identities, forms, "trialno").withColumn("export_to_research", export_decision())
+    return full_join(identities, forms, "trialno").withColumn(
+        "export_to_research", export_decision()
+    )
 
 
 def participant_manifest(roster: DataFrame, sequencing: DataFrame) -> DataFrame:

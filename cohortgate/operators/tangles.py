@@ -65,7 +65,7 @@ def identity_clusters(
 def consent_query_reach(
     consent: DataFrame, biobank: DataFrame, task_edges: int = TASK_EDGES
 ) -> DataFrame:
-    """The identifiers that an open consent query could concern, how remotely, and through which form."""
+    """The identifiers that an open consent query could concern, how remotely, and whose it is."""
     edges = (
         _pairings(consent, biobank)
         .groupBy("a", "b")

@@ -96,5 +96,7 @@ def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
         after = run_each(store.spark, lambda name: change.replace(name, purged[name]), purged)
         removed, n_wrong = _removal_log(before, {name: after[name] for name in names}, withdrawn)
         if n_wrong:
-            raise PurgeMismatchError(f"{n_wrong} participants have wrong row counts in {store.path}")
+            raise PurgeMismatchError(
+                f"{n_wrong} participants have wrong row counts in {store.path}"
+            )
         return change.append(REMOVAL_LOG, removed)

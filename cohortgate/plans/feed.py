@@ -52,7 +52,7 @@ def participants(registrations: DataFrame, codes: FeedCodes, consent: FeedConsen
 
 
 def enrich_samples(samples: DataFrame, baselines: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Add baseline fields under new names: once per baseline form, or with nulls if there is none."""
+    """Add baseline fields under new names: once per baseline form, or null without one."""
     details = select_rename(baselines, {"trialno": "individualId", **names})
     return left_join(samples, details, "individualId")
 

@@ -1,4 +1,4 @@
-"""The specifications of the programme's six studies. Another programme would replace this module."""
+"""The programme's six studies. Another programme would replace this module."""
 
 from __future__ import annotations
 

@@ -112,7 +112,9 @@ class _Refresh(ResumableRun):
 
         def write(path: str) -> dict:
             clinical = {f"in_{study.name.lower()}": numbers(study) for study in studies}
-            forms = reconcile.diagnose_forms(data[CONSENT], data[BIOBANK], data[SEQUENCING], clinical)
+            forms = reconcile.diagnose_forms(
+                data[CONSENT], data[BIOBANK], data[SEQUENCING], clinical
+            )
             report, n_rows = materialize_counted(reconcile.crosswalk_lookup(forms, data[BIOBANK]))
             write_audit_tsv(report, path)
             return {"counts": {"report": n_rows}}

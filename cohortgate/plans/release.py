@@ -112,7 +112,9 @@ class ReleaseRun(ResumableRun):
             tables = run_each(
                 self.spark, lambda name: self.write_snapshot(name, planned[name]), planned
             )
-        steps = {("tables", name): partial(self.write_table, name, df) for name, df in tables.items()}
+        steps = {
+            ("tables", name): partial(self.write_table, name, df) for name, df in tables.items()
+        }
         for name, report in study.reports(inputs, cohort, tables).items():
             write = partial(study.write_report, report)
             steps["audit", name] = partial(self.produce, f"audit/{name}", write)
@@ -126,7 +128,7 @@ class ReleaseRun(ResumableRun):
 
 
 def blocking_findings(study: Study, inputs: Inputs, output: str) -> DataFrame | None:
-    """Run the study's checks. Any findings are reported under ``<output>/_findings`` and returned."""
+    """Run the study's checks. Findings are reported under ``<output>/_findings`` and returned."""
     findings = study.findings(inputs)
     if findings is None:
         return None

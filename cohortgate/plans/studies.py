@@ -16,11 +16,11 @@ from cohortgate.operators import cohort as cohorts
 from cohortgate.operators import gates, genomes, profiling
 from cohortgate.operators import roster as rosters
 from cohortgate.operators.disclosure import free_text_values
-from cohortgate.operators.joins import keep_members, key_set
+from cohortgate.operators.joins import keep_members, key_set, splittable
 from cohortgate.operators.projection import Field, check_denylist, deidentify, project_allowlist
 from cohortgate.operators.tablesets import TableSet, stack_named
 from cohortgate.sinks.text import write_audit_tsv, write_release_tsv
-from cohortgate.sources.forms import form_tables, records_to_store, rejected_records
+from cohortgate.sources.forms import form_tables, header_has, records_to_store, rejected_records
 from cohortgate.sources.tables import inbox
 from cohortgate.workspace import materialize
 
@@ -53,7 +53,7 @@ class Study(ABC):
     snapshot: bool = False
 
     def own_rows(self, df: DataFrame) -> DataFrame:
-        """The study's part of a table. One without a ``trial`` column is taken to be all its own."""
+        """The study's part of a table. One without a ``trial`` column is all its own."""
         return cohorts.filter_trial(df, self.name) if present(df, "trial") else df
 
     def own_consent(self, data: TableSet) -> DataFrame:
@@ -68,7 +68,7 @@ class Study(ABC):
         return Inputs(data, self.own_consent(data))
 
     def findings(self, inputs: Inputs) -> DataFrame | None:
-        """What forbids the release, as ``(problem, subject, value, n_rows)``, if that is checked."""
+        """What forbids the release, as ``(problem, subject, value, n_rows)``, if checked."""
         return None
 
     @abstractmethod
@@ -95,7 +95,7 @@ def _repeats_as_findings(repeats: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Extract:
-    """One released table: the listed fields of a source, from the rows that meet an SQL condition."""
+    """One released table: the listed fields of the source rows that meet an SQL condition."""
 
     source: str
     fields: Sequence[Field | str] | None = None
@@ -127,7 +127,8 @@ class LinkedStudy(Study):
         return {name: each for name, each in self.extracts.items() if name not in self.excluded}
 
     def links(self, inputs: Inputs) -> DataFrame:
-        return cohorts.filter_trial(inputs.shared[LINKS], self.name)
+        links = self.own_rows(inputs.shared[LINKS])
+        return links if present(links, "trial") else links.withColumn("trial", F.lit(self.name))
 
     def load(self, data: TableSet) -> Inputs:
         sources = (extract.source for extract in self.active_extracts.values())
@@ -153,7 +154,7 @@ class LinkedStudy(Study):
         if not self.genomes_by_patient:
             return inputs.consent
         eligible = cohorts.cohort_keys(inputs.consent, "patientid")
-        return keep_members(inputs.consent, eligible, "patientid")
+        return splittable(keep_members(inputs.consent, eligible, "patientid"))
 
     def select_cohort(self, inputs: Inputs) -> TableSet:
         members, links = self.members(inputs), self.links(inputs)
@@ -194,8 +195,8 @@ class LinkedStudy(Study):
         members = self.members(inputs)
         if GENOMES in self.excluded:
             return keep_members(forms, members, "patno")
-        consent = self._forms_with_genomes(inputs)
-        linked = genomes.count_linked_genomes(inputs.shared[SEQUENCING], consent, self.links(inputs))
+        consent, links = self._forms_with_genomes(inputs), self.links(inputs)
+        linked = genomes.count_linked_genomes(inputs.shared[SEQUENCING], consent, links)
         linked = stack_named({GENOMES: linked.drop("trial")})
         if self.genomes_by_patient:
             return keep_members(forms, members, "patno").union(linked)
@@ -263,12 +264,14 @@ class RosterStudy(Study):
         if not self.forms:
             records = materialize(records_to_store(inbox(data, "form")))
             quarantine = rejected_records(records)
-            forms = form_tables(records, with_origin=False)
+            # A file without the key may have lost its header, and a record would name its columns.
+            usable = header_has(self.key) | F.col("form_name").isin(list(self.keyless))
+            forms = form_tables(records.where(usable), with_origin=False)
         forms = {name: self._with_numeric_keys(df) for name, df in forms.items()}
         if GENOMES in forms:
             raise ValueError(f"a form cannot be called {GENOMES}")
         if forms:
-            check_denylist(forms, self.denylist)
+            check_denylist(forms, [*self.denylist, *self.birth_years])
         return Inputs(data, self.own_consent(data), forms, quarantine)
 
     def _with_numeric_keys(self, form: DataFrame) -> DataFrame:
@@ -310,11 +313,12 @@ class RosterStudy(Study):
         return {name: gate(name, df) for name, df in forms.items() if df.columns}
 
     def released_genomes(self, inputs: Inputs, roster: DataFrame) -> DataFrame:
-        return rosters.cohort_genomes(inputs.shared[SEQUENCING], roster, self.identity_columns)
+        samples = rosters.cohort_genomes(inputs.shared[SEQUENCING], roster, self.identity_columns)
+        return samples.drop(*self.denylist)
 
     def tables(self, inputs: Inputs, cohort: TableSet) -> TableSet:
-        roster = cohort["roster"]
-        return {**self.released_forms(inputs, roster), GENOMES: self.released_genomes(inputs, roster)}
+        forms = self.released_forms(inputs, cohort["roster"])
+        return {**forms, GENOMES: self.released_genomes(inputs, cohort["roster"])}
 
     def reports(self, inputs: Inputs, cohort: TableSet, tables: TableSet) -> TableSet:
         manifest = rosters.participant_manifest(cohort["roster"], inputs.shared[SEQUENCING])

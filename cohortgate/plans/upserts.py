@@ -28,7 +28,9 @@ class Instalment(NamedTuple):
     rows: DataFrame
 
 
-def yearly_instalments(df: DataFrame, column: str, merged: Collection[str] = ()) -> list[Instalment]:
+def yearly_instalments(
+    df: DataFrame, column: str, merged: Collection[str] = ()
+) -> list[Instalment]:
     """Divide a table by the year of a timestamp, leaving out the instalments named in ``merged``.
 
     Each is a range filter, so it skips the Parquet row groups of other years.
@@ -87,7 +89,9 @@ def _current_visits(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_visit_instalment(store: TableStore, instalment: Instalment, compact: bool = False) -> None:
+def merge_visit_instalment(
+    store: TableStore, instalment: Instalment, compact: bool = False
+) -> None:
     """Merge one year of entries, unless it is merged already.
 
     Versions are counted by adding up years, so a merged year must not come back with other rows.

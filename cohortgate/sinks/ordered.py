@@ -35,7 +35,9 @@ def write_sorted(
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
     firsts = zip(sizes, accumulate(sizes.values(), initial=1))
     starts = literal_rows(
-        spark, [{"_file": name, "_first": first} for name, first in firsts], "_file string, _first long"
+        spark,
+        [{"_file": name, "_first": first} for name, first in firsts],
+        "_file string, _first long",
     )
     return placed.join(F.broadcast(starts), "_file").selectExpr(
         "_first + _index AS row_no", "* EXCEPT (_file, _index, _first)"

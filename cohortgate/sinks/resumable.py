@@ -47,7 +47,7 @@ class ResumableRun:
         return path, {"run": self.number, **(write(path) or {})}
 
     def produce(self, part: str, write: Write) -> Receipt:
-        """Write ``part`` unless it is finished. Its receipt holds the run and what ``write`` gave."""
+        """Write ``part`` unless it is finished. Its receipt has the run and ``write``'s result."""
         target = f"{self.path}/{part}"
         if self.number > 1 and files.exists(self.spark, target):
             return files.read_json(self.spark, f"{target}/{RECEIPT}")

@@ -113,8 +113,10 @@ class Change:
         self.tables.pop(name, None)
         return self.append(name, rows, partition_by)
 
-    def merge(self, name: str, rows: DataFrame, combine: Combine, compact: bool = False) -> None:
-        """Merge rows into a table that is read with :meth:`TableStore.read_merged`.
+    def merge(
+        self, name: str, rows: DataFrame, combine: Combine, compact: bool = False
+    ) -> DataFrame:
+        """Merge rows into a table for :meth:`TableStore.read_merged`, and return those written.
 
         ``combine`` reduces rows to one per key, in the same columns, and gives the same result in
         steps as at once. So a batch need only write its own rows. Recent folders are folded
@@ -127,8 +129,9 @@ class Change:
         if parts[n_kept:]:
             rows = rows.unionByName(self.store.read_parts(name, parts[n_kept:], rows.schema))
             del parts[n_kept:]
-        self.append(name, combine(rows))
+        written = self.append(name, combine(rows))
         self.tables[name]["merges"] = n_merges
+        return written
 
 
 def _carries(count: int) -> int:

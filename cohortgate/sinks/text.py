@@ -93,7 +93,7 @@ def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:
 
 
 def verify_export(expected: DataFrame, folder: str, sep: str = "\t") -> DataFrame:
-    """Compare ``(table_name, nrows, ncols)`` with the table folders on disk, in one pass over them."""
+    """Compare ``(table_name, nrows, ncols)`` with the table folders on disk, in one pass."""
     shapes = file_shapes(scan_physical_lines(expected.sparkSession, folder), sep)
     # The path is a URI, and the folder name within it is percent-encoded as well.
     table = "url_decode(url_decode(split_part(file_path, '/', -2))) AS table_name"

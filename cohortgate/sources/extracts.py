@@ -45,7 +45,9 @@ def _evaluate(
     used = {f"t{n}": name for n, name in enumerate(tables) if name.lower() in query.lower()}
     if not used:
         return spark.sql(query)
-    views = ", ".join(f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in used.items())
+    views = ", ".join(
+        f"{quoted(name)} AS (SELECT * FROM {{{slot}}})" for slot, name in used.items()
+    )
     body = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(
         f"WITH {views} SELECT * FROM (\n{body}\n)",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.text import null_if_missing
@@ -31,6 +33,11 @@ def records_to_store(received: DataFrame) -> DataFrame:
     return form_records(received.sortWithinPartitions("form_name"))
 
 
+def header_has(name: str) -> Column:
+    """Whether a record's file has the column, in any case."""
+    return F.exists("header", lambda written: written.rlike(rf"(?iu)\A{re.escape(name)}\z"))
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with more or fewer fields than their header."""
     return records.where("size(fields) <> size(header)")

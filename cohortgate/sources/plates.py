@@ -17,7 +17,7 @@ SAMPLE_HEADER, WELL_HEADER = "Sample ID", "Sample Well"
 def plate_samples(
     received: DataFrame, keep: Sequence[str] = (), skip: int | Column = PREAMBLE_LINES
 ) -> DataFrame:
-    """The filled wells of comma-separated plate files, as ``sample_id`` and repaired ``sample_well``.
+    """The ``sample_id`` and repaired ``sample_well`` of each filled well in CSV plate files.
 
     Each file is read by its own header, which follows ``skip`` lines; a column lets that differ
     by file. A file with other column names has the two first. This also works on a stream.

@@ -43,7 +43,7 @@ def scan_released_table(spark: SparkSession, path: str, sep: str = "\t") -> Data
 
 
 def scan_release(spark: SparkSession, folder: str, sep: str = "\t") -> dict[str, DataFrame]:
-    """Every table in a folder, found by listing it. A single file is named without its extension."""
+    """Every table in a folder, found by listing it. A single file is named by its stem."""
 
     def scan(entry: str) -> tuple[str, DataFrame]:
         path = f"{folder}/{entry}"

@@ -122,7 +122,7 @@ def _sheet_rows(workbook: bytes) -> dict[int, tuple[list, list]]:
 
 
 def read_sheets(workbooks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From ``(file_path, workbook)`` to ``SHEET_ROW``. A damaged workbook gives only its problem."""
+    """From ``(file_path, workbook)`` to ``SHEET_ROW``. A damaged file gives only its problem."""
     pending = []
     for batch in workbooks:
         for path, workbook in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -108,7 +108,7 @@ def biobank_pairings(sheets: DataFrame, annotation: str) -> Loaded:
 
 
 def checked_consent_forms(sheets: DataFrame) -> Loaded:
-    """Checked consent forms, typed. A flag that is neither true nor false, such as ``?``, is null."""
+    """Checked consent forms, typed. A flag other than true or false, such as ``?``, is null."""
     trimmed = sheets.withColumn("header", F.expr("transform(header, name -> trim(name))"))
     rows, unusable = sheet_columns(trimmed, CONSENT_HEADERS)
     row_id = F.col("consent_id")

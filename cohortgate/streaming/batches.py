@@ -36,7 +36,7 @@ def start_applying(
     trigger: Trigger = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start a query that hands each micro-batch to ``apply``, as one change of the store at ``path``.
+    """Start a query that hands each micro-batch to ``apply``, as one change of a store.
 
     After a stop Spark may deliver the last batch again; the store knows it by its number and
     skips it. By default the query handles what has arrived and ends; ``trigger`` takes the

@@ -121,7 +121,9 @@ def watch_withdrawals(
             ),
         }
         store = change.store
-        new = run_each(store.spark, lambda name: append_unseen(change, name, *arrived[name]), arrived)
+        new = run_each(
+            store.spark, lambda name: append_unseen(change, name, *arrived[name]), arrived
+        )
         if not store.version:
             change.append("alerts", _entries_soon_after(new["edits"], new["entries"], days))
             return
@@ -130,7 +132,9 @@ def watch_withdrawals(
             "entries": ("entered_at", new["edits"], "changed_at", f"changed_at + {reach}"),
         }
         old = run_each(store.spark, lambda name: overlapping(store.read(name), *spans[name]), spans)
-        of_new_edits = _entries_soon_after(new["edits"], stack([old["entries"], new["entries"]]), days)
+        of_new_edits = _entries_soon_after(
+            new["edits"], stack([old["entries"], new["entries"]]), days
+        )
         of_old_edits = _entries_soon_after(old["edits"], new["entries"], days)
         change.append("alerts", of_new_edits.union(of_old_edits))
 

@@ -17,6 +17,7 @@ from cohortgate.workspace import run_each
 _REGISTER = """sample_well string, sample_id string, file_path string, received_at timestamp_ntz,
     n_files bigint"""
 _TOTALS = "week_start date, build string, status string, n_deliveries bigint, total_bytes bigint"
+_DATES = "patientid string, germline_date date, tumour_date date, ready_before boolean"
 _GROUP = ("week_start", "build", "status")
 _DELIVERY = ["platekey", "deliveryid"]
 _PAIRED = "germline_date IS NOT NULL AND tumour_date IS NOT NULL"
@@ -70,7 +71,9 @@ def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> S
         corrections = (
             touched.unionByName(batch.selectExpr("*", "false AS counted"))
             .groupBy(*_DELIVERY)
-            .agg(F.expr(f"max({line}) FILTER (WHERE counted) AS old"), F.expr(f"max({line}) AS new"))
+            .agg(
+                F.expr(f"max({line}) FILTER (WHERE counted) AS old"), F.expr(f"max({line}) AS new")
+            )
             .selectExpr("stack(2, old, -1L, new, 1L) AS (line, n_deliveries)")
             .where("line IS NOT NULL")
             .selectExpr(
@@ -110,7 +113,11 @@ def _dates_by_kind(deliveries: DataFrame) -> DataFrame:
 def await_pairs(
     report: DataFrame, manifest: DataFrame, path: str, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep each patient's earliest germline and tumour delivery, starting from the manifest."""
+    """Keep the list of patients for whom the report completes a germline and tumour pair.
+
+    A pair that the manifest already has is not announced. A late line can still bring an announced
+    patient's dates forward.
+    """
     delivered = "path IS NOT NULL AND delivery_date IS NOT NULL"
     samples = manifest.where("patientid IS NOT NULL").withColumn("germline", is_germline())
     store = TableStore(report.sparkSession, path)
@@ -121,18 +128,19 @@ def await_pairs(
 
     def apply(change: Change, batch: DataFrame) -> None:
         earliest = per_key(batch, "sample_well", F.min("delivery_date").alias("delivery_date"))
-        deliveries = samples.drop("delivery_date").join(earliest, "sample_well")
-        change.merge("dates", _dates_by_kind(deliveries), _earliest_dates)
+        dates = _dates_by_kind(samples.drop("delivery_date").join(earliest, "sample_well"))
+        touched = change.merge("dates", dates, _earliest_dates)
+        before = keep_members(change.store.read("dates"), touched, "patientid", unique=True)
+        ready = _earliest_dates(before.union(touched)).where(f"{_PAIRED} AND NOT ready_before")
+        change.merge("ready", ready, _earliest_dates)
 
     news = report.where(delivered).selectExpr("platekey AS sample_well", "delivery_date")
     return start_applying(news, path, apply, trigger)
 
 
 def ready_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """The patients whose pair of genomes was completed by the stream of :func:`await_pairs`."""
-    return (
-        TableStore(spark, path)
-        .read_merged("dates", _earliest_dates)
-        .where(f"{_PAIRED} AND NOT ready_before")
-        .selectExpr("* EXCEPT (ready_before)", "greatest(germline_date, tumour_date) AS ready_date")
+    """The patients that :func:`await_pairs` has announced, and the day their pair was complete."""
+    ready = TableStore(spark, path).read_merged("ready", _earliest_dates, _DATES)
+    return ready.drop("ready_before").withColumn(
+        "ready_date", F.greatest("germline_date", "tumour_date")
     )

@@ -106,6 +106,7 @@ def workbook(rows=(), sheet_xml=None, shared_xml=""):
         )
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    sheet = f"<worksheet {main}><sheetData>{{}}</sheetData></worksheet>"
     decoy = f'<row r="2">{_cell("A2", "decoy")}</row>'
     parts = {
         "workbook.xml": f'<workbook {main} xmlns:r="{links}"><sheets>'
@@ -115,8 +116,8 @@ def workbook(rows=(), sheet_xml=None, shared_xml=""):
         f'<Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>'
         f'<Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>'
         "</Relationships>",
-        "worksheets/sheet1.xml": f"<worksheet {main}><sheetData>{decoy}</sheetData></worksheet>",
-        "worksheets/sheet2.xml": f"<worksheet {main}><sheetData>{sheet_xml}</sheetData></worksheet>",
+        "worksheets/sheet1.xml": sheet.format(decoy),
+        "worksheets/sheet2.xml": sheet.format(sheet_xml),
         "sharedStrings.xml": f"<sst {main}>{shared_xml}</sst>",
     }
     packed = io.BytesIO()

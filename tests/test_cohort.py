@@ -68,7 +68,14 @@ def test_an_edit_counts_from_its_very_moment_and_a_second_form_bridges_a_gap(spa
 
     form = {"trial": "T", "trialno": "1", "deleted": False}
     manifest = frame(spark, "consent_manifest", [{"consent_id": 1, **form, **YES}])
-    edits = [(1, 2, NO), (2, 4, YES), (1, 5, YES), (2, 6, {"deleted": True}), (1, 8, YES), (1, 8, NO)]
+    edits = [
+        (1, 2, NO),
+        (2, 4, YES),
+        (1, 5, YES),
+        (2, 6, {"deleted": True}),
+        (1, 8, YES),
+        (1, 8, NO),
+    ]
     updates = frame(
         spark,
         "consent_updates",

@@ -9,7 +9,7 @@ from cohortgate.jobs import privacy, privacy_sql, quality
 from cohortgate.operators import disclosure, profiling
 from cohortgate.operators.visits import MEASURES
 from cohortgate.sources.tables import TrialTables
-from tests.support import assert_matches_sql, bag, duck, frame
+from tests.support import assert_matches_sql, bag, duck, executed_plan, frame
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -45,7 +45,8 @@ def test_quantiles_are_values_near_the_right_rank(spark, data_dir):
         values = exact[row[:3]]
         assert row.n_values == len(values) and row.p01 <= row.p50 <= row.p99
         for share, value in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
-            slack, first, last = 1 + len(values) / 200, bisect_left(values, value), bisect_right(values, value)
+            slack = 1 + len(values) / 200
+            first, last = bisect_left(values, value), bisect_right(values, value)
             assert first < last and first + 1 - slack <= share * len(values) <= last + slack
 
 
@@ -64,7 +65,10 @@ def test_manifest_overlap_is_exact_for_small_tables(spark, data_dir):
     found, tables = quality.approx_source_overlap(spark, data_dir).collect(), duck(data_dir)
     assert len(found) == 3
     for row in found:
-        a, b = (set(tables.sql(f"SELECT patientid FROM {name}").fetchall()) - {(None,)} for name in row[:2])
+        a, b = (
+            set(tables.sql(f"SELECT patientid FROM {name}").fetchall()) - {(None,)}
+            for name in row[:2]
+        )
         assert row[2:] == (len(a), len(b), len(a | b), len(a & b))
 
 
@@ -82,7 +86,17 @@ def test_the_sample_is_even_repeatable_and_exactly_counted(spark, data_dir):
         if len(drawn) == 200:
             assert 70 <= len(drawn.keys() & set(population[: len(population) // 2])) <= 130
     shuffled = TrialTables(spark, data_dir)["visits"].repartition(5)
-    assert bag(disclosure.sample_distinct_texts(shuffled, "comments", "trial", 200, 1)) == bag(sample)
+    assert bag(disclosure.sample_distinct_texts(shuffled, "comments", "trial", 200, 1)) == bag(
+        sample
+    )
+
+
+def test_each_task_thins_the_sample_before_a_trial_meets_in_one(spark, settings, medium_dir):
+    sample = privacy.review_sample(spark, medium_dir)
+    assert "row_number(), 200, Partial" in executed_plan(sample)
+    drawn = bag(sample)
+    settings({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
+    assert bag(privacy.review_sample(spark, medium_dir)) == drawn
 
 
 def test_another_seed_draws_another_sample(spark, medium_dir):

@@ -31,14 +31,22 @@ CASES = [
             "1950-03-02": 1950,
             "1950/03/02 00:00:00": 1950,
             "2000-02-29x": 2000,
-            **dict.fromkeys(["1900-02-29", "1950-03/02", " 1950-03-02", "02/03/1950", "1950", None]),
+            **dict.fromkeys(
+                ["1900-02-29", "1950-03/02", " 1950-03-02", "02/03/1950", "1950", None]
+            ),
         },
     ),
     (dates.to_date_only, "timestamp_ntz", {datetime(2015, 1, 31, 23, 59): date(2015, 1, 31)}),
     (
         identifiers.unpack_trialno,
         "bigint",
-        {110675: "011-0675", 10000: "001-0000", 2**53 + 1: "900719925474-0993", 675: None, None: None},
+        {
+            110675: "011-0675",
+            10000: "001-0000",
+            2**53 + 1: "900719925474-0993",
+            675: None,
+            None: None,
+        },
     ),
     (identifiers.normalize_trialno, "string", {"011/0675": "011-0675", "011-0675": "011-0675"}),
     (
@@ -110,7 +118,9 @@ def test_annotation_is_literal_text(spark):
 def test_decision_is_unknown_exactly_when_unknown_flags_could_change_it(spark):
     combinations = list(product([True, False, None], repeat=3))
     schema = "valid_consent boolean, patient_deceased boolean, outstanding_consent_query boolean"
-    found = frame(spark, schema, combinations).select(consent.export_decision(), consent.is_eligible())
+    found = frame(spark, schema, combinations).select(
+        consent.export_decision(), consent.is_eligible()
+    )
     for flags, (decision, eligible) in zip(combinations, found.collect()):
         readings = product(*([True, False] if flag is None else [flag] for flag in flags))
         possible = {(valid or dead) and not query for valid, dead, query in readings}

@@ -1,4 +1,4 @@
-"""Every job runs on usual, awkward and empty tables. If SQL states its result, it must give that."""
+"""Every job runs on awkward and empty tables, and gives what its SQL gives if it has any."""
 
 import importlib
 import importlib.util
@@ -24,12 +24,14 @@ STATED = [name for name, job in JOBS.items() if _statement(job)]
 
 @pytest.fixture(scope="module")
 def results(spark, request):
-    """The selected jobs, run side by side: on small tables each one alone leaves most cores idle."""
+    """The selected jobs, run side by side: on small tables one alone leaves most cores idle."""
 
     def run(name, data_dir):
         return JOBS[name](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["tables"]): pool.submit(

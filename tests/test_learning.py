@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.jobs import learning
 from cohortgate.learning import match_probability, tumour_content
-from tests.support import bag, duck, frame
+from tests.support import assert_matches_sql, bag, duck, frame
 
 
 def _with_table(data_dir, folder, name, query):
@@ -39,7 +39,9 @@ def test_risky_comments_rank_first_without_a_look_at_held_out_labels(spark, medi
 
 
 def test_every_odd_comment_gets_one_score(spark, awkward_dir):
-    rows = duck(awkward_dir).sql("SELECT visit_id, entered_at, comments FROM visits WHERE comments <> ''")
+    rows = duck(awkward_dir).sql(
+        "SELECT visit_id, entered_at, comments FROM visits WHERE comments <> ''"
+    )
     comments = {row[:2]: row[2] for row in rows.fetchall()}
     scored = learning.learn_free_text_risk(spark, awkward_dir).collect()
     assert sorted(row[:2] for row in scored) == sorted(comments)
@@ -70,8 +72,9 @@ def test_tumour_content_beats_the_mean_without_held_out_values(spark, medium_dir
 def test_tumour_content_is_a_percentage_whatever_the_inputs(spark, awkward_dir):
     estimated = learning.learn_tumour_content(spark, awkward_dir)
     assert all(0 <= row.predicted <= 100 for row in estimated.collect())
-    unchanged = "SELECT trial, personid, hb, plts, wbc, bmt_cllcells FROM baselines WHERE personid NOTNULL"
-    assert bag(estimated.drop("held_out", "predicted")) == bag(duck(awkward_dir).sql(unchanged).fetchall())
+    unchanged = """SELECT trial, personid, hb, plts, wbc, bmt_cllcells FROM baselines
+        WHERE personid IS NOT NULL"""
+    assert_matches_sql(estimated.drop("held_out", "predicted"), unchanged, awkward_dir)
 
 
 def test_learned_linkage_beats_exact_matching(spark, medium_dir, tmp_path):
@@ -90,7 +93,11 @@ def test_learned_linkage_beats_exact_matching(spark, medium_dir, tmp_path):
 
 def test_predicted_participants_exist_and_come_with_a_score(spark, awkward_dir):
     tables = duck(awkward_dir)
-    trials = dict(tables.sql("SELECT consent_id, replace(trial, '/Cedar', '') FROM consent_manifest").fetchall())
+    trials = dict(
+        tables.sql(
+            "SELECT consent_id, replace(trial, '/Cedar', '') FROM consent_manifest"
+        ).fetchall()
+    )
     people = set(tables.sql("SELECT trial, patno FROM randomisations").fetchall())
     for row in learning.learn_record_linkage(spark, awkward_dir).collect():
         assert (row.score is None) == (row.predicted_patno is None)

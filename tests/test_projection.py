@@ -11,13 +11,17 @@ from tests.support import bag, frame
 def forms(spark):
     # The staff name and birth date are made up for the test.
     return {
-        "reg": frame(spark, "`Sample.ID` string, compby string, DOB string", [("s", "Ann", "1950/03/02")]),
+        "reg": frame(
+            spark, "`Sample.ID` string, compby string, DOB string", [("s", "Ann", "1950/03/02")]
+        ),
         "lab": frame(spark, "COMPBY string, hb double", [("Ann", 1.5), (None, float("nan"))]),
     }
 
 
 def test_allowlist_gives_only_the_listed_fields_in_order(spark):
-    source = frame(spark, "id long, month string, hb double, secret string", [(7, "3/2011", 1.0, "x")])
+    source = frame(
+        spark, "id long, month string, hb double, secret string", [(7, "3/2011", 1.0, "x")]
+    )
     released = projection.project_allowlist(
         source,
         [
@@ -44,6 +48,8 @@ def test_denylist_ignores_case_and_birth_dates_become_years(forms):
 def test_a_misspelled_denylist_name_stops_the_job(forms):
     with pytest.raises(UnknownFieldError, match="NHSNo"):
         projection.drop_denylist(forms, ["CompBy", "NHSNo"])
+    with pytest.raises(UnknownFieldError, match="birthdate"):
+        projection.deidentify(forms, [], {"birthdate": "yob"})
 
 
 def test_denylist_file_may_have_comments_blank_lines_and_windows_endings(spark, tmp_path):

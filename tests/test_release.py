@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortgate.jobs import releases
-from cohortgate.operators.projection import UnknownFieldError
+from cohortgate.operators.projection import UnknownFieldError, mid_month
 from cohortgate.plans import amendments, programme, refresh
 from cohortgate.plans.release import (
     ExportMismatchError,
@@ -29,7 +29,7 @@ IDENTIFYING = {
 
 
 def _trial(spark, trial="Alder", **extra_rows):
-    """Participant 1 consents, 2 refuses, and 3 consents but has no link. All details are made up."""
+    """Participant 1 consents, 2 refuses, and 3 consents but has no link. All are made up."""
     own = {"trial": trial}
     rows = {
         "consent_manifest": [
@@ -45,7 +45,9 @@ def _trial(spark, trial="Alder", **extra_rows):
         ],
         "deaths": [(1, trial, "13/2011", "Other", "at home in Elm Lane"), (1, "Other")],
     }
-    return {name: frame(spark, name, held + extra_rows.get(name, [])) for name, held in rows.items()}
+    return {
+        name: frame(spark, name, held + extra_rows.get(name, [])) for name, held in rows.items()
+    }
 
 
 def test_only_consenting_participants_and_allowed_fields_reach_the_files(spark, tmp_path):
@@ -112,7 +114,9 @@ def test_an_extract_must_keep_the_key():
 
 def test_a_failed_release_is_finished_with_its_first_cohort(spark, tmp_path):
     data = _trial(spark)
-    failing = data["visits"].repartition(2).withColumn("hb", F.expr("double(raise_error('disk full'))"))
+    failing = data["visits"].repartition(2).withColumn(
+        "hb", F.expr("double(raise_error('disk full'))")
+    )
     with pytest.raises(Exception, match="disk full"):
         release_study(programme.ALDER, {**data, "visits": failing}, str(tmp_path), DAY)
     path = tmp_path / "Alder/2020-03-01"
@@ -126,7 +130,9 @@ def test_a_failed_release_is_finished_with_its_first_cohort(spark, tmp_path):
     assert [row["patno"] for row in text_rows(path / "tables/visits")] == ["1", "1"]
 
 
-def test_a_roster_release_stops_before_writing_if_asked_or_misspecified(spark, awkward_dir, tmp_path):
+def test_a_roster_release_stops_before_writing_if_asked_or_misspecified(
+    spark, awkward_dir, tmp_path
+):
     data = TrialTables(spark, awkward_dir)
     with pytest.raises(UnknownFieldError):
         release_study(replace(programme.ROWAN, denylist=["NHSNumber"]), data, str(tmp_path), DAY)
@@ -174,6 +180,34 @@ def test_a_study_is_released_from_a_folder_of_text_tables(spark, tmp_path):
     }
 
 
+def test_a_file_that_lost_its_header_leaks_nothing_through_column_names(spark, tmp_path):
+    # The initials, health numbers and staff name are made up for the test.
+    bodies = [
+        "PatNo|PatInitials|NHSNo|CompBy|Arm\n1|AB|9990001111|Ann|x\n1|AB\n",
+        "2|CD|9990002222",
+    ]
+    received = [(f"f{n}", "form", "enrolment", None, body) for n, body in enumerate(bodies)]
+    data = {**_trial(spark, "Cedar"), "inbox_files": frame(spark, "inbox_files", received)}
+    release = release_study(programme.CEDAR, data, str(tmp_path), DAY)
+    assert text_rows(f"{release.path}/tables/enrolment") == [
+        {"PatNo": "1", "Arm": "x", "trialno": "T1"}
+    ]
+    assert [row['"record_no"'] for row in text_rows(f"{release.path}/audit/quarantine")] == ["2"]
+
+
+def test_a_very_wide_extract_is_released(spark, tmp_path):
+    months, values = [f"m{n}" for n in range(19)], [f"v{n}" for n in range(63)]
+    schema = ", ".join(
+        ["patno long", *(f"{m} string" for m in months), *(f"{v} double" for v in values)]
+    )
+    data = {**_trial(spark), "history": frame(spark, schema, [(1, *["3/2011"] * 19, *[4e-5] * 63)])}
+    data["trial_links"] = frame(spark, "patno long, trialno string", [(1, "T1")])
+    fields = ["patno", *(mid_month(month, month) for month in months), *values]
+    study = replace(programme.ALDER, extracts={"history": Extract("history", fields)})
+    [row] = text_rows(f"{release_study(study, data, str(tmp_path), DAY).path}/tables/history")
+    assert list(row.values()) == ["1", *["2011-03-15"] * 19, *["0.00004"] * 63]
+
+
 def test_a_release_with_a_stray_table_is_not_sealed(spark, tmp_path):
     tables = {"t": frame(spark, "a int, b int", [(1, 2)])}
     assert is_complete(spark, write_release_set(spark, tables, f"{tmp_path}/good").path)
@@ -195,12 +229,16 @@ def test_the_catalog_divides_the_released_visits_among_its_extracts(spark, mediu
         assert (row.outcome == "written") == folder.exists()
         if row.trial == "Alder" and row.extract_name.startswith("blood_count_"):
             timepoint = row.extract_name.removeprefix("blood_count_")
-            due = [(str(v.visit_id), str(v.fbcdate or "")) for v in visits if v.timepoint == timepoint]
+            due = [
+                (str(v.visit_id), str(v.fbcdate or "")) for v in visits if v.timepoint == timepoint
+            ]
             held = [(line["visit_id"], line[f"fbcdate{timepoint}"]) for line in text_rows(folder)]
             assert bag(held) == bag(due) and row.nrows == len(due)
 
 
-def test_a_refresh_resumes_and_releases_no_identifying_field(spark, small_dir, tmp_path, monkeypatch):
+def test_a_refresh_resumes_and_releases_no_identifying_field(
+    spark, small_dir, tmp_path, monkeypatch
+):
     data = TrialTables(spark, small_dir)
     with monkeypatch.context() as patched, pytest.raises(TypeError):
         patched.setattr(refresh, "feed_tables", None)

@@ -62,14 +62,18 @@ def test_a_release_of_single_files_can_be_read(spark, tmp_path):
 
 def test_audit_format_tells_null_from_text(spark, tmp_path):
     rows = [(1, "NA", True), (None, None, None), (3, 'a"b\\\n', False), (4, "", None)]
-    text.write_audit_tsv(frame(spark, "id long, t string, ok boolean", rows).coalesce(1), f"{tmp_path}/t")
+    text.write_audit_tsv(
+        frame(spark, "id long, t string, ok boolean", rows).coalesce(1), f"{tmp_path}/t"
+    )
     assert text_files(tmp_path / "t") == [
         ['"id"\t"t"\t"ok"', '1\t"NA"\tTRUE', "NA\tNA\tNA", '3\t"a\\"b\\ "\tFALSE', '4\t""\tNA']
     ]
 
 
 def test_sorted_files_hold_the_rows_in_order_and_share_out_identical_rows(spark, tmp_path):
-    spark.range(0, 900, 1, 4).selectExpr("IF(id < 600, 700, id) AS k").write.parquet(f"{tmp_path}/in")
+    spark.range(0, 900, 1, 4).selectExpr("IF(id < 600, 700, id) AS k").write.parquet(
+        f"{tmp_path}/in"
+    )
     rows = spark.read.parquet(f"{tmp_path}/in")
     numbered = write_sorted(rows, f"{tmp_path}/t", ["k", "_metadata.row_index"], n_files=12)
     expected = sorted([700] * 600 + list(range(600, 900)))
@@ -80,7 +84,9 @@ def test_sorted_files_hold_the_rows_in_order_and_share_out_identical_rows(spark,
 
 def test_the_text_files_of_a_sorted_table_are_in_order_too(spark, tmp_path):
     rows = spark.range(500).selectExpr("id * 7919 % 100 AS k", "0 AS v")
-    text.write_release_tsv(rows.repartitionByRange(12, "k").sortWithinPartitions("k"), f"{tmp_path}/t")
+    text.write_release_tsv(
+        rows.repartitionByRange(12, "k").sortWithinPartitions("k"), f"{tmp_path}/t"
+    )
     written = text_files(tmp_path / "t")
     assert len(written) == 12
     assert [line for lines in written for line in lines[1:]] == [f"{n // 5}\t0" for n in range(500)]

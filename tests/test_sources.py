@@ -22,7 +22,9 @@ def test_delimited_folder_becomes_a_table_set(spark, tmp_path):
 
 def test_delimited_files_are_typed_and_tagged_but_never_misaligned(spark, tmp_path):
     (tmp_path / "a.txt").write_text("id|hb\n1|9.5\n")
-    typed = delimited.scan_delimited(spark, str(tmp_path), schema="id long, hb double", origin="file")
+    typed = delimited.scan_delimited(
+        spark, str(tmp_path), schema="id long, hb double", origin="file"
+    )
     assert bag(typed) == bag([(1, 9.5, f"file:{tmp_path}/a.txt")])
     (tmp_path / "b.txt").write_text("hb|id\n8|2\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -30,8 +32,12 @@ def test_delimited_files_are_typed_and_tagged_but_never_misaligned(spark, tmp_pa
 
 
 def test_plate_files_on_disk_are_read_by_their_own_header_and_preamble(spark, tmp_path):
-    (tmp_path / "usual.csv").write_bytes(b"x\r\n" * 5 + b"\r\nSample Well,Sample ID\r\nP_DNA_A1,s\r\n")
-    (tmp_path / "short.csv").write_bytes(b"\xef\xbb\xbfSample Well,Sample ID\nP-DNA_B02,t\nP-DNA_B03,")
+    (tmp_path / "usual.csv").write_bytes(
+        b"x\r\n" * 5 + b"\r\nSample Well,Sample ID\r\nP_DNA_A1,s\r\n"
+    )
+    (tmp_path / "short.csv").write_bytes(
+        b"\xef\xbb\xbfSample Well,Sample ID\nP-DNA_B02,t\nP-DNA_B03,"
+    )
     received = delimited.scan_received_files(spark, str(tmp_path), "*.csv")
     skip = F.when(F.col("file_path").endswith("short.csv"), 0).otherwise(6)
     assert bag(plate_samples(received, ["form_name"], skip)) == bag(
@@ -62,7 +68,9 @@ def test_a_very_long_quoted_field_is_parsed_whole(spark):
 
 
 def _sheets(spark, **books):
-    return workbooks.scan_workbooks(frame(spark, "file_path string, workbook binary", books.items()))
+    return workbooks.scan_workbooks(
+        frame(spark, "file_path string, workbook binary", books.items())
+    )
 
 
 def test_cells_keep_their_places_types_and_text(spark):
@@ -101,7 +109,9 @@ def test_biobank_workbooks_are_cleaned_and_unusable_ones_listed(spark):
             ("NA", 2, ""),
         ]
     )
-    sheets = _sheets(spark, good=good, cut=good[:200], absent=None, other=workbook([("TrialNo",), (1,)]))
+    sheets = _sheets(
+        spark, good=good, cut=good[:200], absent=None, other=workbook([("TrialNo",), (1,)])
+    )
     rows, unusable = workbooks.biobank_pairings(sheets, " (P)")
     assert bag(rows) == bag(
         [("A1Z", "011-0675", "good"), ("NA", "110675", "good"), *[(None, None, "good")] * 2]
@@ -164,7 +174,9 @@ def test_database_read_is_split_without_losing_rows_and_compares_exactly(spark,
     fern = database.where_exactly(read, "trial", ["Fern"])
     assert bag(fern) == bag([(-sys.maxsize, "Fern"), (None, "Fern")])
     assert "LessThanOrEqual(trial,Fern)" in executed_plan(fern)
-    none = database.scan_jdbc(spark, connection, query="SELECT * FROM forms WHERE 0 = 1", split_by="id")
+    none = database.scan_jdbc(
+        spark, connection, query="SELECT * FROM forms WHERE 0 = 1", split_by="id"
+    )
     assert none.count() == 0
     with pytest.raises(ValueError, match="either a table or a query"):
         database.scan_jdbc(spark, connection)

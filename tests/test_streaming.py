@@ -37,9 +37,10 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
         if due:
             raise OSError("power cut")
 
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="power cut"):
+    with monkeypatch.context() as patched:
         patched.setattr(files, "write_json", crash_in_second_batch)
-        job(spark, small_dir, str(tmp_path))
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job(spark, small_dir, str(tmp_path))
     result = job(spark, small_dir, str(tmp_path))
     assert_matches_sql(result, getattr(streams_sql, name.upper()), small_dir)
 
@@ -65,7 +66,14 @@ def test_alerts_include_both_ends_of_the_month_whichever_side_comes_first(spark,
     links, path = frame(spark, "trial_links", [(1, "T", "N")] * 2), f"{tmp_path}/store"
     start, tick = datetime(2019, 1, 31, 23, 59, 59, 999_999), timedelta(microseconds=1)
     end = start + timedelta(days=30)
-    edit = {"update_id": 1, "changed_at": start, "deleted": False, "trial": "T", "trialno": "N", **NO}
+    edit = {
+        "update_id": 1,
+        "changed_at": start,
+        "deleted": False,
+        "trial": "T",
+        "trialno": "N",
+        **NO,
+    }
 
     forms.deliver(_visit(1, start - tick), _visit(2, end))
     for late in ([_visit(2, end)], [_visit(3, start), _visit(4, end + tick)], []):
@@ -79,7 +87,8 @@ def test_resent_forms_are_released_once_and_keyless_ones_quarantined(spark, tmp_
     forms, path = Arrivals(spark, tmp_path, "visits"), f"{tmp_path}/store"
     cohort = frame(spark, "trial string, patno long", [("T", 1)])
     early, late = datetime(2012, 1, 1), datetime(2019, 1, 1)
-    for batch in ([_visit(1, late), _visit(2, late, None)], [_visit(1, early), _visit(3, late, 2)]) * 2:
+    batches = [[_visit(1, late), _visit(2, late, None)], [_visit(1, early), _visit(3, late, 2)]]
+    for batch in batches * 2:
         forms.deliver(*batch)
         visits.release_visits(forms.stream, cohort, path).awaitTermination()
     released = visits.streamed_release(spark, path)

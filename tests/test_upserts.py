@@ -16,9 +16,15 @@ def test_a_late_older_edit_never_revives_a_deleted_form(spark, tmp_path):
     manifest = frame(
         spark, "consent_manifest", [{"consent_id": n, "form_initials": "AB", **YES} for n in (1, 2)]
     )
-    edits = [edit(1, 1, 2018, 2018, True), edit(2, 1, 2017, 2019, False), edit(3, 2, 2018, 2018, True)]
+    edits = [
+        edit(1, 1, 2018, 2018, True),
+        edit(2, 1, 2017, 2019, False),
+        edit(3, 2, 2018, 2018, True),
+    ]
     store = TableStore(spark, str(tmp_path))
-    assert upserts.apply_consent_edits(store, manifest, frame(spark, "consent_updates", edits)).isEmpty()
+    assert upserts.apply_consent_edits(
+        store, manifest, frame(spark, "consent_updates", edits)
+    ).isEmpty()
 
     updates = frame(spark, "consent_updates", [*edits, edit(4, 2, 2019, 2019, False)])
     live = upserts.apply_consent_edits(store, manifest, updates)
@@ -38,7 +44,9 @@ def test_instalments_merge_in_any_order_and_a_restart_does_the_rest(spark, tmp_p
 
     store = TableStore(spark, str(tmp_path))
     for _ in range(2):
-        assert bag(upserts.apply_visit_instalments(store, visits)) == bag([(1, last, None, first, 2)])
+        assert bag(upserts.apply_visit_instalments(store, visits)) == bag(
+            [(1, last, None, first, 2)]
+        )
         assert store.batches == ["2019:1", "2018:2"]
     with pytest.raises(ValueError, match="with other rows"):
         upserts.apply_visit_instalments(store, visits.union(frame(spark, schema, [(2, last, 1.0)])))
@@ -62,7 +70,9 @@ def test_a_rerun_loads_only_new_form_files_and_adds_their_columns(spark, tmp_pat
     store = TableStore(spark, str(tmp_path))
     upserts.load_form_files(store, frame(spark, schema, early))
     for _ in range(2):
-        upserts.load_form_files(store, frame(spark, schema, [*early, ("b", "doses", "V|PATNO\nx|2")]))
+        upserts.load_form_files(
+            store, frame(spark, schema, [*early, ("b", "doses", "V|PATNO\nx|2")])
+        )
     assert store.version == 2
     assert bag(store.read("form-doses").select("PatNo", "V", "file_path")) == bag(
         [("1", None, "a"), ("2", "x", "b")]

@@ -31,8 +31,16 @@ ODD_FILES = [
     ("form", "doses", None),
     ("form", "doses", ""),
     ("form", "doses", "\n"),
-    ("form", "doses", '\r\nComments|PatNo\r\n"a\r\n\r\nb"|0001\r\n\r\n"NA"|"2"\r\n""""|3\r\n|\r\n|||'),
-    ("form", "doses", "PatNo|Dose.mg|a `b`|Comments|Comments\n1|-1.5|TRUE|x\ry|z\n 2|1|FALSE|\0|\n"),
+    (
+        "form",
+        "doses",
+        '\r\nComments|PatNo\r\n"a\r\n\r\nb"|0001\r\n\r\n"NA"|"2"\r\n""""|3\r\n|\r\n|||',
+    ),
+    (
+        "form",
+        "doses",
+        "PatNo|Dose.mg|a `b`|Comments|Comments\n1|-1.5|TRUE|x\ry|z\n 2|1|FALSE|\0|\n",
+    ),
     ("form", "doses", "PatNo\n" + "9" * 25 + "\n \n+1\n4"),
     ("form", "doses", "ChemoRecName\nunkeyed\n"),
     ("form", "drug_lots", "Lot|PatNo|TrialNo\nL1|1|x\nL2|tbc|y\n"),
@@ -43,7 +51,11 @@ ODD_FILES = [
     ("plate", None, None),
     ("plate", None, "too\nshort\n"),
     ("plate", None, _PREAMBLE + "\nS1_GL,LP1_DNA_A1\n"),
-    ("plate", None, _PREAMBLE + 'N,"Sample Well",Sample ID\n"x\ny",LP1_DNA_A1,"S,2_T1"\n,W,NA\n,W2\n,W,Z,9'),
+    (
+        "plate",
+        None,
+        _PREAMBLE + 'N,"Sample Well",Sample ID\n"x\ny",LP1_DNA_A1,"S,2_T1"\n,W,NA\n,W2\n,W,Z,9',
+    ),
     ("plate", None, _PREAMBLE + 'Sample Well,Tube\r\n S3_T1_REPEAT1,LP1-DNA_I1 \r\n"",W\r\n'),
     ("biobank", None, None),
     ("consent", None, None),
