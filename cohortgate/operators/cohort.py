@@ -6,7 +6,7 @@ trialno)``, and the link table translates between the two.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +83,7 @@ def filter_set_mixed_keys(
     cohorts: Mapping[str, DataFrame],
     routes: Mapping[str, str],
     keyless: Collection[str] = (),
+    gate: Callable[[DataFrame, DataFrame, str], DataFrame] = keep_members,
 ) -> dict[str, DataFrame]:
     """Gate each table on the key that ``routes`` names for it, by that key's cohort.
 
@@ -90,14 +91,14 @@ def filter_set_mixed_keys(
     its rows, so that a new or misread form is never released by accident.
     """
 
-    def gate(name: str, df: DataFrame) -> DataFrame:
+    def released(name: str, df: DataFrame) -> DataFrame:
         if name in keyless:
             return df
         if name in routes:
-            return keep_members(df, cohorts[routes[name]], routes[name])
+            return gate(df, cohorts[routes[name]], routes[name])
         return df.where("false")
 
-    return {name: gate(name, df) for name, df in tables.items()}
+    return {name: released(name, df) for name, df in tables.items()}
 
 
 def withheld_rows(tables: TableSet, consent: DataFrame, links: DataFrame) -> DataFrame:

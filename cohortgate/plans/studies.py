@@ -300,17 +300,17 @@ class RosterStudy(Study):
         return {"roster": self.roster(inputs)}
 
     def released_forms(self, inputs: Inputs, roster: DataFrame) -> TableSet:
-        def gate(name: str, df: DataFrame) -> DataFrame:
-            if isinstance(self.numbers, PackedNumbers):
-                df = df.drop(*self.numbers.sources)
-            if name in self.keyless:
-                return df
-            if present(df, self.key):
-                return rosters.attach_trialno(df, roster, *present(df, self.key))
-            return df.where("false")
-
-        forms = inputs.forms and deidentify(inputs.forms, self.denylist, self.birth_years)
-        return {name: gate(name, df) for name, df in forms.items() if df.columns}
+        if not inputs.forms:
+            return {}
+        packed = self.numbers.sources if isinstance(self.numbers, PackedNumbers) else ()
+        forms = deidentify(inputs.forms, [*self.denylist, *packed], self.birth_years)
+        return cohorts.filter_set_mixed_keys(
+            {name: df for name, df in forms.items() if df.columns},
+            {self.key: roster},
+            routes={name: self.key for name, df in forms.items() if present(df, self.key)},
+            keyless=self.keyless,
+            gate=rosters.attach_trialno,
+        )
 
     def released_genomes(self, inputs: Inputs, roster: DataFrame) -> DataFrame:
         samples = rosters.cohort_genomes(inputs.shared[SEQUENCING], roster, self.identity_columns)

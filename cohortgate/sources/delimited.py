@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from fnmatch import fnmatchcase
 
@@ -12,6 +13,9 @@ from cohortgate import files
 from cohortgate.functions.text import null_if_missing
 from cohortgate.workspace import run_each
 
+# A file is dealt out to the tasks that parse its fields in runs of this many records.
+RUN_RECORDS = 2_000
+
 
 def scan_delimited(
     spark: SparkSession,
@@ -69,55 +73,72 @@ def scan_received_files(spark: SparkSession, folder: str, pattern: str = "*") ->
     )
 
 
-def _literal(sep: str) -> str:
-    return rf"\x{{{ord(sep):x}}}"
-
-
 def _field_pattern(sep: str) -> str:
     """An optional quoted part, then anything up to a separator or line end.
 
     The quantifiers are possessive, so matching needs no stack and takes linear time.
     """
-    return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{_literal(sep)}\r\n]++|\r(?!\n))*+'
+    return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{re.escape(sep)}\r\n]++|\r(?!\n))*+'
 
 
 def split_fields(record: Column, sep: str) -> Column:
     """The fields of one record, with their quoting removed."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, r'\A"|"\z', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(
-            field
-        )
+        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    pattern = F.lit(rf"({_field_pattern(sep)}){_literal(sep)}")
+    pattern = F.lit(rf"({_field_pattern(sep)}){re.escape(sep)}")
     quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, _literal(sep)))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, re.escape(sep)))
+
+
+def _split_records(sep: str, skip: int | Column | None) -> Column:
+    """The records of ``body``, header first. A line break within quotes does not end one."""
+    if skip is None:
+        text = F.regexp_replace("body", r"\A(?:\r?\n)++", "")
+    else:
+        text = F.get(F.split("body", F.lit("\n"), F.lit(skip) + 1), F.lit(skip))
+    field = _field_pattern(sep)
+    record = rf"(?!\z)({field}(?:{re.escape(sep)}{field})*+)(?:\r?\n)*+"
+    return F.regexp_extract_all(text, F.lit(record))
 
 
 def parse_records(
-    received: DataFrame, sep: str, keep: Sequence[str], skip: int | Column | None = None
+    received: DataFrame,
+    sep: str,
+    keep: Sequence[str],
+    skip: int | Column | None = None,
+    cluster_by: str | None = None,
 ) -> DataFrame:
     """Split each file's ``body`` into rows of ``record_no``, ``header`` and ``fields``.
 
     The header is the first line that isn't blank or, with ``skip``, the line after that many. It
     also comes as record 0, so that a file without records still shows its columns. Blank lines
-    are not counted. The columns in ``keep`` are carried along.
+    are not counted. The columns in ``keep`` are carried along, and each partition is sorted by
+    ``cluster_by``.
+
+    Only the search for record ends needs a file in one piece. The rest of the work on a large file
+    is shared among tasks.
     """
-    field = _field_pattern(sep)
-    pattern = F.lit(rf"(?!\z)({field}(?:{_literal(sep)}{field})*+)(?:\r?\n)*+")
-    if skip is None:
-        text = F.regexp_replace("body", r"\A(?:\r?\n)++", "")
-    else:
-        text = F.get(F.split("body", F.lit("\n"), F.lit(skip) + 1), F.lit(skip))
-    records = (
-        received.select(*keep, F.regexp_extract_all(text, pattern).alias("records"))
-        .select("*", split_fields(F.get("records", 0), sep).alias("header"))
-        .selectExpr(*keep, "header", "posexplode(slice(records, 1, size(records))) AS (n, record)")
+    # The header goes inside the generator: beside it, every run would carry a copy of all records.
+    into_runs = f"""inline(transform(
+        sequence(0, greatest(size(records) - 1, 0), {RUN_RECORDS}),
+        n -> struct(n first_no, get(records, 0) header, slice(records, n + 1, {RUN_RECORDS}) run)
+    ))"""
+    runs = (
+        received.select(*keep, _split_records(sep, skip).alias("records"))
+        .selectExpr(*keep, into_runs)
+        .repartition(*keep, "first_no", F.get("run", 1))
+    )
+    if cluster_by:
+        runs = runs.sortWithinPartitions(cluster_by)
+    records = runs.withColumn("header", split_fields(F.col("header"), sep)).selectExpr(
+        *keep, "header", "first_no", "posexplode_outer(run) AS (n, record)"
     )
-    return records.select(
+    return records.where("record IS NOT NULL").select(
         *keep,
-        F.col("n").cast("bigint").alias("record_no"),
+        F.expr("bigint(first_no + n) AS record_no"),
         "header",
         split_fields(F.col("record"), sep).alias("fields"),
     )

@@ -52,13 +52,17 @@ def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Ele
                 element.clear()
 
 
+def _unescape(code: re.Match) -> str:
+    return chr(int(code[1], 16))
+
+
 def _text(item: ElementTree.Element) -> str:
     """Plain or formatted text, without phonetic hints."""
     pieces = []
     for child in item:
         tag = child.tag.rpartition("}")[2]
         if tag in ("t", "v"):
-            pieces.append(_ESCAPE.sub(lambda code: chr(int(code[1], 16)), child.text or ""))
+            pieces.append(_ESCAPE.sub(_unescape, child.text or ""))
         elif tag in ("is", "r"):
             pieces.append(_text(child))
     return "".join(pieces)

@@ -67,6 +67,16 @@ def test_a_very_long_quoted_field_is_parsed_whole(spark):
     assert forms.form_cells(records).where("column_name = 'B'").first().value == value
 
 
+def test_a_large_file_is_shared_among_tasks_and_keeps_its_record_numbers(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    n_records = 10 * delimited.RUN_RECORDS
+    body = "N\n" + "".join(f"{number}\n\n" for number in range(1, n_records + 1))
+    cells = forms.form_cells(forms.form_records(_form_files(spark, body)))
+    found = cells.select("record_no", "value", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(n, str(n)) for n in range(1, n_records + 1)]
+    assert len({row[2] for row in found}) > 2
+
+
 def _sheets(spark, **books):
     return workbooks.scan_workbooks(
         frame(spark, "file_path string, workbook binary", books.items())
