@@ -1,3 +1,5 @@
+import sys
+
 from cohortgate.cli import main
 
-main()
+sys.exit(main())

@@ -6,14 +6,19 @@ import argparse
 import importlib
 import inspect
 import pkgutil
+import sys
+import warnings
 from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from cohortgate import jobs
+from cohortgate.plans.release import ReleaseRefusedWarning
 from cohortgate.session import build_session
 
+REFUSED = 3
+
 # How the optional parameters of jobs are read, by their type. All others are text.
 _OPTION_TYPES = {
     "int": {"type": int},
@@ -53,11 +58,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a job. The exit status is ``REFUSED`` if a key check stopped any of its releases."""
     arguments = vars(_parser().parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
-    result = job(build_session(), **arguments)
+    with warnings.catch_warnings(record=True) as raised:
+        warnings.simplefilter("always", ReleaseRefusedWarning)
+        result = job(build_session(), **arguments)
     if result_path:
         result.write.parquet(result_path)
     else:
         result.show()
+    for warning in raised:
+        print(warning.message, file=sys.stderr)
+    return REFUSED if any(each.category is ReleaseRefusedWarning for each in raised) else 0

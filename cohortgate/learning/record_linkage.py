@@ -19,7 +19,8 @@ from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
 from cohortgate.operators.joins import flag_membership, latest_per_key, per_key
 
-# How many of the most common birth date slips, in days, the model learns to try.
+# How many of the most common birth date slips, in days, the model learns to try. Rarer ones are
+# left to the guess that ignores the birth date.
 DATE_SLIPS = 24
 # Guesses of a kind that was seldom seen are trusted less: it starts with this many misses.
 PRIOR_MISSES = 2

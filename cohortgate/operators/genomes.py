@@ -42,11 +42,14 @@ def _deliveries(report: DataFrame) -> DataFrame:
     )
 
 
+def with_patientid(samples: DataFrame) -> DataFrame:
+    """Plated samples with the patient id that their sample id holds."""
+    return samples.withColumn("patientid", patient_from_sample("sample_id")).select(*SAMPLE_FIELDS)
+
+
 def join_deliveries(samples: DataFrame, report: DataFrame) -> DataFrame:
     """The sequencing manifest: each plated sample once per report line, or once if undelivered."""
-    plated = samples.select(
-        patient_from_sample("sample_id").alias("patientid"), "sample_well", "sample_id"
-    )
+    plated = with_patientid(samples)
     return left_join(plated, _deliveries(report), "sample_well").select(*MANIFEST_FIELDS)
 
 

@@ -26,7 +26,7 @@ from cohortgate.sources import workbooks
 from cohortgate.sources.plates import plate_samples
 from cohortgate.sources.released import scan_release
 from cohortgate.sources.tables import inbox
-from cohortgate.workspace import materialize_counted, run_together
+from cohortgate.workspace import materialize, materialize_counted, run_together
 
 BIOBANK = "biobank_manifest"
 SUMMARY = "step string, table_name string, outcome string, n_rows bigint"
@@ -51,7 +51,7 @@ def refreshed_sequencing(data: TableSet) -> TableSet:
     stored, report = data[SEQUENCING], data["delivery_report"]
     plated = plate_samples(inbox(data, "plate")).distinct()
     new = drop_members(plated, stored, ["sample_well", "sample_id"])
-    samples = stack([stored, genomes.join_deliveries(new, report.limit(0))])
+    samples = stack([stored, materialize(genomes.with_patientid(new))])
     return {
         SEQUENCING: genomes.merge_deliveries(samples, report).drop("change"),
         "unusable_report_lines": genomes.unusable_report_lines(samples, report),

@@ -11,7 +11,7 @@ A release is the folder ``<output>/<study>/<date>``::
 
 from __future__ import annotations
 
-import logging
+import warnings
 from collections import ChainMap
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -34,7 +34,9 @@ from cohortgate.sinks.text import verify_export, write_audit_tsv, write_release_
 from cohortgate.sources.extracts import run_extracts
 from cohortgate.workspace import materialize_counted, run_each
 
-log = logging.getLogger(__name__)
+
+class ReleaseRefusedWarning(UserWarning):
+    """A key check has stopped a release. Filter this as an error to make a refusal raise."""
 
 
 class ExportMismatchError(RuntimeError):
@@ -137,7 +139,8 @@ def blocking_findings(study: Study, inputs: Inputs, output: str) -> DataFrame |
         return None
     report = f"{output}/_findings/{files.unique_name(study.name)}"
     write_audit_tsv(findings, report)
-    log.warning("%s is not released: %d key findings, see %s", study.name, n_findings, report)
+    message = f"{study.name} is not released: {n_findings} key findings, see {report}"
+    warnings.warn(message, ReleaseRefusedWarning, stacklevel=3)
     return findings
 
 

@@ -20,6 +20,9 @@ Write = Callable[[str], Mapping[str, Any] | None]
 class AlreadyCompleteError(FileExistsError):
     """The folder holds a finished output, which is never written to again."""
 
+    def __init__(self, path: str):
+        super().__init__(f"{path} is complete and will not be written to again")
+
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(spark, f"{path}/{COMPLETE}")

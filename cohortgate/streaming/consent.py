@@ -13,7 +13,7 @@ from cohortgate.operators.joins import key_set, latest_per_key
 from cohortgate.operators.tablesets import stack
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.streaming.batches import Trigger, append_unseen, overlapping, start_applying
-from cohortgate.workspace import run_each
+from cohortgate.workspace import run_together
 
 ALERT_DAYS = 30
 
@@ -87,6 +87,21 @@ def _entries_soon_after(edits: DataFrame, entries: DataFrame, days: int) -> Data
     )
 
 
+def _new_alerts(store: TableStore, edits: DataFrame, entries: DataFrame, days: int) -> DataFrame:
+    """Match new edits with all entries, and new entries with older edits: each pair just once."""
+    if not store.version:
+        return _entries_soon_after(edits, entries, days)
+    reach = f"INTERVAL {days} DAYS"
+    before, after = (f"entered_at - {reach}", "entered_at"), ("changed_at", f"changed_at + {reach}")
+    old_edits, old_entries = run_together(
+        store.spark,
+        lambda: overlapping(store.read("edits"), "changed_at", entries, *before),
+        lambda: overlapping(store.read("entries"), "entered_at", edits, *after),
+    )
+    of_new_edits = _entries_soon_after(edits, old_entries.union(entries), days)
+    return of_new_edits.union(_entries_soon_after(old_edits, entries, days))
+
+
 def watch_withdrawals(
     edits: DataFrame,
     visits: DataFrame,
@@ -97,8 +112,7 @@ def watch_withdrawals(
 ) -> StreamingQuery:
     """Raise an alert for each form entered within ``days`` of an edit that left consent unusable.
 
-    Either may arrive first. A batch matches its entries with the earlier edits, and its edits with
-    all entries, so each pair is found exactly once.
+    Either may arrive first, and any number of times.
     """
     adverse = edits.where(consent_state() == "not_eligible").selectExpr(
         "struct(update_id, consent_id, changed_at, trial, trialno) AS edit"
@@ -107,36 +121,16 @@ def watch_withdrawals(
         "struct(visit_id, entered_at, trial, patno) AS entry"
     )
     people = key_set(links, [*PARTICIPANT, "trialno"])
-    reach = f"INTERVAL {days} DAYS"
 
     def apply(change: Change, batch: DataFrame) -> None:
-        arrived = {
-            "edits": (
-                batch.where("edit IS NOT NULL").select("edit.*").join(people, TRIAL_NUMBER),
-                ["update_id", "patno"],
-            ),
-            "entries": (
-                batch.where("entry IS NOT NULL").select("entry.*"),
-                ["entered_at", "visit_id"],
-            ),
-        }
-        store = change.store
-        new = run_each(
-            store.spark, lambda name: append_unseen(change, name, *arrived[name]), arrived
-        )
-        if not store.version:
-            change.append("alerts", _entries_soon_after(new["edits"], new["entries"], days))
-            return
-        spans = {
-            "edits": ("changed_at", new["entries"], f"entered_at - {reach}", "entered_at"),
-            "entries": ("entered_at", new["edits"], "changed_at", f"changed_at + {reach}"),
-        }
-        old = run_each(store.spark, lambda name: overlapping(store.read(name), *spans[name]), spans)
-        of_new_edits = _entries_soon_after(
-            new["edits"], stack([old["entries"], new["entries"]]), days
+        linked = batch.where("edit IS NOT NULL").select("edit.*").join(people, TRIAL_NUMBER)
+        entries = batch.where("entry IS NOT NULL").select("entry.*")
+        new_edits, new_entries = run_together(
+            change.store.spark,
+            lambda: append_unseen(change, "edits", linked, ["update_id", "patno"]),
+            lambda: append_unseen(change, "entries", entries, ["entered_at", "visit_id"]),
         )
-        of_old_edits = _entries_soon_after(old["edits"], new["entries"], days)
-        change.append("alerts", of_new_edits.union(of_old_edits))
+        change.append("alerts", _new_alerts(change.store, new_edits, new_entries, days))
 
     return start_applying(stack([adverse, entered]), path, apply, trigger)
 

@@ -18,8 +18,9 @@ from cohortgate.plans.studies import Extract, PackedNumbers, RosterStudy
 from cohortgate.sinks.resumable import AlreadyCompleteError, is_complete
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.delimited import scan_table_set
-from cohortgate.sources.tables import TrialTables
-from tests.support import NO, YES, bag, file_states, frame, text_files, text_rows
+from cohortgate.sources.tables import SCHEMAS, TrialTables
+from cohortgate.sources.workbooks import CONSENT_HEADERS
+from tests.support import NO, YES, bag, file_states, frame, text_files, text_rows, workbook
 
 DAY = date(2020, 3, 1)
 IDENTIFYING = {
@@ -263,14 +264,38 @@ def test_a_refresh_resumes_and_releases_no_identifying_field(
     assert file_states(tmp_path) == finished
 
 
-def test_a_withdrawal_logged_since_the_manifest_keeps_a_refresh_from_releasing(spark):
-    data = _trial(spark)
-    edit = {"update_id": 1, "consent_id": 1, "changed_at": datetime(2019, 1, 1), "deleted": True}
-    data["consent_updates"] = frame(spark, "consent_updates", [edit])
-    data["inbox_files"] = frame(spark, "inbox_files", [])
-    assert bag(refresh.refreshed_consent(data)["consent_manifest"].select("consent_id")) == bag(
-        [(2,), (3,)]
+def test_a_refresh_releases_what_has_arrived_and_not_who_has_withdrawn(spark, tmp_path):
+    arrived = datetime(2019, 1, 1)
+    checked = workbook(
+        [
+            list(CONSENT_HEADERS),
+            (4, "Alder", "P4", "T4", True, False, False, False),
+            (2, "Alder", "P2", "T2", True, False, False, False),
+            (None, "Alder", "P5", "T5", True, False, False, False),
+        ]
     )
+    pairings = workbook([("PatientID", "TrialNo"), ("P4 (Poplar)", "T4")])
+    received = {
+        "inbox_files": [
+            ("c", "consent", None, arrived, None, checked),
+            ("cut", "consent", None, arrived, None, checked[:99]),
+            ("b", "biobank", None, arrived, None, pairings),
+            ("p", "plate", None, arrived, "\n" * 6 + "Sample ID,Sample Well\nP4_T1,L_DNA_A1\n"),
+        ],
+        "consent_updates": [(1, 1, arrived, arrived, True)] * 2,
+        "delivery_report": [(n, None, "L-DNA_A01", "D", None, f"/run{n}") for n in (1, 2)],
+    }
+    data = {name: frame(spark, name, received.get(name, [])) for name in SCHEMAS}
+    data.update(_trial(spark, trial_links=[(4, "Alder", "T4"), (5, "Alder", "T5")]))
+    summary = refresh.refresh_programme(spark, data, str(tmp_path), DAY, [programme.ALDER])
+
+    released = tmp_path / "releases/Alder/2020-03-01/tables"
+    assert text_rows(released / "trial_links") == [{"trialno": "T4", "patno": "4"}]
+    assert [row["path"] for row in text_rows(released / "genomes")] == ["/run2"]
+    sizes = {row.table_name: row.n_rows for row in summary.collect() if "consent" in row.step}
+    assert sizes == {"consent_manifest": 3, "forms_without_id": 1, "unusable_workbooks": 1}
+    report = {row['"consent_id"']: row for row in text_rows(tmp_path / "reconciliation")}
+    assert report["4"]['"category"'] == '"all_agree"'
 
 
 def _people(spark, *patnos):

@@ -9,11 +9,17 @@ from cohortgate import cli, workspace
 
 def test_a_job_runs_from_the_command_line_with_typed_options(spark, small_dir, tmp_path):
     options = ["--output", f"{tmp_path}/out", "--release-date", "2020-03-01"]
-    cli.main(["release_genomes_only", small_dir, *options, "--result", f"{tmp_path}/result"])
+    options += ["--result", f"{tmp_path}/result"]
+    assert cli.main(["release_genomes_only", small_dir, *options]) == 0
     assert (tmp_path / "out/Cedar/2020-03-01/_COMPLETE").exists()
     assert spark.read.parquet(f"{tmp_path}/result").count() > 0
 
 
+def test_a_refused_release_shows_in_the_exit_status(spark, awkward_dir, capsys):
+    assert cli.main(["release_with_excluded_extracts", awkward_dir]) == cli.REFUSED
+    assert "Birch is not released" in capsys.readouterr().err
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

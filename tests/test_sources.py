@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortgate.jobs import intake
+from cohortgate.sinks.snapshots import read_snapshot
 from cohortgate.sources import database, delimited, extracts, forms, workbooks
 from cohortgate.sources.plates import plate_samples
 from tests.support import bag, executed_plan, frame, text_files, workbook
@@ -147,6 +148,25 @@ def test_consent_workbooks_are_typed(spark):
     )
 
 
+def test_workbook_jobs_take_their_own_kind_and_store_what_they_give(spark, tmp_path):
+    headers = [*workbooks.CONSENT_HEADERS, *workbooks.BIOBANK_HEADERS]
+    book = workbook([headers, (1, "T", None, None, True, None, None, None, "A (Poplar)", "1/2")])
+    received = [
+        (f"{kind} {state}", kind, None, None, None, content)
+        for kind in ("biobank", "consent")
+        for state, content in (("good", book), ("cut", book[:-30]), ("absent", None))
+    ]
+    frame(spark, "inbox_files", received).write.parquet(f"{tmp_path}/inbox_files.parquet")
+    for job, row in (
+        (intake.build_biobank_manifest, ("A", "1-2", "biobank good")),
+        (intake.load_consent_workbooks, ("consent good", 2, 1, "T", None, None, True, *[None] * 3)),
+    ):
+        output = f"{tmp_path}/{job.__name__}"
+        given = job(spark, str(tmp_path), output)
+        rows, unusable = read_snapshot(spark, f"{output}/snapshot").values()
+        assert bag(given) == bag(rows) == bag([row]) and unusable.count() == 2
+
+
 def test_converted_sheets_parse_back_to_the_same_cells(spark, medium_dir, tmp_path):
     cells = intake.scan_workbook_cells(spark, medium_dir, str(tmp_path))
     converted = delimited.scan_received_files(spark, f"{tmp_path}/sheets")
