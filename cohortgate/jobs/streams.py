@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.operators.cohort import PARTICIPANT
+from cohortgate.operators.joins import key_set
 from cohortgate.plans.programme import by_study, linked_cohort
 from cohortgate.sources.tables import TrialTables, inbox
 from cohortgate.streaming import consent, samples, visits
@@ -48,7 +49,7 @@ def stream_withdrawal_alerts(
 def stream_gated_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Release the assessments of consenting participants as they arrive, each version once."""
     data, path = TrialTables(spark, data_dir), output_folder(spark, output, "gated_visits")
-    cohort = materialize(linked_cohort(data).select(*PARTICIPANT))
+    cohort = materialize(key_set(linked_cohort(data), PARTICIPANT))
     backfill(
         [data["visits"].select(*visits.GATED_INPUT)],
         path,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
-from cohortgate.operators.joins import flag_membership, latest_per_key, per_key
+from cohortgate.operators.joins import flag_membership, latest_per_key, measured, per_key
 
 # How many of the most common birth date slips, in days, the model learns to try. Rarer ones are
 # left to the guess that ignores the birth date.
@@ -102,7 +102,8 @@ def find_candidates(forms: DataFrame, randomisations: DataFrame, slips: Sequence
         F.count_distinct("patno").alias("n_people"),
         F.min("patno").alias("patno"),
     )
-    return _guesses(forms, slips).join(index, _SPELLING).withColumn("alone", F.expr("n_people = 1"))
+    fitting = _guesses(forms, slips).join(measured(index), _SPELLING)
+    return fitting.withColumn("alone", F.expr("n_people = 1"))
 
 
 def learn_hit_rates(

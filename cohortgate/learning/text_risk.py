@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortgate.operators.joins import per_key
+from cohortgate.operators.joins import measured, per_key
 
 # A term's rate starts from that of all comments, which weighs as much as this many sightings.
 PRIOR_WEIGHT = 4
@@ -51,7 +51,8 @@ def learn_term_risks(labelled: DataFrame) -> DataFrame:
 def score_comments(rows: DataFrame, risks: DataFrame) -> DataFrame:
     """Add a ``score`` from 0 to 1. Each distinct comment is scored once, over its whole text."""
     keyed = rows.withColumn("digest", F.unhex(F.sha2("comments", 256)))
-    known = _terms(keyed.select("digest", "comments").distinct(), "digest").join(risks, "term")
+    terms = _terms(keyed.select("digest", "comments").distinct(), "digest")
+    known = terms.join(measured(risks.select("term", "risk")), "term")
     scores = per_key(known, "digest", F.round(F.max("risk"), SCORE_DECIMALS).alias("score"))
     return keyed.join(scores, "digest", "left").drop("digest").fillna(0.0, ["score"])
 

@@ -20,6 +20,7 @@ from cohortgate.operators.joins import (
     splittable,
 )
 from cohortgate.operators.tablesets import stack
+from cohortgate.workspace import materialize
 
 SAMPLE_FIELDS = ("patientid", "sample_well", "sample_id")
 DELIVERY_FIELDS = (
@@ -64,12 +65,14 @@ def merge_deliveries(manifest: DataFrame, report: DataFrame) -> DataFrame:
 
     A reported delivery replaces the rows of its well that have the same delivery or none.
     """
-    news = _deliveries(latest_report_lines(report))
+    news = materialize(_deliveries(latest_report_lines(report)))
+    # A report is small beside the manifest, so only the rows of its wells are regrouped.
+    touched = splittable(keep_members(manifest, news, "sample_well"))
     # Keys are packed into structs, within which nulls compare as equal.
     delivered = F.struct(*SAMPLE_FIELDS, "deliveryid").alias("delivered")
-    stated = manifest.select(*SAMPLE_FIELDS).distinct().join(news, "sample_well")
+    stated = touched.select(*SAMPLE_FIELDS).distinct().join(news, "sample_well")
     stated = flag_membership(
-        stated.select("*", delivered), manifest.select(delivered), "delivered", "known"
+        stated.select("*", delivered), touched.select(delivered), "delivered", "known"
     )
     slot = F.struct("sample_well", "deliveryid").alias("slot")
     replaced = news.selectExpr("sample_well", "explode(array(deliveryid, NULL)) AS deliveryid")

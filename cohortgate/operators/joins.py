@@ -2,8 +2,7 @@
 
 Adaptive execution splits an oversized join partition, but only on the side whose unmatched rows
 are kept (either side of an inner join), and only if both sides come straight from a shuffle.
-These helpers keep joins in that shape. None forces a broadcast: Spark chooses one from the
-measured size. A null key never matches.
+These helpers keep joins in that shape. A null key never matches.
 """
 
 from __future__ import annotations
@@ -14,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import all_filled, as_names, quoted
+from cohortgate.workspace import materialize_counted
 
 Keys = str | Sequence[str]
 
+BROADCAST_BYTES = 64 * 2**20
 _MORE_THAN_ALL_PARTITIONS = 10_000_000
 
 
@@ -29,6 +30,18 @@ def splittable(df: DataFrame) -> DataFrame:
     return df.coalesce(_MORE_THAN_ALL_PARTITIONS)
 
 
+def measured(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Store a lookup of flat columns, to be broadcast if it proves small and merge-joined if not.
+
+    This is for joins to exploded rows. Spark's estimates overlook an explosion, so left to itself
+    it might broadcast the exploded side.
+    """
+    texts = (quoted(name) for name, kind in lookup.dtypes if kind == "string")
+    sizes = [str(16 * len(lookup.columns)), *(f"coalesce(octet_length({t}), 0)" for t in texts)]
+    stored, n_bytes = materialize_counted(lookup, " + ".join(sizes))
+    return F.broadcast(stored) if n_bytes <= max_bytes else stored.hint("merge")
+
+
 def per_key(df: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
     """One aggregated row per non-null key, to be used as the lookup side of a join."""
     grouped = df.where(all_filled(keys)).groupBy(*map(quoted, as_names(keys)))

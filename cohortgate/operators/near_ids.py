@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import ColumnOrName, as_column
 from cohortgate.functions.text import ascii_upper
-from cohortgate.operators.joins import drop_members, key_set
+from cohortgate.operators.joins import drop_members, key_set, measured
 
 
 def comparable_id(value: ColumnOrName) -> Column:
@@ -34,10 +34,11 @@ def _deletions(ids: DataFrame, column: str) -> DataFrame:
 def near_pairs(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> DataFrame:
     """The distinct pairs of ids that are equal or one edit apart, with their ``distance``.
 
-    Case and outer spaces are ignored. The two columns must have different names.
+    Case and outer spaces are ignored. The two columns must have different names, and ``left``
+    should be the side with fewer ids.
     """
     return (
-        _deletions(left, left_id)
+        measured(_deletions(left, left_id))
         .join(_deletions(right, right_id), "deletion")
         .select(left_id, right_id)
         .distinct()

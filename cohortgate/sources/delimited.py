@@ -23,17 +23,20 @@ def scan_delimited(
     sep: str = "|",
     schema: str | None = None,
     origin: str | None = None,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Read double-quoted text with a header. Empty fields and ``NA`` are null; ``#`` is data.
 
-    Columns are text unless a schema is given. A malformed record stops the job. ``origin`` names
-    a column to add, with the file that each row came from.
+    Columns are text, which keeps leading zeros, unless a schema is given or types are inferred in
+    an extra pass. A malformed record stops the job. ``origin`` names a column to add, with the
+    file that each row came from.
     """
     df = spark.read.csv(
         path,
         schema=schema,
         sep=sep,
         header=True,
+        inferSchema=infer_types,
         enforceSchema=False,
         escape='"',
         multiLine=True,

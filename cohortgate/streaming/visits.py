@@ -31,12 +31,13 @@ def release_visits(
 ) -> StreamingQuery:
     """Append each version of a cohort member's form to the stored table ``visits``, once.
 
-    The table is divided by trial. Forms without a patno go to ``quarantine``.
+    The table is divided by trial. Forms without a patno go to ``quarantine``. Every batch reads
+    ``cohort``, so it should be a stored table with one row per member.
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
         routed = {
-            "visits": keep_members(batch, cohort, PARTICIPANT),
+            "visits": keep_members(batch, cohort, PARTICIPANT, unique=True),
             "quarantine": batch.where("patno IS NULL"),
         }
         version = ["entered_at", "visit_id"]

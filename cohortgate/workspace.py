@@ -57,10 +57,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_counted(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """:func:`materialize`, counting in the same pass the rows that meet an SQL condition."""
+def materialize_counted(df: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:
+    """:func:`materialize`, adding up an SQL number or condition over the rows in the same pass."""
     seen = Observation()
-    stored = materialize(df.observe(seen, F.expr(f"count_if({condition}) AS n")))
+    stored = materialize(df.observe(seen, F.expr(f"coalesce(sum(bigint({per_row})), 0) AS n")))
     return stored, seen.get["n"]
 
 

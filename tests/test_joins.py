@@ -59,6 +59,13 @@ def test_spark_can_split_a_key_with_a_third_of_the_rows(spark, settings, join):
     assert "skew=true" in executed_plan(join(hot, spark.range(500).toDF("k")))
 
 
+@pytest.mark.parametrize("max_bytes, strategy", [(1_000, "BroadcastHash"), (100, "SortMerge")])
+def test_a_measured_lookup_is_broadcast_only_if_it_proves_small(sides, max_bytes, strategy):
+    left, right = sides
+    joined = left.join(joins.measured(right, max_bytes), "k")
+    assert f"{strategy}Join" in executed_plan(joined) and bag(joined) == bag(left.join(right, "k"))
+
+
 @pytest.fixture
 def ranged(spark):
     rng = random.Random(2)

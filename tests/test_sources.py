@@ -27,6 +27,7 @@ def test_delimited_files_are_typed_and_tagged_but_never_misaligned(spark, tmp_pa
         spark, str(tmp_path), schema="id long, hb double", origin="file"
     )
     assert bag(typed) == bag([(1, 9.5, f"file:{tmp_path}/a.txt")])
+    assert bag(delimited.scan_delimited(spark, str(tmp_path), infer_types=True)) == bag([(1, 9.5)])
     (tmp_path / "b.txt").write_text("hb|id\n8|2\n")
     with pytest.raises(Exception, match="header does not conform"):
         delimited.scan_delimited(spark, str(tmp_path)).collect()
