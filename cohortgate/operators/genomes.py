@@ -13,6 +13,7 @@ from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER, eligible_form
 from cohortgate.operators.joins import (
     drop_members,
     flag_membership,
+    keep_members,
     key_set,
     latest_per_key,
     left_join,
