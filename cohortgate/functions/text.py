@@ -34,6 +34,11 @@ def text_shape(value: ColumnOrName) -> Column:
     )
 
 
+def folder_safe(value: ColumnOrName) -> Column:
+    """A label that any file system takes as a folder name. Unlike values may share one."""
+    return F.right(F.regexp_replace(as_column(value), "[^A-Za-z0-9.-]", "_"), F.lit(200))
+
+
 def null_if_missing(value: ColumnOrName, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     text = as_column(value)
     return F.when(~text.isin(*markers), text)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,7 +83,7 @@ def frequent_phrases(df: DataFrame, column: str, min_share: float = 0.002) -> Da
     )
     # The top 14 bits of the hash give at most 16,384 rows, whatever the size of the table.
     sizes = dict(phrases.groupBy("bucket").count().collect())
-    needed = min_share * sum(sizes.values()) * (1 - 1e-12)
+    needed = ceil(Fraction(str(min_share)) * sum(sizes.values()))
     frequent = ", ".join(str(bucket) for bucket, size in sizes.items() if size >= needed)
     return (
         phrases.where(f"bucket IN ({frequent or 'NULL'})")
@@ -101,6 +103,7 @@ def sample_distinct_texts(df: DataFrame, column: str, by: str, size: int, seed:
         .groupBy(by, column)
         .agg(F.count("*").alias("n_rows"))
     )
+    # Naming n_rows keeps both uses of the counts identical, so that they share one shuffle.
     populations = per_key(texts, by, F.expr("count_if(n_rows > 0) AS n_population"))
     draw = F.xxhash64(F.lit(seed), by, column)
     # Up to this size Spark ranks within each task first. Beyond it, lots serve that purpose.

@@ -18,7 +18,7 @@ from cohortgate.operators.tablesets import TableSet, literal_rows, select_presen
 from cohortgate.plans import programme
 from cohortgate.plans.feed import feed_tables
 from cohortgate.plans.release import release_path, release_study
-from cohortgate.plans.studies import CONSENT, LINKS, SEQUENCING, Study
+from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, SEQUENCING, Study
 from cohortgate.sinks.resumable import COMPLETE, ResumableRun, is_complete
 from cohortgate.sinks.snapshots import read_snapshot, snapshot_set
 from cohortgate.sinks.text import write_audit_tsv
@@ -106,7 +106,7 @@ class _Refresh(ResumableRun):
 
         def numbers(study: Study) -> DataFrame:
             released = scan_release(self.spark, f"{self.release_path(study, day)}/tables")
-            released.pop("genomes", None)
+            released.pop(GENOMES, None)
             known = {**released, LINKS: study.own_rows(data[LINKS])}
             return stack(select_present(known, ["trialno"]).values())
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortgate import files
 from cohortgate.functions.rendering import audit_value, holds_separator, is_text, release_value
+from cohortgate.functions.text import folder_safe
 from cohortgate.operators.shapes import compare_shapes, file_shapes
 from cohortgate.sources.released import scan_physical_lines
 
@@ -80,9 +81,9 @@ def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:
         in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(value.contains(sep) | value.rlike('["\r\n]'), in_quotes).otherwise(value)
 
-    name = F.right(F.regexp_replace("file_path", "[^A-Za-z0-9.-]", "_"), F.lit(200))
+    name = F.concat_ws("-", folder_safe("file_path"), F.hex(F.xxhash64("file_path")))
     lines = sheets.where("problem IS NULL").select(
-        F.concat_ws("-", name, F.hex(F.xxhash64("file_path"))).alias("workbook"),
+        name.alias("workbook"),
         "row_no",
         F.array_join(F.transform(F.arrays_zip("header", "fields"), spelled), sep).alias("line"),
     )

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortgate.functions.dates import is_month_text
+from cohortgate.functions.text import folder_safe
 from cohortgate.operators.cohort import PARTICIPANT
 from cohortgate.operators.joins import keep_members
 from cohortgate.operators.projection import mid_month, project_allowlist
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.streaming.batches import Trigger, append_unseen, start_applying
-from cohortgate.workspace import run_each
+from cohortgate.workspace import run_together
 
 GATED_INPUT = ("visit_id", "entered_at", "trial", "patno", "timepoint", "assessdaten", "hb", "wbc")
 QUALITY_INPUT = ("trial", "entered_at", "patno", "hb", "assessdaten")
 
+_VERSION = ("entered_at", "visit_id")
+_TRIAL_FOLDER = "trial_folder"
 _RELEASED_FIELDS = [
     mid_month("assessdate", name) if name == "assessdaten" else name for name in GATED_INPUT
 ]
@@ -36,15 +39,12 @@ def release_visits(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        routed = {
-            "visits": keep_members(batch, cohort, PARTICIPANT, unique=True),
-            "quarantine": batch.where("patno IS NULL"),
-        }
-        version = ["entered_at", "visit_id"]
-        run_each(
+        allowed = keep_members(batch, cohort, PARTICIPANT, unique=True)
+        allowed = allowed.withColumn(_TRIAL_FOLDER, folder_safe("trial"))
+        run_together(
             change.store.spark,
-            lambda name: append_unseen(change, name, routed[name], version, ["trial"]),
-            routed,
+            lambda: append_unseen(change, "visits", allowed, _VERSION, [_TRIAL_FOLDER]),
+            lambda: append_unseen(change, "quarantine", batch.where("patno IS NULL"), _VERSION),
         )
 
     return start_applying(project_allowlist(visits, _RELEASED_FIELDS), path, apply, trigger)
@@ -52,8 +52,7 @@ def release_visits(
 
 def streamed_release(spark: SparkSession, path: str) -> DataFrame:
     """The forms that :func:`release_visits` has released."""
-    # A released form always has a trial, but a folder for the empty name reads back as null.
-    return TableStore(spark, path).read("visits", _RELEASED).fillna("", ["trial"])
+    return TableStore(spark, path).read("visits", _RELEASED).drop(_TRIAL_FOLDER)
 
 
 def watch_entry_quality(visits: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:

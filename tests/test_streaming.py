@@ -93,5 +93,14 @@ def test_resent_forms_are_released_once_and_keyless_ones_quarantined(spark, tmp_
         visits.release_visits(forms.stream, cohort, path).awaitTermination()
     released = visits.streamed_release(spark, path)
     assert bag(released.select("visit_id", "entered_at")) == bag([(1, early), (1, late)])
-    assert all("/trial=T/" in file for file in released.inputFiles())
+    assert all("/trial_folder=T/" in file for file in released.inputFiles())
     assert bag(TableStore(spark, path).read("quarantine").select("visit_id")) == bag([(2,)])
+
+
+def test_a_trial_name_need_not_be_a_valid_folder_name(spark, tmp_path):
+    trials = ["", "a\0b", "é/..", "x" * 300]
+    forms, path = Arrivals(spark, tmp_path, "visits"), f"{tmp_path}/store"
+    forms.deliver(*((n, 1, trial, None, datetime(2019, 1, 1)) for n, trial in enumerate(trials)))
+    cohort = frame(spark, "trial string, patno long", [(trial, 1) for trial in trials])
+    visits.release_visits(forms.stream, cohort, path).awaitTermination()
+    assert bag(visits.streamed_release(spark, path).select("trial", "patno")) == bag(cohort)
