@@ -34,16 +34,13 @@ def _release(study: Study, data: TableSet, output: str | None, day: date | None)
 
 def _rows_per_key(tables: TableSet, **keys: str) -> DataFrame:
     """The rows of each table per key, given as name and type. A key that a table lacks is null."""
-    keyed = {
-        name: df.selectExpr(
-            *(
-                f"{kind}({key if present(df, key) else 'NULL'}) AS {key}"
-                for key, kind in keys.items()
-            )
-        )
-        for name, df in tables.items()
-    }
-    return stack_named(keyed).groupBy("table_name", *keys).agg(F.count("*").alias("n_rows"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        values = {key: key if present(df, key) else "NULL" for key in keys}
+        return df.selectExpr(*(f"{kind}({values[key]}) AS {key}" for key, kind in keys.items()))
+
+    rows = stack_named({name: keyed(df) for name, df in tables.items()})
+    return rows.groupBy("table_name", *keys).agg(F.count("*").alias("n_rows"))
 
 
 def _rows_per_patno(study: LinkedStudy, data: TableSet, release: Release) -> DataFrame:
@@ -54,6 +51,29 @@ def _rows_per_patno(study: LinkedStudy, data: TableSet, release: Release) -> Dat
     return _rows_per_key(written, patno="bigint")
 
 
+def _table_outcomes(study: LinkedStudy, data: TableSet, release: Release) -> DataFrame:
+    """Each table's rows and participants, and whether it was written, refused or excluded."""
+    outcome = "written" if release.published else "refused"
+    offered = literal_rows(
+        data[CONSENT].sparkSession,
+        [
+            {"table_name": name, "outcome": "excluded" if name in study.excluded else outcome}
+            for name in (*study.extracts, GENOMES)
+        ],
+        "table_name string, outcome string",
+    )
+    counted = F.max("outcome") != "excluded"
+    return (
+        stack([offered, _rows_per_patno(study, data, release)])
+        .groupBy("table_name")
+        .agg(
+            F.when(counted, F.expr("coalesce(sum(n_rows), 0)")).alias("n_rows"),
+            F.when(counted, F.count("patno")).alias("n_participants"),
+            F.max("outcome").alias("outcome"),
+        )
+    )
+
+
 def _current_cohort(data: TableSet) -> DataFrame:
     return linked_cohort(data, current_consent(data[CONSENT], data["consent_updates"]))
 
@@ -72,26 +92,7 @@ def release_with_excluded_extracts(
 ) -> DataFrame:
     """Release Birch without its death forms, and give each table's size and outcome."""
     data = TrialTables(spark, data_dir)
-    release = _release(BIRCH, data, output, release_date)
-    outcome = "written" if release.published else "refused"
-    offered = literal_rows(
-        spark,
-        [
-            {"table_name": name, "outcome": "excluded" if name in BIRCH.excluded else outcome}
-            for name in (*BIRCH.extracts, GENOMES)
-        ],
-        "table_name string, outcome string",
-    )
-    counted = F.max("outcome") != "excluded"
-    return (
-        stack([offered, _rows_per_patno(BIRCH, data, release)])
-        .groupBy("table_name")
-        .agg(
-            F.when(counted, F.expr("coalesce(sum(n_rows), 0)")).alias("n_rows"),
-            F.when(counted, F.count("patno")).alias("n_participants"),
-            F.max("outcome").alias("outcome"),
-        )
-    )
+    return _table_outcomes(BIRCH, data, _release(BIRCH, data, output, release_date))
 
 
 def release_genomes_by_patient(
@@ -150,26 +151,17 @@ def release_genomes_only(
 def release_full_extract_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
 ) -> DataFrame:
-    """Release the linked studies form by form, and give each extract's outcome and written size."""
+    """Release the linked studies form by form, and give each extract's rows and outcome."""
     data, output = TrialTables(spark, data_dir), output_folder(spark, output, "releases")
-    studies = {study.name: study for study in CATALOG}
-    releases = run_each(
-        spark, lambda name: release_study(studies[name], data, output, release_date), studies
-    )
-    return literal_rows(
-        spark,
-        [
-            {
-                "trial": name,
-                "extract_name": extract,
-                "outcome": "written" if release.published else "refused",
-                **release.receipts.get(extract, {}),
-            }
-            for name, release in releases.items()
-            for extract in (*studies[name].active_extracts, GENOMES)
-        ],
-        "trial string, extract_name string, outcome string, nrows bigint, ncols int",
-    )
+
+    def outcomes(name: str) -> DataFrame:
+        release = release_study(CATALOG[name], data, output, release_date)
+        if not release.published:
+            return _table_outcomes(CATALOG[name], data, release).drop("n_participants")
+        verified = written_sizes(spark, release.receipts)
+        return verified.selectExpr("table_name", "nrows AS n_rows", "'written' AS outcome")
+
+    return stack_named(run_each(spark, outcomes, CATALOG), "trial")
 
 
 def release_from_extract_folder(

@@ -77,6 +77,45 @@ LEFT JOIN links l ON l.trialno = c.trialno
 WHERE s.patientid IN (SELECT patientid FROM consent WHERE eligible)
 """
 
+
+def _catalog(trial: str, tables: tuple[str, ...], slices: dict[str, str], genomes: str) -> str:
+    """The sizes of a study's whole tables and of the named slices of them."""
+    sizes = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS n_rows
+        FROM (FROM {rows}) SEMI JOIN members USING (trial, patno)"""
+        for name, rows in slices.items()
+    )
+    return f"""(
+        WITH {_linked_study(trial, tables)}
+        SELECT '{trial}' AS trial, *, IF((FROM verdict), 'written', 'refused') AS outcome
+        FROM ({sizes} UNION ALL SELECT 'genomes', count(*) FROM ({genomes}))
+    )"""
+
+
+def _by_timepoint(form: str, timepoints: str) -> dict[str, str]:
+    return {f"{form}_{each}": f"visits WHERE timepoint = '{each}'" for each in timepoints.split()}
+
+
+_FORMS = ("randomisations", "visits", "deaths")
+_BIRCH_SLICES = {
+    **{table: table for table in ("trial_links", "randomisations", "deaths")},
+    **_by_timepoint("assessment", "cyc 3c end 3m 12m 18m 24m afu uns"),
+    **_by_timepoint("blood_count", "cyc 3c end 3m 12m 18m 24m afu uns"),
+}
+_ALDER_SLICES = {
+    **_BIRCH_SLICES,
+    **_by_timepoint("residual_disease", "12m 18m 24m"),
+    "death_other_treatment": "deaths WHERE othtxdeath = 'Yes'",
+    "death_second_cancer": "deaths WHERE seccand = 'Yes'",
+}
+_LINKED_GENOMES = "FROM released WHERE table_name = 'genomes'"
+
+RELEASE_FULL_EXTRACT_CATALOG = f"""
+{_catalog("Alder", _TABLES, _ALDER_SLICES, _LINKED_GENOMES)}
+UNION ALL {_catalog("Birch", _TABLES, _BIRCH_SLICES, _LINKED_GENOMES)}
+UNION ALL {_catalog("Fern", _FORMS, dict(zip(_FORMS, _FORMS)), RELEASE_GENOMES_BY_PATIENT)}
+"""
+
 RELEASE_COMPOSED_IDS = f"""
 WITH {ROWAN_ROSTER}
 SELECT table_name, personid, trialno, count(*) AS n_rows

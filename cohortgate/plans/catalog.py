@@ -11,7 +11,7 @@ from dataclasses import replace
 
 from cohortgate.operators.projection import blanked, kept, mid_month
 from cohortgate.operators.visits import SCHEDULED_TIMEPOINTS
-from cohortgate.plans.programme import ALDER, BIRCH, EXTRACTS, FERN
+from cohortgate.plans.programme import ALDER, BIRCH, EXTRACTS, FERN, LINKED_FORMS
 from cohortgate.plans.studies import Extract
 
 # Each treatment cycle, the scheduled assessments, annual follow-up and unscheduled visits.
@@ -60,8 +60,11 @@ _ALDER_ONLY = {
     "death_second_cancer": _death_supplement("seccand"),
 }
 
-CATALOG = (
-    replace(ALDER, extracts={**_COMMON, **_ALDER_ONLY}),
-    replace(BIRCH, extracts=_COMMON, excluded=()),
-    replace(FERN, excluded=("trial_links",)),
-)
+CATALOG = {
+    study.name: replace(study, extracts=extracts, excluded=())
+    for study, extracts in (
+        (ALDER, {**_COMMON, **_ALDER_ONLY}),
+        (BIRCH, _COMMON),
+        (FERN, {name: EXTRACTS[name] for name in LINKED_FORMS}),
+    )
+}

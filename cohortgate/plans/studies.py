@@ -7,7 +7,7 @@ from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import present
@@ -18,7 +18,7 @@ from cohortgate.operators import roster as rosters
 from cohortgate.operators.disclosure import free_text_values
 from cohortgate.operators.joins import keep_members, key_set, splittable
 from cohortgate.operators.projection import Field, check_denylist, deidentify, project_allowlist
-from cohortgate.operators.tablesets import TableSet, stack_named
+from cohortgate.operators.tablesets import TableSet, stack, stack_named
 from cohortgate.sinks.text import write_audit_tsv, write_release_tsv
 from cohortgate.sources.forms import form_tables, header_has, records_to_store, rejected_records
 from cohortgate.sources.tables import inbox
@@ -185,13 +185,23 @@ class LinkedStudy(Study):
             tables[GENOMES] = self.released_genomes(inputs, cohort)
         return tables
 
+    def _destinations(self, source: str) -> Column:
+        """Explodes a source row into the names of its extracts, null for those that skip it."""
+        names = (
+            F.when(F.expr(each.rows), name)
+            for name, each in self.active_extracts.items()
+            if each.source == source
+        )
+        return F.explode(F.array(*names)).alias("table_name")
+
     def row_counts(self, inputs: Inputs) -> DataFrame:
         """``(table_name, patno, n_rows)`` of the release, worked out without building it."""
-        counts = {
-            name: inputs.forms[each.source].where(each.rows).select("patno")
-            for name, each in self.active_extracts.items()
-        }
-        forms = stack_named(counts).groupBy("table_name", "patno").agg(F.count("*").alias("n_rows"))
+        forms = (
+            stack(df.select(self._destinations(name), "patno") for name, df in inputs.forms.items())
+            .where("table_name IS NOT NULL")
+            .groupBy("table_name", "patno")
+            .agg(F.count("*").alias("n_rows"))
+        )
         members = self.members(inputs)
         if GENOMES in self.excluded:
             return keep_members(forms, members, "patno")

@@ -18,7 +18,7 @@ from cohortgate import files
 from cohortgate.functions.columns import quoted
 from cohortgate.operators.tablesets import literal_rows
 
-# How many folders of a merged table, all of about the same size, are folded into one.
+# How many folders of a table, all of about the same size, are folded into one.
 FOLD_PARTS = 16
 
 _PART = "stored_part"
@@ -119,20 +119,31 @@ class Change:
         """Merge rows into a table for :meth:`TableStore.read_merged`, and return those written.
 
         ``combine`` reduces rows to one per key, in the same columns, and gives the same result in
-        steps as at once. So a batch need only write its own rows. Recent folders are folded
-        together like the carries of a counter, which keeps them few and rewrites a row seldom.
-        With ``compact``, the whole table is rewritten with one row per key.
+        steps as at once. So a batch need only write its own rows. With ``compact``, it rewrites
+        the whole table with one row per key instead.
         """
-        table = self.tables.get(name, {"parts": []})
-        parts, n_merges = table["parts"], 0 if compact else table.get("merges", 0) + 1
-        n_kept = 0 if compact else len(parts) - (FOLD_PARTS - 1) * _carries(n_merges)
-        if parts[n_kept:]:
-            rows = rows.unionByName(self.store.read_parts(name, parts[n_kept:], rows.schema))
-            del parts[n_kept:]
+        if compact and name in self.tables:
+            return self.replace(name, combine(rows.unionByName(self.store.read(name))))
         written = self.append(name, combine(rows))
-        self.tables[name]["merges"] = n_merges
+        self.fold(name, combine)
         return written
 
+    def fold(
+        self, name: str, combine: Combine = lambda rows: rows, partition_by: Sequence[str] = ()
+    ) -> None:
+        """Call after each append to keep a table's folders few.
+
+        Recent folders are rewritten as one whenever a counter of the calls carries a digit. Both
+        the folders and the rewrites of a row grow only with the logarithm of the batches.
+        """
+        table = self.tables[name]
+        table["appends"] = table.get("appends", 0) + 1
+        n_older = (FOLD_PARTS - 1) * _carries(table["appends"])
+        if n_older:
+            recent = [table["parts"].pop() for _ in range(n_older + 1)]
+            rows = self.store.read_parts(name, recent, StructType.fromJson(table["schema"]))
+            self.append(name, combine(rows), partition_by)
+
 
 def _carries(count: int) -> int:
     return 0 if count % FOLD_PARTS else 1 + _carries(count // FOLD_PARTS)

@@ -89,4 +89,6 @@ def append_unseen(
     if name in change.store.table_names:
         stored = overlapping(change.store.read(name), keys[0], rows, keys[0], keys[0])
         unseen = drop_members(unseen, stored, keys, unique=True)
-    return change.append(name, unseen, partition_by)
+    written = change.append(name, unseen, partition_by)
+    change.fold(name, partition_by=partition_by)
+    return written

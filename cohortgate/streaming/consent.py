@@ -131,6 +131,7 @@ def watch_withdrawals(
             lambda: append_unseen(change, "entries", entries, ["entered_at", "visit_id"]),
         )
         change.append("alerts", _new_alerts(change.store, new_edits, new_entries, days))
+        change.fold("alerts")
 
     return start_applying(stack([adverse, entered]), path, apply, trigger)
 

@@ -226,15 +226,15 @@ def test_the_catalog_divides_the_released_visits_among_its_extracts(spark, mediu
     visits = programme.EXTRACTS["visits"].of(data).where("trial = 'Alder'")
     visits = visits.join(programme.linked_cohort(data), ["trial", "patno"], "left_semi").collect()
     for row in listed:
-        folder = tmp_path / row.trial / "2020-03-01/tables" / row.extract_name
+        folder = tmp_path / row.trial / "2020-03-01/tables" / row.table_name
         assert (row.outcome == "written") == folder.exists()
-        if row.trial == "Alder" and row.extract_name.startswith("blood_count_"):
-            timepoint = row.extract_name.removeprefix("blood_count_")
+        if row.trial == "Alder" and row.table_name.startswith("blood_count_"):
+            timepoint = row.table_name.removeprefix("blood_count_")
             due = [
                 (str(v.visit_id), str(v.fbcdate or "")) for v in visits if v.timepoint == timepoint
             ]
             held = [(line["visit_id"], line[f"fbcdate{timepoint}"]) for line in text_rows(folder)]
-            assert bag(held) == bag(due) and row.nrows == len(due)
+            assert bag(held) == bag(due) and row.n_rows == len(due)
 
 
 def test_a_refresh_resumes_and_releases_no_identifying_field(

@@ -29,6 +29,8 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
     spark, small_dir, tmp_path, monkeypatch, name, committed
 ):
     job, write_json = getattr(streams, name), files.write_json
+    # The batch that crashes is then also one that folds the stored folders together.
+    monkeypatch.setattr("cohortgate.sinks.store.FOLD_PARTS", 2)
 
     def crash_in_second_batch(session, path, state):
         due = state["batches"][-1] == "batch-1"
