@@ -34,6 +34,12 @@ def all_filled(names: str | Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in as_names(names)))
 
 
+def only_value(name: str) -> Column:
+    """An aggregate: the group's one distinct non-null value, or null if it has several."""
+    column = quoted(name)
+    return F.expr(f"CASE WHEN min({column}) = max({column}) THEN min({column}) END")
+
+
 def finite(name: str) -> Column:
     """The measurement, or null if it is infinite or not a number."""
     return F.expr(f"CASE WHEN abs({quoted(name)}) < double('Infinity') THEN {quoted(name)} END")

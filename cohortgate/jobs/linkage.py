@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.functions.consent import CONSENT_FLAGS
 from cohortgate.functions.identifiers import compose_trialno, unpack_trialno
-from cohortgate.operators import genomes, near_ids, reconcile, roster, tangles
+from cohortgate.operators import genomes, links, near_ids, reconcile, roster, tangles
 from cohortgate.operators.tablesets import stack, union_manifests
 from cohortgate.plans.programme import (
     ALDER,
@@ -65,18 +65,13 @@ def reconcile_identifiers(
 ) -> DataFrame:
     """Report which sources know each form's identifiers, and what the biobank has instead."""
     data = TrialTables(spark, data_dir)
-    links, registrations, biobank = (
-        data[name] for name in ("trial_links", "registrations", "biobank_manifest")
-    )
+    biobank = data["biobank_manifest"]
+    rowan, poplar = (study.own_rows(data["registrations"]) for study in (ROWAN, POPLAR))
     clinical = {
-        "in_alder": ALDER.own_rows(links),
-        "in_birch": BIRCH.own_rows(links),
-        "in_rowan": ROWAN.own_rows(registrations).withColumn(
-            "trialno", compose_trialno("hospitalsite", "patientno")
-        ),
-        "in_poplar": POPLAR.own_rows(registrations).withColumn(
-            "trialno", unpack_trialno("regtrialno")
-        ),
+        "in_alder": ALDER.own_rows(data["trial_links"]),
+        "in_birch": BIRCH.own_rows(data["trial_links"]),
+        "in_rowan": rowan.withColumn("trialno", compose_trialno("hospitalsite", "patientno")),
+        "in_poplar": poplar.withColumn("trialno", unpack_trialno("regtrialno")),
     }
     columns = ("consent_id", "trial", "patientid", "trialno", *CONSENT_FLAGS)
     diagnosed = reconcile.diagnose_forms(
@@ -101,21 +96,20 @@ def infer_link_by_suffix(
     The completed link table is written with an ``inferred`` flag.
     """
     data = TrialTables(spark, data_dir)
-    links = FERN.own_rows(data["trial_links"])
-    clinical = FERN.own_rows(
-        union_manifests(data.pick("randomisations", "visits"), ["trial", "patno"])
-    )
-    outcomes = materialize(reconcile.infer_link_by_suffix(FERN.own_consent(data), links, clinical))
-    reconcile.with_inferred_links(links, outcomes, FERN.name).write.parquet(
-        f"{output_folder(spark, output, 'links')}/trial_links"
+    known = FERN.own_rows(data["trial_links"])
+    forms = union_manifests(data.pick("randomisations", "visits"), ["trial", "patno"])
+    outcomes = materialize(
+        links.infer_link_by_suffix(FERN.own_consent(data), known, FERN.own_rows(forms))
     )
+    completed = links.with_inferred_links(known, outcomes, FERN.name)
+    completed.write.parquet(f"{output_folder(spark, output, 'links')}/trial_links")
     return outcomes
 
 
 def confirm_trialno_by_initials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a trial number for forms whose own leads nowhere, from initials and birth date."""
     data = TrialTables(spark, data_dir)
-    return reconcile.confirm_by_initials(
+    return links.confirm_by_initials(
         linked_consent(data), data["trial_links"], data["randomisations"]
     )
 
@@ -123,13 +117,13 @@ def confirm_trialno_by_initials(spark: SparkSession, data_dir: str) -> DataFrame
 def repair_trialno_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the forms that miss their clinical record only through padding or a separator."""
     data = TrialTables(spark, data_dir)
-    return reconcile.repairable_trialnos(by_study(data["consent_manifest"]), data["trial_links"])
+    return links.repairable_trialnos(by_study(data["consent_manifest"]), data["trial_links"])
 
 
 def check_linked_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the consent forms whose trial number may release the wrong person's data."""
     data = TrialTables(spark, data_dir)
-    return reconcile.doubtful_links(
+    return links.doubtful_links(
         by_study(data["consent_manifest"]), data["trial_links"], data["randomisations"]
     )
 

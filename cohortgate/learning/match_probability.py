@@ -16,6 +16,7 @@ from math import isclose, prod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.columns import only_value
 from cohortgate.functions.text import letters_only
 from cohortgate.operators.joins import flag_membership, per_key
 from cohortgate.operators.near_ids import near_pairs
@@ -45,11 +46,10 @@ def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> Data
         *_RECORD, "other_patientid AS patientid", "0 AS distance"
     )
     formless = others.where("NOT has_form").select(*_RECORD)
-    near = near_pairs(forms, "patientid", formless, "other_patientid").join(
-        formless, "other_patientid"
-    )
-    only_id = "IF(min(other_patientid) = max(other_patientid), min(other_patientid), NULL)"
-    owners = per_key(records, ["source", "trialno"], F.expr(f"{only_id} AS other_patientid"))
+    near = near_pairs(formless, "other_patientid", forms, "patientid")
+    near = near.join(formless, "other_patientid")
+    only_id = only_value("other_patientid").alias("other_patientid")
+    owners = per_key(records, ["source", "trialno"], only_id)
     return (
         stack([forms.join(stack([equal, near]), "patientid"), forms.join(owners, "trialno")])
         .groupBy(*forms.columns, *_RECORD)

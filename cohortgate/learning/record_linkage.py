@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.columns import only_value
 from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
 from cohortgate.operators.joins import flag_membership, latest_per_key, measured, per_key
@@ -33,7 +34,7 @@ _BORN = "coalesce(string(unix_date(dob)), '') AS born"
 
 def with_known_patno(consent: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``known_patno``, where the links give the form's trial number exactly one."""
-    only = F.expr("IF(min(patno) = max(patno), min(patno), NULL) AS known_patno")
+    only = only_value("patno").alias("known_patno")
     return consent.join(per_key(links, TRIAL_NUMBER, only), TRIAL_NUMBER, "left")
 
 

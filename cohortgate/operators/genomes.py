@@ -126,13 +126,9 @@ def count_formless_genomes(
     sequencing: DataFrame, consent: DataFrame, trials: Sequence[str]
 ) -> DataFrame:
     """Per trial, the ``n_rows`` of samples whose patient id is on none of its consent forms."""
+    samples = sequencing.selectExpr("patientid", "true AS sample")
     patients = (
-        stack(
-            [
-                sequencing.selectExpr("patientid", "1 AS sample"),
-                consent.select("patientid", "trial"),
-            ]
-        )
+        stack([samples, consent.select("patientid", "trial")])
         .groupBy("patientid")
         .agg(
             F.count("sample").alias("n_rows"),
@@ -192,17 +188,21 @@ def pair_samples(samples: DataFrame, key: str, pairs_per_task: int = PAIRS_PER_T
     germline, tumour = (half.select(key, "sample_well") for half in split_samples(samples))
     germline, tumour = germline.toDF(key, "germline"), tumour.toDF(key, "tumour")
     n_pairs = F.count_if(is_germline()).cast("double") * F.count_if(~is_germline())
-    paired = per_key(samples, key, F.ceil(n_pairs / pairs_per_task).alias("n_lots")).where(
-        "n_lots > 0"
+    n_lots = F.ceil(n_pairs / pairs_per_task).alias("n_lots")
+    paired, n_extra_lots = materialize_counted(
+        per_key(samples, key, n_lots).where("n_lots > 0"), "n_lots - 1"
     )
-    tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = germline.join(paired, key).selectExpr(
         key, "germline", "pmod(xxhash64(germline), n_lots) AS lot"
     )
     copied = tumour.join(paired, key).selectExpr(
         key, "tumour", "explode(sequence(0, n_lots - 1)) AS lot"
     )
-    pairs = dealt.repartition(tasks, key, "lot").join(copied, [key, "lot"]).drop("lot")
+    if n_extra_lots:
+        # With a fixed number of partitions, Spark cannot merge the lots again for being small.
+        tasks = int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = dealt.repartition(tasks, key, "lot").hint("merge")
+    pairs = dealt.join(copied, [key, "lot"]).drop("lot")
     return stack([pairs, drop_members(stack([germline, tumour]), paired, key, unique=True)])
 
 

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cohortgate import files
@@ -76,7 +76,7 @@ def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:
     A file's folder is named after the workbook, with a hash that keeps similar names apart.
     """
 
-    def spelled(_, place):
+    def spelled(_: Column, place: Column) -> Column:
         value = F.coalesce(F.get("fields", place), F.lit(""))
         in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.when(value.contains(sep) | value.rlike('["\r\n]'), in_quotes).otherwise(value)

@@ -7,7 +7,9 @@ and each micro-batch is reduced before it is shuffled or stored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,8 @@ Trigger = Mapping[str, Any] | None
 
 MAX_BATCH_BYTES = 64 * 2**30
 
+_setting_lock = Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that land under a folder, as a stream. A backlog is worked off in parts."""
@@ -29,6 +33,22 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) ->
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give a query started within the block this many state stores, for good.
+
+    Otherwise it gets one per shuffle partition, which for a small state may be thousands too many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _setting_lock:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def start_applying(
     stream: DataFrame,
     path: str,

@@ -12,7 +12,7 @@ from cohortgate.operators.cohort import PARTICIPANT
 from cohortgate.operators.joins import keep_members
 from cohortgate.operators.projection import mid_month, project_allowlist
 from cohortgate.sinks.store import Change, TableStore
-from cohortgate.streaming.batches import Trigger, append_unseen, start_applying
+from cohortgate.streaming.batches import Trigger, append_unseen, start_applying, state_partitions
 from cohortgate.workspace import run_together
 
 GATED_INPUT = ("visit_id", "entered_at", "trial", "patno", "timepoint", "assessdaten", "hb", "wbc")
@@ -20,6 +20,7 @@ QUALITY_INPUT = ("trial", "entered_at", "patno", "hb", "assessdaten")
 
 _VERSION = ("entered_at", "visit_id")
 _TRIAL_FOLDER = "trial_folder"
+_QUALITY_PARTITIONS = 4
 _RELEASED_FIELDS = [
     mid_month("assessdate", name) if name == "assessdaten" else name for name in GATED_INPUT
 ]
@@ -66,9 +67,12 @@ def watch_entry_quality(visits: DataFrame, path: str, trigger: Trigger = None) -
         F.expr("count_if(hb IS NULL) AS n_null_hb"),
         F.count_if(~is_month_text("assessdaten")).alias("n_bad_month"),
     )
-    return start_applying(
-        counts, path, lambda change, batch: change.replace("quality", batch), trigger, "complete"
-    )
+
+    def apply(change: Change, batch: DataFrame) -> None:
+        change.replace("quality", batch)
+
+    with state_partitions(visits.sparkSession, _QUALITY_PARTITIONS):
+        return start_applying(counts, path, apply, trigger, "complete")
 
 
 def entry_quality(spark: SparkSession, path: str) -> DataFrame:

@@ -106,3 +106,12 @@ def test_a_trial_name_need_not_be_a_valid_folder_name(spark, tmp_path):
     cohort = frame(spark, "trial string, patno long", [(trial, 1) for trial in trials])
     visits.release_visits(forms.stream, cohort, path).awaitTermination()
     assert bag(visits.streamed_release(spark, path).select("trial", "patno")) == bag(cohort)
+
+
+def test_the_quality_counts_keep_few_state_stores_in_a_wide_session(
+    spark, settings, small_dir, tmp_path
+):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    streams.stream_entry_quality(spark, small_dir, str(tmp_path))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
