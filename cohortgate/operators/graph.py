@@ -28,14 +28,14 @@ def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", *others)
 
 
-def _relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots, where they have one."""
     joined = df.join(roots.toDF(column, "_root"), column, "left")
     return joined.withColumn(column, F.coalesce("_root", column)).select(*df.columns)
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``(node, root)`` for every node of an edge, with one root per component.
+    """``(node, root)`` for every node of an edge, with one root per component. Nodes may be numbers.
 
     Each pass merges every node into whichever of itself and its neighbours hashes lowest, which
     shrinks any graph, chains included, by a constant factor (Bögeholz, Brand and Todor,
@@ -50,13 +50,13 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         ]
         lowest = F.expr(f"min(least({', '.join(drawn)})).node AS root")
         merges.append(materialize(per_key(_both_ways(edges), "node", lowest)))
-        merged = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
+        merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges, n_edges = materialize_counted(
             merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
-    roots = edges.coalesce(1).mapInArrow(graph_tasks.find_roots, "node string, root string")
+    roots = edges.coalesce(1).mapInArrow(graph_tasks.find_roots, edges.toDF("node", "root").schema)
     for earlier in reversed(merges):
-        roots = _relabel(earlier, "root", roots)
+        roots = relabel(earlier, "root", roots)
     return roots
 
 
@@ -69,7 +69,7 @@ def with_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
     anchors = per_key(edges, "a", F.max("b").alias("component"))
     anchored = materialize(edges.join(anchors, "a"))
     bridges = anchored.where("b <> component").selectExpr("component AS a", "b").distinct()
-    return materialize(_relabel(anchored, "component", connected_components(bridges, task_edges)))
+    return materialize(relabel(anchored, "component", connected_components(bridges, task_edges)))
 
 
 def _split_by_size(

@@ -14,6 +14,7 @@ from operator import itemgetter
 import pyarrow as pa
 
 Batches = Iterator[pa.RecordBatch]
+Node = str | int
 
 _BATCH_ROWS = 10_000
 
@@ -31,18 +32,21 @@ def _batches(rows: Iterable[tuple], **types: pa.DataType) -> Batches:
 
 def find_roots(edges: Batches) -> Batches:
     """From ``(a, b)`` to ``(node, root)``, with one root per component."""
-    parents: dict[str, str] = {}
+    parents: dict[Node, Node] = {}
 
-    def root(node: str) -> str:
+    def root(node: Node) -> Node:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
-    for a, b in _rows(edges):
-        low, high = sorted((root(a), root(b)))
-        parents[high] = low
-    return _batches(((node, root(node)) for node in parents), node=pa.string(), root=pa.string())
+    kind = None
+    for batch in edges:
+        kind = batch.schema.types[0]
+        for a, b in _rows([batch]):
+            low, high = sorted((root(a), root(b)))
+            parents[high] = low
+    return _batches(((node, root(node)) for node in parents), node=kind, root=kind)
 
 
 def _spread(edges: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
