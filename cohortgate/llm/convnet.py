@@ -1,8 +1,11 @@
 """A convolutional text classifier (Kim, "Convolutional neural networks for sentence classification").
 
-A word's embedding is the sum of three rows of a hashed table: two for the word, so that a collision
-changes only part of it, and one for its stem, which carries over to forms never seen. Filters of
-several widths slide over the words, and the maximum of each feeds a logistic output.
+A word's embedding is the sum of rows of a hashed table: one for the word and one for each of its
+stems, which carry over to forms never seen. Filters of several widths slide over the words, and the
+maximum of each feeds a logistic output.
+
+Under max pooling a single hash collision would condemn a long text. So each row remembers the whole
+hash that it was trained for, and reads as zero for any other.
 """
 
 from __future__ import annotations
@@ -16,32 +19,36 @@ import pyarrow.compute as pc
 
 from cohortgate.llm.arrays import Characters, offsets_of, ranges
 
-TABLE_ROWS = 2**19
+TABLE_ROWS = 2**18
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
-STEM_CHARS = 5
+STEM_CHARS = (5, 7)
+# A rarer word gets no row, as it could only serve to recognise a training text.
+MIN_TEXTS = 3
 
 _SPAN = max(WIDTHS)
 _BATCH_TEXTS = 32
 _DENSE_RATE = 0.15
-_TABLE_RATE = 0.01
+_TABLE_RATE = 0.005
 _WORD_DROPOUT = 0.1
-# Before any evidence, one table row in so many is taken to mark the positive class, so purely.
+# The prior odds that a word marks the positive class, and the share of its uses that then do.
 _CUE_ODDS, _CUE_PURITY = 1e-3, 0.95
+_LEAST_CREDIT = 0.3
+# The embedding of a word in fewer texts than this learns more slowly.
+_WELL_ATTESTED = 100
 
 
-def table_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's three table rows, as a ragged array. Row 0 pads every text, and stays zero."""
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hashes of each word and its stems, as a ragged array. Zeros pad every text."""
     characters = Characters(pc.utf8_lower(texts))
     starts, ends, offsets = characters.runs(characters.classify(np.char.isalnum))
     hash_spans = characters.span_hasher()
-    words, stems = hash_spans(starts, ends), hash_spans(starts, np.minimum(ends, starts + STEM_CHARS))
+    stems = [hash_spans(starts, np.minimum(ends, starts + size)) + size for size in STEM_CHARS]
     padded = offsets + _SPAN * np.arange(len(offsets))
-    rows = np.zeros((padded[-1], 3), np.int32)
-    hashes = np.stack([words, words >> 21, stems >> 42], axis=1) & (TABLE_ROWS - 1)
-    rows[ranges(padded[:-1], np.diff(offsets))] = np.maximum(hashes, 1)
-    return rows, padded
+    keys = np.zeros((padded[-1], 1 + len(stems)), np.uint32)
+    keys[ranges(padded[:-1], np.diff(offsets))] = np.stack([hash_spans(starts, ends), *stems], 1)
+    return keys, padded
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -54,8 +61,9 @@ def _reach() -> np.ndarray:
 
 
 class ConvNet(NamedTuple):
-    """``filters`` are indexed by place in the window, filter and dimension."""
+    """``owners`` has each table row's hash. ``filters`` go by place in the window, then filter."""
 
+    owners: np.ndarray
     table: np.ndarray
     filters: np.ndarray
     filter_bias: np.ndarray
@@ -64,11 +72,15 @@ class ConvNet(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of the positive class, from all words of each text."""
-        rows, offsets = table_rows(texts)
-        _, responses = self._convolve(rows, offsets)
+        keys, offsets = word_keys(texts)
+        _, responses = self._convolve(self._rows(keys), offsets)
         peaks = np.maximum.reduceat(responses, offsets[:-1], axis=1).T
         return _sigmoid(np.maximum(peaks + self.filter_bias, 0) @ self.output + self.output_bias)
 
+    def _rows(self, keys: np.ndarray) -> np.ndarray:
+        rows = keys % TABLE_ROWS
+        return rows * (self.owners.take(rows) == keys)
+
     def _convolve(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embeddings, and each filter's response to the window that starts at each word."""
         words = sum(self.table.take(view, axis=0) for view in rows.T)
@@ -79,17 +91,17 @@ class ConvNet(NamedTuple):
         responses[:, reaching_into_next.ravel()] = 0
         return words, responses
 
-    def gradients(
-        self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, ConvNet]:
-        """The gradient of the weighted log loss. For the table it is given at the listed rows only."""
+    def gradients(self, keys: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> ConvNet:
+        """The gradient of the log loss. For the table it is given at the rows in ``owners`` only."""
+        rows = self._rows(keys)
         words, responses = self._convolve(rows, offsets)
         places = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
         pooled = np.maximum(responses[np.arange(len(responses)), places] + self.filter_bias, 0)
-        errors = weights * (_sigmoid(pooled @ self.output + self.output_bias) - labels)
+        errors = _sigmoid(pooled @ self.output + self.output_bias) - labels
         blame = errors[:, None] * self.output * (pooled > 0)
         seen = places + np.arange(_SPAN)[:, None, None]
-        return rows[seen], ConvNet(
+        return ConvNet(
+            owners=rows[seen],
             table=(blame[:, :, None] * self.filters[:, None])[..., None, :],
             filters=np.einsum("tf,ptfd->pfd", blame, words[seen]) * _reach(),
             filter_bias=blame.sum(axis=0),
@@ -98,18 +110,36 @@ class ConvNet(NamedTuple):
         )
 
 
-def _cue_evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Per table row, the posterior probability that it marks the positive class."""
-    counts = np.zeros((2, TABLE_ROWS))
-    for rows, label in zip(texts, labels):
-        counts[label, rows.ravel()] += 1
-    usual = (counts.sum(axis=1) + 1) / (counts.sum() + 2)
-    marked = (1 - _CUE_PURITY) * usual + [0, _CUE_PURITY]
-    return _sigmoid(np.log(marked / usual) @ counts + np.log(_CUE_ODDS))
+def _cues(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each hash, the number of texts with it, and from 0 to 1 how surely it marks the positive class."""
+    distinct = [np.unique(keys) for keys in texts]
+    keys, n_texts = np.unique(np.concatenate(distinct), return_counts=True)
+    positives = [np.searchsorted(keys, own) for own, label in zip(distinct, labels) if label]
+    n_positive = np.bincount(np.concatenate(positives), minlength=len(keys))
+    in_favour = np.log(1 - _CUE_PURITY + _CUE_PURITY * n_texts.sum() / n_positive.sum())
+    against = (n_texts - n_positive) * np.log(1 - _CUE_PURITY)
+    strength, credit = np.maximum(n_positive * in_favour + against, 1e-9), np.zeros(len(keys))
+    # A text that a much stronger cue explains says little about its other words.
+    for own in positives:
+        credit[own] += np.maximum(strength[own] / strength[own].max(), _LEAST_CREDIT)
+    is_cue = _sigmoid(np.log(_CUE_ODDS) + credit * in_favour + against)
+    return keys, n_texts, is_cue * (n_positive / (n_texts + 1)) ** 2
+
+
+def _seed_table(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Give each row to its likeliest cue, or else its commonest hash; say how far each may learn."""
+    keys, n_texts, evidence = _cues(texts, labels)
+    claims = np.lexsort((-n_texts, -evidence.round(2)))
+    claims = claims[(n_texts[claims] >= MIN_TEXTS) & (keys[claims] % TABLE_ROWS > 0)]
+    rows, firsts = np.unique(keys[claims] % TABLE_ROWS, return_index=True)
+    winners, freedom = claims[firsts], np.zeros((TABLE_ROWS, 1), np.float32)
+    net.owners[rows], net.table[rows, 0] = keys[winners], evidence[winners]
+    freedom[rows, 0] = np.minimum(n_texts[winners] / _WELL_ATTESTED, 1) ** 2
+    return freedom
 
 
 def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int = 0) -> ConvNet:
-    """Fit to texts given as their :func:`table_rows`, with both classes weighing the same.
+    """Fit to texts given as their :func:`word_keys`, drawing both classes equally often.
 
     Max pooling teaches only the words that already win, and from a random start those are rarely
     the few that matter. So one dimension starts as the evidence of the word counts. Without
@@ -118,6 +148,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
     random, n_filters = np.random.default_rng(seed), len(WIDTHS) * FILTERS_PER_WIDTH
     sizes = np.bincount(labels, minlength=2)
     net = ConvNet(
+        owners=np.zeros(TABLE_ROWS, np.uint32),
         table=np.zeros((TABLE_ROWS, DIMENSIONS), np.float32),
         filters=(random.normal(0, 0.3, (_SPAN, n_filters, DIMENSIONS)) * _reach()).astype(np.float32),
         filter_bias=np.zeros(n_filters, np.float32),
@@ -126,19 +157,21 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
     )
     if not sizes.all():
         return net
-    net.table[1:, 0] = _cue_evidence(texts, labels)[1:]
+    freedom = _seed_table(net, texts, labels)
+    net.table[:, 1:] = freedom * random.normal(0, 0.02, (TABLE_ROWS, DIMENSIONS - 1))
     net.filters[0, :, 0] += 1
-    net.output[:] = 0.1
-    squares = [np.full_like(part, 1e-4) for part in net[1:]]
+    net.output[:], net.output_bias[:] = 0.1, -2
+    squares = [np.full_like(part, 1e-4) for part in net[2:]]
     chances = 0.5 / sizes[labels]
     for batch in random.choice(len(texts), (steps, _BATCH_TEXTS), p=chances):
-        rows = np.concatenate([texts[text] for text in batch])
-        rows[random.random(len(rows)) < _WORD_DROPOUT] = 0
+        keys = np.concatenate([texts[text] for text in batch])
+        keys[random.random(len(keys)) < _WORD_DROPOUT] = 0
         offsets = offsets_of([len(texts[text]) for text in batch])
-        touched, slope = net.gradients(rows, offsets, labels[batch], np.ones(len(batch)))
-        np.subtract.at(net.table, touched, (_TABLE_RATE * slope.table).astype(np.float32))
+        slope = net.gradients(keys, offsets, labels[batch])
+        np.subtract.at(net.table, slope.owners, (_TABLE_RATE * freedom[slope.owners] * slope.table).astype(np.float32))
         net.table[0] = 0
-        for part, gradient, total in zip(net[1:], slope[1:], squares):
+        for part, gradient, total in zip(net[2:], slope[2:], squares):
             total += gradient**2
             part -= _DENSE_RATE * gradient / np.sqrt(total)
+    net.output_bias[:] += np.log(sizes[1] / sizes[0])
     return net

@@ -22,6 +22,7 @@ MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_CHARS = 1000
 
 _LOT_BYTES = 2**20
+_MOST_NAME_WORDS = 6
 
 
 def _digits(text: str) -> list[int]:
@@ -52,10 +53,12 @@ _PATTERNS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
 }
 # The tagger sees only shapes, so its spans of these kinds must also pass a test of their content.
 _TAGGED_TESTS: dict[str, Callable[[str], bool]] = {
-    "email": lambda text: bool(re.search(r"@|\bat\b.*(\.|\bdot\b)", text, re.IGNORECASE)),
+    "email": lambda text: bool(re.search(r"\w\.\w|\bdot\b", text, re.IGNORECASE)),
     "ip": _is_ip,
     "card": _is_card,
     "phone": lambda text: 9 <= len(_digits(text)) <= 15,
+    "name": lambda text: len(text.split()) <= _MOST_NAME_WORDS,
+    "address": lambda text: bool(_digits(text)),
 }
 
 

@@ -44,7 +44,9 @@ _LOOKALIKES = (
     "version #.; version #.#.#; CC BY-NC #.0.; 20##-##-##; on ##/##/20##; ##:##:##; $###.##; %; ####;"
     " ######; #,###,###; pages ###-###; (19##); 19##-20##; ISBN 978-#-###-#####-#; order #########;"
     " *; id=*; key = \"*\"; ^ ^; the ^ ^ ^; ^ ^ License, Version #.0; % ~; % ^; at ~ ~; ~.com; ~/~;"
-    " ~-~; [~]; (~); ~: ^; Copyright (c) 20## ^ ^.; ~ | ~ | ^ |; ~!! ~!!; ~...; ~&&& ~$$$; is ^; by ^"
+    " ~-~; [~]; (~); ~: ^; Copyright (c) 20## ^ ^.; ~ | ~ | ^ |; ~!! ~!!; ~...; ~&&& ~$$$; is ^; by ^;"
+    " ~ 19##-##-##; of 20##-##-##; on 20##-##-##; ^: 20##-##-##; ##/##/19##; am ##.##.20##; # March 20##;"
+    " ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^; ~ at. ~ at. ~."
 )
 _COMMON_WORDS = (
     "the of and to in a is was at on by for with from it my name street road call number dot born"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortgate.llm.arrays import Batches, text_lots
-from cohortgate.llm.convnet import ConvNet, table_rows, train
+from cohortgate.llm.convnet import ConvNet, word_keys, train
 from cohortgate.llm.execution import ids_and_texts, per_worker, text_function
 from cohortgate.operators.joins import measured, per_key
 from cohortgate.workspace import materialize
@@ -54,18 +54,15 @@ def _fit_network(examples: DataFrame, steps: int) -> ConvNet:
         for batch in batches:
             labels += batch["toxic"].to_pylist()
             for lot in text_lots(batch["text"]):
-                rows, offsets = table_rows(batch["text"][lot])
-                texts += np.split(rows, offsets[1:-1])
+                keys, offsets = word_keys(batch["text"][lot])
+                texts += np.split(keys, offsets[1:-1])
         net = train(texts, np.array(labels, np.int64), steps)
-        yield pa.record_batch(
-            {"shape": [part.shape for part in net], "values": [part.tobytes() for part in net]}
-        )
+        yield pa.record_batch({"part": [part.tobytes() for part in net]})
 
-    ordered = examples.repartition(1).sortWithinPartitions("doc_id")
-    parts = ordered.mapInArrow(fit, "shape array<long>, values binary").collect()
-    if not parts:
-        return train([], np.zeros(0, np.int64), steps)
-    return ConvNet(*(np.frombuffer(values, np.float32).reshape(shape) for shape, values in parts))
+    blank = train([], np.zeros(0, np.int64), steps)
+    rows = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "part binary").collect()
+    parts = [np.frombuffer(row.part, like.dtype).reshape(like.shape) for row, like in zip(rows, blank)]
+    return ConvNet(*parts) if parts else blank
 
 
 def _score(spark: SparkSession, net: ConvNet) -> Column:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortgate.llm.convnet import table_rows, train
+from cohortgate.llm.convnet import train, word_keys
 from cohortgate.llm.toxicity import ToxicityFilter, calibrate
 from tests.llm.corpora import documents, odd_rows, prose, words
 
@@ -70,6 +70,6 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
 
 def test_wider_filters_learn_a_phrase_of_harmless_words():
     texts = [f"{prose(8, n)} {'get lost' if n % 2 else 'lost get'} {prose(8, -n)}" for n in range(400)]
-    rows, offsets = table_rows(pa.array(texts[:300]))
+    rows, offsets = word_keys(pa.array(texts[:300]))
     net = train(np.split(rows, offsets[1:-1]), np.arange(300) % 2, steps=400)
     assert ((net.score(pa.array(texts[300:])) >= 0.5) == np.arange(100) % 2).mean() > 0.95
