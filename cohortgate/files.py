@@ -63,6 +63,19 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has created, under a name of its own choosing."""
+    system, located = _resolve(spark, path)
+    if not system.delete(located, True) and system.exists(located):
+        raise OSError(f"could not remove {path}")
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without scheme, host or final slash."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toUri().getPath().rstrip("/")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those starting ``_`` or ``.``; none if it is absent."""
     system, located = _resolve(spark, folder)

@@ -8,26 +8,36 @@ from __future__ import annotations
 from collections.abc import Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.columns import quoted
 from cohortgate.operators import consent, genomes
 from cohortgate.operators.joins import drop_members, latest_per_key
-from cohortgate.sinks.store import TableStore
+from cohortgate.sinks.store import Change, TableStore
 from cohortgate.sources.forms import form_tables, records_to_store, rejected_records
 from cohortgate.workspace import run_each, run_together
 
 FORM_TABLE_PREFIX = "form-"
 
+_VISIT_VERSION = ["visit_id", "entered_at"]
+
 
 class Instalment(NamedTuple):
-    """The rows of one calendar year. Its name changes if the year gains rows."""
+    """The ``rows`` that meet the SQL condition ``period``. Any change to them changes the name."""
 
-    year: int
     name: str
+    period: str
     rows: DataFrame
 
 
+def _content_digest(df: DataFrame) -> Column:
+    """An aggregate that identifies rows by all their values and repeats, but not their order."""
+    # A hash skips nulls, so by itself it could not tell which of two columns holds a value.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, df.columns))
+    return F.expr(f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(28))))")
+
+
 def yearly_instalments(
     df: DataFrame, column: str, merged: Collection[str] = ()
 ) -> list[Instalment]:
@@ -36,10 +46,10 @@ def yearly_instalments(
     Each is a range filter, so it skips the Parquet row groups of other years.
     """
     instalments = []
-    for year, n_rows in sorted(df.groupBy(F.year(column)).count().collect()):
+    for year, digest in sorted(df.groupBy(F.year(column)).agg(_content_digest(df)).collect()):
         start, end = (f"make_timestamp_ntz({bound}, 1, 1, 0, 0, 0)" for bound in (year, year + 1))
-        rows = df.where(f"{column} >= {start} AND {column} < {end}")
-        instalments.append(Instalment(year, f"{year}:{n_rows}", rows))
+        period = f"{column} >= {start} AND {column} < {end}"
+        instalments.append(Instalment(f"{year}:{digest}", period, df.where(period)))
     return [instalment for instalment in instalments if instalment.name not in merged]
 
 
@@ -66,8 +76,7 @@ def apply_delivery_report(store: TableStore, manifest: DataFrame, report: DataFr
     Lines with a null key or an unknown well go to the table ``set_aside``.
     """
     _seed(store, "sequencing", manifest)
-    n_lines, checksum = report.selectExpr("count(*)", "bit_xor(xxhash64(*))").first()
-    batch = f"report:{n_lines}:{checksum}"
+    batch = f"report:{report.agg(_content_digest(report)).first()[0]}"
     if batch not in store.batches:
         stored = store.read("sequencing").select(*genomes.MANIFEST_FIELDS)
         with store.change(batch) as change:
@@ -92,23 +101,22 @@ def _current_visits(rows: DataFrame) -> DataFrame:
 def merge_visit_instalment(
     store: TableStore, instalment: Instalment, compact: bool = False
 ) -> None:
-    """Merge one year of entries, unless it is merged already.
-
-    Versions are counted by adding up years, so a merged year must not come back with other rows.
-    """
+    """Merge the versions of one year that the store lacks, so a year may come back with more."""
     if instalment.name in store.batches:
         return
-    if any(batch.startswith(f"{instalment.year}:") for batch in store.batches):
-        raise ValueError(f"{instalment.year} was merged into {store.path} with other rows")
-    versions = instalment.rows.distinct().selectExpr(
-        "*", "entered_at AS first_entered_at", "1L AS n_versions"
-    )
+    unseen = instalment.rows.distinct()
+    if "versions" in store.table_names:
+        known = store.read("versions").where(instalment.period)
+        unseen = drop_members(unseen, known, _VISIT_VERSION, unique=True)
     with store.change(instalment.name) as change:
+        versions = change.append("versions", unseen).selectExpr(
+            "*", "entered_at AS first_entered_at", "1L AS n_versions"
+        )
         change.merge("visits", versions, _current_visits, compact)
 
 
 def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
-    """Merge the years not merged yet; return each form's latest version and number of versions."""
+    """Merge new and changed years; return each form's latest version and number of versions."""
     pending = yearly_instalments(visits, "entered_at", store.batches)
     for instalment in pending:
         merge_visit_instalment(store, instalment, compact=instalment is pending[-1])
@@ -116,6 +124,15 @@ def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
     return store.read_merged("visits", _current_visits, schema)
 
 
+def store_forms(change: Change, received: DataFrame) -> DataFrame:
+    """Append form files to ``records``, ``quarantine`` and their forms; return the records."""
+    records = change.append("records", records_to_store(received))
+    tables = {FORM_TABLE_PREFIX + name: df for name, df in form_tables(records).items()}
+    tables["quarantine"] = rejected_records(records)
+    run_each(change.store.spark, lambda name: change.append(name, tables[name]), tables)
+    return records
+
+
 def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:
     """Load the form files that the store has not seen, and return all its records.
 
@@ -127,9 +144,9 @@ def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:
         if received.isEmpty():
             return store.read("records")
     with store.change(f"load-{store.version + 1}") as change:
-        records = change.append("records", records_to_store(received))
-        tables = {FORM_TABLE_PREFIX + name: df for name, df in form_tables(records).items()}
-        tables["quarantine"] = rejected_records(records)
-        tables["loaded_files"] = received.select("file_path")
-        run_each(store.spark, lambda name: change.append(name, tables[name]), tables)
+        run_together(
+            store.spark,
+            lambda: store_forms(change, received),
+            lambda: change.append("loaded_files", received.select("file_path")),
+        )
     return store.read("records")

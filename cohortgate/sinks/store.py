@@ -2,7 +2,7 @@
 
 A batch writes only new folders and then one small version file, which lists the folders that make
 up each table. Readers follow the newest version file, so a run that stops leaves the last complete
-version readable. Nothing is deleted. A store has one writer at a time.
+version readable. A store has one writer at a time, which never deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ class TableStore:
         self.spark = spark
         self.path = path
         self.version = files.count_numbered(spark, f"{path}/versions")
+        self.own_folders: set[str] = set()
         self._state = {"batches": [], "tables": {}}
         if self.version:
             self._state = files.read_json(spark, f"{path}/versions/{self.version}")
@@ -77,14 +78,24 @@ class TableStore:
             if part not in table["parts"]
         ]
 
+    def remove_own_superseded(self) -> list[str]:
+        """Delete the superseded folders that this writer made, and list those that remain."""
+        for folder in self.own_folders.intersection(self.superseded_folders()):
+            files.remove_folder(self.spark, folder)
+        return self.superseded_folders()
+
     @contextmanager
-    def change(self, batch: str) -> Iterator[Change]:
-        """Collect the writes of one batch. They become visible together if the block succeeds."""
+    def change(self, batch: str, forget: str | None = None) -> Iterator[Change]:
+        """Collect the writes of one batch. They become visible together if the block succeeds.
+
+        ``forget`` names an earlier batch that cannot come again, and so need not stay listed.
+        """
         if batch in self.batches:
             raise ValueError(f"batch {batch} is already applied to {self.path}")
         change = Change(self, deepcopy(self._state["tables"]))
         yield change
-        state = {"batches": [*self.batches, batch], "tables": change.tables}
+        batches = [name for name in (*self.batches, batch) if name != forget]
+        state = {"batches": batches, "tables": change.tables}
         files.write_json(self.spark, f"{self.path}/versions/{self.version + 1}", state)
         self.version, self._state = self.version + 1, state
 
@@ -99,7 +110,9 @@ class Change:
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Add rows to a table and return them as stored. A new column is null in older rows."""
         part = f"{_PART}={files.unique_name(f'v{self.store.version + 1}')}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store.table_folder(name)}/{part}")
+        folder = f"{self.store.table_folder(name)}/{part}"
+        rows.write.partitionBy(*partition_by).parquet(folder)
+        self.store.own_folders.add(folder)
         table = self.tables.setdefault(name, {"parts": [], "schema": StructType().jsonValue()})
         known = {field["name"].lower() for field in table["schema"]["fields"]}
         table["schema"]["fields"] += [

@@ -1,12 +1,10 @@
 from datetime import datetime
 
-import pytest
-
 from cohortgate.operators import genomes
 from cohortgate.plans import upserts
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.tables import TrialTables
-from tests.support import YES, bag, file_states, frame
+from tests.support import NO, YES, bag, file_states, frame
 
 
 def test_a_late_older_edit_never_revives_a_deleted_form(spark, tmp_path):
@@ -47,9 +45,36 @@ def test_instalments_merge_in_any_order_and_a_restart_does_the_rest(spark, tmp_p
         assert bag(upserts.apply_visit_instalments(store, visits)) == bag(
             [(1, last, None, first, 2)]
         )
-        assert store.batches == ["2019:1", "2018:2"]
-    with pytest.raises(ValueError, match="with other rows"):
-        upserts.apply_visit_instalments(store, visits.union(frame(spark, schema, [(2, last, 1.0)])))
+        assert [batch[:4] for batch in store.batches] == ["2019", "2018"]
+
+    later = datetime(2019, 5, 1)
+    grown = visits.union(frame(spark, schema, [(1, later, 7.0), (2, last, 1.0)]))
+    for _ in range(2):
+        assert bag(upserts.apply_visit_instalments(store, grown)) == bag(
+            [(1, later, 7.0, first, 3), (2, last, 1.0, last, 1)]
+        )
+    same_size = frame(spark, schema, [(3, last, 2.0)])
+    assert upserts.apply_visit_instalments(store, same_size).count() == 3
+
+
+def test_a_withdrawal_is_merged_although_its_batch_has_the_size_of_an_earlier_one(spark, tmp_path):
+    def edit(update_id, flags):
+        times = dict.fromkeys(["changed_at", "arrived_at"], datetime(2019, update_id, 1))
+        row = {"update_id": update_id, "consent_id": 1, "deleted": False, **times, **flags}
+        return frame(spark, "consent_updates", [row])
+
+    store, manifest = TableStore(spark, str(tmp_path)), frame(spark, "consent_manifest", [(1,)])
+    assert upserts.apply_consent_edits(store, manifest, edit(1, YES)).first().valid_consent
+    assert not upserts.apply_consent_edits(store, manifest, edit(2, NO)).first().valid_consent
+
+
+def test_instalments_differ_if_a_value_moves_to_a_null_column(spark):
+    schema, day = "at timestamp_ntz, a boolean, b boolean", datetime(2019, 1, 1)
+    [one], [other] = (
+        upserts.yearly_instalments(frame(spark, schema, [row]), "at")
+        for row in [(day, True, None), (day, None, True)]
+    )
+    assert one.name != other.name
 
 
 def test_merging_a_report_again_changes_no_detail(spark, awkward_dir, tmp_path):
