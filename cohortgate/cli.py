@@ -14,13 +14,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cohortgate import jobs
+from cohortgate.plans.amendments import PurgeUnfinishedWarning
 from cohortgate.plans.release import ReleaseRefusedWarning
 from cohortgate.session import build_session
 
-REFUSED = 3
+REFUSED, UNFINISHED = 3, 4
+_STATUSES = {ReleaseRefusedWarning: REFUSED, PurgeUnfinishedWarning: UNFINISHED}
 
 # How the optional parameters of jobs are read, by their type. All others are text.
 _OPTION_TYPES = {
+    "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
     "date": {"type": date.fromisoformat},
     "Collection[str]": {"nargs": "*"},
@@ -59,11 +62,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a job. The exit status is ``REFUSED`` if a key check stopped any of its releases."""
+    """Run a job. The exit status tells of a ``REFUSED`` release or an ``UNFINISHED`` purge."""
     arguments = vars(_parser().parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     with warnings.catch_warnings(record=True) as raised:
-        warnings.simplefilter("always", ReleaseRefusedWarning)
+        for category in _STATUSES:
+            warnings.simplefilter("always", category)
         result = job(build_session(), **arguments)
     if result_path:
         result.write.parquet(result_path)
@@ -71,4 +75,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.show()
     for warning in raised:
         print(warning.message, file=sys.stderr)
-    return REFUSED if any(each.category is ReleaseRefusedWarning for each in raised) else 0
+    return max((_STATUSES.get(each.category, 0) for each in raised), default=0)

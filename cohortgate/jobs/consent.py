@@ -1,12 +1,14 @@
-"""Audits of the consent forms and of their edits."""
+"""Auditing and completing the consent forms."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortgate.operators import consent
-from cohortgate.plans.programme import by_study, linked_consent
+from cohortgate.operators import completion, consent
+from cohortgate.plans.programme import PLACEHOLDER_NUMBERS, by_study, linked_consent
+from cohortgate.sinks.snapshots import snapshot_set
 from cohortgate.sources.tables import TrialTables
+from cohortgate.workspace import materialize, output_folder
 
 
 def consent_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,21 @@ def consent_at_entry(spark: SparkSession, data_dir: str) -> DataFrame:
         by_study(data["consent_updates"]),
         data["trial_links"],
     )
+
+
+def complete_consent_from_biobank(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Fill in missing patient ids and trial numbers from the biobank, and give each form's outcome.
+
+    Stores the completed table, the origin of each filled identifier, and the ambiguous forms.
+    """
+    forms, biobank = TrialTables(spark, data_dir).pick("consent_manifest", "biobank_manifest").values()
+    completed = materialize(completion.complete_identifiers(forms, biobank, PLACEHOLDER_NUMBERS))
+    tables = {
+        "consent_manifest": completed.drop("outcome"),
+        "filled_identifiers": completion.filled_identifiers(completed, biobank),
+        "ambiguous_forms": completed.where("outcome = 'ambiguous'").drop("outcome"),
+    }
+    snapshot_set(spark, tables, f"{output_folder(spark, output, 'completed_consent')}/snapshot")
+    return completed.select("consent_id", "trial", "patientid", "trialno", "outcome")

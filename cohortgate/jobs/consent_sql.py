@@ -60,3 +60,24 @@ SELECT trial, patno, count(*) AS n_rows, count(*) FILTER (covered) AS n_covered,
        min(entered_at) FILTER (NOT covered) AS first_uncovered_at
 FROM judged GROUP BY trial, patno
 """
+
+COMPLETE_CONSENT_FROM_BIOBANK = """
+WITH pairings AS (
+    SELECT DISTINCT patientid, trialno FROM biobank_manifest
+    WHERE patientid IS NOT NULL AND trialno <> '000-0000'
+), sole AS (
+    FROM pairings
+    QUALIFY count(*) OVER (PARTITION BY patientid) = 1 AND count(*) OVER (PARTITION BY trialno) = 1
+)
+SELECT consent_id, trial, coalesce(c.patientid, n.patientid) AS patientid,
+       coalesce(c.trialno, p.trialno) AS trialno,
+       CASE WHEN c.patientid IS NOT NULL AND c.trialno IS NOT NULL THEN 'complete'
+            WHEN c.patientid IS NULL AND c.trialno IS NULL THEN 'no_identifier'
+            WHEN n.patientid IS NOT NULL THEN 'patientid_filled'
+            WHEN p.trialno IS NOT NULL THEN 'trialno_filled'
+            WHEN c.patientid IN (SELECT patientid FROM pairings)
+              OR c.trialno IN (SELECT trialno FROM pairings) THEN 'ambiguous'
+            ELSE 'no_pairing' END AS outcome
+FROM consent_manifest c
+LEFT JOIN sole p ON p.patientid = c.patientid LEFT JOIN sole n ON n.trialno = c.trialno
+"""

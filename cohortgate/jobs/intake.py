@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortgate.operators import shapes
 from cohortgate.operators.genomes import join_deliveries
 from cohortgate.operators.profiling import value_profile
+from cohortgate.plans.intake import take_in
 from cohortgate.plans.programme import BIOBANK_ANNOTATION, POLICY_FOLDER
 from cohortgate.plans.upserts import load_form_files
 from cohortgate.sinks.snapshots import snapshot_set
@@ -27,6 +28,12 @@ def _stored(loaded: workbooks.Loaded, output: str | None, name: str) -> DataFram
     return snapshot_set(spark, tables, f"{output_folder(spark, output, name)}/snapshot")[name]
 
 
+def intake_inbox_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load the new files of an inbox folder, given in place of the tables, and give the register."""
+    store = TableStore(spark, output_folder(spark, output, "intake"))
+    return take_in(store, data_dir, BIOBANK_ANNOTATION).drop("problem")
+
+
 def build_sequencing_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortgate import files
 from cohortgate.learning import match_probability, record_linkage, text_risk, tumour_content
 from cohortgate.learning.holdout import is_held_out
-from cohortgate.plans.programme import linked_consent
+from cohortgate.plans.programme import PLACEHOLDER_NUMBERS, linked_consent
 from cohortgate.sinks.snapshots import snapshot_set
 from cohortgate.sources.tables import TrialTables
 from cohortgate.workspace import materialize, output_folder
@@ -72,11 +72,13 @@ def learn_record_linkage(
         )
     )
     known = forms.where("known_patno IS NOT NULL AND NOT held_out")
-    slips = record_linkage.learn_date_slips(known, people)
+    slips = materialize(record_linkage.learn_date_slips(known, people))
     candidates = materialize(record_linkage.find_candidates(forms, people, slips))
-    learned = {"hit_rates": record_linkage.learn_hit_rates(candidates, known, people)}
+    learned = {
+        "date_slips": slips,
+        "hit_rates": record_linkage.learn_hit_rates(candidates, known, people),
+    }
     rates = snapshot_set(spark, learned, f"{folder}/model")["hit_rates"]
-    files.write_json(spark, f"{folder}/model.json", {"date_slips": slips})
     predicted = materialize(
         forms.select("consent_id", "known_patno", "held_out").join(
             record_linkage.best_candidates(candidates, rates), "consent_id", "left"
@@ -92,8 +94,10 @@ def learn_linkage_without_labels(
     """Give the chance that a consent form and a partly disagreeing record are one person."""
     data, folder = TrialTables(spark, data_dir), output_folder(spark, output, "match_probability")
     sources = data.pick("biobank_manifest", "sequencing_manifest")
-    compared = materialize(match_probability.compare_records(data["consent_manifest"], sources))
-    model = match_probability.learn_match_model(compared)
+    forms = data["consent_manifest"]
+    compared = materialize(match_probability.compare_records(forms, sources, PLACEHOLDER_NUMBERS))
+    n_pairs = match_probability.count_possible_pairs(forms, sources)
+    model = match_probability.learn_match_model(compared, n_pairs)
     files.write_json(spark, f"{folder}/model.json", asdict(model))
     disagreeing = compared.where(
         "patientid IS DISTINCT FROM other_patientid OR trialno_agreement = 'different'"

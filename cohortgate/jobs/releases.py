@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import present
-from cohortgate.operators.cohort import PARTICIPANT
+from cohortgate.operators.cohort import PARTICIPANT, filter_trial
 from cohortgate.operators.consent import current_consent
 from cohortgate.operators.joins import keep_members, per_key
 from cohortgate.operators.tablesets import TableSet, literal_rows, stack, stack_named
 from cohortgate.operators.visits import diff_releases, latest_visits
-from cohortgate.plans import amendments, programme
+from cohortgate.plans import amendments, joint_cohort, programme
 from cohortgate.plans.catalog import CATALOG
 from cohortgate.plans.programme import ALDER, BIRCH, FERN, linked_cohort
 from cohortgate.plans.refresh import refresh_programme
-from cohortgate.plans.release import Release, release_extract_folder, release_study, written_sizes
+from cohortgate.plans.release import Release, release_study, with_extract_folder, written_sizes
 from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, LinkedStudy, Study
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.forms import NAMELESS_FORMS
@@ -131,11 +131,7 @@ def release_partial_keys(
     spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
 ) -> DataFrame:
     """Release Cedar straight from its received files, and count the rows per trial number."""
-    study = programme.CEDAR
-    tables = _release(study, TrialTables(spark, data_dir), output, release_date).tables
-    tables = {
-        name: df.drop("trialno") if name in study.keyless else df for name, df in tables.items()
-    }
+    tables = _release(programme.CEDAR, TrialTables(spark, data_dir), output, release_date).tables
     received_names = {table: form for form, table in NAMELESS_FORMS.items()}
     return _rows_per_key(tables, trialno="string").replace(received_names, subset="table_name")
 
@@ -171,10 +167,38 @@ def release_from_extract_folder(
     release_date: date | None = None,
     folder: str = f"{programme.POLICY_FOLDER}/extracts",
 ) -> DataFrame:
-    """Release Alder through a folder of query files, and give the size of each written table."""
-    data, output = TrialTables(spark, data_dir), output_folder(spark, output, "releases")
-    release = release_extract_folder(ALDER, data, folder, output, release_date)
-    return written_sizes(spark, release.receipts)
+    """Release Alder through a folder of query files, and give each table's size and outcome."""
+    study, data = with_extract_folder(ALDER, TrialTables(spark, data_dir), folder)
+    return _table_outcomes(study, data, _release(study, data, output, release_date))
+
+
+def release_sequenced_cohort(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release_date: date | None = None,
+    require_sequenced: bool = True,
+) -> DataFrame:
+    """Release the sequenced participants of all studies together, and count each one's rows."""
+    tables = joint_cohort.release_joint_cohort(
+        programme.STUDIES,
+        TrialTables(spark, data_dir),
+        {name: programme.EXTRACTS[name] for name in programme.LINKED_FORMS},
+        output_folder(spark, output, "joint_release"),
+        release_date or date.today(),
+        require_sequenced,
+    ).tables
+    member, listing = joint_cohort.MEMBER, joint_cohort.COHORT
+    rows = {name: df if name == listing else df.select(*member) for name, df in tables.items()}
+    return (
+        stack_named(rows)
+        .groupBy(*member)
+        .agg(
+            F.min("trialno").alias("trialno"),
+            F.count_if(~F.col("table_name").isin(listing, GENOMES)).alias("n_form_rows"),
+            F.count_if(F.col("table_name") == GENOMES).alias("n_genome_rows"),
+        )
+    )
 
 
 def release_appending(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -211,6 +235,45 @@ def withdrawal_purge(spark: SparkSession, data_dir: str, output: str | None = No
     return removed.select(*PARTICIPANT, *(f"n_{name}" for name in programme.LINKED_FORMS))
 
 
+def publish_amended_release(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release_date: date | None = None,
+    stored: str | None = None,
+) -> DataFrame:
+    """Amend the stored release to current consent, publish it as text, and summarise that text.
+
+    If ``stored`` holds no release yet, one is stored first, under the unedited consent manifest.
+    """
+    data, markers = TrialTables(spark, data_dir), {LINKS: "v5_addition"}
+    store = TableStore(spark, output_folder(spark, stored, "release"))
+    tables = {name: programme.EXTRACTS[name].of(data) for name in programme.LINKED_FORMS}
+    tables[LINKS] = data[LINKS]
+    trials = [study.name for study in programme.LINKED_STUDIES]
+    if not store.version:
+        amendments.append_newcomers(store, tables, filter_trial(linked_cohort(data), trials), markers)
+    paths = amendments.publish_amended(
+        store,
+        tables,
+        filter_trial(_current_cohort(data), trials),
+        programme.LINKED_STUDIES,
+        output_folder(spark, output, "releases"),
+        release_date or date.today(),
+        markers,
+    )
+    return (
+        stack(stack_named(scan_release(spark, f"{path}/tables")) for path in paths.values())
+        .groupBy("trial", "table_name", F.expr("bigint(patno) AS patno"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.expr("max(v5_addition = 'TRUE') AS v5_addition"),
+            F.expr("max(date(coalesce(assessdate, deaddate))) AS last_date"),
+        )
+        .withColumn("v5_addition", F.max("v5_addition").over(Window.partitionBy(*PARTICIPANT)))
+    )
+
+
 def release_diff(
     spark: SparkSession, data_dir: str, previous_cutoff: date = date(2018, 1, 1)
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The results of :mod:`cohortgate.jobs.releases`, as DuckDB SQL."""
 
+from cohortgate.jobs.linkage_sql import HARVEST_IDENTIFIERS
 from cohortgate.jobs.shared_sql import (
     BIRTH_YEAR,
     CURRENT_CONSENT,
@@ -9,9 +10,11 @@ from cohortgate.jobs.shared_sql import (
     POPLAR_ROSTER,
     ROWAN_ROSTER,
     cohort,
+    mid_month,
     roster,
     through_roster,
 )
+from cohortgate.plans.catalog import CATALOG
 
 
 def _linked_study(trial: str, tables: tuple[str, ...]) -> str:
@@ -50,13 +53,13 @@ FROM released GROUP BY table_name, patno
 
 RELEASE_FROM_EXTRACT_FOLDER = f"""
 WITH {_linked_study("Alder", _TABLES)},
-extracts(name, table_name, ncols) AS (
-    VALUES ('rand', 'randomisations', 5), ('death', 'deaths', 8), ('trialno', 'trial_links', 3),
-           ('genomes', 'genomes', 13)
+extracts(name, table_name) AS (
+    VALUES ('rand', 'randomisations'), ('death', 'deaths'), ('trialno', 'trial_links'),
+           ('genomes', 'genomes')
 )
-SELECT name AS table_name, count(patno) AS nrows, ncols
-FROM extracts LEFT JOIN released USING (table_name)
-WHERE (FROM verdict) GROUP BY name, ncols
+SELECT name AS table_name, count(patno) AS n_rows, count(DISTINCT patno) AS n_participants,
+       IF((FROM verdict), 'written', 'refused') AS outcome
+FROM extracts LEFT JOIN released USING (table_name) GROUP BY name
 """
 
 RELEASE_WITH_EXCLUDED_EXTRACTS = f"""
@@ -78,42 +81,80 @@ WHERE s.patientid IN (SELECT patientid FROM consent WHERE eligible)
 """
 
 
-def _catalog(trial: str, tables: tuple[str, ...], slices: dict[str, str], genomes: str) -> str:
-    """The sizes of a study's whole tables and of the named slices of them."""
-    sizes = " UNION ALL ".join(
-        f"""SELECT '{name}' AS table_name, count(*) AS n_rows
-        FROM (FROM {rows}) SEMI JOIN members USING (trial, patno)"""
-        for name, rows in slices.items()
+# The consent forms, links and members that remain once doubtful keys have been withheld.
+SETTLED_COHORT = f"""{FORMS},
+consent AS (
+    FROM forms f WHERE NOT f.eligible OR NOT EXISTS (
+        FROM forms o
+        WHERE o.eligible AND o.study = f.study
+          AND (o.trialno = f.trialno OR o.patientid = f.patientid)
+          AND (o.trialno <> f.trialno OR o.patientid <> f.patientid
+               OR ((o.trialno || o.patientid) IS NULL, o.consent_id)
+                < ((f.trialno || f.patientid) IS NULL, f.consent_id))
     )
-    return f"""(
-        WITH {_linked_study(trial, tables)}
-        SELECT '{trial}' AS trial, *, IF((FROM verdict), 'written', 'refused') AS outcome
-        FROM ({sizes} UNION ALL SELECT 'genomes', count(*) FROM ({genomes}))
-    )"""
-
-
-def _by_timepoint(form: str, timepoints: str) -> dict[str, str]:
-    return {f"{form}_{each}": f"visits WHERE timepoint = '{each}'" for each in timepoints.split()}
-
-
-_FORMS = ("randomisations", "visits", "deaths")
-_BIRCH_SLICES = {
-    **{table: table for table in ("trial_links", "randomisations", "deaths")},
-    **_by_timepoint("assessment", "cyc 3c end 3m 12m 18m 24m afu uns"),
-    **_by_timepoint("blood_count", "cyc 3c end 3m 12m 18m 24m afu uns"),
-}
-_ALDER_SLICES = {
-    **_BIRCH_SLICES,
-    **_by_timepoint("residual_disease", "12m 18m 24m"),
-    "death_other_treatment": "deaths WHERE othtxdeath = 'Yes'",
-    "death_second_cancer": "deaths WHERE seccand = 'Yes'",
-}
-_LINKED_GENOMES = "FROM released WHERE table_name = 'genomes'"
-
+),
+claims AS (
+    SELECT DISTINCT l.* FROM trial_links l
+    JOIN consent c ON c.eligible AND c.study = l.trial AND c.trialno = l.trialno
+),
+members AS (SELECT trial, patno FROM claims GROUP BY ALL HAVING count(patno) = 1),
+links AS (
+    SELECT DISTINCT * FROM trial_links
+    ANTI JOIN (FROM claims ANTI JOIN members USING (trial, patno)) USING (trial, patno)
+    WHERE patno IS NOT NULL
+)"""
+
+_CATALOG_ROWS = " UNION ALL ".join(
+    f"""SELECT '{trial}' AS trial, '{name}' AS table_name, count(*) AS n_rows
+    FROM {"links" if extract.source == "trial_links" else extract.source}
+    SEMI JOIN members USING (trial, patno) WHERE trial = '{trial}' AND {extract.rows}"""
+    for trial, study in CATALOG.items()
+    for name, extract in study.extracts.items()
+)
 RELEASE_FULL_EXTRACT_CATALOG = f"""
-{_catalog("Alder", _TABLES, _ALDER_SLICES, _LINKED_GENOMES)}
-UNION ALL {_catalog("Birch", _TABLES, _BIRCH_SLICES, _LINKED_GENOMES)}
-UNION ALL {_catalog("Fern", _FORMS, dict(zip(_FORMS, _FORMS)), RELEASE_GENOMES_BY_PATIENT)}
+WITH {SETTLED_COHORT},
+genomes AS (
+    SELECT study FROM sequencing_manifest s JOIN consent c USING (patientid)
+    LEFT JOIN links l ON l.trial = c.study AND l.trialno = c.trialno
+    WHERE IF(study = 'Fern',
+             patientid IN (SELECT patientid FROM consent WHERE eligible AND study = 'Fern'),
+             EXISTS (FROM members m WHERE m.trial = l.trial AND m.patno = l.patno))
+)
+SELECT *, 'written' AS outcome FROM (
+    {_CATALOG_ROWS} UNION ALL
+    SELECT trial, 'genomes', (SELECT count(*) FROM genomes WHERE study = trial)
+    FROM (SELECT unnest({list(CATALOG)}) AS trial)
+)
+"""
+
+RELEASE_SEQUENCED_COHORT = f"""
+WITH {FORMS},
+ids AS (
+    SELECT trial, trialno, personid AS clinical_id FROM ({HARVEST_IDENTIFIERS})
+    UNION SELECT trial, trialno, patno FROM trial_links
+    WHERE trial IN ('Alder', 'Birch', 'Fern', 'Cedar') AND patno IS NOT NULL
+),
+admitted AS (
+    SELECT i.*, patientid FROM ids i JOIN forms f ON f.study = i.trial AND f.trialno = i.trialno
+    WHERE eligible AND patientid IN (SELECT patientid FROM sequencing_manifest)
+),
+form_rows AS (
+    FROM (SELECT trial, personid AS clinical_id FROM registrations
+          UNION ALL SELECT trial, personid FROM baselines) WHERE trial IN ('Rowan', 'Poplar')
+    UNION ALL
+    FROM (SELECT trial, patno FROM randomisations UNION ALL SELECT trial, patno FROM visits
+          UNION ALL SELECT trial, patno FROM deaths) WHERE trial NOT IN ('Rowan', 'Poplar')
+),
+genome_rows AS (
+    FROM (SELECT DISTINCT trial, clinical_id, patientid FROM admitted)
+    JOIN sequencing_manifest USING (patientid)
+)
+SELECT trial, clinical_id, min(trialno) AS trialno,
+       (SELECT count(*) FROM form_rows r WHERE r.trial = a.trial AND r.clinical_id = a.clinical_id)
+           AS n_form_rows,
+       (SELECT count(*) FROM genome_rows r WHERE r.trial = a.trial AND r.clinical_id = a.clinical_id)
+           AS n_genome_rows
+FROM admitted a GROUP BY trial, clinical_id
 """
 
 RELEASE_COMPOSED_IDS = f"""
@@ -176,6 +217,19 @@ WITH {_BOTH_COHORTS}
 SELECT trial, patno, {_ROWS_REMOVED} FROM (FROM earlier EXCEPT FROM later) w
 """
 
+PUBLISH_AMENDED_RELEASE = f"""
+WITH {_BOTH_COHORTS}
+SELECT trial, table_name, patno, count(*) AS n_rows,
+       NOT EXISTS (FROM earlier e WHERE e.trial = r.trial AND e.patno = r.patno) AS v5_addition,
+       max(day) AS last_date
+FROM (SELECT trial, 'visits' AS table_name, patno, {mid_month("assessdaten")} AS day FROM visits
+      UNION ALL SELECT trial, 'deaths', patno, {mid_month("deaddaten")} FROM deaths
+      UNION ALL SELECT trial, 'randomisations', patno, NULL FROM randomisations
+      UNION ALL SELECT trial, 'trial_links', patno, NULL FROM trial_links) r
+SEMI JOIN later USING (trial, patno)
+WHERE trial IN ('Alder', 'Birch', 'Fern') GROUP BY trial, table_name, patno
+"""
+
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY visit_id ORDER BY entered_at DESC) = 1"
 RELEASE_DIFF = f"""
 WITH {_BOTH_COHORTS},

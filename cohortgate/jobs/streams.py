@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from the stored tables.
 
 Each runs its stream in several batches, stopping and restarting between them, and gives the stored
-result. To follow live arrivals instead, start the function from :mod:`cohortgate.streaming` on
+result. A later run into the same output takes the rows that the tables have gained since. To follow
+live arrivals instead, start the function from :mod:`cohortgate.streaming` on
 :func:`cohortgate.streaming.batches.read_arrivals`.
 """
 

@@ -8,17 +8,16 @@ The fit needs only those counts, and there are a few dozen patterns however many
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from itertools import product
 from math import isclose, prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortgate.functions.columns import only_value
 from cohortgate.functions.text import letters_only
-from cohortgate.operators.joins import flag_membership, per_key
+from cohortgate.operators.joins import flag_membership, key_set, per_key
 from cohortgate.operators.near_ids import near_pairs
 from cohortgate.operators.tablesets import TableSet, stack, stack_named
 from cohortgate.workspace import materialize
@@ -27,7 +26,7 @@ from cohortgate.workspace import materialize
 # guess only decides which of the two classes is called the match. Null means not comparable.
 COMPARISONS = {
     "patientid_agreement": {"same": 0.9, "one_slip": 0.08, "different": 0.02},
-    "trialno_agreement": {"same": 0.9, "different": 0.1},
+    "trialno_agreement": {"same": 0.85, "one_of_few": 0.04, "one_of_many": 0.01, "different": 0.1},
     "initials_agreement": {"same": 0.9, "different": 0.1},
     "rival_form": {"no": 0.95, "yes": 0.05},
 }
@@ -37,10 +36,12 @@ Rates = dict[str, dict[str, float]]
 
 _UNRELATED = ("different", "different", None, None)
 _RECORD = ["source", "other_patientid"]
+# A trial number that a source gives to more ids than this is weaker evidence still.
+_FEW_IDS = 3
 _MAX_STEPS, _TOLERANCE, _SMOOTHING = 500, 1e-9, 0.5
 
 
-def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> DataFrame:
+def _candidates(forms: DataFrame, owners: DataFrame, others: DataFrame) -> DataFrame:
     """Pairs of a form and another source's patient id, with their ``distance`` if at most 1."""
     equal = others.where("has_form").selectExpr(
         *_RECORD, "other_patientid AS patientid", "0 AS distance"
@@ -48,8 +49,6 @@ def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> Data
     formless = others.where("NOT has_form").select(*_RECORD)
     near = near_pairs(formless, "other_patientid", forms, "patientid")
     near = near.join(formless, "other_patientid")
-    only_id = only_value("other_patientid").alias("other_patientid")
-    owners = per_key(records, ["source", "trialno"], only_id)
     return (
         stack([forms.join(stack([equal, near]), "patientid"), forms.join(owners, "trialno")])
         .groupBy(*forms.columns, *_RECORD)
@@ -57,24 +56,31 @@ def _candidates(forms: DataFrame, records: DataFrame, others: DataFrame) -> Data
     )
 
 
-def compare_records(consent: DataFrame, sources: TableSet) -> DataFrame:
+def compare_records(
+    consent: DataFrame, sources: TableSet, placeholders: Collection[str] = ()
+) -> DataFrame:
     """Each consent form against the patient ids of other sources that could be its own.
 
-    Candidates are the form's own id, ids without a form that are within one slip of it, and the
-    id to which a source gives its trial number. A number that several ids share, like a
-    placeholder, points to nobody, though it still counts as evidence. ``rival_form`` says whether
-    the candidate is the exact id of another form and not of this one.
+    Candidates are the form's own id, ids without a form that are within one slip of it, and every
+    id to which a source gives its trial number. Agreement on a number is graded by how many ids
+    share it, and ``placeholders`` count as no number. ``rival_form`` says whether the candidate is
+    the exact id of another form and not of this one.
     """
     forms = consent.select("consent_id", "patientid", "trialno", "form_initials")
     # The empty frame supplies the trialno column if no source has one.
     records = stack([stack_named(sources, "source"), forms.select("trialno").limit(0)]).selectExpr(
         "source", "patientid AS other_patientid", "trialno"
     )
+    records = records.withColumn(
+        "trialno", F.when(~F.col("trialno").isin(list(placeholders)), F.col("trialno"))
+    )
+    owners = materialize(key_set(records, records.columns))
+    sharing = per_key(owners, ["source", "trialno"], F.count("*").alias("n_ids"))
     others = per_key(records, _RECORD, F.expr("count(trialno) > 0 AS numbered"))
     own_ids = forms.selectExpr("patientid AS other_patientid")
     others = materialize(flag_membership(others, own_ids, "other_patientid", "has_form"))
-    pairs = _candidates(forms, records, others).join(others, _RECORD)
-    pairs = flag_membership(pairs, records, records.columns, "same_number")
+    pairs = _candidates(forms, owners, others).join(others, _RECORD)
+    pairs = pairs.join(owners.join(sharing, ["source", "trialno"]), owners.columns, "left")
     initials = F.left(letters_only("other_patientid"), F.lit(2))
     return pairs.withColumn("same_initials", letters_only("form_initials") == initials).selectExpr(
         "consent_id",
@@ -83,7 +89,8 @@ def compare_records(consent: DataFrame, sources: TableSet) -> DataFrame:
         *_RECORD,
         """CASE WHEN distance = 0 THEN 'same' WHEN distance = 1 THEN 'one_slip'
             WHEN patientid IS NOT NULL THEN 'different' END AS patientid_agreement""",
-        """CASE WHEN same_number THEN 'same' WHEN numbered AND trialno IS NOT NULL
+        f"""CASE WHEN n_ids = 1 THEN 'same' WHEN n_ids <= {_FEW_IDS} THEN 'one_of_few'
+            WHEN n_ids > 0 THEN 'one_of_many' WHEN numbered AND trialno IS NOT NULL
             THEN 'different' END AS trialno_agreement""",
         """CASE same_initials WHEN true THEN 'same' WHEN false THEN 'different' END
             AS initials_agreement""",
@@ -113,6 +120,7 @@ class MatchModel:
     share: float
     in_matches: Rates
     in_others: Rates
+    converged: bool = False
 
     def probability(self, pattern: Pattern) -> float:
         match = self.share * _likelihood(self.in_matches, pattern)
@@ -128,20 +136,25 @@ class MatchModel:
         return F.expr(f"map({entries})[array_join(array({', '.join(COMPARISONS)}), '/', '')]")
 
 
-def learn_match_model(compared: DataFrame) -> MatchModel:
-    """Fit the model to the rows of :func:`compare_records`."""
+def count_possible_pairs(consent: DataFrame, sources: TableSet) -> int:
+    """The forms times the patient ids of each source."""
+    return consent.count() * key_set(stack_named(sources, "source"), ["source", "patientid"]).count()
+
+
+def learn_match_model(compared: DataFrame, n_possible_pairs: int) -> MatchModel:
+    """Fit the model to the rows of :func:`compare_records`. It says whether it ``converged``."""
     rows = sorted(compared.groupBy(*COMPARISONS).count().collect(), key=str)
     counts = {tuple(row[:-1]): row[-1] for row in rows}
     # Candidates were picked for agreeing somewhere. Without the mass of pairs that agree nowhere,
     # the fit would conclude that unrelated records usually share an identifier.
     n_candidates = sum(counts.values())
-    counts[_UNRELATED] = n_candidates * (n_candidates - 1)
-    model = MatchModel(1 / (n_candidates + 2), COMPARISONS, _rates(counts))
+    counts[_UNRELATED] = n_possible_pairs - n_candidates
+    model = MatchModel((n_candidates + 1) / (n_possible_pairs + 2), COMPARISONS, _rates(counts))
     for _ in range(_MAX_STEPS):
         matches = {pattern: n * model.probability(pattern) for pattern, n in counts.items()}
         others = {pattern: n - matches[pattern] for pattern, n in counts.items()}
         share = (sum(matches.values()) + 1) / (sum(counts.values()) + 2)
         before, model = model, MatchModel(share, _rates(matches), _rates(others))
         if isclose(share, before.share, rel_tol=_TOLERANCE):
-            break
+            return replace(model, converged=True)
     return model

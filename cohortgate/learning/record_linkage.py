@@ -1,7 +1,7 @@
 """Finding a consent form's participant from initials and birth date, despite slips in either.
 
-A form is never compared with a list of people. It makes a fixed number of guesses at how the
-randomisation form spells the same details, and each guess is looked up in an index with one row
+A form is never compared with a list of people. It makes one guess for each known kind of slip at how
+the randomisation form spells the same details, and each guess is looked up in an index with one row
 per spelling. Work is therefore linear even where thousands share initials and birth date.
 
 Well-linked forms teach which shifts of the birth date are common, and how often each kind of guess
@@ -10,8 +10,6 @@ leads to the right person.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
 from cohortgate.operators.joins import flag_membership, latest_per_key, measured, per_key
 
-# How many of the most common birth date slips, in days, the model learns to try. Rarer ones are
-# left to the guess that ignores the birth date.
-DATE_SLIPS = 24
 # Guesses of a kind that was seldom seen are trusted less: it starts with this many misses.
 PRIOR_MISSES = 2
 
@@ -38,17 +33,16 @@ def with_known_patno(consent: DataFrame, links: DataFrame) -> DataFrame:
     return consent.join(per_key(links, TRIAL_NUMBER, only), TRIAL_NUMBER, "left")
 
 
-def learn_date_slips(known: DataFrame, randomisations: DataFrame) -> list[int]:
-    """The most common differences in days between the birth dates of well-linked forms."""
+def learn_date_slips(known: DataFrame, randomisations: DataFrame) -> DataFrame:
+    """Every difference in ``days`` between the birth dates of well-linked forms, and its count."""
     people = per_key(randomisations, PARTICIPANT, F.min("dob").alias("dob"))
-    slips = (
+    return (
         known.withColumnRenamed("known_patno", "patno")
         .join(people, PARTICIPANT)
         .groupBy(F.datediff("dob", "form_dob").alias("days"))
         .count()
         .where("days <> 0")
     )
-    return [row.days for row in slips.orderBy(F.desc("count"), "days").take(DATE_SLIPS)]
 
 
 def _spellings(randomisations: DataFrame) -> DataFrame:
@@ -62,7 +56,7 @@ def _spellings(randomisations: DataFrame) -> DataFrame:
     )
 
 
-def _guesses(forms: DataFrame, slips: Sequence[int]) -> DataFrame:
+def _guesses(forms: DataFrame, slips: DataFrame) -> DataFrame:
     """Each reading of the initials with the written birth date, and the best one with each slip."""
     details = forms.select(
         "consent_id",
@@ -87,15 +81,22 @@ def _guesses(forms: DataFrame, slips: Sequence[int]) -> DataFrame:
         "nullif('*', best), 'ignored', stated, stated_from",
         "best, best_from, '', 'absent'",
         "best, best_from, nullif('*', stated), 'ignored'",
-        *(f"best, best_from, string(day + {days}L), '{days:+d} days'" for days in slips),
     ]
     names = "initials, initials_from, born, born_from"
-    return details.selectExpr(
+    as_stated = details.selectExpr(
         "consent_id", "trial", f"stack({len(options)}, {', '.join(options)}) AS ({names})"
     )
+    # Only so many days lie between birth dates, which bounds the list however many forms there are.
+    shifts = slips.agg(F.collect_list("days")).scalar()
+    shifted = details.where("day IS NOT NULL").withColumn("shifts", shifts).selectExpr(
+        "consent_id", "trial", "best", "best_from", "day", "explode(shifts) AS days"
+    )
+    return as_stated.union(
+        shifted.selectExpr("* EXCEPT (day, days)", "string(day + days)", "printf('%+d days', days)")
+    )
 
 
-def find_candidates(forms: DataFrame, randomisations: DataFrame, slips: Sequence[int]) -> DataFrame:
+def find_candidates(forms: DataFrame, randomisations: DataFrame, slips: DataFrame) -> DataFrame:
     """The guesses that fit somebody, each with how many people it fits and the first ``patno``."""
     index = per_key(
         _spellings(randomisations),

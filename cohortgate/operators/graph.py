@@ -2,26 +2,29 @@
 
 Identifier graphs are mostly tiny components, with some long chains and a few huge hubs. Small
 components are spread over tasks and solved there in one pass, however long their chains. Those
-with more than ``task_edges`` edges never enter one task: they are solved exactly by repeated joins.
+with more than ``task_edges`` edges never enter one task: they are solved exactly by joins, in rounds
+whose number grows with the logarithm of a chain's length.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.operators import graph_tasks
-from cohortgate.operators.joins import drop_members, per_key
+from cohortgate.operators.joins import drop_members, keep_members, per_key
 from cohortgate.operators.tablesets import stack
-from cohortgate.workspace import materialize, materialize_counted
+from cohortgate.workspace import materialize, materialize_counted, run_together
 
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 # The most edges that a task holds in memory at once: about 100 MB of Python objects.
 TASK_EDGES = 200_000
-# How far a large component is searched before it is first checked for having fallen apart.
-_FIRST_HOPS = 4
+# Nodes are bypassed for as long as a round removes at least this share of the edges.
+_LEAST_PROGRESS = 0.02
 
 
 def _both_ways(edges: DataFrame, *others: str) -> DataFrame:
@@ -89,71 +92,133 @@ def _split_by_size(
     return sized.where(f"NOT {too_large}"), materialize(sized.where(too_large)) if n_large else None
 
 
-def _advance(edges: DataFrame, n_hops: int) -> tuple[DataFrame, DataFrame | None]:
-    """Settle the nodes less than ``n_hops`` from a source, by one join per hop.
+def _nearest(*offers: DataFrame) -> DataFrame:
+    best = F.expr("min(struct(hops, source)) AS best")
+    return per_key(stack(offers), "node", best).select("node", "best.*")
+
+
+def _passed_on(offers: DataFrame, steps: DataFrame) -> DataFrame:
+    return steps.join(offers, "node").selectExpr("neighbour AS node", "hops + length AS hops", "source")
+
+
+def _spread_in_tasks(pieces: DataFrame) -> DataFrame:
+    return (
+        pieces.select("component", "a", "b", "length", "hops", "source")
+        .repartition("component")
+        .sortWithinPartitions("component")
+        .mapInArrow(graph_tasks.spread_from_sources, "node string, hops int, source bigint")
+    )
+
+
+def _bypassable(edges: DataFrame, draw: int) -> DataFrame:
+    """Nodes with at most two edges, ``one`` and ``other``, no two of which are neighbours."""
+    steps, edge = _both_ways(edges, "length"), F.struct("neighbour", "length")
+    thin = per_key(
+        steps, "node", F.count("*").alias("n"), F.min(edge).alias("one"), F.max(edge).alias("other")
+    ).where("n <= 2")
+    # Each such node claims itself and its neighbours, and is chosen if it wins itself.
+    claims = thin.selectExpr(
+        "explode(array(node, one.neighbour, other.neighbour)) AS claimed",
+        f"struct(n, xxhash64({draw}, node) AS draw, node, one, other) AS claim",
+    )
+    winners = per_key(claims, "claimed", F.min("claim").alias("claim"))
+    return winners.where("claimed = claim.node").select("claim.*")
+
+
+def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Bypass the nodes of chains and trees, search what remains, and put them back in reverse.
 
-    Also gives the graph that remains to be searched, if any, with the next nodes as its sources.
+    A bypassed node joins its two neighbours by one longer edge, and hands them its source. Each
+    round takes a third of every chain (Miller and Reif, "Parallel tree contraction", 1985).
     """
-    steps = _both_ways(edges, "source")
-    offers = steps.where("source IS NOT NULL")
-    levels: list[DataFrame] = []
-    while True:
-        arrived = per_key(offers, "node", F.min("source").alias("source"))
-        # Edges run both ways, so a neighbour that was reached before is in the last two levels.
-        if levels:
-            arrived = drop_members(arrived, stack(levels[-2:]), "node", unique=True)
-        frontier, n_nodes = materialize_counted(arrived)
-        if not n_nodes:
-            return stack(levels), None
-        if len(levels) == n_hops:
+    sources = _both_ways(edges, "0 AS hops", "source").where("source IS NOT NULL")
+    offers, bypassed = _nearest(sources), []
+    edges, n_edges = materialize_counted(edges.where("a <> b").selectExpr("a", "b", "1 AS length"))
+    while n_edges > task_edges:
+        chosen = materialize(_bypassable(edges, len(bypassed)))
+        bypassed.append(chosen.selectExpr("node", "inline(array_distinct(array(one, other)))"))
+        for end in ("a", "b"):
+            edges = drop_members(edges, chosen.selectExpr(f"node AS {end}"), end, unique=True)
+        shortcuts = chosen.where("n = 2").selectExpr(
+            "one.neighbour", "other.neighbour", "one.length + other.length"
+        )
+        shortest = (
+            edges.union(shortcuts)
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.min("length").alias("length"))
+        )
+        handed_on, n_before = _nearest(offers, _passed_on(offers, bypassed[-1])), n_edges
+        offers, (edges, n_edges) = run_together(
+            edges.sparkSession, partial(materialize, handed_on), partial(materialize_counted, shortest)
+        )
+        if n_before - n_edges < _LEAST_PROGRESS * n_before:
             break
-        levels.append(frontier.selectExpr("node", f"{len(levels)} AS hops", "source"))
-        onward = steps.drop("source").join(frontier, "node")
-        offers = onward.selectExpr("neighbour AS node", "source")
-    settled, rest = stack(levels), edges.select("a", "b", "source")
-    for end in ("a", "b"):
-        rest = drop_members(rest, settled.selectExpr(f"node AS {end}"), end, unique=True)
-    return settled, materialize(rest.union(frontier.selectExpr("node", "node", "source")))
+    if n_edges <= task_edges:
+        starts = keep_members(offers, _both_ways(edges), "node")
+        starts = starts.selectExpr("node AS a", "node AS b", "0 AS length", "hops", "source")
+        remainder = stack([edges, starts]).withColumn("component", F.lit(""))
+        offers = materialize(_nearest(offers, _spread_in_tasks(remainder)))
+    else:
+        offers = _relax(_both_ways(edges, "length"), offers)
+    for spokes in reversed(bypassed):
+        inward = spokes.selectExpr("neighbour AS node", "node AS neighbour", "length")
+        offers = materialize(_nearest(offers, _passed_on(offers, inward)))
+    return offers
+
+
+def _relax(steps: DataFrame, offers: DataFrame) -> DataFrame:
+    """Pass offers on until none improves. What has no chains left is dense, and so soon crossed."""
+    improved, n_improved = offers, 1
+    while n_improved:
+        best = materialize(_nearest(offers, _passed_on(improved, steps)))
+        improved, n_improved = materialize_counted(best.join(offers, best.columns, "left_anti"))
+        offers = best
+    return offers
 
 
 def distances_from_sources(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """``(node, hops, source)`` for every node that can be reached from an edge with a ``source``.
 
-    Both ends of such an edge are 0 hops away. Of equally near sources the smallest is given. Once
-    the search has passed the hubs of a large component, the rest falls apart into small ones.
+    Both ends of such an edge are 0 hops away. Of equally near sources the smallest is given.
     """
-    reached, hops_done = [], 0
-    while edges is not None:
-        small, large = _split_by_size(edges, task_edges, wanted="source IS NOT NULL")
-        parts = [
-            small.select("component", "a", "b", "source")
-            .repartition("component")
-            .sortWithinPartitions("component")
-            .mapInArrow(graph_tasks.spread_from_sources, "node string, hops int, source bigint")
-        ]
-        n_hops, edges = max(_FIRST_HOPS, hops_done), None
-        if large is not None:
-            settled, edges = _advance(large, n_hops)
-            parts.append(settled)
-        reached.append(stack(parts).withColumn("hops", F.col("hops") + hops_done))
-        hops_done += n_hops
-    return stack(reached)
-
-
-def _best_at_both_ends(edges: DataFrame) -> DataFrame:
-    ranked = edges.selectExpr(
-        "explode(array(a, b)) AS node", "struct(-weight, a, b, struct(*) AS edge) AS rank"
+    small, large = _split_by_size(edges, task_edges, wanted="source IS NOT NULL")
+    reached = _spread_in_tasks(small.selectExpr("*", "1 AS length", "0 AS hops"))
+    return reached if large is None else reached.union(_distances_in_large(large, task_edges))
+
+
+def _surely_accepted(edges: DataFrame) -> DataFrame:
+    """The edges that have no better rival, and every second edge of a run that descends from one.
+
+    An edge with a single better rival is accepted exactly if that one is not. ``agrees`` says
+    whether an edge shares the fate of its ``parent``, and each round skips to the parent's parent.
+    """
+    ranked = edges.selectExpr("struct(-weight, a, b, struct(*) AS edge) AS rank")
+    ends = ranked.selectExpr("explode(array(rank.a, rank.b)) AS node", "rank")
+    behind = ends.join(per_key(ends, "node", F.min("rank").alias("best")), "node")
+    behind = materialize(behind.where("rank <> best"))
+    rivals = behind.join(per_key(behind, "node", F.min("rank").alias("second")), "node")
+    fates = (
+        stack([ranked, rivals.selectExpr("rank", "best", "IF(rank = second, 1, 2) AS n")])
+        .groupBy("rank")
+        .agg(F.expr("coalesce(sum(n), 0) AS n"), F.min("best").alias("parent"))
+        .where("n <= 1")
+        .selectExpr("rank", "parent", "n = 0 AS agrees")
     )
-    best = ranked.groupBy("node").agg(F.expr("min(rank).edge AS edge"))
-    return best.groupBy("edge").count().where("count = 2").select("edge.*")
+    while True:
+        fates, n_open = materialize_counted(fates, "parent IS NOT NULL")
+        if not n_open:
+            return fates.where("agrees").select("rank.edge.*")
+        skipping = fates.join(fates.toDF("parent", "grandparent", "parent_agrees"), "parent")
+        fates = fates.where("parent IS NULL").union(
+            skipping.selectExpr("rank", "grandparent", "agrees = parent_agrees")
+        )
 
 
 def greedy_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The edges that one pass in order of rank accepts when no node may be used twice.
 
     Edges are distinct, and rank by ``weight`` descending, then ``a``, then ``b``. In a large
-    component an edge that ranks best at both its nodes is certain; removing such edges and their
-    rivals breaks the component up.
+    component, removing the edges that are certain and their rivals breaks the component up.
     """
     columns, accepted = edges.columns, []
     while True:
@@ -168,6 +233,6 @@ def greedy_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame
         if large is None:
             return stack(part.select(*columns) for part in accepted)
         large = large.select(*columns)
-        certain = materialize(_best_at_both_ends(large))
+        certain = _surely_accepted(large)
         accepted.append(certain)
         edges = materialize(drop_members(drop_members(large, certain, "a"), certain, "b"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -51,23 +52,22 @@ def find_roots(edges: Batches) -> Batches:
 
 def _spread(edges: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
     neighbours, offers = defaultdict(list), []
-    for _, a, b, source in edges:
-        neighbours[a].append(b)
-        neighbours[b].append(a)
+    for _, a, b, length, hops, source in edges:
+        neighbours[a].append((b, length))
+        neighbours[b].append((a, length))
         if source is not None:
-            offers += [(source, a), (source, b)]
-    hops = 0
+            offers += [(hops, source, a), (hops, source, b)]
+    heapify(offers)
     while offers:
-        current, offers = sorted(offers), []
-        for source, node in current:
-            if node in neighbours:
-                yield node, hops, source
-                offers += [(source, other) for other in neighbours.pop(node)]
-        hops += 1
+        hops, source, node = heappop(offers)
+        if node in neighbours:
+            yield node, hops, source
+            for other, length in neighbours.pop(node):
+                heappush(offers, (hops + length, source, other))
 
 
 def spread_from_sources(edges: Batches) -> Batches:
-    """From ``(component, a, b, source)``, sorted by component, to ``(node, hops, source)``."""
+    """From ``(component, a, b, length, hops, source)``, by component, to ``(node, hops, source)``."""
     reached = (row for _, part in groupby(_rows(edges), itemgetter(0)) for row in _spread(part))
     return _batches(reached, node=pa.string(), hops=pa.int32(), source=pa.int64())
 

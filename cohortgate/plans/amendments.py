@@ -6,16 +6,23 @@ amendment changes all of them at once or not at all.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import warnings
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate import files
 from cohortgate.operators.cohort import PARTICIPANT, filter_set_by_cohort
 from cohortgate.operators.joins import drop_members, flag_membership, key_set
 from cohortgate.operators.projection import add_constants
 from cohortgate.operators.tablesets import TableSet, stack, stack_named
+from cohortgate.plans.release import ReleaseRun, release_path
+from cohortgate.plans.studies import Study
+from cohortgate.sinks.resumable import AlreadyCompleteError, is_complete
 from cohortgate.sinks.store import TableStore
+from cohortgate.sources.released import scan_release
 from cohortgate.workspace import materialize_counted, run_each
 
 MEMBERS, REMOVAL_LOG = "members", "removal_log"
@@ -25,6 +32,14 @@ class PurgeMismatchError(RuntimeError):
     """A purged table kept a row that had to go, or lost one that had to stay."""
 
 
+class PurgeUnfinishedWarning(UserWarning):
+    """Files from earlier runs may still hold withdrawn rows, until an operator destroys them."""
+
+
+def _released_names(store: TableStore) -> list[str]:
+    return sorted(set(store.table_names) - {MEMBERS, REMOVAL_LOG})
+
+
 def append_newcomers(
     store: TableStore, tables: TableSet, cohort: DataFrame, markers: Mapping[str, str] | None = None
 ) -> int:
@@ -75,13 +90,29 @@ def _removal_log(before: TableSet, after: TableSet, withdrawn: DataFrame) -> tup
     return checked.select(*PARTICIPANT, *removed), n_wrong
 
 
+def _clear_superseded(store: TableStore) -> None:
+    remaining = store.remove_own_superseded()
+    if remaining:
+        listing = f"{store.path}/to_destroy/{files.unique_name(f'v{store.version}')}.txt"
+        files.write_text(store.spark, listing, "".join(f"{folder}\n" for folder in remaining))
+        message = f"the purge is unfinished until the folders listed in {listing} are destroyed"
+        warnings.warn(message, PurgeUnfinishedWarning, stacklevel=3)
+
+
 def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
     """Remove the members who are no longer in the cohort, and return the rows removed per person.
 
-    The purged tables are counted against the old ones before they take their place. The old files
-    still exist afterwards: ``store.superseded_folders()`` lists them for destruction.
+    The purged tables are counted against the old ones before they take their place. Old folders
+    that this run wrote are then deleted. Those of earlier runs are not the library's to delete:
+    every purge lists them under ``to_destroy`` and warns that it is unfinished, until they are gone.
     """
-    names = sorted(set(store.table_names) - {MEMBERS, REMOVAL_LOG})
+    removed = _replace_tables(store, cohort)
+    _clear_superseded(store)
+    return removed
+
+
+def _replace_tables(store: TableStore, cohort: DataFrame) -> DataFrame:
+    names = _released_names(store)
     before = {name: store.read(name) for name in names}
     withdrawn, n_withdrawn = materialize_counted(
         drop_members(store.read(MEMBERS), cohort, PARTICIPANT)
@@ -100,3 +131,45 @@ def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
                 f"{n_wrong} participants have wrong row counts in {store.path}"
             )
         return change.append(REMOVAL_LOG, removed)
+
+
+def _publish_study(store: TableStore, study: Study, path: str) -> None:
+    spark, receipt = store.spark, f"{path}/stored_version"
+    if files.exists(spark, receipt) and files.read_json(spark, receipt) != store.version:
+        raise FileExistsError(f"{path} was begun before the last amendment: choose another date")
+    if not files.exists(spark, receipt):
+        if is_complete(spark, path):
+            raise AlreadyCompleteError(path)
+        files.write_json(spark, receipt, store.version)
+    if is_complete(spark, path):
+        return
+    run = ReleaseRun(spark, path)
+    tables = {name: study.own_rows(store.read(name)) for name in _released_names(store)}
+    receipts = run_each(spark, lambda name: run.write_table(name, tables[name]), tables)
+    written = stack(df.select("patno") for df in scan_release(spark, f"{path}/tables").values())
+    members = study.own_rows(store.read(MEMBERS)).selectExpr("string(patno) AS patno")
+    if not drop_members(written.distinct(), members, "patno", unique=True).isEmpty():
+        raise PurgeMismatchError(f"{path} holds rows of people who are not in the cohort")
+    run.seal(receipts)
+
+
+def publish_amended(
+    store: TableStore,
+    tables: TableSet,
+    cohort: DataFrame,
+    studies: Sequence[Study],
+    output: str,
+    release_date: date,
+    markers: Mapping[str, str] | None = None,
+) -> dict[str, str]:
+    """Bring a stored release up to the cohort, and write it as a dated text release per study.
+
+    A folder is marked complete once its text has been counted and found to hold members only. Gives
+    the folders by study. A rerun finishes those that are incomplete, unless consent has changed.
+    """
+    append_newcomers(store, tables, cohort, markers)
+    purge_withdrawn(store, cohort)
+    by_name = {study.name: study for study in studies}
+    paths = {study.name: release_path(output, study, release_date) for study in studies}
+    run_each(store.spark, lambda name: _publish_study(store, by_name[name], paths[name]), paths)
+    return paths

@@ -1,70 +1,58 @@
-"""The linked studies released form by form: one extract per form and timepoint, 53 tables in all.
+"""The linked studies released form by form: 27, 22 and 4 tables, each study's genomes included.
 
-A form that repeats at several timepoints is declared once. Each timepoint gets its own table,
-whose columns carry the timepoint as a suffix, so that researchers can join them side by side.
+A participant whose keys are in doubt is withheld and listed, so that a few faulty links do not hold
+up a whole catalog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import replace
 
-from cohortgate.operators.projection import blanked, kept, mid_month
-from cohortgate.operators.visits import SCHEDULED_TIMEPOINTS
-from cohortgate.plans.programme import ALDER, BIRCH, EXTRACTS, FERN, LINKED_FORMS
-from cohortgate.plans.studies import Extract
-
-# Each treatment cycle, the scheduled assessments, annual follow-up and unscheduled visits.
-TIMEPOINTS = ("cyc", *SCHEDULED_TIMEPOINTS, "afu", "uns")
+from pyspark.sql import functions as F
 
-
-def repeated_form(
-    name: str,
-    timepoints: Sequence[str],
-    months: Sequence[str],
-    values: Sequence[str],
-    blank: Sequence[str] = (),
-) -> dict[str, Extract]:
-    """One extract of the visits per timepoint. A month column is received with a final ``n``."""
-    return {
-        f"{name}_{timepoint}": Extract(
-            "visits",
-            (
-                "patno",
-                "visit_id",
-                *(mid_month(column + timepoint, f"{column}n") for column in months),
-                *(kept(column + timepoint, column) for column in values),
-                *(blanked(column + timepoint) for column in blank),
-            ),
-            rows=f"timepoint = '{timepoint}'",
-        )
-        for timepoint in timepoints
-    }
+from cohortgate.functions.dates import month_to_date, to_date_only
+from cohortgate.operators.projection import Field, blanked
+from cohortgate.plans.programme import ALDER, BIRCH, EXTRACTS, FERN
+from cohortgate.plans.studies import Extract
+from cohortgate.sources.case_reports import CASE_REPORTS
 
 
-def _death_supplement(answer: str) -> Extract:
-    fields = ("patno", mid_month("deaddate", "deaddaten"), "deaddisstat", blanked("deadcausoth"))
-    return Extract("deaths", fields, rows=f"{answer} = 'Yes'")
+def _released_field(form: str, name: str, kind: str) -> Field:
+    """Free text is blanked, a month becomes its middle day, and a timestamp loses its time."""
+    if name.endswith("oth"):
+        return blanked(name)
+    if name.endswith("daten"):
+        return Field(name.removesuffix("n"), lambda _: month_to_date(F.col(form)[name]))
+    if kind == "timestamp_ntz":
+        return Field(name, lambda _: to_date_only(F.col(form)[name]))
+    return Field(name, lambda _: F.col(form)[name])
 
 
-_COMMON = {
+_ALL = {
     **{name: EXTRACTS[name] for name in ("trial_links", "randomisations", "deaths")},
-    **repeated_form(
-        "assessment", TIMEPOINTS, ["assessdate"], ["weight", "mrdpct", "iwcll"], ["comments"]
-    ),
-    **repeated_form("blood_count", TIMEPOINTS, ["fbcdate"], ["hb", "plts", "wbc", "alclympcyt"]),
-}
-_ALDER_ONLY = {
-    **repeated_form("residual_disease", ("12m", "18m", "24m"), ["assessdate"], ["mrdpct"]),
-    "death_other_treatment": _death_supplement("othtxdeath"),
-    "death_second_cancer": _death_supplement("seccand"),
+    **{
+        form: Extract(
+            table,
+            ["patno", *(_released_field(form, *field) for field in fields.items())],
+            rows=f"{form} IS NOT NULL",
+        )
+        for table, forms in CASE_REPORTS.items()
+        for form, fields in forms.items()
+    },
 }
+_NOT_FOR_BIRCH = ("othtx12m", "othtx18m", "othtx24m", "othtxdet", "seccanafu")
 
 CATALOG = {
-    study.name: replace(study, extracts=extracts, excluded=())
-    for study, extracts in (
-        (ALDER, {**_COMMON, **_ALDER_ONLY}),
-        (BIRCH, _COMMON),
-        (FERN, {name: EXTRACTS[name] for name in LINKED_FORMS}),
+    study.name: replace(
+        study,
+        extracts={name: _ALL[name] for name in names},
+        excluded=(),
+        settle_forms=True,
+        settle_links=True,
+    )
+    for study, names in (
+        (ALDER, _ALL),
+        (BIRCH, [name for name in _ALL if name not in _NOT_FOR_BIRCH]),
+        (FERN, ["randomisations", "medhist", "onmedcon"]),
     )
 }

@@ -101,6 +101,8 @@ STUDIES = (*LINKED_STUDIES, ROWAN, POPLAR, CEDAR)
 
 # What the biobank types after the patient ids of one study.
 BIOBANK_ANNOTATION = " (Poplar)"
+# What the biobank enters where it does not know a trial number.
+PLACEHOLDER_NUMBERS = ("000-0000",)
 
 # The fixed codes that the interpretation service expects for this programme.
 FEED_CODES = FeedCodes(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import ChainMap
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -18,7 +19,7 @@ from cohortgate.operators.tablesets import TableSet, literal_rows, select_presen
 from cohortgate.plans import programme
 from cohortgate.plans.feed import feed_tables
 from cohortgate.plans.release import release_path, release_study
-from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, SEQUENCING, Study
+from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, SEQUENCING, LinkedStudy, Study
 from cohortgate.sinks.resumable import COMPLETE, ResumableRun, is_complete
 from cohortgate.sinks.snapshots import read_snapshot, snapshot_set
 from cohortgate.sinks.text import write_audit_tsv
@@ -29,6 +30,7 @@ from cohortgate.sources.tables import inbox
 from cohortgate.workspace import materialize, materialize_counted, run_together
 
 BIOBANK = "biobank_manifest"
+REFUSED = "_refused"
 SUMMARY = "step string, table_name string, outcome string, n_rows bigint"
 
 
@@ -85,6 +87,14 @@ def _lines(step: str, counts: dict[str, int], outcome: str = "written") -> list[
 class _Refresh(ResumableRun):
     """The steps of a refresh. Each returns its lines of the summary."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.attempt = files.count_numbered(spark, f"{path}/{REFUSED}") + 1
+
+    def renewed(self, step: str) -> str:
+        """The folder of a step that is done again after a refusal, as its input may be corrected."""
+        return step if self.attempt == 1 else f"{step}-{self.attempt}"
+
     def snapshot(self, step: str, build: Callable[[], TableSet]) -> list[dict]:
         def write(path: str) -> dict:
             sizes = table_dims(snapshot_set(self.spark, build(), path))
@@ -94,6 +104,8 @@ class _Refresh(ResumableRun):
 
     def release(self, study: Study, data: TableSet, day: date) -> list[dict]:
         step, path = f"releases/{study.name}", self.release_path(study, day)
+        if isinstance(study, LinkedStudy):
+            study = replace(study, settle_forms=True)
         if not is_complete(self.spark, path):
             release = release_study(study, data, f"{self.path}/releases", day)
             if not release.published:
@@ -119,7 +131,8 @@ class _Refresh(ResumableRun):
             write_audit_tsv(report, path)
             return {"counts": {"report": n_rows}}
 
-        return _lines("reconciliation", self.produce("reconciliation", write)["counts"])
+        step = self.renewed("reconciliation")
+        return _lines(step, self.produce(step, write)["counts"])
 
     def feed(self, study: Study, day: date) -> list[dict]:
         def build() -> TableSet:
@@ -146,8 +159,10 @@ def refresh_programme(
 ) -> DataFrame:
     """Run every step that ``output`` does not hold yet, and list the tables with their sizes.
 
-    A study that fails its key checks is listed as ``refused`` and holds up no other. A restart
-    keeps the release date of the first run.
+    Merging three sources of consent gives some participants several forms. Those that agree count
+    as one, and those that conflict are withheld and listed. A study that still fails its key checks
+    is ``refused``. It holds up no other, but the refresh is not complete: the next run rebuilds the
+    manifests from the corrected tables and releases the rest, under the date of the first run.
     """
     if is_complete(spark, output):
         return literal_rows(spark, files.read_json(spark, f"{output}/{COMPLETE}"), SUMMARY)
@@ -155,17 +170,21 @@ def refresh_programme(
     chosen = {"date": (release_date or date.today()).isoformat()}
     day = date.fromisoformat(run.produce("release_date", lambda _: chosen)["date"])
 
+    manifests = run.renewed("manifests")
     summary = run.together(
         *(
-            partial(run.snapshot, f"manifests/{name}", partial(build, data))
+            partial(run.snapshot, f"{manifests}/{name}", partial(build, data))
             for name, build in _MANIFESTS.items()
         )
     )
-    fresh = {name: spark.read.parquet(f"{output}/manifests/{name}/{name}") for name in _MANIFESTS}
+    fresh = {name: spark.read.parquet(f"{output}/{manifests}/{name}/{name}") for name in _MANIFESTS}
     current = ChainMap(fresh, data)
     summary += run.together(*(partial(run.release, study, current, day) for study in studies))
     summary += run.together(
         partial(run.reconcile, studies, current, day), partial(run.feed, feed_study, day)
     )
-    run.mark_complete(summary)
+    if any(line["outcome"] == "refused" for line in summary):
+        files.write_json(spark, f"{output}/{REFUSED}/{run.attempt}", summary)
+    else:
+        run.mark_complete(summary)
     return literal_rows(spark, summary, SUMMARY)

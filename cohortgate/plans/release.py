@@ -11,6 +11,7 @@ A release is the folder ``<output>/<study>/<date>``::
 
 from __future__ import annotations
 
+import re
 import warnings
 from collections import ChainMap
 from collections.abc import Mapping
@@ -34,6 +35,8 @@ from cohortgate.sinks.text import verify_export, write_audit_tsv, write_release_
 from cohortgate.sources.extracts import run_extracts
 from cohortgate.workspace import materialize_counted, run_each
 
+_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
+
 
 class ReleaseRefusedWarning(UserWarning):
     """A key check has stopped a release. Filter this as an error to make a refusal raise."""
@@ -58,7 +61,15 @@ class Release:
 
 
 def release_path(output: str, study: Study, release_date: date) -> str:
-    return f"{output}/{files.folder_name(study.name)}/{release_date.isoformat()}"
+    return f"{output}/{files.folder_name(study.folder)}/{release_date.isoformat()}"
+
+
+def _unfinished_date(spark: SparkSession, output: str, study: Study) -> date | None:
+    """The date of the study's latest release, if that stopped halfway."""
+    folder = f"{output}/{files.folder_name(study.folder)}"
+    dated = [name for name in files.list_names(spark, folder) if re.fullmatch(_DATE, name)]
+    stopped = dated and not is_complete(spark, f"{folder}/{dated[-1]}")
+    return date.fromisoformat(dated[-1]) if stopped else None
 
 
 def written_sizes(spark: SparkSession, receipts: Mapping[str, Receipt]) -> DataFrame:
@@ -150,10 +161,12 @@ def release_study(
     """Release a study from the tables in ``data``, by default under today's date.
 
     If a key check fails, no release folder is made. A release that stopped halfway is finished
-    with the cohort it began with. A complete one raises :class:`AlreadyCompleteError`.
+    with the cohort it began with, and without a date given also under the date it began with. A
+    complete one raises :class:`AlreadyCompleteError`.
     """
     spark = data[CONSENT].sparkSession
-    path = release_path(output, study, release_date or date.today())
+    day = release_date or _unfinished_date(spark, output, study) or date.today()
+    path = release_path(output, study, day)
     if is_complete(spark, path):
         raise AlreadyCompleteError(path)
     inputs = study.load(data)
@@ -164,18 +177,23 @@ def release_study(
     return ReleaseRun(spark, path).publish(study, inputs, study.select_cohort(inputs))
 
 
-def release_extract_folder(
-    study: LinkedStudy, data: TableSet, folder: str, output: str, release_date: date | None = None
-) -> Release:
-    """:func:`release_study` with a folder of SQL files in place of the study's own extracts.
+def with_extract_folder(
+    study: LinkedStudy, data: TableSet, folder: str
+) -> tuple[LinkedStudy, TableSet]:
+    """The study with a folder of SQL files in place of its own extracts, and the tables for it.
 
     The queries see only the study's rows. Their results are checked and gated like any extract.
     """
-    spark = data[CONSENT].sparkSession
-    results = run_extracts(spark, folder, data, study.excluded, study.own_rows)
+    results = run_extracts(data[CONSENT].sparkSession, folder, data, study.excluded, study.own_rows)
     queried = replace(study, extracts={name: Extract(f"{name}.sql") for name in results})
-    sources = ChainMap({f"{name}.sql": df for name, df in results.items()}, data)
-    return release_study(queried, sources, output, release_date)
+    return queried, ChainMap({f"{name}.sql": df for name, df in results.items()}, data)
+
+
+def release_extract_folder(
+    study: LinkedStudy, data: TableSet, folder: str, output: str, release_date: date | None = None
+) -> Release:
+    """:func:`release_study` :func:`with_extract_folder`."""
+    return release_study(*with_extract_folder(study, data, folder), output, release_date)
 
 
 def write_release_set(spark: SparkSession, tables: TableSet, path: str) -> Release:

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 from cohortgate.functions.columns import present
 from cohortgate.functions.identifiers import digits_to_key
 from cohortgate.operators import cohort as cohorts
-from cohortgate.operators import gates, genomes, profiling
+from cohortgate.operators import doubts, gates, genomes, profiling
 from cohortgate.operators import roster as rosters
 from cohortgate.operators.disclosure import free_text_values
 from cohortgate.operators.joins import keep_members, key_set, splittable
-from cohortgate.operators.projection import Field, check_denylist, deidentify, project_allowlist
+from cohortgate.operators.projection import (
+    Field,
+    check_denylist,
+    project_allowlist,
+    redact_columns,
+    reduce_birth_dates,
+)
 from cohortgate.operators.tablesets import TableSet, stack, stack_named
 from cohortgate.sinks.text import write_audit_tsv, write_release_tsv
 from cohortgate.sources.forms import form_tables, header_has, records_to_store, rejected_records
 from cohortgate.sources.tables import inbox
-from cohortgate.workspace import materialize
+from cohortgate.workspace import materialize, run_together
 
 CONSENT, LINKS, SEQUENCING = "consent_manifest", "trial_links", "sequencing_manifest"
 GENOMES = "genomes"
@@ -35,7 +41,7 @@ class Inputs:
     shared: TableSet
     consent: DataFrame
     forms: TableSet = field(default_factory=dict)
-    quarantine: DataFrame | None = None
+    set_aside: TableSet = field(default_factory=dict)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -52,6 +58,11 @@ class Study(ABC):
     require_sequenced: bool = False
     snapshot: bool = False
 
+    @property
+    def folder(self) -> str:
+        """The folder that holds the study's dated releases."""
+        return self.name
+
     def own_rows(self, df: DataFrame) -> DataFrame:
         """The study's part of a table. One without a ``trial`` column is all its own."""
         return cohorts.filter_trial(df, self.name) if present(df, "trial") else df
@@ -64,6 +75,10 @@ class Study(ABC):
             consent = keep_members(consent, data[SEQUENCING], "patientid")
         return consent
 
+    def clinical_ids(self, data: TableSet) -> DataFrame:
+        """``(trial, trialno, clinical_id)``: the keys under which the study's forms know people."""
+        return self.own_rows(data[LINKS]).selectExpr("trial", "trialno", "patno AS clinical_id")
+
     def load(self, data: TableSet) -> Inputs:
         return Inputs(data, self.own_consent(data))
 
@@ -81,12 +96,16 @@ class Study(ABC):
 
     def reports(self, inputs: Inputs, cohort: TableSet, tables: TableSet) -> TableSet:
         """The audit tables, which stay with the data team."""
-        return {}
+        return inputs.set_aside
 
     def write_report(self, report: DataFrame, path: str) -> None:
         write_audit_tsv(report, path)
 
 
+def _patno(form: DataFrame) -> Column:
+    return F.col("patno") if present(form, "patno") else F.expr("bigint(NULL) AS patno")
+
+
 def _repeats_as_findings(repeats: DataFrame) -> DataFrame:
     return repeats.selectExpr(
         "'repeated_key' AS problem", "key_name AS subject", "key_value AS value", "n_rows"
@@ -116,11 +135,17 @@ class LinkedStudy(Study):
 
     Extracts named in ``excluded`` are neither checked nor written. With ``genomes_by_patient``,
     a consenting participant's genomes are released even without a clinical record.
+
+    Findings that would stop the release can instead be withheld, and listed among its audit tables:
+    ``settle_forms`` does so for consent forms, and ``settle_links`` for patnos. The key checks still
+    run on what is left.
     """
 
     extracts: Mapping[str, Extract]
     excluded: Collection[str] = ()
     genomes_by_patient: bool = False
+    settle_forms: bool = False
+    settle_links: bool = False
 
     @property
     def active_extracts(self) -> dict[str, Extract]:
@@ -133,7 +158,20 @@ class LinkedStudy(Study):
     def load(self, data: TableSet) -> Inputs:
         sources = (extract.source for extract in self.active_extracts.values())
         forms = {source: self.own_rows(data[source]) for source in dict.fromkeys(sources)}
-        return Inputs(data, self.own_consent(data), forms)
+        inputs = Inputs(data, self.own_consent(data), forms)
+        if self.settle_forms:
+            consent, withheld = doubts.settle_forms(inputs.consent)
+            inputs = replace(inputs, consent=consent, set_aside={"withheld_consent": withheld})
+        if self.settle_links:
+            links, withheld = doubts.settle_links(self.links(inputs), inputs.consent)
+            keyless = gates.check_required_key(forms, "patno", [self.name]).where("NOT ok")
+            inputs = Inputs(
+                ChainMap({LINKS: links}, data),
+                inputs.consent,
+                {name: links if name == LINKS else df.dropna(subset="patno") for name, df in forms.items()},
+                {**inputs.set_aside, "withheld_links": withheld, "keyless_rows": keyless},
+            )
+        return inputs
 
     def findings(self, inputs: Inputs) -> DataFrame:
         repeats = gates.repeated_cohort_keys(inputs.consent, self.links(inputs))
@@ -197,7 +235,10 @@ class LinkedStudy(Study):
     def row_counts(self, inputs: Inputs) -> DataFrame:
         """``(table_name, patno, n_rows)`` of the release, worked out without building it."""
         forms = (
-            stack(df.select(self._destinations(name), "patno") for name, df in inputs.forms.items())
+            stack(
+                df.select(self._destinations(name), _patno(df))
+                for name, df in inputs.forms.items()
+            )
             .where("table_name IS NOT NULL")
             .groupBy("table_name", "patno")
             .agg(F.count("*").alias("n_rows"))
@@ -270,25 +311,40 @@ class RosterStudy(Study):
         return ["trialno", self.key]
 
     def load(self, data: TableSet) -> Inputs:
-        forms, quarantine = {name: self.own_rows(data[name]) for name in self.forms}, None
+        forms = received = {name: self.own_rows(data[name]) for name in self.forms}
+        set_aside = {}
         if not self.forms:
             records = materialize(records_to_store(inbox(data, "form")))
-            quarantine = rejected_records(records)
             # A file without the key may have lost its header, and a record would name its columns.
-            usable = header_has(self.key) | F.col("form_name").isin(list(self.keyless))
-            forms = form_tables(records.where(usable), with_origin=False)
+            keyless = F.col("form_name").isin(list(self.keyless))
+            usable = header_has(self.key) | keyless.eqNullSafe(True)
+            forms, received = run_together(
+                records.sparkSession,
+                lambda: form_tables(records.where(usable), with_origin=False),
+                lambda: form_tables(records, with_origin=False),
+            )
+            withheld = records.where(~usable).groupBy("file_path", "form_name")
+            set_aside["withheld_files"] = withheld.agg(F.max("record_no").alias("n_records"))
+            set_aside["quarantine"] = rejected_records(records)
         forms = {name: self._with_numeric_keys(df) for name, df in forms.items()}
         if GENOMES in forms:
             raise ValueError(f"a form cannot be called {GENOMES}")
-        if forms:
-            check_denylist(forms, [*self.denylist, *self.birth_years])
-        return Inputs(data, self.own_consent(data), forms, quarantine)
+        if received:
+            check_denylist(received, [*self.denylist, *self.birth_years])
+        return Inputs(data, self.own_consent(data), forms, set_aside)
 
     def _with_numeric_keys(self, form: DataFrame) -> DataFrame:
         keys = present(form, [self.key, *(self.numbers.sources if self.numbers else ())])
         as_text = [key for key in keys if (key, "string") in form.dtypes]
         return form.withColumns({key: digits_to_key(key) for key in as_text}) if as_text else form
 
+    def clinical_ids(self, data: TableSet) -> DataFrame:
+        if not self.numbers:
+            return super().clinical_ids(data)
+        return self.identities(self.load(data)).select(
+            F.lit(self.name).alias("trial"), "trialno", F.col(self.key).alias("clinical_id")
+        )
+
     def identities(self, inputs: Inputs) -> DataFrame:
         if not self.numbers:
             return self.own_rows(inputs.shared[LINKS]).select(*self.identity_columns)
@@ -313,7 +369,13 @@ class RosterStudy(Study):
         if not inputs.forms:
             return {}
         packed = self.numbers.sources if isinstance(self.numbers, PackedNumbers) else ()
-        forms = deidentify(inputs.forms, [*self.denylist, *packed], self.birth_years)
+        forms = {
+            name: reduce_birth_dates(df.drop(*present(df, [*self.denylist, *packed])), self.birth_years)
+            for name, df in inputs.forms.items()
+        }
+        # A trial number in a form that passes ungated would name somebody whose consent is unknown.
+        for name in forms.keys() & self.keyless:
+            forms[name] = redact_columns(forms[name], present(forms[name], "trialno"))
         return cohorts.filter_set_mixed_keys(
             {name: df for name, df in forms.items() if df.columns},
             {self.key: roster},
@@ -332,14 +394,12 @@ class RosterStudy(Study):
 
     def reports(self, inputs: Inputs, cohort: TableSet, tables: TableSet) -> TableSet:
         manifest = rosters.participant_manifest(cohort["roster"], inputs.shared[SEQUENCING])
-        reports = {"participant_manifest": manifest}
+        reports = {"participant_manifest": manifest, **inputs.set_aside}
         if inputs.forms:
             reports["table_dims"] = profiling.table_dims(inputs.forms)
             reports["null_profile"] = profiling.null_profile(inputs.forms)
         if self.free_text:
             reports["free_text"] = free_text_values(tables, self.free_text)
-        if inputs.quarantine is not None:
-            reports["quarantine"] = inputs.quarantine
         return reports
 
 
@@ -347,6 +407,11 @@ class RosterStudy(Study):
 class GenomesOnlyStudy(Study):
     """A study whose clinical data has not arrived: only its delivered genomes are released."""
 
+    @property
+    def folder(self) -> str:
+        """Apart from the full releases of the study, which may fall on the same day."""
+        return f"{self.name}-genomes"
+
     def select_cohort(self, inputs: Inputs) -> TableSet:
         return {"consent": cohorts.flag_eligible(inputs.consent, inputs.shared[SEQUENCING])}
 

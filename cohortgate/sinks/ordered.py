@@ -24,6 +24,8 @@ def write_sorted(
     sizes of the files before, so no step needs all rows in one task.
     """
     spark = df.sparkSession
+    if n_files and n_files > MAX_FILES:
+        raise ValueError(f"the names of more than {MAX_FILES} files would not sort in order")
     if (n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))) > MAX_FILES:
         n_files = MAX_FILES
     ranges = df.repartitionByRange(n_files, *order) if n_files else df.repartitionByRange(*order)

@@ -11,12 +11,49 @@ from pyspark.sql import functions as F
 
 from cohortgate import files
 from cohortgate.functions.text import null_if_missing
+from cohortgate.operators.ordering import in_ranges, with_running_total
 from cohortgate.workspace import run_each
 
 # A file is dealt out to the tasks that parse its fields in runs of this many records.
 RUN_RECORDS = 2_000
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return not spark.read.load(path, "binaryFile").where(f"length > {split_bytes}").isEmpty()
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """``(file, number, record)``: a line ends a record if its file's quotes so far are even."""
+    ordered = in_ranges(lines, ["file", "place"])
+    quotes = with_running_total(ordered, ["file"], "place", F.col("quotes"), "so_far")
+    begins = F.expr("1 - (so_far - quotes) % 2")
+    numbered = with_running_total(quotes, ["file"], "place", begins, "number")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
+    return numbered.groupBy("file", "number").agg(record).where("record <> ''")
+
+
+def _in_splits(whole: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
+    """The rows of ``whole`` and their ``_file``, with every file shared among tasks."""
+    spark = whole.sparkSession
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
+    )
+    if lines.where("quotes % 2 = 1").isEmpty():
+        rows = spark.read.csv(path, whole.schema, header=True, enforceSchema=False, **options)
+        return rows.selectExpr("*", "_metadata.file_path AS _file")
+    header = F.transform(split_fields(F.col("record"), options["sep"]), F.lower)
+    fitting = header == F.lit([name.lower() for name in whole.columns])
+    misfit = F.raise_error(F.concat(F.lit("unexpected header in "), "file"))
+    rows = _joined_records(lines).where(F.when(F.col("number") > 1, True).when(~fitting, misfit))
+    parsed = F.inline(F.array(F.from_csv("record", whole.schema.toDDL(), options)))
+    return rows.select(parsed, F.col("file").alias("_file"))
+
+
 def scan_delimited(
     spark: SparkSession,
     path: str,
@@ -24,27 +61,26 @@ def scan_delimited(
     schema: str | None = None,
     origin: str | None = None,
     infer_types: bool = False,
+    split_files: bool = True,
 ) -> DataFrame:
     """Read double-quoted text with a header. Empty fields and ``NA`` are null; ``#`` is data.
 
     Columns are text, which keeps leading zeros, unless a schema is given or types are inferred in
     an extra pass. A malformed record stops the job. ``origin`` names a column to add, with the
     file that each row came from.
+
+    Large files are shared among tasks, even if quoted values hold line breaks. That relies on
+    quotes being paired: for files with stray ones in unquoted values, turn ``split_files`` off.
     """
-    df = spark.read.csv(
-        path,
-        schema=schema,
-        sep=sep,
-        header=True,
-        inferSchema=infer_types,
-        enforceSchema=False,
-        escape='"',
-        multiLine=True,
-        nullValue="NA",
-        mode="FAILFAST",
+    options = {"sep": sep, "escape": '"', "nullValue": "NA", "mode": "FAILFAST"}
+    whole = spark.read.csv(
+        path, schema, header=True, inferSchema=infer_types, enforceSchema=False, multiLine=True, **options
     )
-    if origin:
-        df = df.withColumn(origin, F.col("_metadata.file_path"))
+    if split_files and _has_large_file(spark, path):
+        df = _in_splits(whole, path, options)
+    else:
+        df = whole.selectExpr("*", "_metadata.file_path AS _file")
+    df = df.withColumnRenamed("_file", origin) if origin else df.drop("_file")
     return df.withColumns(
         {name: null_if_missing(name) for name, kind in df.dtypes if kind == "string"}
     )
@@ -59,6 +95,11 @@ def scan_table_set(
     return {name.rsplit(".", 1)[0]: df for name, df in tables.items()}
 
 
+def text_content() -> Column:
+    """A binary file's ``content`` as text, without a byte order mark."""
+    return F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "")
+
+
 def scan_received_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files under a folder, one row each, in the shape that the intake steps take.
 
@@ -71,7 +112,7 @@ def scan_received_files(spark: SparkSession, folder: str, pattern: str = "*") ->
         F.col("path").alias("file_path"),
         F.regexp_extract("path", r"([^/]*?)(\.[^./]*)?\z", 1).alias("form_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.regexp_replace(F.col("content").cast("string"), r"\A\x{FEFF}", "").alias("body"),
+        text_content().alias("body"),
         F.col("content").alias("workbook"),
     )
 

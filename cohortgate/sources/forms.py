@@ -18,6 +18,7 @@ NAMELESS_FORMS = {None: "(unnamed)", "": "(blank)"}
 # More distinct column names than this mean that data is being read as headers.
 MAX_COLUMNS = 100_000
 
+_FILE = ("file_path", "form_name")
 _ACCEPTED = "record_no > 0 AND size(fields) = size(header)"
 _NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
 _INTEGER = r"^-?[0-9]{1,18}\z"
@@ -25,12 +26,12 @@ _INTEGER = r"^-?[0-9]{1,18}\z"
 
 def form_records(received: DataFrame) -> DataFrame:
     """The records of all form files, accepted or not, and their headers as record 0."""
-    return parse_records(received, FORM_SEPARATOR, keep=("file_path", "form_name"))
+    return parse_records(received, FORM_SEPARATOR, _FILE)
 
 
 def records_to_store(received: DataFrame) -> DataFrame:
     """:func:`form_records` with each form's together, so that reading one skips the others."""
-    return form_records(received.sortWithinPartitions("form_name"))
+    return parse_records(received, FORM_SEPARATOR, _FILE, cluster_by="form_name")
 
 
 def header_has(name: str) -> Column:
@@ -38,6 +39,11 @@ def header_has(name: str) -> Column:
     return F.exists("header", lambda written: written.rlike(rf"(?iu)\A{re.escape(name)}\z"))
 
 
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The records below a header that have as many fields as it."""
+    return records.where(_ACCEPTED)
+
+
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records with more or fewer fields than their header."""
     return records.where("size(fields) <> size(header)")
@@ -58,33 +64,36 @@ def form_cells(records: DataFrame) -> DataFrame:
     )
 
 
-def _form_columns(records: DataFrame) -> dict[str | None, dict[str, list[str]]]:
+def _form_columns(records: DataFrame, max_columns: int) -> dict[str | None, dict[str, list[str]]]:
     """Per form, its columns in their usual order, each with the spellings that files use for it."""
     found = (
         records.where("record_no = 0")
         .selectExpr("form_name", "posexplode(header) AS (place, name)")
         .groupBy("form_name", "name")
         .agg(F.avg("place").alias("place"), F.count("*").alias("n_files"))
-        .limit(MAX_COLUMNS + 1)
+        .limit(max_columns + 1)
         .collect()
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the form files have more than {MAX_COLUMNS} different column names")
+    if len(found) > max_columns:
+        raise ValueError(f"the form files have more than {max_columns} different column names")
     forms: dict[str | None, dict[str, list[str]]] = {}
     for row in sorted(found, key=lambda row: (row.place, -row.n_files, row.name)):
         forms.setdefault(row.form_name, {}).setdefault(row.name.lower(), []).append(row.name)
     return forms
 
 
-def form_tables(records: DataFrame, with_origin: bool = True) -> dict[str, DataFrame]:
+def form_tables(
+    records: DataFrame, with_origin: bool = True, max_columns: int = MAX_COLUMNS
+) -> dict[str, DataFrame]:
     """One table of text columns per form: the accepted records of its files, aligned by name.
 
     Names that differ only in case are one column, as they are to Spark. ``records`` is read once
-    per form, so it should be the stored result of :func:`records_to_store`.
+    per form, so it should be the stored result of :func:`records_to_store`. The column names become
+    schemas, so more than ``max_columns`` of them across all forms is an error.
     """
     origin = ORIGIN if with_origin else ()
     tables = {}
-    for form, columns in _form_columns(records).items():
+    for form, columns in _form_columns(records, max_columns).items():
         values = (
             null_if_missing(F.coalesce(*map(field_named, spellings))).alias(
                 f"{spellings[0]} (form)" if name in ("", *origin) else spellings[0]

@@ -21,11 +21,16 @@ def _header(spark: SparkSession, path: str) -> str | None:
 
 
 def _lines_below(spark: SparkSession, path: str, header: str | None) -> DataFrame:
-    return spark.read.text(path).toDF("line").where(F.col("line") != F.lit(header))
+    """All lines but one header per file. A split does not know its lines' places, so they are counted."""
+    lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path")
+    like_header = F.col("line") == F.lit(header)
+    repeats = lines.where(like_header).groupBy("file_path", "line").count()
+    in_data = repeats.where("count > 1").selectExpr("line", "explode(sequence(2, count))")
+    return lines.where(~like_header).select("line").union(in_data.select("line"))
 
 
 def scan_data_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` of a table, except those that repeat its header. Large files are split."""
+    """Each ``line`` of a table, except the header of each file. Large files are split."""
     return _lines_below(spark, path, _header(spark, path))
 
 

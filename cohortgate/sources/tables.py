@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortgate.sources.case_reports import CASE_REPORTS, table_schema
 from cohortgate.workspace import run_each
 
 _CONSENT_FIELDS = """trial string, patientid string, trialno string, valid_consent boolean,
@@ -40,6 +41,7 @@ SCHEMAS = {
         wbc double, invname string, compby string, comments string, ct_node_spec string""",
     "inbox_files": """file_path string, kind string, form_name string, received_at timestamp_ntz,
         body string, workbook binary""",
+    **{table: table_schema(table) for table in CASE_REPORTS},
 }
 
 

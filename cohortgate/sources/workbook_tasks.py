@@ -135,9 +135,10 @@ def read_sheets(workbooks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             except _DAMAGE as error:
                 rows, problem = {}, f"unreadable: {error}"
             header = rows.setdefault(1, ((), ()))[0]
-            pending += [(path, row_no, header, *row, problem) for row_no, row in rows.items()]
-            if len(pending) >= _BATCH_ROWS:
-                yield pa.record_batch(list(zip(*pending)), schema=SHEET_ROW)
-                pending = []
+            for row_no in list(rows):
+                pending.append((path, row_no, header, *rows.pop(row_no), problem))
+                if len(pending) >= _BATCH_ROWS:
+                    yield pa.record_batch(list(zip(*pending)), schema=SHEET_ROW)
+                    pending = []
     if pending:
         yield pa.record_batch(list(zip(*pending)), schema=SHEET_ROW)

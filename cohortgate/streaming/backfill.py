@@ -1,19 +1,69 @@
-"""Feeding stored tables to a streaming job, to build its state from history."""
+"""Feeding stored tables to a streaming job: first their history, and on later runs what is new."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortgate import files
-from cohortgate.streaming.batches import read_arrivals
+from cohortgate.streaming.batches import MAX_BATCH_BYTES, read_arrivals
 from cohortgate.workspace import run_each
 
 INSTALMENTS = 3
 
+_FILE = ["_file", "_size", "_modified"]
+_FILES = "_file string, _size long, _modified timestamp, _rows long"
+
+
+def _with_origin(table: DataFrame) -> DataFrame:
+    return table.selectExpr(
+        "*",
+        "_metadata.file_path AS _file",
+        "_metadata.file_size AS _size",
+        "_metadata.file_modification_time AS _modified",
+        "_metadata.row_index AS _row",
+    )
+
+
+def _in_arrival_order(table: DataFrame, new_files: DataFrame, instalments: int) -> DataFrame:
+    """The rows of some files, cut into consecutive instalments. The windows see one row per file."""
+    so_far, overall = Window.orderBy("_modified", "_file"), Window.partitionBy()
+    count = F.greatest(F.lit(instalments), F.ceil(F.sum("_size").over(overall) / MAX_BATCH_BYTES))
+    places = new_files.select(
+        "_file",
+        (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"),
+        (F.sum("_rows").over(overall) / count).alias("_each"),
+    )
+    rows = _with_origin(table).join(places, "_file")
+    return rows.selectExpr(*table.columns, "floor((_before + _row) / _each) AS instalment")
+
+
+def _stage(table: DataFrame, waiting: str, landing: str, instalments: int) -> None:
+    """Copy the rows that no earlier run has copied, with a list of the files that they came from."""
+    spark = table.sparkSession
+    n_runs = files.count_numbered(spark, waiting)
+    draft = files.draft_beside(f"{waiting}/{n_runs + 1}")
+    listed = _with_origin(table).groupBy(*_FILE).agg((F.max("_row") + 1).alias("_rows"))
+    known = listed.limit(0)
+    if n_runs:
+        known = spark.read.schema(_FILES).parquet(f"{waiting}/{n_runs}/files")
+        if listed.join(known, _FILE, "left_anti").isEmpty():
+            return
+    listed.write.parquet(f"{draft}/files")
+    listed = spark.read.schema(_FILES).parquet(f"{draft}/files")
+    if n_runs and not known.join(listed, _FILE, "left_anti").isEmpty():
+        # A file was rewritten, so only the rows themselves can tell what is new.
+        copied = [landing, *(f"{waiting}/{run}/rows" for run in range(1, n_runs + 1))]
+        earlier = spark.read.schema(table.schema).parquet(*copied, recursiveFileLookup=True)
+        rows = table.exceptAll(earlier).withColumn("instalment", F.lit(0))
+    else:
+        rows = _in_arrival_order(table, listed.join(known, _FILE, "left_anti"), instalments)
+    rows.write.partitionBy("instalment").parquet(f"{draft}/rows")
+    files.move(spark, draft, f"{waiting}/{n_runs + 1}")
+
 
 def backfill(
     tables: Sequence[DataFrame],
@@ -21,28 +71,28 @@ def backfill(
     start: Callable[..., StreamingQuery],
     instalments: int = INSTALMENTS,
 ) -> None:
-    """Deliver all rows of the tables in instalments, running the job after each.
+    """Deliver the rows that the job has not had yet, in instalments, running it after each.
 
-    ``start`` gets one stream per table. Each run ends and the next resumes from its checkpoint, as
-    with scheduled runs, and an interrupted backfill goes on where it stopped. Rows are dealt to
-    the instalments at random, which keeps them even; the jobs accept any order.
+    The tables are scans of Parquet files, and ``start`` gets one stream for each. Instalments
+    follow the order of arrival, so each touches only a short stretch of history. Each run ends and
+    the next resumes from its checkpoint, and an interrupted backfill goes on where it stopped.
     """
     spark = tables[0].sparkSession
+    due: dict[int, list[tuple[str, str]]] = {0: []}
 
     def prepare(index: int) -> DataFrame:
         waiting, landing = f"{folder}/waiting/{index}", f"{folder}/landing/{index}"
-        if not files.exists(spark, waiting):
-            draft = files.draft_beside(waiting)
-            dealt = tables[index].withColumn("instalment", F.floor(F.rand(index) * instalments))
-            dealt.write.partitionBy("instalment").parquet(draft)
-            files.move(spark, draft, waiting)
         files.make_folder(spark, landing)
+        _stage(tables[index], waiting, landing, instalments)
+        for run in files.list_names(spark, waiting):
+            for name in files.list_names(spark, f"{waiting}/{run}/rows"):
+                number = int(name.removeprefix("instalment="))
+                delivery = f"{waiting}/{run}/rows/{name}", f"{landing}/{run}-{number}"
+                due.setdefault(number, []).append(delivery)
         return read_arrivals(spark, landing, tables[index].schema)
 
     streams = run_each(spark, prepare, range(len(tables)))
-    for number in range(instalments):
-        for index in streams:
-            due = f"{folder}/waiting/{index}/instalment={number}"
-            if files.exists(spark, due):
-                files.move(spark, due, f"{folder}/landing/{index}/{number}")
+    for number in sorted(due):
+        for source, target in due[number]:
+            files.move(spark, source, target)
         start(*streams.values()).awaitTermination()

@@ -2,20 +2,23 @@
 
 Edits and forms arrive up to a year late and none may be dropped, so no watermark could ever
 release state. What a job must remember therefore lives in Parquet tables, not in executor memory,
-and each micro-batch is reduced before it is shuffled or stored.
+and each micro-batch is reduced before it is shuffled or stored. Those tables are sorted by a key that
+roughly follows the order of arrival, so a batch reads only the stretches of history that it touches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from cohortgate.operators.joins import drop_members
 from cohortgate.sinks.store import Change, TableStore
@@ -23,6 +26,8 @@ from cohortgate.sinks.store import Change, TableStore
 Trigger = Mapping[str, Any] | None
 
 MAX_BATCH_BYTES = 64 * 2**30
+# A batch that touches more stretches than this reads everything from its first to its last.
+_MAX_STRETCHES = 48
 
 _setting_lock = Lock()
 
@@ -65,12 +70,12 @@ def start_applying(
     store = TableStore(stream.sparkSession, path)
 
     def handle(batch: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
-        if name in store.batches:
+        last = next((name for name in reversed(store.batches) if name.startswith("batch-")), None)
+        if last and number <= int(last.removeprefix("batch-")):
             # Stateful operators upstream commit their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change(name) as change:
+        with store.change(f"batch-{number}", forget=last) as change:
             apply(change, batch)
 
     return (
@@ -82,16 +87,27 @@ def start_applying(
     )
 
 
-def overlapping(
-    stored: DataFrame, column: str, rows: DataFrame, earliest: str, latest: str
-) -> DataFrame:
-    """The stored rows within the span of two SQL expressions over ``rows``.
+def _stretch(value: str, kind: object) -> str:
+    """A coarse group of neighbouring values: a quarter of a year, a plate, or a range of ids."""
+    if kind == TimestampNTZType():
+        return f"trunc({value}, 'quarter')"
+    return f"substring_index({value}, '-', 1)" if kind == StringType() else f"{value} DIV 65536"
+
+
+def touched(rows: DataFrame, column: str, earliest: str = "", latest: str = "") -> Column:
+    """A filter on a stored ``column`` for the spans that its values in ``rows`` cover.
 
-    The bounds reach the Parquet scan, so a batch reads only the stretch of history that it touches.
+    Two SQL expressions over ``rows`` can give each row a span of its own. The bounds reach the
+    Parquet scan, and a late row adds only its own stretch to what is read.
     """
-    low, high = rows.selectExpr(f"string(min({earliest}))", f"string(max({latest}))").first()
-    kind = stored.schema[column].dataType
-    return stored.where(F.col(column).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
+    earliest, latest = earliest or column, latest or column
+    kind = rows.selectExpr(earliest).schema[0].dataType
+    bounds = F.expr(f"string(min({earliest}))"), F.expr(f"string(max({latest}))")
+    spans = rows.groupBy(F.expr(_stretch(earliest, kind))).agg(*bounds).take(_MAX_STRETCHES + 1)
+    if len(spans) > _MAX_STRETCHES:
+        spans = rows.agg(*bounds).collect()
+    within = (F.col(column).between(*(F.lit(end).cast(kind) for end in span[-2:])) for span in spans)
+    return reduce(or_, within, F.lit(False))
 
 
 def append_unseen(
@@ -100,15 +116,21 @@ def append_unseen(
     rows: DataFrame,
     keys: Sequence[str],
     partition_by: Sequence[str] = (),
+    within: Column | None = None,
 ) -> DataFrame:
     """Append, once each, the rows whose keys the table lacks, and return them.
 
     Rows with equal keys must be copies. The first key should roughly follow the order of arrival.
+    ``within`` is its :func:`touched` filter, if the caller has one already.
     """
+
+    def in_order(df: DataFrame) -> DataFrame:
+        return df.sortWithinPartitions(*partition_by, keys[0])
+
     unseen = rows.dropDuplicates(list(keys))
     if name in change.store.table_names:
-        stored = overlapping(change.store.read(name), keys[0], rows, keys[0], keys[0])
+        stored = change.store.read(name).where(touched(rows, keys[0]) if within is None else within)
         unseen = drop_members(unseen, stored, keys, unique=True)
-    written = change.append(name, unseen, partition_by)
-    change.fold(name, partition_by=partition_by)
+    written = change.append(name, in_order(unseen), partition_by)
+    change.fold(name, in_order, partition_by)
     return written

@@ -12,7 +12,7 @@ from cohortgate.operators.consent import EDIT_ORDER, first_versions
 from cohortgate.operators.joins import key_set, latest_per_key
 from cohortgate.operators.tablesets import stack
 from cohortgate.sinks.store import Change, TableStore
-from cohortgate.streaming.batches import Trigger, append_unseen, overlapping, start_applying
+from cohortgate.streaming.batches import Trigger, append_unseen, start_applying, touched
 from cohortgate.workspace import run_together
 
 ALERT_DAYS = 30
@@ -95,8 +95,8 @@ def _new_alerts(store: TableStore, edits: DataFrame, entries: DataFrame, days: i
     before, after = (f"entered_at - {reach}", "entered_at"), ("changed_at", f"changed_at + {reach}")
     old_edits, old_entries = run_together(
         store.spark,
-        lambda: overlapping(store.read("edits"), "changed_at", entries, *before),
-        lambda: overlapping(store.read("entries"), "entered_at", edits, *after),
+        lambda: store.read("edits").where(touched(entries, "changed_at", *before)),
+        lambda: store.read("entries").where(touched(edits, "entered_at", *after)),
     )
     of_new_edits = _entries_soon_after(edits, old_entries.union(entries), days)
     return of_new_edits.union(_entries_soon_after(old_edits, entries, days))
@@ -127,7 +127,7 @@ def watch_withdrawals(
         entries = batch.where("entry IS NOT NULL").select("entry.*")
         new_edits, new_entries = run_together(
             change.store.spark,
-            lambda: append_unseen(change, "edits", linked, ["update_id", "patno"]),
+            lambda: append_unseen(change, "edits", linked, ["changed_at", "update_id", "patno"]),
             lambda: append_unseen(change, "entries", entries, ["entered_at", "visit_id"]),
         )
         change.append("alerts", _new_alerts(change.store, new_edits, new_entries, days))

@@ -11,13 +11,14 @@ from cohortgate.operators.genomes import latest_report_lines
 from cohortgate.operators.joins import keep_members, latest_per_key, per_key
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.sources.plates import plate_samples
-from cohortgate.streaming.batches import Trigger, start_applying
+from cohortgate.streaming.batches import Trigger, start_applying, touched
 from cohortgate.workspace import run_each
 
 _REGISTER = """sample_well string, sample_id string, file_path string, received_at timestamp_ntz,
     n_files bigint"""
 _TOTALS = "week_start date, build string, status string, n_deliveries bigint, total_bytes bigint"
-_DATES = "patientid string, germline_date date, tumour_date date, ready_before boolean"
+_DATES = """first_well string, patientid string, germline_date date, tumour_date date,
+    ready_before boolean"""
 _GROUP = ("week_start", "build", "status")
 _DELIVERY = ["platekey", "deliveryid"]
 _PAIRED = "germline_date IS NOT NULL AND tumour_date IS NOT NULL"
@@ -52,6 +53,10 @@ def _summed(totals: DataFrame) -> DataFrame:
     )
 
 
+def _latest_by_well(lines: DataFrame) -> DataFrame:
+    return latest_report_lines(lines).sortWithinPartitions("platekey")
+
+
 def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
     """Keep weekly totals per build and status. A restated delivery leaves its earlier group."""
     lines = report.where("platekey IS NOT NULL AND deliveryid IS NOT NULL").select(
@@ -66,10 +71,11 @@ def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> S
 
     def apply(change: Change, batch: DataFrame) -> None:
         stored = change.store.read("deliveries", lines.schema.toDDL())
-        touched = keep_members(stored, batch, _DELIVERY).selectExpr("*", "true AS counted")
+        stored = stored.where(touched(batch, "platekey"))
+        restated = keep_members(stored, batch, _DELIVERY).selectExpr("*", "true AS counted")
         # Each delivery in the batch takes back what it was counted as, and adds what it is now.
         corrections = (
-            touched.unionByName(batch.selectExpr("*", "false AS counted"))
+            restated.unionByName(batch.selectExpr("*", "false AS counted"))
             .groupBy(*_DELIVERY)
             .agg(
                 F.expr(f"max({line}) FILTER (WHERE counted) AS old"), F.expr(f"max({line}) AS new")
@@ -82,7 +88,7 @@ def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> S
                 "n_deliveries * coalesce(line.bam_size, 0) AS total_bytes",
             )
         )
-        merges = {"totals": (corrections, _summed), "deliveries": (batch, latest_report_lines)}
+        merges = {"totals": (corrections, _summed), "deliveries": (batch, _latest_by_well)}
         run_each(change.store.spark, lambda name: change.merge(name, *merges[name]), merges)
 
     return start_applying(lines, path, apply, trigger)
@@ -94,15 +100,17 @@ def delivery_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _earliest_dates(dates: DataFrame) -> DataFrame:
-    return dates.groupBy("patientid").agg(
+    earliest = dates.groupBy("first_well", "patientid").agg(
         F.min("germline_date").alias("germline_date"),
         F.min("tumour_date").alias("tumour_date"),
         F.max("ready_before").alias("ready_before"),
     )
+    return earliest.sortWithinPartitions("first_well")
 
 
 def _dates_by_kind(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr(
+        "first_well",
         "patientid",
         "IF(germline, delivery_date, NULL) AS germline_date",
         "IF(germline, NULL, delivery_date) AS tumour_date",
@@ -116,22 +124,33 @@ def await_pairs(
     """Keep the list of patients for whom the report completes a germline and tumour pair.
 
     A pair that the manifest already has is not announced. A late line can still bring an announced
-    patient's dates forward.
+    patient's dates forward. The manifest is copied at the first start. Patients are stored in the
+    order of their first well, so that a batch reads only those of the plates that it concerns.
     """
     delivered = "path IS NOT NULL AND delivery_date IS NOT NULL"
-    samples = manifest.where("patientid IS NOT NULL").withColumn("germline", is_germline())
     store = TableStore(report.sparkSession, path)
     if not store.version:
-        known = _earliest_dates(_dates_by_kind(samples.where(delivered)))
+        firsts = per_key(manifest, "patientid", F.min("sample_well").alias("first_well"))
+        samples = manifest.join(firsts, "patientid").select(
+            "sample_well",
+            "first_well",
+            "patientid",
+            is_germline().alias("germline"),
+            F.expr(f"IF({delivered}, delivery_date, NULL) AS delivery_date"),
+        )
         with store.change("manifest") as change:
+            samples = change.append("samples", samples.orderBy("sample_well"))
+            known = _earliest_dates(_dates_by_kind(samples.where("delivery_date IS NOT NULL")))
             change.append("dates", known.withColumn("ready_before", F.expr(_PAIRED)))
 
     def apply(change: Change, batch: DataFrame) -> None:
         earliest = per_key(batch, "sample_well", F.min("delivery_date").alias("delivery_date"))
-        dates = _dates_by_kind(samples.drop("delivery_date").join(earliest, "sample_well"))
-        touched = change.merge("dates", dates, _earliest_dates)
-        before = keep_members(change.store.read("dates"), touched, "patientid", unique=True)
-        ready = _earliest_dates(before.union(touched)).where(f"{_PAIRED} AND NOT ready_before")
+        wells = change.store.read("samples").where(touched(batch, "sample_well"))
+        dates = _dates_by_kind(wells.drop("delivery_date").join(earliest, "sample_well"))
+        added = change.merge("dates", dates, _earliest_dates)
+        nearby = change.store.read("dates").where(touched(added, "first_well"))
+        before = keep_members(nearby, added, "patientid", unique=True)
+        ready = _earliest_dates(before.union(added)).where(f"{_PAIRED} AND NOT ready_before")
         change.merge("ready", ready, _earliest_dates)
 
     news = report.where(delivered).selectExpr("platekey AS sample_well", "delivery_date")
@@ -141,6 +160,6 @@ def await_pairs(
 def ready_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The patients that :func:`await_pairs` has announced, and the day their pair was complete."""
     ready = TableStore(spark, path).read_merged("ready", _earliest_dates, _DATES)
-    return ready.drop("ready_before").withColumn(
+    return ready.drop("first_well", "ready_before").withColumn(
         "ready_date", F.greatest("germline_date", "tumour_date")
     )

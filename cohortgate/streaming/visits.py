@@ -12,7 +12,13 @@ from cohortgate.operators.cohort import PARTICIPANT
 from cohortgate.operators.joins import keep_members
 from cohortgate.operators.projection import mid_month, project_allowlist
 from cohortgate.sinks.store import Change, TableStore
-from cohortgate.streaming.batches import Trigger, append_unseen, start_applying, state_partitions
+from cohortgate.streaming.batches import (
+    Trigger,
+    append_unseen,
+    start_applying,
+    state_partitions,
+    touched,
+)
 from cohortgate.workspace import run_together
 
 GATED_INPUT = ("visit_id", "entered_at", "trial", "patno", "timepoint", "assessdaten", "hb", "wbc")
@@ -42,10 +48,12 @@ def release_visits(
     def apply(change: Change, batch: DataFrame) -> None:
         allowed = keep_members(batch, cohort, PARTICIPANT, unique=True)
         allowed = allowed.withColumn(_TRIAL_FOLDER, folder_safe("trial"))
+        keyless = batch.where("patno IS NULL")
+        within = touched(batch, "entered_at") if change.store.version else None
         run_together(
             change.store.spark,
-            lambda: append_unseen(change, "visits", allowed, _VERSION, [_TRIAL_FOLDER]),
-            lambda: append_unseen(change, "quarantine", batch.where("patno IS NULL"), _VERSION),
+            lambda: append_unseen(change, "visits", allowed, _VERSION, [_TRIAL_FOLDER], within),
+            lambda: append_unseen(change, "quarantine", keyless, _VERSION, within=within),
         )
 
     return start_applying(project_allowlist(visits, _RELEASED_FIELDS), path, apply, trigger)

@@ -9,7 +9,8 @@ import pytest
 from cohortgate.cli import find_jobs
 from tests.support import assert_matches_sql
 
-JOBS = find_jobs()
+# The one job left out reads an inbox folder instead of the tables.
+JOBS = {name: job for name, job in find_jobs().items() if name != "intake_inbox_folder"}
 
 
 def _statement(job):

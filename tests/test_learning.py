@@ -1,5 +1,6 @@
 import json
 import random
+from datetime import date, timedelta
 from pathlib import Path
 from statistics import fmean
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortgate.jobs import learning
-from cohortgate.learning import match_probability, tumour_content
+from cohortgate.learning import match_probability, record_linkage, tumour_content
 from tests.support import assert_matches_sql, bag, duck, frame
 
 
@@ -122,8 +123,32 @@ def test_match_probability_tells_slips_from_other_people(spark):
         frame(spark, "consent_manifest", [*forms, {"consent_id": -1}]),
         {"biobank": frame(spark, "biobank_manifest", [*records, records[0], (None, None, "book")])},
     )
-    model = match_probability.learn_match_model(compared)
+    model = match_probability.learn_match_model(compared, len(forms) * len(records))
     judged = compared.select("consent_id", "other_patientid", model.predict()).collect()
     verdicts = bag([(owners[other] == form, chance > 0.5) for form, other, chance in judged])
     assert verdicts[False, False] > 50 and verdicts[True, True] > 1400
     assert verdicts[True, False] + verdicts[False, True] <= 0.01 * len(judged)
+
+
+def test_every_disagreeing_pair_that_shares_a_real_number_is_scored(spark, medium_dir, tmp_path):
+    sharing = duck(medium_dir).sql(
+        """SELECT consent_id, b.patientid FROM consent_manifest c JOIN biobank_manifest b
+        USING (trialno) WHERE trialno <> '000-0000' AND b.patientid <> coalesce(c.patientid, '')"""
+    )
+    scored = learning.learn_linkage_without_labels(spark, medium_dir, str(tmp_path))
+    assert set(sharing.fetchall()) <= bag(scored.select("consent_id", "other_patientid")).keys()
+    assert json.loads((tmp_path / "model.json").read_text())["converged"]
+
+
+def test_no_learned_date_slip_is_discarded(spark):
+    # Made-up people, each of whose forms is off by another number of days.
+    born = {n: date(1900 + n, 1, 1) for n in range(1, 61)}
+    people = frame(spark, "randomisations", [(n, "T", "AB", day) for n, day in born.items()])
+    rows = [
+        {"consent_id": n, "trial": "T", "form_initials": "AB", "form_dob": day + timedelta(n)}
+        for n, day in born.items()
+    ]
+    forms = frame(spark, "consent_manifest", rows).selectExpr("*", "consent_id AS known_patno")
+    slips = record_linkage.learn_date_slips(forms, people)
+    found = record_linkage.find_candidates(forms, people, slips).where("alone")
+    assert bag(found.select("consent_id", "patno")) == bag([(n, n) for n in born])

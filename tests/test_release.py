@@ -1,3 +1,5 @@
+import shutil
+import warnings
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -5,7 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cohortgate.jobs import releases
+from cohortgate.jobs import releases, releases_sql, shared_sql
+from cohortgate.operators import doubts
 from cohortgate.operators.projection import UnknownFieldError, mid_month
 from cohortgate.plans import amendments, programme, refresh
 from cohortgate.plans.release import (
@@ -20,7 +23,7 @@ from cohortgate.sinks.store import TableStore
 from cohortgate.sources.delimited import scan_table_set
 from cohortgate.sources.tables import SCHEMAS, TrialTables
 from cohortgate.sources.workbooks import CONSENT_HEADERS
-from tests.support import NO, YES, bag, file_states, frame, text_files, text_rows, workbook
+from tests.support import NO, YES, bag, duck, file_states, frame, text_files, text_rows, workbook
 
 DAY = date(2020, 3, 1)
 IDENTIFYING = {
@@ -125,7 +128,8 @@ def test_a_failed_release_is_finished_with_its_first_cohort(spark, tmp_path):
     finished = file_states(path / "tables")
 
     data["consent_manifest"] = data["consent_manifest"].withColumn("valid_consent", F.lit(True))
-    release = release_study(programme.ALDER, data, str(tmp_path), DAY)
+    release = release_study(programme.ALDER, data, str(tmp_path))
+    assert release.path == str(path)
     assert (release.receipts["deaths"]["run"], release.receipts["visits"]["run"]) == (1, 2)
     assert finished.items() <= file_states(path / "tables").items()
     assert [row["patno"] for row in text_rows(path / "tables/visits")] == ["1", "1"]
@@ -196,6 +200,22 @@ def test_a_file_that_lost_its_header_leaks_nothing_through_column_names(spark, t
     assert [row['"record_no"'] for row in text_rows(f"{release.path}/audit/quarantine")] == ["2"]
 
 
+def test_keyless_forms_release_no_trial_number_and_withheld_files_are_listed(spark, tmp_path):
+    # The initials, health number and staff name are made up for the test.
+    bodies = {
+        "enrolment": "PatNo|PatInitials|NHSNo\n1|AB|9990001111\n",
+        "drug_lots": "Lot|TrialNo\nL1|999-0001\n",
+        "sites": "Site|CompBy\n1|Ann\n2|Ann\n",
+    }
+    received = [(name, "form", name, None, body) for name, body in bodies.items()]
+    data = {**_trial(spark, "Cedar"), "inbox_files": frame(spark, "inbox_files", received)}
+    assert release_study(programme.CEDAR_INTERIM, data, str(tmp_path), DAY).published
+    release = release_study(programme.CEDAR, data, str(tmp_path), DAY)
+    assert text_rows(f"{release.path}/tables/drug_lots") == [{"Lot": "L1", "TrialNo": ""}]
+    [withheld] = text_rows(f"{release.path}/audit/withheld_files")
+    assert list(withheld.values()) == ['"sites"', '"sites"', "2"]
+
+
 def test_a_very_wide_extract_is_released(spark, tmp_path):
     months, values = [f"m{n}" for n in range(19)], [f"v{n}" for n in range(63)]
     schema = ", ".join(
@@ -219,28 +239,63 @@ def test_a_release_with_a_stray_table_is_not_sealed(spark, tmp_path):
     assert not is_complete(spark, f"{tmp_path}/bad")
 
 
-def test_the_catalog_divides_the_released_visits_among_its_extracts(spark, medium_dir, tmp_path):
+def _due_values(columns):
+    """By released name, the SQL for what a source column must become."""
+    due = {}
+    for name, kind in columns:
+        if name.endswith("daten"):
+            due[name[:-1]] = shared_sql.mid_month(name)
+        elif name == "dob":
+            due["yobf03"] = "year(dob)"
+        elif name not in IDENTIFYING:
+            due[name] = "NULL" if name.endswith("oth") else name + "::DATE" * (kind == "TIMESTAMP")
+    return due
+
+
+def _comparable(value):
+    try:
+        return float(value)
+    except (TypeError, ValueError):
+        return str(value or "")
+
+
+def test_every_table_of_the_catalog_holds_its_form_for_the_cohort(spark, medium_dir, tmp_path):
     listed = releases.release_full_extract_catalog(spark, medium_dir, str(tmp_path), DAY).collect()
     assert bag([(row.trial,) for row in listed]) == {("Alder",): 27, ("Birch",): 22, ("Fern",): 4}
-    data = TrialTables(spark, medium_dir)
-    visits = programme.EXTRACTS["visits"].of(data).where("trial = 'Alder'")
-    visits = visits.join(programme.linked_cohort(data), ["trial", "patno"], "left_semi").collect()
-    for row in listed:
-        folder = tmp_path / row.trial / "2020-03-01/tables" / row.table_name
-        assert (row.outcome == "written") == folder.exists()
-        if row.trial == "Alder" and row.table_name.startswith("blood_count_"):
-            timepoint = row.table_name.removeprefix("blood_count_")
-            due = [
-                (str(v.visit_id), str(v.fbcdate or "")) for v in visits if v.timepoint == timepoint
-            ]
-            held = [(line["visit_id"], line[f"fbcdate{timepoint}"]) for line in text_rows(folder)]
-            assert bag(held) == bag(due) and row.n_rows == len(due)
+    tables = duck(medium_dir)
+    tables.sql(f"CREATE TABLE members AS WITH {releases_sql.SETTLED_COHORT} FROM members")
+    sources = {
+        "trial_links": "SELECT DISTINCT * FROM trial_links",
+        **{
+            form: f"SELECT trial, patno, unnest({form}) FROM {table} WHERE {form} IS NOT NULL"
+            for table in SCHEMAS
+            if table.startswith("form_")
+            for form in tables.sql(f"FROM {table}").columns[2:]
+        },
+    }
+    samples = {tuple(map(_comparable, row)) for row in tables.sql("FROM sequencing_manifest").fetchall()}
+    for trial, name, n_rows, _ in listed:
+        folder = tmp_path / trial / "2020-03-01/tables" / name
+        header = text_files(folder)[0][0].split("\t")
+        held = [tuple(map(_comparable, line.values())) for line in text_rows(folder)]
+        assert len(held) == n_rows > 0
+        if name == "genomes":
+            assert {row[:-2] for row in held} <= samples
+            continue
+        source = tables.sql(sources.get(name, f"FROM {name}"))
+        due = _due_values(zip(source.columns, map(str, source.types)))
+        assert set(header) | {"trial"} == set(due)
+        rows = tables.sql(
+            f"""SELECT {", ".join(due[column] for column in header)} FROM source
+            SEMI JOIN members USING (trial, patno) WHERE trial = '{trial}'"""
+        )
+        assert bag(held) == bag(map(_comparable, row) for row in rows.fetchall())
 
 
 def test_a_refresh_resumes_and_releases_no_identifying_field(
-    spark, small_dir, tmp_path, monkeypatch
+    spark, medium_dir, tmp_path, monkeypatch
 ):
-    data = TrialTables(spark, small_dir)
+    data = TrialTables(spark, medium_dir)
     with monkeypatch.context() as patched, pytest.raises(TypeError):
         patched.setattr(refresh, "feed_tables", None)
         refresh.refresh_programme(spark, data, str(tmp_path), DAY)
@@ -259,6 +314,16 @@ def test_a_refresh_resumes_and_releases_no_identifying_field(
     assert {path.name for path in tmp_path.glob("releases/Poplar/*/audit/*")} == {
         *("participant_manifest", "table_dims", "null_profile", "free_text")
     }
+    assert {row.step for row in summary.where("outcome <> 'written'").collect()} == {"releases/Birch"}
+    assert not is_complete(spark, str(tmp_path))
+
+    links = data["trial_links"].where("patno IS NOT NULL").dropDuplicates(["trial", "patno"])
+    keyed = {name: data[name].where("patno IS NOT NULL") for name in programme.LINKED_FORMS}
+    released = file_states(tmp_path / "releases")
+    summary = refresh.refresh_programme(spark, {**data, **keyed, "trial_links": links}, str(tmp_path))
+    assert released.items() < file_states(tmp_path / "releases").items()
+    assert summary.where("outcome <> 'written'").isEmpty() and is_complete(spark, str(tmp_path))
+    assert is_complete(spark, f"{tmp_path}/releases/Birch/2020-03-01")
     finished = file_states(tmp_path)
     assert bag(refresh.refresh_programme(spark, data, str(tmp_path))) == bag(summary)
     assert file_states(tmp_path) == finished
@@ -298,6 +363,18 @@ def test_a_refresh_releases_what_has_arrived_and_not_who_has_withdrawn(spark, tm
     assert report["4"]['"category"'] == '"all_agree"'
 
 
+def test_forms_that_agree_are_folded_and_those_in_conflict_withheld(spark):
+    pairs = [(None, "T1"), ("P1", "T1"), ("P1", "T1"), ("P1", None), ("P2", "T2"), ("P3", "T2")]
+    forms = [{"consent_id": n, "patientid": p, "trialno": t, **YES} for n, (p, t) in enumerate(pairs)]
+    refusal = {"consent_id": 9, "patientid": "P9", "trialno": "T1", **NO}
+    kept, removed = doubts.settle_forms(frame(spark, "consent_manifest", [*forms, refusal]))
+    assert bag(kept.select("consent_id")) == bag([(1,), (9,)])
+    assert dict(removed.select("consent_id", "reason").collect()) == {
+        **dict.fromkeys([0, 2, 3], "repeat"),
+        **dict.fromkeys([4, 5], "conflict"),
+    }
+
+
 def _people(spark, *patnos):
     return frame(spark, "trial string, patno long", [("T", patno) for patno in patnos])
 
@@ -319,6 +396,24 @@ def test_purging_removes_only_the_withdrawn_and_only_once(spark, tmp_path):
     removed = amendments.purge_withdrawn(store, _people(spark, 2, 4))
     assert bag(removed) == bag(store.read("removal_log")) == bag([("T", 1, 2), ("T", 3, 0)])
     assert bag(store.read("forms")) == bag(store.read("members")) == bag([("T", 2)])
-    assert len(store.superseded_folders()) == 2
+    on_disk = spark.read.parquet(f"{tmp_path}/tables/forms")
+    assert bag(on_disk.select("trial", "patno")) == bag([("T", 2)])
     assert amendments.purge_withdrawn(store, _people(spark, 2, 4)).count() == 0
     assert store.version == 2
+
+
+def test_a_purge_is_unfinished_until_the_folders_of_earlier_runs_are_destroyed(spark, tmp_path):
+    people, staying = _people(spark, 1, 2), _people(spark, 2)
+    amendments.append_newcomers(TableStore(spark, str(tmp_path)), {"forms": people}, people)
+    earlier = {str(folder) for folder in tmp_path.glob("tables/*/*")}
+    for _ in range(2):
+        with pytest.warns(amendments.PurgeUnfinishedWarning):
+            amendments.purge_withdrawn(TableStore(spark, str(tmp_path)), staying)
+    for listing in tmp_path.glob("to_destroy/v*.txt"):
+        assert set(listing.read_text().split()) == earlier
+    for folder in earlier:
+        shutil.rmtree(folder)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", amendments.PurgeUnfinishedWarning)
+        amendments.purge_withdrawn(TableStore(spark, str(tmp_path)), staying)
+    assert bag(TableStore(spark, str(tmp_path)).read("forms")) == bag(staying)

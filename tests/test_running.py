@@ -11,7 +11,7 @@ def test_a_job_runs_from_the_command_line_with_typed_options(spark, small_dir, t
     options = ["--output", f"{tmp_path}/out", "--release-date", "2020-03-01"]
     options += ["--result", f"{tmp_path}/result"]
     assert cli.main(["release_genomes_only", small_dir, *options]) == 0
-    assert (tmp_path / "out/Cedar/2020-03-01/_COMPLETE").exists()
+    assert (tmp_path / "out/Cedar-genomes/2020-03-01/_COMPLETE").exists()
     assert spark.read.parquet(f"{tmp_path}/result").count() > 0
 
 

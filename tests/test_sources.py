@@ -8,6 +8,7 @@ from cohortgate.jobs import intake
 from cohortgate.sinks.snapshots import read_snapshot
 from cohortgate.sources import database, delimited, extracts, forms, workbooks
 from cohortgate.sources.plates import plate_samples
+from cohortgate.sources.released import scan_released_table
 from tests.support import bag, executed_plan, frame, text_files, workbook
 
 
@@ -33,6 +34,27 @@ def test_delimited_files_are_typed_and_tagged_but_never_misaligned(spark, tmp_pa
         delimited.scan_delimited(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize("line_end, inner", [("\n", " "), ("\n", "\n\n"), ("\r\n", "\n")])
+def test_a_large_delimited_file_is_shared_among_tasks(spark, settings, tmp_path, line_end, inner):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(str(n), f'say "{n}"|{inner}' * (n % 4) or None) for n in range(500)]
+    lines = ["a.b|c", *(f'{n}|"{text.replace(chr(34), chr(34) * 2)}"' if text else f"{n}|NA" for n, text in rows)]
+    (tmp_path / "big.txt").write_bytes(line_end.join([*lines, "", ""]).encode())
+    table = delimited.scan_delimited(spark, str(tmp_path))
+    assert bag(table) == bag(rows) and table.columns == ["a.b", "c"]
+    assert table.select(F.spark_partition_id()).distinct().count() > 3
+    (tmp_path / "other.txt").write_text("c|a.b\nx|1\n")
+    with pytest.raises(Exception, match="header"):
+        delimited.scan_delimited(spark, str(tmp_path)).collect()
+
+
+def test_a_released_value_may_equal_its_header(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("arm\nA\narm\nB\narm\n")
+    (tmp_path / "b.txt").write_text("arm\n")
+    assert bag(scan_released_table(spark, str(tmp_path))) == {("A",): 1, ("B",): 1, ("arm",): 2}
+
+
 def test_plate_files_on_disk_are_read_by_their_own_header_and_preamble(spark, tmp_path):
     (tmp_path / "usual.csv").write_bytes(
         b"x\r\n" * 5 + b"\r\nSample Well,Sample ID\r\nP_DNA_A1,s\r\n"

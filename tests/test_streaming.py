@@ -1,5 +1,7 @@
+import shutil
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,7 +9,7 @@ from cohortgate import files
 from cohortgate.jobs import streams, streams_sql
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.tables import SCHEMAS
-from cohortgate.streaming import consent, visits
+from cohortgate.streaming import consent, samples, visits
 from cohortgate.streaming.batches import read_arrivals
 from tests.support import NO, assert_matches_sql, bag, frame
 
@@ -47,6 +49,87 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
     assert_matches_sql(result, getattr(streams_sql, name.upper()), small_dir)
 
 
+@pytest.mark.parametrize(
+    "name, growing, rewritten",
+    [
+        ("stream_consent_state", ["consent_updates"], False),
+        ("stream_withdrawal_alerts", ["consent_updates", "visits"], False),
+        ("stream_gated_visits", ["visits"], False),
+        ("stream_entry_quality", ["visits"], False),
+        ("stream_entry_quality", ["visits"], True),
+        ("stream_plate_intake", ["inbox_files"], False),
+        ("stream_delivery_totals", ["delivery_report"], False),
+        ("stream_pair_ready", ["delivery_report"], False),
+    ],
+)
+def test_a_later_run_takes_the_rows_added_since(
+    spark, small_dir, tmp_path, name, growing, rewritten
+):
+    job, data = getattr(streams, name), tmp_path / "data"
+    whole = {table: pq.read_table(f"{small_dir}/{table}.parquet") for table in growing}
+    for table, rows in whole.items():
+        (data / f"{table}.parquet").mkdir(parents=True)
+        pq.write_table(rows[: len(rows) // 2], data / f"{table}.parquet/first")
+    for table in SCHEMAS.keys() - whole.keys():
+        shutil.copy(f"{small_dir}/{table}.parquet", data)
+    job(spark, str(data), f"{tmp_path}/out")
+    for table, rows in whole.items():
+        added, file = (rows, "first") if rewritten else (rows[len(rows) // 2 :], "second")
+        pq.write_table(added, data / f"{table}.parquet/{file}")
+    job(spark, str(data), f"{tmp_path}/out")
+    result = job(spark, str(data), f"{tmp_path}/out")
+    assert_matches_sql(result, getattr(streams_sql, name.upper()), small_dir)
+    assert len(TableStore(spark, f"{tmp_path}/out").batches) <= 2
+
+
+def _history(spark, table, start, stop):
+    """Rows in order of arrival, numbered from ``start``, in whichever columns the table has."""
+    moment = "timestamp_ntz'2012-01-01' + make_interval(0, 0, 0, 0, 0, id)"
+    values = {
+        **dict.fromkeys(["visit_id", "update_id", "consent_id", "report_no", "bam_size"], "id"),
+        **dict.fromkeys(["entered_at", "changed_at", "delivery_date"], moment),
+        **dict.fromkeys(["platekey", "sample_well"], "printf('LP%07d-DNA_%02d', id DIV 96, id % 96)"),
+        **dict.fromkeys(["trial", "deliveryid", "path"], "'T'"),
+        "patientid": "md5(string(id DIV 2))",
+        "patno": "1",
+    }
+    fields = frame(spark, table, []).dtypes
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) {name}" for name, kind in fields)
+    return spark.range(start, stop, numPartitions=1).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("job", ["release", "consent", "alerts", "totals", "pairs"])
+def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "1000")
+    session.conf.set("parquet.enable.dictionary", "false")
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    statistics = session._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    links = frame(session, "trial_links", [(1, "T", "N")])
+
+    def bytes_read(size):
+        path, manifest = f"{tmp_path}/{size}/store", _history(session, "sequencing_manifest", 0, size)
+        quiet = Arrivals(session, tmp_path / f"quiet{size}", "consent_updates").stream
+        forms = frame(session, "consent_manifest", [])
+        table, start = {
+            "release": ("visits", lambda rows: visits.release_visits(rows, links, path)),
+            "consent": ("consent_updates", lambda rows: consent.track_consent(rows, forms, path)),
+            "alerts": ("visits", lambda rows: consent.watch_withdrawals(quiet, rows, links, path)),
+            "totals": ("delivery_report", lambda rows: samples.total_deliveries(rows, path)),
+            "pairs": ("delivery_report", lambda rows: samples.await_pairs(rows, manifest, path)),
+        }[job]
+        arrivals = Arrivals(session, tmp_path / str(size), table)
+        very_late, newest = _history(session, table, 5, 6), _history(session, table, size - 9, size + 9)
+        for batch in (_history(session, table, 0, size), very_late.union(newest)):
+            batch.write.mode("append").parquet(arrivals.folder)
+            before = statistics.get("file").getLong("bytesRead")
+            start(arrivals.stream).awaitTermination()
+        return statistics.get("file").getLong("bytesRead") - before
+
+    assert bytes_read(100_000) < 2 * bytes_read(10_000)
+
+
 class Arrivals:
     """A landing folder for one table, and the stream that reads it."""
 

@@ -1,12 +1,13 @@
 """The graph and edit-distance operators against brute force, on both of their paths."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 
 from cohortgate.jobs import linkage
-from cohortgate.operators import near_ids, tangles
+from cohortgate.operators import graph, near_ids, tangles
 from cohortgate.operators.graph import TASK_EDGES
 from tests.support import bag, duck, frame
 
@@ -98,6 +99,20 @@ def test_tangle_matches_brute_force(spark, name, chain, task_edges):
     assert bag(found) == bag(OPERATORS[name](consent, biobank))
 
 
+@pytest.mark.parametrize("name", ["consent_query_reach", "one_to_one_crosswalk"])
+def test_a_chain_too_long_for_a_task_takes_few_rounds(spark, monkeypatch, name):
+    rounds, counted = [], graph.materialize_counted
+    monkeypatch.setattr(
+        graph, "materialize_counted", lambda *given: rounds.append(1) or counted(*given)
+    )
+    consent, biobank = _tangle(1500)
+    found = getattr(tangles, name)(
+        frame(spark, CONSENT, consent), frame(spark, "biobank_manifest", biobank), task_edges=100
+    )
+    assert bag(found) == bag(OPERATORS[name](consent, biobank))
+    assert len(rounds) < 3 * math.log2(3000)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_job_matches_brute_force(spark, awkward_dir, name):
     tables = duck(awkward_dir)
