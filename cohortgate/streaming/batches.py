@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, StringType, StructType
 
 from cohortgate.operators.joins import drop_members
 from cohortgate.sinks.store import Change, TableStore
@@ -87,9 +87,9 @@ def start_applying(
     )
 
 
-def _stretch(value: str, kind: object) -> str:
+def _stretch(value: str, kind: DataType) -> str:
     """A coarse group of neighbouring values: a quarter of a year, a plate, or a range of ids."""
-    if kind == TimestampNTZType():
+    if kind == DateType():
         return f"trunc({value}, 'quarter')"
     return f"substring_index({value}, '-', 1)" if kind == StringType() else f"{value} DIV 65536"
 
@@ -98,7 +98,8 @@ def touched(rows: DataFrame, column: str, earliest: str = "", latest: str = "")
     """A filter on a stored ``column`` for the spans that its values in ``rows`` cover.
 
     Two SQL expressions over ``rows`` can give each row a span of its own. The bounds reach the
-    Parquet scan, and a late row adds only its own stretch to what is read.
+    Parquet scan, and a late row adds only its own stretch to what is read. The column is a date, a
+    well or a number: Spark passes no bounds on a timestamp without time zone to Parquet.
     """
     earliest, latest = earliest or column, latest or column
     kind = rows.selectExpr(earliest).schema[0].dataType

@@ -17,6 +17,8 @@ from cohortgate.workspace import run_together
 
 ALERT_DAYS = 30
 
+_EDIT = ("changed_on", "update_id", "patno")
+_ENTRY = ("entered_on", "entered_at", "visit_id")
 _ALERTS = """update_id bigint, visit_id bigint, entered_at timestamp_ntz, consent_id bigint,
     changed_at timestamp_ntz, trial string, patno bigint"""
 
@@ -91,12 +93,11 @@ def _new_alerts(store: TableStore, edits: DataFrame, entries: DataFrame, days: i
     """Match new edits with all entries, and new entries with older edits: each pair just once."""
     if not store.version:
         return _entries_soon_after(edits, entries, days)
-    reach = f"INTERVAL {days} DAYS"
-    before, after = (f"entered_at - {reach}", "entered_at"), ("changed_at", f"changed_at + {reach}")
+    before, after = (f"entered_on - {days}", "entered_on"), ("changed_on", f"changed_on + {days}")
     old_edits, old_entries = run_together(
         store.spark,
-        lambda: store.read("edits").where(touched(entries, "changed_at", *before)),
-        lambda: store.read("entries").where(touched(edits, "entered_at", *after)),
+        lambda: store.read("edits").where(touched(entries, "changed_on", *before)),
+        lambda: store.read("entries").where(touched(edits, "entered_on", *after)),
     )
     of_new_edits = _entries_soon_after(edits, old_entries.union(entries), days)
     return of_new_edits.union(_entries_soon_after(old_edits, entries, days))
@@ -115,10 +116,10 @@ def watch_withdrawals(
     Either may arrive first, and any number of times.
     """
     adverse = edits.where(consent_state() == "not_eligible").selectExpr(
-        "struct(update_id, consent_id, changed_at, trial, trialno) AS edit"
+        "struct(update_id, consent_id, changed_at, date(changed_at) changed_on, trial, trialno) edit"
     )
     entered = visits.where("patno IS NOT NULL").selectExpr(
-        "struct(visit_id, entered_at, trial, patno) AS entry"
+        "struct(visit_id, entered_at, date(entered_at) entered_on, trial, patno) entry"
     )
     people = key_set(links, [*PARTICIPANT, "trialno"])
 
@@ -127,8 +128,8 @@ def watch_withdrawals(
         entries = batch.where("entry IS NOT NULL").select("entry.*")
         new_edits, new_entries = run_together(
             change.store.spark,
-            lambda: append_unseen(change, "edits", linked, ["changed_at", "update_id", "patno"]),
-            lambda: append_unseen(change, "entries", entries, ["entered_at", "visit_id"]),
+            lambda: append_unseen(change, "edits", linked, _EDIT),
+            lambda: append_unseen(change, "entries", entries, _ENTRY),
         )
         change.append("alerts", _new_alerts(change.store, new_edits, new_entries, days))
         change.fold("alerts")

@@ -10,7 +10,7 @@ from cohortgate.functions.dates import is_month_text
 from cohortgate.functions.text import folder_safe
 from cohortgate.operators.cohort import PARTICIPANT
 from cohortgate.operators.joins import keep_members
-from cohortgate.operators.projection import mid_month, project_allowlist
+from cohortgate.operators.projection import day_only, mid_month, project_allowlist
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.streaming.batches import (
     Trigger,
@@ -24,11 +24,13 @@ from cohortgate.workspace import run_together
 GATED_INPUT = ("visit_id", "entered_at", "trial", "patno", "timepoint", "assessdaten", "hb", "wbc")
 QUALITY_INPUT = ("trial", "entered_at", "patno", "hb", "assessdaten")
 
-_VERSION = ("entered_at", "visit_id")
+_DAY = "entered_on"
+_VERSION = (_DAY, "entered_at", "visit_id")
 _TRIAL_FOLDER = "trial_folder"
 _QUALITY_PARTITIONS = 4
 _RELEASED_FIELDS = [
-    mid_month("assessdate", name) if name == "assessdaten" else name for name in GATED_INPUT
+    *(mid_month("assessdate", name) if name == "assessdaten" else name for name in GATED_INPUT),
+    day_only(_DAY, "entered_at"),
 ]
 _RELEASED = """visit_id bigint, entered_at timestamp_ntz, trial string, patno bigint,
     timepoint string, assessdate date, hb double, wbc double"""
@@ -49,7 +51,7 @@ def release_visits(
         allowed = keep_members(batch, cohort, PARTICIPANT, unique=True)
         allowed = allowed.withColumn(_TRIAL_FOLDER, folder_safe("trial"))
         keyless = batch.where("patno IS NULL")
-        within = touched(batch, "entered_at") if change.store.version else None
+        within = touched(batch, _DAY) if change.store.version else None
         run_together(
             change.store.spark,
             lambda: append_unseen(change, "visits", allowed, _VERSION, [_TRIAL_FOLDER], within),
@@ -61,7 +63,7 @@ def release_visits(
 
 def streamed_release(spark: SparkSession, path: str) -> DataFrame:
     """The forms that :func:`release_visits` has released."""
-    return TableStore(spark, path).read("visits", _RELEASED).drop(_TRIAL_FOLDER)
+    return TableStore(spark, path).read("visits", _RELEASED).drop(_TRIAL_FOLDER, _DAY)
 
 
 def watch_entry_quality(visits: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:

@@ -84,7 +84,7 @@ def test_a_later_run_takes_the_rows_added_since(
 
 def _history(spark, table, start, stop):
     """Rows in order of arrival, numbered from ``start``, in whichever columns the table has."""
-    moment = "timestamp_ntz'2012-01-01' + make_interval(0, 0, 0, 0, 0, id)"
+    moment = "timestamp_ntz'2012-01-01' + make_interval(0, 0, 0, 0, 0, 10 * id)"
     values = {
         **dict.fromkeys(["visit_id", "update_id", "consent_id", "report_no", "bam_size"], "id"),
         **dict.fromkeys(["entered_at", "changed_at", "delivery_date"], moment),
@@ -101,8 +101,6 @@ def _history(spark, table, start, stop):
 @pytest.mark.parametrize("job", ["release", "consent", "alerts", "totals", "pairs"])
 def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
     session = spark.newSession()
-    session.conf.set("parquet.page.row.count.limit", "1000")
-    session.conf.set("parquet.enable.dictionary", "false")
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "1")
     statistics = session._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
@@ -127,7 +125,7 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
             start(arrivals.stream).awaitTermination()
         return statistics.get("file").getLong("bytesRead") - before
 
-    assert bytes_read(100_000) < 2 * bytes_read(10_000)
+    assert bytes_read(400_000) < 1.3 * bytes_read(100_000)
 
 
 class Arrivals:
