@@ -18,6 +18,8 @@ from cohortgate.plans.amendments import PurgeUnfinishedWarning
 from cohortgate.plans.release import ReleaseRefusedWarning
 from cohortgate.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 REFUSED, UNFINISHED = 3, 4
 _STATUSES = {ReleaseRefusedWarning: REFUSED, PurgeUnfinishedWarning: UNFINISHED}
 
@@ -30,7 +32,7 @@ _OPTION_TYPES = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> Jobs:
     """The public functions of :mod:`cohortgate.jobs`, by name."""
     modules = (
         importlib.import_module(f"{jobs.__name__}.{found.name}")
@@ -45,10 +47,10 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortgate", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -61,9 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Jobs | None = None) -> int:
     """Run a job. The exit status tells of a ``REFUSED`` release or an ``UNFINISHED`` purge."""
-    arguments = vars(_parser().parse_args(argv))
+    arguments = vars(_parser(offered or find_jobs()).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("result")
     with warnings.catch_warnings(record=True) as raised:
         for category in _STATUSES:

@@ -46,7 +46,8 @@ def complete_consent_from_biobank(
 
     Stores the completed table, the origin of each filled identifier, and the ambiguous forms.
     """
-    forms, biobank = TrialTables(spark, data_dir).pick("consent_manifest", "biobank_manifest").values()
+    data = TrialTables(spark, data_dir)
+    forms, biobank = data["consent_manifest"], data["biobank_manifest"]
     completed = materialize(completion.complete_identifiers(forms, biobank, PLACEHOLDER_NUMBERS))
     tables = {
         "consent_manifest": completed.drop("outcome"),

@@ -29,7 +29,7 @@ def _stored(loaded: workbooks.Loaded, output: str | None, name: str) -> DataFram
 
 
 def intake_inbox_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the new files of an inbox folder, given in place of the tables, and give the register."""
+    """Load the new files of an inbox folder, named in place of the tables; give the register."""
     store = TableStore(spark, output_folder(spark, output, "intake"))
     return take_in(store, data_dir, BIOBANK_ANNOTATION).drop("problem")
 

@@ -252,7 +252,9 @@ def publish_amended_release(
     tables[LINKS] = data[LINKS]
     trials = [study.name for study in programme.LINKED_STUDIES]
     if not store.version:
-        amendments.append_newcomers(store, tables, filter_trial(linked_cohort(data), trials), markers)
+        amendments.append_newcomers(
+            store, tables, filter_trial(linked_cohort(data), trials), markers
+        )
     paths = amendments.publish_amended(
         store,
         tables,

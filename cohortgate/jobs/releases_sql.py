@@ -152,7 +152,8 @@ genome_rows AS (
 SELECT trial, clinical_id, min(trialno) AS trialno,
        (SELECT count(*) FROM form_rows r WHERE r.trial = a.trial AND r.clinical_id = a.clinical_id)
            AS n_form_rows,
-       (SELECT count(*) FROM genome_rows r WHERE r.trial = a.trial AND r.clinical_id = a.clinical_id)
+       (SELECT count(*) FROM genome_rows r
+        WHERE r.trial = a.trial AND r.clinical_id = a.clinical_id)
            AS n_genome_rows
 FROM admitted a GROUP BY trial, clinical_id
 """

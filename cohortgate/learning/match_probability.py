@@ -138,7 +138,8 @@ class MatchModel:
 
 def count_possible_pairs(consent: DataFrame, sources: TableSet) -> int:
     """The forms times the patient ids of each source."""
-    return consent.count() * key_set(stack_named(sources, "source"), ["source", "patientid"]).count()
+    records = key_set(stack_named(sources, "source"), ["source", "patientid"])
+    return consent.count() * records.count()
 
 
 def learn_match_model(compared: DataFrame, n_possible_pairs: int) -> MatchModel:

@@ -1,8 +1,8 @@
 """Finding a consent form's participant from initials and birth date, despite slips in either.
 
-A form is never compared with a list of people. It makes one guess for each known kind of slip at how
-the randomisation form spells the same details, and each guess is looked up in an index with one row
-per spelling. Work is therefore linear even where thousands share initials and birth date.
+A form is never compared with a list of people. It makes one guess for each known kind of slip at
+how the randomisation form spells the same details, and each guess is looked up in an index with one
+row per spelling. Work is therefore linear even where thousands share initials and birth date.
 
 Well-linked forms teach which shifts of the birth date are common, and how often each kind of guess
 leads to the right person.

@@ -43,13 +43,15 @@ def complete_identifiers(
         WHEN patientid IS NULL THEN 'patientid_filled' ELSE 'trialno_filled' END"""
     return (
         asked.join(_sole_partners(pairings).withColumn("_paired", F.lit(True)), _GIVEN, "left")
-        .withColumns({"outcome": F.expr(outcome), **{key: F.coalesce(key, "_partner") for key in _PAIR}})
+        .withColumns(
+            {"outcome": F.expr(outcome), **{key: F.coalesce(key, "_partner") for key in _PAIR}}
+        )
         .select(*consent.columns, "outcome")
     )
 
 
 def filled_identifiers(completed: DataFrame, biobank: DataFrame) -> DataFrame:
-    """One row for each filled identifier and each workbook, its ``origin``, that holds the pairing."""
+    """One row per filled identifier and ``origin``, a workbook that holds the pairing."""
     filled = completed.where(F.col("outcome").endswith("_filled"))
     return filled.join(key_set(biobank, [*_PAIR, "origin"]), _PAIR).select(
         "consent_id", "outcome", *_PAIR, "origin"

@@ -2,8 +2,8 @@
 
 Identifier graphs are mostly tiny components, with some long chains and a few huge hubs. Small
 components are spread over tasks and solved there in one pass, however long their chains. Those
-with more than ``task_edges`` edges never enter one task: they are solved exactly by joins, in rounds
-whose number grows with the logarithm of a chain's length.
+with more than ``task_edges`` edges never enter one task: they are solved exactly by joins, in
+rounds whose number grows with the logarithm of a chain's length.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def relabel(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``(node, root)`` for every node of an edge, with one root per component. Nodes may be numbers.
+    """``(node, root)`` for every node, text or number, of an edge, with one root per component.
 
     Each pass merges every node into whichever of itself and its neighbours hashes lowest, which
     shrinks any graph, chains included, by a constant factor (Bögeholz, Brand and Todor,
@@ -98,7 +98,9 @@ def _nearest(*offers: DataFrame) -> DataFrame:
 
 
 def _passed_on(offers: DataFrame, steps: DataFrame) -> DataFrame:
-    return steps.join(offers, "node").selectExpr("neighbour AS node", "hops + length AS hops", "source")
+    return steps.join(offers, "node").selectExpr(
+        "neighbour AS node", "hops + length AS hops", "source"
+    )
 
 
 def _spread_in_tasks(pieces: DataFrame) -> DataFrame:
@@ -149,7 +151,9 @@ def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
         )
         handed_on, n_before = _nearest(offers, _passed_on(offers, bypassed[-1])), n_edges
         offers, (edges, n_edges) = run_together(
-            edges.sparkSession, partial(materialize, handed_on), partial(materialize_counted, shortest)
+            edges.sparkSession, partial(materialize, handed_on), partial(
+                materialize_counted, shortest
+            )
         )
         if n_before - n_edges < _LEAST_PROGRESS * n_before:
             break

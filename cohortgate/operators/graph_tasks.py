@@ -67,7 +67,7 @@ def _spread(edges: Iterable[tuple]) -> Iterator[tuple[str, int, int]]:
 
 
 def spread_from_sources(edges: Batches) -> Batches:
-    """From ``(component, a, b, length, hops, source)``, by component, to ``(node, hops, source)``."""
+    """From ``(component, a, b, length, hops, source)`` by component to ``(node, hops, source)``."""
     reached = (row for _, part in groupby(_rows(edges), itemgetter(0)) for row in _spread(part))
     return _batches(reached, node=pa.string(), hops=pa.int32(), source=pa.int64())
 

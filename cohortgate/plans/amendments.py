@@ -104,7 +104,8 @@ def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
 
     The purged tables are counted against the old ones before they take their place. Old folders
     that this run wrote are then deleted. Those of earlier runs are not the library's to delete:
-    every purge lists them under ``to_destroy`` and warns that it is unfinished, until they are gone.
+    every purge lists them under ``to_destroy`` and warns that it is unfinished, until they are
+    gone.
     """
     removed = _replace_tables(store, cohort)
     _clear_superseded(store)

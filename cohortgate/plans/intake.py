@@ -24,7 +24,9 @@ _PROBLEM = f"""CASE WHEN kind = '{UNKNOWN}' THEN 'of no known kind' WHEN n_bytes
 def _load(change: Change, kind: str, received: DataFrame, annotation: str) -> DataFrame:
     """Store one kind's rows. Gives a ``file_path`` for each, and one with each ``problem``."""
     if kind == "plate":
-        return change.append("plate_rows", plate_samples(received, ["file_path"])).select("file_path")
+        return (
+            change.append("plate_rows", plate_samples(received, ["file_path"])).select("file_path")
+        )
     if kind == "form":
         return accepted_records(store_forms(change, received)).select("file_path")
     sheets = workbooks.scan_workbooks(received)
@@ -60,10 +62,17 @@ def take_in(store: TableStore, folder: str, biobank_annotation: str) -> DataFram
         outcomes = (
             stack(loaded.values())
             .groupBy("file_path")
-            .agg(F.expr("count_if(problem IS NULL) AS n_records"), F.max("problem").alias("problem"))
+            .agg(
+                F.expr("count_if(problem IS NULL) AS n_records"), F.max("problem").alias("problem")
+            )
         )
         entries = new.join(outcomes, "file_path", "left").selectExpr(
-            "file_path", "kind", "form_name", "n_bytes", "coalesce(n_records, 0) n_records", _PROBLEM
+            "file_path",
+            "kind",
+            "form_name",
+            "n_bytes",
+            "coalesce(n_records, 0) n_records",
+            _PROBLEM,
         )
         entries = change.append(REGISTER, entries)
         change.append("unusable_files", entries.select("file_path", "problem").dropna())

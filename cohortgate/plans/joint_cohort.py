@@ -60,7 +60,9 @@ def release_joint_cohort(
     fixed = run.fix_cohort(
         {
             "forms": flag_membership(eligible, data[SEQUENCING], "patientid", "sequenced"),
-            "ids": key_set(stack(study.clinical_ids(data) for study in studies), [*MEMBER, "trialno"]),
+            "ids": key_set(
+                stack(study.clinical_ids(data) for study in studies), [*MEMBER, "trialno"]
+            ),
         }
     )
     qualifies = F.col("sequenced") | (not require_sequenced)

@@ -92,7 +92,7 @@ class _Refresh(ResumableRun):
         self.attempt = files.count_numbered(spark, f"{path}/{REFUSED}") + 1
 
     def renewed(self, step: str) -> str:
-        """The folder of a step that is done again after a refusal, as its input may be corrected."""
+        """The folder of a step that is redone after a refusal, from the corrected input."""
         return step if self.attempt == 1 else f"{step}-{self.attempt}"
 
     def snapshot(self, step: str, build: Callable[[], TableSet]) -> list[dict]:

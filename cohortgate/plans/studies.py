@@ -137,8 +137,8 @@ class LinkedStudy(Study):
     a consenting participant's genomes are released even without a clinical record.
 
     Findings that would stop the release can instead be withheld, and listed among its audit tables:
-    ``settle_forms`` does so for consent forms, and ``settle_links`` for patnos. The key checks still
-    run on what is left.
+    ``settle_forms`` does so for consent forms, and ``settle_links`` for patnos. The key checks
+    still run on what is left.
     """
 
     extracts: Mapping[str, Extract]
@@ -168,7 +168,10 @@ class LinkedStudy(Study):
             inputs = Inputs(
                 ChainMap({LINKS: links}, data),
                 inputs.consent,
-                {name: links if name == LINKS else df.dropna(subset="patno") for name, df in forms.items()},
+                {
+                    name: links if name == LINKS else df.dropna(subset="patno")
+                    for name, df in forms.items()
+                },
                 {**inputs.set_aside, "withheld_links": withheld, "keyless_rows": keyless},
             )
         return inputs
@@ -370,7 +373,9 @@ class RosterStudy(Study):
             return {}
         packed = self.numbers.sources if isinstance(self.numbers, PackedNumbers) else ()
         forms = {
-            name: reduce_birth_dates(df.drop(*present(df, [*self.denylist, *packed])), self.birth_years)
+            name: reduce_birth_dates(
+                df.drop(*present(df, [*self.denylist, *packed])), self.birth_years
+            )
             for name, df in inputs.forms.items()
         }
         # A trial number in a form that passes ungated would name somebody whose consent is unknown.

@@ -16,7 +16,9 @@ def _dated(fields: str) -> str:
     return " ".join(f"{field} {field.partition(':')[0]}daten" for field in fields.split())
 
 
-_VITALS = f"assessdaten {_measures('systobp diastbp pulse temperature weight height bsa')} whostatus"
+_VITALS = (
+    f"assessdaten {_measures('systobp diastbp pulse temperature weight height bsa')} whostatus"
+)
 _BLOOD = f"fbcdaten {_measures('hb plts wbc ancneuphil alclympcyt')}"
 _CHEMISTRY = f"""uedaten {_measures("sodium potassium calcium urea urate creat creatcle")}
     lftdaten {_measures("bili alkphos alt totprot albu")}"""

@@ -74,7 +74,13 @@ def scan_delimited(
     """
     options = {"sep": sep, "escape": '"', "nullValue": "NA", "mode": "FAILFAST"}
     whole = spark.read.csv(
-        path, schema, header=True, inferSchema=infer_types, enforceSchema=False, multiLine=True, **options
+        path,
+        schema,
+        header=True,
+        inferSchema=infer_types,
+        enforceSchema=False,
+        multiLine=True,
+        **options,
     )
     if split_files and _has_large_file(spark, path):
         df = _in_splits(whole, path, options)

@@ -23,7 +23,9 @@ def _classified(found: DataFrame) -> DataFrame:
     path = F.col("file_path")
     kinds = (F.when(path.rlike(rf"\A{pattern}\z"), kind) for kind, pattern in LAYOUT.items())
     form_name = F.when(F.col("kind") == "form", F.regexp_extract(path, LAYOUT["form"], 1))
-    return found.withColumn("kind", F.coalesce(*kinds, F.lit(UNKNOWN))).withColumn("form_name", form_name)
+    return found.withColumn("kind", F.coalesce(*kinds, F.lit(UNKNOWN))).withColumn(
+        "form_name", form_name
+    )
 
 
 class Inbox:
@@ -39,11 +41,13 @@ class Inbox:
         return F.substr(decoded, F.lit(len(self._root) + 2)).alias("file_path")
 
     def listing(self) -> DataFrame:
-        """``file_path``, ``n_bytes``, ``modified``, ``kind`` and ``form_name``. No file is opened."""
+        """``file_path``, ``n_bytes``, ``modified``, ``kind`` and ``form_name``. Opens no file."""
         # A scan skips empty files, so they are taken from the listing that Spark made for it.
         names = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
         listed = self._scan.sparkSession.createDataFrame(names).select(self._relative("uri"))
-        sized = self._scan.select(self._relative("_metadata.file_path"), "length", "modificationTime")
+        sized = self._scan.select(
+            self._relative("_metadata.file_path"), "length", "modificationTime"
+        )
         return _classified(
             listed.join(sized, "file_path", "left").selectExpr(
                 "file_path", "coalesce(length, 0) AS n_bytes", "modificationTime AS modified"
@@ -60,5 +64,7 @@ class Inbox:
             (F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
             & path.rlike(rf"\A{LAYOUT[kind]}\z")
         )
-        content = candidates.select(path, text_content().alias("body"), F.col("content").alias("workbook"))
+        content = candidates.select(
+            path, text_content().alias("body"), F.col("content").alias("workbook")
+        )
         return content.join(wanted.select("file_path", "form_name"), "file_path")

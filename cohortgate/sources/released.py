@@ -21,7 +21,7 @@ def _header(spark: SparkSession, path: str) -> str | None:
 
 
 def _lines_below(spark: SparkSession, path: str, header: str | None) -> DataFrame:
-    """All lines but one header per file. A split does not know its lines' places, so they are counted."""
+    """All lines but one header per file. Lines have no numbers, so its repeats are counted."""
     lines = spark.read.text(path).selectExpr("value AS line", "_metadata.file_path")
     like_header = F.col("line") == F.lit(header)
     repeats = lines.where(like_header).groupBy("file_path", "line").count()

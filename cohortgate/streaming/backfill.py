@@ -29,7 +29,7 @@ def _with_origin(table: DataFrame) -> DataFrame:
 
 
 def _in_arrival_order(table: DataFrame, new_files: DataFrame, instalments: int) -> DataFrame:
-    """The rows of some files, cut into consecutive instalments. The windows see one row per file."""
+    """The rows of some files, cut into consecutive instalments. Windows see one row per file."""
     so_far, overall = Window.orderBy("_modified", "_file"), Window.partitionBy()
     count = F.greatest(F.lit(instalments), F.ceil(F.sum("_size").over(overall) / MAX_BATCH_BYTES))
     places = new_files.select(
@@ -42,7 +42,7 @@ def _in_arrival_order(table: DataFrame, new_files: DataFrame, instalments: int)
 
 
 def _stage(table: DataFrame, waiting: str, landing: str, instalments: int) -> None:
-    """Copy the rows that no earlier run has copied, with a list of the files that they came from."""
+    """Copy the rows that no earlier run has copied, with a list of their source files."""
     spark = table.sparkSession
     n_runs = files.count_numbered(spark, waiting)
     draft = files.draft_beside(f"{waiting}/{n_runs + 1}")

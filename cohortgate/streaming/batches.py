@@ -2,8 +2,9 @@
 
 Edits and forms arrive up to a year late and none may be dropped, so no watermark could ever
 release state. What a job must remember therefore lives in Parquet tables, not in executor memory,
-and each micro-batch is reduced before it is shuffled or stored. Those tables are sorted by a key that
-roughly follows the order of arrival, so a batch reads only the stretches of history that it touches.
+and each micro-batch is reduced before it is shuffled or stored. Those tables are sorted by a key
+that roughly follows the order of arrival, so a batch reads only the stretches of history that it
+touches.
 """
 
 from __future__ import annotations
@@ -107,7 +108,9 @@ def touched(rows: DataFrame, column: str, earliest: str = "", latest: str = "")
     spans = rows.groupBy(F.expr(_stretch(earliest, kind))).agg(*bounds).take(_MAX_STRETCHES + 1)
     if len(spans) > _MAX_STRETCHES:
         spans = rows.agg(*bounds).collect()
-    within = (F.col(column).between(*(F.lit(end).cast(kind) for end in span[-2:])) for span in spans)
+    within = (
+        F.col(column).between(*(F.lit(end).cast(kind) for end in span[-2:])) for span in spans
+    )
     return reduce(or_, within, F.lit(False))
 
 

@@ -116,7 +116,8 @@ def watch_withdrawals(
     Either may arrive first, and any number of times.
     """
     adverse = edits.where(consent_state() == "not_eligible").selectExpr(
-        "struct(update_id, consent_id, changed_at, date(changed_at) changed_on, trial, trialno) edit"
+        """struct(update_id, consent_id, changed_at, date(changed_at) AS changed_on, trial, trialno)
+            AS edit"""
     )
     entered = visits.where("patno IS NOT NULL").selectExpr(
         "struct(visit_id, entered_at, date(entered_at) entered_on, trial, patno) entry"

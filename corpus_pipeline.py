@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. ``sf_dir``
-is the folder of the tables, where the first stage finds its ``labels``. A stage treats nulls, repeats
-and empty tables as its operator says, and all but the last pass further columns on unchanged.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept.
+``sf_dir`` is the folder of the tables, where the first stage finds its ``labels``. A stage treats
+nulls, repeats and empty tables as its operator says, and all but the last pass further columns on
+unchanged.
 """
 
 from __future__ import annotations

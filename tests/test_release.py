@@ -273,7 +273,9 @@ def test_every_table_of_the_catalog_holds_its_form_for_the_cohort(spark, medium_
             for form in tables.sql(f"FROM {table}").columns[2:]
         },
     }
-    samples = {tuple(map(_comparable, row)) for row in tables.sql("FROM sequencing_manifest").fetchall()}
+    samples = {
+        tuple(map(_comparable, row)) for row in tables.sql("FROM sequencing_manifest").fetchall()
+    }
     for trial, name, n_rows, _ in listed:
         folder = tmp_path / trial / "2020-03-01/tables" / name
         header = text_files(folder)[0][0].split("\t")
@@ -314,13 +316,17 @@ def test_a_refresh_resumes_and_releases_no_identifying_field(
     assert {path.name for path in tmp_path.glob("releases/Poplar/*/audit/*")} == {
         *("participant_manifest", "table_dims", "null_profile", "free_text")
     }
-    assert {row.step for row in summary.where("outcome <> 'written'").collect()} == {"releases/Birch"}
+    assert (
+        {row.step for row in summary.where("outcome <> 'written'").collect()} == {"releases/Birch"}
+    )
     assert not is_complete(spark, str(tmp_path))
 
     links = data["trial_links"].where("patno IS NOT NULL").dropDuplicates(["trial", "patno"])
     keyed = {name: data[name].where("patno IS NOT NULL") for name in programme.LINKED_FORMS}
     released = file_states(tmp_path / "releases")
-    summary = refresh.refresh_programme(spark, {**data, **keyed, "trial_links": links}, str(tmp_path))
+    summary = refresh.refresh_programme(
+        spark, {**data, **keyed, "trial_links": links}, str(tmp_path)
+    )
     assert released.items() < file_states(tmp_path / "releases").items()
     assert summary.where("outcome <> 'written'").isEmpty() and is_complete(spark, str(tmp_path))
     assert is_complete(spark, f"{tmp_path}/releases/Birch/2020-03-01")
@@ -365,7 +371,9 @@ def test_a_refresh_releases_what_has_arrived_and_not_who_has_withdrawn(spark, tm
 
 def test_forms_that_agree_are_folded_and_those_in_conflict_withheld(spark):
     pairs = [(None, "T1"), ("P1", "T1"), ("P1", "T1"), ("P1", None), ("P2", "T2"), ("P3", "T2")]
-    forms = [{"consent_id": n, "patientid": p, "trialno": t, **YES} for n, (p, t) in enumerate(pairs)]
+    forms = [
+        {"consent_id": n, "patientid": p, "trialno": t, **YES} for n, (p, t) in enumerate(pairs)
+    ]
     refusal = {"consent_id": 9, "patientid": "P9", "trialno": "T1", **NO}
     kept, removed = doubts.settle_forms(frame(spark, "consent_manifest", [*forms, refusal]))
     assert bag(kept.select("consent_id")) == bag([(1,), (9,)])

@@ -39,7 +39,10 @@ def test_a_large_delimited_file_is_shared_among_tasks(spark, settings, tmp_path,
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [(str(n), f'say "{n}"|{inner}' * (n % 4) or None) for n in range(500)]
-    lines = ["a.b|c", *(f'{n}|"{text.replace(chr(34), chr(34) * 2)}"' if text else f"{n}|NA" for n, text in rows)]
+    lines = [
+        "a.b|c",
+        *(f'{n}|"{text.replace(chr(34), chr(34) * 2)}"' if text else f"{n}|NA" for n, text in rows),
+    ]
     (tmp_path / "big.txt").write_bytes(line_end.join([*lines, "", ""]).encode())
     table = delimited.scan_delimited(spark, str(tmp_path))
     assert bag(table) == bag(rows) and table.columns == ["a.b", "c"]

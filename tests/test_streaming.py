@@ -88,7 +88,9 @@ def _history(spark, table, start, stop):
     values = {
         **dict.fromkeys(["visit_id", "update_id", "consent_id", "report_no", "bam_size"], "id"),
         **dict.fromkeys(["entered_at", "changed_at", "delivery_date"], moment),
-        **dict.fromkeys(["platekey", "sample_well"], "printf('LP%07d-DNA_%02d', id DIV 96, id % 96)"),
+        **dict.fromkeys(
+            ["platekey", "sample_well"], "printf('LP%07d-DNA_%02d', id DIV 96, id % 96)"
+        ),
         **dict.fromkeys(["trial", "deliveryid", "path"], "'T'"),
         "patientid": "md5(string(id DIV 2))",
         "patno": "1",
@@ -107,7 +109,9 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
     links = frame(session, "trial_links", [(1, "T", "N")])
 
     def bytes_read(size):
-        path, manifest = f"{tmp_path}/{size}/store", _history(session, "sequencing_manifest", 0, size)
+        path, manifest = f"{tmp_path}/{size}/store", _history(
+            session, "sequencing_manifest", 0, size
+        )
         quiet = Arrivals(session, tmp_path / f"quiet{size}", "consent_updates").stream
         forms = frame(session, "consent_manifest", [])
         table, start = {
@@ -118,7 +122,9 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
             "pairs": ("delivery_report", lambda rows: samples.await_pairs(rows, manifest, path)),
         }[job]
         arrivals = Arrivals(session, tmp_path / str(size), table)
-        very_late, newest = _history(session, table, 5, 6), _history(session, table, size - 9, size + 9)
+        very_late, newest = _history(session, table, 5, 6), _history(
+            session, table, size - 9, size + 9
+        )
         for batch in (_history(session, table, 0, size), very_late.union(newest)):
             batch.write.mode("append").parquet(arrivals.folder)
             before = statistics.get("file").getLong("bytesRead")

@@ -18,7 +18,13 @@ SECRETS = ("ZQ", "9990001111", "1950-03-02", "Ann")
 
 
 def _form(consent_id, trial, patientid, trialno, flags=YES):
-    return {"consent_id": consent_id, "trial": trial, "patientid": patientid, "trialno": trialno, **flags}
+    return {
+        "consent_id": consent_id,
+        "trial": trial,
+        "patientid": patientid,
+        "trialno": trialno,
+        **flags,
+    }
 
 
 def _edit(form):
@@ -63,7 +69,9 @@ ROWS = {
         (1, "Rowan", 1, 11, None, "1950-03-02", "F", "ZQ", "9990001111", "Ann"),
         (9, "Rowan", 9, 11),
     ],
-    "baselines": [(1, "Rowan", None, None, "2015-01-02", "2015-01-03", 80.0, None, None, None, "Ann")],
+    "baselines": [
+        (1, "Rowan", None, None, "2015-01-02", "2015-01-03", 80.0, None, None, None, "Ann")
+    ],
 }
 
 
@@ -77,7 +85,10 @@ def data_dir(spark, tmp_path_factory):
 
 def written(folder, *columns):
     """Some columns of release or audit text, without quotes."""
-    rows = [{key.strip('"'): value.strip('"') for key, value in row.items()} for row in text_rows(folder)]
+    rows = [
+        {key.strip('"'): value.strip('"') for key, value in row.items()}
+        for row in text_rows(folder)
+    ]
     return sorted(tuple(row[column] for column in columns) for row in rows)
 
 
@@ -87,7 +98,9 @@ def holds_a_secret(tables):
 
 def test_inferred_links_are_stored_with_the_known_ones(spark, data_dir, tmp_path):
     linkage.infer_link_by_suffix(spark, data_dir, str(tmp_path))
-    links = spark.read.parquet(f"{tmp_path}/trial_links").select("trial", "trialno", "patno", "inferred")
+    links = spark.read.parquet(f"{tmp_path}/trial_links").select(
+        "trial", "trialno", "patno", "inferred"
+    )
     assert bag(links) == bag([("Fern", "020-0001", 1, False), ("Fern", "020-0007", 7, True)])
 
 
@@ -128,7 +141,9 @@ def test_the_profiles_are_written_as_reports(spark, data_dir, tmp_path):
         ("Rowan", "registrations", "2", "13"),
     ]
     nulls = written(tmp_path / "null_profile", "table_name", "column_name", "n_missing", "n_rows")
-    assert {("visits", "comments", "1", "3"), ("consent_manifest", "trialno", "1", "7")} < set(nulls)
+    assert (
+        {("visits", "comments", "1", "3"), ("consent_manifest", "trialno", "1", "7")} < set(nulls)
+    )
 
 
 def test_the_export_reports_its_replaced_separators(spark, data_dir, tmp_path):
@@ -154,7 +169,9 @@ def test_the_feed_stores_all_four_tables(spark, data_dir, tmp_path):
     }
     stored = read_snapshot(spark, f"{tmp_path}/feed")
     for name, values in due.items():
-        assert bag(stored[name].select("individualId", *values)) == bag([("011-0001", *values.values())])
+        assert bag(stored[name].select("individualId", *values)) == bag(
+            [("011-0001", *values.values())]
+        )
 
 
 def test_completed_consent_is_stored_with_its_origins_and_doubts(spark, data_dir, tmp_path):
@@ -172,9 +189,13 @@ def test_the_amended_release_has_the_newcomer_and_not_the_leaver(spark, data_dir
     arguments = spark, data_dir, f"{tmp_path}/text", DAY, f"{tmp_path}/store"
     summary = bag(releases.publish_amended_release(*arguments))
     tables = tmp_path / "text/Alder/2020-03-01/tables"
-    assert written(tables / "trial_links", "patno", "v5_addition") == [("2", "TRUE"), ("3", "FALSE")]
+    assert written(tables / "trial_links", "patno", "v5_addition") == [
+        ("2", "TRUE"), ("3", "FALSE")
+    ]
     assert written(tables / "visits", "patno") == [("2",), ("3",)]
-    assert len(list(tmp_path.glob("text/*/2020-03-01/_COMPLETE"))) == 3 and not holds_a_secret(tables)
+    assert (
+        len(list(tmp_path.glob("text/*/2020-03-01/_COMPLETE"))) == 3 and not holds_a_secret(tables)
+    )
     finished = file_states(tmp_path)
     assert bag(releases.publish_amended_release(*arguments)) == summary
     assert file_states(tmp_path) == finished
@@ -190,7 +211,9 @@ def test_the_joint_release_lists_whom_it_leaves_out(spark, data_dir, tmp_path, r
     assert written(folder / "tables/genomes", "sample_well") == [("W1",), ("W2",), ("W3",)]
     assert written(folder / "tables/registrations", "regyob") == [("1950",)]
     left_out = written(folder / "audit/left_out", "consent_id", "sequenced", "has_clinical_id")
-    assert left_out == [("3", "FALSE", "FALSE"), ("4", "TRUE", "FALSE"), ("7", "FALSE", "TRUE")][: 2 + required]
+    assert left_out == [
+        ("3", "FALSE", "FALSE"), ("4", "TRUE", "FALSE"), ("7", "FALSE", "TRUE")
+    ][: 2 + required]
     assert (folder / "_COMPLETE").exists() and not holds_a_secret(folder / "tables")
 
 
@@ -222,6 +245,8 @@ def test_an_inbox_is_loaded_once_and_left_as_it_is(spark, tmp_path):
     assert store.version == 2
     assert bag(store.read("plate_rows")) == bag([("plates/a 1+1%é[x].csv", "P_GL", "L-DNA_A01")])
     assert bag(store.read("biobank_pairs")) == bag([("P", "1-2", "biobank/b.xlsx")])
-    assert bag(store.read("form-doses.v2").select("PatNo", "Dose")) == {("1", "2"): 2, ("4", "5"): 1}
+    assert bag(store.read("form-doses.v2").select("PatNo", "Dose")) == {
+        ("1", "2"): 2, ("4", "5"): 1
+    }
     unusable = {row.file_path for row in store.read("unusable_files").collect()}
     assert unusable == {path for path, *_, n_records in due if not n_records}
