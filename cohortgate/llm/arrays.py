@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
-# Text is worked on in slices of this size, because its temporary arrays are some fifty times larger.
+# Text is worked on in slices of this size, as its temporary arrays are some fifty times larger.
 SLICE_BYTES = 2**19
 # The 64-bit golden ratio: odd, and so invertible modulo 2**64.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -72,7 +72,7 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
 
 
 def lots(offsets: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut ragged rows into slices of at most ``limit`` elements; a longer row is alone in its own."""
+    """Cut ragged rows into slices of at most ``limit`` elements; a longer row stands alone."""
     first = 0
     while first < len(offsets) - 1:
         stop = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
@@ -137,7 +137,7 @@ class Characters:
         self.offsets = offsets_of([len(text) for text in strings])
 
     def classify(self, rule: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """Apply a rule over one-character strings, such as ``np.char.isalpha``, to every position."""
+        """Apply a rule over single characters, such as ``np.char.isalpha``, to every position."""
         alphabet = np.arange(self.codes.max(initial=0) + 1, dtype="<u4").view("<U1")
         return rule(alphabet).take(self.codes)
 
@@ -159,7 +159,7 @@ class Characters:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words, in lower case and split at white space, as a ragged array."""
+    """The hashes of each text's words, lower-cased and split at white space, as a ragged array."""
     characters = Characters(pc.utf8_lower(texts))
     starts, ends, offsets = characters.runs(~characters.classify(np.char.isspace))
     return characters.span_hasher()(starts, ends), offsets

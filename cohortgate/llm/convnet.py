@@ -1,4 +1,4 @@
-"""A convolutional text classifier (Kim, "Convolutional neural networks for sentence classification").
+"""A convolutional text classifier after Kim (2014), trained and applied in numpy.
 
 A word's embedding is the sum of rows of a hashed table: one for the word and one for each of its
 stems, which carry over to forms never seen. Filters of several widths slide over the words, and the
@@ -92,10 +92,12 @@ class ConvNet(NamedTuple):
         return words, responses
 
     def gradients(self, keys: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> ConvNet:
-        """The gradient of the log loss. For the table it is given at the rows in ``owners`` only."""
+        """The gradient of the log loss. The table's is given at the rows in ``owners`` only."""
         rows = self._rows(keys)
         words, responses = self._convolve(rows, offsets)
-        places = np.stack([a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])])
+        places = np.stack(
+            [a + responses[:, a:b].argmax(axis=1) for a, b in zip(offsets, offsets[1:])]
+        )
         pooled = np.maximum(responses[np.arange(len(responses)), places] + self.filter_bias, 0)
         errors = _sigmoid(pooled @ self.output + self.output_bias) - labels
         blame = errors[:, None] * self.output * (pooled > 0)
@@ -110,8 +112,10 @@ class ConvNet(NamedTuple):
         )
 
 
-def _cues(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each hash, the number of texts with it, and from 0 to 1 how surely it marks the positive class."""
+def _cues(
+    texts: Sequence[np.ndarray], labels: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each hash, its number of texts, and from 0 to 1 how surely it marks the positive class."""
     distinct = [np.unique(keys) for keys in texts]
     keys, n_texts = np.unique(np.concatenate(distinct), return_counts=True)
     positives = [np.searchsorted(keys, own) for own, label in zip(distinct, labels) if label]
@@ -127,7 +131,7 @@ def _cues(texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray,
 
 
 def _seed_table(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Give each row to its likeliest cue, or else its commonest hash; say how far each may learn."""
+    """Give each row to its likeliest cue, or its commonest hash; say how far each may learn."""
     keys, n_texts, evidence = _cues(texts, labels)
     claims = np.lexsort((-n_texts, -evidence.round(2)))
     claims = claims[(n_texts[claims] >= MIN_TEXTS) & (keys[claims] % TABLE_ROWS > 0)]
@@ -147,10 +151,11 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
     """
     random, n_filters = np.random.default_rng(seed), len(WIDTHS) * FILTERS_PER_WIDTH
     sizes = np.bincount(labels, minlength=2)
+    filters = random.normal(0, 0.3, (_SPAN, n_filters, DIMENSIONS)) * _reach()
     net = ConvNet(
         owners=np.zeros(TABLE_ROWS, np.uint32),
         table=np.zeros((TABLE_ROWS, DIMENSIONS), np.float32),
-        filters=(random.normal(0, 0.3, (_SPAN, n_filters, DIMENSIONS)) * _reach()).astype(np.float32),
+        filters=filters.astype(np.float32),
         filter_bias=np.zeros(n_filters, np.float32),
         output=np.zeros(n_filters, np.float32),
         output_bias=np.log([(sizes[1] + 0.5) / (sizes[0] + 1)], dtype=np.float32),
@@ -168,8 +173,8 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
         keys[random.random(len(keys)) < _WORD_DROPOUT] = 0
         offsets = offsets_of([len(texts[text]) for text in batch])
         slope = net.gradients(keys, offsets, labels[batch])
-        np.subtract.at(net.table, slope.owners, (_TABLE_RATE * freedom[slope.owners] * slope.table).astype(np.float32))
-        net.table[0] = 0
+        change = _TABLE_RATE * freedom[slope.owners] * slope.table
+        np.subtract.at(net.table, slope.owners, change.astype(np.float32))
         for part, gradient, total in zip(net[2:], slope[2:], squares):
             total += gradient**2
             part -= _DENSE_RATE * gradient / np.sqrt(total)

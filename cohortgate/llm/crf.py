@@ -27,7 +27,7 @@ def _steps(offsets: np.ndarray) -> list[np.ndarray]:
 
 
 class ChainModel(NamedTuple):
-    """``weights`` by feature and tag, ``transitions`` by tag and next tag. Tag 0 precedes a sequence."""
+    """``weights`` by feature and tag, ``transitions`` by tag and next tag, starting from 0."""
 
     weights: np.ndarray
     transitions: np.ndarray
@@ -46,16 +46,20 @@ class ChainModel(NamedTuple):
         trellis, reached = [], self.transitions[0][:, None]
         for tokens in steps:
             if trellis:
-                reached = (trellis[-1][:, None, : len(tokens)] + self.transitions[:, :, None]).max(axis=0)
-            trellis.append(np.add(reached - reached[0], emissions.take(tokens, axis=0).T, order="C"))
+                moves = trellis[-1][:, None, : len(tokens)] + self.transitions[:, :, None]
+                reached = moves.max(axis=0)
+            local = emissions.take(tokens, axis=0).T
+            trellis.append(np.add(reached - reached[0], local, order="C"))
         tags, following = np.zeros(len(emissions), np.int64), np.zeros(0, np.int64)
         for tokens, scores in zip(reversed(steps), reversed(trellis)):
             scores[:, : len(following)] += self.transitions.take(following, axis=1)
             tags[tokens] = following = scores.argmax(axis=0)
         return tags
 
-    def expectations(self, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's tag probabilities and the expected transition counts, by forward-backward."""
+    def expectations(
+        self, features: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's tag probabilities and expected transition counts, by forward-backward."""
         emissions, steps = self.emissions(features).astype(np.float64), _steps(offsets)
         local = np.exp(emissions - emissions.max(axis=1, keepdims=True))
         moves = np.exp(self.transitions.astype(np.float64))
@@ -89,8 +93,9 @@ def fit_chain(
     )
     squares = ChainModel(*(np.full_like(part, 1.0) for part in model))
     random, filled = np.random.default_rng(0), np.flatnonzero(np.diff(offsets))
-    for _ in range(epochs if len(filled) else 0):
-        for batch in np.array_split(random.permutation(filled), -(-len(filled) // _BATCH_SEQUENCES)):
+    n_batches = -(-len(filled) // _BATCH_SEQUENCES)
+    for _ in range(epochs if n_batches else 0):
+        for batch in np.array_split(random.permutation(filled), n_batches):
             lengths = np.diff(offsets)[batch]
             tokens, bounds = ranges(offsets[batch], lengths), offsets_of(lengths)
             surplus, moves = model.expectations(features[:, tokens], bounds)
@@ -99,7 +104,9 @@ def fit_chain(
             surplus[np.arange(len(tokens)), tags[tokens]] -= 1
             np.subtract.at(moves, (previous, tags[tokens]), 1)
             used, places = np.unique(features[:, tokens].ravel(), return_inverse=True)
-            slope = np.stack([np.bincount(places, np.tile(tag, len(features))) for tag in surplus.T], axis=1)
+            slope = np.stack(
+                [np.bincount(places, np.tile(tag, len(features))) for tag in surplus.T], axis=1
+            )
             slope += _DECAY * model.weights[used]
             squares.weights[used] += slope**2
             model.weights[used] -= _RATE * slope / np.sqrt(squares.weights[used])

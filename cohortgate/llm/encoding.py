@@ -54,7 +54,7 @@ def encodes_words_apart(definition: str) -> bool:
 
 
 def load_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, whatever its file says, on the task's own core."""
+    """A tokenizer that neither truncates nor pads, and stays on the task's own core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -118,7 +118,7 @@ class DocumentEncoder:
         return pa.array(rows, pa.list_(pa.from_numpy_dtype(self._dtype)))
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
-        """Words that meet at a safe cut share one call, and are told apart by their tokens' sizes."""
+        """Words that meet at a safe cut share one call, and are told apart by token sizes."""
         data, bounds = from_binary(words, np.uint8)
         apart = ~safe_cuts(data)[bounds]
         apart[::_WORDS_PER_CALL] = True

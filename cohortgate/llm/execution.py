@@ -49,10 +49,14 @@ def map_rows(
     """Turn each partition's rows into others, which leave the task in batches of ``size``."""
     declared = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(declared)
-    return df.mapInArrow(lambda batches: batches_of(step(rows_of(batches)), arrow_schema, size), declared)
+    return df.mapInArrow(
+        lambda batches: batches_of(step(rows_of(batches)), arrow_schema, size), declared
+    )
 
 
-def per_worker(spark: SparkSession, build: Callable[..., Built], *parts: Any) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, build: Callable[..., Built], *parts: Any
+) -> Callable[[], Built]:
     """A function for tasks that gives ``build(*parts)``, built once by each Python worker.
 
     The parts are broadcast, so they must be plain data of bounded size, such as a model's weights.
@@ -93,14 +97,16 @@ def id_ranges(docs: DataFrame) -> tuple[Column, int]:
     def locate(column: pa.Array) -> pa.Array:
         values = column.to_numpy()
         numbers = np.searchsorted(bounds, values, "right").astype(np.int32) - 1
-        return pa.StructArray.from_arrays([numbers, bounds[numbers] == values], ["number", "lowest"])
+        return pa.StructArray.from_arrays(
+            [numbers, bounds[numbers] == values], ["number", "lowest"]
+        )
 
     return locate(id_order()), len(bounds)
 
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, for steps that store their result."""
+    """Have Spark free each query's shuffle files at its end, for steps that store results."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")

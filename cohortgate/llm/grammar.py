@@ -66,9 +66,9 @@ def _sort_by_pair(
 
 
 def _uncontested(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
-    """Which occurrences overlap none of a more frequent pair. In ``aaaa`` every other one counts."""
+    """Which occurrences overlap none of a more frequent pair. In ``aaaa``, every other one."""
     ranks = np.empty(len(counts), np.int32)
-    # Equal counts rank in a scattered order, or a repeated passage would shrink by one pair a round.
+    # Equal counts rank in scattered order, or a repeated passage would lose just one pair a pass.
     scattered = np.arange(len(counts), dtype=np.uint32) * np.uint32(0x9E3779B1)
     ranks[np.argsort(counts << 32 | scattered)] = np.arange(1, len(counts) + 1)
     padded = np.zeros(size + 2, np.int32)
@@ -85,7 +85,7 @@ def _uncontested(places: np.ndarray, counts: np.ndarray, size: int) -> np.ndarra
 def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     """Replace frequent pairs by nonterminals until none can be replaced ``min_count`` times.
 
-    Each round replaces many pairs at once. Where occurrences overlap, the more frequent pair wins,
+    Each pass replaces many pairs at once. Where occurrences overlap, the more frequent pair wins,
     as it would if pairs were taken one at a time. Only pairs that were frequent, or hold a new
     symbol, are counted again.
     """

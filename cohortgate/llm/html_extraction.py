@@ -39,7 +39,9 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?/*(?:[^/?#@]*@)?([^/?#:]*)"
 
 def _with_host(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
-    return pages.select("page_id", "url", F.xxhash64(host).alias("host"), whole_text("html").alias("html"))
+    return pages.select(
+        "page_id", "url", F.xxhash64(host).alias("host"), whole_text("html").alias("html")
+    )
 
 
 def _occurrences(rows: Iterator[dict]) -> Iterator[tuple]:
@@ -52,8 +54,9 @@ def _occurrences(rows: Iterator[dict]) -> Iterator[tuple]:
 
 
 def token_vectors(pages: DataFrame) -> DataFrame:
-    """Per host and token: on how many ``pages`` it occurs, how often, and a digest of its ``vector``."""
-    named = _with_host(pages).where("html <> ''").select("host", "html", F.xxhash64("page_id", "html").alias("page"))
+    """Per host and token: its ``pages``, its ``occurrences`` and a digest of its ``vector``."""
+    filled = _with_host(pages).where("html <> ''")
+    named = filled.select("host", "html", F.xxhash64("page_id", "html").alias("page"))
     schema = "host long, page long, role long, token long, n long, chars long, link_chars long"
     return (
         map_rows(named, _occurrences, schema)
@@ -70,7 +73,8 @@ def token_vectors(pages: DataFrame) -> DataFrame:
 
 
 def _frequent(vectors: DataFrame, min_support: float) -> DataFrame:
-    sizes = vectors.where(F.col("token") == tokenize("")[0].key).selectExpr("host", "pages AS host_pages")
+    on_every_page = vectors.where(F.col("token") == tokenize("")[0].key)
+    sizes = on_every_page.selectExpr("host", "pages AS host_pages")
     return (
         vectors.where(f"pages >= if(token = role, 2, {MIN_TEXT_PAGES})")
         .join(sizes, "host")
@@ -82,7 +86,10 @@ def _classes(frequent: DataFrame) -> DataFrame:
     """Tokens with equal vectors. Without markup among them they are data that pages share."""
     return (
         frequent.groupBy("host", "pages", "occurrences", "vector")
-        .agg(F.collect_list("token").alias("tokens"), F.expr("min(if(token = role, token, NULL)) AS name"))
+        .agg(
+            F.collect_list("token").alias("tokens"),
+            F.expr("min(if(token = role, token, NULL)) AS name"),
+        )
         .where("name IS NOT NULL")
         .selectExpr("host", "name", "tokens", "pages", "occurrences > pages AS repeats")
     )
@@ -91,7 +98,8 @@ def _classes(frequent: DataFrame) -> DataFrame:
 def _role_texts(vectors: DataFrame, frequent: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in RoleText._fields[1:])
     texts = per_key(vectors.where("token <> role"), ["host", "role"], *sums)
-    roles = frequent.where("token = role").select("host", "role", "pages").join(texts, ["host", "role"])
+    elements = frequent.where("token = role").select("host", "role", "pages")
+    roles = elements.join(texts, ["host", "role"])
     listed = F.to_json(F.collect_list(F.array("role", *RoleText._fields)))
     return per_key(roles, "host", listed.alias("roles"))
 
@@ -128,7 +136,8 @@ def deduce_templates(pages: DataFrame, min_support: float = MIN_SUPPORT) -> Data
         vectors = materialize(token_vectors(pages))
         frequent = materialize(_frequent(vectors, min_support))
         classes = materialize(_classes(frequent))
-        laid_over = _with_host(pages).select("host", "html").join(measured(_listed(classes)), "host")
+        candidates = measured(_listed(classes))
+        laid_over = _with_host(pages).select("host", "html").join(candidates, "host")
         agreement = materialize(
             map_rows(laid_over, _layouts, "host long, name long, layout long")
             .groupBy("host", "name", "layout")

@@ -1,4 +1,4 @@
-"""Lays a host's equivalence classes over one page, and picks the article from the slots they leave."""
+"""Lays a host's equivalence classes over one page, and picks the article from their slots."""
 
 from __future__ import annotations
 
@@ -62,7 +62,9 @@ def nest(tokens: list[Token], class_of: Mapping[int, int]) -> Nesting:
         orders = {name: order for name, order in orders.items() if name not in crossing}
 
 
-def _walk(tokens: list[Token], class_of: Mapping[int, int], orders: dict) -> tuple[Nesting, set[int]]:
+def _walk(
+    tokens: list[Token], class_of: Mapping[int, int], orders: dict
+) -> tuple[Nesting, set[int]]:
     nesting, crossing, stack, passed = Nesting(orders), set(), [], Counter()
     for place, token in enumerate(tokens):
         name = class_of.get(token.key)
@@ -86,7 +88,7 @@ def _walk(tokens: list[Token], class_of: Mapping[int, int], orders: dict) -> tup
 
 
 class Template(NamedTuple):
-    """A host's valid classes by token key, those that repeat on a page, and the text of its roles."""
+    """A host's valid classes by token key, those that repeat, and the text of its roles."""
 
     class_of: Mapping[int, int]
     repeating: frozenset[int]
@@ -108,12 +110,21 @@ class Template(NamedTuple):
         nesting = nest(tokens, self.class_of)
         if self.class_of.get(tokens[0].key) not in nesting.orders:
             return Template.of_one_page(tokens)._replace(roles=self.roles).main_text(tokens)
-        texts = [(at, token) for at, token in enumerate(tokens) if token.kind == TEXT and not token.element.furniture]
+        texts = [
+            (at, token)
+            for at, token in enumerate(tokens)
+            if token.kind == TEXT and not token.element.furniture
+        ]
         roles = {**_own_roles([token for _, token in texts]), **self.roles}
-        data = [(nesting.slots[at], token.element.role) for at, token in texts if at in nesting.slots]
+        data = [
+            (nesting.slots[at], token.element.role) for at, token in texts if at in nesting.slots
+        ]
         if not data:
             # Either there is no text, or all the host's pages have the same.
-            return Template.of_one_page(tokens).main_text(tokens) if texts and self._is_static() else ""
+            return (
+                Template.of_one_page(tokens).main_text(tokens) if texts
+                and self._is_static() else ""
+            )
         slot, body_role = self._body(nesting, data, roles)
         first, last = _article_span(tokens, nesting.gates[slot])
         return "\n".join(
@@ -125,8 +136,10 @@ class Template(NamedTuple):
     def _is_static(self) -> bool:
         return all(role.fresh_chars * role.pages <= role.chars for role in self.roles.values())
 
-    def _body(self, nesting: Nesting, data: list[tuple], roles: Mapping[int, RoleText]) -> tuple[tuple, int]:
-        """The slot, outside any repetition, in which pages usually have most fresh text; its main role."""
+    def _body(
+        self, nesting: Nesting, data: list[tuple], roles: Mapping[int, RoleText]
+    ) -> tuple[tuple, int]:
+        """The unrepeated slot in which pages usually have most fresh text, and its main role."""
         weights: dict[tuple, dict[int, float]] = defaultdict(dict)
         for slot, role in dict.fromkeys(data):
             weight = roles[role].fresh_chars / roles[role].pages
@@ -146,11 +159,13 @@ def _own_roles(texts: list[Token]) -> dict[int, RoleText]:
     for token in texts:
         chars[token.element.role] += len(token.text)
         linked[token.element.role] += token.link_chars
-    return {role: RoleText(1, chars[role], linked[role], chars[role] - linked[role]) for role in chars}
+    return {
+        role: RoleText(1, chars[role], linked[role], chars[role] - linked[role]) for role in chars
+    }
 
 
 def _article_span(tokens: list[Token], gate: Token) -> tuple[int, int]:
-    """The ``<article>`` around a slot, or else from the headline to the end of the slot's container."""
+    """The ``<article>`` around a slot, or from the headline to the end of its container."""
     container = gate.element.parent if gate.kind == CLOSE else gate.element
     while container.name in TEXT_BLOCKS:
         container = container.parent

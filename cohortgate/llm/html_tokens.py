@@ -39,7 +39,9 @@ _ENDED_BY = {
 }
 
 # Tags, and words of a class, id or role, by which authors mark what is not the article.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg".split())
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form header label menu nav select svg".split()
+)
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
     " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
@@ -112,7 +114,9 @@ class _Reader:
     def end_block(self) -> None:
         if self.parts and (text := " ".join("".join(self.parts).split())):
             key = _key(self.current.role, f" {text}")
-            self.tokens.append(Token(TEXT, key, self.current, text, min(self.link_chars, len(text))))
+            self.tokens.append(
+                Token(TEXT, key, self.current, text, min(self.link_chars, len(text)))
+            )
         self.parts, self.link_chars = [], 0
 
     def start(self, name: str, attributes: str) -> None:

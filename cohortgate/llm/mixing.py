@@ -47,9 +47,14 @@ def rake(
     for _ in range(MAX_SWEEPS):
         for group, wanted in zip(groups, shares):
             held = np.bincount(group, fitted, len(wanted))
-            fitted = fitted * np.divide(wanted, held, out=np.zeros(len(held)), where=held > 0)[group]
+            fitted = (
+                fitted * np.divide(wanted, held, out=np.zeros(len(held)), where=held > 0)[group]
+            )
         fitted /= fitted.sum() or 1
-        gaps = (np.bincount(group, fitted, len(wanted)) - wanted for group, wanted in zip(groups, shares))
+        gaps = (
+            np.bincount(group, fitted, len(wanted)) - wanted
+            for group, wanted in zip(groups, shares)
+        )
         if (gap := max(np.abs(each).max(initial=0) for each in gaps)) <= TOLERANCE:
             break
     return fitted, float(gap)
@@ -103,17 +108,23 @@ class Mixture:
         for name, target in targets.items():
             coded = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
             groups.append(coded.indices.to_numpy())
-            shares.append(_shares(coded.dictionary.to_pylist(), np.bincount(groups[-1], amounts), target))
+            shares.append(
+                _shares(coded.dictionary.to_pylist(), np.bincount(groups[-1], amounts), target)
+            )
         fitted, gap = rake(amounts, groups, shares)
         if gap > TOLERANCE:
-            warnings.warn(f"the targets cannot all be met; one is missed by {gap:.2g}", stacklevel=2)
-        weights = np.divide(fitted * amounts.sum(), amounts, out=np.zeros(len(cells)), where=amounts > 0)
+            warnings.warn(
+                f"the targets cannot all be met; one is missed by {gap:.2g}", stacklevel=2
+            )
+        weights = np.divide(
+            fitted * amounts.sum(), amounts, out=np.zeros(len(cells)), where=amounts > 0
+        )
         unit = weights.max(initial=0) if budget is None else amounts.sum() / budget
         cells = cells.drop_columns("cell_tokens").append_column("weight", pa.array(weights))
         return cls(list(targets), cells.append_column("rate", pa.array(weights / (unit or 1))), gap)
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Add each row's ``weight``, ``rate`` and ``n_copies`` in the sample, replacing such columns.
+        """Add or replace each row's ``weight``, ``rate`` and ``n_copies`` in the sample.
 
         A rate of 2.3 gives two copies, and a third with probability 0.3. The draw is a hash of
         ``doc_id``, so a retry repeats it and rows with the same id, null too, share it. Rows in a
@@ -143,16 +154,19 @@ class CorpusMixer:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, targets: Mapping[str, Target] | None = None, budget: float | None = None
+        cls,
+        docs: DataFrame,
+        targets: Mapping[str, Target] | None = None,
+        budget: float | None = None,
     ) -> CorpusMixer:
-        """Fit to ``doc_id``, ``text``, ``source`` and ``lang``; an empty table gives empty results."""
+        """Fit to ``doc_id``, ``text``, ``source`` and ``lang``; no rows give empty results."""
         profiled = materialize(_profiled(docs).drop("row"))
         topics = Topics.fit(profiled)
         described = _with_topic(profiled, topics)
         return cls(topics, Mixture.fit(described, targets or DEFAULT_TARGETS, budget), described)
 
     def decisions(self, seed: int = 0) -> DataFrame:
-        """For every fitted document its cell, ``n_tokens``, ``weight``, ``rate`` and ``n_copies``."""
+        """Each fitted document's cell, ``n_tokens``, ``weight``, ``rate`` and ``n_copies``."""
         return self.mixture.draw(self.described, seed)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -162,7 +176,9 @@ class CorpusMixer:
 
 
 def _profiled(docs: DataFrame) -> DataFrame:
-    measured = docs.select("doc_id", "source", "lang", word_profile().alias("words"), F.struct("*").alias("row"))
+    measured = docs.select(
+        "doc_id", "source", "lang", word_profile().alias("words"), F.struct("*").alias("row")
+    )
     return measured.selectExpr("* EXCEPT (words)", "words.n_words AS n_tokens", "words.profile")
 
 

@@ -1,7 +1,7 @@
 """Classes of near-duplicate documents, by weighted MinHash over TF-IDF word shingles.
 
-Exact copies are folded first. The other texts are sampled and banded, and a candidate pair is linked
-if its exact weighted Jaccard similarity reaches the threshold. Pairs are never listed:
+Exact copies are folded first. The other texts are sampled and banded, and a candidate pair is
+linked if its exact weighted Jaccard similarity reaches the threshold. Pairs are never listed:
 
 1. Every bucket has a leader, its most central member, and each member is compared with the leader.
 2. A member left outside its leader's class is compared with all others under that leader.
@@ -57,10 +57,14 @@ class NearDuplicates:
         texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
         texts = texts.withColumn("digest", F.sha2("text", 256))
         with releasing_shuffles(docs.sparkSession):
-            rows = materialize(texts.select("doc_id", "digest", F.octet_length("text").alias("size")))
+            rows = materialize(
+                texts.select("doc_id", "digest", F.octet_length("text").alias("size"))
+            )
             groups = materialize(
                 rows.groupBy("digest").agg(
-                    F.min("doc_id").alias("original"), F.count("*").alias("n"), F.max("size").alias("size")
+                    F.min("doc_id").alias("original"),
+                    F.count("*").alias("n"),
+                    F.max("size").alias("size"),
                 )
             )
             n_texts, n_bytes = groups.agg(F.count("*"), F.sum("size")).first()
@@ -105,18 +109,19 @@ class NearDuplicates:
             "doc_id long, shingles binary, weights binary, size long, total double, rarity double,"
             " bands array<long>"
         )
-        return materialize(map_rows(counted_blocks(texts, self.n_words, n_bytes), sign, schema, 256))
+        return materialize(
+            map_rows(counted_blocks(texts, self.n_words, n_bytes), sign, schema, 256)
+        )
 
     def _link(self, vectors: DataFrame) -> DataFrame:
         """``(node, root)`` for every text with a link."""
         banded = vectors.select(F.explode("bands").alias("band"), "doc_id", "rarity", "size")
-        leaders = per_key(
-            banded, "band", F.expr("min(struct(rarity, doc_id)).doc_id AS leader"), F.count("*").alias("n")
-        )
-        members = materialize(
-            banded.join(leaders.where("n > 1"), "band").select("leader", "doc_id", "size").distinct()
-        ).withColumn("label", F.col("doc_id"))
-        links = materialize(self._verify(members.withColumn("probe", F.expr("doc_id = leader")), vectors))
+        most_central = F.expr("min(struct(rarity, doc_id)).doc_id AS leader")
+        leaders = per_key(banded, "band", most_central, F.count("*").alias("n")).where("n > 1")
+        members = banded.join(leaders, "band").select("leader", "doc_id", "size").distinct()
+        members = materialize(members).withColumn("label", F.col("doc_id"))
+        with_leaders = members.withColumn("probe", F.expr("doc_id = leader"))
+        links = materialize(self._verify(with_leaders, vectors))
         roots = materialize(connected_components(links))
 
         placed = members.withColumn("led_by", F.col("leader"))
@@ -126,7 +131,7 @@ class NearDuplicates:
         return materialize(connected_components(links.union(further))) if n_further else roots
 
     def _verify(self, members: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` between labels, from comparing each ``probe`` with all under its leader."""
+        """Links ``(a, b)`` between labels, from comparing each ``probe`` with its fellows."""
         grids = per_key(
             members,
             "leader",
@@ -136,7 +141,9 @@ class NearDuplicates:
         )
         tiles = (
             splittable(members.join(grids.where("height > 0 AND n > 1"), "leader"))
-            .selectExpr("*", "pmod(xxhash64(doc_id), height) AS y", "pmod(xxhash64(doc_id), width) AS x")
+            .selectExpr(
+                "*", "pmod(xxhash64(doc_id), height) AS y", "pmod(xxhash64(doc_id), width) AS x"
+            )
             .selectExpr(
                 "*",
                 """explode(array_union(
@@ -185,6 +192,8 @@ def _link_tile(docs: list[dict], threshold: float) -> Iterator[tuple[int, int]]:
         spread[columns[own]] = weights[own]
         common = np.add.reduceat(np.minimum(spread.take(columns), weights), offsets[:-1])
         spread[columns[own]] = 0
-        alike = np.unique(labels[outside & (common / (totals[probe] + totals - common) >= threshold)])
+        alike = np.unique(
+            labels[outside & (common / (totals[probe] + totals - common) >= threshold)]
+        )
         yield from ((labels[probe], other) for other in alike)
         labels[np.isin(labels, alike)] = labels[probe]

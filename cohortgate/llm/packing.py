@@ -114,15 +114,13 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     row = F.struct("*")
     order = F.struct(F.xxhash64(row).alias("draw"), F.monotonically_increasing_id().alias("tie"))
     stored = materialize(pieces.select("length", order.alias("order"), row.alias("row")))
-    histogram = dict(stored.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect())
+    histogram = dict(
+        stored.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect()
+    )
     if 0 in histogram:
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
-    plan = pieces.sparkSession.createDataFrame(
-        pa.table(
-            list(np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields)).T),
-            names=Slots._fields,
-        )
-    )
+    slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=Slots._fields))
     ranked = with_running_total(
         in_ranges(stored, ["length", "order"]), ["length"], "order", F.lit(1), "place"
     )
@@ -139,7 +137,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` for an attention mask."""
+    """Per ``sequence_id`` its ``ids``, and ``doc_ids`` and ``offsets`` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         packed.groupBy("sequence_id")

@@ -30,7 +30,8 @@ def _digits(text: str) -> list[int]:
 
 
 def _is_ip(text: str) -> bool:
-    return bool(re.fullmatch(r"(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])\.){4}", text + "."))
+    parts = (part.lstrip("0").zfill(3) for part in text.split("."))
+    return [len(part) == 3 and part.isdigit() and part <= "255" for part in parts] == [True] * 4
 
 
 def _is_card(text: str) -> bool:
@@ -39,6 +40,10 @@ def _is_card(text: str) -> bool:
     return 12 <= len(digits) <= 19 and luhn % 10 == 0
 
 
+def _is_phone(text: str) -> bool:
+    return 9 <= len(_digits(text)) <= 15
+
+
 # Per kind: a sign without which a text is not searched, the pattern, and the test of a match. The
 # first two patterns step over a run that leads nowhere, instead of trying each of its places.
 _PATTERNS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
@@ -49,14 +54,14 @@ _PATTERNS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
     ),
     "ip": ("[0-9]", re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"), _is_ip),
     "card": ("[0-9]", re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
-    "phone": ("[+]", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 9 <= len(_digits(text)) <= 15),
+    "phone": ("[+]", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
 # The tagger sees only shapes, so its spans of these kinds must also pass a test of their content.
 _TAGGED_TESTS: dict[str, Callable[[str], bool]] = {
     "email": lambda text: bool(re.search(r"\w\.\w|\bdot\b", text, re.IGNORECASE)),
     "ip": _is_ip,
     "card": _is_card,
-    "phone": lambda text: 9 <= len(_digits(text)) <= 15,
+    "phone": _is_phone,
     "name": lambda text: len(text.split()) <= _MOST_NAME_WORDS,
     "address": lambda text: bool(_digits(text)),
 }
@@ -108,16 +113,23 @@ class PersonalData:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_chars: int = MAX_EXAMPLE_CHARS
+        cls,
+        labelled: DataFrame,
+        max_examples: int = MAX_EXAMPLES,
+        max_chars: int = MAX_EXAMPLE_CHARS,
     ) -> PersonalData:
         """Train on a small table of ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
-        Of the texts within ``max_chars``, a repeatable sample of ``max_examples`` is used. Spans with
-        a null part are ignored. Without any, only the patterns find something.
+        Of the texts within ``max_chars``, a repeatable sample of ``max_examples`` is used. Spans
+        with a null part are ignored. Without any, only the patterns find something.
         """
-        complete = "s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= len(text)"
+        complete = (
+            "s -> s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= len(text)"
+        )
         rows = (
-            labelled.select(whole_text().alias("text"), F.expr(f"filter(spans, {complete}) AS spans"))
+            labelled.select(
+                whole_text().alias("text"), F.expr(f"filter(spans, {complete}) AS spans")
+            )
             .where(F.length("text") <= max_chars)
             .orderBy(F.xxhash64("text", "spans"))
             .take(max_examples)
@@ -128,11 +140,13 @@ class PersonalData:
     def find(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``spans``: ``kind``, ``start``, ``end`` and whether found ``by_pattern``.
 
-        Places count code points, and the end is exclusive. Spans are ordered by start, then as email,
-        ip, card, phone. Only pattern spans of different kinds can overlap.
+        Places count code points, and the end is exclusive. Spans are ordered by start, then as
+        email, ip, card, phone. Only pattern spans of different kinds can overlap.
         """
         tagger = per_worker(docs.sparkSession, SpanTagger, *self.tagger)
-        fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()}
+        fields = {
+            "kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()
+        }
 
         def search(texts: pa.Array) -> pa.Array:
             return pa.array(all_spans(texts, tagger()), pa.list_(pa.struct(fields)))
@@ -144,7 +158,9 @@ class PersonalData:
         tagger = per_worker(docs.sparkSession, SpanTagger, *self.tagger)
 
         def mask(texts: pa.Array) -> pa.Array:
-            return pa.array(map(_masked, texts.to_pylist(), all_spans(texts, tagger())), pa.string())
+            return pa.array(
+                map(_masked, texts.to_pylist(), all_spans(texts, tagger())), pa.string()
+            )
 
         masked = text_function(mask, "string", _LOT_BYTES)("text")
         return docs.withColumn("text", F.when(F.col("text").isNotNull(), masked))

@@ -1,7 +1,7 @@
 """A small labelled table to start the personal data tagger from. Everything in it is made up.
 
-In the forms below ``#`` is a digit, ``%`` a number up to 255, ``~`` an invented word, ``^`` one with
-a capital, ``*`` hexadecimal noise, and ``{}`` encloses the part that is personal data.
+In the forms below ``#`` is a digit, ``%`` a number up to 255, ``~`` an invented word, ``^`` one
+with a capital, ``*`` hexadecimal noise, and ``{}`` encloses the part that is personal data.
 """
 
 from __future__ import annotations
@@ -41,12 +41,12 @@ _FORMS = {
     "identifier": "{###-##-####}; SSN {#########}; NHS number {### ### ####}; passport {X########}",
 }
 _LOOKALIKES = (
-    "version #.; version #.#.#; CC BY-NC #.0.; 20##-##-##; on ##/##/20##; ##:##:##; $###.##; %; ####;"
-    " ######; #,###,###; pages ###-###; (19##); 19##-20##; ISBN 978-#-###-#####-#; order #########;"
-    " *; id=*; key = \"*\"; ^ ^; the ^ ^ ^; ^ ^ License, Version #.0; % ~; % ^; at ~ ~; ~.com; ~/~;"
-    " ~-~; [~]; (~); ~: ^; Copyright (c) 20## ^ ^.; ~ | ~ | ^ |; ~!! ~!!; ~...; ~&&& ~$$$; is ^; by ^;"
-    " ~ 19##-##-##; of 20##-##-##; on 20##-##-##; ^: 20##-##-##; ##/##/19##; am ##.##.20##; # March 20##;"
-    " ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^; ~ at. ~ at. ~."
+    "version #.; version #.#.#; CC BY-NC #.0.; 20##-##-##; on ##/##/20##; ##:##:##; $###.##; %;"
+    " ####; ######; #,###,###; pages ###-###; (19##); 19##-20##; ISBN 978-#-###-#####-#;"
+    ' order #########; *; id=*; key = "*"; ^ ^; the ^ ^ ^; ^ ^ License, Version #.0; % ~; % ^;'
+    " at ~ ~; ~.com; ~/~; ~-~; [~]; (~); ~: ^; Copyright (c) 20## ^ ^.; ~ | ~ | ^ |; ~!! ~!!;"
+    " ~...; ~&&& ~$$$; is ^; by ^; ~ 19##-##-##; of 20##-##-##; on 20##-##-##; ^: 20##-##-##;"
+    " ##/##/19##; am ##.##.20##; # March 20##; ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^; ~ at. ~ at. ~."
 )
 _COMMON_WORDS = (
     "the of and to in a is was at on by for with from it my name street road call number dot born"
@@ -81,14 +81,16 @@ def _prose(random: Random) -> str:
 
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans = "", []
-    for part in random.choices(["prose", "lookalike", "personal"], [5, 2, 3], k=random.randint(1, 8)):
+    n_parts = random.randint(1, 8)
+    for part in random.choices(["prose", "lookalike", "personal"], [5, 2, 3], k=n_parts):
         if part == "prose":
             text += _prose(random)
         elif part == "lookalike":
             text += _fill(random.choice(_LOOKALIKES.split("; ")), random)
         else:
-            kind = random.choices(list(_FORMS), [forms.count(";") + 3 for forms in _FORMS.values()])[0]
-            before, value, after = re.split("[{}]", _fill(random.choice(_FORMS[kind].split("; ")), random))
+            [kind] = random.choices(list(_FORMS), [each.count(";") + 3 for each in _FORMS.values()])
+            form = random.choice(_FORMS[kind].split("; "))
+            before, value, after = re.split("[{}]", _fill(form, random))
             spans.append((kind, len(text + before), len(text + before + value)))
             text += before + value + (after or random.choice(["", "", "", ",", "."]))
         text += " "

@@ -1,4 +1,4 @@
-"""The corpus operators with their production settings, over a folder of ``<name>.parquet`` tables."""
+"""The corpus operators with production settings, over a folder of ``<name>.parquet`` tables."""
 
 from __future__ import annotations
 
@@ -26,7 +26,8 @@ CONTEXT_TOKENS = 4096
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table, shared out over the cores if its files are too small to give each some rows."""
-    table, cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
     return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
@@ -37,11 +38,12 @@ def held_out() -> Column:
 
 def toxicity_filter(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityFilter:
     """A filter fitted to the labels that are not :func:`held_out`."""
-    return ToxicityFilter.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    return ToxicityFilter.fit(docs, labels.where(~held_out()))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's Order MinHash, and its likeness to a half-rewritten copy and to the next one."""
+    """Each document's Order MinHash, and its likeness to a half-rewritten copy and the next."""
     return edit_sensitivity(spark.read.parquet(f"{data_dir}/documents.parquet")).selectExpr(
         "doc_id",
         "bigint(char_length(text)) AS n_chars",
@@ -54,10 +56,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds personal data, with counts and a digest of what the patterns found."""
+    """Where each document holds personal data, with counts and a digest of the pattern spans."""
     found = PersonalData.fit(starter_table(spark)).find(read_table(spark, data_dir, "documents"))
     listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
-    return found.selectExpr("doc_id", "spans", "filter(spans, s -> s.by_pattern) AS base").selectExpr(
+    return found.withColumn("base", F.expr("filter(spans, s -> s.by_pattern)")).selectExpr(
         "doc_id",
         *(
             f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}"
@@ -119,7 +121,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id")
 
 
-def compressed_token_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def compressed_token_ids(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the corpus as grammar-compressed shards, and account for each document in the files."""
     folder = output_folder(spark, output, "token_shards")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

@@ -1,9 +1,9 @@
 """TF-IDF weights of word shingles, with exact document frequencies over the whole corpus.
 
-Texts are read once, in blocks. A block sends each of its distinct shingles to the bucket that counts
-it, so even the commonest shingle travels once per block. Buckets answer only for shingles that
-several documents share. The others can match nothing, so a document keeps just their total weight.
-Shingles travel in packed arrays, at about ten bytes each.
+Texts are read once, in blocks. A block sends each of its distinct shingles to the bucket that
+counts it, so even the commonest shingle travels once per block. Buckets answer only for shingles
+that several documents share. The others can match nothing, so a document keeps just their total
+weight. Shingles travel in packed arrays, at about ten bytes each.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from cohortgate.llm.execution import shuffle_partitions
 
 # A block has at most this much text, and 2**16 documents.
 BLOCK_BYTES = 2**22
-# One bucket counts the shingles of this much text: about half a million, or four times that at most.
+# One bucket counts the shingles of this much text, usually about half a million.
 BUCKET_BYTES = 2**22
 
 _MESSAGES = (
@@ -60,7 +60,11 @@ class Postings(NamedTuple):
         return Postings(*(column[chosen] for column in self))
 
     def pack(
-        self, offsets: np.ndarray, buckets: np.ndarray | int, blocks: np.ndarray | int, **extra: bytes
+        self,
+        offsets: np.ndarray,
+        buckets: np.ndarray | int,
+        blocks: np.ndarray | int,
+        **extra: bytes,
     ) -> pa.RecordBatch:
         """One message for each row of the ragged postings."""
         size = len(offsets) - 1
@@ -93,7 +97,7 @@ def term_weight(repeats: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequency(counts: np.ndarray | int, n_texts: int) -> np.ndarray:
-    """The smoothed IDF ``1 + log(N / df)``, to the base ``N``: 2 for a shingle of one text, 1 for all.
+    """The smoothed IDF ``1 + log(N / df)``, to base ``N``: from 1 if in all texts to 2 if in one.
 
     With a fixed base, the text shared by a large group of near copies would weigh ever less against
     their edits as the corpus grows, until the most copied texts were the ones that stay.
@@ -156,7 +160,7 @@ def _count_buckets(batches: Batches) -> Batches:
 
 
 def counted_blocks(texts: DataFrame, n_words: int, n_bytes: int) -> DataFrame:
-    """What :func:`weigh_blocks` needs of ``doc_id`` and ``text``, which hold ``n_bytes`` of text."""
+    """What :func:`weigh_blocks` needs of ``doc_id`` and ``text``, given its size ``n_bytes``."""
     n_tasks = shuffle_partitions(texts.sparkSession)
     n_buckets = n_tasks * max(1, -(-n_bytes // (BUCKET_BYTES * n_tasks)))
 
@@ -169,9 +173,10 @@ def counted_blocks(texts: DataFrame, n_words: int, n_bytes: int) -> DataFrame:
                 count += 1
 
     # Sorted, a task that is run again after its executor was lost forms the same blocks.
-    ordered = texts.sortWithinPartitions("doc_id", "text").withColumn("task", F.spark_partition_id())
     return (
-        ordered.mapInArrow(post, _MESSAGES)
+        texts.sortWithinPartitions("doc_id", "text")
+        .withColumn("task", F.spark_partition_id())
+        .mapInArrow(post, _MESSAGES)
         .repartitionById(n_tasks, F.expr(f"if(bucket < 0, hash(bucket), int(bucket % {n_tasks}))"))
         .sortWithinPartitions("bucket")
         .mapInArrow(_count_buckets, _MESSAGES)

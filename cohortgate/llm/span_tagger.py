@@ -52,9 +52,12 @@ class Tokens:
         shapes = (first >> 1) * 8 + rest.astype(np.int32)
         numbers, signs = np.flatnonzero(first | rest == _DIGIT), np.flatnonzero(first == _SIGN)
         shapes[numbers] = np.minimum(_NUMBER_SHAPES + lengths[numbers], _SIGN_SHAPES - 1)
-        shapes[signs] = _SIGN_SHAPES + 1 + np.char.find(_SIGNS, codes[self.starts[signs]].view("<U1"))
+        written = codes[self.starts[signs]].view("<U1")
+        shapes[signs] = _SIGN_SHAPES + 1 + np.char.find(_SIGNS, written)
         self.shapes = 2 * shapes + (kinds[self.starts - 1] != _SPACE)
-        characters.codes = np.where(kinds == _DIGIT, ord("0"), codes | (kinds == _UPPER) * np.uint32(0x20))
+        characters.codes = np.where(
+            kinds == _DIGIT, ord("0"), codes | (kinds == _UPPER) * np.uint32(0x20)
+        )
         self.words = characters.span_hasher()(self.starts, self.ends)
 
     def features(self, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -68,16 +71,19 @@ class Tokens:
             return {place: spaced[_MARGIN + place :][at] for place in range(-_MARGIN, _MARGIN)}
 
         known = pc.index_in(self.words, pa.array(vocabulary)).fill_null(len(vocabulary))
-        shapes, words = around(self.shapes, _N_SHAPES - 1), around(known.to_numpy(), len(vocabulary))
+        shapes = around(self.shapes, _N_SHAPES - 1)
+        words = around(known.to_numpy(), len(vocabulary))
         templates = [(shapes[place], _N_SHAPES) for place in _SHAPE_PLACES]
-        templates += [(shapes[place] * _N_SHAPES + shapes[place + 1], _N_SHAPES**2) for place in _PAIR_PLACES]
+        templates += [
+            (shapes[place] * _N_SHAPES + shapes[place + 1], _N_SHAPES**2) for place in _PAIR_PLACES
+        ]
         templates += [(words[place], len(vocabulary) + 1) for place in _WORD_PLACES]
         values, sizes = zip(*templates)
         return np.stack(values) + offsets_of(sizes)[:-1, None], sum(sizes)
 
 
 class SpanTagger(NamedTuple):
-    """Tag 0 is outside any span. Tags ``2 i + 1`` and ``2 i + 2`` begin and continue ``kinds[i]``."""
+    """Tag 0 is outside spans. Tags ``2 i + 1`` and ``2 i + 2`` begin and continue ``kinds[i]``."""
 
     kinds: list[str]
     vocabulary: np.ndarray
@@ -85,7 +91,9 @@ class SpanTagger(NamedTuple):
     transitions: np.ndarray
 
     @classmethod
-    def train(cls, texts: pa.Array, spans: Sequence[Sequence[Span]], epochs: int = EPOCHS) -> SpanTagger:
+    def train(
+        cls, texts: pa.Array, spans: Sequence[Sequence[Span]], epochs: int = EPOCHS
+    ) -> SpanTagger:
         """Learn from texts and, for each, its spans of kind, start and end in code points."""
         tokens, kinds = Tokens(texts), sorted({kind for own in spans for kind, _, _ in own})
         tags = np.zeros(len(tokens.starts), np.int64)
@@ -98,7 +106,9 @@ class SpanTagger(NamedTuple):
         tag = np.arange(2 * len(kinds) + 1)
         allowed = (tag % 2 == 1) | (tag == 0) | ((tag[:, None] + 1) // 2 == tag // 2)
         features, n_features = tokens.features(vocabulary)
-        return cls(kinds, vocabulary, *fit_chain(features, tags, tokens.lines, n_features, allowed, epochs))
+        return cls(
+            kinds, vocabulary, *fit_chain(features, tags, tokens.lines, n_features, allowed, epochs)
+        )
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, in order."""
@@ -111,5 +121,7 @@ class SpanTagger(NamedTuple):
         for first, last in zip(tagged[runs[:-1]], tagged[runs[1:] - 1]):
             text = np.searchsorted(tokens.text_offsets, tokens.starts[first], "right") - 1
             origin, kind = tokens.text_offsets[text], self.kinds[(tags[first] - 1) // 2]
-            found[text].append((kind, int(tokens.starts[first] - origin), int(tokens.ends[last] - origin)))
+            found[text].append(
+                (kind, int(tokens.starts[first] - origin), int(tokens.ends[last] - origin))
+            )
         return found

@@ -50,7 +50,8 @@ class PieceCoder:
         self._model = SentencePieceProcessor(model_proto=model)
         self._pieces = set(self._model.id_to_piece(list(range(len(self._model)))))
         self.context = max(map(len, self._pieces))
-        unchanged = self._model.normalize(self._PROBE).endswith(self._PROBE.replace(" ", self._SPACE))
+        normalised = self._model.normalize(self._PROBE)
+        unchanged = normalised.endswith(self._PROBE.replace(" ", self._SPACE))
         # Without byte pieces, a run of unknown characters would merge into one token.
         self._provable = unchanged and "<0x00>" in self._pieces
 
@@ -87,7 +88,9 @@ class JsonCoder:
 
     def starts(self, text: str) -> list[int]:
         """Where each token starts, in code points."""
-        return [start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets]
+        return [
+            start for start, _ in self._tokenizer.encode(text, add_special_tokens=False).offsets
+        ]
 
     def is_stable(self, text: str, place: int) -> bool:
         if not self._provable or not 0 < place < len(text):
@@ -105,7 +108,8 @@ def _windows(wanted: DataFrame, chunk_chars: int, before: int, after: int) -> Da
     def cut(rows: Iterator[dict]) -> Iterator[tuple]:
         for row in rows:
             for chunk in row["chunks"]:
-                origin, end = max(chunk * chunk_chars - before, 0), (chunk + 1) * chunk_chars + after
+                origin = max(chunk * chunk_chars - before, 0)
+                end = (chunk + 1) * chunk_chars + after
                 yield row["digest"], chunk, origin, row["text"][origin:end], end >= len(row["text"])
 
     schema = "digest string, chunk long, origin long, text string, is_last boolean"
@@ -136,7 +140,9 @@ def _stretches(windows: DataFrame, coder: Callable[[], Coder], chunk_chars: int)
             else:
                 yield digest, chunk, start, None, None
 
-    return map_rows(windows, encode, "digest string, chunk long, start long, stop long, n_tokens long")
+    return map_rows(
+        windows, encode, "digest string, chunk long, start long, stop long, n_tokens long"
+    )
 
 
 def _next_stable(coder: Coder, text: str, starts: list[int], place: int) -> int | None:
@@ -162,30 +168,36 @@ def count_tokens(
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
 ) -> DataFrame:
-    """Per row its ``doc_id``, ``n_bytes`` and the ``n_tokens`` of its whole text, without added ones.
+    """Per row its ``doc_id``, ``n_bytes`` and the ``n_tokens`` of its whole text, none added.
 
-    ``tokenizer_file`` is a SentencePiece ``.model`` or a ``tokenizers`` ``.json``; only the caller's
-    machine needs it. The two sizes change how work is shared, never a count. A null or empty text
-    has no tokens, rows with a null or repeated id are counted like any other, no rows give no rows,
-    and other columns are ignored. Copies of a huge text are encoded once.
+    ``tokenizer_file`` is a SentencePiece ``.model`` or a ``tokenizers`` ``.json``; only the
+    caller's machine needs it. The two sizes change how work is shared, never a count. A null or
+    empty text has no tokens, rows with a null or repeated id are counted like any other, no rows
+    give no rows, and other columns are ignored. Copies of a huge text are encoded once.
     """
     if min(chunk_chars, overlap_chars) < 1:
         raise ValueError("chunks and overlaps need a positive size")
     kind = PieceCoder if tokenizer_file.endswith(".model") else JsonCoder
     content = Path(tokenizer_file).read_bytes()
     coder, context = per_worker(docs.sparkSession, kind, content), kind(content).context
-    count = text_function(
-        lambda texts: pa.array([coder().count(text) for text in texts.to_pylist()], pa.int64()), "long"
-    )
+
+    def count_each(texts: pa.Array) -> pa.Array:
+        return pa.array([coder().count(text) for text in texts.to_pylist()], pa.int64())
+
+    count = text_function(count_each, "long")
     texts = ids_and_texts(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
     is_huge = F.col("n_bytes") > chunk_chars
     counted = texts.where(~is_huge).select("doc_id", "n_bytes", count("text").alias("n_tokens"))
-    huge, n_open = materialize_counted(texts.where(is_huge).withColumn("digest", F.sha2("text", 256)))
+    huge, n_open = materialize_counted(
+        texts.where(is_huge).withColumn("digest", F.sha2("text", 256))
+    )
     if not n_open:
         return counted
 
     distinct = huge.select("digest", "text").dropDuplicates(["digest"])
-    wanted = distinct.withColumn("chunks", F.expr(f"sequence(0, (len(text) - 1) DIV {chunk_chars})"))
+    wanted = distinct.withColumn(
+        "chunks", F.expr(f"sequence(0, (len(text) - 1) DIV {chunk_chars})")
+    )
     stretches = []
     while True:
         windows = _windows(wanted, chunk_chars, context, overlap_chars + context)

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgate.llm.arrays import Batches, checksums, lots, offsets_of, rows_of, text_lots, to_binary
+from cohortgate.llm.arrays import (
+    Batches,
+    checksums,
+    lots,
+    offsets_of,
+    rows_of,
+    text_lots,
+    to_binary,
+)
 from cohortgate.llm.encoding import LOT_BYTES, shared_encoder
 from cohortgate.llm.execution import id_ranges, ids_and_texts
 from cohortgate.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
@@ -86,9 +94,10 @@ def write_token_shards(
             for lot in text_lots(batch["text"], LOT_BYTES):
                 ids, offsets = encoder().encode(batch["text"][lot])
                 for part in lots(offsets, shard_tokens):
-                    grammar = compress(ids[offsets[part.start] : offsets[part.stop]], min_pair_count)
+                    stream = ids[offsets[part.start] : offsets[part.stop]]
+                    doc_ids, lengths = batch["doc_id"][lot][part], np.diff(offsets)[part]
                     shard = batch["range"][0].as_py() << 32 | count
-                    yield _shard_row(shard, batch["doc_id"][lot][part], np.diff(offsets)[part], grammar)
+                    yield _shard_row(shard, doc_ids, lengths, compress(stream, min_pair_count))
                     count += 1
 
     texts = ids_and_texts(docs)

@@ -32,7 +32,9 @@ def word_profile(text: ColumnOrName = "text") -> Column:
         cells = owners_of(offsets) * _DIMENSIONS + (words % _DIMENSIONS).view(np.int64)
         counts = np.bincount(cells, minlength=len(texts) * _DIMENSIONS).reshape(len(texts), -1)
         shares = counts / np.maximum(np.diff(offsets), 1)[:, None]
-        packed = to_binary((255 * np.sqrt(shares)).astype(np.uint8), np.arange(len(texts) + 1) * _DIMENSIONS)
+        packed = to_binary(
+            (255 * np.sqrt(shares)).astype(np.uint8), np.arange(len(texts) + 1) * _DIMENSIONS
+        )
         return pa.StructArray.from_arrays([np.diff(offsets), packed], ["n_words", "profile"])
 
     return text_function(measure, "n_words long, profile binary")(text)
@@ -97,7 +99,9 @@ class Topics:
             cells = np.flatnonzero(totals)
             yield pa.record_batch({"cell": cells, "total": totals.flat[cells]})
 
-        found = rows.mapInArrow(add_up, "cell long, total long").groupBy("cell").sum("total").toArrow()
+        found = (
+            rows.mapInArrow(add_up, "cell long, total long").groupBy("cell").sum("total").toArrow()
+        )
         totals = np.zeros(shape, np.int64)
         totals.flat[found[0].to_numpy()] = found[1].to_numpy()
         return totals[:, :, :-1], totals[:, :, -1:]

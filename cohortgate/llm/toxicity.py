@@ -32,7 +32,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes:
     drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     clean, toxic = (
-        present.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+        present.where(F.col("toxic") == label).orderBy(
+            F.xxhash64("doc_id"), "doc_id"
+        ).limit(max_examples)
         for label in (0, 1)
     )
     texts = ids_and_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
@@ -60,8 +62,15 @@ def _fit_network(examples: DataFrame, steps: int) -> ConvNet:
         yield pa.record_batch({"part": [part.tobytes() for part in net]})
 
     blank = train([], np.zeros(0, np.int64), steps)
-    rows = examples.repartition(1).sortWithinPartitions("doc_id").mapInArrow(fit, "part binary").collect()
-    parts = [np.frombuffer(row.part, like.dtype).reshape(like.shape) for row, like in zip(rows, blank)]
+    rows = (
+        examples.repartition(1)
+        .sortWithinPartitions("doc_id")
+        .mapInArrow(fit, "part binary")
+        .collect()
+    )
+    parts = [
+        np.frombuffer(row.part, like.dtype).reshape(like.shape) for row, like in zip(rows, blank)
+    ]
     return ConvNet(*parts) if parts else blank
 
 
@@ -80,7 +89,9 @@ def calibrate(scored: DataFrame) -> DataFrame:
         .agg(F.expr("sum(if((step >= cut) = (toxic = 1), 0, count)) AS n"))
     )
     cost = F.col("n") + F.abs(F.col("threshold") - DEFAULT_THRESHOLD) / _SHIFT_PER_MISTAKE
-    return per_key(mistakes, "lang", F.min(F.struct(cost, "threshold"))["threshold"].alias("threshold"))
+    return per_key(
+        mistakes, "lang", F.min(F.struct(cost, "threshold"))["threshold"].alias("threshold")
+    )
 
 
 @dataclass(frozen=True)
@@ -113,7 +124,7 @@ class ToxicityFilter:
         return cls(network, measured(calibrate(scored)))
 
     def judge(self, docs: DataFrame) -> DataFrame:
-        """Add each row's ``score``, ``threshold`` and whether it is ``rejected``, replacing such columns.
+        """Add or replace each row's ``score``, ``threshold`` and whether it is ``rejected``.
 
         All of a text is scored, and null as empty. A null or unseen ``lang`` has the default
         threshold, and a score equal to its threshold is rejected. Rows are judged one by one, so

@@ -1,6 +1,7 @@
 """Improved consistent weighted sampling (Ioffe, 2010).
 
-Two weighted sets draw the same sample with a probability equal to their weighted Jaccard similarity.
+Two weighted sets draw the same sample with a probability equal to their weighted Jaccard
+similarity.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ _FEATURES_AT_ONCE = 128
 
 
 class WeightedSampler:
-    """Draws ``n_bands * band_size`` samples. Its random numbers are hashes of feature and sample."""
+    """Draws ``n_bands * band_size`` samples, with hashes for random numbers."""
 
     def __init__(self, n_bands: int, band_size: int):
         self._n_bands = n_bands
         self._multipliers = seeds(5 * n_bands * band_size, stream=0).reshape(5, -1, 1)
 
     def samples(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """A hash of each sample's feature and level, for random uint64 features of positive weight."""
+        """A hash of each sample's feature and level, for hashed features of positive weight."""
         each = np.arange(self._multipliers.shape[1])
         lowest, chosen = np.full(len(each), np.inf, np.float32), np.zeros((2, len(each)), np.int64)
         log_weights = np.log(weights, dtype=np.float32)

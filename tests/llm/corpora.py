@@ -12,7 +12,9 @@ PIECE_BPE = tokenizer_path("piece_bpe_32k.model")
 WORD_BPE = tokenizer_path("word_bpe_49k.json")
 
 # Names that the operators use for their own columns.
-CLASHING = "range size digest row score threshold spans weight rate topic length offset n count".split()
+CLASHING = (
+    "range size digest row score threshold spans weight rate topic length offset n count".split()
+)
 
 ODD_TEXTS = [
     None,

@@ -13,7 +13,9 @@ FINE = OrderMinHash(n_hashes=512)
 
 
 def likeness(one, other, sketcher=FINE):
-    a, b = (np.frombuffer(each, "<u4") for each in sketcher.sketch(pa.array([one, other])).to_pylist())
+    a, b = (
+        np.frombuffer(each, "<u4") for each in sketcher.sketch(pa.array([one, other])).to_pylist()
+    )
     return (a == b).mean()
 
 
@@ -27,7 +29,9 @@ def brute_force(text, sketcher):
     keys = (mix(kmers + np.array(occurrences, np.uint64)).astype(np.uint32) | 1).tolist()
     values = []
     for multiplier in seeds(sketcher.n_hashes, sketcher.k).tolist():
-        smallest = sorted(starts, key=lambda at: keys[at] * multiplier % 2**32)[: sketcher.tuple_size]
+        smallest = (
+            sorted(starts, key=lambda at: keys[at] * multiplier % 2**32)[: sketcher.tuple_size]
+        )
         values.append(hash_tuples(kmers[sorted(smallest), None])[0] >> 32)
     return np.array(values, "<u4").tobytes()
 
@@ -42,10 +46,14 @@ def test_likeness_falls_with_edit_distance():
     text = prose(600, 3)
     places = Random(0).sample(range(len(text)), 300)
     found = [
-        likeness(text, "".join("#" if at in places[:edits] else char for at, char in enumerate(text)))
+        likeness(
+            text, "".join("#" if at in places[:edits] else char for at, char in enumerate(text))
+        )
         for edits in (0, 10, 60, 300)
     ]
-    assert found[0] == 1 and found[0] > found[1] > found[2] > found[3] > likeness(text, prose(600, 4))
+    assert (
+        found[0] == 1 and found[0] > found[1] > found[2] > found[3] > likeness(text, prose(600, 4))
+    )
 
 
 def test_order_and_repeats_matter_although_the_kmers_are_the_same():
@@ -64,3 +72,10 @@ def test_each_document_is_edited_with_the_next(spark, rows):
         near = likeness(text, edited, sketcher), likeness(text, following, sketcher)
         expected[(doc_id, text, edited, *prints, *near)] += 1
     assert Counter(map(tuple, edit_sensitivity(documents(spark, rows)).collect())) == expected
+
+
+def test_the_column_function_treats_null_as_empty(spark):
+    docs, sketcher = documents(spark, [(1, None), (2, ""), (3, "tie"), (4, "tie")]), OrderMinHash()
+    found = dict(docs.select("doc_id", sketcher.fingerprint("text")).collect())
+    [tie] = sketcher.sketch(pa.array(["tie"])).to_pylist()
+    assert found[1] == found[2] != found[3] == found[4] == tie

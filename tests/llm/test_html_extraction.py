@@ -15,18 +15,21 @@ from tests.llm.corpora import documents, prose
 SCHEMA = "page_id long, url string, html string"
 LAYOUTS = {
     "marked": (
-        "<html><head><title>{title}</title><script>s='</p>'</script></head><body class='has-sidebar'>"
-        "<header><h1>The Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>"
+        "<html><head><title>{title}</title><script>s='</p>'</script></head>"
+        "<body class='has-sidebar'>"
+        "<header><h1>The Site</h1></header><nav>{menu}</nav><main>"
+        "<article><header><h1>{title}</h1></header>"
         "{body}<div class='ad-slot'>{advert}</div><form><label>Mail</label></form></article>"
-        "<section id=comments>{comments}</section></main><aside>{teaser}</aside><footer>End</footer>"
+        "<section id=comments>{comments}</section></main><aside>{teaser}</aside>"
+        "<footer>End</footer>"
     ),
     "unmarked": (
         "<div class=qa>{menu}</div><div class=qb><div class=qc><h1>{title}</h1><div class=qd>{body}"
         "<p>Tell your friends about us.</p><div class=qe>{advert}</div></div></div>"
         "<div class=qf>{comments}</div><div class=qg>{teaser}</div></div><div class=qh>End</div>"
     ),
-    "flat": "<body><div class=top>{menu}</div><h1>{title}</h1>{body}<div class=end>{advert}</div></body>",
-    "table": "<table><tr><td class=l>{menu}<td class=m><h2>{title}</h2>{body}<td class=r>{teaser}</table>",
+    "flat": "<body><div class=a>{menu}</div><h1>{title}</h1>{body}<div class=z>{advert}</div>",
+    "table": "<table><tr><td class=l>{menu}<td class=m><h2>{title}</h2>{body}<td class=r>{teaser}",
 }
 
 
@@ -35,13 +38,16 @@ def page(layout, number):
     blocks = [prose(random.randint(3, 70), f"{number}/{n}") for n in range(random.randint(1, 6))]
     blocks += ["A line that many articles quote."] * (number % 2)
     comments = (
-        f"<div class=qx><p class=qy>{prose(2, n)}</p><p class=qz>{prose(50, f'{number}-{n}')}</p></div>"
+        f"<div class=qx><p class=qy>{prose(2, n)}</p>"
+        f"<p class=qz>{prose(50, f'{number}-{n}')}</p></div>"
         for n in range(random.randint(0, 8))
     )
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{block}</p>" for block in blocks),
-        menu="".join(f"<a href=/{n}>{prose(1, number + n)}</a> " for n in range(random.randint(3, 9))),
+        menu="".join(
+            f"<a href=/{n}>{prose(1, number + n)}</a> " for n in range(random.randint(3, 9))
+        ),
         advert=prose(15, f"advert{number % 3}"),
         teaser=prose(20, f"teaser{number}"),
         comments="".join(comments),
@@ -62,14 +68,19 @@ def test_templates_leave_just_the_articles(spark):
 
 def test_vector_digests_group_tokens_as_the_vectors_do(spark):
     rows = [page("unmarked", number)[0] for number in range(12)]
-    counts = [Counter(token.key for token in tokenize(row[2]) if token.kind != CLOSE) for row in rows]
+    counts = [
+        Counter(token.key for token in tokenize(row[2]) if token.kind != CLOSE) for row in rows
+    ]
     found = token_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     pairs = {(row.vector, tuple(own[row.token] for own in counts)) for row in found}
     assert len(pairs) == len(dict(pairs)) == len({vector for _, vector in pairs})
 
 
 def test_classes_that_are_unordered_or_cross_are_invalid():
-    tokens = tokenize("<p class=a></p><p class=b></p><p class=c></p><p class=d></p><h1></h1><h2></h2><h2></h2><h1>")
+    tokens = tokenize(
+        "<p class=a></p><p class=b></p><p class=c></p><p class=d></p>"
+        "<h1></h1><h2></h2><h2></h2><h1>"
+    )
     _, a, b, c, d, h1, h2, _, _ = (token.key for token in tokens if token.kind == OPEN)
     assert set(nest(tokens, {a: 1, c: 1, b: 2, d: 2, h1: 3, h2: 3}).orders) == {1}
     assert nest(tokens, {a: 1, d: 1, b: 2, c: 2}).parents == {1: None, 2: (1, 2)}
@@ -79,8 +90,14 @@ def test_classes_that_are_unordered_or_cross_are_invalid():
     ("html", "text"),
     [
         ("just  text\n&amp; no &lt;tags&gt; &#x1F600;&nbsp;&eacute;", "just text & no <tags> 😀 é"),
-        ("<p>in<b>line</b> <a href='a>b'>link</a><br>next<p>1 < 2</div></i>", "inline link\nnext\n1 < 2"),
-        ("<ul><li>one<li>two</ul><!-- <p>no --><style>p{}</style><p hidden>no<script>x", "one\ntwo"),
+        (
+            "<p>in<b>line</b> <a href='a>b'>link</a><br>next<p>1 < 2</div></i>",
+            "inline link\nnext\n1 < 2",
+        ),
+        (
+            "<ul><li>one<li>two</ul><!-- <p>no --><style>p{}</style><p hidden>no<script>x",
+            "one\ntwo",
+        ),
         ("<article><p>kept<button>Like</button> too<footer>no</footer></article>after", "kept too"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
@@ -93,7 +110,11 @@ def test_a_page_without_a_template(html, text):
     assert alone(html) == text
 
 
-SOUP = [f"<{end}{name}>" for name in "p div li h1 td tr article nav a script".split() for end in ("", "/")]
+SOUP = [
+    f"<{end}{name}>"
+    for name in "p div li h1 td tr article nav a script".split()
+    for end in ("", "/")
+]
 
 
 @settings(max_examples=500, deadline=None)

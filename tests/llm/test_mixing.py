@@ -22,7 +22,15 @@ def corpus(spark):
     for doc_id in range(30_000):
         source = random.choices(["web", "books", None, "spam"], [12, 4, 2, 2])[0]
         lang = random.choices(["en", "de"], [3 if source == "web" else 1, 1])[0]
-        rows.append((doc_id, source, lang, random.randrange(3), random.randint(1, 99) * (1 + (source == "books"))))
+        rows.append(
+            (
+                doc_id,
+                source,
+                lang,
+                random.randrange(3),
+                random.randint(1, 99) * (1 + (source == "books")),
+            )
+        )
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -71,7 +79,13 @@ def test_too_many_cells_are_refused_before_they_are_gathered(corpus):
 def test_topics_follow_the_subject_and_not_the_language(spark):
     random = Random(0)
     rows = [
-        (lang, subject, " ".join(random.choices(words(6, lang), k=150) + random.choices(words(9, subject), k=60)))
+        (
+            lang,
+            subject,
+            " ".join(
+                random.choices(words(6, lang), k=150) + random.choices(words(9, subject), k=60)
+            ),
+        )
         for lang in ("en", "de", "fr")
         for subject in ("sport", "law")
         for _ in range(40)

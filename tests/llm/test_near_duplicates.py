@@ -72,7 +72,9 @@ def test_one_row_of_each_class_stays(spark, rows):
     kept = NearDuplicates().drop(docs)
     staying = {None, *brute_force(rows).values()}
     assert kept.columns == docs.columns
-    assert Counter(kept.collect()) == Counter({row for row in docs.collect() if row.doc_id in staying})
+    assert Counter(kept.collect()) == Counter(
+        {row for row in docs.collect() if row.doc_id in staying}
+    )
 
 
 @pytest.mark.parametrize("noise", [0.05, 0.4, 2.0])
@@ -81,6 +83,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_says(noise):
     features = mix(np.arange(1, 301, dtype=np.uint64))
     a = random.uniform(0.2, 9, 300)
     b = a * np.exp(random.normal(0, noise, 300))
-    agreement = (sampler.samples(features, a) == sampler.samples(features[:19:-1], b[:19:-1])).mean()
+    agreement = (
+        (sampler.samples(features, a) == sampler.samples(features[:19:-1], b[:19:-1])).mean()
+    )
     b[:20] = 0
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.02)

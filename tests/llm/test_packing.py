@@ -35,7 +35,9 @@ def test_the_plan_equals_best_fit_over_single_pieces(histogram):
     for length, first_rank, n_slots, sequence, each, offset in plan_slots(histogram, 24):
         assert first_rank == ranks[length]
         ranks[length] += n_slots
-        places += [(sequence + n // each, offset + n % each * length, length) for n in range(n_slots)]
+        places += [
+            (sequence + n // each, offset + n % each * length, length) for n in range(n_slots)
+        ]
     assert ranks == histogram
     assert gapless_fills(places) == best_fit_decreasing(Counter(histogram).elements(), 24)
 

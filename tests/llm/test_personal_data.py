@@ -30,6 +30,16 @@ PLAIN_RULES = {
 PARTS = [*"@.-+_ (é😀", "a", "b.c", "x@y", "1", "007", "255.", "256.", "1.2.", "4111 1111", "0000"]
 
 
+def plain_spans(text):
+    spans = (
+        (kind, *match.span())
+        for kind, (pattern, passes) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if passes(match[0], re.findall("[0-9]", match[0]))
+    )
+    return sorted(spans, key=lambda span: span[1])
+
+
 @pytest.fixture(scope="module")
 def finder(spark):
     return PersonalData.fit(starter_table(spark))
@@ -38,13 +48,7 @@ def finder(spark):
 @settings(max_examples=1500, deadline=None)
 @given(st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 def test_patterns_find_what_the_plain_rules_find(text):
-    expected = [
-        (kind, *match.span())
-        for kind, (pattern, passes) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text)
-        if passes(match[0], re.findall("[0-9]", match[0]))
-    ]
-    assert pattern_spans(pa.array([text])) == [sorted(expected, key=lambda span: span[1])]
+    assert pattern_spans(pa.array([text])) == [plain_spans(text)]
 
 
 def test_long_runs_take_linear_time():
@@ -54,7 +58,9 @@ def test_long_runs_take_linear_time():
 
 def test_viterbi_and_marginals_equal_trying_every_path():
     random, offsets = np.random.default_rng(0), offsets_of([3, 1, 5, 0, 4, 5])
-    model = ChainModel(*(random.normal(size=shape).astype(np.float32) for shape in [(9, 3), (3, 3)]))
+    model = ChainModel(
+        *(random.normal(size=shape).astype(np.float32) for shape in [(9, 3), (3, 3)])
+    )
     features = random.integers(9, size=(2, offsets[-1]))
     emissions, tags = model.emissions(features), model.decode(features, offsets)
     marginals, _ = model.expectations(features, offsets)
@@ -63,20 +69,24 @@ def test_viterbi_and_marginals_equal_trying_every_path():
         steps = model.transitions[paths[:, :-1], paths[:, 1:]]
         odds = np.exp((steps + emissions[np.arange(start, stop), paths[:, 1:]]).sum(axis=1))
         assert tags[start:stop].tolist() == paths[odds.argmax(), 1:].tolist()
-        assert marginals[start:stop, 2] == pytest.approx(odds @ (paths[:, 1:] == 2) / odds.sum(), abs=1e-5)
+        assert marginals[start:stop, 2] == pytest.approx(
+            odds @ (paths[:, 1:] == 2) / odds.sum(), abs=1e-5
+        )
 
 
 def test_the_tagger_is_accurate_on_unseen_examples(finder):
     texts, spans = zip(*made_up_examples(1000, seed=99))
     truth = {(row, span) for row, own in enumerate(spans) for span in own}
-    found = {(row, span) for row, own in enumerate(finder.tagger.find(pa.array(texts))) for span in own}
+    found = {
+        (row, span) for row, own in enumerate(finder.tagger.find(pa.array(texts))) for span in own
+    }
     assert len(found & truth) > 0.96 * max(len(found), len(truth))
 
 
 REDACTIONS = {
     "😀 Write to kim.9@mail.example.org or 10.0.0.12": "😀 Write to [EMAIL] or [IP]",
     "Ask Dr. Elsa Varnholt about it.": "Ask Dr. [NAME] about it.",
-    "They moved to 14 Larkspur Road, call (202) 555-0143.": "They moved to [ADDRESS], call [PHONE].",
+    "We moved to 14 Larkspur Road, call (202) 555-0143.": "We moved to [ADDRESS], call [PHONE].",
     "mail quill at example dot org\nborn 03/11/1984": "mail [EMAIL]\nborn [BIRTHDATE]",
     "run together: +1 (202) 555-0143 4111111111111111 here": "run together: [PHONE] [CARD] here",
     "Apache License, Version 2.0 of 2004-01-15.": "Apache License, Version 2.0 of 2004-01-15.",
@@ -99,7 +109,11 @@ def test_spans_count_code_points_and_tell_their_origin(spark, finder):
     assert finder.find(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("labelled", [[], [(None, None), ("text", [(None, 0, 2), ("name", 3, 99)])]])
+@pytest.mark.parametrize(
+    "labelled", [[], [(None, None), ("text", [(None, 0, 2), ("name", 3, 99)])]]
+)
 def test_without_usable_labels_the_patterns_still_work(spark, labelled):
     finder = PersonalData.fit(spark.createDataFrame(labelled, LABELLED_TEXTS))
-    assert finder.redact(documents(spark, [(1, "Mrs. Ada, a@b.example")])).first().text == "Mrs. Ada, [EMAIL]"
+    assert finder.redact(
+        documents(spark, [(1, "Mrs. Ada, a@b.example")])
+    ).first().text == "Mrs. Ada, [EMAIL]"

@@ -11,7 +11,9 @@ SCHEMA = "vec_id long, vector array<long>"
 def clustered(count, width, spread):
     random = np.random.default_rng(0)
     centres = random.integers(-20 * spread, 20 * spread, (8, width))
-    vectors = centres[random.integers(8, size=count)] + random.integers(-spread, spread + 1, (count, width))
+    vectors = centres[random.integers(8, size=count)] + random.integers(
+        -spread, spread + 1, (count, width)
+    )
     return list(enumerate(vectors.tolist()))
 
 
@@ -19,16 +21,22 @@ def brute_force(rows, k):
     usable = [(i, v) for i, v in rows if i is not None and v is not None and None not in v]
     found = []
     for query_id, query in (row for row in usable if row[0] % 5 == 0):
-        scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for i, v in usable if i != query_id)
+        scored = sorted(
+            (-sum(a * b for a, b in zip(query, v)), i) for i, v in usable if i != query_id
+        )
         found += [(query_id, rank, i, -score) for rank, (score, i) in enumerate(scored[:k], 1)]
     return sorted(found)
 
 
-ODD = [(0, None), (5, [1, None]), (None, [1, 1]), (10, []), (15, [0, 0]), (-5, [3]), (7, [-1, 2, 9])]
+ODD = [
+    (0, None), (5, [1, None]), (None, [1, 1]), (10, []), (15, [0, 0]), (-5, [3]), (7, [-1, 2, 9])
+]
 CASES = {
     "clusters": clustered(600, 6, 2),
     "large components": clustered(200, 12, 700_000),
-    "one vector in a third of the rows": [(i, v if i % 3 else [9] * 4) for i, v in clustered(600, 4, 1)],
+    "one vector in a third of the rows": [
+        (i, v if i % 3 else [9] * 4) for i, v in clustered(600, 4, 1)
+    ],
     "odd and repeated rows": [*ODD, (20, [2, 2]), (20, [2, 2])],
     "one row": [(0, [1])],
     "no rows": [],
@@ -49,7 +57,9 @@ def test_bounds_spare_most_candidates_of_clustered_vectors(spark):
     hits = search_block(queries.toArrow(), table.toArrow(), width=6, k=3).to_pydict()
     assert np.mean(hits["n_scored"]) < 300
     found = zip(hits["query_id"], hits["vec_id"], hits["score"])
-    assert set(found) == {(query, vec_id, score) for query, _, vec_id, score in brute_force(rows, 3)}
+    assert set(found) == {
+        (query, vec_id, score) for query, _, vec_id, score in brute_force(rows, 3)
+    }
 
 
 def test_vectors_that_cannot_be_quantised_become_null(spark):

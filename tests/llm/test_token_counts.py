@@ -30,7 +30,9 @@ HARD_TO_SPLICE = [
 
 def expected(rows, path):
     encode = PIECES.encode if path == PIECE_BPE else lambda text: library_ids(text, path)
-    return Counter((doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows)
+    return Counter(
+        (doc_id, len((text or "").encode()), len(encode(text or ""))) for doc_id, text in rows
+    )
 
 
 @pytest.mark.parametrize("path", [PIECE_BPE, BYTE_BPE, WORD_BPE])

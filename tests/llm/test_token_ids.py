@@ -19,7 +19,9 @@ TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min
 
 @pytest.fixture(scope="module", params=[BYTE_BPE, WORD_BPE])
 def forgetful_encoder(request):
-    return request.param, DocumentEncoder(Path(request.param).read_text("utf-8"), 0, memo_bytes=2000)
+    return request.param, DocumentEncoder(
+        Path(request.param).read_text("utf-8"), 0, memo_bytes=2000
+    )
 
 
 @settings(max_examples=300, deadline=None)

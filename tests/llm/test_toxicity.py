@@ -45,7 +45,9 @@ def test_unseen_documents_are_judged_rightly(spark, fitted):
 def test_the_whole_text_counts_and_nothing_else(spark, fitted):
     long = prose(100_000, "long")
     rows = [(1, long, "en"), (2, f"{long} zorgwit", "en"), (3, f"{long} zorgwit", None)]
-    scores = {row.doc_id: row.score for row in fitted.judge(documents(spark, rows, SCHEMA)).collect()}
+    scores = {
+        row.doc_id: row.score for row in fitted.judge(documents(spark, rows, SCHEMA)).collect()
+    }
     assert scores[1] < 0.5 < scores[2] == scores[3]
 
 
@@ -63,13 +65,19 @@ def test_without_toxic_examples_nothing_is_rejected(spark, n_docs, labels):
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
-    rows = [("low", 0.1, 0), ("low", 0.305, 1), ("high", 0.705, 0), ("high", 1.0, 1), (None, 0.2, 1)] * 20
-    scored = spark.createDataFrame([*rows, ("rare", 0.05, 1)], "lang string, score double, toxic int")
+    rows = [
+        ("low", 0.1, 0), ("low", 0.305, 1), ("high", 0.705, 0), ("high", 1.0, 1), (None, 0.2, 1)
+    ] * 20
+    scored = spark.createDataFrame(
+        [*rows, ("rare", 0.05, 1)], "lang string, score double, toxic int"
+    )
     assert dict(calibrate(scored).collect()) == {"low": 0.3, "high": 0.71, "rare": 0.5}
 
 
 def test_wider_filters_learn_a_phrase_of_harmless_words():
-    texts = [f"{prose(8, n)} {'get lost' if n % 2 else 'lost get'} {prose(8, -n)}" for n in range(400)]
+    texts = [
+        f"{prose(8, n)} {'get lost' if n % 2 else 'lost get'} {prose(8, -n)}" for n in range(400)
+    ]
     rows, offsets = word_keys(pa.array(texts[:300]))
     net = train(np.split(rows, offsets[1:-1]), np.arange(300) % 2, steps=400)
     assert ((net.score(pa.array(texts[300:])) >= 0.5) == np.arange(100) % 2).mean() > 0.95
