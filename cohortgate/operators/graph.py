@@ -3,7 +3,7 @@
 Identifier graphs are mostly tiny components, with some long chains and a few huge hubs. Small
 components are spread over tasks and solved there in one pass, however long their chains. Those
 with more than ``task_edges`` edges never enter one task: they are solved exactly by joins, in
-rounds whose number grows with the logarithm of a chain's length.
+passes whose number grows with the logarithm of a chain's length.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 
 # The most edges that a task holds in memory at once: about 100 MB of Python objects.
 TASK_EDGES = 200_000
-# Nodes are bypassed for as long as a round removes at least this share of the edges.
+# Nodes are bypassed for as long as a pass removes at least this share of the edges.
 _LEAST_PROGRESS = 0.02
 
 
@@ -131,7 +131,7 @@ def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
     """Bypass the nodes of chains and trees, search what remains, and put them back in reverse.
 
     A bypassed node joins its two neighbours by one longer edge, and hands them its source. Each
-    round takes a third of every chain (Miller and Reif, "Parallel tree contraction", 1985).
+    pass takes a third of every chain (Miller and Reif, "Parallel tree contraction", 1985).
     """
     sources = _both_ways(edges, "0 AS hops", "source").where("source IS NOT NULL")
     offers, bypassed = _nearest(sources), []
@@ -194,7 +194,7 @@ def _surely_accepted(edges: DataFrame) -> DataFrame:
     """The edges that have no better rival, and every second edge of a run that descends from one.
 
     An edge with a single better rival is accepted exactly if that one is not. ``agrees`` says
-    whether an edge shares the fate of its ``parent``, and each round skips to the parent's parent.
+    whether an edge shares the fate of its ``parent``, and each pass skips to the parent's parent.
     """
     ranked = edges.selectExpr("struct(-weight, a, b, struct(*) AS edge) AS rank")
     ends = ranked.selectExpr("explode(array(rank.a, rank.b)) AS node", "rank")

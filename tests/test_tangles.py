@@ -100,17 +100,17 @@ def test_tangle_matches_brute_force(spark, name, chain, task_edges):
 
 
 @pytest.mark.parametrize("name", ["consent_query_reach", "one_to_one_crosswalk"])
-def test_a_chain_too_long_for_a_task_takes_few_rounds(spark, monkeypatch, name):
-    rounds, counted = [], graph.materialize_counted
+def test_a_chain_too_long_for_a_task_takes_few_passes(spark, monkeypatch, name):
+    passes, counted = [], graph.materialize_counted
     monkeypatch.setattr(
-        graph, "materialize_counted", lambda *given: rounds.append(1) or counted(*given)
+        graph, "materialize_counted", lambda *given: passes.append(1) or counted(*given)
     )
     consent, biobank = _tangle(1500)
     found = getattr(tangles, name)(
         frame(spark, CONSENT, consent), frame(spark, "biobank_manifest", biobank), task_edges=100
     )
     assert bag(found) == bag(OPERATORS[name](consent, biobank))
-    assert len(rounds) < 3 * math.log2(3000)
+    assert len(passes) < 3 * math.log2(3000)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
