@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from cohortgate.llm.html_tokens import CLOSE, HEADINGS, OPEN, TEXT, TEXT_BLOCKS, Token
+from cohortgate.llm.html_tokens import CLOSE, HEADINGS, OPEN, TEXT, TEXT_BLOCKS, Element, Token
 
 # Text in repeated records of several elements, such as comments and teasers, counts this much.
 _RECORD_WEIGHT = 0.2
@@ -15,6 +15,9 @@ _RECORD_WEIGHT = 0.2
 _MOST_LINKED = 0.8
 # A role whose texts are this many times less varied than the article's holds notices or adverts.
 _STALE_FACTOR = 4
+# Containers with which an author may end an article. Any other box after the body is not part of
+# it.
+_AUTHORED = ("details", "section", "table", "td", "th")
 
 
 class RoleText(NamedTuple):
@@ -109,7 +112,7 @@ class Template(NamedTuple):
         """The article's blocks in page order, one per line."""
         nesting = nest(tokens, self.class_of)
         if self.class_of.get(tokens[0].key) not in nesting.orders:
-            return Template.of_one_page(tokens)._replace(roles=self.roles).main_text(tokens)
+            return self._by_own_structure(tokens)
         texts = [
             (at, token)
             for at, token in enumerate(tokens)
@@ -120,19 +123,26 @@ class Template(NamedTuple):
             (nesting.slots[at], token.element.role) for at, token in texts if at in nesting.slots
         ]
         if not data:
-            # Either there is no text, or all the host's pages have the same.
-            return (
-                Template.of_one_page(tokens).main_text(tokens) if texts
-                and self._is_static() else ""
-            )
+            # If all the host's pages have the same article, it has been taken for template.
+            copied = texts and self._is_static()
+            return Template.of_one_page(tokens).main_text(tokens) if copied else ""
         slot, body_role = self._body(nesting, data, roles)
-        first, last = _article_span(tokens, nesting.gates[slot])
+        if body_role not in self.roles and body_role not in self.class_of:
+            return self._by_own_structure(tokens)
+        body = [at for at, token in texts if token.element.role == body_role]
+        first, last = _article_span(tokens, nesting.gates[slot], body[0])
         return "\n".join(
             token.text
             for at, token in texts
-            if first < at < last and at in nesting.slots and _is_prose(token, body_role, roles)
+            if first < at < last
+            and at in nesting.slots
+            and _is_prose(token, body_role, roles)
+            and not _is_appended(token, body[-1])
         )
 
+    def _by_own_structure(self, tokens: list[Token]) -> str:
+        return Template.of_one_page(tokens)._replace(roles=self.roles).main_text(tokens)
+
     def _is_static(self) -> bool:
         return all(role.fresh_chars * role.pages <= role.chars for role in self.roles.values())
 
@@ -164,27 +174,37 @@ def _own_roles(texts: list[Token]) -> dict[int, RoleText]:
     }
 
 
-def _article_span(tokens: list[Token], gate: Token) -> tuple[int, int]:
+def _container(element: Element) -> Element:
+    while element.name in TEXT_BLOCKS:
+        element = element.parent
+    return element
+
+
+def _article_span(tokens: list[Token], gate: Token, body_start: int) -> tuple[int, int]:
     """The ``<article>`` around a slot, or from the headline to the end of its container."""
-    container = gate.element.parent if gate.kind == CLOSE else gate.element
-    while container.name in TEXT_BLOCKS:
-        container = container.parent
-    article = container
+    container = article = _container(gate.element.parent if gate.kind == CLOSE else gate.element)
     while article and article.name != "article":
         article = article.parent
     if article:
         return article.first, article.last
     headlines = [
         element.first
-        for kind, _, element, _, _ in tokens[: container.last]
+        for kind, _, element, _, _ in tokens[:body_start]
         if kind == OPEN and element.name == "h1" and not element.furniture
     ]
-    return min([container.first, *headlines[-1:]]), container.last
+    return headlines[-1] if headlines else container.first, container.last
 
 
 def _is_prose(token: Token, body_role: int, roles: Mapping[int, RoleText]) -> bool:
-    if token.element.role == body_role or token.element.name in HEADINGS:
+    if token.element.role == body_role or token.element.name == "h1":
         return True
     own, body = roles[token.element.role], roles[body_role]
-    stale = own.fresh_chars / own.chars * _STALE_FACTOR < body.fresh_chars / body.chars
-    return own.link_chars <= _MOST_LINKED * own.chars and not stale
+    if own.link_chars > _MOST_LINKED * own.chars:
+        return token.element.name in HEADINGS
+    return own.fresh_chars / own.chars * _STALE_FACTOR >= body.fresh_chars / body.chars
+
+
+def _is_appended(token: Token, body_end: int) -> bool:
+    """Whether a text is in a box of its own after the body, as comments and teasers are."""
+    container = _container(token.element)
+    return container.first > body_end and container.name not in _AUTHORED

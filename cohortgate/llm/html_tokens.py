@@ -48,6 +48,8 @@ _FURNITURE_WORDS = frozenset(
     " navigation newsletter notice pagination popup promo related replies share sidebar social"
     " sponsor sponsored subscribe widget".split()
 )
+# After these, as in "has-sidebar", such a word describes the layout around the article.
+_QUALIFIERS = ("has", "no", "with", "without")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -70,7 +72,8 @@ def _describe(name: str, attributes: str) -> tuple[str, bool]:
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     words = re.findall("[a-z]+", " ".join(values.get(key, "") for key in ("class", "id", "role")))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = hidden or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    meant = (word for before, word in zip(["", *words], words) if before not in _QUALIFIERS)
+    marked = hidden or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(meant)
     return ".".join([name, *words]), marked and name not in ("html", "body", "main")
 
 

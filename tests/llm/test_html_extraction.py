@@ -1,5 +1,6 @@
 """The sites and pages here are made up for the tests."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -28,7 +29,11 @@ LAYOUTS = {
         "<p>Tell your friends about us.</p><div class=qe>{advert}</div></div></div>"
         "<div class=qf>{comments}</div><div class=qg>{teaser}</div></div><div class=qh>End</div>"
     ),
-    "flat": "<body><div class=a>{menu}</div><h1>{title}</h1>{body}<div class=z>{advert}</div>",
+    "flat": "<body><div>{teaser}</div><h1>{title}</h1>{body}{comments}<p class=z>{advert}</p>",
+    "renamed": (
+        "<div class='page with-sidebar'><div class={name}a>{teaser}</div><div class={name}b>"
+        "<h2>{title}</h2>{body}</div><div class={name}c>{menu}</div></div>"
+    ),
     "table": "<table><tr><td class=l>{menu}<td class=m><h2>{title}</h2>{body}<td class=r>{teaser}",
 }
 
@@ -44,12 +49,13 @@ def page(layout, number):
     )
     html = LAYOUTS[layout].format(
         title=title,
+        name=title.replace(" ", ""),
         body="".join(f"<p>{block}</p>" for block in blocks),
         menu="".join(
             f"<a href=/{n}>{prose(1, number + n)}</a> " for n in range(random.randint(3, 9))
         ),
         advert=prose(15, f"advert{number % 3}"),
-        teaser=prose(20, f"teaser{number}"),
+        teaser=prose(2 if layout == "renamed" else 20, f"teaser{number}"),
         comments="".join(comments),
     )
     return (number, f"https://{layout}.example.org/{number}", html), "\n".join([title, *blocks])
@@ -66,6 +72,30 @@ def test_templates_leave_just_the_articles(spark):
     assert {row.url: row.text for row in found} == {row[1]: text for row, text in zip(rows, texts)}
 
 
+def test_lists_tables_and_quotes_of_an_article_stay(spark):
+    shapes = [
+        "<p>{} <a href=x>{}</a>",
+        "<h2>{}</h2><p>{}</p>",
+        "<ul><li>{}<li>{}</ul>",
+        "<table><tr><th>{}<tr><td>{}</table>",
+        "<blockquote><p>{}</p></blockquote><pre>{}</pre>",
+    ]
+    rows, expected = [], {}
+    for number in range(40):
+        random = Random(number)
+        body = "".join(
+            shape.format(prose(30, random.random()), prose(2, random.random()))
+            for shape in [shapes[0], *random.choices(shapes, k=4)]
+        )
+        html = LAYOUTS["unmarked"].format(
+            title=number, body=body, menu="", advert="Buy", comments="", teaser=prose(9, number)
+        )
+        rows.append((number, "http://example.org", html))
+        expected[number] = f"{number} {re.sub('<[^>]*>', ' ', body)}".split()
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.page_id: row.text.split() for row in found} == expected
+
+
 def test_vector_digests_group_tokens_as_the_vectors_do(spark):
     rows = [page("unmarked", number)[0] for number in range(12)]
     counts = [
