@@ -32,8 +32,8 @@ TOLERANCE = 1e-9
 # 0 makes them equal.
 Target = Mapping[Any, float] | float
 
-# Flattens large sources most, as they are the usual reason for mixing.
-DEFAULT_TARGETS: dict[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.7}
+# Flatten the sources and languages, without letting that shift the mix of topics.
+DEFAULT_TARGETS: dict[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 
 
 def rake(
