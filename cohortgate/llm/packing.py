@@ -121,19 +121,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
     slots = np.array(plan_slots(histogram, capacity), np.int64).reshape(-1, len(Slots._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=Slots._fields))
-    ranked = with_running_total(
-        in_ranges(stored, ["length", "order"]), ["length"], "order", F.lit(1), "place"
-    )
-    return (
-        ranked.join(F.broadcast(plan), "length")
+    keys = in_ranges(stored.select("length", "order"), ["length", "order"])
+    places = (
+        with_running_total(keys, ["length"], "order", F.lit(1), "place")
+        .join(F.broadcast(plan), "length")
         .withColumn("slot", F.expr("place - 1 - first_rank"))
         .where("slot >= 0 AND slot < n_slots")
         .selectExpr(
-            "row.*",
+            "order",
             "first_sequence + slot DIV per_sequence AS sequence_id",
             "first_offset + slot % per_sequence * length AS offset",
         )
     )
+    return stored.join(places, "order").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
