@@ -16,7 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import ColumnOrName
-from cohortgate.llm.arrays import Characters, hash_tuples, mix, run_offsets, seeds, to_binary
+from cohortgate.llm.arrays import (
+    Batches,
+    Characters,
+    hash_tuples,
+    mix,
+    run_offsets,
+    seeds,
+    text_lots,
+    to_binary,
+)
 from cohortgate.llm.execution import id_ranges, ids_and_texts, text_function
 
 _VALUE_BYTES = 4
@@ -39,7 +48,7 @@ class OrderMinHash:
         return text_function(self.sketch, "binary")(text)
 
     def likeness(self, one: ColumnOrName, other: ColumnOrName) -> Column:
-        """The share of equal values: 1 for equal texts, and falling as their edit distance grows."""
+        """The share of equal values: 1 for equal texts, falling as the edit distance grows."""
         places = F.lit(list(range(1, self.n_hashes * _VALUE_BYTES, _VALUE_BYTES)))
         equal = F.filter(
             places,
@@ -49,7 +58,7 @@ class OrderMinHash:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The fingerprints of texts without nulls."""
-        characters = Characters(pc.utf8_rpad(texts, self.k, "￿"))
+        characters = Characters(pc.utf8_rpad(texts, self.k, "\uffff"))
         kmers = characters.span_hasher()(
             slice(len(characters.codes) - self.k), slice(self.k, len(characters.codes))
         )
@@ -83,59 +92,57 @@ class OrderMinHash:
         return places[chosen]
 
 
-class Successors:
-    """Documents arranged so that each can see the next by ``doc_id``; the last sees the first.
+def _in_id_order(docs: DataFrame) -> DataFrame:
+    """Sorted id ranges, each followed by the first document of the next range as a ``visitor``.
 
-    Texts are shuffled once, into id ranges. The first document of a range also visits the range
-    before it, so no window spans the table. Rows without an id come first, and rows with the same
-    id follow each other in the order of their texts. A lone document is its own successor.
+    So every document finds its ``next_text`` in its own partition, after one shuffle.
     """
-
-    def __init__(self, docs: DataFrame):
-        texts = ids_and_texts(docs)
-        place, n_ranges = id_ranges(texts)
-        self.rows = (
-            texts.withColumn("place", place)
-            .withColumn("visiting", F.expr("explode(if(place.lowest, array(0, 1), array(0)))"))
-            .withColumn("range", F.expr(f"pmod(place.number - visiting, {n_ranges})"))
-            .drop("place")
-            .repartitionById(n_ranges, "range")
-        )
-
-    @staticmethod
-    def of_next(column: ColumnOrName) -> Column:
-        """A column's value for the next document, in :attr:`rows` with any columns added."""
-        return F.lead(column).over(Window.partitionBy("range").orderBy("visiting", "doc_id", "text"))
-
-    @staticmethod
-    def finish(rows: DataFrame) -> DataFrame:
-        """One row per document again."""
-        return rows.where("visiting = 0").drop("visiting", "range")
+    texts = ids_and_texts(docs)
+    place, n_ranges = id_ranges(texts)
+    ordered = Window.partitionBy("range").orderBy("visitor", "doc_id", "text")
+    return (
+        texts.withColumn("place", place)
+        .withColumn("visitor", F.expr("explode(if(place.lowest, array(0, 1), array(0)))"))
+        .withColumn("range", F.expr(f"pmod(place.number - visitor, {n_ranges})"))
+        .drop("place")
+        .repartitionById(n_ranges, "range")
+        .withColumn("next_text", F.lead("text", default="").over(ordered))
+    )
 
 
 def edit_sensitivity(docs: DataFrame, sketcher: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Show how well fingerprints tell a heavily edited text from an unrelated one.
 
     The edited text has its last half, rounded down, replaced by as much of the start of the next
-    document. Gives per row ``doc_id``, ``text``, ``edited``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``. Other columns are ignored, and no rows give no rows.
+    document by ``doc_id``; after the last comes the first. Gives per row ``doc_id``, ``text``,
+    ``edited``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
+
+    Rows without an id come first, and rows with the same id follow each other in the order of their
+    texts. A lone document is its own next, no rows give no rows, and other columns are ignored.
     """
-    successors = Successors(docs)
+
+    def sketch(batches: Batches) -> Batches:
+        waiting = []
+        for rows in (batch[lot] for batch in batches for lot in text_lots(batch["text"])):
+            rows = rows.append_column("fingerprint", sketcher.sketch(rows["text"]))
+            rows = rows.append_column("edited_fingerprint", sketcher.sketch(rows["edited"]))
+            rows = pa.concat_batches([*waiting, rows])
+            waiting = [rows[-1:]]
+            yield rows[:-1].append_column("next_fingerprint", rows["fingerprint"][1:])
+
     edited = (
-        successors.rows.withColumn("next_text", successors.of_next("text"))
+        _in_id_order(docs)
         .withColumn("size", F.char_length("text"))
-        .withColumn("edited", F.expr("left(text, size - size DIV 2) || left(next_text, size DIV 2)"))
-        .drop("next_text", "size")
-    )
-    compared = (
-        edited.withColumns(
-            {
-                "fingerprint": sketcher.fingerprint("text"),
-                "edited_fingerprint": sketcher.fingerprint("edited"),
-            }
+        .withColumn(
+            "edited", F.expr("left(text, size - size DIV 2) || left(next_text, size DIV 2)")
         )
-        .withColumn("next_fingerprint", successors.of_next("fingerprint"))
+        .select("visitor", "doc_id", "text", "edited")
+    )
+    added = "fingerprint binary, edited_fingerprint binary, next_fingerprint binary"
+    return (
+        edited.mapInArrow(sketch, f"{edited.schema.toDDL()}, {added}")
+        .where("visitor = 0")
         .withColumn("near_edited", sketcher.likeness("fingerprint", "edited_fingerprint"))
         .withColumn("near_next", sketcher.likeness("fingerprint", "next_fingerprint"))
+        .drop("visitor", "next_fingerprint")
     )
-    return successors.finish(compared.drop("next_fingerprint"))
