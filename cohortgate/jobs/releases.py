@@ -44,11 +44,10 @@ def _rows_per_key(tables: TableSet, **keys: str) -> DataFrame:
 
 
 def _rows_per_patno(study: LinkedStudy, data: TableSet, release: Release) -> DataFrame:
-    """What the written files hold or, after a refusal, what they would have held."""
+    """What the verified tables hold or, after a refusal, what they would have held."""
     if not release.published:
         return study.row_counts(study.load(data))
-    written = scan_release(data[CONSENT].sparkSession, f"{release.path}/tables")
-    return _rows_per_key(written, patno="bigint")
+    return _rows_per_key(release.tables, patno="bigint")
 
 
 def _table_outcomes(study: LinkedStudy, data: TableSet, release: Release) -> DataFrame:
