@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortgate.operators import graph_tasks
 from cohortgate.operators.joins import drop_members, keep_members, per_key
 from cohortgate.operators.tablesets import stack
-from cohortgate.workspace import materialize, materialize_counted, run_together
+from cohortgate.workspace import discard, materialize, materialize_counted, run_together
 
 cloudpickle.register_pickle_by_value(graph_tasks)
 
@@ -53,10 +53,11 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
         ]
         lowest = F.expr(f"min(least({', '.join(drawn)})).node AS root")
         merges.append(materialize(per_key(_both_ways(edges), "node", lowest)))
-        merged = relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
+        spent, merged = edges, relabel(relabel(edges, "a", merges[-1]), "b", merges[-1])
         edges, n_edges = materialize_counted(
             merged.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
         )
+        discard(spent)
     roots = edges.coalesce(1).mapInArrow(graph_tasks.find_roots, edges.toDF("node", "root").schema)
     for earlier in reversed(merges):
         roots = relabel(earlier, "root", roots)
@@ -137,6 +138,7 @@ def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
     offers, bypassed = _nearest(sources), []
     edges, n_edges = materialize_counted(edges.where("a <> b").selectExpr("a", "b", "1 AS length"))
     while n_edges > task_edges:
+        spent = edges, offers
         chosen = materialize(_bypassable(edges, len(bypassed)))
         bypassed.append(chosen.selectExpr("node", "inline(array_distinct(array(one, other)))"))
         for end in ("a", "b"):
@@ -155,6 +157,7 @@ def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
                 materialize_counted, shortest
             )
         )
+        discard(*spent)
         if n_before - n_edges < _LEAST_PROGRESS * n_before:
             break
     if n_edges <= task_edges:
@@ -166,7 +169,8 @@ def _distances_in_large(edges: DataFrame, task_edges: int) -> DataFrame:
         offers = _relax(_both_ways(edges, "length"), offers)
     for spokes in reversed(bypassed):
         inward = spokes.selectExpr("neighbour AS node", "node AS neighbour", "length")
-        offers = materialize(_nearest(offers, _passed_on(offers, inward)))
+        spent, offers = offers, materialize(_nearest(offers, _passed_on(offers, inward)))
+        discard(spent)
     return offers
 
 
@@ -174,9 +178,11 @@ def _relax(steps: DataFrame, offers: DataFrame) -> DataFrame:
     """Pass offers on until none improves. What has no chains left is dense, and so soon crossed."""
     improved, n_improved = offers, 1
     while n_improved:
+        spent = offers, improved
         best = materialize(_nearest(offers, _passed_on(improved, steps)))
         improved, n_improved = materialize_counted(best.join(offers, best.columns, "left_anti"))
         offers = best
+        discard(*spent)
     return offers
 
 

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ Result = TypeVar("Result")
 CONCURRENT_JOBS = 8
 
 _intermediate_folders: dict[str, str] = {}
+_intermediate_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +48,7 @@ def _intermediates(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, into a Parquet table that lasts until the application ends.
+    """Compute ``df`` once, into a Parquet table that lasts at most until the application ends.
 
     Later plans start from the files, so they know the table's true size and read only the
     columns they need.
@@ -54,7 +56,16 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{_intermediates(spark)}/{files.unique_name('table')}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _intermediate_tables[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete results of :func:`materialize` that nothing will read again. Others are ignored."""
+    for table in tables:
+        if path := _intermediate_tables.pop(table, None):
+            files.remove_folder(table.sparkSession, path)
 
 
 def materialize_counted(df: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:

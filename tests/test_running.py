@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from cohortgate import cli, workspace
+from cohortgate import cli, files, workspace
 
 
 def test_a_job_runs_from_the_command_line_with_typed_options(spark, small_dir, tmp_path):
@@ -42,3 +42,11 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     stored, n_even = workspace.materialize_counted(spark.range(5), "id % 2 = 0")
     folder = workspace.shared_folder(spark).removeprefix("file:")
     assert n_even == 3 and all(folder in path for path in stored.inputFiles())
+
+
+def test_only_intermediate_results_can_be_discarded(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/given")
+    given, stored = spark.read.parquet(f"{tmp_path}/given"), workspace.materialize(spark.range(5))
+    paths = [table.inputFiles()[0] for table in (given, stored)]
+    workspace.discard(given, stored)
+    assert [files.exists(spark, path) for path in paths] == [True, False]
