@@ -18,7 +18,7 @@ from cohortgate.llm.packing import cut_pieces, pack_pieces
 from cohortgate.llm.personal_data import PersonalData
 from cohortgate.llm.personal_data_examples import starter_table
 from cohortgate.llm.queries import BYTE_TOKENIZER, read_table, toxicity_filter
-from cohortgate.workspace import materialize
+from cohortgate.workspace import discard, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +60,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its predecessor's result from Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(spent)
     return docs
