@@ -112,13 +112,23 @@ class ConvNet(NamedTuple):
         )
 
 
+def _attested(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur at least ``MIN_TEXTS`` times, and how often. Sorts them in place."""
+    keys.sort()
+    later = keys[MIN_TEXTS - 1 :]
+    attested, n_further = np.unique(later[later == keys[: len(later)]], return_counts=True)
+    return attested, n_further + MIN_TEXTS - 1
+
+
 def _cues(
     texts: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each hash, its number of texts, and from 0 to 1 how surely it marks the positive class."""
-    distinct = [np.unique(keys) for keys in texts]
-    keys, n_texts = np.unique(np.concatenate(distinct), return_counts=True)
-    positives = [np.searchsorted(keys, own) for own, label in zip(distinct, labels) if label]
+    keys, n_texts = _attested(np.concatenate([np.unique(own) for own in texts]))
+    positives = []
+    for own in (np.unique(own) for own, label in zip(texts, labels) if label):
+        places = np.searchsorted(keys[:-1], own).astype(np.int32)
+        positives.append(places[keys[places] == own])
     n_positive = np.bincount(np.concatenate(positives), minlength=len(keys))
     in_favour = np.log(1 - _CUE_PURITY + _CUE_PURITY * n_texts.sum() / n_positive.sum())
     against = (n_texts - n_positive) * np.log(1 - _CUE_PURITY)
@@ -134,7 +144,7 @@ def _seed_table(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -
     """Give each row to its likeliest cue, or its commonest hash; say how far each may learn."""
     keys, n_texts, evidence = _cues(texts, labels)
     claims = np.lexsort((-n_texts, -evidence.round(2)))
-    claims = claims[(n_texts[claims] >= MIN_TEXTS) & (keys[claims] % TABLE_ROWS > 0)]
+    claims = claims[keys[claims] % TABLE_ROWS > 0]
     rows, firsts = np.unique(keys[claims] % TABLE_ROWS, return_index=True)
     winners, freedom = claims[firsts], np.zeros((TABLE_ROWS, 1), np.float32)
     net.owners[rows], net.table[rows, 0] = keys[winners], evidence[winners]
@@ -160,7 +170,7 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
         output=np.zeros(n_filters, np.float32),
         output_bias=np.log([(sizes[1] + 0.5) / (sizes[0] + 1)], dtype=np.float32),
     )
-    if not sizes.all():
+    if not sizes.all() or len(texts) < MIN_TEXTS:
         return net
     freedom = _seed_table(net, texts, labels)
     net.table[:, 1:] = freedom * random.normal(0, 0.02, (TABLE_ROWS, DIMENSIONS - 1))

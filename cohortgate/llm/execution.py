@@ -14,11 +14,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortgate.functions.columns import ColumnOrName
-from cohortgate.llm.arrays import SLICE_BYTES, batches_of, rows_of, text_lots
+from cohortgate.llm.arrays import SLICE_BYTES, Batches, batches_of, rows_of, text_lots
 
 Built = TypeVar("Built")
 
 LOWEST_ID = -(2**63)
+# Both the executor and its Python worker hold a few batches, outside the memory that Spark manages.
+BATCH_BYTES = 2**23
 
 
 def whole_text(column: ColumnOrName = "text") -> Column:
@@ -31,27 +33,54 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches. It must last, as a plan may run much later."""
+    if spark._jconf.arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. A worker would otherwise keep its peak while it idles."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, max_bytes: int = SLICE_BYTES
-) -> Callable[[ColumnOrName], Column]:
-    """A column function that applies ``kernel`` to whole texts, at most ``max_bytes`` at a time."""
+    kernel: Callable[..., pa.Array], returns: str, max_bytes: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """A column function that applies ``kernel`` to whole texts, at most ``max_bytes`` at a time.
+
+    Further columns are passed on to the kernel, for the same rows.
+    """
+    _limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
-    def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[lot]) for lot in text_lots(texts, max_bytes)])
+    def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        lots = text_lots(texts, max_bytes)
+        results = [kernel(*(column[lot] for column in (texts, *others))) for lot in lots]
+        _release_memory()
+        return pa.concat_arrays(results)
+
+    return lambda text, *others: in_slices(whole_text(text), *others)
+
+
+def map_batches(df: DataFrame, step: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for large rows, in bounded batches."""
+    _limit_batches(df.sparkSession)
+
+    def tidily(batches: Batches) -> Batches:
+        yield from step(batches)
+        _release_memory()
 
-    return lambda column: in_slices(whole_text(column))
+    return df.mapInArrow(tidily, schema)
 
 
 def map_rows(
     df: DataFrame, step: Callable[[Iterator[dict]], Iterable[tuple]], schema: str, size: int = 4096
 ) -> DataFrame:
     """Turn each partition's rows into others, which leave the task in batches of ``size``."""
-    declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
-    return df.mapInArrow(
-        lambda batches: batches_of(step(rows_of(batches)), arrow_schema, size), declared
-    )
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return map_batches(df, lambda rows: batches_of(step(rows_of(rows)), columns, size), schema)
 
 
 def per_worker(
@@ -96,7 +125,7 @@ def id_ranges(docs: DataFrame) -> tuple[Column, int]:
     @F.arrow_udf("number int, lowest boolean")
     def locate(column: pa.Array) -> pa.Array:
         values = column.to_numpy()
-        numbers = np.searchsorted(bounds, values, "right").astype(np.int32) - 1
+        numbers = np.searchsorted(bounds[1:], values, "right").astype(np.int32)
         return pa.StructArray.from_arrays(
             [numbers, bounds[numbers] == values], ["number", "lowest"]
         )

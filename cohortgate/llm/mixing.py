@@ -160,9 +160,13 @@ class CorpusMixer:
         budget: float | None = None,
     ) -> CorpusMixer:
         """Fit to ``doc_id``, ``text``, ``source`` and ``lang``; no rows give empty results."""
-        profiled = materialize(_profiled(docs).drop("row"))
+        profiled = materialize(
+            docs.select("doc_id", "source", "lang", word_profile().alias("words")).selectExpr(
+                "* EXCEPT (words)", "words.n_words AS n_tokens", "words.profile"
+            )
+        )
         topics = Topics.fit(profiled)
-        described = _with_topic(profiled, topics)
+        described = profiled.withColumn("topic", topics.topic("lang", "profile")).drop("profile")
         return cls(topics, Mixture.fit(described, targets or DEFAULT_TARGETS, budget), described)
 
     def decisions(self, seed: int = 0) -> DataFrame:
@@ -171,16 +175,7 @@ class CorpusMixer:
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The drawn rows, once per copy, with all their columns unchanged. No text is shuffled."""
-        drawn = self.mixture.draw(_with_topic(_profiled(docs), self.topics), seed)
+        topic = self.topics.topic_of_text("lang", "text").alias("topic")
+        described = docs.select("doc_id", "source", "lang", topic, F.struct("*").alias("row"))
+        drawn = self.mixture.draw(described, seed)
         return drawn.selectExpr("inline(array_repeat(row, int(n_copies)))")
-
-
-def _profiled(docs: DataFrame) -> DataFrame:
-    measured = docs.select(
-        "doc_id", "source", "lang", word_profile().alias("words"), F.struct("*").alias("row")
-    )
-    return measured.selectExpr("* EXCEPT (words)", "words.n_words AS n_tokens", "words.profile")
-
-
-def _with_topic(profiled: DataFrame, topics: Topics) -> DataFrame:
-    return profiled.withColumn("topic", topics.topic("lang", "profile")).drop("profile")

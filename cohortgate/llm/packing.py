@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.llm.arrays import Batches, checksums, offsets_of, owners_of, text_lots, to_binary
 from cohortgate.llm.encoding import LOT_BYTES, shared_encoder
-from cohortgate.llm.execution import ids_and_texts
+from cohortgate.llm.execution import ids_and_texts, map_batches
 from cohortgate.operators.ordering import in_ranges, with_running_total
 from cohortgate.workspace import materialize
 
@@ -100,7 +100,7 @@ def cut_pieces(
                 yield pa.record_batch(columns)
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
-    return ids_and_texts(docs).mapInArrow(cut, schema + ", ids binary" * with_ids)
+    return map_batches(ids_and_texts(docs), cut, schema + ", ids binary" * with_ids)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -9,7 +9,10 @@ from __future__ import annotations
 import re
 from random import Random
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 LABELLED_TEXTS = "text string, spans array<struct<kind: string, start: long, end: long>>"
 N_EXAMPLES = 3000
@@ -105,4 +108,5 @@ def made_up_examples(count: int = N_EXAMPLES, seed: int = 0) -> list[tuple[str,
 
 def starter_table(spark: SparkSession) -> DataFrame:
     """The examples as a table, to which a team can add labelled lines of its own corpus."""
-    return spark.createDataFrame(made_up_examples(), LABELLED_TEXTS)
+    columns = to_arrow_schema(StructType.fromDDL(LABELLED_TEXTS))
+    return spark.createDataFrame(pa.table(list(zip(*made_up_examples())), schema=columns))

@@ -30,7 +30,7 @@ from cohortgate.llm.arrays import (
     to_binary,
     word_hashes,
 )
-from cohortgate.llm.execution import shuffle_partitions
+from cohortgate.llm.execution import map_batches, shuffle_partitions
 
 # A block has at most this much text, and 2**16 documents.
 BLOCK_BYTES = 2**22
@@ -176,10 +176,10 @@ def counted_blocks(texts: DataFrame, n_words: int, n_bytes: int) -> DataFrame:
     return (
         texts.sortWithinPartitions("doc_id", "text")
         .withColumn("task", F.spark_partition_id())
-        .mapInArrow(post, _MESSAGES)
+        .transform(map_batches, post, _MESSAGES)
         .repartitionById(n_tasks, F.expr(f"if(bucket < 0, hash(bucket), int(bucket % {n_tasks}))"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(_count_buckets, _MESSAGES)
+        .transform(map_batches, _count_buckets, _MESSAGES)
         .repartition(n_tasks, "block")
         .sortWithinPartitions("block", "bucket")
     )

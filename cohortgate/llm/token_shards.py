@@ -30,7 +30,7 @@ from cohortgate.llm.arrays import (
     to_binary,
 )
 from cohortgate.llm.encoding import LOT_BYTES, shared_encoder
-from cohortgate.llm.execution import id_ranges, ids_and_texts
+from cohortgate.llm.execution import id_ranges, ids_and_texts, map_batches
 from cohortgate.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
 from cohortgate.operators.joins import measured
 from cohortgate.operators.ordering import in_ranges, with_running_total
@@ -106,7 +106,7 @@ def write_token_shards(
         texts.withColumn("range", place["number"])
         .repartitionById(n_ranges, "range")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(build, SHARDS)
+        .transform(map_batches, build, SHARDS)
         .write.parquet(f"{path}/shards", compression="zstd")
     )
     sizes = spark.read.schema(SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
@@ -141,7 +141,7 @@ def read_documents(spark: SparkSession, path: str, with_ids: bool = True) -> Dat
             yield pa.record_batch(columns | ({"ids": to_binary(ids, offsets)} if with_ids else {}))
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * with_ids
-    return _located_shards(spark, path).mapInArrow(decode, schema)
+    return map_batches(_located_shards(spark, path), decode, schema)
 
 
 def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -157,4 +157,5 @@ def read_stretch(spark: SparkSession, path: str, start: int, stop: int) -> DataF
             yield pa.record_batch({"start": [row["start"] + first], "ids": [ids]})
 
     overlapping = f"greatest(start, {start}) < least(start + n_tokens, {stop})"
-    return _located_shards(spark, path, overlapping).mapInArrow(decode, "start long, ids binary")
+    shards = _located_shards(spark, path, overlapping)
+    return map_batches(shards, decode, "start long, ids binary")

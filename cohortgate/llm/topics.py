@@ -24,20 +24,18 @@ _LANGUAGE_SLOTS = 1024
 _DIMENSIONS = 64
 
 
-def word_profile(text: ColumnOrName = "text") -> Column:
-    """A struct of a whole text's ``n_words`` and its ``profile``, a unit vector scaled to bytes."""
+def _measure(texts: pa.Array) -> pa.StructArray:
+    words, offsets = word_hashes(texts)
+    cells = owners_of(offsets) * _DIMENSIONS + (words % _DIMENSIONS).view(np.int64)
+    counts = np.bincount(cells, minlength=len(texts) * _DIMENSIONS).reshape(len(texts), -1)
+    scaled = 255 * np.sqrt(counts / np.maximum(np.diff(offsets), 1)[:, None])
+    packed = to_binary(scaled.astype(np.uint8), np.arange(len(texts) + 1) * _DIMENSIONS)
+    return pa.StructArray.from_arrays([np.diff(offsets), packed], ["n_words", "profile"])
 
-    def measure(texts: pa.Array) -> pa.Array:
-        words, offsets = word_hashes(texts)
-        cells = owners_of(offsets) * _DIMENSIONS + (words % _DIMENSIONS).view(np.int64)
-        counts = np.bincount(cells, minlength=len(texts) * _DIMENSIONS).reshape(len(texts), -1)
-        shares = counts / np.maximum(np.diff(offsets), 1)[:, None]
-        packed = to_binary(
-            (255 * np.sqrt(shares)).astype(np.uint8), np.arange(len(texts) + 1) * _DIMENSIONS
-        )
-        return pa.StructArray.from_arrays([np.diff(offsets), packed], ["n_words", "profile"])
 
-    return text_function(measure, "n_words long, profile binary")(text)
+def word_profile(text: ColumnOrName = "text") -> Column:
+    """A struct of a whole text's ``n_words`` and its ``profile``, a unit vector scaled to bytes."""
+    return text_function(_measure, "n_words long, profile binary")(text)
 
 
 def _language_slot(lang: ColumnOrName) -> Column:
@@ -82,6 +80,15 @@ class Topics:
 
         return nearest(_language_slot(lang), profile)
 
+    def topic_of_text(self, lang: ColumnOrName, text: ColumnOrName) -> Column:
+        """:meth:`topic` of the :func:`word_profile`, in one Python worker instead of two."""
+
+        def nearest(texts: pa.Array, slots: pa.Array) -> pa.Array:
+            vectors = _vectors(_measure(texts).field("profile"))
+            return pa.array(self._nearest(slots.to_numpy(), vectors))
+
+        return text_function(nearest, "long")(text, _language_slot(lang))
+
     def _nearest(self, slots: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         lengths = np.maximum(np.linalg.norm(self.centres, axis=1), 1)
         return ((vectors - self.language_means[slots]) @ self.centres.T / lengths).argmax(axis=1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortgate.llm.arrays import Batches, text_lots
 from cohortgate.llm.convnet import ConvNet, word_keys, train
-from cohortgate.llm.execution import ids_and_texts, per_worker, text_function
+from cohortgate.llm.execution import ids_and_texts, map_batches, per_worker, text_function
 from cohortgate.operators.joins import measured, per_key
 from cohortgate.workspace import materialize
 
@@ -62,12 +62,8 @@ def _fit_network(examples: DataFrame, steps: int) -> ConvNet:
         yield pa.record_batch({"part": [part.tobytes() for part in net]})
 
     blank = train([], np.zeros(0, np.int64), steps)
-    rows = (
-        examples.repartition(1)
-        .sortWithinPartitions("doc_id")
-        .mapInArrow(fit, "part binary")
-        .collect()
-    )
+    in_one_task = examples.repartition(1).sortWithinPartitions("doc_id")
+    rows = map_batches(in_one_task, fit, "part binary").collect()
     parts = [
         np.frombuffer(row.part, like.dtype).reshape(like.shape) for row, like in zip(rows, blank)
     ]
