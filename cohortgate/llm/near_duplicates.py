@@ -69,9 +69,9 @@ class NearDuplicates:
             )
             n_texts, n_bytes = groups.agg(F.count("*"), F.sum("size")).first()
             copied = measured(groups.where("n > 1").select("digest", "original"))
-            distinct = texts.join(copied, "digest", "left_anti").select("doc_id", "text").union(
-                texts.join(copied, "digest").dropDuplicates(["digest"]).select("original", "text")
-            )
+            single = texts.join(copied, "digest", "left_anti")
+            one_of_each = splittable(texts.join(copied, "digest")).dropDuplicates(["digest"])
+            distinct = single.select("doc_id", "text").union(one_of_each.select("original", "text"))
             roots = self._link(self._sign(distinct, n_texts, n_bytes or 0))
         smallest = roots.join(per_key(roots, "root", F.min("node").alias("least")), "root")
         folded = rows.join(copied, "digest", "left").selectExpr(

@@ -1,5 +1,6 @@
 import math
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -9,6 +10,7 @@ import pytest
 from cohortgate.llm.arrays import mix
 from cohortgate.llm.near_duplicates import NearDuplicates
 from cohortgate.llm.weighted_minhash import WeightedSampler
+from cohortgate.operators.joins import measured
 from tests.llm.corpora import documents, odd_rows, prose, words
 
 
@@ -57,8 +59,12 @@ def families():
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("tile_shingles", [200_000, 2_000])
-def test_classes_equal_those_of_comparing_all_pairs(spark, tile_shingles):
+@pytest.mark.parametrize(("tile_shingles", "broadcast_bytes"), [(200_000, 2**26), (2_000, 0)])
+def test_classes_equal_those_of_comparing_all_pairs(
+    spark, monkeypatch, tile_shingles, broadcast_bytes
+):
+    limited = partial(measured, max_bytes=broadcast_bytes)
+    monkeypatch.setattr("cohortgate.llm.near_duplicates.measured", limited)
     rows = families()
     found = NearDuplicates(tile_shingles=tile_shingles).classes(documents(spark, rows))
     expected = brute_force(rows)
