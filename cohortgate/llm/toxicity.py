@@ -90,6 +90,20 @@ def calibrate(scored: DataFrame) -> DataFrame:
     )
 
 
+def _centred(net: ConvNet, scored: DataFrame) -> tuple[ConvNet, DataFrame]:
+    """Scale the odds so that one half is the best threshold for all languages together.
+
+    The sample holds more toxic texts than the corpus does, so the fitted odds are too high.
+    """
+    overall = calibrate(scored.withColumn("lang", F.lit("any"))).first()
+    factor = 1 / overall.threshold - 1 if overall else 1.0
+    raised = F.col("score") * factor
+    return (
+        net._replace(output_bias=net.output_bias + np.float32(np.log(factor))),
+        scored.withColumn("score", raised / (raised + 1 - F.col("score"))),
+    )
+
+
 @dataclass(frozen=True)
 class ToxicityFilter:
     """A ``network`` that reads nothing but the text, and the ``thresholds`` of the languages."""
@@ -117,6 +131,7 @@ class ToxicityFilter:
         network = _fit_network(_examples(docs, known, max_examples, max_example_bytes), steps)
         labelled = docs.select("doc_id", "text", "lang").join(known, "doc_id")
         scored = labelled.withColumn("score", _score(docs.sparkSession, network))
+        network, scored = _centred(network, materialize(scored.select("lang", "toxic", "score")))
         return cls(network, measured(calibrate(scored)))
 
     def judge(self, docs: DataFrame) -> DataFrame:
