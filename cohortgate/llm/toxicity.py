@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortgate.llm.arrays import Batches, text_lots
@@ -29,23 +29,20 @@ _SHIFT_PER_MISTAKE = 0.1
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int) -> DataFrame:
     """A repeatable sample of whole labelled texts, bounded in number and size for each label."""
-    drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
+    draw = F.xxhash64("doc_id")
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    clean, toxic = (
-        present.where(F.col("toxic") == label).orderBy(
-            F.xxhash64("doc_id"), "doc_id"
-        ).limit(max_examples)
-        for label in (0, 1)
-    )
+    clean, toxic = (present.where(f"toxic = {n}").orderBy(draw).limit(max_examples) for n in (0, 1))
     texts = ids_and_texts(docs).join(F.broadcast(clean.union(toxic)), "doc_id")
     texts = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
     texts = materialize(texts.withColumn("size", F.octet_length("text")))
-    fitting = (
-        texts.where(F.col("size") <= max_bytes)
-        .select("doc_id", F.sum("size").over(drawn).alias("so_far"))
-        .where(F.col("so_far") <= max_bytes)
-    )
-    return texts.join(F.broadcast(fitting), "doc_id", "left_semi")
+    room, fitting = [max_bytes, max_bytes], []
+    sizes = texts.select(draw, "doc_id", "toxic", "size").collect()
+    for _, doc_id, label, size in sorted(sizes):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(doc_id)
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def _fit_network(examples: DataFrame, steps: int) -> ConvNet:
