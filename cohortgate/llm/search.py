@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product, with a table of distances to pivots (LAESA; Micó et al., 1994).
+"""Exact top-k search by inner product, with a table of pivot distances (Micó et al., 1994).
 
 By the triangle inequality every pivot gives a lower bound on the distance between two vectors, and
 so, as ``2 q·x = |q|² + |x|² - d(q, x)²``, an upper bound on their score. Candidates are scored in
@@ -18,20 +18,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import ColumnOrName
-from cohortgate.llm.arrays import Batches, from_binary, ranges, to_binary
+from cohortgate.llm.arrays import Batches, from_binary, offsets_of, ranges, to_binary
 from cohortgate.llm.execution import shuffle_partitions
 from cohortgate.workspace import materialize, materialize_counted
 
 N_PIVOTS = 32
 # The pivots are spread out over this many vectors. Their choice changes speed, never results.
 PIVOT_SAMPLE = 2048
-BLOCK_ROWS = 8192
+BLOCK_ROWS = 4096
 # Up to this size, the inner products of vectors with 32,767 components fit in 64 bits.
 MAX_COMPONENT = 2**24
 
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 32
-_CANDIDATES_AT_ONCE = 128
+_CANDIDATES_AT_ONCE = 48
 # Bounds are computed in single precision, and loosened by far more than its rounding error.
 _SLACK = 2.0**-18
 
@@ -53,7 +53,8 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     offsets = vectors.offsets.to_numpy()
     lengths = np.minimum(np.diff(offsets), width)
     matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = vectors.values.to_numpy()[ranges(offsets[:-1], lengths)]
+    values = vectors.values.to_numpy()[ranges(offsets[:-1], lengths)]
+    matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
 
 
@@ -85,45 +86,55 @@ def search_block(queries: pa.Table, block: pa.Table, width: int, k: int) -> pa.T
     floors, found = queries["floor"].fill_null(_NO_SCORE).to_numpy(), []
     for first in range(0, len(asked), _QUERIES_AT_ONCE):
         lot = slice(first, first + _QUERIES_AT_ONCE)
-        gaps = np.full((len(asked[lot]), len(ids)), error, np.float32)
-        for own, others in zip(to_pivots[lot].T, table):
-            np.maximum(gaps, np.abs(own[:, None] - others), out=gaps)
-        bounds = (asked_squares[lot, None] / 2 + squares / 2) * (1 + _SLACK) - (gaps - error) ** 2 / 2
+        gaps = np.maximum(_lower_bounds(to_pivots[lot], table) - error, 0)
+        bounds = (asked_squares[lot, None] / 2 + squares / 2) * (1 + _SLACK) - gaps**2 / 2
         bounds[query_ids[lot, None] == ids] = -np.inf
-        scores, reached = _score_in_bound_order(asked[lot], vectors, bounds, floors[lot], k)
-        rows, columns = np.nonzero((scores >= reached[:, None]) & (scores > _NO_SCORE))
-        order = np.lexsort((-scores[rows, columns], rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        rows, columns = rows[best], columns[best]
+        rows, columns, scores, n_scored = _eliminate(asked[lot], vectors, bounds, floors[lot], k)
         hits = {
             "query": queries["query"][lot].take(rows),
             "query_id": query_ids[lot][rows],
             "vec_id": ids[columns],
-            "score": scores[rows, columns],
-            "n_scored": (scores > _NO_SCORE).sum(axis=1)[rows],
+            "score": scores,
+            "n_scored": n_scored[rows],
         }
         found.append(pa.table(hits))
     return pa.concat_tables(found).combine_chunks()
 
 
-def _score_in_bound_order(
+def _lower_bounds(to_pivots: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """By query and candidate, the largest difference between their distances to one pivot."""
+    bounds, gaps = np.empty((len(to_pivots), table.shape[1]), np.float32), np.empty_like(table)
+    for own, row in zip(to_pivots, bounds):
+        np.abs(np.subtract(table, own[:, None], out=gaps), out=gaps).max(axis=0, out=row)
+    return bounds
+
+
+def _eliminate(
     asked: np.ndarray, vectors: np.ndarray, bounds: np.ndarray, floors: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The scores that could not be ruled out, and the floor that each query ended with."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Score candidates by falling bound, until the next cannot reach a query's floor or k-th best.
+
+    Gives the query, candidate and score of the best, and how many candidates each query scored.
+    """
     order, floors = np.argsort(-bounds, axis=1), floors.copy()
+    bounds = np.take_along_axis(bounds, order, axis=1)
     scores, best = np.full(bounds.shape, _NO_SCORE), np.full((len(asked), k), _NO_SCORE)
     going = np.arange(len(asked))
     for first in range(0, len(vectors), _CANDIDATES_AT_ONCE):
-        going = going[bounds[going, order[going, first]] >= floors[going]]
+        going = going[bounds[going, first] >= floors[going]]
         if not len(going):
             break
-        chosen = order[going, first : first + _CANDIDATES_AT_ONCE]
-        exact = (vectors.take(chosen, axis=0) @ asked[going, :, None])[:, :, 0].astype(np.int64)
-        exact[bounds[going[:, None], chosen] == -np.inf] = _NO_SCORE
-        scores[going[:, None], chosen] = exact
-        best[going] = np.partition(np.hstack([best[going], exact]), -k, axis=1)[:, -k:]
+        step = going, slice(first, first + _CANDIDATES_AT_ONCE)
+        products = (vectors.take(order[step], axis=0) @ asked[going, :, None])[:, :, 0]
+        exact = np.where(bounds[step] > -np.inf, products.astype(np.int64), _NO_SCORE)
+        scores[step] = exact
+        best[going] = np.sort(np.hstack([best[going], exact]), axis=1)[:, -k:]
         floors[going] = np.maximum(floors[going], best[going, 0])
-    return scores, floors
+    rows, places = np.nonzero(scores >= np.maximum(floors, _NO_SCORE + 1)[:, None])
+    columns, values = order[rows, places], scores[rows, places]
+    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows)
+    top = np.lexsort((columns, -values, rows))[ranks < k]
+    return rows[top], columns[top], values[top], (scores > _NO_SCORE).sum(axis=1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -147,15 +158,17 @@ def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Stored vectors with their distances to ``pivots``. Cell ``c`` has ``blocks[c]`` blocks."""
+    """Stored vectors with their distances to ``pivots``. A *cell* has those nearest to one."""
 
     pivots: np.ndarray
     table: DataFrame
-    blocks: list[int]
+    cell_sizes: list[int]
     block_rows: int
 
     @classmethod
-    def build(cls, rows: DataFrame, n_pivots: int = N_PIVOTS, block_rows: int = BLOCK_ROWS) -> PivotIndex:
+    def build(
+        cls, rows: DataFrame, n_pivots: int = N_PIVOTS, block_rows: int = BLOCK_ROWS
+    ) -> PivotIndex:
         """Index every ``vec_id`` and integer ``vector``; other columns are ignored.
 
         A row with a null id, vector or component takes no part. Shorter vectors count as padded
@@ -167,8 +180,11 @@ class PivotIndex:
         pivots = _spread_out(_matrix(sample["vector"], width), n_pivots)
         table = materialize(_with_distances(rows, pivots))
         sizes = dict(table.groupBy("cell").count().collect())
-        blocks = [-(-sizes.get(cell, 0) // block_rows) for cell in range(len(pivots))]
-        return cls(pivots, table, blocks, block_rows)
+        return cls(pivots, table, [sizes.get(cell, 0) for cell in range(len(pivots))], block_rows)
+
+    @property
+    def n_blocks(self) -> int:
+        return max(1, -(-sum(self.cell_sizes) // self.block_rows))
 
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query row's ``k`` best matches.
@@ -177,15 +193,18 @@ class PivotIndex:
         smaller ``vec_id``. With fewer than ``k`` candidates all are given, and with none, no row.
         """
         located = _with_distances(_usable(queries), self.pivots)
-        asked, n_asked = materialize_counted(located.withColumn("query", F.monotonically_increasing_id()))
-        n_lots = max(1, -(-n_asked // self.block_rows))
+        asked, n_asked = materialize_counted(
+            located.withColumn("query", F.monotonically_increasing_id())
+        )
+        n_tasks = shuffle_partitions(queries.sparkSession)
+        n_lots = max(-(-n_tasks // self.n_blocks), -(-n_asked // self.block_rows))
         nearby = asked.withColumns({"block": self._own_block(), "floor": F.lit(None).cast("long")})
         floors = (
             self._search(nearby, n_lots, k)
             .groupBy("query")
             .agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS floor"))
         )
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(max(sum(self.blocks) - 1, 0))))
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
         everywhere = asked.join(floors, "query", "left").withColumn("block", every_block)
         ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         return (
@@ -196,13 +215,14 @@ class PivotIndex:
         )
 
     def _own_block(self) -> Column:
-        """A block of the row's cell. A crowded cell is shared out evenly, equal vectors included."""
-        firsts = F.lit(np.cumsum([0, *self.blocks]).tolist())[F.col("cell")]
-        choices = F.greatest(F.lit(self.blocks)[F.col("cell")], F.lit(1))
-        return firsts + F.pmod(F.xxhash64("id"), choices)
+        """The cells are laid end to end and cut into equal blocks, so a crowded one spans many."""
+        firsts = F.lit(offsets_of(self.cell_sizes))[F.col("cell")]
+        sizes = F.lit(np.maximum(self.cell_sizes, 1))[F.col("cell")]
+        place = firsts + F.pmod(F.xxhash64("id"), sizes)
+        return F.floor(place * self.n_blocks / max(sum(self.cell_sizes), 1))
 
     def _search(self, asked: DataFrame, n_lots: int, k: int) -> DataFrame:
-        """Search each query's ``block``, with one task's work being a lot of queries and a block."""
+        """Search each query's ``block``, a lot of queries and one block at a time."""
         width, n_tasks = self.pivots.shape[1], shuffle_partitions(asked.sparkSession)
         columns = ["query", "query_id", "vec_id", "score"]
 
@@ -212,7 +232,8 @@ class PivotIndex:
             return search_block(queries, block, width, k).select(columns)
 
         def tiled(rows: DataFrame, lot: Column):
-            keyed = rows.withColumn("lot", lot).withColumn("tile", F.expr(f"bigint(block) * {n_lots} + lot"))
+            tile = F.expr(f"bigint(block) * {n_lots} + lot")
+            keyed = rows.withColumn("lot", lot).withColumn("tile", tile)
             return keyed.repartition(n_tasks, "tile").groupBy("tile")
 
         queries = tiled(asked, F.pmod(F.xxhash64("query"), F.lit(n_lots)))
