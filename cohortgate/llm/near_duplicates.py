@@ -32,6 +32,8 @@ from cohortgate.workspace import materialize, materialize_counted
 
 # However few shingles a document has, it takes up this much of a tile.
 _LEAST_SIZE = 128
+# Smaller tiles would cost more to fill than to compare.
+_LEAST_TILE = 10_000
 
 
 @dataclass(frozen=True)
@@ -130,17 +132,26 @@ class NearDuplicates:
         further, n_further = materialize_counted(self._verify(materialize(others), vectors))
         return materialize(connected_components(links.union(further))) if n_further else roots
 
-    def _verify(self, members: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` between labels, from comparing each ``probe`` with its fellows."""
-        grids = per_key(
+    def _grids(self, members: DataFrame) -> DataFrame:
+        """Each leader's grid of tiles, which are cut small enough to give every task some work."""
+        sides = per_key(
             members,
             "leader",
-            F.expr(f"ceil(sum(if(probe, size, 0)) / {self.tile_shingles}) AS height"),
-            F.expr(f"ceil(sum(size) / {self.tile_shingles}) AS width"),
+            F.expr("double(sum(if(probe, size, 0))) AS probes"),
+            F.expr("double(sum(size)) AS targets"),
             F.count("*").alias("n"),
+        ).where("probes > 0 AND n > 1")
+        work = sides.agg(F.expr("sum(probes * targets)")).first()[0] or 0
+        even = int((work / shuffle_partitions(members.sparkSession)) ** 0.5)
+        side = min(max(even, _LEAST_TILE), self.tile_shingles)
+        return sides.selectExpr(
+            "leader", f"ceil(probes / {side}) AS height", f"ceil(targets / {side}) AS width"
         )
+
+    def _verify(self, members: DataFrame, vectors: DataFrame) -> DataFrame:
+        """Links ``(a, b)`` between labels, from comparing each ``probe`` with its fellows."""
         tiles = (
-            splittable(members.join(grids.where("height > 0 AND n > 1"), "leader"))
+            splittable(members.join(self._grids(members), "leader"))
             .selectExpr(
                 "*", "pmod(xxhash64(doc_id), height) AS y", "pmod(xxhash64(doc_id), width) AS x"
             )
