@@ -7,7 +7,7 @@ places of a layout is two different tokens. Missing and stray end tags are repai
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from hashlib import blake2b
 from html import unescape
@@ -57,6 +57,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_TELLING = re.compile("class|id|role|style", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -67,7 +68,7 @@ def _key(parent: int, content: str) -> int:
 
 def _describe(name: str, attributes: str) -> tuple[str, bool]:
     """What sets an element apart from others of its name, and whether it is marked as furniture."""
-    if not attributes:
+    if not _TELLING.search(attributes):
         return name, name in _FURNITURE_TAGS
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
     words = re.findall("[a-z]+", " ".join(values.get(key, "") for key in ("class", "id", "role")))
@@ -104,7 +105,8 @@ class _Reader:
     def __init__(self) -> None:
         self.tokens: list[Token] = []
         self.current: Element | None = None
-        self.open_names: Counter[str] = Counter()
+        self.open_names: dict[str, int] = defaultdict(int)
+        self.roles: dict[tuple[int, str], int] = {}
         self.parts: list[str] = []
         self.link_chars, self.in_link = 0, False
         self.muted_by, self.muted_depth = "", 0
@@ -115,7 +117,9 @@ class _Reader:
             self.link_chars += len(self.parts[-1]) * self.in_link
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
+        if not self.parts:
+            return
+        if text := " ".join("".join(self.parts).split()):
             key = _key(self.current.role, f" {text}")
             self.tokens.append(
                 Token(TEXT, key, self.current, text, min(self.link_chars, len(text)))
@@ -128,7 +132,8 @@ class _Reader:
         while self.current and (self.current.name in ended or self.current.name in HEADINGS):
             self.end(self.current.name)
         label, furniture = _describe(name, attributes)
-        role = _key(self.current.role if self.current else 0, f"<{label}")
+        path = self.current.role if self.current else 0, label
+        role = self.roles.get(path) or self.roles.setdefault(path, _key(*path))
         self.current = Element(name, role, self.current, furniture, len(self.tokens))
         self.tokens.append(Token(OPEN, role, self.current))
         self.open_names[name] += 1
@@ -167,7 +172,8 @@ def tokenize(html: str) -> list[Token]:
     reader, done = _Reader(), 0
     reader.start("page", "")
     while tag := _MARKUP.search(html, done):
-        reader.add_text(html[done : tag.start()])
+        if done < tag.start():
+            reader.add_text(html[done : tag.start()])
         done, name = tag.end(), (tag[2] or "").lower()
         if name in _BLOCKS and tag[1]:
             reader.end(name)
