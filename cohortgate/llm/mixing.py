@@ -1,8 +1,7 @@
 """Mixing a corpus to target shares of its tokens, by iterative proportional fitting.
 
-Tokens are summed per cell, a combination of source, language and topic. Raking (Deming and Stephan,
-1940) scales the cells to one dimension's targets after another until all hold at once, which
-changes the corpus as little as possible. A document is then drawn with its cell's probability.
+Tokens are summed per cell, a combination of source, language and topic, and the cells are raked to
+the targets of all dimensions at once. A document is then drawn with its cell's probability.
 """
 
 from __future__ import annotations
@@ -11,77 +10,56 @@ import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import and_
-from typing import Any
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import quoted
+from cohortgate.llm.raking import GATHERED_CELLS, TOLERANCE, Target, rake_cells
 from cohortgate.llm.topics import Topics, word_profile
+from cohortgate.operators.joins import measured
 from cohortgate.workspace import materialize
 
-# The table of cells is raked in one place and broadcast, so its size is checked first.
-MAX_CELLS = 1_000_000
-MAX_SWEEPS = 1000
-TOLERANCE = 1e-9
-
-# Shares by value, or the power to which a dimension's present shares are raised: 1 keeps them and
-# 0 makes them equal.
-Target = Mapping[Any, float] | float
-
 # Flatten the sources and languages, without letting that shift the mix of topics.
 DEFAULT_TARGETS: dict[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 1.0}
 
+# The scarcest cells, up to this share of the sample, may shrink it by at most this factor.
+SCARCE_SHARE = 0.01
+MAX_SHRINKING = 2
 
-def rake(
-    amounts: np.ndarray, groups: list[np.ndarray], shares: list[np.ndarray]
-) -> tuple[np.ndarray, float]:
-    """The cells' fitted shares, and the largest gap that remains to a target.
-
-    In each dimension, cell ``i`` is in group ``groups[d][i]``, which should hold ``shares[d]``.
-    """
-    fitted, gap = amounts / max(amounts.sum(), 1), 0.0
-    for _ in range(MAX_SWEEPS):
-        for group, wanted in zip(groups, shares):
-            held = np.bincount(group, fitted, len(wanted))
-            fitted = (
-                fitted * np.divide(wanted, held, out=np.zeros(len(held)), where=held > 0)[group]
-            )
-        fitted /= fitted.sum() or 1
-        gaps = (
-            np.bincount(group, fitted, len(wanted)) - wanted
-            for group, wanted in zip(groups, shares)
-        )
-        if (gap := max(np.abs(each).max(initial=0) for each in gaps)) <= TOLERANCE:
-            break
-    return fitted, float(gap)
 
+def _rate_without_repeats(cells: DataFrame) -> Column:
+    """The rate of the largest sample that repeats no document.
 
-def _shares(values: list, held: np.ndarray, target: Target) -> np.ndarray:
-    """A dimension's target for the values that occur, adding up to 1."""
-    if isinstance(target, Mapping):
-        wanted = np.array([target.get(value, 0) for value in values], np.float64)
-    else:
-        wanted = held**target
-    if not (np.isfinite(wanted) & (wanted >= 0)).all():
-        raise ValueError("target shares must be finite and not negative")
-    wanted = wanted * (held > 0)
-    return wanted / (wanted.sum() or 1)
+    The cell with the highest weight runs out first, and so sets the sample's size. As one stray
+    document can make such a cell, the scarcest are taken whole once they would cost too much.
+    """
+    levels = (
+        cells.where("weight > 0")
+        .groupBy(F.ceil(F.log2("weight")))
+        .agg(F.max("weight").alias("weight"), F.sum("fitted").alias("share"))
+        .collect()
+    )
+    if not levels:
+        return F.lit(0.0)
+    levels.sort(reverse=True)
+    shares = accumulate(level.share for level in levels)
+    usual = next(level.weight for level, share in zip(levels, shares) if share > SCARCE_SHARE)
+    return F.least(F.col("weight") / min(levels[0].weight, MAX_SHRINKING * usual), F.lit(1.0))
 
 
 @dataclass(frozen=True)
 class Mixture:
     """Per cell its ``weight`` relative to the whole corpus and the ``rate`` of drawing a document.
 
-    ``gap`` is the largest difference between a target share and the expected one. It is above
+    ``gap`` is the largest difference between a target share and the raked one. It is above
     ``TOLERANCE`` only if the targets contradict each other in this corpus.
     """
 
     dimensions: list[str]
-    cells: pa.Table
+    cells: DataFrame
     gap: float
 
     @classmethod
@@ -90,38 +68,32 @@ class Mixture:
         docs: DataFrame,
         targets: Mapping[str, Target],
         budget: float | None = None,
-        max_cells: int = MAX_CELLS,
+        gathered_cells: int = GATHERED_CELLS,
     ) -> Mixture:
         """Rake the ``n_tokens`` of all rows to a target for each of some columns.
 
         The sample is expected to hold ``budget`` tokens, by default as many as can be had without
-        repeating a document. Null is a value like any other. A value without a share is not drawn,
-        and the share of a value without tokens goes to the others. Null tokens count as none.
+        repeating a document. Then cells that are far too small for their share are taken whole and
+        fall short of it, together by at most ``SCARCE_SHARE`` of the sample.
+
+        Null is a value like any other. A value without a share is not drawn, and the share of a
+        value without tokens goes to the others. Null tokens count as none.
         """
-        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("cell_tokens")
-        summed = docs.groupBy(*map(quoted, targets)).agg(tokens)
-        cells = summed.limit(max_cells + 1).toArrow().combine_chunks()
-        if len(cells) > max_cells:
-            raise ValueError(f"over {max_cells} cells: coarsen a dimension, or raise max_cells")
-        cells = cells.sort_by([(name, "ascending") for name in targets])
-        amounts, groups, shares = cells["cell_tokens"].to_numpy(), [], []
-        for name, target in targets.items():
-            coded = cells[name].combine_chunks().dictionary_encode(null_encoding="encode")
-            groups.append(coded.indices.to_numpy())
-            shares.append(
-                _shares(coded.dictionary.to_pylist(), np.bincount(groups[-1], amounts), target)
-            )
-        fitted, gap = rake(amounts, groups, shares)
-        if gap > TOLERANCE:
+        aliases = {name: f"dimension_{place}" for place, name in enumerate(targets)}
+        tokens = F.sum(F.greatest("n_tokens", F.lit(0))).cast("double").alias("amount")
+        grouped = docs.groupBy(*(F.col(quoted(name)).alias(aliases[name]) for name in targets))
+        by_alias = {aliases[name]: target for name, target in targets.items()}
+        cells, gap = rake_cells(grouped.agg(tokens), by_alias, gathered_cells)
+        if not gap <= TOLERANCE:
             warnings.warn(
                 f"the targets cannot all be met; one is missed by {gap:.2g}", stacklevel=2
             )
-        weights = np.divide(
-            fitted * amounts.sum(), amounts, out=np.zeros(len(cells)), where=amounts > 0
-        )
-        unit = weights.max(initial=0) if budget is None else amounts.sum() / budget
-        cells = cells.drop_columns("cell_tokens").append_column("weight", pa.array(weights))
-        return cls(list(targets), cells.append_column("rate", pa.array(weights / (unit or 1))), gap)
+        total = cells.agg(F.sum("amount")).first()[0] or 1
+        weight = F.try_divide(F.col("fitted") * total, "amount")
+        cells = cells.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
+        rate = _rate_without_repeats(cells) if budget is None else F.col("weight") * budget / total
+        named = (F.col(alias).alias(name) for name, alias in aliases.items())
+        return cls(list(targets), measured(cells.select(*named, "weight", rate.alias("rate"))), gap)
 
     def draw(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """Add or replace each row's ``weight``, ``rate`` and ``n_copies`` in the sample.
@@ -130,12 +102,11 @@ class Mixture:
         ``doc_id``, so a retry repeats it and rows with the same id, null too, share it. Rows in a
         cell without tokens, or in one that was not fitted, have rate 0.
         """
-        cells = docs.sparkSession.createDataFrame(self.cells).alias("cell")
         docs = docs.drop("weight", "rate", "n_copies").alias("doc")
         same = (F.expr(f"doc.{quoted(name)} <=> cell.{quoted(name)}") for name in self.dimensions)
         chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
         return (
-            docs.join(F.broadcast(cells), reduce(and_, same), "left")
+            docs.join(self.cells.alias("cell"), reduce(and_, same), "left")
             .selectExpr("doc.*", "coalesce(weight, 0) AS weight", "coalesce(rate, 0) AS rate")
             .withColumn("n_copies", F.ceil(F.col("rate") - chance))
         )
@@ -174,7 +145,10 @@ class CorpusMixer:
         return self.mixture.draw(self.described, seed)
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """The drawn rows, once per copy, with all their columns unchanged. No text is shuffled."""
+        """The drawn rows, once per copy, with all their columns unchanged.
+
+        No text is shuffled, unless the cells are too many to broadcast.
+        """
         topic = self.topics.topic_of_text("lang", "text").alias("topic")
         described = docs.select("doc_id", "source", "lang", topic, F.struct("*").alias("row"))
         drawn = self.mixture.draw(described, seed)

@@ -1,11 +1,14 @@
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
 import pytest
 
-from cohortgate.llm.mixing import CorpusMixer, Mixture, rake
+from cohortgate.llm.mixing import CorpusMixer, Mixture
+from cohortgate.llm.raking import rake
 from cohortgate.llm.topics import Topics, word_profile
+from cohortgate.operators.joins import measured
 from tests.llm.corpora import documents, odd_rows, words
 
 SCHEMA = "doc_id long, source string, lang string, topic int, n_tokens long"
@@ -71,9 +74,53 @@ def test_targets_that_contradict_each_other_are_reported(spark):
         assert Mixture.fit(spark.createDataFrame(rows, SCHEMA), targets).gap == pytest.approx(0.4)
 
 
-def test_too_many_cells_are_refused_before_they_are_gathered(corpus):
-    with pytest.raises(ValueError, match="coarsen"):
-        Mixture.fit(corpus, {"doc_id": 0.5}, max_cells=100)
+TABLES = {
+    "nulls and unlisted values": (
+        [
+            (1, "web", "en", 0, 900),
+            (2, "web", None, 0, 290),
+            (3, None, "en", 0, 60),
+            (4, None, None, 0, 20),
+            (5, "spam", "en", 0, 70),
+            (6, "books", "de", 0, None),
+        ],
+        {"source": TARGETS["source"], "lang": 0.5},
+    ),
+    "contradicting targets": (
+        [(1, "web", "en", 0, 10), (2, "books", "de", 0, 10)],
+        {"source": {"web": 0.9, "books": 0.1}, "lang": 0.0},
+    ),
+    "no tokens": ([(1, "web", "en", 0, 0)], {"source": 0.5}),
+}
+
+
+@pytest.mark.filterwarnings("ignore:the targets cannot all be met")
+@pytest.mark.parametrize("table", TABLES)
+def test_too_many_cells_to_gather_are_raked_alike_on_the_cluster(spark, monkeypatch, table):
+    rows, targets = TABLES[table]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    gathered = Mixture.fit(docs, targets)
+    monkeypatch.setattr("cohortgate.llm.raking._rake_gathered", None)
+    monkeypatch.setattr("cohortgate.llm.mixing.measured", partial(measured, max_bytes=0))
+    joined = Mixture.fit(docs, targets, gathered_cells=0)
+    expected, found = (
+        np.array(sorted(each.draw(docs).select("doc_id", "weight", "rate", "n_copies").collect()))
+        for each in (gathered, joined)
+    )
+    assert found == pytest.approx(expected, rel=1e-9)
+    assert joined.gap == pytest.approx(gathered.gap, abs=1e-12)
+
+
+def test_a_stray_document_with_its_own_source_does_not_empty_the_sample(spark):
+    sizes = {"web": 80_000_000, "books": 20_000_000, "stray": 5}
+    docs = spark.createDataFrame([(1, name, "en", 0, n) for name, n in sizes.items()], SCHEMA)
+    rates = {cell.source: cell.rate for cell in Mixture.fit(docs, {"source": 0.5}).cells.collect()}
+    assert rates == pytest.approx({"web": 0.25, "books": 0.5, "stray": 1.0})
+
+
+def test_negative_shares_are_refused(corpus):
+    with pytest.raises(ValueError, match="not negative"):
+        Mixture.fit(corpus, {"source": {"web": -1}})
 
 
 def test_topics_follow_the_subject_and_not_the_language(spark):
