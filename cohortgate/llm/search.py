@@ -26,8 +26,8 @@ N_PIVOTS = 32
 # The pivots are spread out over this many vectors. Their choice changes speed, never results.
 PIVOT_SAMPLE = 2048
 BLOCK_ROWS = 4096
-# Up to this size, the inner products of vectors with 32,767 components fit in 64 bits.
-MAX_COMPONENT = 2**24
+# Up to this Euclidean length, the inner product of any two vectors fits in 64 bits.
+MAX_LENGTH = 3e9
 
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 32
@@ -39,11 +39,11 @@ _SLACK = 2.0**-18
 def quantise(vector: ColumnOrName, scale: float) -> Column:
     """``floor(scale * x)`` of each component.
 
-    The whole vector is null if a component is null, not finite or ends up beyond ``MAX_COMPONENT``.
+    A vector becomes null if a component is null or not finite, or it ends up over ``MAX_LENGTH``.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.abs(x) <= MAX_COMPONENT)
-    return F.when(usable, F.transform(scaled, lambda x: F.floor(x)))
+    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
+    return F.when(squared_length <= MAX_LENGTH**2, F.transform(scaled, lambda x: F.floor(x)))
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

@@ -34,6 +34,10 @@ ODD = [
 CASES = {
     "clusters": clustered(600, 6, 2),
     "large components": clustered(200, 12, 700_000),
+    "scores at the ends of 64 bits": [
+        *clustered(40, 2, 2),
+        *((100 + 5 * n, [(-1) ** n * (2_999_999_999 - n // 4), n % 3]) for n in range(12)),
+    ],
     "one vector in a third of the rows": [
         (i, v if i % 3 else [9] * 4) for i, v in clustered(600, 4, 1)
     ],
@@ -67,3 +71,9 @@ def test_vectors_that_cannot_be_quantised_become_null(spark):
     table = spark.createDataFrame([(vector,) for vector in vectors], "x array<float>")
     found = [row[0] for row in table.select(quantise(F.col("x"), 64)).collect()]
     assert found == [[32, -1, 0], None, None, None, None, None, []]
+
+
+def test_large_vectors_take_part_as_long_as_their_scores_fit(spark):
+    table = spark.createDataFrame([([4e7, -1.0],), ([4e7, 4e7],)], "x array<float>")
+    found = [row[0] for row in table.select(quantise("x", 64)).collect()]
+    assert found == [[2_560_000_000, -64], None]
