@@ -11,6 +11,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from decimal import Decimal
+from itertools import chain
 from xml.etree import ElementTree
 from zipfile import BadZipFile, ZipFile
 
@@ -27,6 +28,10 @@ SHEET_ROW = pa.schema(
     }
 )
 
+# A row's number, values and types.
+Row = tuple[int, tuple, tuple]
+
+_EMPTY_HEADER: Row = (1, (), ())
 _BATCH_ROWS = 10_000
 _MAX_COLUMNS = 16_384
 _DAMAGE = (
@@ -107,9 +112,9 @@ def _first_sheet(archive: ZipFile) -> tuple[str, list[str]]:
     return parts[links[0]], shared
 
 
-def _sheet_rows(workbook: bytes) -> dict[int, tuple[list, list]]:
-    """By row number, the values and types of the rows that hold any value."""
-    rows, row_no = {}, 0
+def _sheet_rows(workbook: bytes) -> Iterator[Row]:
+    """The rows that hold any value."""
+    row_no = 0
     with ZipFile(io.BytesIO(workbook)) as archive:
         part, shared = _first_sheet(archive)
         for row in _elements(archive, part, "row"):
@@ -121,8 +126,26 @@ def _sheet_rows(workbook: bytes) -> dict[int, tuple[list, list]]:
                     cells[index] = value, kind
             if cells:
                 dense = [cells.get(place, (None, None)) for place in range(max(cells) + 1)]
-                rows[row_no] = tuple(zip(*dense))
-    return rows
+                yield row_no, *zip(*dense)
+
+
+def _checked_rows(workbook: bytes) -> tuple[tuple, Iterator[Row]]:
+    """The header and rows of a sheet that has proved readable to its end.
+
+    A long sheet is decoded a second time instead of being held. Of rows with the same number the
+    last one counts.
+    """
+    first, held, places = _EMPTY_HEADER, [], {}
+    for place, row in enumerate(_sheet_rows(workbook)):
+        if row[0] == 1:
+            first = row
+        else:
+            places[row[0]] = place
+        if place <= _BATCH_ROWS:
+            held.append(row)
+    rows = held if len(held) <= _BATCH_ROWS else _sheet_rows(workbook)
+    others = (row for place, row in enumerate(rows) if places.get(row[0]) == place)
+    return first[1], chain([first], others)
 
 
 def read_sheets(workbooks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,12 +154,11 @@ def read_sheets(workbooks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in workbooks:
         for path, workbook in zip(batch.column(0).to_pylist(), batch.column(1)):
             try:
-                rows, problem = _sheet_rows(workbook.as_py() or b""), None
+                header, rows, problem = *_checked_rows(workbook.as_py() or b""), None
             except _DAMAGE as error:
-                rows, problem = {}, f"unreadable: {error}"
-            header = rows.setdefault(1, ((), ()))[0]
-            for row_no in list(rows):
-                pending.append((path, row_no, header, *rows.pop(row_no), problem))
+                header, rows, problem = (), [_EMPTY_HEADER], f"unreadable: {error}"
+            for row_no, fields, types in rows:
+                pending.append((path, row_no, header, fields, types, problem))
                 if len(pending) >= _BATCH_ROWS:
                     yield pa.record_batch(list(zip(*pending)), schema=SHEET_ROW)
                     pending = []

@@ -1,12 +1,13 @@
 import sys
 from datetime import date
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortgate.jobs import intake
 from cohortgate.sinks.snapshots import read_snapshot
-from cohortgate.sources import database, delimited, extracts, forms, workbooks
+from cohortgate.sources import database, delimited, extracts, forms, workbook_tasks, workbooks
 from cohortgate.sources.plates import plate_samples
 from cohortgate.sources.released import scan_released_table
 from tests.support import bag, executed_plan, frame, text_files, workbook
@@ -157,6 +158,25 @@ def test_biobank_workbooks_are_cleaned_and_unusable_ones_listed(spark):
     assert set(problems) == {"cut", "absent", "other"} and problems["other"] == "lacks PatientID"
 
 
+@pytest.mark.parametrize("batch_rows", [3, 7, 8, 100])
+def test_a_long_sheet_leaves_in_batches_unless_its_end_is_damaged(monkeypatch, batch_rows):
+    monkeypatch.setattr(workbook_tasks, "_BATCH_ROWS", batch_rows)
+    numbered = [(n, n) for n in (2, 1, 3, 4, 5, 6, 9)] + [(3, 33)]
+    sheet = "".join(f'<row r="{n}"><c><v>{value}</v></c></row>' for n, value in numbered)
+    # Made-up damage: the last cell names a shared string that does not exist.
+    books = {"sound": sheet, "damaged": sheet + '<row><c t="s"><v>7</v></c></row>'}
+    received = pa.record_batch(
+        {"file_path": list(books), "workbook": [workbook(sheet_xml=xml) for xml in books.values()]}
+    )
+    batches = list(workbook_tasks.read_sheets([received]))
+    *sound, damaged = pa.Table.from_batches(batches).to_pylist()
+    assert max(map(len, batches)) <= batch_rows
+    assert sorted((row["row_no"], row["header"], row["fields"]) for row in sound) == sorted(
+        (n, ["1"], [str(value)]) for n, value in dict(numbered).items()
+    )
+    assert damaged["file_path"] == "damaged" and damaged["problem"].startswith("unreadable")
+
+
 def test_consent_workbooks_are_typed(spark):
     headers = [f"{name} " for name in workbooks.CONSENT_HEADERS]
     book = workbook(
