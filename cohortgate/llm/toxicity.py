@@ -69,7 +69,9 @@ def _fit_network(examples: DataFrame, steps: int) -> ConvNet:
 
 def _score(spark: SparkSession, net: ConvNet) -> Column:
     shared = per_worker(spark, ConvNet, *net)
-    return text_function(lambda texts: pa.array(shared().score(texts)), "double")("text")
+    score = text_function(lambda texts: pa.array(shared().score(texts)), "double")("text")
+    # No score is null. Unless Spark knows that, a filter on it scores each text again to find out.
+    return F.coalesce(score, F.lit(0.0))
 
 
 def calibrate(scored: DataFrame) -> DataFrame:

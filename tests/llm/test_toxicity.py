@@ -81,3 +81,10 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     rows, offsets = word_keys(pa.array(texts[:300]))
     net = train(np.split(rows, offsets[1:-1]), np.arange(300) % 2, steps=400)
     assert ((net.score(pa.array(texts[300:])) >= 0.5) == np.arange(100) % 2).mean() > 0.95
+
+
+def test_dropping_scores_each_text_only_once(spark):
+    thresholds = spark.createDataFrame([("en", 0.5)], "lang string, threshold double")
+    docs = spark.createDataFrame([("a text", "en")], "text string, lang string")
+    kept = ToxicityFilter(train([], np.zeros(0, np.int64), 0), thresholds).drop(docs)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
