@@ -7,7 +7,7 @@ and a small summary carries its state from one range to the next.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +28,20 @@ def in_ranges(df: DataFrame, order: Sequence[ColumnOrName], ranges: int | None =
     return checkpointed(cut.sortWithinPartitions(*order).withColumn(RANGE, F.spark_partition_id()))
 
 
-def _with_carry(
-    ranged: DataFrame, keys: Sequence[str], value: Column, fold: Callable[[Column], Column]
+def _with_carries(
+    ranged: DataFrame,
+    keys: Sequence[str],
+    values: Mapping[str, Column],
+    fold: Callable[[Column], Column],
 ) -> DataFrame:
-    """Add ``_carried``: ``value`` folded over the key's rows in all earlier ranges, if any."""
+    """Add the struct ``_carried``: each value folded over the key's rows in all earlier ranges."""
     earlier = Window.partitionBy(*keys).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    own = F.struct(*(fold(value).alias(name) for name, value in values.items()))
+    carried = F.struct(*(fold(F.col("_own")[name]).over(earlier).alias(name) for name in values))
     carries = (
         ranged.groupBy(*keys, RANGE)
-        .agg(fold(value).alias("_own"))
-        .select(*keys, RANGE, fold(F.col("_own")).over(earlier).alias("_carried"))
+        .agg(own.alias("_own"))
+        .select(*keys, RANGE, F.when(F.count("*").over(earlier) > 0, carried).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     # Only the first key of a range can have begun earlier, so there is at most one row per range.
@@ -52,14 +57,25 @@ def with_previous(
     """
     row = F.struct(F.col(order).alias("place"), F.col(column).alias("value"))
     within = Window.partitionBy(*keys, RANGE).orderBy(order)
-    previous = F.coalesce(F.lag(row).over(within), "_carried")["value"]
-    return _with_carry(ranged, keys, row, F.max).withColumn(name, previous).drop("_carried")
+    previous = F.coalesce(F.lag(row).over(within), "_carried.row")["value"]
+    carrying = _with_carries(ranged, keys, {"row": row}, F.max)
+    return carrying.withColumn(name, previous).drop("_carried")
+
+
+def with_running_totals(
+    ranged: DataFrame, keys: Sequence[str], order: str, amounts: Mapping[str, Column]
+) -> DataFrame:
+    """Add the sum of each amount over the key's rows up to this one; see :func:`with_previous`."""
+    within = Window.partitionBy(*keys, RANGE).orderBy(order)
+    totals = {
+        name: F.sum(amount).over(within) + F.coalesce(F.col("_carried")[name], F.lit(0))
+        for name, amount in amounts.items()
+    }
+    return _with_carries(ranged, keys, amounts, F.sum).withColumns(totals).drop("_carried")
 
 
 def with_running_total(
     ranged: DataFrame, keys: Sequence[str], order: str, amount: Column, name: str
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the key's rows up to this one; see :func:`with_previous`."""
-    within = Window.partitionBy(*keys, RANGE).orderBy(order)
-    total = F.sum(amount).over(within) + F.coalesce("_carried", F.lit(0))
-    return _with_carry(ranged, keys, amount, F.sum).withColumn(name, total).drop("_carried")
+    """:func:`with_running_totals` for a single amount."""
+    return with_running_totals(ranged, keys, order, {name: amount})
