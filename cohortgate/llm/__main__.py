@@ -16,6 +16,9 @@ JOBS = (
     queries.packed_sequences,
     queries.compressed_token_ids,
     queries.nearest_vectors,
+    queries.whitened_embeddings,
+    queries.benchmark_overlaps,
+    queries.conversation_prefixes,
 )
 
 if __name__ == "__main__":

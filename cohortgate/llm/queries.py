@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortgate.llm.decontamination import BenchmarkIndex
 from cohortgate.llm.encoding import tokenizer_path
 from cohortgate.llm.fingerprints import edit_sensitivity
 from cohortgate.llm.html_extraction import extract_main_text
@@ -13,15 +14,19 @@ from cohortgate.llm.near_duplicates import NearDuplicates
 from cohortgate.llm.packing import cut_pieces, pack_pieces
 from cohortgate.llm.personal_data import PersonalData
 from cohortgate.llm.personal_data_examples import starter_table
+from cohortgate.llm.prefix_trie import PrefixTrie
 from cohortgate.llm.search import PivotIndex, quantise
 from cohortgate.llm.token_counts import count_tokens
 from cohortgate.llm.token_shards import read_documents, write_token_shards
 from cohortgate.llm.toxicity import DEFAULT_THRESHOLD, ToxicityFilter
+from cohortgate.llm.whitening import Whitening, fixed_point
 from cohortgate.workspace import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+# The fixed-point code of an embedding entry of zero.
+ZERO_POINT = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -135,3 +140,51 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the packed training sequences."""
     docs = read_table(spark, data_dir, "documents")
     return pack_pieces(cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER), with_ids=False))
+
+
+def describe_trie(trie: PrefixTrie) -> DataFrame:
+    """Each node by its smallest member and depth, with a digest of the conversations that end."""
+    described = trie.nodes.join(trie.ending_digests().hint("merge"), "node", "left")
+    of_none = F.sha2(F.lit(""), 256)
+    return described.withColumn("ends_sha256", F.coalesce("ends_sha256", of_none)).drop(
+        "node", "parent"
+    )
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, and what sharing it and its sequels saves."""
+    return describe_trie(PrefixTrie.build(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, with the figures that check the fit."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", fixed_point("embedding", 64, ZERO_POINT).alias("vector"))
+    whitening = Whitening.fit(vectors, n_components=16, padding=ZERO_POINT)
+    explained = F.lit(whitening.components.explained).cast("array<double>")
+    return (
+        whitening.transform(vectors)
+        .select("vec_id", F.col("deviation").try_cast("long"), F.posexplode("whitened"))
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            F.lit(whitening.components.n).cast("long").alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            explained[F.col("pos")].alias("explained"),
+            F.lit(whitening.identity_error()).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document are benchmark text, and of which items."""
+    index = BenchmarkIndex.build(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return index.overlaps(spark.read.parquet(f"{data_dir}/documents.parquet")).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )

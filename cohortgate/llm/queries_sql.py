@@ -17,3 +17,38 @@ SELECT query_id,
 FROM scored
 QUALIFY rank <= 20
 """
+
+_WORDS = r"""regexp_extract_all(
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+
+BENCHMARK_OVERLAPS = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+items AS (
+    SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS size
+    FROM benchmark
+),
+windows AS (
+    SELECT item_id, size, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda n: array_to_string(words[n:n + size - 1], ' ')
+    )) AS phrase
+    FROM items WHERE size > 0
+),
+places AS (
+    SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start, unnest(list_transform(
+        range(1, len(words) - size + 2), lambda n: array_to_string(words[n:n + size - 1], ' ')
+    )) AS phrase
+    FROM docs, (SELECT DISTINCT size FROM windows)
+),
+hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word
+          FROM places JOIN windows USING (phrase, size))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
+       coalesce(len(item_ids), 0) AS n_items,
+       sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN hits USING (doc_id)
+"""
