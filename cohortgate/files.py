@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 from typing import Any
 from urllib.parse import quote
@@ -39,6 +40,11 @@ def draft_beside(path: str) -> str:
     return posixpath.join(posixpath.dirname(path.rstrip("/")), f"_{unique_name('draft')}")
 
 
+def without_patterns(path: str) -> str:
+    """A path escaped for Spark's readers, which would take some characters in it as a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = _resolve(spark, path)
     return system.exists(located)
@@ -63,17 +69,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
-def remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder that this run has created, under a name of its own choosing."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder or file that this run has created, under a name of its own choosing."""
     system, located = _resolve(spark, path)
     if not system.delete(located, True) and system.exists(located):
         raise OSError(f"could not remove {path}")
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """A path from the root of its file system, without scheme, host or final slash."""
+def locate(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """A path's scheme, its host, and the rest from the root, without a final slash."""
     system, located = _resolve(spark, path)
-    return system.makeQualified(located).toUri().getPath().rstrip("/")
+    uri = system.makeQualified(located).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -105,6 +112,31 @@ def iterate_files(spark: SparkSession, folder: str) -> Iterator[str]:
             yield f"{folder}/{name}"
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each data file that one write has left in a folder, in the order of names."""
+    system, located = _resolve(spark, folder)
+    sizes = ((status.getPath().getName(), status.getLen()) for status in system.listStatus(located))
+    return {name: size for name, size in sorted(sizes) if name[0] not in "._"}
+
+
+def can_concatenate(spark: SparkSession, path: str) -> bool:
+    """Whether the file system joins files by itself, as HDFS does by relinking their blocks."""
+    system, located = _resolve(spark, path)
+    return system.hasPathCapability(located, "fs.capability.paths.concat")
+
+
+def concatenate(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Have the file system join files that are not empty into a new one in the same folder."""
+    system, located = _resolve(spark, target)
+    system.create(located, False).close()
+    path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    paths = spark.sparkContext._gateway.new_array(path_class, len(sources))
+    for place, source in enumerate(sources):
+        paths[place] = path_class(source)
+    if sources:
+        system.concat(located, paths)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
     system, origin = _resolve(spark, source)
@@ -136,10 +168,15 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing one is never replaced."""
+def write_text(spark: SparkSession, path: str, text: str, editable: bool = False) -> None:
+    """Create a small file that appears whole or not at all. An existing one is never replaced.
+
+    An ``editable`` local file gets no checksum beside it, by which an edit would count as damage.
+    """
     draft = draft_beside(path)
     system, located = _resolve(spark, draft)
+    if editable and system.getScheme() == "file":
+        system = system.getRawFileSystem()
     with closing(system.create(located, False)) as stream:
         stream.write(text.encode())
     move(spark, draft, path)

@@ -3,55 +3,132 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cohortgate import files
+from cohortgate.functions.columns import quoted
 from cohortgate.functions.text import null_if_missing
-from cohortgate.operators.ordering import in_ranges, with_running_total
+from cohortgate.sources.folders import list_files, read_files
+from cohortgate.sources.records import QUOTED_TEXT, scan_records
 from cohortgate.workspace import run_each
 
 # A file is dealt out to the tasks that parse its fields in runs of this many records.
 RUN_RECORDS = 2_000
 
+# The types that can be inferred, narrowest first, and how their values must be spelled. A number
+# with a leading zero is a code, and stays text.
+_SPELLINGS = {
+    "boolean": "TRUE|FALSE|true|false",
+    "bigint": "-?(0|[1-9][0-9]{0,17})",
+    "double": r"-?(0|[1-9][0-9]{0,14})(\.[0-9]+)?([eE][-+]?[0-9]+)?",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": "[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9:.]+)?",
+}
 
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return not spark.read.load(path, "binaryFile").where(f"length > {split_bytes}").isEmpty()
 
+def _column_names(header: Sequence[str]) -> list[str]:
+    """A header's names, with its place added to each that is empty or repeated."""
+    uses = Counter(name.lower() for name in header)
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{place}"
+        for place, name in enumerate(header)
+    ]
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """``(file, number, record)``: a line ends a record if its file's quotes so far are even."""
-    ordered = in_ranges(lines, ["file", "place"])
-    quotes = with_running_total(ordered, ["file"], "place", F.col("quotes"), "so_far")
-    begins = F.expr("1 - (so_far - quotes) % 2")
-    numbered = with_running_total(quotes, ["file"], "place", begins, "number")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
-    record = F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("record")
-    return numbered.groupBy("file", "number").agg(record).where("record <> ''")
 
+class DelimitedText:
+    """A file with a header and double-quote quoting, or a folder of such files with one header.
 
-def _in_splits(whole: DataFrame, path: str, options: dict[str, str]) -> DataFrame:
-    """The rows of ``whole`` and their ``_file``, with every file shared among tasks."""
-    spark = whole.sparkSession
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        """octet_length(value) - octet_length(replace(value, '"')) AS quotes""",
-    )
-    if lines.where("quotes % 2 = 1").isEmpty():
-        rows = spark.read.csv(path, whole.schema, header=True, enforceSchema=False, **options)
-        return rows.selectExpr("*", "_metadata.file_path AS _file")
-    header = F.transform(split_fields(F.col("record"), options["sep"]), F.lower)
-    fitting = header == F.lit([name.lower() for name in whole.columns])
-    misfit = F.raise_error(F.concat(F.lit("unexpected header in "), "file"))
-    rows = _joined_records(lines).where(F.when(F.col("number") > 1, True).when(~fitting, misfit))
-    parsed = F.inline(F.array(F.from_csv("record", whole.schema.toDDL(), options)))
-    return rows.select(parsed, F.col("file").alias("_file"))
+    A quote opens a value only as the first character of a field; elsewhere it is data, as are
+    ``#``, backslashes and outer spaces. Empty fields and ``NA``, quoted or not, are null. The rows
+    are the same for files of any size, wherever they are divided among tasks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, sep: str = "|"):
+        self.path, self.sep = path, sep
+        self.records = scan_records(spark, path, sep)
+        names = split_fields(F.col("record"), sep)
+        headers = (
+            self.records.headers.groupBy(F.transform(names, F.lower))
+            .agg(F.min("file").alias("file"), F.min_by(names, "file").alias("names"))
+            .take(2)
+        )
+        if len(headers) > 1:
+            one, other = sorted(header.file for header in headers)
+            raise ValueError(f"{other}: the header does not conform to that of {one}")
+        self.names = _column_names(headers[0].names if headers else [])
+
+    def schema(self, declared: str | None = None, infer_types: bool = False) -> StructType:
+        """The declared schema, if it names the header's columns in order, or else one of its own.
+
+        Columns are then text, unless their types are inferred from all values in a further pass.
+        """
+        if declared:
+            schema = StructType.fromDDL(declared)
+            if self.names and [*map(str.lower, schema.names)] != [*map(str.lower, self.names)]:
+                raise ValueError(f"{self.path}: the header does not conform to {schema.names}")
+            return schema
+        if not (infer_types and self.names):
+            return StructType([StructField(name, StringType()) for name in self.names])
+        kinds = self._fields().agg(*map(_narrowest_type, range(len(self.names)))).first()
+        return StructType.fromDDL(", ".join(map("{} {}".format, map(quoted, self.names), kinds)))
+
+    def table(
+        self, schema: StructType, origin: str | None = None, strict: bool = True
+    ) -> DataFrame:
+        """The records as typed rows, with their file in a column ``origin`` if one is named.
+
+        A record that does not fit stops the job or, unless ``strict``, is left to :meth:`misfits`.
+        """
+        stop = F.raise_error(F.format_string("%s, line %d: %s", "file", "line_no", "problem"))
+        fits = F.when(F.col("problem").isNull(), True).otherwise(stop if strict else False)
+        columns = [
+            _value(place).try_cast(field.dataType).alias(field.name)
+            for place, field in enumerate(schema)
+        ]
+        tag = [F.col("file").alias(origin)] if origin else []
+        return self._checked(schema).where(fits).select(*columns, *tag)
+
+    def misfits(self, schema: StructType) -> DataFrame:
+        """The ``file``, ``line_no``, ``record`` and ``problem`` of each that does not fit."""
+        return self._checked(schema).where("problem IS NOT NULL").drop("fields")
+
+    def _fields(self) -> DataFrame:
+        # Passing through a generator keeps later filters from parsing each record again.
+        fields = F.explode(F.array(split_fields(F.col("record"), self.sep)))
+        return self.records.data.withColumn("fields", fields)
+
+    def _checked(self, schema: StructType) -> DataFrame:
+        found, due = F.size("fields"), len(schema)
+        misshapen = F.when(found != due, F.format_string(f"%d fields instead of {due}", found))
+        mistyped = (
+            F.when(
+                _value(place).isNotNull() & _value(place).try_cast(field.dataType).isNull(),
+                f"{field.name} is no {field.dataType.simpleString()}",
+            )
+            for place, field in enumerate(schema)
+            if field.dataType != StringType()
+        )
+        return self._fields().withColumn("problem", F.coalesce(misshapen, *mistyped))
+
+
+def _value(place: int) -> Column:
+    return null_if_missing(F.get("fields", place))
+
+
+def _narrowest_type(place: int) -> Column:
+    value = _value(place)
+
+    def fitting(kind: str, spelling: str) -> Column:
+        fits = value.rlike(rf"\A({spelling})\z") & value.try_cast(kind).isNotNull()
+        return F.when(F.every(F.when(value.isNotNull(), fits)), kind)
+
+    return F.coalesce(*(fitting(*entry) for entry in _SPELLINGS.items()), F.lit("string"))
 
 
 def scan_delimited(
@@ -61,44 +138,36 @@ def scan_delimited(
     schema: str | None = None,
     origin: str | None = None,
     infer_types: bool = False,
-    split_files: bool = True,
 ) -> DataFrame:
-    """Read double-quoted text with a header. Empty fields and ``NA`` are null; ``#`` is data.
-
-    Columns are text, which keeps leading zeros, unless a schema is given or types are inferred in
-    an extra pass. A malformed record stops the job. ``origin`` names a column to add, with the
-    file that each row came from.
+    """The rows of a :class:`DelimitedText`. A record that does not fit stops the job.
 
-    Large files are shared among tasks, even if quoted values hold line breaks. That relies on
-    quotes being paired: for files with stray ones in unquoted values, turn ``split_files`` off.
+    Columns are text, which keeps leading zeros, unless a schema is given or types are inferred.
+    ``origin`` names a column to add, with the file that each row came from.
     """
-    options = {"sep": sep, "escape": '"', "nullValue": "NA", "mode": "FAILFAST"}
-    whole = spark.read.csv(
-        path,
-        schema,
-        header=True,
-        inferSchema=infer_types,
-        enforceSchema=False,
-        multiLine=True,
-        **options,
-    )
-    if split_files and _has_large_file(spark, path):
-        df = _in_splits(whole, path, options)
-    else:
-        df = whole.selectExpr("*", "_metadata.file_path AS _file")
-    df = df.withColumnRenamed("_file", origin) if origin else df.drop("_file")
-    return df.withColumns(
-        {name: null_if_missing(name) for name, kind in df.dtypes if kind == "string"}
-    )
+    text = DelimitedText(spark, path, sep)
+    return text.table(text.schema(schema, infer_types), origin)
 
 
 def scan_table_set(
-    spark: SparkSession, folder: str, pattern: str = "*.txt", sep: str = "|"
+    spark: SparkSession,
+    folder: str,
+    pattern: str = "*.txt",
+    sep: str = "|",
+    schemas: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Each matching file in a folder as its own table, named by the file less its extension."""
-    names = [name for name in files.list_names(spark, folder) if fnmatchcase(name, pattern)]
-    tables = run_each(spark, lambda name: scan_delimited(spark, f"{folder}/{name}", sep), names)
-    return {name.rsplit(".", 1)[0]: df for name, df in tables.items()}
+    """Each matching file in a folder as its own table, named by the file less its extension.
+
+    The tables that ``schemas`` does not declare have text columns.
+    """
+    paths = {
+        name.rsplit(".", 1)[0]: files.without_patterns(f"{folder}/{name}")
+        for name in files.list_names(spark, folder)
+        if fnmatchcase(name, pattern)
+    }
+    declared = (schemas or {}).get
+    return run_each(
+        spark, lambda name: scan_delimited(spark, paths[name], sep, declared(name)), paths
+    )
 
 
 def text_content() -> Column:
@@ -109,15 +178,18 @@ def text_content() -> Column:
 def scan_received_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files under a folder, one row each, in the shape that the intake steps take.
 
-    ``body`` is the content as text and ``workbook`` as bytes; ``form_name`` is the file's stem.
+    ``pattern`` matches their names, with ``*`` for any text. ``body`` is the content as text and
+    ``workbook`` as bytes; ``form_name`` is the file's stem. A file that cannot be read stops the
+    job.
     """
-    found = spark.read.load(
-        folder, format="binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True
-    )
-    return found.select(
-        F.col("path").alias("file_path"),
-        F.regexp_extract("path", r"([^/]*?)(\.[^./]*)?\z", 1).alias("form_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+    name = F.substring_index("file_path", "/", -1)
+    matching = rf"(?s)\A{'.*'.join(map(re.escape, pattern.split('*')))}\z"
+    found = read_files(list_files(spark, folder).where(name.rlike(matching)), folder)
+    unread = F.raise_error(F.concat_ws(" ", "file_path", "problem"))
+    return found.where(F.when(F.col("problem").isNull(), True).otherwise(unread)).select(
+        "file_path",
+        F.regexp_replace(name, r"\.[^.]*\z", "").alias("form_name"),
+        F.col("modified").cast("timestamp_ntz").alias("received_at"),
         text_content().alias("body"),
         F.col("content").alias("workbook"),
     )
@@ -128,19 +200,22 @@ def _field_pattern(sep: str) -> str:
 
     The quantifiers are possessive, so matching needs no stack and takes linear time.
     """
-    return rf'(?:"(?:[^"]++|"")*+")?+(?:[^{re.escape(sep)}\r\n]++|\r(?!\n))*+'
+    return rf'(?:"{QUOTED_TEXT}")?+(?:[^{re.escape(sep)}\r\n]++|\r(?!\n))*+'
 
 
 def split_fields(record: Column, sep: str) -> Column:
-    """The fields of one record, with their quoting removed."""
+    """The fields of one record, with their quoting removed. Text after a closing quote stays."""
+    in_quotes = rf'\A"({QUOTED_TEXT})"?'
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inner = F.replace(F.regexp_extract(field, in_quotes, 1), F.lit('""'), F.lit('"'))
+        rest = F.regexp_replace(field, in_quotes, "")
+        return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
     pattern = F.lit(rf"({_field_pattern(sep)}){re.escape(sep)}")
-    quoted = F.transform(F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern), unquote)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, re.escape(sep)))
+    parsed = F.transform(F.regexp_extract_all(F.concat(record, F.lit(sep)), pattern), unquote)
+    opens_a_field = record.startswith('"') | record.contains(f'{sep}"')
+    return F.when(opens_a_field, parsed).otherwise(F.split(record, re.escape(sep)))
 
 
 def _split_records(sep: str, skip: int | Column | None) -> Column:

@@ -65,7 +65,7 @@ def discard(*tables: DataFrame) -> None:
     """Delete results of :func:`materialize` that nothing will read again. Others are ignored."""
     for table in tables:
         if path := _intermediate_tables.pop(table, None):
-            files.remove_folder(table.sparkSession, path)
+            files.remove_own(table.sparkSession, path)
 
 
 def materialize_counted(df: DataFrame, per_row: str = "1") -> tuple[DataFrame, int]:
