@@ -1,31 +1,43 @@
 """Parquet tables that change in named batches, each applied exactly once.
 
 A batch writes only new folders and then one small version file, which lists the folders that make
-up each table. Readers follow the newest version file, so a run that stops leaves the last complete
-version readable. A store has one writer at a time, which never deletes what an earlier run wrote.
+up each table and the files in them that have been retired. Readers follow the newest version file,
+so a run that stops leaves the last complete version readable. A store has one writer at a time,
+which never deletes what an earlier run wrote.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import posixpath
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortgate import files
 from cohortgate.functions.columns import quoted
+from cohortgate.operators.joins import drop_members, keep_members
 from cohortgate.operators.tablesets import literal_rows
 
 # How many folders of a table, all of about the same size, are folded into one.
 FOLD_PARTS = 16
 
+# The column that names a row's data file, as ``<folder>/<file>`` within its table.
+FILE = "_file"
+
 _PART = "stored_part"
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def in_files(names: Collection[str]) -> Column:
+    """A filter on ``FILE``. Spark applies it to the listing, so other files are not opened."""
+    return F.expr(f"{FILE} IN ({', '.join(map(repr, names))})" if names else "false")
+
+
 class TableStore:
     """The tables under one folder, as of their newest complete version."""
 
@@ -51,8 +63,7 @@ class TableStore:
         """A stored table. With a ``schema``, a table that was never written reads as empty."""
         if name not in self._state["tables"] and schema:
             return literal_rows(self.spark, [], schema).limit(0)
-        table = self._state["tables"][name]
-        return self.read_parts(name, table["parts"], StructType.fromJson(table["schema"]))
+        return self.read_described(name, self._state["tables"][name]).drop(FILE)
 
     def read_merged(self, name: str, combine: Combine, schema: str | None = None) -> DataFrame:
         """A table written by :meth:`Change.merge`. A compacted one costs no shuffle."""
@@ -60,29 +71,34 @@ class TableStore:
         parts = self._state["tables"].get(name, {}).get("parts", ())
         return rows if len(parts) == 1 else combine(rows)
 
-    def read_parts(self, name: str, parts: Sequence[str], schema: StructType) -> DataFrame:
-        folder = self.table_folder(name)
+    def read_described(self, name: str, table: dict) -> DataFrame:
+        """The rows and their ``FILE``, for a table's entry in a version file."""
+        folder, schema = self.table_folder(name), StructType.fromJson(table["schema"])
         reader = self.spark.read.schema(schema).option("basePath", folder)
-        rows = reader.parquet(*(f"{folder}/{part}" for part in parts))
-        return rows.selectExpr(*map(quoted, schema.names))
+        rows = reader.parquet(*(f"{folder}/{part}" for part in table["parts"])).selectExpr(
+            *map(quoted, schema.names), f"substring_index(_metadata.file_path, '/', -2) AS {FILE}"
+        )
+        return rows.where(~in_files(table["retired"])) if table.get("retired") else rows
 
     def table_folder(self, name: str) -> str:
         return f"{self.path}/tables/{files.folder_name(name)}"
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that the newest version no longer uses, for a retention job to destroy."""
-        return [
-            f"{self.table_folder(name)}/{part}"
-            for name, table in self._state["tables"].items()
-            for part in files.list_names(self.spark, self.table_folder(name))
-            if part not in table["parts"]
-        ]
+    def superseded(self) -> list[str]:
+        """The folders and files that the newest version no longer uses, and that still exist."""
+        found = []
+        for name, table in self._state["tables"].items():
+            folder = self.table_folder(name)
+            unused = set(files.list_names(self.spark, folder)) - set(table["parts"])
+            paths = (f"{folder}/{each}" for each in (*unused, *table.get("retired", ())))
+            found += [path for path in paths if files.exists(self.spark, path)]
+        return sorted(found)
 
     def remove_own_superseded(self) -> list[str]:
-        """Delete the superseded folders that this writer made, and list those that remain."""
-        for folder in self.own_folders.intersection(self.superseded_folders()):
-            files.remove_folder(self.spark, folder)
-        return self.superseded_folders()
+        """Delete what is superseded and was made by this writer, and list what remains."""
+        for path in self.superseded():
+            if self.own_folders & {path, posixpath.dirname(path)}:
+                files.remove_own(self.spark, path)
+        return self.superseded()
 
     @contextmanager
     def change(self, batch: str, forget: str | None = None) -> Iterator[Change]:
@@ -119,7 +135,34 @@ class Change:
             field.jsonValue() for field in rows.schema if field.name.lower() not in known
         ]
         table["parts"].append(part)
-        return self.store.read_parts(name, [part], rows.schema)
+        written = {"parts": [part], "schema": rows.schema.jsonValue()}
+        return self.store.read_described(name, written).drop(FILE)
+
+    def read(self, name: str, parts: Sequence[str] | None = None) -> DataFrame:
+        """A table as this batch has left it so far, or some of its folders, with each ``FILE``."""
+        table = self.tables[name]
+        return self.store.read_described(name, {**table, "parts": parts or table["parts"]})
+
+    def rewrite(self, name: str, data_files: Collection[str], amend: Combine) -> DataFrame:
+        """Retire some files of an unpartitioned table, and store their rows anew as amended.
+
+        No other file is opened. Retired files that have since been destroyed are forgotten.
+        """
+        table, folder = self.tables[name], self.store.table_folder(name)
+        written = self.append(name, amend(self.read(name).where(in_files(data_files)).drop(FILE)))
+        earlier = table.get("retired", ())
+        remaining = (old for old in earlier if files.exists(self.store.spark, f"{folder}/{old}"))
+        table["retired"] = [*remaining, *data_files]
+        return written
+
+    def remove(self, name: str, keys: DataFrame) -> None:
+        """Take out the rows that match a row of ``keys``, rewriting only the files that hold any.
+
+        Those are found by a scan of the key columns.
+        """
+        matches = keep_members(self.read(name), keys, keys.columns).select(FILE).distinct()
+        if data_files := [row[FILE] for row in matches.collect()]:
+            self.rewrite(name, data_files, lambda rows: drop_members(rows, keys, keys.columns))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
@@ -154,8 +197,7 @@ class Change:
         n_older = (FOLD_PARTS - 1) * _carries(table["appends"])
         if n_older:
             recent = [table["parts"].pop() for _ in range(n_older + 1)]
-            rows = self.store.read_parts(name, recent, StructType.fromJson(table["schema"]))
-            self.append(name, combine(rows), partition_by)
+            self.append(name, combine(self.read(name, recent).drop(FILE)), partition_by)
 
 
 def _carries(count: int) -> int:

@@ -133,7 +133,7 @@ def test_a_stopped_batch_leaves_the_last_version_readable(spark, tmp_path):
         raise KeyboardInterrupt
     reopened = TableStore(spark, str(tmp_path))
     assert reopened.batches == ["first"] and reopened.read("t").count() == 2
-    assert [Path(folder).exists() for folder in reopened.superseded_folders()] == [True]
+    assert [Path(folder).exists() for folder in reopened.superseded()] == [True]
     with pytest.raises(ValueError, match="already applied"), reopened.change("first"):
         pass
 
