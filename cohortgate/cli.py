@@ -23,6 +23,12 @@ Jobs = dict[str, Callable[..., DataFrame]]
 REFUSED, UNFINISHED = 3, 4
 _STATUSES = {ReleaseRefusedWarning: REFUSED, PurgeUnfinishedWarning: UNFINISHED}
 
+# What a job reads, by the name of its first parameter after the session.
+_SOURCES = {
+    "data_dir": "the folder that holds the Parquet tables",
+    "folder": "the folder of received files",
+    "path": "the received file",
+}
 # How the optional parameters of jobs are read, by their type. All others are text.
 _OPTION_TYPES = {
     "bool": {"action": argparse.BooleanOptionalAction},
@@ -54,9 +60,10 @@ def _parser(offered: Jobs) -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the Parquet tables")
+        _, source, *options = inspect.signature(job).parameters.values()
+        command.add_argument(source.name, help=_SOURCES[source.name])
         command.add_argument("--result", help="store the job's result here instead of showing it")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
+        for option in options:
             reading = _OPTION_TYPES.get(option.annotation.removesuffix(" | None"), {})
             flag = "--" + option.name.replace("_", "-")
             command.add_argument(flag, default=option.default, **reading)

@@ -5,19 +5,22 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortgate.operators import shapes
 from cohortgate.operators.genomes import join_deliveries
 from cohortgate.operators.profiling import value_profile
-from cohortgate.plans.intake import take_in
+from cohortgate.plans.intake import load_delimited, load_plates, take_in
 from cohortgate.plans.programme import BIOBANK_ANNOTATION, POLICY_FOLDER
 from cohortgate.plans.upserts import load_form_files
 from cohortgate.sinks.snapshots import snapshot_set
 from cohortgate.sinks.store import TableStore
 from cohortgate.sinks.text import write_audit_tsv, write_sheets
 from cohortgate.sources import forms, workbooks
+from cohortgate.sources.delimited import scan_received_files
 from cohortgate.sources.extracts import run_extracts
-from cohortgate.sources.plates import plate_samples
+from cohortgate.sources.inbox import list_inbox
+from cohortgate.sources.plates import PREAMBLE_LINES, plate_samples
 from cohortgate.sources.tables import TrialTables, inbox
 from cohortgate.workspace import materialize, output_folder, run_together
 
@@ -28,18 +31,69 @@ def _stored(loaded: workbooks.Loaded, output: str | None, name: str) -> DataFram
     return snapshot_set(spark, tables, f"{output_folder(spark, output, name)}/snapshot")[name]
 
 
-def intake_inbox_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load the new files of an inbox folder, named in place of the tables; give the register."""
+def intake_inbox_folder(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    any_preamble: bool = False,
+    max_columns: int = forms.MAX_COLUMNS,
+) -> DataFrame:
+    """Load the new and changed files of an inbox folder, and give the register."""
     store = TableStore(spark, output_folder(spark, output, "intake"))
-    return take_in(store, data_dir, BIOBANK_ANNOTATION).drop("problem")
+    register = take_in(store, folder, BIOBANK_ANNOTATION, any_preamble, max_columns)
+    return register.drop("modified", "problem")
+
+
+def measure_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the files and bytes of each kind in each directory of an inbox, opening none."""
+    directory = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("directory")
+    return (
+        list_inbox(spark, folder)
+        .groupBy(directory, "kind")
+        .agg(
+            F.count("*").alias("n_files"),
+            F.expr("count_if(n_bytes = 0) AS n_empty"),
+            F.sum("n_bytes").alias("total_bytes"),
+            F.max("n_bytes").alias("largest_bytes"),
+        )
+    )
+
+
+def load_large_form_file(
+    spark: SparkSession,
+    path: str,
+    output: str | None = None,
+    schema: str | None = None,
+    sep: str = forms.FORM_SEPARATOR,
+    set_aside: bool = False,
+) -> DataFrame:
+    """Store a delimited export of any size as a table of the declared schema, and give its rows.
+
+    Without a schema, types are inferred. A record that does not fit stops the job, unless it may be
+    set aside.
+    """
+    target = f"{output_folder(spark, output, 'form_export')}/snapshot"
+    return load_delimited(spark, path, target, schema, sep, set_aside)["records"]
+
+
+def load_plates_any_preamble(
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Store the received plates, or a folder's, finding each one's header; list the odd ones."""
+    if folder:
+        received = scan_received_files(spark, folder, "*.csv")
+    else:
+        received = inbox(TrialTables(spark, data_dir), "plate")
+    return load_plates(received, f"{output_folder(spark, output, 'plates')}/snapshot")["plate_rows"]
 
 
 def build_sequencing_manifest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, any_preamble: bool = False
 ) -> DataFrame:
     """Store the samples of the received plates, with repaired wells and their deliveries."""
     data, name = TrialTables(spark, data_dir), "sequencing_manifest"
-    samples = materialize(plate_samples(inbox(data, "plate")))
+    skip = None if any_preamble else PREAMBLE_LINES
+    samples = materialize(plate_samples(inbox(data, "plate"), skip=skip))
     tables = {name: join_deliveries(samples, data["delivery_report"])}
     return snapshot_set(spark, tables, f"{output_folder(spark, output, name)}/snapshot")[name]
 
@@ -75,10 +129,16 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str, output: str | None =
     return workbooks.sheet_cells(sheets)
 
 
-def load_received_forms(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def load_received_forms(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_columns: int = forms.MAX_COLUMNS,
+) -> DataFrame:
     """Load new form files into one stored table per form, and give every loaded field."""
     store = TableStore(spark, output_folder(spark, output, "forms"))
-    return forms.form_cells(load_form_files(store, inbox(TrialTables(spark, data_dir), "form")))
+    received = inbox(TrialTables(spark, data_dir), "form")
+    return forms.form_cells(load_form_files(store, received, max_columns))
 
 
 def infer_form_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,42 @@
 
 from cohortgate.jobs.shared_sql import BUILD, FORM_RECORDS, PLATE_ROWS, mid_month
 
+_PATIENTID = "regexp_replace(sample_id, '_(GL|T1|T2|CLL|T1_REPEAT1)$', '') AS patientid"
+
+
+def plates_by_found_header(plates: str) -> str:
+    """The filled wells of a relation of ``file_path`` and ``body``, below each file's best line."""
+    return rf"""
+    WITH plate_lines AS (
+        SELECT file_path, line_no,
+               list_transform(
+                   regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+                   lambda f: IF(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)) AS fields,
+               list_has_all(fields, ['Sample ID', 'Sample Well']) AS named
+        FROM (SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1)::INT AS line_no
+              FROM (SELECT file_path, regexp_split_to_array(body, '\r?\n') AS lines FROM {plates}))
+    ),
+    headers AS (
+        SELECT DISTINCT ON (file_path) file_path, line_no AS header_line,
+               IF(named, list_position(fields, 'Sample ID'), 1) AS sample_at,
+               IF(named, list_position(fields, 'Sample Well'), 2) AS well_at
+        FROM plate_lines
+        ORDER BY named DESC, IF(named, 0, len(list_filter(fields, lambda f: f <> ''))) DESC, line_no
+    )
+    SELECT file_path, line_no, header_line, fields[sample_at] AS sample_id,
+           regexp_replace(replace(fields[well_at], '_DNA', '-DNA'), '_([A-H])([0-9])$', '_\10\2')
+               AS sample_well, {_PATIENTID}
+    FROM plate_lines JOIN headers USING (file_path)
+    WHERE line_no > header_line AND sample_id <> '' AND sample_well <> ''
+    """
+
+
+LOAD_PLATES_ANY_PREAMBLE = plates_by_found_header("inbox_files WHERE kind = 'plate'")
+
 BUILD_SEQUENCING_MANIFEST = f"""
 WITH {PLATE_ROWS}
-SELECT regexp_replace(sample_id, '_(GL|T1|T2|CLL|T1_REPEAT1)$', '') AS patientid, sample_well,
-       sample_id, deliveryid, delivery_date, path, bam_date, bam_size, status, delivery_version,
-       {BUILD} AS build
+SELECT {_PATIENTID}, sample_well, sample_id, deliveryid, delivery_date, path, bam_date, bam_size,
+       status, delivery_version, {BUILD} AS build
 FROM plate_rows LEFT JOIN delivery_report ON platekey = sample_well
 """
 

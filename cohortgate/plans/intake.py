@@ -1,79 +1,154 @@
-"""Loading an inbox folder into stored tables, each file exactly once."""
+"""Loading received files into stored tables: an inbox folder, plate files, or one large export."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgate.operators.joins import drop_members
-from cohortgate.operators.tablesets import stack
+from cohortgate.functions.identifiers import patient_from_sample
+from cohortgate.operators.tablesets import TableSet, stack
 from cohortgate.plans.upserts import store_forms
+from cohortgate.sinks.snapshots import snapshot_set
 from cohortgate.sinks.store import Change, TableStore
-from cohortgate.sources import workbooks
-from cohortgate.sources.forms import accepted_records
-from cohortgate.sources.inbox import LAYOUT, UNKNOWN, Inbox
-from cohortgate.sources.plates import plate_samples
-from cohortgate.workspace import materialize_counted, run_each
+from cohortgate.sources import inbox, plates, workbooks
+from cohortgate.sources.delimited import DelimitedText
+from cohortgate.sources.folder_tasks import STILL_CHANGING, UNOPENED
+from cohortgate.sources.forms import MAX_COLUMNS, accepted_records
+from cohortgate.workspace import discard, materialize, materialize_counted, run_each
 
-REGISTER = "register"
+REGISTER, BIOBANK_PAIRS = "register", "biobank_pairs"
 
-_PROBLEM = f"""CASE WHEN kind = '{UNKNOWN}' THEN 'of no known kind' WHEN n_bytes = 0 THEN 'empty'
+_PROBLEM = f"""CASE WHEN kind = '{inbox.UNKNOWN}' THEN 'of no known kind'
+    WHEN n_bytes = 0 THEN 'empty'
     WHEN coalesce(n_records, 0) = 0 THEN coalesce(problem, 'no usable records') END AS problem"""
 
 
-def _load(change: Change, kind: str, received: DataFrame, annotation: str) -> DataFrame:
-    """Store one kind's rows. Gives a ``file_path`` for each, and one with each ``problem``."""
-    if kind == "plate":
-        return (
-            change.append("plate_rows", plate_samples(received, ["file_path"])).select("file_path")
-        )
-    if kind == "form":
-        return accepted_records(store_forms(change, received)).select("file_path")
-    sheets = workbooks.scan_workbooks(received)
-    if kind == "biobank":
-        rows, unusable = workbooks.biobank_pairings(sheets, annotation)
-        stored = change.append("biobank_pairs", rows).selectExpr("origin AS file_path")
-    else:
-        rows, unusable = workbooks.checked_consent_forms(sheets)
-        stored = change.append("consent_rows", rows).select("file_path")
-    return stack([stored, unusable])
+def _new_or_changed(listing: DataFrame, store: TableStore) -> DataFrame:
+    """The listed files that the register lacks, or has ``seen`` in another state."""
+    if not store.version:
+        return listing.withColumn("seen", F.lit(False))
+    entries = store.read(REGISTER).select("file_path", F.struct("*").alias("entry"))
+    due = f"""entry IS NULL OR entry.n_bytes <> n_bytes OR entry.modified <> modified
+        OR entry.problem IN ('{UNOPENED}', '{STILL_CHANGING}')"""
+    compared = listing.join(entries, "file_path", "left").where(due)
+    return compared.selectExpr("* EXCEPT (entry)", "entry IS NOT NULL AS seen")
 
 
-def take_in(store: TableStore, folder: str, biobank_annotation: str) -> DataFrame:
-    """Load the files that the store has not seen, all in one change, and return its register.
+def _forget(change: Change, changed: DataFrame) -> None:
+    """Take all that some files gave out of every table, the register included."""
+
+    def remove(name: str) -> None:
+        change.remove(name, changed.toDF("origin" if name == BIOBANK_PAIRS else "file_path"))
+
+    run_each(change.store.spark, remove, change.store.table_names)
+
+
+def _register(change: Change, listed: DataFrame, outcomes: DataFrame) -> None:
+    """Enter files, given a row with the ``file_path`` of each record and of each ``problem``."""
+    counted = outcomes.groupBy("file_path").agg(
+        F.expr("count_if(problem IS NULL) AS n_records"), F.max("problem").alias("problem")
+    )
+    entries = listed.join(counted, "file_path", "left").selectExpr(
+        "file_path",
+        "kind",
+        "form_name",
+        "n_bytes",
+        "coalesce(n_records, 0) AS n_records",
+        "modified",
+        _PROBLEM,
+    )
+    entries = change.append(REGISTER, entries)
+    change.append("unusable_files", entries.select("file_path", "problem").dropna())
+
+
+def take_in(
+    store: TableStore,
+    folder: str,
+    biobank_annotation: str,
+    any_preamble: bool = False,
+    max_columns: int = MAX_COLUMNS,
+) -> DataFrame:
+    """Load the files that are new or have changed, all in one change, and return the register.
 
     The store gets ``plate_rows``, ``biobank_pairs``, ``consent_rows`` and one table per form, whose
     rows name their file. A file that gives no rows stops nothing: it is registered like any other,
-    and listed in ``unusable_files`` with its problem. To send such a file again, use a new name.
+    and listed in ``unusable_files`` with its problem. A file whose size or time has changed, such
+    as one first seen during a copy, replaces what it gave before, so none counts twice. No other
+    file is opened, and one that has left the inbox stays loaded.
     """
-    inbox = Inbox(store.spark, folder)
-    new = inbox.listing()
-    if store.version:
-        new = drop_members(new, store.read(REGISTER), "file_path", unique=True)
-    new, n_new = materialize_counted(new)
-    if store.version and not n_new:
+    listing = inbox.list_inbox(store.spark, folder)
+    due, n_due = materialize_counted(_new_or_changed(listing, store))
+    if store.version and not n_due:
         return store.read(REGISTER)
+    opened = materialize(inbox.open_received(due, folder))
+
+    def load(kind: str) -> DataFrame:
+        received = inbox.of_kind(opened, kind)
+        if kind == "form":
+            return accepted_records(store_forms(change, received, max_columns)).select("file_path")
+        if kind == "plate":
+            skip = None if any_preamble else plates.PREAMBLE_LINES
+            rows = plates.plate_samples(received, ["file_path"], skip)
+            return change.append("plate_rows", rows).select("file_path")
+        sheets = workbooks.scan_workbooks(received)
+        if kind == "biobank":
+            rows, unusable = workbooks.biobank_pairings(sheets, biobank_annotation)
+            stored = change.append(BIOBANK_PAIRS, rows).selectExpr("origin AS file_path")
+        else:
+            rows, unusable = workbooks.checked_consent_forms(sheets)
+            stored = change.append("consent_rows", rows).select("file_path")
+        return stack([stored, unusable])
+
     with store.change(f"intake-{store.version + 1}") as change:
-        loaded = run_each(
-            store.spark,
-            lambda kind: _load(change, kind, inbox.read(new, kind), biobank_annotation),
-            LAYOUT,
-        )
-        outcomes = (
-            stack(loaded.values())
-            .groupBy("file_path")
-            .agg(
-                F.expr("count_if(problem IS NULL) AS n_records"), F.max("problem").alias("problem")
-            )
-        )
-        entries = new.join(outcomes, "file_path", "left").selectExpr(
-            "file_path",
-            "kind",
-            "form_name",
-            "n_bytes",
-            "coalesce(n_records, 0) n_records",
-            _PROBLEM,
-        )
-        entries = change.append(REGISTER, entries)
-        change.append("unusable_files", entries.select("file_path", "problem").dropna())
+        changed = due.where("seen").select("file_path")
+        if store.version and not changed.isEmpty():
+            _forget(change, changed)
+        loaded = run_each(store.spark, load, inbox.LAYOUT).values()
+        _register(change, due, stack([*loaded, opened.select("file_path", "problem").dropna()]))
+    discard(opened, due)
     return store.read(REGISTER)
+
+
+def load_plates(received: DataFrame, path: str) -> TableSet:
+    """Store plate files, given as ``file_path`` and ``body``, whatever precedes their headers.
+
+    ``plate_rows`` has what :func:`cohortgate.operators.genomes.join_deliveries` needs, with the
+    lines of each row and of its header. ``odd_plates`` lists the files that somebody should look
+    at.
+    """
+    sheets = materialize(plates.read_plates(received, ["file_path"]))
+    rows = plates.filled_wells(sheets).select(
+        "file_path",
+        "line_no",
+        "header_line",
+        "sample_id",
+        "sample_well",
+        patient_from_sample("sample_id").alias("patientid"),
+    )
+    tables = {"plate_rows": rows, "odd_plates": plates.odd_plates(sheets)}
+    stored = snapshot_set(received.sparkSession, tables, path)
+    discard(sheets)
+    return stored
+
+
+def load_delimited(
+    spark: SparkSession,
+    source: str,
+    path: str,
+    schema: str | None = None,
+    sep: str = "|",
+    set_aside: bool = False,
+) -> TableSet:
+    """Store a delimited file of any size as the typed table ``records``, whole or not at all.
+
+    Without a declared schema, types are inferred. A record that does not fit stops the load or,
+    with ``set_aside``, goes to the table ``misfits`` with its line and problem.
+    """
+    text = DelimitedText(spark, source, sep)
+    columns = text.schema(schema, infer_types=True)
+    tables = {"records": text.table(columns, strict=not set_aside)}
+    if set_aside:
+        tables["misfits"] = text.misfits(columns)
+    stored = snapshot_set(spark, tables, path)
+    text.records.discard()
+    return stored

@@ -15,7 +15,7 @@ from cohortgate.functions.columns import quoted
 from cohortgate.operators import consent, genomes
 from cohortgate.operators.joins import drop_members, latest_per_key
 from cohortgate.sinks.store import Change, TableStore
-from cohortgate.sources.forms import form_tables, records_to_store, rejected_records
+from cohortgate.sources.forms import MAX_COLUMNS, form_tables, records_to_store, rejected_records
 from cohortgate.workspace import run_each, run_together
 
 FORM_TABLE_PREFIX = "form-"
@@ -124,16 +124,19 @@ def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
     return store.read_merged("visits", _current_visits, schema)
 
 
-def store_forms(change: Change, received: DataFrame) -> DataFrame:
+def store_forms(change: Change, received: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
     """Append form files to ``records``, ``quarantine`` and their forms; return the records."""
     records = change.append("records", records_to_store(received))
-    tables = {FORM_TABLE_PREFIX + name: df for name, df in form_tables(records).items()}
+    forms = form_tables(records, max_columns=max_columns)
+    tables = {FORM_TABLE_PREFIX + name: df for name, df in forms.items()}
     tables["quarantine"] = rejected_records(records)
     run_each(change.store.spark, lambda name: change.append(name, tables[name]), tables)
     return records
 
 
-def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:
+def load_form_files(
+    store: TableStore, received: DataFrame, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Load the form files that the store has not seen, and return all its records.
 
     Besides ``records``, the store gets one table per form, whose rows name their file and record,
@@ -146,7 +149,7 @@ def load_form_files(store: TableStore, received: DataFrame) -> DataFrame:
     with store.change(f"load-{store.version + 1}") as change:
         run_together(
             store.spark,
-            lambda: store_forms(change, received),
+            lambda: store_forms(change, received, max_columns),
             lambda: change.append("loaded_files", received.select("file_path")),
         )
     return store.read("records")

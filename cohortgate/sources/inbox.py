@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgate import files
 from cohortgate.sources.delimited import text_content
+from cohortgate.sources.folders import list_files, read_files
 
 # Where each kind of file belongs.
 LAYOUT = {
@@ -28,43 +27,18 @@ def _classified(found: DataFrame) -> DataFrame:
     )
 
 
-class Inbox:
-    """The files at any depth that the folder holds now, except hidden ones, by relative path."""
+def list_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file's ``file_path``, ``n_bytes``, ``modified``, ``kind`` and ``form_name``."""
+    return _classified(list_files(spark, folder))
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        self._root = files.absolute_path(spark, folder)
 
-    def _relative(self, uri: str) -> Column:
-        path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self._root) + 2)).alias("file_path")
+def open_received(listed: DataFrame, folder: str) -> DataFrame:
+    """The ``content`` or ``problem`` of the listed files, except the empty and the unknown."""
+    return _classified(read_files(listed.where(f"n_bytes > 0 AND kind <> '{UNKNOWN}'"), folder))
 
-    def listing(self) -> DataFrame:
-        """``file_path``, ``n_bytes``, ``modified``, ``kind`` and ``form_name``. Opens no file."""
-        # A scan skips empty files, so they are taken from the listing that Spark made for it.
-        names = pa.table({"uri": pa.array(self._scan.inputFiles(), pa.string())})
-        listed = self._scan.sparkSession.createDataFrame(names).select(self._relative("uri"))
-        sized = self._scan.select(
-            self._relative("_metadata.file_path"), "length", "modificationTime"
-        )
-        return _classified(
-            listed.join(sized, "file_path", "left").selectExpr(
-                "file_path", "coalesce(length, 0) AS n_bytes", "modificationTime AS modified"
-            )
-        )
 
-    def read(self, wanted: DataFrame, kind: str) -> DataFrame:
-        """The files of one kind in a part of the listing, with their ``body`` and ``workbook``."""
-        wanted = wanted.where(F.col("kind") == kind)
-        oldest = wanted.agg(F.min(F.unix_micros("modified"))).first()[0]
-        path = self._relative("_metadata.file_path")
-        # Both conditions are applied to the listing, so other files are not opened.
-        candidates = self._scan.where(
-            (F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
-            & path.rlike(rf"\A{LAYOUT[kind]}\z")
-        )
-        content = candidates.select(
-            path, text_content().alias("body"), F.col("content").alias("workbook")
-        )
-        return content.join(wanted.select("file_path", "form_name"), "file_path")
+def of_kind(opened: DataFrame, kind: str) -> DataFrame:
+    """The opened files of one kind, as text in ``body`` and as bytes in ``workbook``."""
+    return opened.where((F.col("kind") == kind) & F.col("problem").isNull()).select(
+        "file_path", "form_name", text_content().alias("body"), F.col("content").alias("workbook")
+    )

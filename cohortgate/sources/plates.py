@@ -7,25 +7,87 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.columns import ColumnOrName
 from cohortgate.functions.identifiers import repair_platekey
-from cohortgate.sources.delimited import field_named, parse_records
+from cohortgate.sources.delimited import field_named, parse_records, split_fields
 
 PREAMBLE_LINES = 6
-SAMPLE_HEADER, WELL_HEADER = "Sample ID", "Sample Well"
+SAMPLE_HEADER, WELL_HEADER = HEADERS = "Sample ID", "Sample Well"
+
+# A line with both names beats any number of filled fields.
+_NAMED_SCORE = 2**31 - 1
+
+
+def _has_both_names(fields: ColumnOrName) -> Column:
+    return F.array_contains(fields, SAMPLE_HEADER) & F.array_contains(fields, WELL_HEADER)
+
+
+def header_score(fields: Column) -> Column:
+    """How much a line looks like a header: by the two names, or else by its filled fields."""
+    n_filled = F.size(F.array_remove(fields, ""))
+    return F.when(_has_both_names(fields), _NAMED_SCORE).otherwise(n_filled)
+
+
+def read_plates(received: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per file its ``header_line`` from 1, whether that is ``named``, and its filled ``wells``.
+
+    The header is the first line with the best :func:`header_score`; an empty file has none. If it
+    lacks the two names, its first two columns stand for them. Each line is split on its own, so a
+    stray quote in the preamble swallows nothing. No row is shuffled.
+    """
+    lines = F.transform(F.split("body", r"\r?\n"), lambda line: split_fields(line, ","))
+    scored = received.select(*keep, F.when(F.col("body") != "", lines).alias("lines")).withColumn(
+        "scores", F.transform("lines", header_score)
+    )
+    located = scored.selectExpr(
+        "*",
+        "int(array_position(scores, array_max(scores))) AS header_line",
+        f"array_max(scores) <=> {_NAMED_SCORE} AS named",
+    )
+    header = F.expr("get(lines, header_line - 1)")
+    by_name = (F.array_position(header, name) - 1 for name in HEADERS)
+    places = F.when(F.col("named"), F.array(*by_name)).otherwise(F.lit([0, 1])).cast("array<int>")
+    wells = """filter(
+        transform(lines, (fields, n) -> struct(
+            n + 1 AS line_no,
+            get(fields, places[0]) AS sample_id,
+            get(fields, places[1]) AS sample_well)),
+        well -> well.line_no > header_line AND well.sample_id <> '' AND well.sample_well <> '')"""
+    return located.withColumn("places", places).select(
+        *keep, "header_line", "named", F.expr(wells).alias("wells")
+    )
+
+
+def filled_wells(plates: DataFrame) -> DataFrame:
+    """From :func:`read_plates`, each ``line_no``, ``sample_id`` and repaired ``sample_well``."""
+    rows = plates.selectExpr("* EXCEPT (named, wells)", "inline_outer(wells)")
+    return rows.where("line_no > 0").withColumn("sample_well", repair_platekey("sample_well"))
+
+
+def odd_plates(plates: DataFrame) -> DataFrame:
+    """From :func:`read_plates`, one row for each ``finding`` about a file."""
+    findings = f"""explode(array_compact(array(
+        IF(header_line <> {PREAMBLE_LINES + 1}, 'unusual_preamble', NULL),
+        IF(header_line IS NOT NULL AND NOT named, 'unnamed_columns', NULL),
+        IF(n_rows = 0, 'no_rows', NULL)))) AS finding"""
+    counted = plates.selectExpr("* EXCEPT (wells)", "coalesce(array_size(wells), 0) AS n_rows")
+    return counted.selectExpr("* EXCEPT (named)", findings)
 
 
 def plate_samples(
-    received: DataFrame, keep: Sequence[str] = (), skip: int | Column = PREAMBLE_LINES
+    received: DataFrame, keep: Sequence[str] = (), skip: int | Column | None = PREAMBLE_LINES
 ) -> DataFrame:
     """The ``sample_id`` and repaired ``sample_well`` of each filled well in CSV plate files.
 
     Each file is read by its own header, which follows ``skip`` lines; a column lets that differ
-    by file. A file with other column names has the two first. This also works on a stream.
+    by file, and ``None`` has :func:`read_plates` find it. A file with other column names has the
+    two first. This also works on a stream.
     """
-    named = F.array_contains("header", SAMPLE_HEADER) & F.array_contains("header", WELL_HEADER)
+    if skip is None:
+        return filled_wells(read_plates(received, keep)).select(*keep, "sample_id", "sample_well")
     sample, well = (
-        F.when(named, field_named(name)).otherwise(F.get("fields", place))
-        for place, name in enumerate((SAMPLE_HEADER, WELL_HEADER))
+        F.when(_has_both_names("header"), field_named(name)).otherwise(F.get("fields", place))
+        for place, name in enumerate(HEADERS)
     )
     # Unpacking through a generator keeps the filter from parsing each record a second time.
     booking = F.inline(F.array(F.struct(sample.alias("sample_id"), well.alias("sample_well"))))

@@ -3,14 +3,15 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
 from cohortgate.cli import find_jobs
 from tests.support import assert_matches_sql
 
-# The one job left out reads an inbox folder instead of the tables.
-JOBS = {name: job for name, job in find_jobs().items() if name != "intake_inbox_folder"}
+# The jobs left out read received files instead of the tables.
+JOBS = {name: job for name, job in find_jobs().items() if "data_dir" in signature(job).parameters}
 
 
 def _statement(job):
