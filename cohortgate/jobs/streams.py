@@ -8,6 +8,8 @@ live arrivals instead, start the function from :mod:`cohortgate.streaming` on
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.operators.cohort import PARTICIPANT
@@ -88,7 +90,12 @@ def stream_delivery_totals(
 ) -> DataFrame:
     """Keep weekly delivery totals right while the sequencing centre corrects earlier lines."""
     data, path = TrialTables(spark, data_dir), output_folder(spark, output, "delivery_totals")
-    backfill([data["delivery_report"]], path, lambda report: samples.total_deliveries(report, path))
+    backfill(
+        [data["delivery_report"]],
+        path,
+        lambda report: samples.total_deliveries(report, path),
+        max_bytes=math.inf,
+    )
     return samples.delivery_totals(spark, path)
 
 
@@ -99,5 +106,6 @@ def stream_pair_ready(spark: SparkSession, data_dir: str, output: str | None = N
         [data["delivery_report"]],
         path,
         lambda report: samples.await_pairs(report, data["sequencing_manifest"], path),
+        max_bytes=math.inf,
     )
     return samples.ready_pairs(spark, path)

@@ -28,10 +28,10 @@ def _with_origin(table: DataFrame) -> DataFrame:
     )
 
 
-def _in_arrival_order(table: DataFrame, new_files: DataFrame, instalments: int) -> DataFrame:
+def _in_arrival_order(table: DataFrame, new_files: DataFrame, max_bytes: float) -> DataFrame:
     """The rows of some files, cut into consecutive instalments. Windows see one row per file."""
     so_far, overall = Window.orderBy("_modified", "_file"), Window.partitionBy()
-    count = F.greatest(F.lit(instalments), F.ceil(F.sum("_size").over(overall) / MAX_BATCH_BYTES))
+    count = F.greatest(F.lit(INSTALMENTS), F.ceil(F.sum("_size").over(overall) / max_bytes))
     places = new_files.select(
         "_file",
         (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_before"),
@@ -41,7 +41,7 @@ def _in_arrival_order(table: DataFrame, new_files: DataFrame, instalments: int)
     return rows.selectExpr(*table.columns, "floor((_before + _row) / _each) AS instalment")
 
 
-def _stage(table: DataFrame, waiting: str, landing: str, instalments: int) -> None:
+def _stage(table: DataFrame, waiting: str, landing: str, max_bytes: float) -> None:
     """Copy the rows that no earlier run has copied, with a list of their source files."""
     spark = table.sparkSession
     n_runs = files.count_numbered(spark, waiting)
@@ -60,7 +60,7 @@ def _stage(table: DataFrame, waiting: str, landing: str, instalments: int) -> No
         earlier = spark.read.schema(table.schema).parquet(*copied, recursiveFileLookup=True)
         rows = table.exceptAll(earlier).withColumn("instalment", F.lit(0))
     else:
-        rows = _in_arrival_order(table, listed.join(known, _FILE, "left_anti"), instalments)
+        rows = _in_arrival_order(table, listed.join(known, _FILE, "left_anti"), max_bytes)
     rows.write.partitionBy("instalment").parquet(f"{draft}/rows")
     files.move(spark, draft, f"{waiting}/{n_runs + 1}")
 
@@ -69,13 +69,16 @@ def backfill(
     tables: Sequence[DataFrame],
     folder: str,
     start: Callable[..., StreamingQuery],
-    instalments: int = INSTALMENTS,
+    max_bytes: float = MAX_BATCH_BYTES,
 ) -> None:
     """Deliver the rows that the job has not had yet, in instalments, running it after each.
 
     The tables are scans of Parquet files, and ``start`` gets one stream for each. Instalments
     follow the order of arrival, so each touches only a short stretch of history. Each run ends and
     the next resumes from its checkpoint, and an interrupted backfill goes on where it stopped.
+
+    There are ``INSTALMENTS`` of them, or more to keep each within ``max_bytes``. A job that loads
+    its state at every start should not be restarted that often, and can pass infinity.
     """
     spark = tables[0].sparkSession
     due: dict[int, list[tuple[str, str]]] = {0: []}
@@ -83,7 +86,7 @@ def backfill(
     def prepare(index: int) -> DataFrame:
         waiting, landing = f"{folder}/waiting/{index}", f"{folder}/landing/{index}"
         files.make_folder(spark, landing)
-        _stage(tables[index], waiting, landing, instalments)
+        _stage(tables[index], waiting, landing, max_bytes)
         for run in files.list_names(spark, waiting):
             for name in files.list_names(spark, f"{waiting}/{run}/rows"):
                 number = int(name.removeprefix("instalment="))

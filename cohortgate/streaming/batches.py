@@ -1,16 +1,16 @@
 """Applying micro-batches to stored tables exactly once.
 
 Edits and forms arrive up to a year late and none may be dropped, so no watermark could ever
-release state. What a job must remember therefore lives in Parquet tables, not in executor memory,
-and each micro-batch is reduced before it is shuffled or stored. Those tables are sorted by a key
-that roughly follows the order of arrival, so a batch reads only the stretches of history that it
-touches.
+release state. What a job must remember therefore lives on disk, not in executor memory, and each
+micro-batch is reduced before it is shuffled or stored. Where a key roughly follows the order of
+arrival, history is a Parquet table sorted by it, of which a batch reads only the stretches that it
+touches. Other jobs use :mod:`cohortgate.streaming.keyed`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from operator import or_
 from threading import Lock
@@ -19,7 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType, DateType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, StructType
 
 from cohortgate.operators.joins import drop_members
 from cohortgate.sinks.store import Change, TableStore
@@ -40,19 +40,28 @@ def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give a query started within the block this many state stores, for good.
-
-    Otherwise it gets one per shuffle partition, which for a small state may be thousands too many.
-    """
-    setting = "spark.sql.shuffle.partitions"
+def starting_with(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """Give a query started within the block some settings of its own, which it keeps."""
     with _setting_lock:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, count)
+        usual = {key: spark.conf.get(key, None) for key in settings}
         try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            spark.conf.set(setting, usual)
+            for key, value in usual.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def state_partitions(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Give a query started within the block this many state stores, for good.
+
+    Otherwise it gets one per shuffle partition, which for a small state may be thousands too many.
+    """
+    return starting_with(spark, {"spark.sql.shuffle.partitions": count})
 
 
 def start_applying(
@@ -89,18 +98,16 @@ def start_applying(
 
 
 def _stretch(value: str, kind: DataType) -> str:
-    """A coarse group of neighbouring values: a quarter of a year, a plate, or a range of ids."""
-    if kind == DateType():
-        return f"trunc({value}, 'quarter')"
-    return f"substring_index({value}, '-', 1)" if kind == StringType() else f"{value} DIV 65536"
+    """A coarse group of neighbouring values: a quarter of a year, or a range of ids."""
+    return f"trunc({value}, 'quarter')" if kind == DateType() else f"{value} DIV 65536"
 
 
 def touched(rows: DataFrame, column: str, earliest: str = "", latest: str = "") -> Column:
     """A filter on a stored ``column`` for the spans that its values in ``rows`` cover.
 
     Two SQL expressions over ``rows`` can give each row a span of its own. The bounds reach the
-    Parquet scan, and a late row adds only its own stretch to what is read. The column is a date, a
-    well or a number: Spark passes no bounds on a timestamp without time zone to Parquet.
+    Parquet scan, and a late row adds only its own stretch to what is read. The column is a date or
+    a number: Spark passes no bounds on a timestamp without time zone to Parquet.
     """
     earliest, latest = earliest or column, latest or column
     kind = rows.selectExpr(earliest).schema[0].dataType

@@ -7,18 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortgate.functions.identifiers import genome_build, is_germline
-from cohortgate.operators.genomes import latest_report_lines
-from cohortgate.operators.joins import keep_members, latest_per_key, per_key
+from cohortgate.operators.joins import drop_members, keep_members, latest_per_key, per_key
+from cohortgate.operators.tablesets import stack
 from cohortgate.sinks.store import Change, TableStore
 from cohortgate.sources.plates import plate_samples
-from cohortgate.streaming.batches import Trigger, start_applying, touched
-from cohortgate.workspace import run_each
+from cohortgate.streaming.batches import Trigger, start_applying
+from cohortgate.streaming.keyed import Feedback, start_keyed
+from cohortgate.workspace import discard, materialize, run_together
+
+# A well's state lists up to this many samples. Those of a more crowded one are kept in a table.
+SAMPLES_IN_STATE = 16
 
 _REGISTER = """sample_well string, sample_id string, file_path string, received_at timestamp_ntz,
     n_files bigint"""
 _TOTALS = "week_start date, build string, status string, n_deliveries bigint, total_bytes bigint"
-_DATES = """first_well string, patientid string, germline_date date, tumour_date date,
-    ready_before boolean"""
+_DATES = "patientid string, germline_date date, tumour_date date"
+_WELLS = "sample_well string, samples array<struct<patientid string, germline boolean>>"
 _GROUP = ("week_start", "build", "status")
 _DELIVERY = ["platekey", "deliveryid"]
 _PAIRED = "germline_date IS NOT NULL AND tumour_date IS NOT NULL"
@@ -53,34 +57,30 @@ def _summed(totals: DataFrame) -> DataFrame:
     )
 
 
-def _latest_by_well(lines: DataFrame) -> DataFrame:
-    return latest_report_lines(lines).sortWithinPartitions("platekey")
-
-
 def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep weekly totals per build and status. A restated delivery leaves its earlier group."""
-    lines = report.where("platekey IS NOT NULL AND deliveryid IS NOT NULL").select(
-        *_DELIVERY,
+    """Keep weekly totals per build and status. A restated delivery leaves its earlier group.
+
+    The state holds two lines per delivery: the latest that was ``stated``, and the one that the
+    totals have ``counted``. Where they differ, the one is added and the other taken back.
+    """
+    line = F.struct(
         "report_no",
         F.trunc("delivery_date", "week").alias("week_start"),
         genome_build().alias("build"),
         "status",
         "bam_size",
     )
-    line = f"struct(report_no, {', '.join(_GROUP)}, bam_size)"
+    stated = report.dropna(subset=_DELIVERY).select(*_DELIVERY, line.alias("stated"))
+    feedback = Feedback(report.sparkSession, path, stated.toDF(*_DELIVERY, "counted").schema)
+    state = (
+        stack([stated, feedback.stream])
+        .groupBy(*_DELIVERY)
+        .agg(F.max("stated").alias("stated"), F.max("counted").alias("counted"))
+    )
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        stored = change.store.read("deliveries", lines.schema.toDDL())
-        stored = stored.where(touched(batch, "platekey"))
-        restated = keep_members(stored, batch, _DELIVERY).selectExpr("*", "true AS counted")
-        # Each delivery in the batch takes back what it was counted as, and adds what it is now.
+    def apply(change: Change, changed: DataFrame) -> None:
         corrections = (
-            restated.unionByName(batch.selectExpr("*", "false AS counted"))
-            .groupBy(*_DELIVERY)
-            .agg(
-                F.expr(f"max({line}) FILTER (WHERE counted) AS old"), F.expr(f"max({line}) AS new")
-            )
-            .selectExpr("stack(2, old, -1L, new, 1L) AS (line, n_deliveries)")
+            changed.selectExpr("stack(2, counted, -1L, stated, 1L) AS (line, n_deliveries)")
             .where("line IS NOT NULL")
             .selectExpr(
                 *(f"line.{name}" for name in _GROUP),
@@ -88,10 +88,13 @@ def total_deliveries(report: DataFrame, path: str, trigger: Trigger = None) -> S
                 "n_deliveries * coalesce(line.bam_size, 0) AS total_bytes",
             )
         )
-        merges = {"totals": (corrections, _summed), "deliveries": (batch, _latest_by_well)}
-        run_each(change.store.spark, lambda name: change.merge(name, *merges[name]), merges)
+        run_together(
+            change.store.spark,
+            lambda: change.merge("totals", corrections, _summed),
+            lambda: feedback.send(changed.selectExpr(*_DELIVERY, "stated AS counted")),
+        )
 
-    return start_applying(lines, path, apply, trigger)
+    return start_keyed(state, "NOT stated <=> counted", path, apply, trigger)
 
 
 def delivery_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -100,66 +103,85 @@ def delivery_totals(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _earliest_dates(dates: DataFrame) -> DataFrame:
-    earliest = dates.groupBy("first_well", "patientid").agg(
-        F.min("germline_date").alias("germline_date"),
-        F.min("tumour_date").alias("tumour_date"),
-        F.max("ready_before").alias("ready_before"),
+    return dates.groupBy("patientid").agg(
+        F.min("germline_date").alias("germline_date"), F.min("tumour_date").alias("tumour_date")
     )
-    return earliest.sortWithinPartitions("first_well")
 
 
 def _dates_by_kind(deliveries: DataFrame) -> DataFrame:
     return deliveries.selectExpr(
-        "first_well",
         "patientid",
         "IF(germline, delivery_date, NULL) AS germline_date",
         "IF(germline, NULL, delivery_date) AS tumour_date",
-        "false AS ready_before",
     )
 
 
+def _seed_pairs(change: Change, manifest: DataFrame, feedback: Feedback) -> None:
+    """Tell the state of the patients who still lack a pair: their dates so far, and their wells."""
+    known = manifest.where("patientid IS NOT NULL").select(
+        "sample_well",
+        "patientid",
+        is_germline().alias("germline"),
+        F.expr("IF(path IS NULL, NULL, delivery_date) AS delivery_date"),
+    )
+    waiting = materialize(_earliest_dates(_dates_by_kind(known)).where(f"NOT ({_PAIRED})"))
+    plated = known.drop("delivery_date").distinct()
+    samples = materialize(keep_members(plated, waiting, "patientid", unique=True))
+    crowded = per_key(samples, "sample_well", F.count("*").alias("n")).where(
+        F.col("n") > SAMPLES_IN_STATE
+    )
+    crowded = change.append("crowded_wells", keep_members(samples, crowded, "sample_well"))
+    listed = F.collect_list(F.struct("patientid", "germline")).alias("samples")
+    wells = per_key(drop_members(samples, crowded, "sample_well"), "sample_well", listed)
+    # An empty list of samples marks a well as crowded.
+    marks = crowded.select("sample_well", F.array().alias("samples")).distinct()
+    feedback.send(stack([wells.union(marks), waiting.dropna(thresh=2)]))
+    discard(waiting, samples)
+
+
 def await_pairs(
     report: DataFrame, manifest: DataFrame, path: str, trigger: Trigger = None
 ) -> StreamingQuery:
     """Keep the list of patients for whom the report completes a germline and tumour pair.
 
     A pair that the manifest already has is not announced. A late line can still bring an announced
-    patient's dates forward. The manifest is copied at the first start. Patients are stored in the
-    order of their first well, so that a batch reads only those of the plates that it concerns.
+    patient's dates forward. The manifest is read once, at the first start. From then on the state
+    holds each well's samples and first delivery, and each patient's first of either kind. A report
+    line updates its well, which passes the date on to its patients.
     """
-    delivered = "path IS NOT NULL AND delivery_date IS NOT NULL"
     store = TableStore(report.sparkSession, path)
+    feedback = Feedback(report.sparkSession, path, f"{_WELLS}, {_DATES}")
     if not store.version:
-        firsts = per_key(manifest, "patientid", F.min("sample_well").alias("first_well"))
-        samples = manifest.join(firsts, "patientid").select(
-            "sample_well",
-            "first_well",
-            "patientid",
-            is_germline().alias("germline"),
-            F.expr(f"IF({delivered}, delivery_date, NULL) AS delivery_date"),
-        )
         with store.change("manifest") as change:
-            samples = change.append("samples", samples.orderBy("sample_well"))
-            known = _earliest_dates(_dates_by_kind(samples.where("delivery_date IS NOT NULL")))
-            change.append("dates", known.withColumn("ready_before", F.expr(_PAIRED)))
+            _seed_pairs(change, manifest, feedback)
+    news = report.dropna(subset=["platekey", "path", "delivery_date"])
+    dates = ("delivery_date", "germline_date", "tumour_date")
+    state = (
+        stack([news.selectExpr("platekey AS sample_well", "delivery_date"), feedback.stream])
+        .groupBy("sample_well", "patientid")
+        .agg(F.max("samples").alias("samples"), *(F.min(name).alias(name) for name in dates))
+    )
 
-    def apply(change: Change, batch: DataFrame) -> None:
-        earliest = per_key(batch, "sample_well", F.min("delivery_date").alias("delivery_date"))
-        wells = change.store.read("samples").where(touched(batch, "sample_well"))
-        dates = _dates_by_kind(wells.drop("delivery_date").join(earliest, "sample_well"))
-        added = change.merge("dates", dates, _earliest_dates)
-        nearby = change.store.read("dates").where(touched(added, "first_well"))
-        before = keep_members(nearby, added, "patientid", unique=True)
-        ready = _earliest_dates(before.union(added)).where(f"{_PAIRED} AND NOT ready_before")
-        change.merge("ready", ready, _earliest_dates)
+    def apply(change: Change, touched: DataFrame) -> None:
+        wells = touched.where("samples IS NOT NULL")
+        crowded = wells.where("size(samples) = 0").select("sample_well", "delivery_date")
+        delivered = stack(
+            [
+                wells.selectExpr("inline(samples)", "delivery_date"),
+                change.store.read("crowded_wells").join(crowded, "sample_well"),
+            ]
+        )
+        n_wells, n_touched = touched.selectExpr("count(samples)", "count(*)").first()
+        if n_wells:
+            feedback.send(_dates_by_kind(delivered))
+        if n_wells < n_touched:
+            change.merge("ready", touched.where(_PAIRED), _earliest_dates)
 
-    news = report.where(delivered).selectExpr("platekey AS sample_well", "delivery_date")
-    return start_applying(news, path, apply, trigger)
+    due = f"samples IS NOT NULL AND delivery_date IS NOT NULL OR {_PAIRED}"
+    return start_keyed(state, due, path, apply, trigger)
 
 
 def ready_pairs(spark: SparkSession, path: str) -> DataFrame:
     """The patients that :func:`await_pairs` has announced, and the day their pair was complete."""
     ready = TableStore(spark, path).read_merged("ready", _earliest_dates, _DATES)
-    return ready.drop("first_well", "ready_before").withColumn(
-        "ready_date", F.greatest("germline_date", "tumour_date")
-    )
+    return ready.withColumn("ready_date", F.greatest("germline_date", "tumour_date"))

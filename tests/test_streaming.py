@@ -1,5 +1,5 @@
 import shutil
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +24,9 @@ from tests.support import NO, assert_matches_sql, bag, frame
         ("stream_entry_quality", False),
         ("stream_plate_intake", True),
         ("stream_delivery_totals", False),
+        ("stream_delivery_totals", True),
         ("stream_pair_ready", False),
+        ("stream_pair_ready", True),
     ],
 )
 def test_a_crash_around_a_commit_loses_and_doubles_nothing(
@@ -34,8 +36,11 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
     # The batch that crashes is then also one that folds the stored folders together.
     monkeypatch.setattr("cohortgate.sinks.store.FOLD_PARTS", 2)
 
+    # With keyed state, the batch after an instalment only takes in its feedback.
+    crashing = "batch-2" if name in ("stream_delivery_totals", "stream_pair_ready") else "batch-1"
+
     def crash_in_second_batch(session, path, state):
-        due = state["batches"][-1] == "batch-1"
+        due = state["batches"][-1] == crashing
         if committed or not due:
             write_json(session, path, state)
         if due:
@@ -100,7 +105,7 @@ def _history(spark, table, start, stop):
     return spark.range(start, stop, numPartitions=1).selectExpr(*columns)
 
 
-@pytest.mark.parametrize("job", ["release", "consent", "alerts", "totals", "pairs"])
+@pytest.mark.parametrize("job", ["release", "consent", "alerts"])
 def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
     session = spark.newSession()
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
@@ -109,17 +114,13 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
     links = frame(session, "trial_links", [(1, "T", "N")])
 
     def bytes_read(size):
-        path, manifest = f"{tmp_path}/{size}/store", _history(
-            session, "sequencing_manifest", 0, size
-        )
+        path = f"{tmp_path}/{size}/store"
         quiet = Arrivals(session, tmp_path / f"quiet{size}", "consent_updates").stream
         forms = frame(session, "consent_manifest", [])
         table, start = {
             "release": ("visits", lambda rows: visits.release_visits(rows, links, path)),
             "consent": ("consent_updates", lambda rows: consent.track_consent(rows, forms, path)),
             "alerts": ("visits", lambda rows: consent.watch_withdrawals(quiet, rows, links, path)),
-            "totals": ("delivery_report", lambda rows: samples.total_deliveries(rows, path)),
-            "pairs": ("delivery_report", lambda rows: samples.await_pairs(rows, manifest, path)),
         }[job]
         arrivals = Arrivals(session, tmp_path / str(size), table)
         very_late, newest = _history(session, table, 5, 6), _history(
@@ -134,6 +135,71 @@ def test_a_small_batch_reads_no_more_of_a_longer_history(spark, tmp_path, job):
     assert bytes_read(400_000) < 1.3 * bytes_read(100_000)
 
 
+@pytest.mark.parametrize("job", ["totals", "pairs"])
+def test_a_batch_from_hundreds_of_plates_costs_no_more_after_a_longer_history(spark, tmp_path, job):
+    session = spark.newSession()
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    statistics = session._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+
+    def cost(size):
+        path, pace = f"{tmp_path}/{size}/store", {"processingTime": "0 seconds"}
+        arrivals = Arrivals(session, tmp_path / str(size), "delivery_report")
+        history = _history(session, "delivery_report", 0, size)
+        restated = history.where(f"report_no % {size // 500} = 0").withColumn(
+            "report_no", history.report_no + size
+        )
+        history.write.mode("append").parquet(arrivals.folder)
+        manifest = _history(session, "sequencing_manifest", 0, size)
+        query = {
+            "totals": lambda: samples.total_deliveries(arrivals.stream, path, pace),
+            "pairs": lambda: samples.await_pairs(arrivals.stream, manifest, path, pace),
+        }[job]()
+        query.processAllAvailable()
+        last_batch, before = query.lastProgress.batchId, statistics.get("file").getLong("bytesRead")
+        restated.write.mode("append").parquet(arrivals.folder)
+        query.processAllAvailable()
+        query.stop()
+        steps = [step for step in query.recentProgress if step.batchId > last_batch]
+        lookups = sum(step.stateOperators[0].customMetrics["rocksdbGetCount"] for step in steps)
+        return statistics.get("file").getLong("bytesRead") - before, lookups
+
+    (few_bytes, few_lookups), (more_bytes, more_lookups) = cost(100_000), cost(400_000)
+    assert more_bytes < 1.3 * few_bytes and 0 < more_lookups == few_lookups < 5_000
+
+
+def _line(report_no, well, day, **fields):
+    known = {"report_no": report_no, "platekey": well, "delivery_date": date(2020, 1, day)}
+    return {**known, "deliveryid": "D", "path": "/run", **fields}
+
+
+def test_a_delivery_restated_in_any_order_counts_once_by_its_last_word(spark, tmp_path):
+    report, path = Arrivals(spark, tmp_path, "delivery_report"), f"{tmp_path}/store"
+    one_file_at_a_time = spark.readStream.load(
+        report.folder, "parquet", SCHEMAS[report.table], maxFilesPerTrigger=1
+    )
+    for numbers in ([2, 3], [9, 5], [1], [7]):
+        lines = [_line(n, "W", n, status=f"s{n}", bam_size=n) for n in numbers]
+        frame(spark, report.table, lines).coalesce(1).write.mode("append").parquet(report.folder)
+    samples.total_deliveries(one_file_at_a_time, path).awaitTermination()
+    assert bag(samples.delivery_totals(spark, path)) == bag([(date(2020, 1, 6), None, "s9", 1, 9)])
+    with pytest.raises(ValueError, match="processingTime"):
+        samples.total_deliveries(report.stream, path, {"availableNow": True})
+
+
+def test_a_crowded_well_completes_the_pairs_of_all_its_patients(spark, tmp_path):
+    patients = [f"P{n}" for n in range(samples.SAMPLES_IN_STATE + 1)]
+    rows = [(patient, "crowded", f"{patient}_T1") for patient in patients]
+    rows += [(p, f"own {p}", f"{p}_GL", "D", date(2020, 1, 5), "/run") for p in patients[1:]]
+    manifest = frame(spark, "sequencing_manifest", [*rows, ("P0", "own", "P0_GL")])
+    report, path = Arrivals(spark, tmp_path, "delivery_report"), f"{tmp_path}/store"
+    for lines in ([_line(1, "crowded", 9)], [_line(2, "crowded", 2), _line(3, "own", 5)]):
+        report.deliver(*lines)
+        samples.await_pairs(report.stream, manifest, path).awaitTermination()
+    days = [date(2020, 1, day) for day in (5, 2, 5)]
+    assert bag(samples.ready_pairs(spark, path)) == bag((patient, *days) for patient in patients)
+
+
 class Arrivals:
     """A landing folder for one table, and the stream that reads it."""
 
