@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate.functions.dates import month_to_date
 from cohortgate.operators import cohort, visits
-from cohortgate.operators.cohort import PARTICIPANT
-from cohortgate.operators.joins import keep_members
 from cohortgate.operators.projection import project_allowlist
 from cohortgate.plans import programme
 from cohortgate.plans.programme import by_study, linked_cohort
@@ -43,15 +41,15 @@ def resolve_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def released_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the assessments of consenting participants, with coarse dates and no free text."""
     data = TrialTables(spark, data_dir)
-    allowed = keep_members(data["visits"], linked_cohort(data), PARTICIPANT)
-    return project_allowlist(allowed, programme.VISIT_FIELDS)
+    allowed = cohort.filter_set_by_cohort(data.pick("visits"), linked_cohort(data))
+    return project_allowlist(allowed["visits"], programme.VISIT_FIELDS)
 
 
 def released_randomisations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the randomisations of consenting participants, with only the year of birth."""
     data = TrialTables(spark, data_dir)
-    allowed = keep_members(data["randomisations"], linked_cohort(data), PARTICIPANT)
-    return project_allowlist(allowed, programme.RANDOMISATION_FIELDS)
+    allowed = cohort.filter_set_by_cohort(data.pick("randomisations"), linked_cohort(data))
+    return project_allowlist(allowed["randomisations"], programme.RANDOMISATION_FIELDS)
 
 
 def withheld_rows_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

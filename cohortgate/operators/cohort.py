@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cohortgate.functions.columns import as_names, quoted
 from cohortgate.functions.consent import export_decision, has_consented, is_eligible
 from cohortgate.functions.identifiers import is_germline
+from cohortgate.operators.bloom import MAX_BYTES, BloomFilter, BloomShape
 from cohortgate.operators.joins import Keys, flag_membership, keep_members, key_set, per_key
 from cohortgate.operators.projection import drop_incomplete
 from cohortgate.operators.tablesets import TableSet, stack_named
@@ -21,6 +22,11 @@ from cohortgate.operators.tablesets import TableSet, stack_named
 PARTICIPANT = ["trial", "patno"]
 TRIAL_NUMBER = ["trial", "trialno"]
 
+# What one key value takes in a broadcast table.
+_KEY_BYTES = 16
+# A filter that lets more of the others through than this costs more than it saves.
+_USEFUL_PASS_RATE = 0.5
+
 
 def filter_trial(df: DataFrame, labels: str | Sequence[str]) -> DataFrame:
     """The rows whose ``trial`` is exactly one of the labels."""
@@ -71,11 +77,32 @@ def describe_cohort(consent: DataFrame, links: DataFrame, sequencing: DataFrame)
     )
 
 
+def cohort_screen(
+    cohort: DataFrame, keys: Keys, max_bytes: int = MAX_BYTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that drops most rows of non-members from any table, and never one of a member.
+
+    It belongs before an exact join to the cohort. A cohort that Spark will broadcast needs none,
+    as no row is shuffled then. A larger one is summed up once in a Bloom filter of at most
+    ``max_bytes``, so that the withheld rows, often the greater part, stay out of the shuffle.
+    """
+    members = cohort.selectExpr(*map(quoted, as_names(keys)))
+    limit = cohort.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+        return lambda rows: rows
+    shape = BloomShape.for_keys(members.count(), max_bytes)
+    is_small = shape.n_keys * len(members.columns) * _KEY_BYTES <= limit
+    if is_small or shape.pass_rate > _USEFUL_PASS_RATE:
+        return lambda rows: rows
+    return BloomFilter.build(members, shape).screen
+
+
 def filter_set_by_cohort(
     tables: TableSet, cohort: DataFrame, keys: Keys = PARTICIPANT, unique: bool = False
 ) -> dict[str, DataFrame]:
-    """The rows of cohort members in every table; see :func:`keep_members`."""
-    return {name: keep_members(df, cohort, keys, unique) for name, df in tables.items()}
+    """The rows of cohort members in every table: one :func:`cohort_screen`, then exact joins."""
+    screen = cohort_screen(cohort, keys)
+    return {name: keep_members(screen(df), cohort, keys, unique) for name, df in tables.items()}
 
 
 def filter_set_mixed_keys(
@@ -90,12 +117,14 @@ def filter_set_mixed_keys(
     Tables declared ``keyless`` pass whole. A table that is neither routed nor declared loses all
     its rows, so that a new or misread form is never released by accident.
     """
+    screens = {key: cohort_screen(cohorts[key], key) for key in set(routes.values())}
 
     def released(name: str, df: DataFrame) -> DataFrame:
         if name in keyless:
             return df
         if name in routes:
-            return gate(df, cohorts[routes[name]], routes[name])
+            key = routes[name]
+            return gate(screens[key](df), cohorts[key], key)
         return df.where("false")
 
     return {name: released(name, df) for name, df in tables.items()}

@@ -11,8 +11,10 @@ from cohortgate.functions.consent import is_eligible
 from cohortgate.functions.identifiers import genome_build, is_germline, patient_from_sample
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER, eligible_forms
 from cohortgate.operators.joins import (
+    PAIRS_PER_TASK,
     drop_members,
     flag_membership,
+    join_in_lots,
     keep_members,
     key_set,
     latest_per_key,
@@ -35,8 +37,6 @@ DELIVERY_FIELDS = (
 )
 MANIFEST_FIELDS = (*SAMPLE_FIELDS, *DELIVERY_FIELDS, "build")
 
-PAIRS_PER_TASK = 1_000_000
-
 
 def _deliveries(report: DataFrame) -> DataFrame:
     return report.select(
@@ -119,7 +119,7 @@ def count_linked_genomes(sequencing: DataFrame, consent: DataFrame, links: DataF
     samples = per_key(sequencing, "patientid", F.count("*").alias("n_rows"))
     total = F.sum("n_rows").alias("n_rows")
     numbers = splittable(consent.join(samples, "patientid").groupBy(*TRIAL_NUMBER).agg(total))
-    return left_join(numbers, links, TRIAL_NUMBER).groupBy(*PARTICIPANT).agg(total)
+    return left_join(numbers, links, TRIAL_NUMBER, unique=True).groupBy(*PARTICIPANT).agg(total)
 
 
 def count_formless_genomes(
@@ -146,7 +146,7 @@ def count_formless_genomes(
 def delivered_genomes(sequencing: DataFrame, consent: DataFrame) -> DataFrame:
     """The samples with files on disk, once per eligible consent form, with its trial number."""
     forms = eligible_forms(consent).select("patientid", "trialno")
-    return sequencing.where("path IS NOT NULL").join(forms, "patientid")
+    return join_in_lots(sequencing.where("path IS NOT NULL"), forms, "patientid")
 
 
 def unconsented_genomes(

@@ -2,7 +2,9 @@
 
 Adaptive execution splits an oversized join partition, but only on the side whose unmatched rows
 are kept (either side of an inner join), and only if both sides come straight from a shuffle.
-These helpers keep joins in that shape. A null key never matches.
+These helpers keep joins in that shape. It judges by the size of the input, so it misses a key that
+is frequent on both sides and makes a huge product; :func:`join_in_lots` spreads those. A null key
+never matches.
 """
 
 from __future__ import annotations
@@ -13,12 +15,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import all_filled, as_names, quoted
-from cohortgate.workspace import materialize_counted
+from cohortgate.workspace import materialize, materialize_counted
 
 Keys = str | Sequence[str]
 
 BROADCAST_BYTES = 64 * 2**20
+PAIRS_PER_TASK = 1_000_000
+# Up to this many partners make a row's matches little more work than the row itself.
+FEW_PARTNERS = 32
+
 _MORE_THAN_ALL_PARTITIONS = 10_000_000
+_MOST_LOT_TASKS = 100_000
 
 
 def splittable(df: DataFrame) -> DataFrame:
@@ -84,13 +91,69 @@ def flag_membership(rows: DataFrame, members: DataFrame, keys: Keys, name: str)
     )
 
 
-def left_join(rows: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
+def _crowded_keys(
+    left: DataFrame, right: DataFrame, keys: list[str], pairs_per_task: int
+) -> tuple[DataFrame, int]:
+    """The keys with too many pairs for a task, the lots of either side, and the tiles in all."""
+    repeated = per_key(right, keys, F.count("*").alias("_right")).where(f"_right > {FEW_PARTNERS}")
+    if repeated.isEmpty():
+        return repeated, 0
+    counted = per_key(keep_members(left, repeated, keys), keys, F.count("*").alias("_left"))
+    # Tiles are square where both sides allow it, which copies the fewest rows.
+    lots = counted.join(repeated, keys).selectExpr(
+        *map(quoted, keys),
+        f"ceil(double(_left) * _right / {pairs_per_task}) AS _tiles",
+        f"least(ceil(_left / sqrt({pairs_per_task})), _tiles) AS _left_lots",
+        "ceil(_tiles / _left_lots) AS _right_lots",
+        "_left",
+    )
+    crowded = lots.where(f"_tiles > 1 AND _left > {FEW_PARTNERS}").drop("_tiles", "_left")
+    return materialize_counted(crowded, "_left_lots * _right_lots")
+
+
+def _in_tiles(
+    rows: DataFrame, crowded: DataFrame, keys: list[str], own: str, other: str
+) -> DataFrame:
+    """Each row of a crowded key in one lot of its ``own`` side, copied for all of the ``other``."""
+    # Stored rows have a lasting place, which deals out even equal rows, alike in every retry.
+    stored = materialize(rows.join(crowded, keys))
+    place = "xxhash64(_metadata.file_path) % 1000003 + _metadata.row_index"
+    dealt = stored.withColumn(f"_{own}_lot", F.expr(f"pmod({place}, _{own}_lots)"))
+    copies = F.expr(f"explode(sequence(0, _{other}_lots - 1))")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = dealt.repartition(tasks, *map(quoted, keys), f"_{own}_lot")
+    return spread.withColumn(f"_{other}_lot", copies).drop("_left_lots", "_right_lots")
+
+
+def join_in_lots(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """An inner join in which no task makes many more than ``PAIRS_PER_TASK`` pairs of one key.
+
+    The keys of ``right`` are counted first, so it should be the cheaper side. If none is frequent,
+    that is all, and the join is a plain one. Otherwise the rows of each key that is frequent on
+    both sides are dealt into lots, and each pair of a left and a right lot is a tile of its own.
+    """
+    keys = as_names(keys)
+    crowded, n_tiles = _crowded_keys(left, right, keys, PAIRS_PER_TASK)
+    if not n_tiles:
+        return left.join(right, keys)
+    tile = [*keys, "_left_lot", "_right_lot"]
+    # With a fixed number of partitions, Spark cannot merge the tiles again for being small.
+    by_tile = min(n_tiles, _MOST_LOT_TASKS), *map(quoted, tile)
+    tiled_left = _in_tiles(left, crowded, keys, "left", "right").repartition(*by_tile)
+    tiled_right = _in_tiles(right, crowded, keys, "right", "left").repartition(*by_tile)
+    in_lots = tiled_left.hint("merge").join(tiled_right, tile).drop(*tile[-2:])
+    others = left.join(splittable(drop_members(right, crowded, keys, unique=True)), keys)
+    return others.union(in_lots)
+
+
+def left_join(rows: DataFrame, partners: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
     """A left join to a table that may repeat its keys.
 
     Spark cannot split a hot key on the right of a left join, so matches and misses are found
-    separately. For a lookup with one row per key, a plain left join is enough.
+    separately. Unless the keys of ``rows`` are ``unique``, the matches are joined in lots. For a
+    lookup with one row per key, a plain left join is enough.
     """
-    matched = rows.join(partners, as_names(keys))
+    matched = rows.join(partners, as_names(keys)) if unique else join_in_lots(rows, partners, keys)
     return matched.unionByName(drop_members(rows, partners, keys), allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import quoted
-from cohortgate.operators.joins import per_key
+from cohortgate.operators.joins import join_in_lots, per_key
 from cohortgate.operators.tablesets import literal_rows, stack_named
 
 # Diagnoses by four flags, in this order: trial number in the clinical data, patient id in the
@@ -70,7 +70,8 @@ def crosswalk_lookup(diagnosed: DataFrame, biobank: DataFrame) -> DataFrame:
 
     Where the biobank has several, the form comes once for each combination. Forms known to have
     none are matched with one blank row, which makes these inner joins: Spark can split those on
-    the biobank's side too, where a placeholder may be shared by very many.
+    the biobank's side too, where a placeholder may be shared by very many. One that many forms
+    share as well is joined in lots.
     """
     pairs = biobank.select(*_PAIR).distinct()
     blank = literal_rows(biobank.sparkSession, [{}], "patientid string, trialno string")
@@ -81,7 +82,7 @@ def crosswalk_lookup(diagnosed: DataFrame, biobank: DataFrame) -> DataFrame:
             f"struct({known} AS id) AS _id", f"{partner} {partner}_biobank"
         )
         sought = F.expr(f"struct(IF({known}_in_biobank, {known}, NULL) AS id)")
-        report = report.withColumn("_id", sought).join(partners, "_id").drop("_id")
+        report = join_in_lots(report.withColumn("_id", sought), partners, "_id").drop("_id")
     return report
 
 
@@ -98,9 +99,9 @@ def crosswalk_disagreements(consent: DataFrame, biobank: DataFrame) -> DataFrame
         ids = ", ".join(f"'{name}', {name}{suffix}" for name in _PAIR)
         return df.selectExpr("*", f"stack(2, {ids}) AS (agrees_on, shared)")
 
+    sides = by_either_id(forms, ""), by_either_id(offered, "_biobank")
     return (
-        by_either_id(forms, "")
-        .join(by_either_id(offered, "_biobank"), ["agrees_on", "shared"])
+        join_in_lots(*sides, ["agrees_on", "shared"])
         .where("NOT (patientid <=> patientid_biobank AND trialno <=> trialno_biobank)")
         .selectExpr(
             "consent_id",

@@ -11,7 +11,7 @@ from cohortgate.functions.columns import present, quoted
 from cohortgate.functions.consent import CONSENT_FLAGS, export_decision
 from cohortgate.functions.identifiers import compose_trialno, unpack_trialno
 from cohortgate.operators.cohort import flag_eligible
-from cohortgate.operators.joins import full_join, keep_members, per_key, splittable
+from cohortgate.operators.joins import full_join, join_in_lots, keep_members, per_key, splittable
 from cohortgate.operators.projection import drop_incomplete
 from cohortgate.operators.tablesets import TableSet, stack_named, union_manifests
 from cohortgate.workspace import materialize
@@ -86,9 +86,10 @@ def attach_trialno(form: DataFrame, roster: DataFrame, key: str) -> DataFrame:
     A trial number that the form already holds is discarded, as it is often only partly filled.
     """
     numbers = admitted(roster, key).select(key, "trialno")
-    return form.drop("trialno").join(numbers, key)
+    return join_in_lots(form.drop("trialno"), numbers, key)
 
 
 def cohort_genomes(sequencing: DataFrame, roster: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The samples of admitted patient ids, once per roster row, with its clinical identifiers."""
-    return sequencing.join(admitted(roster, "patientid").select("patientid", *ids), "patientid")
+    people = admitted(roster, "patientid").select("patientid", *ids)
+    return join_in_lots(sequencing, people, "patientid")

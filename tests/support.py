@@ -87,6 +87,22 @@ def executed_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(df):
+    """How many rows all shuffles wrote while the result was computed."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(place)) for place in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan())
+
+
 def _cell(address, value):
     if isinstance(value, bool):
         return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
