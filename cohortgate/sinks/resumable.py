@@ -45,7 +45,7 @@ class ResumableRun:
         files.write_json(spark, f"{path}/_runs/{self.number}", started)
 
     def draft(self, part: str, write: Write) -> tuple[str, Receipt]:
-        """Have ``write`` fill a new folder that does not count yet."""
+        """Have ``write`` make a new folder or file that does not count yet."""
         path = f"{self.path}/_unfinished/{self.number}/{part}"
         return path, {"run": self.number, **(write(path) or {})}
 
@@ -59,6 +59,21 @@ class ResumableRun:
         files.move(self.spark, path, target)
         return receipt
 
+    def produce_file(self, part: str, write: Write) -> Receipt:
+        """:meth:`produce` for a part that is one file. Its receipt is kept apart, by run.
+
+        The receipt is written first, and no run writes one after the file is in place. So the
+        latest receipt is the file's.
+        """
+        target, receipts = f"{self.path}/{part}", f"{self.path}/_receipts/{part}"
+        if self.number > 1 and files.exists(self.spark, target):
+            latest = max(map(int, files.list_names(self.spark, receipts)))
+            return files.read_json(self.spark, f"{receipts}/{latest}")
+        path, receipt = self.draft(part, write)
+        files.write_json(self.spark, f"{receipts}/{self.number}", receipt)
+        files.move(self.spark, path, target)
+        return receipt
+
     def mark_complete(self, summary: Any) -> None:
         """Close the folder. Readers should ignore a folder without this marker."""
         files.write_json(self.spark, f"{self.path}/{COMPLETE}", summary)

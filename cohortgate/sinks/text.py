@@ -1,5 +1,6 @@
-"""Tables as folders of UTF-8 text files, each starting with the header, and checks of those files.
+"""Tables as UTF-8 text, and checks of that text.
 
+A table is a folder of files that each start with the header or, on request, a single file.
 Nothing is overwritten: writing to a path that exists is an error.
 """
 
@@ -7,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -16,6 +18,7 @@ from cohortgate import files
 from cohortgate.functions.rendering import audit_value, holds_separator, is_text, release_value
 from cohortgate.functions.text import folder_safe
 from cohortgate.operators.shapes import compare_shapes, file_shapes
+from cohortgate.sinks.single_file import write_single_file
 from cohortgate.sources.released import scan_physical_lines
 
 
@@ -28,7 +31,12 @@ class Written(NamedTuple):
 
 
 def _write_lines(
-    df: DataFrame, names: Sequence[str], values: Sequence[str], path: str, sep: str
+    df: DataFrame,
+    names: Sequence[str],
+    values: Sequence[str],
+    path: str,
+    sep: str,
+    single_file: bool = False,
 ) -> None:
     """Write one line of SQL ``values`` per row, under a header of ``names`` in every file.
 
@@ -36,23 +44,33 @@ def _write_lines(
     in NUL characters, and it drops the empty lines of a table with one column.
     """
     header = sep.join(re.sub(f"[{re.escape(sep)}\r\n]", " ", name) for name in names) + "\n"
+    line = F.expr(f"array_join(array({', '.join(values)}), chr({ord(sep)}), '')")
+
+    def write(text: Column, folder: str) -> None:
+        df.select(text).write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+
+    if single_file:
+        return write_single_file(df.sparkSession, path, header, partial(write, line))
     # Each partition becomes one file, and the id counts a partition's rows in its lower 33 bits.
     starts_file = F.expr(f"monotonically_increasing_id() % {2**33} = 0")
-    line = F.expr(f"array_join(array({', '.join(values)}), chr({ord(sep)}), '')")
-    lines = df.select(F.concat_ws("", F.when(starts_file, header), line))
-    lines.write.option("maxRecordsPerFile", 0).text(path, compression="none")
+    write(F.concat_ws("", F.when(starts_file, header), line), path)
     # Spark writes a file for the first partition even if that has no rows.
     files.fill_if_empty(df.sparkSession, f"{path}/part-00000-*", header)
 
 
 def write_release_tsv(
-    df: DataFrame, path: str, sep: str = "\t", replace_separators: bool = True
+    df: DataFrame,
+    path: str,
+    sep: str = "\t",
+    replace_separators: bool = True,
+    single_file: bool = False,
 ) -> Written:
     """Write a table so that every row is one line with the same number of fields.
 
     Nothing is quoted or trimmed, and null is empty. A separator or line break within a value
     becomes a space or, if ``replace_separators`` is false, stops the job before it writes. The
-    files of a sorted table hold its rows in order when read by name.
+    files of a sorted table hold its rows in order when read by name. With ``single_file``, ``path``
+    becomes one file with one header instead of a folder, still written by many tasks.
     """
     damaged = [holds_separator(field, sep) for field in df.schema if is_text(field)]
     if damaged and not replace_separators and not df.where(" OR ".join(damaged)).isEmpty():
@@ -60,7 +78,8 @@ def write_release_tsv(
     seen = Observation()
     n_replaced = " + ".join(f"count_if({condition})" for condition in damaged) or "0"
     counted = df.observe(seen, F.expr("count(*) AS nrows"), F.expr(f"{n_replaced} AS n_replaced"))
-    _write_lines(counted, df.columns, [release_value(field, sep) for field in df.schema], path, sep)
+    values = [release_value(field, sep) for field in df.schema]
+    _write_lines(counted, df.columns, values, path, sep, single_file)
     return Written(ncols=len(df.columns), **seen.get)
 
 
@@ -94,8 +113,14 @@ def write_sheets(sheets: DataFrame, path: str, sep: str = "|") -> None:
 
 
 def verify_export(expected: DataFrame, folder: str, sep: str = "\t") -> DataFrame:
-    """Compare ``(table_name, nrows, ncols)`` with the table folders on disk, in one pass."""
-    shapes = file_shapes(scan_physical_lines(expected.sparkSession, folder), sep)
-    # The path is a URI, and the folder name within it is percent-encoded as well.
-    table = "url_decode(url_decode(split_part(file_path, '/', -2))) AS table_name"
-    return compare_shapes(expected, shapes.selectExpr("*", table))
+    """Compare ``(table_name, nrows, ncols)`` with the tables on disk, in one pass.
+
+    A table is a folder with its name, or the single file ``<name>.txt``.
+    """
+    spark = expected.sparkSession
+    shapes = file_shapes(scan_physical_lines(spark, folder), sep)
+    depth = files.locate(spark, folder)[2].count("/")
+    within = F.regexp_replace("file_path", rf"\A[^:/]+:(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
+    # The path is a URI, and the name within it is percent-encoded as well.
+    table = F.url_decode(F.url_decode(F.regexp_replace(within, r"/.*|\.txt\z", "")))
+    return compare_shapes(expected, shapes.withColumn("table_name", table))
