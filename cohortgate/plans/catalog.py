@@ -1,7 +1,7 @@
 """The linked studies released form by form: 27, 22 and 4 tables, each study's genomes included.
 
-A participant whose keys are in doubt is withheld and listed, so that a few faulty links do not hold
-up a whole catalog.
+Every extract has its own list of fields. Most follow one rule, and each study then departs from it
+as its own agreement says.
 """
 
 from __future__ import annotations
@@ -11,10 +11,16 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from cohortgate.functions.dates import month_to_date, to_date_only
-from cohortgate.operators.projection import Field, blanked
+from cohortgate.operators.projection import Field, blanked, constant
 from cohortgate.plans.programme import ALDER, BIRCH, EXTRACTS, FERN
 from cohortgate.plans.studies import Extract
-from cohortgate.sources.case_reports import CASE_REPORTS
+from cohortgate.sources.case_reports import CASE_REPORTS, STAFF_NAME
+
+_TABLE_OF = {form: table for table, forms in CASE_REPORTS.items() for form in forms}
+
+
+def _unchanged_field(form: str, name: str) -> Field:
+    return Field(name, lambda _: F.col(form)[name])
 
 
 def _released_field(form: str, name: str, kind: str) -> Field:
@@ -25,34 +31,43 @@ def _released_field(form: str, name: str, kind: str) -> Field:
         return Field(name.removesuffix("n"), lambda _: month_to_date(F.col(form)[name]))
     if kind == "timestamp_ntz":
         return Field(name, lambda _: to_date_only(F.col(form)[name]))
-    return Field(name, lambda _: F.col(form)[name])
+    return _unchanged_field(form, name)
+
+
+def _form(form: str, unchanged: bool = False) -> Extract:
+    """A form by the usual rule and without the staff name, or else as it is stored."""
+    fields = (
+        _unchanged_field(form, name) if unchanged else _released_field(form, name, kind)
+        for name, kind in CASE_REPORTS[_TABLE_OF[form]][form].items()
+        if unchanged or name != STAFF_NAME
+    )
+    return Extract(_TABLE_OF[form], ["patno", *fields], rows=f"{form} IS NOT NULL")
 
 
-_ALL = {
-    **{name: EXTRACTS[name] for name in ("trial_links", "randomisations", "deaths")},
-    **{
-        form: Extract(
-            table,
-            ["patno", *(_released_field(form, *field) for field in fields.items())],
-            rows=f"{form} IS NOT NULL",
-        )
-        for table, forms in CASE_REPORTS.items()
-        for form, fields in forms.items()
-    },
+_USUAL = {
+    "trial_links": Extract("trial_links", ["trialno", "patno", constant("v5_addition", True)]),
+    "randomisations": EXTRACTS["randomisations"].without("trial"),
+    "deaths": EXTRACTS["deaths"].without("trial"),
+    **{form: _form(form) for form in _TABLE_OF},
 }
 _NOT_FOR_BIRCH = ("othtx12m", "othtx18m", "othtx24m", "othtxdet", "seccanafu")
 
+_ALDER = {**_USUAL, "seccandeath": _USUAL["seccandeath"].without("secctypeoth")}
+_BIRCH = {
+    **{name: extract for name, extract in _USUAL.items() if name not in _NOT_FOR_BIRCH},
+    "medhist": _USUAL["medhist"].blanking("lymassessdate"),
+}
+# Fern's trial unit removes free text and staff names from its two forms before it sends them.
+_FERN = {
+    "randomisations": _USUAL["randomisations"].without("racef03", "trialnof03"),
+    **{form: _form(form, unchanged=True) for form in ("medhist", "onmedcon")},
+}
+
 CATALOG = {
-    study.name: replace(
-        study,
-        extracts={name: _ALL[name] for name in names},
-        excluded=(),
-        settle_forms=True,
-        settle_links=True,
-    )
-    for study, names in (
-        (ALDER, _ALL),
-        (BIRCH, [name for name in _ALL if name not in _NOT_FOR_BIRCH]),
-        (FERN, ["randomisations", "medhist", "onmedcon"]),
-    )
+    study.name: replace(study, extracts=extracts, excluded=())
+    for study, extracts in ((ALDER, _ALDER), (BIRCH, _BIRCH), (FERN, _FERN))
+}
+# A participant whose keys are in doubt is here withheld and listed, and holds up nobody else.
+SETTLED_CATALOG = {
+    name: replace(study, settle_forms=True, settle_links=True) for name, study in CATALOG.items()
 }

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from cohortgate.operators.cohort import filter_trial, fold_labels, resolve_cohort
+from cohortgate.operators.exposure import FieldPolicy
 from cohortgate.operators.projection import blanked, day_only, mid_month, year_only
 from cohortgate.operators.tablesets import TableSet
 from cohortgate.operators.visits import MEASURES
@@ -21,6 +23,7 @@ from cohortgate.plans.studies import (
     PackedNumbers,
     RosterStudy,
 )
+from cohortgate.sources.case_reports import FREE_TEXT_FIELDS
 
 # The deny-lists and extract queries that data managers edit.
 POLICY_FOLDER = f"file:{Path(__file__).resolve().with_name('policy').as_posix()}"
@@ -64,12 +67,22 @@ EXTRACTS = {
 }
 LINKED_FORMS = ("randomisations", "visits", "deaths")
 
-ALDER = LinkedStudy(name="Alder", extracts=EXTRACTS)
-BIRCH = LinkedStudy(name="Birch", extracts=EXTRACTS, excluded=("deaths",))
-FERN = LinkedStudy(
-    name="Fern", shared_labels=("Fern/Cedar",), extracts=EXTRACTS, genomes_by_patient=True
+# What an extract written in SQL must not release: initials, health numbers, staff names, free text
+# and raw received files, and of a birth date more than its year.
+IDENTIFYING_FIELDS = FieldPolicy(
+    denied=(
+        *("initf03", "patinitials", "form_initials", "nhsnof03", "nhsno"),
+        *("compby", "regconsultant", "invname"),
+        *("comments", "deadcausoth", "mhother", "ct_node_spec", *FREE_TEXT_FIELDS),
+        *("body", "workbook"),
+    ),
+    year_only=("dob", "regdob", "form_dob"),
 )
 
+ALDER = LinkedStudy(name="Alder", extracts=EXTRACTS, identifying=IDENTIFYING_FIELDS)
+BIRCH = replace(ALDER, name="Birch", excluded=("deaths",))
+FERN = replace(ALDER, name="Fern", shared_labels=("Fern/Cedar",), genomes_by_patient=True)
+
 ROSTER_FORMS = ("registrations", "baselines")
 BIRTH_YEARS = {"regdob": "regyob"}
 _IDENTIFYING = ("PatInitials", "NHSNo", "REGConsultant", "CompBy", "INVName")

@@ -2,7 +2,7 @@
 
 A release is the folder ``<output>/<study>/<date>``::
 
-    tables/     tab-separated text, the only part that researchers get
+    tables/     tab-separated text, a folder or a file per table: all that researchers get
     snapshot/   the same tables with their types, if the study asks for it
     cohort/     who was released, as decided by the first run
     audit/      manifests and profiles, which also cover people who are not released
@@ -22,6 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortgate import files
+from cohortgate.operators.exposure import ExtractAudit
 from cohortgate.operators.tablesets import TableSet, literal_rows
 from cohortgate.plans.studies import CONSENT, Extract, Inputs, LinkedStudy, Study
 from cohortgate.sinks.resumable import (
@@ -60,15 +61,21 @@ class Release:
         return self.findings is None
 
 
+def study_folder(output: str, study: Study) -> str:
+    return f"{output}/{files.folder_name(study.folder)}"
+
+
 def release_path(output: str, study: Study, release_date: date) -> str:
-    return f"{output}/{files.folder_name(study.folder)}/{release_date.isoformat()}"
+    return f"{study_folder(output, study)}/{release_date.isoformat()}"
+
 
+def unfinished_date(spark: SparkSession, folder: str, sealed_in: str | None = None) -> date | None:
+    """The date of the latest release in a folder, if that stopped halfway.
 
-def _unfinished_date(spark: SparkSession, output: str, study: Study) -> date | None:
-    """The date of the study's latest release, if that stopped halfway."""
-    folder = f"{output}/{files.folder_name(study.folder)}"
+    ``sealed_in`` names the folder that finished releases are moved to, if they are.
+    """
     dated = [name for name in files.list_names(spark, folder) if re.fullmatch(_DATE, name)]
-    stopped = dated and not is_complete(spark, f"{folder}/{dated[-1]}")
+    stopped = dated and not is_complete(spark, f"{sealed_in or folder}/{dated[-1]}")
     return date.fromisoformat(dated[-1]) if stopped else None
 
 
@@ -94,6 +101,10 @@ def seal_export(path: str, expected: DataFrame) -> DataFrame:
 class ReleaseRun(ResumableRun):
     """The steps of writing one release. Each skips what an earlier run has finished."""
 
+    def __init__(self, spark: SparkSession, path: str, single_files: bool = False):
+        super().__init__(spark, path)
+        self.single_files = single_files
+
     def fix_cohort(self, cohort: TableSet) -> TableSet:
         """Store the cohort, so that all tables and all runs see the same state of consent."""
 
@@ -110,7 +121,13 @@ class ReleaseRun(ResumableRun):
 
     def write_table(self, name: str, df: DataFrame) -> Receipt:
         part = f"tables/{files.folder_name(name)}"
-        return self.produce(part, lambda path: write_release_tsv(df, path)._asdict())
+
+        def write(path: str) -> Receipt:
+            return write_release_tsv(df, path, single_file=self.single_files)._asdict()
+
+        if self.single_files:
+            return self.produce_file(f"{part}.txt", write)
+        return self.produce(part, write)
 
     def seal(self, receipts: Mapping[str, Receipt]) -> None:
         report = seal_export(self.path, written_sizes(self.spark, receipts))
@@ -165,7 +182,7 @@ def release_study(
     complete one raises :class:`AlreadyCompleteError`.
     """
     spark = data[CONSENT].sparkSession
-    day = release_date or _unfinished_date(spark, output, study) or date.today()
+    day = release_date or unfinished_date(spark, study_folder(output, study)) or date.today()
     path = release_path(output, study, day)
     if is_complete(spark, path):
         raise AlreadyCompleteError(path)
@@ -174,7 +191,8 @@ def release_study(
         findings = blocking_findings(study, inputs, output)
         if findings is not None:
             return Release(path, findings=findings)
-    return ReleaseRun(spark, path).publish(study, inputs, study.select_cohort(inputs))
+    run = ReleaseRun(spark, path, study.single_files)
+    return run.publish(study, inputs, study.select_cohort(inputs))
 
 
 def with_extract_folder(
@@ -182,9 +200,13 @@ def with_extract_folder(
 ) -> tuple[LinkedStudy, TableSet]:
     """The study with a folder of SQL files in place of its own extracts, and the tables for it.
 
-    The queries see only the study's rows. Their results are checked and gated like any extract.
+    The queries see only the study's rows. Their results are checked and gated like any extract. If
+    a column uses one of the study's identifying fields, under whatever name, this raises
+    :class:`cohortgate.operators.exposure.ExposedFieldError` before a row is read.
     """
-    results = run_extracts(data[CONSENT].sparkSession, folder, data, study.excluded, study.own_rows)
+    spark = data[CONSENT].sparkSession
+    results = run_extracts(spark, folder, data, study.excluded, study.own_rows)
+    ExtractAudit(spark, results, study.identifying).refuse_exposed()
     queried = replace(study, extracts={name: Extract(f"{name}.sql") for name in results})
     return queried, ChainMap({f"{name}.sql": df for name, df in results.items()}, data)
 
@@ -196,9 +218,11 @@ def release_extract_folder(
     return release_study(*with_extract_folder(study, data, folder), output, release_date)
 
 
-def write_release_set(spark: SparkSession, tables: TableSet, path: str) -> Release:
+def write_release_set(
+    spark: SparkSession, tables: TableSet, path: str, single_files: bool = False
+) -> Release:
     """Write, verify and seal tables that the caller has already gated."""
-    run = ReleaseRun(spark, path)
+    run = ReleaseRun(spark, path, single_files)
     receipts = run_each(spark, lambda name: run.write_table(name, tables[name]), tables)
     run.seal(receipts)
     return Release(path, tables, receipts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections import ChainMap, Counter
+from collections import ChainMap
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -16,9 +16,11 @@ from cohortgate.operators import cohort as cohorts
 from cohortgate.operators import doubts, gates, genomes, profiling
 from cohortgate.operators import roster as rosters
 from cohortgate.operators.disclosure import free_text_values
-from cohortgate.operators.joins import keep_members, key_set, splittable
+from cohortgate.operators.exposure import FieldPolicy
+from cohortgate.operators.joins import join_in_lots, keep_members, key_set, splittable
 from cohortgate.operators.projection import (
     Field,
+    blanked,
     check_denylist,
     project_allowlist,
     redact_columns,
@@ -28,7 +30,7 @@ from cohortgate.operators.tablesets import TableSet, stack, stack_named
 from cohortgate.sinks.text import write_audit_tsv, write_release_tsv
 from cohortgate.sources.forms import form_tables, header_has, records_to_store, rejected_records
 from cohortgate.sources.tables import inbox
-from cohortgate.workspace import materialize, run_together
+from cohortgate.workspace import materialize, run_each, run_together
 
 CONSENT, LINKS, SEQUENCING = "consent_manifest", "trial_links", "sequencing_manifest"
 GENOMES = "genomes"
@@ -50,13 +52,15 @@ class Study(ABC):
 
     ``shared_labels`` are further consent labels that count for it. With ``require_sequenced``,
     only the forms of sequenced participants count. With ``snapshot``, a typed copy of the release
-    is kept beside the text.
+    is kept beside the text. With ``single_files``, each table is one ``<name>.txt`` instead of a
+    folder of parts.
     """
 
     name: str
     shared_labels: tuple[str, ...] = ()
     require_sequenced: bool = False
     snapshot: bool = False
+    single_files: bool = False
 
     @property
     def folder(self) -> str:
@@ -121,10 +125,23 @@ class Extract:
     rows: str = "true"
 
     def __post_init__(self):
-        names = [getattr(entry, "name", entry) for entry in self.fields or ["patno"]]
-        if "patno" not in names:
+        if self.fields and "patno" not in self._by_name():
             raise ValueError(f"an extract of {self.source} must release patno")
 
+    def _by_name(self) -> dict[str, Field | str]:
+        return {getattr(entry, "name", entry): entry for entry in self.fields}
+
+    def without(self, *names: str) -> Extract:
+        """The same extract less some of its listed fields."""
+        fields = self._by_name()
+        for name in names:
+            del fields[name]
+        return replace(self, fields=list(fields.values()))
+
+    def blanking(self, name: str) -> Extract:
+        """The same extract with one field emptied in its place."""
+        return replace(self, fields=list({**self._by_name(), name: blanked(name)}.values()))
+
     def of(self, tables: TableSet) -> DataFrame:
         return project_allowlist(tables[self.source].where(self.rows), self.fields)
 
@@ -139,6 +156,8 @@ class LinkedStudy(Study):
     Findings that would stop the release can instead be withheld, and listed among its audit tables:
     ``settle_forms`` does so for consent forms, and ``settle_links`` for patnos. The key checks
     still run on what is left.
+
+    ``identifying`` names the fields that extracts written in SQL must not let out.
     """
 
     extracts: Mapping[str, Extract]
@@ -146,18 +165,29 @@ class LinkedStudy(Study):
     genomes_by_patient: bool = False
     settle_forms: bool = False
     settle_links: bool = False
+    identifying: FieldPolicy = FieldPolicy()
 
     @property
     def active_extracts(self) -> dict[str, Extract]:
         return {name: each for name, each in self.extracts.items() if name not in self.excluded}
 
+    def _slices(self) -> dict[str, list[str]]:
+        """By source table, the row condition of each extract that reads it."""
+        slices = {}
+        for extract in self.active_extracts.values():
+            slices.setdefault(extract.source, []).append(extract.rows)
+        return slices
+
     def links(self, inputs: Inputs) -> DataFrame:
         links = self.own_rows(inputs.shared[LINKS])
         return links if present(links, "trial") else links.withColumn("trial", F.lit(self.name))
 
     def load(self, data: TableSet) -> Inputs:
-        sources = (extract.source for extract in self.active_extracts.values())
-        forms = {source: self.own_rows(data[source]) for source in dict.fromkeys(sources)}
+        # Rows that no extract takes are not released, so their keys must not stop the release.
+        forms = {
+            source: self.own_rows(data[source]).where(" OR ".join(f"({rows})" for rows in slices))
+            for source, slices in self._slices().items()
+        }
         inputs = Inputs(data, self.own_consent(data), forms)
         if self.settle_forms:
             consent, withheld = doubts.settle_forms(inputs.consent)
@@ -209,19 +239,19 @@ class LinkedStudy(Study):
         return {"members": members, "genome_keys": keys}
 
     def released_genomes(self, inputs: Inputs, cohort: TableSet) -> DataFrame:
-        return inputs.shared[SEQUENCING].join(cohort["genome_keys"], "patientid")
+        return join_in_lots(inputs.shared[SEQUENCING], cohort["genome_keys"], "patientid")
 
     def tables(self, inputs: Inputs, cohort: TableSet) -> TableSet:
         gated = cohorts.filter_set_by_cohort(inputs.forms, cohort["members"], "patno", unique=True)
-        extracts = self.active_extracts
         # A source that feeds several extracts is gated once, and sorted so that each extract can
         # skip the row groups of the others.
-        for source, uses in Counter(each.source for each in extracts.values()).items():
-            if uses > 1:
-                slices = {each.rows for each in extracts.values() if each.source == source}
-                order = [F.expr(rows) for rows in sorted(slices)]
-                gated[source] = materialize(gated[source].sortWithinPartitions(*order))
-        tables = {name: each.of(gated) for name, each in extracts.items()}
+        shared = {
+            source: gated[source].sortWithinPartitions(*map(F.expr, sorted(set(slices))))
+            for source, slices in self._slices().items()
+            if len(slices) > 1
+        }
+        gated |= run_each(inputs.consent.sparkSession, lambda s: materialize(shared[s]), shared)
+        tables = {name: each.of(gated) for name, each in self.active_extracts.items()}
         if GENOMES not in self.excluded:
             tables[GENOMES] = self.released_genomes(inputs, cohort)
         return tables
@@ -383,10 +413,10 @@ class RosterStudy(Study):
             forms[name] = redact_columns(forms[name], present(forms[name], "trialno"))
         return cohorts.filter_set_mixed_keys(
             {name: df for name, df in forms.items() if df.columns},
-            {self.key: roster},
+            {self.key: roster.where("export_to_research")},
             routes={name: self.key for name, df in forms.items() if present(df, self.key)},
             keyless=self.keyless,
-            gate=rosters.attach_trialno,
+            gate=lambda form, _, key: rosters.attach_trialno(form, roster, key),
         )
 
     def released_genomes(self, inputs: Inputs, roster: DataFrame) -> DataFrame:

@@ -74,14 +74,25 @@ _FORMS = {
     },
 }
 
-# By table and form, each field's type. The staff name is left undeclared, so it is never even read.
+STAFF_NAME = "compby"
+
+# By table and form, each field's type.
 CASE_REPORTS = {
     table: {
-        form: dict(f"{field}:string".split(":")[:2] for field in fields.split())
+        form: dict(f"{field}:string".split(":")[:2] for field in (*fields.split(), STAFF_NAME))
         for form, fields in forms.items()
     }
     for table, forms in _FORMS.items()
 }
+FREE_TEXT_FIELDS = sorted(
+    {
+        field
+        for forms in CASE_REPORTS.values()
+        for fields in forms.values()
+        for field in fields
+        if field.endswith("oth")
+    }
+)
 
 
 def table_schema(table: str) -> str:

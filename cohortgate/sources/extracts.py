@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortgate import files
 from cohortgate.functions.columns import quoted
 from cohortgate.functions.dates import register_sql_functions
+from cohortgate.operators.lineage import as_source
 from cohortgate.operators.tablesets import TableSet
 
 Restriction = Callable[[DataFrame], DataFrame]
@@ -27,7 +28,8 @@ def run_extracts(
     """Evaluate each ``<name>.sql`` in a folder, except those in ``exclude``, as the table ``name``.
 
     A query may call ``month_to_date``. It sees ``tables`` under their names, as ``restrict`` leaves
-    them. They are bound for that query alone, so two studies can run in one session.
+    them. They are bound for that query alone, so two studies can run in one session. The results
+    can be traced back to them with :func:`cohortgate.operators.lineage.trace`.
     """
     register_sql_functions(spark)
     names = [file[:-4] for file in files.list_names(spark, folder) if file.endswith(".sql")]
@@ -51,10 +53,20 @@ def _evaluate(
     body = query.replace("{", "{{").replace("}", "}}")
     return spark.sql(
         f"WITH {views} SELECT * FROM (\n{body}\n)",
-        **{slot: restrict(tables[name]) for slot, name in used.items()},
+        **{slot: as_source(name, restrict(tables[name])) for slot, name in used.items()},
     )
 
 
 def starter_extract(name: str, df: DataFrame) -> str:
     """A query that names every column of a table, to be edited down to what may be released."""
     return "SELECT\n    " + ",\n    ".join(map(quoted, df.columns)) + f"\nFROM {quoted(name)}\n"
+
+
+def write_starter_extracts(spark: SparkSession, tables: TableSet, folder: str) -> list[str]:
+    """Write ``<table>.sql`` for each table that has none yet, and name those. Edits are kept."""
+    there = files.list_names(spark, folder)
+    missing = [name for name in tables if f"{name}.sql" not in there]
+    for name in missing:
+        query = starter_extract(name, tables[name])
+        files.write_text(spark, f"{folder}/{name}.sql", query, editable=True)
+    return missing
