@@ -1,11 +1,11 @@
 """The results of :mod:`cohortgate.jobs.exports`, as DuckDB SQL."""
 
 
-def _one_line(column: str) -> str:
+def one_line(column: str) -> str:
     return rf"regexp_replace({column}, '[\t\r\n]', ' ', 'g')"
 
 
-def _plain(column: str) -> str:
+def plain_number(column: str) -> str:
     """Fifteen digits, placed by their exponent within a long run of zeros that is then trimmed."""
     scientific = f"printf('%.14e', abs({column}))"
     padded = f"(repeat('0', 400) || replace({scientific}[1:16], '.', '') || repeat('0', 400))"
@@ -16,7 +16,7 @@ def _plain(column: str) -> str:
 
 
 def _quoted(column: str) -> str:
-    return rf"""coalesce('"' || replace({_one_line(column)}, '"', '\"') || '"', 'NA')"""
+    return rf"""coalesce('"' || replace({one_line(column)}, '"', '\"') || '"', 'NA')"""
 
 
 def _flag(column: str) -> str:
@@ -25,8 +25,9 @@ def _flag(column: str) -> str:
 
 WRITE_RELEASE_TSV = f"""
 SELECT concat_ws(chr(9), visit_id, coalesce(patno::VARCHAR, ''), entered_at::DATE,
-                 {_plain("hb")}, {_plain("mrdpct")}, coalesce(upper(comment_flagged::VARCHAR), ''),
-                 coalesce({_one_line("comments")}, '')) AS line
+                 {plain_number("hb")}, {plain_number("mrdpct")},
+                 coalesce(upper(comment_flagged::VARCHAR), ''),
+                 coalesce({one_line("comments")}, '')) AS line
 FROM visits
 """
 

@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import present
-from cohortgate.operators.cohort import PARTICIPANT, filter_trial
+from cohortgate.operators.cohort import (
+    PARTICIPANT,
+    describe_cohort,
+    filter_set_by_cohort,
+    filter_trial,
+)
 from cohortgate.operators.consent import current_consent
 from cohortgate.operators.joins import keep_members, per_key
+from cohortgate.operators.profiling import fill_profile
 from cohortgate.operators.tablesets import TableSet, literal_rows, stack, stack_named
 from cohortgate.operators.visits import diff_releases, latest_visits
-from cohortgate.plans import amendments, joint_cohort, programme
-from cohortgate.plans.catalog import CATALOG
+from cohortgate.plans import amendments, handover, joint_cohort, programme
+from cohortgate.plans.catalog import CATALOG, SETTLED_CATALOG
 from cohortgate.plans.programme import ALDER, BIRCH, FERN, linked_cohort
 from cohortgate.plans.refresh import refresh_programme
 from cohortgate.plans.release import Release, release_study, with_extract_folder, written_sizes
-from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, LinkedStudy, Study
+from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, SEQUENCING, LinkedStudy, Study
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.forms import NAMELESS_FORMS
 from cohortgate.sources.released import scan_release
 from cohortgate.sources.tables import TrialTables
-from cohortgate.workspace import output_folder, run_each
+from cohortgate.workspace import materialize, output_folder, run_each
 
 
 def _release(study: Study, data: TableSet, output: str | None, day: date | None) -> Release:
@@ -77,12 +84,25 @@ def _current_cohort(data: TableSet) -> DataFrame:
     return linked_cohort(data, current_consent(data[CONSENT], data["consent_updates"]))
 
 
+def _stored_release(data: TableSet, folder: str | None) -> TableStore:
+    spark = data[CONSENT].sparkSession
+    store = TableStore(spark, output_folder(spark, folder, "release"))
+    if not store.version:
+        extracts = {name: programme.EXTRACTS[name].of(data) for name in programme.LINKED_FORMS}
+        amendments.append_newcomers(store, extracts, linked_cohort(data))
+    return store
+
+
 def release_linked_study(
-    spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release_date: date | None = None,
+    single_files: bool = False,
 ) -> DataFrame:
     """Release Alder through its link table, and count each participant's rows in each table."""
     data = TrialTables(spark, data_dir)
-    release = _release(ALDER, data, output, release_date)
+    release = _release(replace(ALDER, single_files=single_files), data, output, release_date)
     return _rows_per_patno(ALDER, data, release).withColumn("published", F.lit(release.published))
 
 
@@ -146,17 +166,48 @@ def release_genomes_only(
 def release_full_extract_catalog(
     spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
 ) -> DataFrame:
-    """Release the linked studies form by form, and give each extract's rows and outcome."""
+    """Release the linked studies form by form, and profile each column, of a refused study too."""
+    data, output = TrialTables(spark, data_dir), output_folder(spark, output, "releases")
+
+    def profile(name: str) -> DataFrame:
+        study = CATALOG[name]
+        release = release_study(study, data, output, release_date)
+        tables = release.tables
+        if not release.published:
+            inputs = study.load(data)
+            cohort = {part: materialize(df) for part, df in study.select_cohort(inputs).items()}
+            tables = study.tables(inputs, cohort)
+        return fill_profile(tables).withColumn("published", F.lit(release.published))
+
+    return stack_named(run_each(spark, profile, CATALOG), "trial")
+
+
+def release_settled_catalog(
+    spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
+) -> DataFrame:
+    """Release the whole catalog less the people whose keys are in doubt; give each table's rows."""
     data, output = TrialTables(spark, data_dir), output_folder(spark, output, "releases")
 
     def outcomes(name: str) -> DataFrame:
-        release = release_study(CATALOG[name], data, output, release_date)
+        release = release_study(SETTLED_CATALOG[name], data, output, release_date)
         if not release.published:
-            return _table_outcomes(CATALOG[name], data, release).drop("n_participants")
+            return _table_outcomes(SETTLED_CATALOG[name], data, release).drop("n_participants")
         verified = written_sizes(spark, release.receipts)
         return verified.selectExpr("table_name", "nrows AS n_rows", "'written' AS outcome")
 
-    return stack_named(run_each(spark, outcomes, CATALOG), "trial")
+    return stack_named(run_each(spark, outcomes, SETTLED_CATALOG), "trial")
+
+
+def hand_over_single_files(
+    spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
+) -> DataFrame:
+    """Hand each linked study over as one text file per table, and give the packing lists."""
+    data, output = TrialTables(spark, data_dir), output_folder(spark, output, "hand_over")
+    consent = programme.linked_consent(data)
+    cohort = materialize(describe_cohort(consent, data[LINKS], data[SEQUENCING]))
+    gated = filter_set_by_cohort(data.pick("visits", "randomisations"), cohort, unique=True)
+    tables = {**{name: programme.EXTRACTS[name].of(gated) for name in gated}, "cohort": cohort}
+    return handover.hand_over_studies(programme.LINKED_STUDIES, tables, output, release_date)
 
 
 def release_from_extract_folder(
@@ -184,7 +235,7 @@ def release_sequenced_cohort(
         TrialTables(spark, data_dir),
         {name: programme.EXTRACTS[name] for name in programme.LINKED_FORMS},
         output_folder(spark, output, "joint_release"),
-        release_date or date.today(),
+        release_date,
         require_sequenced,
     ).tables
     member, listing = joint_cohort.MEMBER, joint_cohort.COHORT
@@ -226,14 +277,21 @@ def withdrawal_purge(spark: SparkSession, data_dir: str, output: str | None = No
     If ``output`` holds no release yet, one is stored first, under the unedited consent manifest.
     """
     data = TrialTables(spark, data_dir)
-    store = TableStore(spark, output_folder(spark, output, "release"))
-    if not store.version:
-        extracts = {name: programme.EXTRACTS[name].of(data) for name in programme.LINKED_FORMS}
-        amendments.append_newcomers(store, extracts, linked_cohort(data))
-    removed = amendments.purge_withdrawn(store, _current_cohort(data))
+    removed = amendments.purge_withdrawn(_stored_release(data, output), _current_cohort(data))
     return removed.select(*PARTICIPANT, *(f"n_{name}" for name in programme.LINKED_FORMS))
 
 
+def locate_withdrawn(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell from the stored release's index, without purging, which tables hold each leaver.
+
+    If ``output`` holds no release yet, one is stored first, under the unedited consent manifest.
+    """
+    data = TrialTables(spark, data_dir)
+    entries = amendments.locate_withdrawn(_stored_release(data, output), _current_cohort(data))
+    released = F.when(F.col("table_name").isin(*programme.LINKED_FORMS), F.col("table_name"))
+    return entries.groupBy(*PARTICIPANT).agg(F.sort_array(F.collect_set(released)).alias("tables"))
+
+
 def publish_amended_release(
     spark: SparkSession,
     data_dir: str,
@@ -257,10 +315,10 @@ def publish_amended_release(
     paths = amendments.publish_amended(
         store,
         tables,
-        filter_trial(_current_cohort(data), trials),
+        _current_cohort(data),
         programme.LINKED_STUDIES,
         output_folder(spark, output, "releases"),
-        release_date or date.today(),
+        release_date,
         markers,
     )
     return (

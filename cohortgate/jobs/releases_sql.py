@@ -1,5 +1,7 @@
 """The results of :mod:`cohortgate.jobs.releases`, as DuckDB SQL."""
 
+from cohortgate.jobs.cohorts_sql import RELEASED_RANDOMISATIONS, RELEASED_VISITS, RESOLVE_COHORT
+from cohortgate.jobs.exports_sql import one_line, plain_number
 from cohortgate.jobs.linkage_sql import HARVEST_IDENTIFIERS
 from cohortgate.jobs.shared_sql import (
     BIRTH_YEAR,
@@ -15,6 +17,7 @@ from cohortgate.jobs.shared_sql import (
     through_roster,
 )
 from cohortgate.plans.catalog import CATALOG
+from cohortgate.sources.case_reports import CASE_REPORTS
 
 
 def _linked_study(trial: str, tables: tuple[str, ...]) -> str:
@@ -80,6 +83,94 @@ LEFT JOIN links l ON l.trialno = c.trialno
 WHERE s.patientid IN (SELECT patientid FROM consent WHERE eligible)
 """
 
+_FORM_FIELDS = {form: fields for forms in CASE_REPORTS.values() for form, fields in forms.items()}
+_FORM_ROWS = ", ".join(
+    f"{form} AS (SELECT trial, patno, unnest({form}) FROM {table} WHERE {form} IS NOT NULL)"
+    for table, forms in CASE_REPORTS.items()
+    for form in forms
+)
+_OTHER_FIELDS = {
+    "randomisations": "dob sexf03 racef03 trialnof03",
+    "deaths": "deaddaten deadcaus deadcausoth deadcausdetail deaddisstat othtxdeath seccand",
+    "trial_links": "trialno v5_addition",
+    "genomes": """patientid sample_well sample_id deliveryid delivery_date path bam_date bam_size
+        status delivery_version build trialno""",
+}
+_LEFT_OUT = (
+    ("Alder", "seccandeath", "secctypeoth"),
+    ("Fern", "randomisations", "racef03"),
+    ("Fern", "randomisations", "trialnof03"),
+)
+
+
+def _catalog_column(trial: str, table: str, field: str) -> str | None:
+    """What a study makes of a field: the name, count and latest date of the column, if any."""
+    name, value, is_date = field, f"t.{field}", field.endswith(("_date", "sdate"))
+    if not (trial == "Fern" and table in _FORM_FIELDS):
+        if field == "compby" or (trial, table, field) in _LEFT_OUT:
+            return None
+        if field.endswith("daten"):
+            name, value, is_date = field[:-1], mid_month(field), True
+        if field.endswith("oth") or (trial, table, name) == ("Birch", "medhist", "lymassessdate"):
+            value = "NULL"
+    name, value = "yobf03" if name == "dob" else name, "true" if name == "v5_addition" else value
+    latest = f"max({value if is_date else 'NULL'})::DATE"
+    return f"{{'column_name': '{name}', 'n_values': count({value}), 'last_date': {latest}}}"
+
+
+def _catalog_profile(trial: str) -> str:
+    tables = tuple(CATALOG[trial].extracts)
+    gated = f"trial = '{trial}' AND patno IN (SELECT patno FROM members)"
+    by_patient = "patientid IN (SELECT patientid FROM consent WHERE eligible)"
+    profiles = []
+    for table in (*tables, "genomes"):
+        fields = ["patno", *(_FORM_FIELDS.get(table) or _OTHER_FIELDS[table].split())]
+        columns = filter(None, (_catalog_column(trial, table, field) for field in fields))
+        profiles.append(
+            f"""SELECT '{table}' AS table_name, count(*) AS n_rows, [{", ".join(columns)}] AS found
+            FROM {table} t WHERE {by_patient if (trial, table) == ("Fern", "genomes") else gated}"""
+        )
+    return f"""(
+    WITH {_FORM_ROWS}, {_linked_study(trial, tables)},
+    genomes AS (
+        SELECT s.*, l.* FROM sequencing_manifest s JOIN consent c USING (patientid)
+        LEFT JOIN links l ON l.trialno = c.trialno
+    )
+    SELECT '{trial}' AS trial, table_name, c.column_name, n_rows, c.n_values, c.last_date,
+           (FROM verdict) AS published
+    FROM (SELECT table_name, n_rows, unnest(found) AS c FROM ({" UNION ALL ".join(profiles)})))"""
+
+
+RELEASE_FULL_EXTRACT_CATALOG = " UNION ALL ".join(map(_catalog_profile, CATALOG))
+
+
+def _packed(name: str, rows: str, columns: str) -> str:
+    """A table's entry in each trial's packing list. A ``*`` marks the columns of doubles."""
+    names = columns.replace("*", "").split()
+    values = (
+        plain_number(column[:-1]) if "*" in column else one_line(f"r.{column}::VARCHAR")
+        for column in columns.split()
+    )
+    n_bytes = " + ".join(f"coalesce(strlen({value}), 0) + 1" for value in values)
+    return f"""
+    SELECT t.trial, '{name}.txt' AS file_name, array_to_string({names}, chr(9)) AS header,
+           count(patno) AS n_rows, count(DISTINCT patno) AS n_participants,
+           {len(names)} AS min_fields, {len(names)} AS max_fields,
+           ({len(" ".join(names)) + 1}
+            + coalesce(sum({n_bytes}) FILTER (patno IS NOT NULL), 0))::BIGINT AS n_bytes
+    FROM (SELECT unnest({list(CATALOG)}) AS trial) t LEFT JOIN ({rows}) r ON r.trial = t.trial
+    GROUP BY t.trial"""
+
+
+_VISIT_COLUMNS = """visit_id trial patno timepoint entered_on assessdate fbcdate weight* hb* plts*
+    wbc* alclympcyt* mrdpct* iwcll comments"""
+_RANDOMISATION_COLUMNS = "trial patno yobf03 sexf03 racef03 trialnof03"
+
+HAND_OVER_SINGLE_FILES = f"""
+{_packed("visits", RELEASED_VISITS, _VISIT_COLUMNS)}
+UNION ALL {_packed("randomisations", RELEASED_RANDOMISATIONS, _RANDOMISATION_COLUMNS)}
+UNION ALL {_packed("cohort", RESOLVE_COHORT, "trial patno trialno n_forms sequenced")}
+"""
 
 # The consent forms, links and members that remain once doubtful keys have been withheld.
 SETTLED_COHORT = f"""{FORMS},
@@ -111,7 +202,7 @@ _CATALOG_ROWS = " UNION ALL ".join(
     for trial, study in CATALOG.items()
     for name, extract in study.extracts.items()
 )
-RELEASE_FULL_EXTRACT_CATALOG = f"""
+RELEASE_SETTLED_CATALOG = f"""
 WITH {SETTLED_COHORT},
 genomes AS (
     SELECT study FROM sequencing_manifest s JOIN consent c USING (patientid)
@@ -218,6 +309,13 @@ WITH {_BOTH_COHORTS}
 SELECT trial, patno, {_ROWS_REMOVED} FROM (FROM earlier EXCEPT FROM later) w
 """
 
+LOCATE_WITHDRAWN = f"""
+SELECT trial, patno,
+       list_filter(['deaths', 'randomisations', 'visits'],
+                   lambda name, n: [n_deaths, n_randomisations, n_visits][n] > 0) AS tables
+FROM ({WITHDRAWAL_PURGE})
+"""
+
 PUBLISH_AMENDED_RELEASE = f"""
 WITH {_BOTH_COHORTS}
 SELECT trial, table_name, patno, count(*) AS n_rows,

@@ -76,6 +76,21 @@ def null_profile(tables: TableSet) -> DataFrame:
     )
 
 
+def fill_profile(tables: TableSet) -> DataFrame:
+    """The rows and non-null values of every column, and of a date column the latest."""
+
+    def counts(column: str, kind: str) -> str:
+        latest = f"max({column})" if kind == "date" else "date(NULL)"
+        return f"count(*) AS n_rows, count({column}) AS n_values, {latest} AS last_date"
+
+    return stack_named(
+        {
+            name: _per_column(df, {col: counts(quoted(col), kind) for col, kind in df.dtypes})
+            for name, df in tables.items()
+        }
+    )
+
+
 def value_profile(tables: TableSet) -> DataFrame:
     """The place, nulls and exact number of distinct values of every column."""
 

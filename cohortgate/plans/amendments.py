@@ -1,7 +1,9 @@
 """A stored release that follows consent: newcomers are appended and withdrawals are purged.
 
 The release is a :class:`TableStore` with a ``members`` table beside the released ones, so that an
-amendment changes all of them at once or not at all.
+amendment changes all of them at once or not at all. Each participant's rows are stored together,
+and an index says in which files. A purge therefore costs what the leavers' files hold, not what the
+release holds.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +21,25 @@ from cohortgate.operators.cohort import PARTICIPANT, filter_set_by_cohort
 from cohortgate.operators.joins import drop_members, flag_membership, key_set
 from cohortgate.operators.projection import add_constants
 from cohortgate.operators.tablesets import TableSet, stack, stack_named
-from cohortgate.plans.release import ReleaseRun, release_path
+from cohortgate.plans.release import ReleaseRun, release_path, study_folder, unfinished_date
 from cohortgate.plans.studies import Study
+from cohortgate.sinks import file_index
 from cohortgate.sinks.resumable import AlreadyCompleteError, is_complete
-from cohortgate.sinks.store import TableStore
+from cohortgate.sinks.store import Change, TableStore, in_files
 from cohortgate.sources.released import scan_release
 from cohortgate.workspace import materialize_counted, run_each
 
 MEMBERS, REMOVAL_LOG = "members", "removal_log"
+# The members who joined after the first release.
+ADDITIONS = "additions"
+
+Markers = Mapping[str, str]
+
+_STORED_VERSION = "stored_version"
+
+
+class StoredReleaseMismatchError(ValueError):
+    """The stored release has tables or columns other than those that are to be released."""
 
 
 class PurgeMismatchError(RuntimeError):
@@ -36,30 +50,67 @@ class PurgeUnfinishedWarning(UserWarning):
     """Files from earlier runs may still hold withdrawn rows, until an operator destroys them."""
 
 
+def _personal_names(names: Sequence[str]) -> list[str]:
+    """The tables from which a participant must vanish on withdrawal."""
+    return sorted(set(names) - {REMOVAL_LOG, file_index.INDEX})
+
+
 def _released_names(store: TableStore) -> list[str]:
-    return sorted(set(store.table_names) - {MEMBERS, REMOVAL_LOG})
+    return [name for name in _personal_names(store.table_names) if name not in (MEMBERS, ADDITIONS)]
+
+
+def _check_stored(store: TableStore, tables: TableSet, markers: Markers) -> None:
+    """Refuse a store whose rows would be released beyond the allow-lists, or without newcomers'."""
+    for name in _released_names(store):
+        if name not in tables:
+            raise StoredReleaseMismatchError(f"{store.path} holds {name}, which is not offered")
+        due = {*tables[name].columns, *([markers[name]] if name in markers else [])}
+        if unlike := sorted(due ^ set(store.read(name).columns)):
+            raise StoredReleaseMismatchError(f"{store.path}: {name} differs in columns {unlike}")
+
+
+def _store(store: TableStore, batch: str, tables: TableSet) -> None:
+    with store.change(f"{batch}-{store.version + 1}") as change:
+        run_each(
+            store.spark,
+            lambda name: change.append(name, file_index.clustered(tables[name], PARTICIPANT)),
+            tables,
+        )
+        file_index.index_new_parts(change, list(tables), PARTICIPANT)
+
+
+def _fill_in(store: TableStore, tables: TableSet, markers: Markers) -> None:
+    """Give the earlier members their rows of tables that the release has not held so far."""
+    filled = filter_set_by_cohort(tables, store.read(MEMBERS), unique=True)
+    added = store.read(ADDITIONS, store.read(MEMBERS).schema.toDDL())
+    for name in filled.keys() & markers.keys():
+        filled[name] = flag_membership(filled[name], added, PARTICIPANT, markers[name])
+    _store(store, "filling", filled)
 
 
 def append_newcomers(
-    store: TableStore, tables: TableSet, cohort: DataFrame, markers: Mapping[str, str] | None = None
+    store: TableStore, tables: TableSet, cohort: DataFrame, markers: Markers | None = None
 ) -> int:
     """Add the rows of cohort members whom the release lacks, and say how many people that was.
 
     Earlier files are not touched. ``markers`` names, per table, a column to add that is false in
-    the first release and true in every addition.
+    the first release and true in every addition. A table that the release lacks is first filled in
+    for its members. One that it holds with other columns, or that is not offered, stops the job.
     """
-    is_addition = MEMBERS in store.table_names
+    markers, is_addition = markers or {}, MEMBERS in store.table_names
     newcomers = key_set(cohort, PARTICIPANT)
     if is_addition:
+        _check_stored(store, tables, markers)
+        if lacking := {name: df for name, df in tables.items() if name not in store.table_names}:
+            _fill_in(store, lacking, markers)
         newcomers = drop_members(newcomers, store.read(MEMBERS), PARTICIPANT, unique=True)
     newcomers, n_newcomers = materialize_counted(newcomers)
     if is_addition and not n_newcomers:
         return 0
     added = {**filter_set_by_cohort(tables, newcomers, unique=True), MEMBERS: newcomers}
-    for name, marker in (markers or {}).items():
+    for name, marker in markers.items():
         added[name] = add_constants(added[name], {marker: is_addition})
-    with store.change(f"addition-{store.version + 1}") as change:
-        run_each(store.spark, lambda name: change.append(name, added[name]), added)
+    _store(store, "addition", {**added, ADDITIONS: newcomers} if is_addition else added)
     return n_newcomers
 
 
@@ -94,57 +145,90 @@ def _clear_superseded(store: TableStore) -> None:
     remaining = store.remove_own_superseded()
     if remaining:
         listing = f"{store.path}/to_destroy/{files.unique_name(f'v{store.version}')}.txt"
-        files.write_text(store.spark, listing, "".join(f"{folder}\n" for folder in remaining))
-        message = f"the purge is unfinished until the folders listed in {listing} are destroyed"
+        files.write_text(store.spark, listing, "".join(f"{path}\n" for path in remaining))
+        message = f"the purge is unfinished until all that {listing} lists is destroyed"
         warnings.warn(message, PurgeUnfinishedWarning, stacklevel=3)
 
 
+def _rewrite_their_files(change: Change, withdrawn: DataFrame) -> DataFrame:
+    """Rewrite the files that hold a leaver, count them against the old ones, and log the loss."""
+    store, names = change.store, _personal_names(change.store.table_names)
+    file_index.index_new_parts(change, names, PARTICIPANT)
+    affected = file_index.files_holding(change, withdrawn)
+    before = {
+        name: change.read(name).where(in_files(affected.get(name, ())))
+        for name in _released_names(store)
+    }
+
+    def rewrite(name: str) -> DataFrame:
+        purged = partial(drop_members, members=withdrawn, keys=PARTICIPANT, unique=True)
+        return change.rewrite(name, affected[name], purged)
+
+    rewritten = run_each(store.spark, rewrite, affected)
+    after = {name: rewritten.get(name, unchanged) for name, unchanged in before.items()}
+    removed, n_wrong = _removal_log(before, after, withdrawn)
+    if n_wrong:
+        raise PurgeMismatchError(f"{n_wrong} participants have wrong row counts in {store.path}")
+    file_index.forget_files(change, affected)
+    file_index.index_new_parts(change, names, PARTICIPANT)
+    return change.append(REMOVAL_LOG, removed)
+
+
+def locate_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
+    """Each ``table_name`` and ``data_file`` that a purge would rewrite, and for whom."""
+    return drop_members(store.read(file_index.INDEX), cohort, PARTICIPANT)
+
+
 def purge_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
     """Remove the members who are no longer in the cohort, and return the rows removed per person.
 
-    The purged tables are counted against the old ones before they take their place. Old folders
-    that this run wrote are then deleted. Those of earlier runs are not the library's to delete:
-    every purge lists them under ``to_destroy`` and warns that it is unfinished, until they are
-    gone.
+    Only the files that hold a leaver are read and rewritten, and the new ones are counted against
+    the old before they take their place. Old files that this run wrote are then deleted. Those of
+    earlier runs are not the library's to delete: every purge lists them under ``to_destroy`` and
+    warns that it is unfinished, until they are gone.
     """
-    removed = _replace_tables(store, cohort)
+    withdrawn, n_withdrawn = materialize_counted(
+        drop_members(store.read(MEMBERS), cohort, PARTICIPANT)
+    )
+    none = {f"n_{name}": F.lit(0).cast("bigint") for name in _released_names(store)}
+    removed = withdrawn.withColumns(none)
+    if n_withdrawn:
+        with store.change(f"purge-{store.version + 1}") as change:
+            removed = _rewrite_their_files(change, withdrawn)
     _clear_superseded(store)
     return removed
 
 
-def _replace_tables(store: TableStore, cohort: DataFrame) -> DataFrame:
-    names = _released_names(store)
-    before = {name: store.read(name) for name in names}
-    withdrawn, n_withdrawn = materialize_counted(
-        drop_members(store.read(MEMBERS), cohort, PARTICIPANT)
-    )
-    if not n_withdrawn:
-        return withdrawn.withColumns({f"n_{name}": F.lit(0).cast("bigint") for name in names})
-    purged = {
-        name: drop_members(store.read(name), withdrawn, PARTICIPANT, unique=True)
-        for name in (*names, MEMBERS)
-    }
-    with store.change(f"purge-{store.version + 1}") as change:
-        after = run_each(store.spark, lambda name: change.replace(name, purged[name]), purged)
-        removed, n_wrong = _removal_log(before, {name: after[name] for name in names}, withdrawn)
-        if n_wrong:
-            raise PurgeMismatchError(
-                f"{n_wrong} participants have wrong row counts in {store.path}"
-            )
-        return change.append(REMOVAL_LOG, removed)
+def _begun_from(store: TableStore, path: str) -> int | None:
+    """The version of the store that a dated folder publishes, once it has been begun."""
+    receipt = f"{path}/{_STORED_VERSION}"
+    return files.read_json(store.spark, receipt) if files.exists(store.spark, receipt) else None
 
 
-def _publish_study(store: TableStore, study: Study, path: str) -> None:
-    spark, receipt = store.spark, f"{path}/stored_version"
-    if files.exists(spark, receipt) and files.read_json(spark, receipt) != store.version:
+def _resumable_date(store: TableStore, studies: Sequence[Study], output: str) -> date | None:
+    """The date under which a run that stopped was publishing this very version, if one was."""
+    for study in studies:
+        day = unfinished_date(store.spark, study_folder(output, study))
+        if day and _begun_from(store, release_path(output, study, day)) == store.version:
+            return day
+    return None
+
+
+def _begin(store: TableStore, path: str) -> None:
+    version = _begun_from(store, path)
+    if version is None and is_complete(store.spark, path):
+        raise AlreadyCompleteError(path)
+    if version is None:
+        files.write_json(store.spark, f"{path}/{_STORED_VERSION}", store.version)
+    elif version != store.version:
         raise FileExistsError(f"{path} was begun before the last amendment: choose another date")
-    if not files.exists(spark, receipt):
-        if is_complete(spark, path):
-            raise AlreadyCompleteError(path)
-        files.write_json(spark, receipt, store.version)
+
+
+def _publish_study(store: TableStore, study: Study, path: str) -> None:
+    spark = store.spark
     if is_complete(spark, path):
         return
-    run = ReleaseRun(spark, path)
+    run = ReleaseRun(spark, path, study.single_files)
     tables = {name: study.own_rows(store.read(name)) for name in _released_names(store)}
     receipts = run_each(spark, lambda name: run.write_table(name, tables[name]), tables)
     written = stack(df.select("patno") for df in scan_release(spark, f"{path}/tables").values())
@@ -160,17 +244,23 @@ def publish_amended(
     cohort: DataFrame,
     studies: Sequence[Study],
     output: str,
-    release_date: date,
-    markers: Mapping[str, str] | None = None,
+    release_date: date | None = None,
+    markers: Markers | None = None,
 ) -> dict[str, str]:
     """Bring a stored release up to the cohort, and write it as a dated text release per study.
 
-    A folder is marked complete once its text has been counted and found to hold members only. Gives
-    the folders by study. A rerun finishes those that are incomplete, unless consent has changed.
+    Stored members of other trials stay as they are. A folder is marked complete once its text has
+    been counted and found to hold members only. Gives the folders by study. Unless consent has
+    changed, a rerun finishes those that are incomplete, without a date given also on a later day.
     """
-    append_newcomers(store, tables, cohort, markers)
-    purge_withdrawn(store, cohort)
     by_name = {study.name: study for study in studies}
-    paths = {study.name: release_path(output, study, release_date) for study in studies}
+    of_these = F.col("trial").isin(list(by_name))
+    cohort = cohort.where(of_these).select(*PARTICIPANT)
+    append_newcomers(store, tables, cohort, markers)
+    purge_withdrawn(store, cohort.union(store.read(MEMBERS).where(~of_these)))
+    day = release_date or _resumable_date(store, studies, output) or date.today()
+    paths = {study.name: release_path(output, study, day) for study in studies}
+    for path in paths.values():
+        _begin(store, path)
     run_each(store.spark, lambda name: _publish_study(store, by_name[name], paths[name]), paths)
     return paths

@@ -9,11 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortgate.operators.cohort import TRIAL_NUMBER, eligible_forms
-from cohortgate.operators.joins import flag_membership, keep_members, key_set, per_key
+from cohortgate.operators.cohort import TRIAL_NUMBER, eligible_forms, filter_set_by_cohort
+from cohortgate.operators.joins import flag_membership, key_set, per_key
 from cohortgate.operators.projection import deidentify
 from cohortgate.operators.tablesets import TableSet, stack
-from cohortgate.plans.release import Release, ReleaseRun
+from cohortgate.plans.release import Release, ReleaseRun, unfinished_date
 from cohortgate.plans.studies import CONSENT, GENOMES, SEQUENCING, Extract, RosterStudy, Study
 from cohortgate.sinks.text import write_audit_tsv
 from cohortgate.workspace import run_each, run_together
@@ -44,17 +44,19 @@ def release_joint_cohort(
     data: TableSet,
     extracts: Mapping[str, Extract],
     output: str,
-    release_date: date,
+    release_date: date | None = None,
     require_sequenced: bool = True,
 ) -> Release:
     """Write the cohort list, forms and genomes of all studies to ``<output>/<date>``.
 
     ``extracts`` are the forms that are keyed by patno. Repeated consent forms and links neither
     multiply rows nor stop the release. ``audit/left_out`` lists the eligible forms that admit
-    nobody, and why. A release that stopped halfway is finished with the cohort it began with.
+    nobody, and why. A release that stopped halfway is finished with the cohort it began with, and
+    without a date given also under the date it began with. A new one then takes today's.
     """
     spark = data[CONSENT].sparkSession
-    run = ReleaseRun(spark, f"{output}/{release_date.isoformat()}")
+    day = release_date or unfinished_date(spark, output) or date.today()
+    run = ReleaseRun(spark, f"{output}/{day.isoformat()}")
     eligible = eligible_forms(stack(study.own_consent(data) for study in studies))
     eligible = eligible.select("consent_id", *TRIAL_NUMBER, "patientid")
     fixed = run.fix_cohort(
@@ -72,8 +74,7 @@ def release_joint_cohort(
         COHORT: per_key(admitted, MEMBER, F.min("trialno").alias("trialno")),
         GENOMES: data[SEQUENCING].join(key_set(admitted, [*MEMBER, "patientid"]), "patientid"),
     }
-    for name, df in _forms(studies, data, extracts).items():
-        tables[name] = keep_members(df, admitted, MEMBER)
+    tables |= filter_set_by_cohort(_forms(studies, data, extracts), admitted, MEMBER)
     left_out = flag_membership(fixed["forms"], fixed["ids"], TRIAL_NUMBER, "has_clinical_id")
     left_out = left_out.where(~(qualifies & F.col("has_clinical_id")))
     receipts, _ = run_together(

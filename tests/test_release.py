@@ -1,4 +1,3 @@
-import shutil
 import warnings
 from dataclasses import replace
 from datetime import date, datetime
@@ -239,6 +238,16 @@ def test_a_release_with_a_stray_table_is_not_sealed(spark, tmp_path):
     assert not is_complete(spark, f"{tmp_path}/bad")
 
 
+# Where a study's extract departs from the usual rule: a column's value, or None to leave it out.
+DEPARTURES = {
+    ("Alder", "trial_links"): {"v5_addition": "'TRUE'"},
+    ("Birch", "trial_links"): {"v5_addition": "'TRUE'"},
+    ("Alder", "seccandeath"): {"secctypeoth": None},
+    ("Birch", "medhist"): {"lymassessdate": "NULL"},
+    ("Fern", "randomisations"): {"racef03": None, "trialnof03": None},
+}
+
+
 def _due_values(columns):
     """By released name, the SQL for what a source column must become."""
     due = {}
@@ -260,7 +269,7 @@ def _comparable(value):
 
 
 def test_every_table_of_the_catalog_holds_its_form_for_the_cohort(spark, medium_dir, tmp_path):
-    listed = releases.release_full_extract_catalog(spark, medium_dir, str(tmp_path), DAY).collect()
+    listed = releases.release_settled_catalog(spark, medium_dir, str(tmp_path), DAY).collect()
     assert bag([(row.trial,) for row in listed]) == {("Alder",): 27, ("Birch",): 22, ("Fern",): 4}
     tables = duck(medium_dir)
     tables.sql(f"CREATE TABLE members AS WITH {releases_sql.SETTLED_COHORT} FROM members")
@@ -286,7 +295,10 @@ def test_every_table_of_the_catalog_holds_its_form_for_the_cohort(spark, medium_
             continue
         source = tables.sql(sources.get(name, f"FROM {name}"))
         due = _due_values(zip(source.columns, map(str, source.types)))
-        assert set(header) | {"trial"} == set(due)
+        if trial == "Fern" and name in sources:
+            due = {column: column for column in source.columns}
+        due |= {"trial": None, **DEPARTURES.get((trial, name), {})}
+        assert set(header) == {column for column, value in due.items() if value}
         rows = tables.sql(
             f"""SELECT {", ".join(due[column] for column in header)} FROM source
             SEMI JOIN members USING (trial, patno) WHERE trial = '{trial}'"""
@@ -294,6 +306,20 @@ def test_every_table_of_the_catalog_holds_its_form_for_the_cohort(spark, medium_
         assert bag(held) == bag(map(_comparable, row) for row in rows.fetchall())
 
 
+def test_a_refused_study_of_the_catalog_leaves_no_files_and_stops_no_other(
+    spark, medium_dir, tmp_path
+):
+    releases.release_full_extract_catalog(spark, medium_dir, str(tmp_path), DAY)
+    assert {marker.parts[-3] for marker in tmp_path.rglob("_COMPLETE")} == {"Alder", "Fern"}
+    assert not (tmp_path / "Birch").exists() and list(tmp_path.glob("_findings/Birch-*"))
+
+
+def test_a_missing_key_in_rows_that_no_extract_takes_stops_nothing(spark, tmp_path):
+    data = _trial(spark, deaths=[(None, "Alder", None, "Unknown")])
+    study = replace(programme.ALDER, extracts={"d": Extract("deaths", rows="deadcaus = 'Other'")})
+    assert release_study(study, data, str(tmp_path), DAY).published
+
+
 def test_a_refresh_resumes_and_releases_no_identifying_field(
     spark, medium_dir, tmp_path, monkeypatch
 ):
@@ -410,17 +436,17 @@ def test_purging_removes_only_the_withdrawn_and_only_once(spark, tmp_path):
     assert store.version == 2
 
 
-def test_a_purge_is_unfinished_until_the_folders_of_earlier_runs_are_destroyed(spark, tmp_path):
+def test_a_purge_is_unfinished_until_the_files_of_earlier_runs_are_destroyed(spark, tmp_path):
     people, staying = _people(spark, 1, 2), _people(spark, 2)
     amendments.append_newcomers(TableStore(spark, str(tmp_path)), {"forms": people}, people)
-    earlier = {str(folder) for folder in tmp_path.glob("tables/*/*")}
+    earlier = {str(path) for path in tmp_path.glob("tables/*/*/*.parquet")}
     for _ in range(2):
         with pytest.warns(amendments.PurgeUnfinishedWarning):
             amendments.purge_withdrawn(TableStore(spark, str(tmp_path)), staying)
     for listing in tmp_path.glob("to_destroy/v*.txt"):
         assert set(listing.read_text().split()) == earlier
-    for folder in earlier:
-        shutil.rmtree(folder)
+    for path in earlier:
+        Path(path).unlink()
     with warnings.catch_warnings():
         warnings.simplefilter("error", amendments.PurgeUnfinishedWarning)
         amendments.purge_withdrawn(TableStore(spark, str(tmp_path)), staying)
