@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.llm.execution import map_rows, releasing_shuffles, whole_text
-from cohortgate.llm.html_slots import RoleText, Template, nest
+from cohortgate.llm.html_article import RoleText
+from cohortgate.llm.html_slots import Template, nest
 from cohortgate.llm.html_tokens import CLOSE, Token, tokenize
 from cohortgate.operators.joins import measured, per_key
 from cohortgate.workspace import materialize
@@ -66,7 +67,7 @@ def token_vectors(pages: DataFrame) -> DataFrame:
             F.sum("n").alias("occurrences"),
             F.sum(F.hash("page", "n")).alias("vector"),
             F.expr("sum(n * chars) AS chars"),
-            F.expr("sum(n * link_chars) AS link_chars"),
+            F.expr("min(chars) AS distinct_chars"),
             F.expr("min(chars - link_chars) AS fresh_chars"),
         )
     )

@@ -1,4 +1,4 @@
-"""Lays a host's equivalence classes over one page, and picks the article from their slots."""
+"""Lays a host's equivalence classes over one page, and picks the slot that holds its article."""
 
 from __future__ import annotations
 
@@ -7,26 +7,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from cohortgate.llm.html_tokens import CLOSE, HEADINGS, OPEN, TEXT, TEXT_BLOCKS, Element, Token
+from cohortgate.llm.html_article import Article, RoleText, container_of
+from cohortgate.llm.html_tokens import CLOSE, OPEN, TEXT, Token
 
 # Text in repeated records of several elements, such as comments and teasers, counts this much.
 _RECORD_WEIGHT = 0.2
-# A role with more of its text in links is a menu.
-_MOST_LINKED = 0.8
-# A role whose texts are this many times less varied than the article's holds notices or adverts.
-_STALE_FACTOR = 4
-# Containers with which an author may end an article. Any other box after the body is not part of
-# it.
-_AUTHORED = ("details", "section", "table", "td", "th")
-
-
-class RoleText(NamedTuple):
-    """A role's text on a host: all of it, the part in links, and the rest without repeats."""
-
-    pages: int
-    chars: int
-    link_chars: int
-    fresh_chars: int
+# And text in an element that is named like furniture counts this much.
+_SUSPECT_WEIGHT = 0.1
 
 
 @dataclass
@@ -113,32 +100,35 @@ class Template(NamedTuple):
         nesting = nest(tokens, self.class_of)
         if self.class_of.get(tokens[0].key) not in nesting.orders:
             return self._by_own_structure(tokens)
+        # Beside an <article> that nothing speaks against, a suspect element is never the body.
+        declared = any(
+            element.name == "article" and not (element.suspect or element.furniture)
+            for _, _, element, _, _ in tokens
+        )
         texts = [
             (at, token)
             for at, token in enumerate(tokens)
-            if token.kind == TEXT and not token.element.furniture
-        ]
-        roles = {**_own_roles([token for _, token in texts]), **self.roles}
-        data = [
-            (nesting.slots[at], token.element.role) for at, token in texts if at in nesting.slots
+            if token.kind == TEXT
+            and not (token.element.furniture or declared and token.element.suspect)
         ]
+        data = [(nesting.slots[at], token) for at, token in texts if at in nesting.slots]
         if not data:
             # If all the host's pages have the same article, it has been taken for template.
             copied = texts and self._is_static()
             return Template.of_one_page(tokens).main_text(tokens) if copied else ""
-        slot, body_role = self._body(nesting, data, roles)
+        slot, body_role = self._body(nesting, data)
         if body_role not in self.roles and body_role not in self.class_of:
             return self._by_own_structure(tokens)
-        body = [at for at, token in texts if token.element.role == body_role]
-        first, last = _article_span(tokens, nesting.gates[slot], body[0])
-        return "\n".join(
-            token.text
-            for at, token in texts
-            if first < at < last
-            and at in nesting.slots
-            and _is_prose(token, body_role, roles)
-            and not _is_appended(token, body[-1])
+        gate = nesting.gates[slot]
+        article = Article(
+            tokens,
+            container_of(gate.element.parent if gate.kind == CLOSE else gate.element),
+            body_role,
+            self.roles,
+            is_template=lambda at: at not in nesting.slots,
+            repeats=lambda element: self.class_of.get(element.role) in self.repeating,
         )
+        return "\n".join(article.blocks())
 
     def _by_own_structure(self, tokens: list[Token]) -> str:
         return Template.of_one_page(tokens)._replace(roles=self.roles).main_text(tokens)
@@ -146,13 +136,19 @@ class Template(NamedTuple):
     def _is_static(self) -> bool:
         return all(role.fresh_chars * role.pages <= role.chars for role in self.roles.values())
 
-    def _body(
-        self, nesting: Nesting, data: list[tuple], roles: Mapping[int, RoleText]
-    ) -> tuple[tuple, int]:
-        """The unrepeated slot in which pages usually have most fresh text, and its main role."""
-        weights: dict[tuple, dict[int, float]] = defaultdict(dict)
-        for slot, role in dict.fromkeys(data):
-            weight = roles[role].fresh_chars / roles[role].pages
+    def _body(self, nesting: Nesting, data: list[tuple[tuple, Token]]) -> tuple[tuple, int]:
+        """The unrepeated slot in which pages usually have most fresh text, and its main role.
+
+        This page stands in for a role of which the host has shown too little.
+        """
+        own, weights = Counter(), defaultdict(dict)
+        for slot, (_, _, element, text, link_chars) in data:
+            own[slot, element.role, element.suspect] += len(text) - link_chars
+        for (slot, role, suspect), weight in own.items():
+            if role in self.roles:
+                weight = self.roles[role].fresh_chars / self.roles[role].pages
+            if suspect:
+                weight *= _SUSPECT_WEIGHT
             while slot[0] in self.repeating and nesting.parents[slot[0]]:
                 is_record = len(nesting.orders[slot[0]]) > 2
                 if is_record and nesting.gates[slot[0], 1].element.name != "section":
@@ -161,50 +157,3 @@ class Template(NamedTuple):
             weights[slot][role] = weight
         slot = max(weights, key=lambda each: sum(weights[each].values()))
         return slot, max(weights[slot], key=weights[slot].get)
-
-
-def _own_roles(texts: list[Token]) -> dict[int, RoleText]:
-    """The text of each role on this page, which stands in where the host has too little of it."""
-    chars, linked = Counter(), Counter()
-    for token in texts:
-        chars[token.element.role] += len(token.text)
-        linked[token.element.role] += token.link_chars
-    return {
-        role: RoleText(1, chars[role], linked[role], chars[role] - linked[role]) for role in chars
-    }
-
-
-def _container(element: Element) -> Element:
-    while element.name in TEXT_BLOCKS:
-        element = element.parent
-    return element
-
-
-def _article_span(tokens: list[Token], gate: Token, body_start: int) -> tuple[int, int]:
-    """The ``<article>`` around a slot, or from the headline to the end of its container."""
-    container = article = _container(gate.element.parent if gate.kind == CLOSE else gate.element)
-    while article and article.name != "article":
-        article = article.parent
-    if article:
-        return article.first, article.last
-    headlines = [
-        element.first
-        for kind, _, element, _, _ in tokens[:body_start]
-        if kind == OPEN and element.name == "h1" and not element.furniture
-    ]
-    return headlines[-1] if headlines else container.first, container.last
-
-
-def _is_prose(token: Token, body_role: int, roles: Mapping[int, RoleText]) -> bool:
-    if token.element.role == body_role or token.element.name == "h1":
-        return True
-    own, body = roles[token.element.role], roles[body_role]
-    if own.link_chars > _MOST_LINKED * own.chars:
-        return token.element.name in HEADINGS
-    return own.fresh_chars / own.chars * _STALE_FACTOR >= body.fresh_chars / body.chars
-
-
-def _is_appended(token: Token, body_end: int) -> bool:
-    """Whether a text is in a box of its own after the body, as comments and teasers are."""
-    container = _container(token.element)
-    return container.first > body_end and container.name not in _AUTHORED

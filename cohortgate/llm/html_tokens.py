@@ -24,6 +24,7 @@ _BLOCKS = TEXT_BLOCKS | set(
     "article aside body center details dialog div fieldset footer form header hgroup main menu nav"
     " section table tbody td tfoot th thead tr".split()
 )
+_SECTIONING = ("article", "main", "section")
 _BREAKS = frozenset(("br", "hr"))
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _UNSEEN = {
@@ -38,18 +39,35 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# Tags, and words of a class, id or role, by which authors mark what is not the article.
+# The tags and ARIA roles of what is never the article.
 _FURNITURE_TAGS = frozenset(
     "aside button dialog footer form header label menu nav select svg".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar"
-    " navigation newsletter notice pagination popup promo related replies share sidebar social"
-    " sponsor sponsored subscribe widget".split()
+_FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog menu navigation search".split()
+)
+
+# What a class or id hints at: nothing, perhaps furniture, furniture, or reader comments.
+NO_HINT, WEAK_HINT, STRONG_HINT, COMMENTS = range(4)
+_HINTS = {
+    **dict.fromkeys(("comment", "comments", "replies"), COMMENTS),
+    **dict.fromkeys(
+        """ad ads advert advertisement adverts breadcrumb breadcrumbs masthead nav navbar newsletter
+        pagination popup promo sidebar sponsored""".split(),
+        STRONG_HINT,
+    ),
+    # Each of these may also be the subject of a section, or the name of an author's own box.
+    **dict.fromkeys(
+        """alert banner consent cookie cookies footer header menu modal navigation notice related
+        share social sponsor subscribe widget""".split(),
+        WEAK_HINT,
+    ),
+}
+# The words that may stand beside a hint in one name, as in "ad-slot". Any other cancels it.
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box buttons container content inline inner item left
+    links list main page post posts right section site slot top unit wrap wrapper""".split()
 )
-# After these, as in "has-sidebar", such a word describes the layout around the article.
-_QUALIFIERS = ("has", "no", "with", "without")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?"""
@@ -66,29 +84,47 @@ def _key(parent: int, content: str) -> int:
     return int.from_bytes(digest, "little", signed=True)
 
 
-def _describe(name: str, attributes: str) -> tuple[str, bool]:
-    """What sets an element apart from others of its name, and whether it is marked as furniture."""
+def _hint(name: str) -> int:
+    """What one class name or id hints at. "informed-consent" and "has-sidebar" hint at nothing."""
+    words = re.findall("[a-z]+", name)
+    if not all(word in _HINTS or word in _LAYOUT_WORDS for word in words):
+        return NO_HINT
+    hint = max((_HINTS.get(word, NO_HINT) for word in words), default=NO_HINT)
+    is_compound = hint == WEAK_HINT and len(words) > 1 and "header" not in words
+    return STRONG_HINT if is_compound else hint
+
+
+def _describe(name: str, attributes: str) -> tuple[str, bool, int]:
+    """What sets an element apart from others of its name, whether it is furniture, and its hint."""
     if not _TELLING.search(attributes):
-        return name, name in _FURNITURE_TAGS
+        return name, name in _FURNITURE_TAGS, NO_HINT
     values = dict(_ATTRIBUTE.findall(attributes.lower()))
-    words = re.findall("[a-z]+", " ".join(values.get(key, "") for key in ("class", "id", "role")))
+    names, role = f"{values.get('class', '')} {values.get('id', '')}", values.get("role", "")
+    label = ".".join([name, *re.findall("[a-z]+", f"{names} {role}")])
+    if name in ("html", "body", "main"):
+        return label, False, NO_HINT
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    meant = (word for before, word in zip(["", *words], words) if before not in _QUALIFIERS)
-    marked = hidden or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(meant)
-    return ".".join([name, *words]), marked and name not in ("html", "body", "main")
+    furniture = hidden or name in _FURNITURE_TAGS or role.strip("\"'") in _FURNITURE_ROLES
+    hint = max(map(_hint, names.split()), default=NO_HINT)
+    return label, furniture, min(hint, WEAK_HINT) if name in HEADINGS else hint
 
 
 @dataclass(eq=False)
 class Element:
-    """A block element, whose tags are the tokens ``first`` and ``last``."""
+    """A block element, whose tags are the tokens ``first`` and ``last``.
+
+    ``hint`` is its own, and it is ``suspect`` if it or an ancestor has a strong one.
+    """
 
     name: str
     role: int
     parent: Element | None
     furniture: bool
+    hint: int
     first: int
     last: int = 0
     holds_main: bool = False
+    suspect: bool = False
 
 
 class Token(NamedTuple):
@@ -131,10 +167,12 @@ class _Reader:
         ended = ("p", *_ENDED_BY.get(name, ()))
         while self.current and (self.current.name in ended or self.current.name in HEADINGS):
             self.end(self.current.name)
-        label, furniture = _describe(name, attributes)
+        label, furniture, hint = _describe(name, attributes)
+        if name == "header" and any(self.open_names[each] for each in _SECTIONING):
+            furniture = False
         path = self.current.role if self.current else 0, label
         role = self.roles.get(path) or self.roles.setdefault(path, _key(*path))
-        self.current = Element(name, role, self.current, furniture, len(self.tokens))
+        self.current = Element(name, role, self.current, furniture, hint, len(self.tokens))
         self.tokens.append(Token(OPEN, role, self.current))
         self.open_names[name] += 1
 
@@ -147,9 +185,11 @@ class _Reader:
             element.last = len(self.tokens)
             self.tokens.append(Token(CLOSE, element.role, element))
             self.open_names[element.name] -= 1
-            if element.holds_main or element.name in ("h1", "main"):
-                element.furniture &= element.name in ("aside", "footer", "nav")
-                if self.current and not element.furniture:
+            if element.holds_main or element.name in ("article", "h1", "main"):
+                element.furniture &= element.name in ("aside", "footer", "header", "nav")
+                if element.hint != COMMENTS:
+                    element.hint = NO_HINT
+                if self.current and not (element.furniture or element.hint):
                     self.current.holds_main = True
 
     def inline(self, name: str, closing: bool, attributes: str) -> None:
@@ -159,15 +199,18 @@ class _Reader:
             return
         if self.muted_depth:
             self.muted_depth += (name == self.muted_by) * (-1 if closing else 1)
-        elif not closing and _describe(name, attributes)[1]:
-            self.muted_by, self.muted_depth = name, 1
+        elif not closing:
+            _, furniture, hint = _describe(name, attributes)
+            if furniture or hint == STRONG_HINT:
+                self.muted_by, self.muted_depth = name, 1
 
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of a whole page, enclosed in those of an element for the page itself.
 
     Texts have their character references decoded and their white space folded. An element is
-    furniture if it or an ancestor is marked so, except for wrappers of the headline or main part.
+    furniture if it or an ancestor has such a tag or role, except for a section's own header and for
+    wrappers of the main part. Class names and ids only hint, and not at all on such a wrapper.
     """
     reader, done = _Reader(), 0
     reader.start("page", "")
@@ -190,4 +233,5 @@ def tokenize(html: str) -> list[Token]:
     for kind, _, element, _, _ in reader.tokens:
         if kind == OPEN and element.parent:
             element.furniture |= element.parent.furniture
+            element.suspect = element.parent.suspect or element.hint >= STRONG_HINT
     return reader.tokens

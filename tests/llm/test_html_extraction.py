@@ -1,7 +1,9 @@
 """The sites and pages here are made up for the tests."""
 
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import count, product
 from random import Random
 
 import pytest
@@ -96,6 +98,82 @@ def test_lists_tables_and_quotes_of_an_article_stay(spark):
     assert {row.page_id: row.text.split() for row in found} == expected
 
 
+# Ordinary articles that a careless rule would cut. Each {} is new text, and [[ ]] holds furniture.
+ARTICLES = {
+    "class of the article": "<{0} class='post category-social'><h2>{}</h2><p>{}</p><p>{}</p></{0}>",
+    "sponsored article": "<{0} class='post sponsored'><h2>{}</h2><p>{}</p><p>{}</p></{0}>",
+    "ids of sections": (
+        "<{0}><h1>{}</h1><p>{}</p><p>{}</p><section id='informed-consent'><p>{}</p></section>"
+        "<section id=sponsor><h2 id=comments>Remarks</h2><p>{}</p></section><p>{}</p></{0}>"
+    ),
+    "class of a span": (
+        "<{0}><h1>{}</h1><p>{} <span class='hljs-comment'>{}</span></p>"
+        "<p>{} <span class='token comment'>{}</span>[[<span class=ad>Buy</span>]]</p></{0}>"
+    ),
+    "code at the end": "<{0}><h1>{}</h1><p>{}</p><p>{}</p><div><pre>print(1)</pre></div></{0}>",
+    "box at the end": "<{0}><h1>{}</h1><p>{}</p><p>{}</p><div class=notice><p>{}</p></div></{0}>",
+    "list of links": (
+        "<{0}><h1>{}</h1><p>{}</p><ul><li><a href=/a>{}</a><li><a href=/b>The manual</a></ul>"
+        "<p>{}</p><ol><li><a href=/c>{}</a><li><a href=/d>{}</a></ol></{0}>"
+    ),
+    "same subheadings": (
+        "<{0}><h1>{}</h1><h2>Ingredients</h2><p>{}</p><div><h2>Method</h2></div>"
+        "<table><tr><td>Time<td>{}</table>[[<div class=q>Sign up now for our weekly letter</div>]]"
+        "<p>{}</p></{0}>"
+    ),
+    "only the site has an h1": (
+        "[[<header><h1>The Site</h1><p>All the news</p></header>]]"
+        "<{0}><h2>{}</h2><p>{}</p><p>{}</p></{0}>"
+    ),
+    "furniture within": (
+        "<{0}><h1>{}</h1>[[<div class=share><a href=/s>Share</a></div>]]<p>{}</p><p>{}</p>"
+        "[[<div class='related-posts'><p>{}</p></div><div id=comments><p>{}</p></div>]]</{0}>"
+    ),
+}
+
+
+def test_ordinary_articles_come_out_whole_on_small_and_large_hosts(spark):
+    rows, expected, seeds = [], {}, count()
+    for host, (name, tag, n_pages) in enumerate(product(ARTICLES, ("article", "div"), (3, 20))):
+        for number in range(n_pages):
+            layout = ARTICLES[name].replace("{0}", tag)
+            marked = re.sub("{}", lambda _: prose(20, next(seeds)), layout)
+            html = f"<nav><a href=/>Home</a></nav>{re.sub(r'[][]', '', marked)}<footer>End</footer>"
+            rows.append((number, f"http://{host}.example.org/{name}/{tag}/{number}", html))
+            blocks = re.split("<[^>]*>", re.sub(r"\[\[.*?]]|</?(span|a)\b[^>]*>", "", marked))
+            expected[rows[-1][1]] = "\n".join(filter(None, map(str.strip, blocks)))
+    found = extract_main_text(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row.url for row in found if row.text != expected[row.url]} == set()
+
+
+def plain_classes(pages):
+    """The large and frequent groups of tokens with equal occurrence vectors that hold markup."""
+    counts = [Counter(token.key for token in tokens if token.kind != CLOSE) for tokens in pages]
+    markup = {token.key for tokens in pages for token in tokens if token.kind == OPEN}
+    groups = defaultdict(set)
+    for key in set().union(*counts):
+        n_pages = sum(key in own for own in counts)
+        if n_pages >= max(len(pages) / 4, 2 if key in markup else 4):
+            groups[tuple(own[key] for own in counts)].add(key)
+    return [keys for keys in groups.values() if keys & markup]
+
+
+@pytest.mark.parametrize("layout", ["marked", "unmarked"])
+def test_deduced_templates_equal_those_from_whole_occurrence_vectors(spark, layout):
+    rows = [page(layout, number)[0] for number in range(24)]
+    pages = [tokenize(html) for _, _, html in rows]
+    classes = {min(keys): keys for keys in plain_classes(pages)}
+    class_of = {key: name for name, keys in classes.items() for key in keys}
+    nestings, valid = [nest(tokens, class_of) for tokens in pages], set()
+    for name, keys in classes.items():
+        seen = Counter((*n.orders[name], n.parents[name]) for n in nestings if name in n.orders)
+        n_pages = sum(any(token.key in keys for token in tokens) for tokens in pages)
+        if max(seen.values(), default=0) >= 0.9 * n_pages:
+            valid.add(frozenset(keys))
+    [template] = deduce_templates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {frozenset(each["tokens"]) for each in json.loads(template.classes)} == valid
+
+
 def test_vector_digests_group_tokens_as_the_vectors_do(spark):
     rows = [page("unmarked", number)[0] for number in range(12)]
     counts = [
@@ -132,9 +210,10 @@ def test_classes_that_are_unordered_or_cross_are_invalid():
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
         ("<nav>only a menu</nav>", ""),
+        ("<div class=ad>Buy this</div><article><h1></h1></article>", ""),
         (page("marked", 3)[0][2], page("marked", 3)[1]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_a_page_without_a_template(html, text):
     assert alone(html) == text
