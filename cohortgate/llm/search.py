@@ -4,13 +4,16 @@ By the triangle inequality every pivot gives a lower bound on the distance betwe
 so, as ``2 q·x = |q|² + |x|² - d(q, x)²``, an upper bound on their score. Candidates are scored in
 the order of their tightest bound, until no bound reaches the k-th best score.
 
-Vectors are grouped in bounded blocks around their nearest pivot. A query first searches a block
-near itself. The k-th score found there is a floor from which its search of all blocks starts.
+The vectors with the same two nearest pivots form a *cell*, and the cells are cut into blocks of
+bounded size. A query first searches a block near itself. The k-th score found there is its floor.
+Each cell's range of pivot distances bounds all its scores at once, so the query then travels only
+to the blocks of cells that can reach its floor.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +21,71 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import ColumnOrName
-from cohortgate.llm.arrays import Batches, from_binary, offsets_of, ranges, to_binary
-from cohortgate.llm.execution import shuffle_partitions
-from cohortgate.workspace import materialize, materialize_counted
+from cohortgate.llm.arrays import (
+    Batches,
+    from_binary,
+    offsets_of,
+    ranges,
+    run_offsets,
+    to_binary,
+    to_lists,
+)
+from cohortgate.llm.execution import map_batches, shuffle_partitions
+from cohortgate.operators.joins import measured
+from cohortgate.workspace import discard, materialize
 
 N_PIVOTS = 32
 # The pivots are spread out over this many vectors. Their choice changes speed, never results.
 PIVOT_SAMPLE = 2048
 BLOCK_ROWS = 4096
-# Up to this Euclidean length, the inner product of any two vectors fits in 64 bits.
-MAX_LENGTH = 3e9
 
 _NO_SCORE = np.iinfo(np.int64).min
+# Scores beyond this size are ranked as if they had it, and are an error if they are among the best.
+_OVERFLOW = np.iinfo(np.int64).max
 _QUERIES_AT_ONCE = 32
 _CANDIDATES_AT_ONCE = 48
+_ROUTED_AT_ONCE = 64
 # Bounds are computed in single precision, and loosened by far more than its rounding error.
 _SLACK = 2.0**-18
 
 
 def quantise(vector: ColumnOrName, scale: float) -> Column:
-    """``floor(scale * x)`` of each component.
+    """``floor(scale * x)`` of each component, or null where that is not finite.
 
-    A vector becomes null if a component is null or not finite, or it ends up over ``MAX_LENGTH``.
+    The results are doubles, which hold them exactly at any size.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length <= MAX_LENGTH**2, F.transform(scaled, lambda x: F.floor(x)))
+
+    def floor(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        is_whole = F.abs(scaled) >= 2.0**52
+        return F.when(~is_whole, F.floor(scaled)).when(F.abs(scaled) < float("inf"), scaled)
+
+    return F.transform(vector, floor)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of integers as rows, cut or padded with zeros to ``width``."""
+    """Lists of whole numbers as rows, cut or padded with zeros to ``width``."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     offsets = vectors.offsets.to_numpy()
     lengths = np.minimum(np.diff(offsets), width)
-    matrix = np.zeros((len(vectors), width), np.int64)
     values = vectors.values.to_numpy()[ranges(offsets[:-1], lengths)]
+    matrix = np.zeros((len(vectors), width), values.dtype)
     matrix[np.arange(width) < lengths[:, None]] = values
     return matrix
 
 
+def _for_exact_products(matrix: np.ndarray, longest_square: float) -> np.ndarray:
+    """The vectors in the fastest type that multiplies vectors of such a length without error."""
+    if longest_square < 2.0**62:
+        return matrix.astype(np.float32 if longest_square < 2**24 else np.int64)
+    return np.frompyfunc(int, 1, 1)(matrix)
+
+
+def _pivot_table(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return from_binary(rows["distances"], np.float64)[0].reshape(len(rows), -1)
+
+
 def _distances(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.stack([np.linalg.norm(matrix - pivot, axis=1) for pivot in pivots], axis=1)
 
@@ -77,17 +105,18 @@ def search_block(queries: pa.Table, block: pa.Table, width: int, k: int) -> pa.T
     block = block.sort_by("id")
     ids, query_ids = block["id"].to_numpy(), queries["id"].to_numpy()
     vectors, asked = _matrix(block["vector"], width), _matrix(queries["vector"], width)
-    table = from_binary(block["distances"], np.float32)[0].reshape(len(block), -1).T.copy()
-    to_pivots = from_binary(queries["distances"], np.float32)[0].reshape(len(queries), -1)
-    squares, asked_squares = (vectors**2).sum(axis=1), (asked**2).sum(axis=1)
-    if max(squares.max(), asked_squares.max()) < 2**24:
-        vectors, asked = vectors.astype(np.float32), asked.astype(np.float32)
-    error = _SLACK * max(table.max(), to_pivots.max())
+    table, to_pivots = _pivot_table(block).T, _pivot_table(queries)
+    squares, asked_squares = table[0] ** 2, to_pivots[:, 0] ** 2
+    longest = max(squares.max(), asked_squares.max()) * (1 + _SLACK)
+    vectors, asked = _for_exact_products(vectors, longest), _for_exact_products(asked, longest)
+    farthest = max(table.max(), to_pivots.max(), 1)
+    table, to_pivots = ((each / farthest).astype(np.float32, "C") for each in (table, to_pivots))
     floors, found = queries["floor"].fill_null(_NO_SCORE).to_numpy(), []
     for first in range(0, len(asked), _QUERIES_AT_ONCE):
         lot = slice(first, first + _QUERIES_AT_ONCE)
-        gaps = np.maximum(_lower_bounds(to_pivots[lot], table) - error, 0)
+        gaps = np.maximum(_lower_bounds(to_pivots[lot], table) - _SLACK, 0) * np.float64(farthest)
         bounds = (asked_squares[lot, None] / 2 + squares / 2) * (1 + _SLACK) - gaps**2 / 2
+        np.maximum(bounds, _NO_SCORE, out=bounds)
         bounds[query_ids[lot, None] == ids] = -np.inf
         rows, columns, scores, n_scored = _eliminate(asked[lot], vectors, bounds, floors[lot], k)
         hits = {
@@ -126,6 +155,8 @@ def _eliminate(
             break
         step = going, slice(first, first + _CANDIDATES_AT_ONCE)
         products = (vectors.take(order[step], axis=0) @ asked[going, :, None])[:, :, 0]
+        if products.dtype == object:
+            products = products.clip(-_OVERFLOW, _OVERFLOW)
         exact = np.where(bounds[step] > -np.inf, products.astype(np.int64), _NO_SCORE)
         scores[step] = exact
         best[going] = np.sort(np.hstack([best[going], exact]), axis=1)[:, -k:]
@@ -138,91 +169,185 @@ def _eliminate(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<long>) AS vector").where(
+    kind = "double" if dict(rows.dtypes)["vector"] == "array<double>" else "long"
+    # Passing through a generator keeps the filter from computing each vector a second time.
+    vector = f"explode(array(CAST(vector AS array<{kind}>))) AS vector"
+    return rows.selectExpr("bigint(vec_id) AS id", vector).where(
         "id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)"
     )
 
 
 def _with_distances(rows: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Add each vector's ``distances`` to the pivots, and the nearest pivot as its ``cell``."""
+    """Add each vector's ``distances`` to the pivots, and its ``cell``."""
 
     def measure(batches: Batches) -> Batches:
         for batch in batches:
             table = _distances(_matrix(batch["vector"], pivots.shape[1]), pivots)
-            packed = to_binary(table.astype(np.float32), np.arange(len(batch) + 1) * len(pivots))
-            cells = pa.array(table.argmin(axis=1))
+            packed = to_binary(table, np.arange(len(batch) + 1) * len(pivots))
+            nearest = np.argsort(table, axis=1, kind="stable")[:, :2]
+            cells = pa.array(nearest[:, 0] * len(pivots) + nearest[:, -1])
             yield batch.append_column("distances", packed).append_column("cell", cells)
 
-    return rows.mapInArrow(measure, "id long, vector array<long>, distances binary, cell long")
+    return map_batches(rows, measure, f"{rows.schema.toDDL()}, distances binary, cell long")
+
+
+class Cells(NamedTuple):
+    """By cell its ``sizes`` and, by pivot too, its vectors' ``least`` and ``most`` distance."""
+
+    sizes: np.ndarray
+    least: np.ndarray
+    most: np.ndarray
+
+    @classmethod
+    def measure(cls, table: DataFrame, n_pivots: int) -> Cells:
+        """Sum up a stored table. At most the cube of the pivots' number is collected."""
+
+        def spread(batches: Batches) -> Batches:
+            for batch in batches:
+                cells, counts = np.unique(batch["cell"].to_numpy(), return_counts=True)
+                in_order = _pivot_table(batch)[np.argsort(batch["cell"].to_numpy())]
+                starts = offsets_of(counts)[:-1]
+                places = (cells[:, None] * n_pivots + np.arange(n_pivots)).ravel()
+                ends = (end.reduceat(in_order, starts).ravel() for end in (np.minimum, np.maximum))
+                columns = [places, counts.repeat(n_pivots), *ends]
+                yield pa.record_batch(columns, ["place", "size", "least", "most"])
+
+        schema = "place long, size long, least double, most double"
+        found = (
+            map_batches(table.select("cell", "distances"), spread, schema)
+            .groupBy("place")
+            .agg(F.sum("size"), F.min("least"), F.max("most"))
+            .toArrow()
+        )
+        parts = np.zeros((3, n_pivots**3))
+        parts[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
+        sizes, least, most = parts.reshape(3, -1, n_pivots)
+        return cls(sizes[:, 0].astype(np.int64), least, most)
+
+    def best_possible(
+        self, asked: np.ndarray, to_pivots: np.ndarray, pivots: np.ndarray
+    ) -> np.ndarray:
+        """By query and cell, a score that none of the cell's vectors exceeds.
+
+        A cell lies in a shell around each pivot. That keeps it at some distance from the query, and
+        a vector at most ``r`` from a pivot ``p`` scores at most ``q·p + |q| r``.
+        """
+        filled = np.flatnonzero(self.sizes)
+        least, most, length = self.least[filled], self.most[filled], to_pivots[:, :1]
+        error = _SLACK * max(most.max(initial=0), to_pivots.max())
+        gaps, in_balls = np.zeros((len(asked), len(filled))), np.inf
+        for pivot, own, low, high in zip(pivots, to_pivots.T[:, :, None], least.T, most.T):
+            gaps = np.maximum(gaps, np.maximum(low - own, own - high) - error)
+            in_balls = np.minimum(in_balls, (asked @ pivot)[:, None] + length * (high + error))
+        by_gap = (length**2 + most[:, 0] ** 2) / 2 * (1 + _SLACK) - gaps**2 / 2
+        bounds = np.full((len(asked), len(self.sizes)), -np.inf)
+        bounds[:, filled] = np.maximum(np.minimum(by_gap, in_balls), _NO_SCORE)
+        return bounds
+
+
+def _in_lots(batches: Batches, size: int) -> Batches:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
+
+
+def _runs_of_blocks(reached: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> pa.ListArray:
+    """Per query, the ``first`` and ``last`` of each run of blocks that its reached cells lie in."""
+    queries, cells = np.nonzero(reached)
+    is_apart = np.append(False, firsts[cells[1:]] > lasts[cells[:-1]] + 1)[: len(cells)]
+    runs = run_offsets(queries, np.cumsum(is_apart))
+    ends = [firsts[cells[runs[:-1]]], lasts[cells[runs[1:] - 1]]]
+    by_query = np.searchsorted(queries[runs[:-1]], np.arange(len(reached) + 1))
+    return to_lists(pa.StructArray.from_arrays(ends, ["first", "last"]), by_query)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """Stored vectors with their distances to ``pivots``. A *cell* has those nearest to one."""
+    """Stored vectors with their distances to ``pivots``, the first of which is the origin."""
 
     pivots: np.ndarray
     table: DataFrame
-    cell_sizes: list[int]
+    cells: Cells
     block_rows: int
 
     @classmethod
     def build(
         cls, rows: DataFrame, n_pivots: int = N_PIVOTS, block_rows: int = BLOCK_ROWS
     ) -> PivotIndex:
-        """Index every ``vec_id`` and integer ``vector``; other columns are ignored.
+        """Index every ``vec_id`` and ``vector`` of whole numbers; other columns are ignored.
 
-        A row with a null id, vector or component takes no part. Shorter vectors count as padded
-        with zeros, and repeated rows are all indexed.
+        A row with a null id, vector or component takes no part. All others do, however long their
+        vector. Shorter vectors count as padded with zeros, and repeated rows are all indexed.
         """
         rows = materialize(_usable(rows))
         width = rows.agg(F.max(F.size("vector"))).first()[0] or 1
         sample = rows.orderBy(F.xxhash64("id", "vector")).limit(PIVOT_SAMPLE).toArrow()
         pivots = _spread_out(_matrix(sample["vector"], width), n_pivots)
         table = materialize(_with_distances(rows, pivots))
-        sizes = dict(table.groupBy("cell").count().collect())
-        return cls(pivots, table, [sizes.get(cell, 0) for cell in range(len(pivots))], block_rows)
+        discard(rows)
+        return cls(pivots, table, Cells.measure(table, len(pivots)), block_rows)
 
     @property
     def n_blocks(self) -> int:
-        return max(1, -(-sum(self.cell_sizes) // self.block_rows))
+        return max(1, -(-int(self.cells.sizes.sum()) // self.block_rows))
 
     def top_k(self, queries: DataFrame, k: int) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query row's ``k`` best matches.
 
         Queries look like indexed rows, and never match rows with their own id. Ties go to the
         smaller ``vec_id``. With fewer than ``k`` candidates all are given, and with none, no row.
+        It is an error if a score that would be given does not fit in 64 bits.
         """
-        located = _with_distances(_usable(queries), self.pivots)
-        asked, n_asked = materialize_counted(
-            located.withColumn("query", F.monotonically_increasing_id())
+        ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        too_large = F.raise_error(F.format_string("a score of query %d overflows", "query_id"))
+        score = F.when(F.abs("score") < _OVERFLOW, F.col("score")).otherwise(too_large)
+        return (
+            self._search(self.route(queries, k), k)
+            .withColumn("rank", F.row_number().over(ranking))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", score.alias("score"))
         )
-        n_tasks = shuffle_partitions(queries.sparkSession)
-        n_lots = max(-(-n_tasks // self.n_blocks), -(-n_asked // self.block_rows))
+
+    def route(self, queries: DataFrame, k: int) -> DataFrame:
+        """Each query with its ``floor``, once for every ``block`` that may hold one of its best."""
+        located = _with_distances(_usable(queries), self.pivots)
+        asked = materialize(located.withColumn("query", F.monotonically_increasing_id()))
         nearby = asked.withColumns({"block": self._own_block(), "floor": F.lit(None).cast("long")})
         floors = (
-            self._search(nearby, n_lots, k)
+            self._search(nearby, k)
             .groupBy("query")
             .agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS floor"))
         )
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(self.n_blocks - 1)))
-        everywhere = asked.join(floors, "query", "left").withColumn("block", every_block)
-        ranking = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        floored, cells, pivots = asked.join(floors, "query", "left"), self.cells, self.pivots
+        ends = offsets_of(cells.sizes)
+        firsts, lasts = ends[:-1] // self._rows_per_block, (ends[1:] - 1) // self._rows_per_block
+
+        def add_runs(batches: Batches) -> Batches:
+            for batch in _in_lots(batches, _ROUTED_AT_ONCE):
+                vectors = _matrix(batch["vector"], pivots.shape[1])
+                bounds = cells.best_possible(vectors, _pivot_table(batch), pivots)
+                reached = bounds >= batch["floor"].fill_null(_NO_SCORE).to_numpy()[:, None]
+                yield batch.append_column("runs", _runs_of_blocks(reached, firsts, lasts))
+
+        runs = f"{floored.schema.toDDL()}, runs array<struct<first: long, last: long>>"
         return (
-            self._search(everywhere, n_lots, k)
-            .withColumn("rank", F.row_number().over(ranking))
-            .where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score")
+            materialize(map_batches(floored, add_runs, runs))
+            .selectExpr("* EXCEPT (runs)", "inline(runs)")
+            .selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS block")
         )
 
+    @property
+    def _rows_per_block(self) -> int:
+        return max(1, -(-int(self.cells.sizes.sum()) // self.n_blocks))
+
     def _own_block(self) -> Column:
         """The cells are laid end to end and cut into equal blocks, so a crowded one spans many."""
-        firsts = F.lit(offsets_of(self.cell_sizes))[F.col("cell")]
-        sizes = F.lit(np.maximum(self.cell_sizes, 1))[F.col("cell")]
-        place = firsts + F.pmod(F.xxhash64("id"), sizes)
-        return F.floor(place * self.n_blocks / max(sum(self.cell_sizes), 1))
+        firsts, sizes = (
+            F.expr(f"array({', '.join(f'{n}L' for n in numbers)})")[F.col("cell")]
+            for numbers in (offsets_of(self.cells.sizes), np.maximum(self.cells.sizes, 1))
+        )
+        return F.floor((firsts + F.pmod(F.xxhash64("id"), sizes)) / self._rows_per_block)
 
-    def _search(self, asked: DataFrame, n_lots: int, k: int) -> DataFrame:
-        """Search each query's ``block``, a lot of queries and one block at a time."""
+    def _search(self, asked: DataFrame, k: int) -> DataFrame:
+        """Search each query's ``block``. A block is copied once for each lot of its own queries."""
         width, n_tasks = self.pivots.shape[1], shuffle_partitions(asked.sparkSession)
         columns = ["query", "query_id", "vec_id", "score"]
 
@@ -231,12 +356,17 @@ class PivotIndex:
                 return pa.schema(dict.fromkeys(columns, pa.int64())).empty_table()
             return search_block(queries, block, width, k).select(columns)
 
-        def tiled(rows: DataFrame, lot: Column):
-            tile = F.expr(f"bigint(block) * {n_lots} + lot")
-            keyed = rows.withColumn("lot", lot).withColumn("tile", tile)
-            return keyed.repartition(n_tasks, "tile").groupBy("tile")
+        # Few blocks are searched in more lots than their size needs, so that no task is idle.
+        to_fill = f"least({-(-n_tasks // self.n_blocks)}, ceil(count(*) / {_QUERIES_AT_ONCE}))"
+        n_lots = F.expr(f"greatest(ceil(count(*) / {self.block_rows}), {to_fill}) AS n_lots")
+        demand = measured(asked.groupBy("block").agg(n_lots))
+
+        def tiled(rows: DataFrame, lot: str):
+            keyed = rows.join(demand, "block").withColumn("lot", F.expr(lot))
+            tiles = keyed.withColumn("tile", F.expr("shiftleft(block, 32) + lot"))
+            return tiles.drop("n_lots").repartition(n_tasks, "tile").groupBy("tile")
 
-        queries = tiled(asked, F.pmod(F.xxhash64("query"), F.lit(n_lots)))
-        every_lot = F.explode(F.sequence(F.lit(0), F.lit(n_lots - 1)))
-        blocks = tiled(self.table.withColumn("block", self._own_block()), every_lot)
+        queries = tiled(asked, "pmod(xxhash64(query), n_lots)")
+        blocks = self.table.withColumn("block", self._own_block())
+        blocks = tiled(blocks, "explode(sequence(0, n_lots - 1))")
         return queries.cogroup(blocks).applyInArrow(search, ", ".join(f"{c} long" for c in columns))

@@ -66,14 +66,25 @@ def test_bounds_spare_most_candidates_of_clustered_vectors(spark):
     }
 
 
-def test_vectors_that_cannot_be_quantised_become_null(spark):
-    vectors = [[0.5, -0.01, 0.0], None, [1.0, None], [float("nan")], [float("-inf")], [1e30], []]
-    table = spark.createDataFrame([(vector,) for vector in vectors], "x array<float>")
-    found = [row[0] for row in table.select(quantise(F.col("x"), 64)).collect()]
-    assert found == [[32, -1, 0], None, None, None, None, None, []]
+def test_queries_of_clustered_vectors_travel_to_few_blocks(spark):
+    rows = spark.createDataFrame(clustered(4000, 24, 5), SCHEMA)
+    index = PivotIndex.build(rows, block_rows=50)
+    assert index.route(rows.where("vec_id % 5 = 0"), 7).count() < 0.2 * 800 * index.n_blocks
 
 
-def test_large_vectors_take_part_as_long_as_their_scores_fit(spark):
-    table = spark.createDataFrame([([4e7, -1.0],), ([4e7, 4e7],)], "x array<float>")
-    found = [row[0] for row in table.select(quantise("x", 64)).collect()]
-    assert found == [[2_560_000_000, -64], None]
+def test_only_components_that_are_not_finite_become_null(spark):
+    vectors = [[0.5, -0.01, 0.0], None, [1.0, None], [float("nan"), float("-inf")], [2.0**100], []]
+    table = spark.createDataFrame([(vector,) for vector in vectors], "x array<float>")
+    found = [row[0] for row in table.select(quantise(F.col("x"), 64)).collect()]
+    assert found == [[32, -1, 0], None, [64, None], [None, None], [2**106], []]
+
+
+def test_vectors_of_any_length_take_part_and_only_a_returned_score_must_fit(spark):
+    vectors = [[1.0, 0.0], [1e8, 0.0], [2.0, 3e38], [-3e38, 0.0], [0.5, 0.5]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, x array<float>")
+    rows = table.select("vec_id", quantise("x", 64).alias("vector"))
+    index, query = PivotIndex.build(rows), rows.where("vec_id = 0")
+    best = [row[2:] for row in sorted(index.top_k(query, 3).collect())]
+    assert best == [(1, 409_600_000_000), (2, 8192), (4, 2048)]
+    with pytest.raises(Exception, match="a score of query 0 overflows"):
+        index.top_k(query, 4).collect()
