@@ -105,6 +105,45 @@ def from_binary(values: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.nda
     return flat, (bounds - bounds[0]) // flat.itemsize
 
 
+def before_spaces(data: np.ndarray) -> np.ndarray:
+    """For each of some UTF-8 bytes, whether it is a space or line feed, and so follows a word."""
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
+def in_pieces(
+    texts: pa.Array, may_cut: Callable[[np.ndarray], np.ndarray] = before_spaces, force: bool = True
+) -> tuple[pa.Array, np.ndarray]:
+    """Texts without nulls as a ragged array of pieces of at most ``SLICE_BYTES``, uncopied.
+
+    A piece ends at the last place that ``may_cut`` allows. If there is none, it ends between any
+    two characters or, unless that is ``force``d, grows until there is one.
+    """
+    data, bounds = from_binary(texts, np.uint8)
+    cuts, n_pieces = [], np.ones(len(texts), np.int64)
+    for text in np.flatnonzero(np.diff(bounds) > SLICE_BYTES):
+        start = bounds[text]
+        while bounds[text + 1] - start > SLICE_BYTES:
+            window = data[start : start + SLICE_BYTES + 1]
+            places = np.flatnonzero(may_cut(window)[1 : len(window)])
+            if force and not len(places):
+                places = np.flatnonzero(window[1:] & 0xC0 != 0x80)
+            start += places[-1] + 1 if len(places) else SLICE_BYTES
+            cuts += [start] * bool(len(places))
+            n_pieces[text] += bool(len(places))
+    pieces = to_binary(data, np.sort(np.append(bounds, np.array(cuts, np.int64))))
+    return pieces.view(pa.string()), offsets_of(n_pieces)
+
+
+def by_pieces(
+    texts: pa.Array, kernel: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ragged array that a kernel makes of each text's words, from one slice at a time."""
+    pieces, of_texts = in_pieces(texts)
+    parts = [kernel(pieces[lot]) for lot in text_lots(pieces)] or [kernel(pieces)]
+    offsets = offsets_of(np.concatenate([np.diff(own) for _, own in parts]))
+    return np.concatenate([flat for flat, _ in parts]), offsets[of_texts]
+
+
 def to_lists(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), flat)
 
@@ -158,8 +197,15 @@ class Characters:
         return lambda starts, ends: mix((sums[ends] - sums[starts]) * undo[starts])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words, lower-cased and split at white space, as a ragged array."""
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     characters = Characters(pc.utf8_lower(texts))
     starts, ends, offsets = characters.runs(~characters.classify(np.char.isspace))
     return characters.span_hasher()(starts, ends), offsets
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words, lower-cased and split at white space, as a ragged array.
+
+    More than ``SLICE_BYTES`` without a space or line feed count as several words.
+    """
+    return by_pieces(texts, _hash_words)

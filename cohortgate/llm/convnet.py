@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortgate.llm.arrays import Characters, offsets_of, ranges
+from cohortgate.llm.arrays import Characters, by_pieces, lots, offsets_of
 
 TABLE_ROWS = 2**18
 DIMENSIONS = 8
@@ -26,6 +26,7 @@ FILTERS_PER_WIDTH = 8
 STEM_CHARS = (5, 7)
 # A rarer word gets no row, as it could only serve to recognise a training text.
 MIN_TEXTS = 3
+STRETCH_WORDS = 2**17
 
 _SPAN = max(WIDTHS)
 _BATCH_TEXTS = 32
@@ -39,16 +40,19 @@ _LEAST_CREDIT = 0.3
 _WELL_ATTESTED = 100
 
 
-def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 32-bit hashes of each word and its stems, as a ragged array. Zeros pad every text."""
+def _hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     characters = Characters(pc.utf8_lower(texts))
     starts, ends, offsets = characters.runs(characters.classify(np.char.isalnum))
     hash_spans = characters.span_hasher()
     stems = [hash_spans(starts, np.minimum(ends, starts + size)) + size for size in STEM_CHARS]
-    padded = offsets + _SPAN * np.arange(len(offsets))
-    keys = np.zeros((padded[-1], 1 + len(stems)), np.uint32)
-    keys[ranges(padded[:-1], np.diff(offsets))] = np.stack([hash_spans(starts, ends), *stems], 1)
-    return keys, padded
+    return np.stack([hash_spans(starts, ends), *stems], 1).astype(np.uint32), offsets
+
+
+def word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit hashes of each word and its stems, as a ragged array. Zeros pad every text."""
+    keys, offsets = by_pieces(texts, _hash_words)
+    padded = np.insert(keys, offsets[1:].repeat(_SPAN), 0, axis=0)
+    return padded, offsets + _SPAN * np.arange(len(offsets))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -71,10 +75,20 @@ class ConvNet(NamedTuple):
     output_bias: np.ndarray
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability of the positive class, from all words of each text."""
+        """The probability of the positive class, from all words of each text.
+
+        A long text is convolved in overlapping stretches, which gives the same maxima.
+        """
         keys, offsets = word_keys(texts)
-        _, responses = self._convolve(self._rows(keys), offsets)
-        peaks = np.maximum.reduceat(responses, offsets[:-1], axis=1).T
+        peaks = np.zeros((len(texts), len(self.output)), np.float32)
+        for lot in lots(offsets, STRETCH_WORDS):
+            own = keys[offsets[lot.start] : offsets[lot.stop]]
+            bounds = offsets[lot.start : lot.stop + 1] - offsets[lot.start]
+            for first in range(0, len(own) - _SPAN + 1, STRETCH_WORDS):
+                stretch = own[first : first + STRETCH_WORDS + _SPAN - 1]
+                _, responses = self._convolve(self._rows(stretch), bounds)
+                highest = np.maximum.reduceat(responses, bounds[:-1], axis=1).T
+                peaks[lot] = np.maximum(peaks[lot], highest)
         return _sigmoid(np.maximum(peaks + self.filter_bias, 0) @ self.output + self.output_bias)
 
     def _rows(self, keys: np.ndarray) -> np.ndarray:

@@ -21,6 +21,7 @@ Built = TypeVar("Built")
 LOWEST_ID = -(2**63)
 # Both the executor and its Python worker hold a few batches, outside the memory that Spark manages.
 BATCH_BYTES = 2**23
+RANGE_BYTES = 2**27
 
 
 def whole_text(column: ColumnOrName = "text") -> Column:
@@ -110,15 +111,23 @@ def id_order() -> Column:
     return F.coalesce("doc_id", F.lit(LOWEST_ID))
 
 
+def _n_ranges(docs: DataFrame) -> int:
+    """At least one per shuffle partition, and more if the tables read are known to be large."""
+    leaves = docs._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (leaves.apply(place).stats().sizeInBytes() for place in range(leaves.size()))
+    known = sum(size for size in sizes if size < docs.sparkSession._jconf.defaultSizeInBytes())
+    return max(shuffle_partitions(docs.sparkSession), known // RANGE_BYTES)
+
+
 def id_ranges(docs: DataFrame) -> tuple[Column, int]:
-    """Cut the ids into ascending, about equal ranges, at most one per shuffle partition.
+    """Cut the ids into ascending, about equal ranges of at most some ``RANGE_BYTES`` of input.
 
     Gives a struct column of each row's range ``number`` and whether it has the range's ``lowest``
     id, and the count of ranges. Only ids are read to find the bounds, and once found they are
     constants, so a retried task sees the same ranges.
     """
     ids = docs.select(id_order().alias("id"))
-    cut = ids.repartitionByRange(shuffle_partitions(docs.sparkSession), "id")
+    cut = ids.repartitionByRange(_n_ranges(docs), "id")
     lowest = cut.groupBy(F.spark_partition_id()).agg(F.min("id").alias("id")).collect()
     bounds = np.sort([row.id for row in lowest] or [LOWEST_ID])
 

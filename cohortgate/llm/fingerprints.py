@@ -20,14 +20,20 @@ from cohortgate.llm.arrays import (
     Batches,
     Characters,
     hash_tuples,
+    lots,
     mix,
+    offsets_of,
     run_offsets,
     seeds,
     text_lots,
     to_binary,
 )
-from cohortgate.llm.execution import id_ranges, ids_and_texts, text_function
+from cohortgate.llm.execution import id_ranges, ids_and_texts, map_batches, text_function
 
+# A longer text is read in windows of this size.
+WINDOW_CHARS = 2**20
+
+_SHARE_BITS = 3
 _VALUE_BYTES = 4
 _CELLS_AT_ONCE = 2**17
 
@@ -41,9 +47,10 @@ class OrderMinHash:
     n_hashes: int = 64
 
     def fingerprint(self, text: ColumnOrName) -> Column:
-        """The binary fingerprint of a whole text, however long; equal texts have equal ones.
+        """The binary fingerprint of a whole text; equal texts have equal ones.
 
-        Null counts as empty, and a text shorter than ``k`` is padded to a single k-mer.
+        Null counts as empty, and a text shorter than ``k`` is padded to a single k-mer. A very long
+        one is read in windows, and needs about three further bytes for each of its characters.
         """
         return text_function(self.sketch, "binary")(text)
 
@@ -58,30 +65,54 @@ class OrderMinHash:
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """The fingerprints of texts without nulls."""
-        characters = Characters(pc.utf8_rpad(texts, self.k, "\uffff"))
-        kmers = characters.span_hasher()(
-            slice(len(characters.codes) - self.k), slice(self.k, len(characters.codes))
-        )
-        multipliers = seeds(self.n_hashes, stream=self.k)[:, None]
-        chosen = np.stack(
-            [
-                start + self._select(kmers[start : end - self.k], multipliers)
-                for start, end in zip(characters.offsets, characters.offsets[1:])
-            ]
-        )
-        in_text_order = kmers[np.sort(chosen, axis=1)].swapaxes(0, 1)
-        values = (hash_tuples(in_text_order) >> 32).astype("<u4")
+        multipliers, lengths = seeds(self.n_hashes, stream=self.k)[:, None], pc.utf8_length(texts)
+        tuples = [
+            self._choose_in_windows(texts[lot.start].as_py(), multipliers)[None]
+            if lengths[lot.start].as_py() > WINDOW_CHARS
+            else self._choose(texts[lot], multipliers)
+            for lot in lots(offsets_of(lengths.to_numpy()), WINDOW_CHARS)
+        ]
+        values = (hash_tuples(np.concatenate(tuples).swapaxes(0, 1)) >> 32).astype("<u4")
         return to_binary(values, np.arange(len(texts) + 1) * self.n_hashes)
 
-    def _select(self, kmers: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-        """The places of the smallest numbered k-mers, as ``tuple_size`` rows by hash function."""
-        numbers = np.arange(len(kmers), dtype=np.uint64)
-        bits = len(kmers).bit_length()
-        ordered = np.sort(kmers << bits | numbers)
-        places = (ordered & (2**bits - 1)).view(np.int64)
-        alike = run_offsets(ordered >> bits)
-        occurrences = numbers - np.repeat(alike[:-1], np.diff(alike)).view(np.uint64)
-        keys = mix(kmers[places] + occurrences).astype(np.uint32) | 1
+    def _kmers(self, texts: pa.Array) -> list[np.ndarray]:
+        characters = Characters(pc.utf8_rpad(texts, self.k, "\uffff"))
+        size, offsets = len(characters.codes), characters.offsets
+        kmers = characters.span_hasher()(slice(size - self.k), slice(self.k, size))
+        return [kmers[start : end - self.k] for start, end in zip(offsets, offsets[1:])]
+
+    def _choose(self, texts: pa.Array, multipliers: np.ndarray) -> np.ndarray:
+        """The smallest numbered k-mers in text order, by text, place in the tuple and function."""
+        chosen = []
+        for kmers in self._kmers(texts):
+            places, occurrences = _numbered(kmers)
+            smallest = self._smallest(_keys(kmers[places], occurrences), multipliers)
+            chosen.append(kmers[np.sort(places[smallest], axis=0)])
+        return np.stack(chosen)
+
+    def _choose_in_windows(self, text: str, multipliers: np.ndarray) -> np.ndarray:
+        """:meth:`_choose` for one long text, keeping only the best of each window.
+
+        Numbering needs the count of every k-mer so far. So the k-mers are divided by their hash
+        into shares, and each pass over the windows counts one share.
+        """
+        finalists = []
+        for share in range(2**_SHARE_BITS):
+            tally = _Tally()
+            for first in range(0, len(text) - self.k + 1, WINDOW_CHARS):
+                [kmers] = self._kmers(pa.array([text[first : first + WINDOW_CHARS + self.k - 1]]))
+                own = np.flatnonzero(kmers >> (64 - _SHARE_BITS) == share)
+                places = own[np.argsort(kmers[own], kind="stable")]
+                if len(places):
+                    keys = _keys(kmers[places], tally.number(kmers[places]))
+                    best = np.unique(self._smallest(keys, multipliers))
+                    finalists.append((keys[best], first + places[best], kmers[places[best]]))
+        keys, places, kmers = map(np.concatenate, zip(*finalists))
+        order = np.argsort(places)
+        return kmers[order][np.sort(self._smallest(keys[order], multipliers), axis=0)]
+
+    def _smallest(self, keys: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
+        """Which keys hash lowest, as ``tuple_size`` rows by hash function."""
         chosen = np.empty((self.tuple_size, self.n_hashes), np.int64)
         step = max(1, _CELLS_AT_ONCE // len(keys))
         for first in range(0, self.n_hashes, step):
@@ -89,7 +120,40 @@ class OrderMinHash:
             for row in chosen:
                 row[first : first + step] = smallest = hashed.argmin(axis=1)
                 hashed[np.arange(len(hashed)), smallest] = 2**32 - 1
-        return places[chosen]
+        return chosen
+
+
+def _keys(kmers: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    return mix(kmers + occurrences).astype(np.uint32) | 1
+
+
+def _numbered(kmers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a text's k-mers with equal ones together, and how often each came before."""
+    numbers = np.arange(len(kmers), dtype=np.uint64)
+    bits = len(kmers).bit_length()
+    ordered = np.sort(kmers << bits | numbers)
+    alike = run_offsets(ordered >> bits)
+    occurrences = numbers - np.repeat(alike[:-1], np.diff(alike)).view(np.uint64)
+    return (ordered & (2**bits - 1)).view(np.int64), occurrences
+
+
+class _Tally:
+    """How often each k-mer has come so far."""
+
+    def __init__(self) -> None:
+        self._kmers, self._counts = np.array([2**64 - 1], np.uint64), np.zeros(1, np.uint32)
+
+    def number(self, kmers: np.ndarray) -> np.ndarray:
+        """Count some more, which are sorted, and say how often each had come before."""
+        runs = run_offsets(kmers)
+        distinct, sizes = kmers[runs[:-1]], np.diff(runs)
+        at = np.searchsorted(self._kmers, distinct)
+        known = self._kmers[at] == distinct
+        earlier = np.repeat(self._counts[at] * known - runs[:-1], sizes) + np.arange(len(kmers))
+        self._counts[at[known]] += sizes[known].astype(np.uint32)
+        self._kmers = np.insert(self._kmers, at[~known], distinct[~known])
+        self._counts = np.insert(self._counts, at[~known], sizes[~known])
+        return earlier.view(np.uint64)
 
 
 def _in_id_order(docs: DataFrame) -> DataFrame:
@@ -140,7 +204,7 @@ def edit_sensitivity(docs: DataFrame, sketcher: OrderMinHash = OrderMinHash()) -
     )
     added = "fingerprint binary, edited_fingerprint binary, next_fingerprint binary"
     return (
-        edited.mapInArrow(sketch, f"{edited.schema.toDDL()}, {added}")
+        map_batches(edited, sketch, f"{edited.schema.toDDL()}, {added}")
         .where("visitor = 0")
         .withColumn("near_edited", sketcher.likeness("fingerprint", "edited_fingerprint"))
         .withColumn("near_next", sketcher.likeness("fingerprint", "next_fingerprint"))

@@ -138,7 +138,8 @@ class ToxicityFilter:
 
         All of a text is scored, and null as empty. A null or unseen ``lang`` has the default
         threshold, and a score equal to its threshold is rejected. Rows are judged one by one, so
-        null and repeated ids make no difference.
+        null and repeated ids make no difference. A very long text is worked through in slices, and
+        needs some twenty-five bytes for each of its words.
         """
         return (
             docs.drop("threshold")

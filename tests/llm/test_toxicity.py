@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortgate.llm.convnet import train, word_keys
+from cohortgate.llm.convnet import TABLE_ROWS, train, word_keys
 from cohortgate.llm.toxicity import ToxicityFilter, calibrate
 from tests.llm.corpora import documents, odd_rows, prose, words
 
@@ -83,6 +83,40 @@ def test_wider_filters_learn_a_phrase_of_harmless_words():
     assert ((net.score(pa.array(texts[300:])) >= 0.5) == np.arange(100) % 2).mean() > 0.95
 
 
+def plain_score(net, text):
+    keys, _ = word_keys(pa.array([text]))
+    embedded = [
+        sum(net.table[key % TABLE_ROWS] * (net.owners[key % TABLE_ROWS] == key) for key in word)
+        for word in keys
+    ]
+    pooled = [
+        max(
+            sum(net.filters[place, number] @ embedded[start + place] for place in range(3)) + bias
+            for start in range(len(embedded) - 2)
+        )
+        for number, bias in enumerate(net.filter_bias)
+    ]
+    return 1 / (1 + np.exp(-np.maximum(pooled, 0) @ net.output - net.output_bias[0]))
+
+
+def test_scores_and_gradients_equal_those_of_a_plain_forward_pass(fitted):
+    texts = [row[1][:150] + " zorgwit" * n for n, row in enumerate(labelled_corpus()[0][:2])]
+    net = fitted.network._make([fitted.network[0], *(p.astype(float) for p in fitted.network[1:])])
+    plain = [plain_score(net, text) for text in [*texts, ""]]
+    assert net.score(pa.array([*texts, ""])) == pytest.approx(plain, abs=1e-5)
+
+    def loss():
+        return -np.log(plain_score(net, texts[0])) - np.log(1 - plain_score(net, texts[1]))
+
+    slope = net.gradients(*word_keys(pa.array(texts)), np.array([1, 0]))
+    table = np.zeros_like(net.table)
+    np.add.at(table, slope.owners, slope.table * (slope.owners > 0)[..., None])
+    for part, gradient in zip(net[1:], (table, *slope[2:])):
+        steepest, before = np.abs(gradient).argmax(), loss()
+        part.flat[steepest] += 1e-7
+        assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[steepest], rel=1e-2)
+
+
 def test_dropping_scores_each_text_only_once(spark):
     thresholds = spark.createDataFrame([("en", 0.5)], "lang string, threshold double")
     docs = spark.createDataFrame([("a text", "en")], "text string, lang string")
