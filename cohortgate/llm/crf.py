@@ -1,7 +1,7 @@
 """A linear-chain conditional random field (Lafferty, McCallum and Pereira, 2001).
 
 Sequences are ragged arrays of tokens, and a token has one feature number per template. All
-sequences of a batch advance together, longest first, so that each step is one array operation.
+sequences of a batch advance together, so that each step is one array operation.
 """
 
 from __future__ import annotations
@@ -12,10 +12,14 @@ import numpy as np
 
 from cohortgate.llm.arrays import offsets_of, ranges
 
+SEGMENT_TOKENS = 64
+
 _BATCH_SEQUENCES = 64
 _RATE = 0.4
 _DECAY = 0.002
 _FORBIDDEN = -50.0
+# Weights end up as multiples of this, so that single precision adds them up without rounding.
+_GRAIN = 2.0**-10
 
 
 def _steps(offsets: np.ndarray) -> list[np.ndarray]:
@@ -26,6 +30,14 @@ def _steps(offsets: np.ndarray) -> list[np.ndarray]:
     return [starts[:count] + place for place, count in enumerate(still_going)]
 
 
+def _segments(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each segment starts and stops, and whether it follows another of its sequence."""
+    counts = -(-np.diff(offsets) // SEGMENT_TOKENS)
+    numbers = ranges(np.zeros_like(counts), counts)
+    starts = np.repeat(offsets[:-1], counts) + SEGMENT_TOKENS * numbers
+    return starts, np.minimum(starts + SEGMENT_TOKENS, np.repeat(offsets[1:], counts)), numbers > 0
+
+
 class ChainModel(NamedTuple):
     """``weights`` by feature and tag, ``transitions`` by tag and next tag, starting from 0."""
 
@@ -42,20 +54,63 @@ class ChainModel(NamedTuple):
 
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The likeliest tags of every sequence, by the Viterbi algorithm."""
-        emissions, steps = self.emissions(features), _steps(offsets)
-        trellis, reached = [], self.transitions[0][:, None]
-        for tokens in steps:
-            if trellis:
-                moves = trellis[-1][:, None, : len(tokens)] + self.transitions[:, :, None]
-                reached = moves.max(axis=0)
-            local = emissions.take(tokens, axis=0).T
-            trellis.append(np.add(reached - reached[0], local, order="C"))
-        tags, following = np.zeros(len(emissions), np.int64), np.zeros(0, np.int64)
-        for tokens, scores in zip(reversed(steps), reversed(trellis)):
-            scores[:, : len(following)] += self.transitions.take(following, axis=1)
-            tags[tokens] = following = scores.argmax(axis=0)
+        return self.backtrack(self.trellis(features, offsets), offsets)
+
+    def trellis(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """By token and tag, the score of the best path to it, less that of the best path to tag 0.
+
+        Long sequences are cut into segments, which all start as if they were sequences. Each later
+        one is then run again from the true end of the one before. Best paths soon forget how they
+        began, so that run stops as soon as it changes nothing (Maleki et al., 2014).
+        """
+        emissions, (starts, stops, follows) = self.emissions(features), _segments(offsets)
+        scores = np.full_like(emissions, np.nan)
+        tokens, ends, reached = starts, stops, self.transitions[0][:, None]
+        while len(tokens):
+            reopened = []
+            while len(tokens):
+                found = np.add(reached - reached[0], emissions.take(tokens, axis=0).T, order="C")
+                changed = (found != scores.take(tokens, axis=0).T).any(axis=0)
+                scores[tokens] = found.T
+                going = changed & (tokens + 1 < ends)
+                reopened.append(ends[changed & ~going])
+                tokens, ends = tokens[going] + 1, ends[going]
+                reached = self._step(found.compress(going, axis=1))
+            again = follows & np.isin(starts, np.concatenate(reopened))
+            tokens, ends = starts[again], stops[again]
+            reached = self._step(scores[tokens - 1].T.copy())
+        return scores
+
+    def _step(self, scores: np.ndarray) -> np.ndarray:
+        return (scores[:, None] + self.transitions[:, :, None]).max(axis=0)
+
+    def backtrack(self, scores: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The tags of the best paths through a :meth:`trellis`, again segment by segment."""
+        starts, stops, follows = _segments(offsets)
+        tags, into = np.full(len(scores), -1), self.transitions.T.copy()
+        tokens, firsts, onward = stops - 1, starts, np.float32(0)
+        while len(tokens):
+            reopened = []
+            while len(tokens):
+                found = (scores.take(tokens, axis=0) + onward).argmax(axis=1)
+                changed = found != tags[tokens]
+                tags[tokens] = found
+                going = changed & (tokens > firsts)
+                reopened.append(firsts[changed & ~going])
+                tokens, firsts, onward = tokens[going] - 1, firsts[going], into[found[going]]
+            again = np.flatnonzero(follows & np.isin(starts, np.concatenate(reopened))) - 1
+            tokens, firsts, onward = stops[again] - 1, starts[again], into[tags[stops[again]]]
         return tags
 
+    def last_certain(self, scores: np.ndarray) -> int:
+        """In one sequence's trellis, the last token that has tag 0 however it goes on; or -1."""
+        tags = np.arange(len(self.transitions))
+        for token in reversed(range(len(scores))):
+            tags = np.unique((scores[token, :, None] + self.transitions[:, tags]).argmax(axis=0))
+            if not tags.any():
+                return token
+        return -1
+
     def expectations(
         self, features: np.ndarray, offsets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -112,4 +167,4 @@ def fit_chain(
             model.weights[used] -= _RATE * slope / np.sqrt(squares.weights[used])
             squares.transitions[:] += moves**2
             model.transitions[:] -= _RATE * allowed * moves / np.sqrt(squares.transitions)
-    return model
+    return ChainModel(*(np.rint(part / _GRAIN) * _GRAIN for part in model))

@@ -22,7 +22,6 @@ MAX_EXAMPLES = 10_000
 MAX_EXAMPLE_CHARS = 1000
 
 _LOT_BYTES = 2**20
-_MOST_NAME_WORDS = 6
 
 
 def _digits(text: str) -> list[int]:
@@ -62,7 +61,6 @@ _TAGGED_TESTS: dict[str, Callable[[str], bool]] = {
     "ip": _is_ip,
     "card": _is_card,
     "phone": _is_phone,
-    "name": lambda text: len(text.split()) <= _MOST_NAME_WORDS,
     "address": lambda text: bool(_digits(text)),
 }
 
@@ -106,7 +104,8 @@ def _masked(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
 class PersonalData:
     """Searches the whole ``text`` of every row on its own, so ids and repeats make no difference.
 
-    A null or empty text has no spans, and an empty table gives an empty result.
+    A null or empty text has no spans, and an empty table gives an empty result. A very long text is
+    tagged in windows, also if it is a single line, and needs memory for a few copies of itself.
     """
 
     tagger: SpanTagger

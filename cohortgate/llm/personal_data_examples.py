@@ -1,7 +1,8 @@
 """A small labelled table to start the personal data tagger from. Everything in it is made up.
 
 In the forms below ``#`` is a digit, ``%`` a number up to 255, ``~`` an invented word, ``^`` one
-with a capital, ``*`` hexadecimal noise, and ``{}`` encloses the part that is personal data.
+with a capital, ``<`` a common given name, ``>`` a capitalised word that names no person, ``*``
+hexadecimal noise, and ``{}`` encloses the part that is personal data.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 LABELLED_TEXTS = "text string, spans array<struct<kind: string, start: long, end: long>>"
-N_EXAMPLES = 3000
+N_EXAMPLES = 6000
 
 _FORMS = {
     "email": (
@@ -26,16 +27,21 @@ _FORMS = {
     "card": "{4###############}; {#### #### #### ####}; {####-####-####-####}; {3##############}",
     "phone": (
         "{+1 (###) ###-####}; {+## ## #### ####}; {(###) ###-####}; {###-###-####};"
-        " {###.###.####}; call {### ### ####}; Tel: {0### #######}; phone {0# ## ## ## ##}"
+        " {###.###.####}; call {### ### ####}; Tel: {0### #######}; phone {0# ## ## ## ##};"
+        " {07### ######}; on {0#### ######}; {0### ### ####}; {0## #### ####}; {0# ## ## ## ##}"
     ),
     "name": (
         "Mr. {^ ^}; Mrs. {^}; Ms. {^ ^}; Dr. {^ ^}; Dr {^}; Prof. {^ ^}; Herr {^ ^}; Frau {^};"
         " Madame {^ ^}; Monsieur {^}; Señor {^ ^}; Señora {^}; my name is {^ ^}; Name: {^ ^};"
-        " Dear {^},; signed by {^ ^}"
+        " Dear {^},; signed by {^ ^}; Dr. {< ^ ^ ^}; Mr {< ^-^}; Mrs {< de ^}; Name: {< ^};"
+        " Hi {<},; Dear {<},; {< J. ^}; {< O'^}; {< van ^}; {< < ^}; contact {< ^}; {< ^} was;"
+        " {< ^} and {< ^}; by {< ^}, {< ^} and {< ^}; from {< ^} to {< ^}; {< ^}; {< ^}; {< ^};"
+        " Professor {< ^}; Professor {^}; Doctor {< ^}; Miss {< ^}"
     ),
     "address": (
         "{% ^ Street}; {% ^ ^ Road}; {#### ^ Avenue}; lives at {% ^ Lane}; {% rue ^};"
-        " {^ Straße %}; {Calle ^ %}"
+        " {^ Straße %}; {Calle ^ %}; {% ^ St}; {% > St}; {% ^ Rd}; {#### ^ Ave}; {% ^ Drive};"
+        " {% ^ Close}; {% > Road}; {% ^ Lane}"
     ),
     "birthdate": (
         "born {##/##/19##}; born on {19##-##-##}; DOB: {##/##/19##}; date of birth: {19##-##-##};"
@@ -49,8 +55,27 @@ _LOOKALIKES = (
     ' order #########; *; id=*; key = "*"; ^ ^; the ^ ^ ^; ^ ^ License, Version #.0; % ~; % ^;'
     " at ~ ~; ~.com; ~/~; ~-~; [~]; (~); ~: ^; Copyright (c) 20## ^ ^.; ~ | ~ | ^ |; ~!! ~!!;"
     " ~...; ~&&& ~$$$; is ^; by ^; ~ 19##-##-##; of 20##-##-##; on 20##-##-##; ^: 20##-##-##;"
-    " ##/##/19##; am ##.##.20##; # March 20##; ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^; ~ at. ~ at. ~."
+    " ##/##/19##; am ##.##.20##; # March 20##; ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^ ^; ~ at. ~ at. ~.;"
+    " Dear >,; Dear >; Dear > >,; Name: ^ >; Name: > >; ^ >; > ^; the ^ > >; Hi >,; % > >; St ^;"
+    " < ~ ~; San < >; ##### ######; ## ### ###"
 )
+# Common given names of several languages. After one of them, a capitalised word is a surname.
+_GIVEN_NAMES = """
+    Aisha Alexander Alice Amelia Andrea Andrew Anna Anne Antonio Barbara Camille Carlos Carmen
+    Catherine Charles Charlotte Chloe Christopher Claire Daniel David Diego Elena Elizabeth Emily
+    Emma Eva Fatima Francesco François George Giulia Hannah Hans Helen Henry Hiroshi Isabel Ivan
+    Jack James Jane Javier Jean Jennifer Jessica John Jorge Joseph José Juan Julia Jürgen Karen
+    Klaus Laura Linda Lisa Lucas Lucía Luis Lukas Manuel Marco Margaret Maria Marie Mary María
+    Matthew Michael Miguel Mohammed Monika Nicolas Olga Oliver Olivia Omar Patricia Paul Pedro Peter
+    Pierre Priya Rachel Rahul Richard Robert Sabine Sarah Sofia Sophie Stefan Stephen Susan Thomas
+    Ursula William Wolfgang
+""".split()
+# Words that are often capitalised, also after "Dear" or "Name:", without being anybody's name.
+_NOT_NAMES = """
+    All Bank Client College Colleagues Company Customer Database Editor Everyone Friends Group High
+    Hospital Kernel Library Madam Main Manager Member Model Network New Office Park Project Reader
+    Report School Server Service Sir Support System Team University User
+""".split()
 _COMMON_WORDS = (
     "the of and to in a is was at on by for with from it my name street road call number dot born"
     " der die und am von le la de et en el los que"
@@ -68,9 +93,11 @@ def _fill(form: str, random: Random) -> str:
         "%": lambda: str(random.randrange(random.choice((10, 100, 256, 256)))),
         "~": lambda: _word(random),
         "^": lambda: _word(random).capitalize(),
+        "<": lambda: random.choice(_GIVEN_NAMES),
+        ">": lambda: random.choice(_NOT_NAMES),
         "*": lambda: format(random.getrandbits(80), random.choice("xX")),
     }
-    return re.sub(r"[#%~^*]", lambda mark: makers[mark[0]](), form)
+    return re.sub(r"[#%~^<>*]", lambda mark: makers[mark[0]](), form)
 
 
 def _prose(random: Random) -> str:
@@ -85,7 +112,8 @@ def _prose(random: Random) -> str:
 def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
     text, spans = "", []
     n_parts = random.randint(1, 8)
-    for part in random.choices(["prose", "lookalike", "personal"], [5, 2, 3], k=n_parts):
+    drawn = random.choices(["prose", "lookalike", "personal"], [5, 3, 3], k=n_parts)
+    for place, part in enumerate(drawn, 1):
         if part == "prose":
             text += _prose(random)
         elif part == "lookalike":
@@ -93,9 +121,13 @@ def _example(random: Random) -> tuple[str, list[tuple[str, int, int]]]:
         else:
             [kind] = random.choices(list(_FORMS), [each.count(";") + 3 for each in _FORMS.values()])
             form = random.choice(_FORMS[kind].split("; "))
-            before, value, after = re.split("[{}]", _fill(form, random))
-            spans.append((kind, len(text + before), len(text + before + value)))
-            text += before + value + (after or random.choice(["", "", "", ",", "."]))
+            *parts, after = re.split("[{}]", _fill(form, random))
+            for before, value in zip(parts[::2], parts[1::2]):
+                spans.append((kind, len(text + before), len(text + before + value)))
+                text += before + value
+            # Only a sign or a small letter can show where a name ends.
+            bare = f" {random.choice(_COMMON_WORDS.split())}" if kind == "name" else ""
+            text += after or random.choice([bare, bare, bare, ",", "."]) * (place < n_parts)
         text += " "
     return text.rstrip(), spans
 

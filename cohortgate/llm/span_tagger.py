@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cohortgate.llm.arrays import Characters, offsets_of, run_offsets
+from cohortgate.llm.arrays import Characters, lots, offsets_of, run_offsets
 from cohortgate.llm.crf import ChainModel, fit_chain
 
 Span = tuple[str, int, int]
@@ -17,6 +17,8 @@ Span = tuple[str, int, int]
 # A word is a feature of its own if the labelled texts have it this often.
 MIN_WORD_COUNT = 5
 EPOCHS = 8
+# A longer text is decoded in windows of this size.
+WINDOW_CHARS = 2**20
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _SIGN = 0, 1, 2, 4, 8
 _SIGNS = ".,:;-/()[]@+='\"_"
@@ -112,12 +114,24 @@ class SpanTagger(NamedTuple):
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         """The spans of each text, in order."""
-        tokens = Tokens(texts)
-        features, _ = tokens.features(self.vocabulary)
-        tags = ChainModel(self.weights, self.transitions).decode(features, tokens.lines)
+        found, lengths = [], pc.utf8_length(texts).fill_null(0).to_numpy()
+        for lot in lots(offsets_of(lengths), WINDOW_CHARS):
+            if lengths[lot.start] > WINDOW_CHARS:
+                found.append(list(self._find_in_windows(texts[lot.start].as_py())))
+            else:
+                tokens = Tokens(texts[lot])
+                tags = self._model.decode(tokens.features(self.vocabulary)[0], tokens.lines)
+                found += self._spans(tokens, tags)
+        return found
+
+    @property
+    def _model(self) -> ChainModel:
+        return ChainModel(self.weights, self.transitions)
+
+    def _spans(self, tokens: Tokens, tags: np.ndarray) -> list[list[Span]]:
         tagged = np.flatnonzero(tags)
         runs = run_offsets(np.cumsum(tags[tagged] % 2), tagged - np.arange(len(tagged)))
-        found: list[list[Span]] = [[] for _ in range(len(texts))]
+        found: list[list[Span]] = [[] for _ in tokens.text_offsets[1:]]
         for first, last in zip(tagged[runs[:-1]], tagged[runs[1:] - 1]):
             text = np.searchsorted(tokens.text_offsets, tokens.starts[first], "right") - 1
             origin, kind = tokens.text_offsets[text], self.kinds[(tags[first] - 1) // 2]
@@ -125,3 +139,28 @@ class SpanTagger(NamedTuple):
                 (kind, int(tokens.starts[first] - origin), int(tokens.ends[last] - origin))
             )
         return found
+
+    def _find_in_windows(self, text: str) -> Iterator[Span]:
+        """The spans that a long text has as a whole, from one window at a time.
+
+        A window's tags are final up to a token that is outside spans whatever follows. A chain
+        starts in just that state, so the next window goes on from there, with a few earlier tokens
+        for its features. Only a window without any such token, as in one endless word, is cut off.
+        """
+        start = n_done = 0
+        while start < len(text):
+            tokens = Tokens(pa.array([text[start : start + WINDOW_CHARS]]))
+            lines = np.union1d(tokens.lines, n_done)
+            scores = self._model.trellis(tokens.features(self.vocabulary)[0], lines)
+            tags = self._model.backtrack(scores, lines)
+            tags[:n_done], n_final = 0, 0
+            # The features of the last tokens depend on what the window has cut off.
+            n_sure = len(tags) - _MARGIN
+            if start + WINDOW_CHARS < len(text) and n_sure > n_done:
+                line = lines[np.searchsorted(lines, n_sure) - 1]
+                n_final = line + self._model.last_certain(scores[line : n_sure - 1]) + 1
+            goes_on = n_final > _MARGIN
+            [spans] = self._spans(tokens, tags[:n_final] if goes_on else tags)
+            yield from ((kind, start + first, start + end) for kind, first, end in spans)
+            start += int(tokens.starts[n_final - _MARGIN]) if goes_on else WINDOW_CHARS
+            n_done = _MARGIN * goes_on

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from cohortgate.llm.arrays import offsets_of
 from cohortgate.llm.crf import ChainModel
-from cohortgate.llm.personal_data import PersonalData, pattern_spans
+from cohortgate.llm.personal_data import PersonalData, all_spans, pattern_spans
 from cohortgate.llm.personal_data_examples import LABELLED_TEXTS, made_up_examples, starter_table
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -56,7 +56,9 @@ def test_long_runs_take_linear_time():
     assert pattern_spans(pa.array(texts)) == [[], [], [("ip", 0, 5006)]]
 
 
-def test_viterbi_and_marginals_equal_trying_every_path():
+@pytest.mark.parametrize("segment_tokens", [1, 2, 64])
+def test_viterbi_and_marginals_equal_trying_every_path(monkeypatch, segment_tokens):
+    monkeypatch.setattr("cohortgate.llm.crf.SEGMENT_TOKENS", segment_tokens)
     random, offsets = np.random.default_rng(0), offsets_of([3, 1, 5, 0, 4, 5])
     model = ChainModel(
         *(random.normal(size=shape).astype(np.float32) for shape in [(9, 3), (3, 3)])
@@ -83,6 +85,49 @@ def test_the_tagger_is_accurate_on_unseen_examples(finder):
     assert len(found & truth) > 0.96 * max(len(found), len(truth))
 
 
+# Written by hand, not by the generator of the training lines. Braces enclose personal data.
+HAND_WRITTEN = """{Maria Gonzalez} was admitted on Tuesday with a mild fever.
+For access to the archive, contact {John Smith} before noon.
+The parcel went to {12 High St} and was never collected.
+You can reach me on {07700 900123} most evenings.
+Yesterday {Peter Lindqvist} and {Sarah Okafor} presented the findings.
+Our thanks go to Professor {Helen Marsh} for her comments.
+She has lived at {48 Wrenfield Lane} since the spring.
+The surgery's number is {020 7946 0018}, not the one on the letter.
+Please forward this to Mr. {Tobias Wexley} when you can.
+The patient, born {14/07/1962}, reported no side effects.
+Send the forms to {7 Orchard Rd} by Friday.
+Frau {Brandhorst} hat den Termin abgesagt.
+Hi {Olivia}, the draft is attached.
+A report by {Thomas Achterberg} disputes this.
+If nobody answers, try {(202) 555-0188} instead.
+Write to {j.doe at example dot com} for a copy.
+{Zbigniew Wojtyla} signed the lease.
+The keys are with {Emma van Dijk} next door.
+Dear Customer, your order has shipped.
+Name: Linux Kernel
+The United Nations met in New York on 12 March 2019.
+Chapter 12 covers the French Revolution and the Second Empire.
+It costs 12 500 000 in total, up from 9 800 000.
+Dear Colleagues, the Main Library closes at 18:00.
+Install Visual Studio Code and Microsoft Office first.
+The Royal Society published 48 papers that year.""".splitlines()
+
+
+def test_the_tagger_finds_most_of_hand_written_lines_and_little_else(finder):
+    texts = [re.sub("[{}]", "", line) for line in HAND_WRITTEN]
+    truth = {value for line in HAND_WRITTEN for value in re.findall("{(.*?)}", line)}
+    spans = all_spans(pa.array(texts), finder.tagger)
+    found = {text[start:end] for text, own in zip(texts, spans) for _, start, end, _ in own}
+    assert {"Maria Gonzalez", "John Smith", "12 High St", "07700 900123"} <= found
+    assert len(found & truth) >= 0.85 * len(truth) and found <= truth
+
+
+def test_a_name_is_redacted_however_long(spark, finder):
+    docs = documents(spark, [(1, "Ask Dr. Maria Elena Sofia Varn Quill Marsh Okafor about it.")])
+    assert finder.redact(docs).first().text == "Ask Dr. [NAME] about it."
+
+
 REDACTIONS = {
     "😀 Write to kim.9@mail.example.org or 10.0.0.12": "😀 Write to [EMAIL] or [IP]",
     "Ask Dr. Elsa Varnholt about it.": "Ask Dr. [NAME] about it.",
