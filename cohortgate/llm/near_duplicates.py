@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortgate.functions.columns import quoted
 from cohortgate.llm.arrays import hash_tuples, offsets_of
 from cohortgate.llm.execution import ids_and_texts, map_rows, releasing_shuffles, shuffle_partitions
 from cohortgate.llm.shingle_weights import counted_blocks, weigh_blocks
@@ -45,7 +46,9 @@ class NearDuplicates:
 
     Words are split at white space and compared in lower case. A text of fewer than ``n_words``
     words is one shingle, so null, empty and blank texts form one class. Rows with the same
-    ``doc_id`` are one document, rows without one take no part, and other columns are not read.
+    ``doc_id`` are one document, rows without one take no part, and other columns are not read. A
+    very long text is read in slices. It needs some twenty bytes for each of its words, and a
+    hundred for each shingle that it shares with another text.
     """
 
     n_words: int = 5
@@ -86,13 +89,20 @@ class NearDuplicates:
         )
 
     def drop(self, docs: DataFrame) -> DataFrame:
-        """One row of each class, that with the smallest id, and the rows without an id."""
+        """One row of each class, that with the smallest id, and the rows without an id.
+
+        Of several rows with that id the one with the longest text stays, and of those always the
+        same.
+        """
         classes = materialize(self.classes(docs).where("doc_id <> class_id OR n_rows > 1"))
         kept = docs.join(measured(classes.select("doc_id")), "doc_id", "left_anti")
         repeated = classes.where("doc_id = class_id")
         if not repeated.isEmpty():
-            kept = kept.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-        return kept.to(docs.schema)
+            row = F.struct(*map(quoted, kept.columns))
+            longest = F.max_by(row, F.struct(F.length("text"), F.xxhash64(F.to_json(row))))
+            rivals = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id")
+            kept = kept.union(rivals.agg(longest.alias("row")).select("row.*"))
+        return kept.select(*map(quoted, docs.columns))
 
     def _sign(self, texts: DataFrame, n_texts: int, n_bytes: int) -> DataFrame:
         """The weighted shingles and band keys of every text that could have a partner."""

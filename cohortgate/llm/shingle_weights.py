@@ -3,13 +3,21 @@
 Texts are read once, in blocks. A block sends each of its distinct shingles to the bucket that
 counts it, so even the commonest shingle travels once per block. Buckets answer only for shingles
 that several documents share. The others can match nothing, so a document keeps just their total
-weight. Shingles travel in packed arrays, at about ten bytes each.
+weight.
+
+Shingles travel in packed arrays, at about ten bytes each. If every block wrote to every bucket,
+those arrays would shrink to single shingles as the corpus grows. So nobody writes to more than
+``FAN_OUT`` buckets, and further ones are reached in hops, each of which fixes one digit of the
+address. One hop serves 32 GB of text, and two serve 256 TB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -32,51 +40,87 @@ from cohortgate.llm.arrays import (
 )
 from cohortgate.llm.execution import map_batches, shuffle_partitions
 
-# A block has at most this much text, and 2**16 documents.
+# A block has at most this much text, or one longer document, and at most 2**16 documents.
 BLOCK_BYTES = 2**22
 # One bucket counts the shingles of this much text, usually about half a million.
 BUCKET_BYTES = 2**22
+FAN_OUT = 2**13
 
+# Long arrays of shingles are worked on in stretches of this size.
+_STRETCH = 2**19
+# A prime, which deals the blocks of one task over the buckets.
+_BLOCK_STRIDE = 1_000_003
 _MESSAGES = (
-    "bucket long, block long, shingles binary, counts binary, holders binary, repeats binary,"
-    " doc_ids binary, masses binary"
+    "bucket long, shingles binary, counts binary, holders binary, repeats binary, blocks binary,"
+    " run_sizes binary, home long, doc_ids binary, masses binary"
 )
+_PACKED = {"shingles": "<u8", "counts": "<u4", "holders": "<u2", "repeats": "<u4"}
 
 
 class Postings(NamedTuple):
-    """Shingles, how many documents have them, a document that does, and how often it has them."""
+    """Shingles, how many documents have them, one that does, how often, and that one's block."""
 
     shingles: np.ndarray
     counts: np.ndarray
     holders: np.ndarray
     repeats: np.ndarray
+    blocks: np.ndarray
 
     @classmethod
     def unpack(cls, messages: list[dict]) -> Postings:
-        joined = (b"".join(message[name] for message in messages) for name in cls._fields)
-        return cls(*map(np.frombuffer, joined, _POSTING_TYPES))
+        def joined(name: str, dtype: str) -> np.ndarray:
+            return np.frombuffer(b"".join(message[name] for message in messages), dtype)
+
+        blocks = np.repeat(joined("blocks", "<i8"), joined("run_sizes", "<u4"))
+        return cls(*map(joined, _PACKED, _PACKED.values()), blocks)
 
-    def take(self, chosen: np.ndarray) -> Postings:
+    def take(self, chosen: np.ndarray | slice) -> Postings:
         return Postings(*(column[chosen] for column in self))
 
-    def pack(
-        self,
-        offsets: np.ndarray,
-        buckets: np.ndarray | int,
-        blocks: np.ndarray | int,
-        **extra: bytes,
-    ) -> pa.RecordBatch:
+    def send(self, buckets: np.ndarray) -> pa.RecordBatch:
+        """One message for each bucket that a posting is addressed to."""
+        order = np.argsort(buckets, kind="stable") if (np.diff(buckets) < 0).any() else slice(None)
+        offsets = run_offsets(buckets[order])
+        return self.take(order).pack(offsets, buckets[order][offsets[:-1]])
+
+    def pack(self, offsets: np.ndarray, buckets: np.ndarray, **home: int | bytes) -> pa.RecordBatch:
         """One message for each row of the ragged postings."""
-        size = len(offsets) - 1
-        columns = {"bucket": np.full(size, buckets), "block": np.full(size, blocks)}
-        for name, column, dtype in zip(self._fields, self, _POSTING_TYPES):
+        columns = {"bucket": buckets}
+        for (name, dtype), column in zip(_PACKED.items(), self):
             columns[name] = to_binary(column.astype(dtype, copy=False), offsets)
-        for name in ("doc_ids", "masses"):
-            columns[name] = pa.repeat(pa.scalar(extra.get(name), pa.binary()), size)
+        runs = np.union1d(run_offsets(self.blocks), offsets)
+        by_message = np.searchsorted(runs, offsets)
+        columns["blocks"] = to_binary(self.blocks[runs[:-1]], by_message)
+        columns["run_sizes"] = to_binary(np.diff(runs).astype("<u4"), by_message)
+        for name, kind in (("home", pa.int64()), ("doc_ids", pa.binary()), ("masses", pa.binary())):
+            columns[name] = pa.repeat(pa.scalar(home.get(name), kind), len(buckets))
         return pa.record_batch(columns)
 
 
-_POSTING_TYPES = ("<u8", "<u4", "<u2", "<u4")
+@dataclass(frozen=True)
+class Network:
+    """Buckets whose addresses have ``n_hops`` digits to some ``base``."""
+
+    base: int
+    n_hops: int
+
+    @classmethod
+    def of_at_least(cls, n_buckets: int) -> Network:
+        n_hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_buckets)
+        return cls(ceil(n_buckets ** (1 / n_hops)), n_hops)
+
+    def counting(self, postings: Postings) -> np.ndarray:
+        """The bucket that counts each shingle."""
+        return ((postings.shingles >> 32) * self.base**self.n_hops >> 32).view(np.int64)
+
+    def home(self, blocks: np.ndarray | int) -> np.ndarray | int:
+        """The bucket at which a block gets its answers."""
+        return ((blocks >> 32) + (blocks & 0xFFFFFFFF) * _BLOCK_STRIDE) % self.base**self.n_hops
+
+    def next_stop(self, targets: np.ndarray, sender: int, hop: int) -> np.ndarray:
+        """After so many hops an address has the target's first digits, and the sender's others."""
+        rest = self.base ** (self.n_hops - hop)
+        return targets if rest == 1 else targets // rest * rest + sender % rest
 
 
 class Vector(NamedTuple):
@@ -107,82 +151,106 @@ def inverse_frequency(counts: np.ndarray | int, n_texts: int) -> np.ndarray:
 
 def shingle_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's shingles and their number. A text of fewer words, or none, is one shingle."""
-    words, offsets = word_hashes(texts)
-    starts = offsets[:-1] + n_words * np.arange(len(texts))
-    padded = np.zeros(len(words) + n_words * len(texts), np.uint64)
-    padded[ranges(starts, np.diff(offsets))] = words
-    rolled = hash_tuples(np.lib.stride_tricks.sliding_window_view(padded, n_words).T)
+    rolled, offsets = word_hashes(texts)
+    rolled = np.insert(rolled, offsets[1:].repeat(n_words), 0)
+    windows = np.lib.stride_tricks.sliding_window_view(rolled, n_words)
+    for first in range(0, len(windows), 2**15):
+        hashes = hash_tuples(windows[first : first + 2**15].T)
+        rolled[first : first + len(hashes)] = hashes
     counts = np.maximum(np.diff(offsets) - n_words + 1, 1)
-    return rolled[ranges(starts, counts)], counts
-
-
-def _post_block(block: int, docs: pa.RecordBatch, n_words: int, n_buckets: int) -> Batches:
-    """Send each shingle with its first holder to its bucket, and the rest back to the block."""
-    parts = [shingle_hashes(docs["text"][lot], n_words) for lot in text_lots(docs["text"])]
-    hashes, lengths = map(np.concatenate, zip(*parts))
+    if len(texts) == 1:
+        return rolled[: counts[0]], counts
+    return rolled[ranges(offsets[:-1] + n_words * np.arange(len(texts)), counts)], counts
+
+
+def _postings(block: int, hashes: np.ndarray, lengths: np.ndarray) -> Iterator[Postings]:
+    """Each shingle with each of its holders, in order. Only the first has their count."""
+    if len(lengths) == 1:
+        # One text may be very long, so it is sorted in place and gone through in stretches.
+        hashes.sort()
+        for stretch in np.split(hashes, np.searchsorted(hashes, hashes[_STRETCH::_STRETCH])):
+            runs = run_offsets(stretch)
+            ones = np.ones(len(runs) - 1, np.int64)
+            yield Postings(stretch[runs[:-1]], ones, 0 * ones, np.diff(runs), block * ones)
+        return
     distinct, numbers = np.unique(hashes, return_inverse=True)
     pairs, repeats = np.unique(numbers << 16 | owners_of(offsets_of(lengths)), return_counts=True)
     firsts = run_offsets(pairs >> 16)
     counts = np.zeros(len(pairs), np.uint32)
     counts[firsts[:-1]] = np.diff(firsts)
-    postings = Postings(distinct[pairs >> 16], counts, pairs & 0xFFFF, repeats)
-    buckets = ((distinct >> 32) * n_buckets >> 32).view(np.int64)
-    by_bucket = run_offsets(buckets)
-    yield postings.take(firsts[:-1]).pack(by_bucket, buckets[by_bucket[:-1]], block)
-    further = np.flatnonzero(counts == 0)
-    yield postings.take(further).pack(
-        offsets_of([len(further)]),
-        -1 - block,
-        block,
+    blocks = np.broadcast_to(block, len(pairs))
+    yield Postings(distinct[pairs >> 16], counts, pairs & 0xFFFF, repeats, blocks)
+
+
+def _post_block(block: int, docs: pa.RecordBatch, n_words: int, network: Network) -> Batches:
+    """Send each shingle with its first holder towards its bucket, and the rest home."""
+    home, masses, further = network.home(block), np.zeros(len(docs)), []
+    for postings in _postings(block, *shingle_hashes(docs["text"], n_words)):
+        masses += np.bincount(postings.holders, term_weight(postings.repeats), len(docs))
+        further.append(postings.take(np.flatnonzero(postings.counts == 0)))
+        firsts = postings.take(np.flatnonzero(postings.counts))
+        yield firsts.send(network.next_stop(network.counting(firsts), home, 1))
+    rest = Postings(*map(np.concatenate, zip(*further)))
+    yield rest.pack(
+        offsets_of([len(rest.shingles)]),
+        np.array([home]),
+        home=block,
         doc_ids=docs["doc_id"].to_numpy().tobytes(),
-        masses=np.bincount(postings.holders, term_weight(repeats)).tobytes(),
+        masses=masses.tobytes(),
     )
 
 
-def _count_buckets(batches: Batches) -> Batches:
-    """Answer each block with the corpus-wide counts of its shared shingles."""
-    for bucket, group in groupby(rows_of(batches), itemgetter("bucket")):
-        messages = list(group)
-        postings = Postings.unpack(messages)
-        sizes = [len(message["shingles"]) // 8 for message in messages]
-        if bucket < 0:
-            extra = {name: messages[0][name] for name in ("doc_ids", "masses")}
-            yield postings.pack(offsets_of(sizes), bucket, messages[0]["block"], **extra)
-            continue
-        _, numbers = np.unique(postings.shingles, return_inverse=True)
-        counts = np.minimum(np.bincount(numbers, postings.counts), 2**32 - 1)[numbers]
-        shared = np.flatnonzero(counts > 1)
-        blocks = np.repeat([message["block"] for message in messages], sizes)[shared]
-        by_block = run_offsets(blocks)
-        if len(shared):
-            answers = postings._replace(counts=counts).take(shared)
-            yield answers.pack(by_block, bucket, blocks[by_block[:-1]])
+def _arrivals(rows: Iterable[dict]) -> Iterator[tuple[int, list[dict], Postings]]:
+    """Per bucket, the messages that wait at this home of their block, and all other postings."""
+    for bucket, group in groupby(rows, itemgetter("bucket")):
+        waiting, travelling = [], []
+        for message in group:
+            (travelling if message["home"] is None else waiting).append(message)
+        postings = Postings.unpack(travelling)
+        travelling.clear()
+        yield bucket, waiting, postings
+
+
+def _counted(postings: Postings) -> Postings:
+    """Of all postings of some shingles those that are shared, with their corpus-wide counts."""
+    _, numbers = np.unique(postings.shingles, return_inverse=True)
+    counts = np.minimum(np.bincount(numbers, postings.counts), 2**32 - 1)[numbers]
+    return postings._replace(counts=counts).take(np.flatnonzero(counts > 1))
+
+
+def _pass_on(network: Network, hop: int, batches: Batches) -> Batches:
+    """Make one hop. The first ``n_hops`` lead to the counting buckets, and as many lead home."""
+    back = hop - network.n_hops
+    for bucket, waiting, postings in _arrivals(rows_of(batches)):
+        postings = _counted(postings) if back == 1 else postings
+        targets = network.home(postings.blocks) if back > 0 else network.counting(postings)
+        sent = postings.send(network.next_stop(targets, bucket, back if back > 0 else hop))
+        yield from (sent, pa.RecordBatch.from_pylist(waiting, sent.schema))
 
 
 def counted_blocks(texts: DataFrame, n_words: int, n_bytes: int) -> DataFrame:
     """What :func:`weigh_blocks` needs of ``doc_id`` and ``text``, given its size ``n_bytes``."""
     n_tasks = shuffle_partitions(texts.sparkSession)
-    n_buckets = n_tasks * max(1, -(-n_bytes // (BUCKET_BYTES * n_tasks)))
+    network = Network.of_at_least(n_tasks * max(1, -(-n_bytes // (BUCKET_BYTES * n_tasks))))
 
     def post(batches: Batches) -> Batches:
-        count = 0
+        numbers = count()
         for batch in batches:
-            for lot in text_lots(batch["text"], BLOCK_BYTES, row_bytes=BLOCK_BYTES >> 16):
-                block = batch["task"][0].as_py() << 32 | count
-                yield from _post_block(block, batch[lot], n_words, n_buckets)
-                count += 1
+            for lot in text_lots(batch["text"], BLOCK_BYTES, row_bytes=max(BLOCK_BYTES >> 16, 1)):
+                block = batch["task"][0].as_py() << 32 | next(numbers)
+                yield from _post_block(block, batch[lot], n_words, network)
+
+    def delivered(rows: DataFrame, send: Callable[[Batches], Batches]) -> DataFrame:
+        messages = map_batches(rows, send, _MESSAGES)
+        by_task = messages.repartitionById(n_tasks, F.expr(f"int(bucket % {n_tasks})"))
+        return by_task.sortWithinPartitions("bucket")
 
     # Sorted, a task that is run again after its executor was lost forms the same blocks.
-    return (
-        texts.sortWithinPartitions("doc_id", "text")
-        .withColumn("task", F.spark_partition_id())
-        .transform(map_batches, post, _MESSAGES)
-        .repartitionById(n_tasks, F.expr(f"if(bucket < 0, hash(bucket), int(bucket % {n_tasks}))"))
-        .sortWithinPartitions("bucket")
-        .transform(map_batches, _count_buckets, _MESSAGES)
-        .repartition(n_tasks, "block")
-        .sortWithinPartitions("block", "bucket")
-    )
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    messages = delivered(in_order.withColumn("task", F.spark_partition_id()), post)
+    for hop in range(2, 2 * network.n_hops + 1):
+        messages = delivered(messages, partial(_pass_on, network, hop))
+    return messages
 
 
 def weigh_blocks(rows: Iterable[dict], n_texts: int, min_shared: float) -> Iterator[Vector]:
@@ -190,20 +258,29 @@ def weigh_blocks(rows: Iterable[dict], n_texts: int, min_shared: float) -> Itera
 
     No similarity of a document can exceed the part of its weight that it shares with any other.
     """
-    for _, group in groupby(rows, itemgetter("block")):
-        home, *answers = group
-        counted, further = Postings.unpack(answers), Postings.unpack([home])
-        counts = counted.counts[np.searchsorted(counted.shingles, further.shingles)]
-        postings = Postings(*map(np.concatenate, zip(counted, further._replace(counts=counts))))
+    for _, waiting, answers in _arrivals(rows):
+        for home in waiting:
+            own = np.flatnonzero(answers.blocks == home["home"])
+            counted = answers.take(own[np.argsort(answers.shingles[own], kind="stable")])
+            yield from _weigh_block(home, counted, n_texts, min_shared)
+
+
+def _weigh_block(
+    home: dict, postings: Postings, n_texts: int, min_shared: float
+) -> Iterator[Vector]:
+    doc_ids, masses = np.frombuffer(home["doc_ids"], np.int64), np.frombuffer(home["masses"])
+    if len(doc_ids) > 1:
+        further = Postings.unpack([home])
+        counts = postings.counts[np.searchsorted(postings.shingles, further.shingles)]
+        postings = Postings(*map(np.concatenate, zip(postings, further._replace(counts=counts))))
         postings = postings.take(np.argsort(postings.holders, kind="stable"))
-        doc_ids, masses = np.frombuffer(home["doc_ids"], np.int64), np.frombuffer(home["masses"])
-        terms = term_weight(postings.repeats)
-        weights = (terms * inverse_frequency(postings.counts, n_texts)).astype(np.float32)
-        shared = np.bincount(postings.holders, weights, len(doc_ids))
-        unshared = masses - np.bincount(postings.holders, terms, len(doc_ids))
-        totals = shared + unshared * inverse_frequency(1, n_texts)
-        offsets = offsets_of(np.bincount(postings.holders, minlength=len(doc_ids)))
-        for doc in np.flatnonzero(shared >= min_shared * totals):
-            own = slice(offsets[doc], offsets[doc + 1])
-            rarity = totals[doc] / masses[doc]
-            yield Vector(doc_ids[doc], postings.shingles[own], weights[own], totals[doc], rarity)
+    terms = term_weight(postings.repeats)
+    weights = (terms * inverse_frequency(postings.counts, n_texts)).astype(np.float32)
+    shared = np.bincount(postings.holders, weights, len(doc_ids))
+    unshared = masses - np.bincount(postings.holders, terms, len(doc_ids))
+    totals = shared + unshared * inverse_frequency(1, n_texts)
+    offsets = offsets_of(np.bincount(postings.holders, minlength=len(doc_ids)))
+    for doc in np.flatnonzero(shared >= min_shared * totals):
+        own = slice(offsets[doc], offsets[doc + 1])
+        rarity = totals[doc] / masses[doc]
+        yield Vector(doc_ids[doc], postings.shingles[own], weights[own], totals[doc], rarity)

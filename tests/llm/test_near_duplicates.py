@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from cohortgate.llm import shingle_weights
 from cohortgate.llm.arrays import mix
 from cohortgate.llm.near_duplicates import NearDuplicates
 from cohortgate.llm.weighted_minhash import WeightedSampler
@@ -83,6 +84,35 @@ def test_one_row_of_each_class_stays(spark, rows):
     )
 
 
+def test_of_rows_with_one_id_the_longest_stays(spark):
+    docs = documents(spark, [(1, "short"), (1, "the longer text"), (1, None), (2, "other")])
+    kept = NearDuplicates().drop(docs).select("doc_id", "text")
+    assert sorted(map(tuple, kept.collect())) == [(1, "the longer text"), (2, "other")]
+
+
+@pytest.mark.parametrize("n_bytes", [1, 1000 * 8 * shingle_weights.BUCKET_BYTES])
+def test_a_thousand_times_the_buckets_give_the_same_weights_in_hops(spark, monkeypatch, n_bytes):
+    monkeypatch.setattr(shingle_weights, "FAN_OUT", 20)
+    rows = list(enumerate({text for _, text in families()}))
+    texts = documents(spark, rows).select("doc_id", "text")
+    messages = shingle_weights.counted_blocks(texts, 5, n_bytes).toArrow().to_pylist()
+    found = {v.doc_id: v.total for v in shingle_weights.weigh_blocks(messages, len(rows), 0)}
+    plain = weighted_shingles([text for _, text in rows])
+    assert found == pytest.approx({doc_id: sum(plain[text].values()) for doc_id, text in rows})
+
+
+@pytest.mark.parametrize("n_buckets", [200, 200_000, 200_000_000])
+def test_messages_stay_long_however_many_buckets_there_are(n_buckets):
+    network, random = shingle_weights.Network.of_at_least(n_buckets), np.random.default_rng(0)
+    targets = random.integers(n_buckets, size=500_000)
+    assert len(np.unique(network.next_stop(targets, 12_345, 1))) <= shingle_weights.FAN_OUT
+    for target in targets[:20]:
+        place = network.home(77 << 32 | 3)
+        for hop in range(network.n_hops):
+            place = network.next_stop(target, place, hop + 1)
+        assert place == target
+
+
 @pytest.mark.parametrize("noise", [0.05, 0.4, 2.0])
 def test_samples_agree_as_often_as_the_weighted_jaccard_says(noise):
     random, sampler = np.random.default_rng(1), WeightedSampler(1000, 5)
