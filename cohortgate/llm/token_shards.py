@@ -34,6 +34,7 @@ from cohortgate.llm.execution import id_ranges, ids_and_texts, map_batches
 from cohortgate.llm.grammar import MIN_PAIR_COUNT, Grammar, compress
 from cohortgate.operators.joins import measured
 from cohortgate.operators.ordering import in_ranges, with_running_total
+from cohortgate.sinks.resumable import ResumableRun
 
 SHARD_TOKENS = 2**20
 
@@ -79,14 +80,14 @@ def write_token_shards(
     shard_tokens: int = SHARD_TOKENS,
     min_pair_count: int = MIN_PAIR_COUNT,
 ) -> None:
-    """Tokenise ``doc_id`` and ``text`` into a new corpus folder.
+    """Tokenise ``doc_id`` and ``text`` into a new corpus folder, or finish one that was stopped.
 
     A null or empty text is just the end id. A document over ``shard_tokens`` has a shard of its
     own. Rows without an id come first, rows with the same id are all written, in the order of
     their texts, and an empty table gives an empty corpus. Other columns are ignored.
     """
     spark = docs.sparkSession
-    encoder = shared_encoder(spark, tokenizer_file, end_id)
+    run, encoder = ResumableRun(spark, path), shared_encoder(spark, tokenizer_file, end_id)
 
     def build(batches: Batches) -> Batches:
         count = 0
@@ -100,18 +101,23 @@ def write_token_shards(
                     yield _shard_row(shard, doc_ids, lengths, compress(stream, min_pair_count))
                     count += 1
 
-    texts = ids_and_texts(docs)
-    place, n_ranges = id_ranges(texts)
-    (
-        texts.withColumn("range", place["number"])
-        .repartitionById(n_ranges, "range")
-        .sortWithinPartitions("doc_id", "text")
-        .transform(map_batches, build, SHARDS)
-        .write.parquet(f"{path}/shards", compression="zstd")
-    )
+    def write_shards(folder: str) -> None:
+        texts = ids_and_texts(docs)
+        place, n_ranges = id_ranges(texts)
+        (
+            texts.withColumn("range", place["number"])
+            .repartitionById(n_ranges, "range")
+            .sortWithinPartitions("doc_id", "text")
+            .transform(map_batches, build, SHARDS)
+            .write.parquet(folder, compression="zstd")
+        )
+
+    run.produce("shards", write_shards)
     sizes = spark.read.schema(SHARDS).parquet(f"{path}/shards").select("shard", "n_tokens")
     ends = with_running_total(in_ranges(sizes, ["shard"]), [], "shard", F.col("n_tokens"), "end")
-    ends.selectExpr("shard", "end - n_tokens AS start", "n_tokens").write.parquet(f"{path}/index")
+    index = ends.selectExpr("shard", "end - n_tokens AS start", "n_tokens")
+    run.produce("index", index.write.parquet)
+    run.mark_complete({"end_id": end_id})
 
 
 def _located_shards(spark: SparkSession, path: str, wanted: str = "true") -> DataFrame:
