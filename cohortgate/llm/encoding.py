@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortgate.llm.arrays import from_binary, offsets_of, to_binary, to_lists
+from cohortgate.llm.arrays import from_binary, in_pieces, offsets_of, text_lots, to_binary, to_lists
 from cohortgate.llm.execution import per_worker
 
 # Texts are encoded this many bytes at a time: the larger the lot, the more words repeat within it.
@@ -109,6 +109,14 @@ class DocumentEncoder:
         ids = np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id)
         return ids.astype("<u4"), offsets + np.arange(len(offsets))
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """How many ids :meth:`encode` gives each text. A very long one is counted in pieces."""
+        pieces, of_texts = texts, np.arange(len(texts) + 1)
+        if self._by_word:
+            pieces, of_texts = in_pieces(texts, safe_cuts, force=False)
+        counts = [np.diff(self.encode(pieces[lot])[1]) - 1 for lot in text_lots(pieces, LOT_BYTES)]
+        return np.add.reduceat(np.concatenate(counts), of_texts[:-1]) + 1
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         rows = [
             np.array(encoding.ids, self._dtype)

@@ -13,12 +13,15 @@ from functools import reduce
 from itertools import accumulate
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import quoted
+from cohortgate.llm.encoding import LOT_BYTES, shared_encoder
+from cohortgate.llm.execution import text_function
 from cohortgate.llm.raking import GATHERED_CELLS, TOLERANCE, Target, rake_cells
-from cohortgate.llm.topics import Topics, word_profile
+from cohortgate.llm.topics import Topics, profile_words
 from cohortgate.operators.joins import measured
 from cohortgate.workspace import materialize
 
@@ -116,7 +119,10 @@ class Mixture:
 class CorpusMixer:
     """A :class:`Mixture` for documents without token counts or topics, which it derives.
 
-    Words stand in for tokens. A null or empty text has none, and is drawn at its cell's rate.
+    Tokens are counted as they will be packed, with one end id for each document, so that the shares
+    also hold for languages that the tokenizer treats poorly. A null or empty text is that one
+    token. A very long text is worked through in slices, and needs some thirty bytes for each of its
+    words.
     """
 
     topics: Topics
@@ -127,14 +133,20 @@ class CorpusMixer:
     def fit(
         cls,
         docs: DataFrame,
+        tokenizer_file: str,
         targets: Mapping[str, Target] | None = None,
         budget: float | None = None,
     ) -> CorpusMixer:
         """Fit to ``doc_id``, ``text``, ``source`` and ``lang``; no rows give empty results."""
+        encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id=0)
+
+        def describe(texts: pa.Array) -> pa.Array:
+            columns = [encoder().count(texts), profile_words(texts).field("profile")]
+            return pa.StructArray.from_arrays(columns, ["n_tokens", "profile"])
+
+        found = text_function(describe, "n_tokens long, profile binary", LOT_BYTES)("text")
         profiled = materialize(
-            docs.select("doc_id", "source", "lang", word_profile().alias("words")).selectExpr(
-                "* EXCEPT (words)", "words.n_words AS n_tokens", "words.profile"
-            )
+            docs.withColumn("found", found).select("doc_id", "source", "lang", "found.*")
         )
         topics = Topics.fit(profiled)
         described = profiled.withColumn("topic", topics.topic("lang", "profile")).drop("profile")

@@ -78,7 +78,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's raked weight, its probability of being drawn, and whether it is sampled."""
     return (
-        CorpusMixer.fit(read_table(spark, data_dir, "documents"))
+        CorpusMixer.fit(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
         .decisions()
         .selectExpr("* EXCEPT (rate, n_copies)", "rate AS probability", "n_copies > 0 AS sampled")
     )

@@ -24,7 +24,7 @@ _LANGUAGE_SLOTS = 1024
 _DIMENSIONS = 64
 
 
-def _measure(texts: pa.Array) -> pa.StructArray:
+def profile_words(texts: pa.Array) -> pa.StructArray:
     words, offsets = word_hashes(texts)
     cells = owners_of(offsets) * _DIMENSIONS + (words % _DIMENSIONS).view(np.int64)
     counts = np.bincount(cells, minlength=len(texts) * _DIMENSIONS).reshape(len(texts), -1)
@@ -35,7 +35,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
 
 def word_profile(text: ColumnOrName = "text") -> Column:
     """A struct of a whole text's ``n_words`` and its ``profile``, a unit vector scaled to bytes."""
-    return text_function(_measure, "n_words long, profile binary")(text)
+    return text_function(profile_words, "n_words long, profile binary")(text)
 
 
 def _language_slot(lang: ColumnOrName) -> Column:
@@ -84,7 +84,7 @@ class Topics:
         """:meth:`topic` of the :func:`word_profile`, in one Python worker instead of two."""
 
         def nearest(texts: pa.Array, slots: pa.Array) -> pa.Array:
-            vectors = _vectors(_measure(texts).field("profile"))
+            vectors = _vectors(profile_words(texts).field("profile"))
             return pa.array(self._nearest(slots.to_numpy(), vectors))
 
         return text_function(nearest, "long")(text, _language_slot(lang))

@@ -9,7 +9,7 @@ from cohortgate.llm.mixing import CorpusMixer, Mixture
 from cohortgate.llm.raking import rake
 from cohortgate.llm.topics import Topics, word_profile
 from cohortgate.operators.joins import measured
-from tests.llm.corpora import documents, odd_rows, words
+from tests.llm.corpora import BYTE_BPE, documents, library_ids, odd_rows, prose, words
 
 SCHEMA = "doc_id long, source string, lang string, topic int, n_tokens long"
 TARGETS = {
@@ -61,6 +61,31 @@ def test_the_draw_does_not_depend_on_partitions(corpus):
     assert one.exceptAll(other).isEmpty()
 
 
+def test_weights_equal_those_of_a_plain_raking_loop_over_documents(corpus):
+    rows = corpus.where("doc_id < 600").collect()
+    weights, total = [1.0] * len(rows), sum(row.n_tokens for row in rows)
+    for dimension in [*TARGETS] * 60:
+        held = Counter()
+        for row, weight in zip(rows, weights):
+            held[row[dimension]] += weight * row.n_tokens / total
+        factors = {value: TARGETS[dimension].get(value, 0) / (held[value] or 1) for value in held}
+        weights = [weight * factors[row[dimension]] for row, weight in zip(rows, weights)]
+    few = corpus.where("doc_id < 600")
+    found = sorted(Mixture.fit(few, TARGETS).draw(few).select("doc_id", "weight").collect())
+    assert [row.weight for row in found] == pytest.approx(weights, rel=1e-6)
+
+
+def test_shares_are_those_of_real_tokens_also_in_a_language_without_spaces(spark):
+    random = Random(1)
+    rows = [(n, prose(40, n), "web", "en") for n in range(1500)]
+    rows += [(-n, "".join(random.choices("山川草木花鳥", k=99)), "web", "zh") for n in range(1, 1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    tokens = Counter()
+    for row in CorpusMixer.fit(docs, BYTE_BPE, {"lang": {"en": 3, "zh": 1}}).sample(docs).collect():
+        tokens[row.lang] += len(library_ids(row.text)) + 1
+    assert tokens["zh"] / tokens.total() == pytest.approx(0.25, abs=0.03)
+
+
 def test_raking_keeps_the_odds_ratio():
     groups, half = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], np.array([0.5, 0.5])
     fitted, gap = rake(np.array([90.0, 10.0, 5.0, 5.0]), groups, [half, half])
@@ -148,7 +173,7 @@ def test_topics_follow_the_subject_and_not_the_language(spark):
 def test_sampled_documents_are_those_decided_on(spark, rows):
     rows = [(*row, source, lang) for row in rows for source, lang in [("web", "en"), (None, None)]]
     docs = documents(spark, rows, "doc_id long, text string, source string, lang string")
-    mixer = CorpusMixer.fit(docs, {"source": {"web": 3, None: 1}, "topic": 1.0})
+    mixer = CorpusMixer.fit(docs, BYTE_BPE, {"source": {"web": 3, None: 1}, "topic": 1.0})
     sample = mixer.sample(docs)
     decided = Counter(row[:2] for row in mixer.decisions().collect() for _ in range(row.n_copies))
     assert mixer.decisions().count() == len(rows)

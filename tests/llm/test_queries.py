@@ -5,6 +5,8 @@ import html
 import re
 import zlib
 from collections import Counter
+from itertools import product
+from pathlib import Path
 from statistics import fmean
 
 import duckdb
@@ -17,6 +19,7 @@ import corpus_pipeline
 from cohortgate.llm import queries, queries_sql
 from cohortgate.workspace import materialize
 from tests.llm.corpora import PIECE_BPE, documents, library_ids, odd_rows
+from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_packing import gapless_fills
 from tests.llm.test_personal_data import PLAIN_RULES, plain_spans
 from tests.support import bag
@@ -75,6 +78,17 @@ def test_toxicity_is_learned_without_the_held_out_labels(spark, medium_dir, tmp_
     assert bag(queries.toxicity_scores(spark, str(tmp_path))) == bag(rows)
 
 
+def test_toxicity_scores_find_and_rank_the_held_out_toxic_texts(spark, medium_dir):
+    # Only the largest tables hold out enough toxic texts to measure this.
+    large_dir = str(Path(medium_dir).with_name("sf0.1"))
+    labels = {row["doc_id"]: row["toxic"] for row in rows_of(large_dir, "labels")}
+    rows = queries.toxicity_scores(spark, large_dir).where("held_out").collect()
+    clean, toxic = ([row.score for row in rows if labels.get(row.doc_id) == n] for n in (0, 1))
+    assert fmean(score >= 0.5 for score in toxic) > 0.85
+    assert fmean(score >= 0.5 for score in clean) < 0.01
+    assert fmean(low < high for low, high in product(clean, toxic)) > 0.95
+
+
 def test_page_texts_are_the_blocks_of_the_article_element(spark, medium_dir):
     expected = []
     for page in rows_of(medium_dir, "pages"):
@@ -112,6 +126,33 @@ def test_compressed_shards_hold_every_id_in_less_than_two_bytes(spark, medium_di
     assert sum(file.stat().st_size for file in tmp_path.glob("shards/*.parquet")) < 1.4 * start
 
 
+def test_the_mixture_counts_real_tokens_and_tempers_the_sources(spark, medium_dir, texts):
+    rows, held, drawn = queries.source_mixture(spark, medium_dir).collect(), Counter(), Counter()
+    assert {row.doc_id: row.n_tokens for row in rows} == {
+        doc_id: len(library_ids(text)) + 1 for doc_id, text in texts.items()
+    }
+    for row in rows:
+        held[row.source] += row.n_tokens
+        drawn[row.source] += row.n_tokens * row.probability
+    targets = np.sqrt(list(held.values()))
+    shares = np.array(list(drawn.values())) / drawn.total()
+    assert shares == pytest.approx(targets / targets.sum(), abs=0.01)
+
+
+def test_near_duplicate_classes_equal_those_of_comparing_all_pairs(spark, small_dir):
+    rows = [(row["doc_id"], row["text"]) for row in rows_of(small_dir, "documents")]
+    assert dict(queries.near_duplicate_classes(spark, small_dir).collect()) == brute_force(rows)
+
+
+def test_packed_sequences_hold_every_token_once_and_are_nearly_full(spark, medium_dir, texts):
+    pieces, lengths = queries.packed_sequences(spark, medium_dir).collect(), Counter()
+    for piece in pieces:
+        lengths[piece.doc_id] += piece.length
+    assert lengths == {doc_id: len(library_ids(text)) + 1 for doc_id, text in texts.items()}
+    fills = gapless_fills((piece.sequence_id, piece.offset, piece.length) for piece in pieces)
+    assert max(fills) <= 2048 and fmean(fills) > 2000
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, medium_dir, texts):
     docs, results = spark.read.parquet(f"{medium_dir}/documents.parquet"), []
     for _, stage in corpus_pipeline.STAGES[:-1]:
