@@ -38,8 +38,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents so that sources, languages and topics have their target shares."""
-    return CorpusMixer.fit(docs).sample(docs)
+    """Sample the documents so that sources, languages and topics get their shares of tokens."""
+    return CorpusMixer.fit(docs, tokenizer_path(BYTE_TOKENIZER)).sample(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
