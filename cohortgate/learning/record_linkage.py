@@ -1,8 +1,10 @@
 """Finding a consent form's participant from initials and birth date, despite slips in either.
 
-A form is never compared with a list of people. It makes one guess for each known kind of slip at
+A form is not compared with a list of people. It makes one guess for each known kind of slip at
 how the randomisation form spells the same details, and each guess is looked up in an index with one
-row per spelling. Work is therefore linear even where thousands share initials and birth date.
+row per spelling. Work is therefore linear even where thousands share initials and birth date. Only
+where the trial has fewer birth dates under those initials than there are known slips of the date
+are those dates tried instead.
 
 Well-linked forms teach which shifts of the birth date are common, and how often each kind of guess
 leads to the right person.
@@ -16,7 +18,14 @@ from pyspark.sql import functions as F
 from cohortgate.functions.columns import only_value
 from cohortgate.functions.text import letters_only
 from cohortgate.operators.cohort import PARTICIPANT, TRIAL_NUMBER
-from cohortgate.operators.joins import flag_membership, latest_per_key, measured, per_key
+from cohortgate.operators.joins import (
+    drop_members,
+    flag_membership,
+    keep_members,
+    latest_per_key,
+    measured,
+    per_key,
+)
 
 # Guesses of a kind that was seldom seen are trusted less: it starts with this many misses.
 PRIOR_MISSES = 2
@@ -56,9 +65,9 @@ def _spellings(randomisations: DataFrame) -> DataFrame:
     )
 
 
-def _guesses(forms: DataFrame, slips: DataFrame) -> DataFrame:
-    """Each reading of the initials with the written birth date, and the best one with each slip."""
-    details = forms.select(
+def _details(forms: DataFrame) -> DataFrame:
+    """Each form's readings of its initials, the ``best`` of them, and its birth ``day``."""
+    return forms.select(
         "consent_id",
         "trial",
         letters_only("form_initials").alias("written"),
@@ -73,6 +82,10 @@ def _guesses(forms: DataFrame, slips: DataFrame) -> DataFrame:
         "coalesce(string(day), '*') AS stated",
         "IF(day IS NULL, 'unknown', 'form') AS stated_from",
     )
+
+
+def _guesses(details: DataFrame) -> DataFrame:
+    """Each reading of the initials with the written birth date, and the best one without it."""
     options = [
         "best, best_from, stated, stated_from",
         "nullif(coded, best), 'id, not form', stated, stated_from",
@@ -83,28 +96,47 @@ def _guesses(forms: DataFrame, slips: DataFrame) -> DataFrame:
         "best, best_from, nullif('*', stated), 'ignored'",
     ]
     names = "initials, initials_from, born, born_from"
-    as_stated = details.selectExpr(
+    return details.selectExpr(
         "consent_id", "trial", f"stack({len(options)}, {', '.join(options)}) AS ({names})"
     )
+
+
+def _slipped(details: DataFrame, index: DataFrame, slips: DataFrame) -> DataFrame:
+    """The spellings with a form's best initials and a birth date that a known slip leads to.
+
+    Each form takes the shorter way: from the slips to the dates, or from the dates to the slips.
+    """
+    group, n_slips = ["trial", "initials"], slips.count()
+    dated = index.where("born NOT IN ('', '*')")
+    crowded = measured(per_key(dated, group, F.count("*").alias("n")).where(f"n > {n_slips}"))
+    forms = details.where("day IS NOT NULL").selectExpr(
+        "consent_id", "trial", "best AS initials", "best_from AS initials_from", "day"
+    )
     # Only so many days lie between birth dates, which bounds the list however many forms there are.
     shifts = slips.agg(F.collect_list("days")).scalar()
-    shifted = details.where("day IS NOT NULL").withColumn("shifts", shifts).selectExpr(
-        "consent_id", "trial", "best", "best_from", "day", "explode(shifts) AS days"
+    by_slip = (
+        keep_members(forms, crowded, group, unique=True)
+        .withColumn("shifts", shifts)
+        .selectExpr("* EXCEPT (shifts)", "explode(shifts) AS days")
+        .withColumn("born", F.expr("string(day + days)"))
+        .join(measured(keep_members(dated, crowded, group, unique=True)), _SPELLING)
     )
-    return as_stated.union(
-        shifted.selectExpr("* EXCEPT (day, days)", "string(day + days)", "printf('%+d days', days)")
+    by_date = (
+        forms.join(measured(drop_members(dated, crowded, group, unique=True)), group)
+        .withColumn("days", F.expr("try_cast(born AS int) - day"))
+        .join(measured(slips.select("days")), "days", "left_semi")
+    )
+    return by_slip.unionByName(by_date).selectExpr(
+        "* EXCEPT (day, days)", "printf('%+d days', days) AS born_from"
     )
 
 
 def find_candidates(forms: DataFrame, randomisations: DataFrame, slips: DataFrame) -> DataFrame:
     """The guesses that fit somebody, each with how many people it fits and the first ``patno``."""
-    index = per_key(
-        _spellings(randomisations),
-        _SPELLING,
-        F.count_distinct("patno").alias("n_people"),
-        F.min("patno").alias("patno"),
-    )
-    fitting = _guesses(forms, slips).join(measured(index), _SPELLING)
+    people = F.count_distinct("patno").alias("n_people"), F.min("patno").alias("patno")
+    index = measured(per_key(_spellings(randomisations), _SPELLING, *people))
+    details = _details(forms)
+    fitting = _guesses(details).join(index, _SPELLING).unionByName(_slipped(details, index, slips))
     return fitting.withColumn("alone", F.expr("n_people = 1"))
 
 

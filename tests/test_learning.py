@@ -152,3 +152,29 @@ def test_no_learned_date_slip_is_discarded(spark):
     slips = record_linkage.learn_date_slips(forms, people)
     found = record_linkage.find_candidates(forms, people, slips).where("alone")
     assert bag(found.select("consent_id", "patno")) == bag([(n, n) for n in born])
+
+
+def test_date_slips_find_the_same_people_under_common_and_rare_initials(spark):
+    first, shifts = date(1950, 1, 1), (-3, 1, 10)
+    people = [("AB", day) for day in range(0, 60, 2)] + [("CD", 11), ("CD", 20)]
+    forms = [(initials, day) for initials in ("AB", "CD", "EF") for day in (1, 10, 23)]
+    found = record_linkage.find_candidates(
+        frame(
+            spark,
+            "consent_id long, trial string, form_initials string, form_dob date, patientid string",
+            [(n, "T", who, first + timedelta(day)) for n, (who, day) in enumerate(forms)],
+        ),
+        frame(
+            spark,
+            "randomisations",
+            [(n, "T", who, first + timedelta(day)) for n, (who, day) in enumerate(people)],
+        ),
+        frame(spark, "days int", [(days,) for days in shifts]),
+    )
+    slipped = found.where("born_from LIKE '% days'").select("consent_id", "patno", "born_from")
+    assert bag(slipped) == bag(
+        (n, people.index((who, day + days)), f"{days:+d} days")
+        for n, (who, day) in enumerate(forms)
+        for days in shifts
+        if (who, day + days) in people
+    )
