@@ -87,34 +87,31 @@ class DelimitedText:
         """
         stop = F.raise_error(F.format_string("%s, line %d: %s", "file", "line_no", "problem"))
         fits = F.when(F.col("problem").isNull(), True).otherwise(stop if strict else False)
-        columns = [
-            _value(place).try_cast(field.dataType).alias(field.name)
-            for place, field in enumerate(schema)
-        ]
         tag = [F.col("file").alias(origin)] if origin else []
-        return self._checked(schema).where(fits).select(*columns, *tag)
+        return self._checked(schema).where(fits).select("row.*", *tag)
 
     def misfits(self, schema: StructType) -> DataFrame:
         """The ``file``, ``line_no``, ``record`` and ``problem`` of each that does not fit."""
-        return self._checked(schema).where("problem IS NOT NULL").drop("fields")
+        return self._checked(schema).where("problem IS NOT NULL").drop("row")
 
     def _fields(self) -> DataFrame:
-        # Passing through a generator keeps later filters from parsing each record again.
-        fields = F.explode(F.array(split_fields(F.col("record"), self.sep)))
-        return self.records.data.withColumn("fields", fields)
+        return self.records.data.withColumn("fields", split_fields(F.col("record"), self.sep))
 
     def _checked(self, schema: StructType) -> DataFrame:
+        """Each record with its typed ``row``, and the first ``problem`` with it, if any."""
         found, due = F.size("fields"), len(schema)
-        misshapen = F.when(found != due, F.format_string(f"%d fields instead of {due}", found))
-        mistyped = (
-            F.when(
-                _value(place).isNotNull() & _value(place).try_cast(field.dataType).isNull(),
-                f"{field.name} is no {field.dataType.simpleString()}",
-            )
-            for place, field in enumerate(schema)
-            if field.dataType != StringType()
-        )
-        return self._fields().withColumn("problem", F.coalesce(misshapen, *mistyped))
+        problems = [F.when(found != due, F.format_string(f"%d fields instead of {due}", found))]
+        values = []
+        for place, field in enumerate(schema):
+            text, fault = _value(place), f"{field.name} is no {field.dataType.simpleString()}"
+            value = text.try_cast(field.dataType)
+            values.append(value.alias(field.name))
+            if field.dataType != StringType():
+                problems.append(F.when(value.isNull() & text.isNotNull(), fault))
+        first = F.slice(F.array_compact(F.array(*problems)), 1, 1)
+        checked = self._fields().withColumns({"row": F.struct(*values), "problem": first})
+        # Passing through a generator keeps a filter on the problem from parsing each record again.
+        return checked.withColumn("problem", F.explode_outer("problem")).drop("fields")
 
 
 def _value(place: int) -> Column:

@@ -1,7 +1,7 @@
 """What one task does in a folder: list some of its directories, or read some of its files.
 
 The module imports nothing from its package, so that it can be sent to executors by value. Names are
-taken literally: none is hidden, none is a pattern, and any character may occur in one.
+taken literally: none is a pattern, and any character may occur in one, also at its start.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import posixpath
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from functools import cached_property
 from urllib.parse import quote
 
@@ -46,7 +47,11 @@ Entry = tuple[str, bool, int | None, int | None]
 
 @dataclass(frozen=True)
 class MountedFolder:
-    """A folder that every machine has under the same path. Links to folders are not followed."""
+    """A folder that every machine has under the same path.
+
+    Links to folders are not followed, and the checksums that Hadoop keeps beside files are no
+    files.
+    """
 
     root: str
 
@@ -57,7 +62,7 @@ class MountedFolder:
                 with suppress(FileNotFoundError):
                     if entry.is_dir(follow_symlinks=False):
                         yield name, True, None, None
-                    elif entry.is_file():
+                    elif entry.is_file() and not fnmatchcase(name, ".*.crc"):
                         yield name, False, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
 
     def read(self, path: str) -> bytes:
