@@ -15,7 +15,14 @@ from cohortgate.functions.columns import as_names, quoted
 from cohortgate.functions.consent import export_decision, has_consented, is_eligible
 from cohortgate.functions.identifiers import is_germline
 from cohortgate.operators.bloom import MAX_BYTES, BloomFilter, BloomShape
-from cohortgate.operators.joins import Keys, flag_membership, keep_members, key_set, per_key
+from cohortgate.operators.joins import (
+    Keys,
+    estimated_bytes,
+    flag_membership,
+    keep_members,
+    key_set,
+    per_key,
+)
 from cohortgate.operators.projection import drop_incomplete
 from cohortgate.operators.tablesets import TableSet, stack_named
 
@@ -88,7 +95,7 @@ def cohort_screen(
     """
     members = cohort.selectExpr(*map(quoted, as_names(keys)))
     limit = cohort.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if members._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit:
+    if estimated_bytes(members) <= limit:
         return lambda rows: rows
     shape = BloomShape.for_keys(members.count(), max_bytes)
     is_small = shape.n_keys * len(members.columns) * _KEY_BYTES <= limit

@@ -14,12 +14,13 @@ from cohortgate.operators.joins import (
     PAIRS_PER_TASK,
     drop_members,
     flag_membership,
-    join_in_lots,
+    inner_join,
     keep_members,
     key_set,
     latest_per_key,
     left_join,
     per_key,
+    plain_join,
     splittable,
 )
 from cohortgate.operators.tablesets import stack
@@ -119,7 +120,7 @@ def count_linked_genomes(sequencing: DataFrame, consent: DataFrame, links: DataF
     samples = per_key(sequencing, "patientid", F.count("*").alias("n_rows"))
     total = F.sum("n_rows").alias("n_rows")
     numbers = splittable(consent.join(samples, "patientid").groupBy(*TRIAL_NUMBER).agg(total))
-    return left_join(numbers, links, TRIAL_NUMBER, unique=True).groupBy(*PARTICIPANT).agg(total)
+    return left_join(numbers, links, TRIAL_NUMBER, plain_join).groupBy(*PARTICIPANT).agg(total)
 
 
 def count_formless_genomes(
@@ -146,7 +147,7 @@ def count_formless_genomes(
 def delivered_genomes(sequencing: DataFrame, consent: DataFrame) -> DataFrame:
     """The samples with files on disk, once per eligible consent form, with its trial number."""
     forms = eligible_forms(consent).select("patientid", "trialno")
-    return join_in_lots(sequencing.where("path IS NOT NULL"), forms, "patientid")
+    return inner_join(sequencing.where("path IS NOT NULL"), forms, "patientid")
 
 
 def unconsented_genomes(

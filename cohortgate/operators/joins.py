@@ -9,7 +9,7 @@ never matches.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from cohortgate.functions.columns import all_filled, as_names, quoted
 from cohortgate.workspace import materialize, materialize_counted
 
 Keys = str | Sequence[str]
+Join = Callable[[DataFrame, DataFrame, Keys], DataFrame]
 
 BROADCAST_BYTES = 64 * 2**20
 PAIRS_PER_TASK = 1_000_000
@@ -49,6 +50,11 @@ def measured(lookup: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(stored) if n_bytes <= max_bytes else stored.hint("merge")
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate, without running anything. That of a join is usually far too high."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def per_key(df: DataFrame, keys: Keys, *aggregates: Column) -> DataFrame:
     """One aggregated row per non-null key, to be used as the lookup side of a join."""
     grouped = df.where(all_filled(keys)).groupBy(*map(quoted, as_names(keys)))
@@ -96,8 +102,6 @@ def _crowded_keys(
 ) -> tuple[DataFrame, int]:
     """The keys with too many pairs for a task, the lots of either side, and the tiles in all."""
     repeated = per_key(right, keys, F.count("*").alias("_right")).where(f"_right > {FEW_PARTNERS}")
-    if repeated.isEmpty():
-        return repeated, 0
     counted = per_key(keep_members(left, repeated, keys), keys, F.count("*").alias("_left"))
     # Tiles are square where both sides allow it, which copies the fewest rows.
     lots = counted.join(repeated, keys).selectExpr(
@@ -128,9 +132,8 @@ def _in_tiles(
 def join_in_lots(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     """An inner join in which no task makes many more than ``PAIRS_PER_TASK`` pairs of one key.
 
-    The keys of ``right`` are counted first, so it should be the cheaper side. If none is frequent,
-    that is all, and the join is a plain one. Otherwise the rows of each key that is frequent on
-    both sides are dealt into lots, and each pair of a left and a right lot is a tile of its own.
+    The keys of both sides are counted. The rows of each key that is frequent on both are dealt into
+    lots, and each pair of a left and a right lot is a tile of its own.
     """
     keys = as_names(keys)
     crowded, n_tiles = _crowded_keys(left, right, keys, PAIRS_PER_TASK)
@@ -146,14 +149,37 @@ def join_in_lots(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
     return others.union(in_lots)
 
 
-def left_join(rows: DataFrame, partners: DataFrame, keys: Keys, unique: bool = False) -> DataFrame:
+def plain_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    return left.join(right, as_names(keys))
+
+
+def join_for(df: DataFrame, *keys: Keys) -> Join:
+    """The inner join to use between rows of ``df`` and any other table, on any of these keys.
+
+    That is :func:`join_in_lots` only if a key is frequent in ``df``, which one pass finds out.
+    """
+    hashes = (
+        F.when(all_filled(each), F.xxhash64(F.lit(number), *map(quoted, as_names(each))))
+        for number, each in enumerate(keys)
+    )
+    counts = df.select(F.explode(F.array(*hashes)).alias("key")).dropna().groupBy("key").count()
+    return plain_join if counts.where(f"count > {FEW_PARTNERS}").isEmpty() else join_in_lots
+
+
+def inner_join(left: DataFrame, right: DataFrame, keys: Keys) -> DataFrame:
+    """A join of two tables that may both repeat their keys, chosen by a look at the smaller."""
+    return join_for(min(right, left, key=estimated_bytes), keys)(left, right, keys)
+
+
+def left_join(
+    rows: DataFrame, partners: DataFrame, keys: Keys, join: Join = inner_join
+) -> DataFrame:
     """A left join to a table that may repeat its keys.
 
     Spark cannot split a hot key on the right of a left join, so matches and misses are found
-    separately. Unless the keys of ``rows`` are ``unique``, the matches are joined in lots. For a
-    lookup with one row per key, a plain left join is enough.
+    separately, the former by ``join``. For a lookup with one row per key, Spark's own is enough.
     """
-    matched = rows.join(partners, as_names(keys)) if unique else join_in_lots(rows, partners, keys)
+    matched = join(rows, partners, keys)
     return matched.unionByName(drop_members(rows, partners, keys), allowMissingColumns=True)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortgate.functions.columns import quoted
-from cohortgate.operators.joins import join_in_lots, per_key
+from cohortgate.operators.joins import join_for, per_key
 from cohortgate.operators.tablesets import literal_rows, stack_named
 
 # Diagnoses by four flags, in this order: trial number in the clinical data, patient id in the
@@ -75,14 +75,14 @@ def crosswalk_lookup(diagnosed: DataFrame, biobank: DataFrame) -> DataFrame:
     """
     pairs = biobank.select(*_PAIR).distinct()
     blank = literal_rows(biobank.sparkSession, [{}], "patientid string, trialno string")
-    report = diagnosed
+    report, join = diagnosed, join_for(diagnosed, *_PAIR)
     for known, partner in (_PAIR, _PAIR[::-1]):
         partners = pairs.where(f"{known} IS NOT NULL").union(blank)
         partners = partners.selectExpr(
             f"struct({known} AS id) AS _id", f"{partner} {partner}_biobank"
         )
         sought = F.expr(f"struct(IF({known}_in_biobank, {known}, NULL) AS id)")
-        report = join_in_lots(report.withColumn("_id", sought), partners, "_id").drop("_id")
+        report = join(report.withColumn("_id", sought), partners, "_id").drop("_id")
     return report
 
 
@@ -101,7 +101,7 @@ def crosswalk_disagreements(consent: DataFrame, biobank: DataFrame) -> DataFrame
 
     sides = by_either_id(forms, ""), by_either_id(offered, "_biobank")
     return (
-        join_in_lots(*sides, ["agrees_on", "shared"])
+        join_for(consent, *_PAIR)(*sides, ["agrees_on", "shared"])
         .where("NOT (patientid <=> patientid_biobank AND trialno <=> trialno_biobank)")
         .selectExpr(
             "consent_id",

@@ -11,7 +11,14 @@ from cohortgate.functions.columns import present, quoted
 from cohortgate.functions.consent import CONSENT_FLAGS, export_decision
 from cohortgate.functions.identifiers import compose_trialno, unpack_trialno
 from cohortgate.operators.cohort import flag_eligible
-from cohortgate.operators.joins import full_join, join_in_lots, keep_members, per_key, splittable
+from cohortgate.operators.joins import (
+    Join,
+    full_join,
+    inner_join,
+    keep_members,
+    per_key,
+    splittable,
+)
 from cohortgate.operators.projection import drop_incomplete
 from cohortgate.operators.tablesets import TableSet, stack_named, union_manifests
 from cohortgate.workspace import materialize
@@ -80,16 +87,20 @@ def admitted(roster: DataFrame, key: str) -> DataFrame:
     return splittable(keep_members(roster, roster.where("export_to_research"), key))
 
 
-def attach_trialno(form: DataFrame, roster: DataFrame, key: str) -> DataFrame:
+def attach_trialno(
+    form: DataFrame, roster: DataFrame, key: str, join: Join = inner_join
+) -> DataFrame:
     """The form's rows of admitted people, once per roster row, with that row's trial number.
 
     A trial number that the form already holds is discarded, as it is often only partly filled.
     """
     numbers = admitted(roster, key).select(key, "trialno")
-    return join_in_lots(form.drop("trialno"), numbers, key)
+    return join(form.drop("trialno"), numbers, key)
 
 
-def cohort_genomes(sequencing: DataFrame, roster: DataFrame, ids: Sequence[str]) -> DataFrame:
+def cohort_genomes(
+    sequencing: DataFrame, roster: DataFrame, ids: Sequence[str], join: Join = inner_join
+) -> DataFrame:
     """The samples of admitted patient ids, once per roster row, with its clinical identifiers."""
     people = admitted(roster, "patientid").select("patientid", *ids)
-    return join_in_lots(sequencing, people, "patientid")
+    return join(sequencing, people, "patientid")

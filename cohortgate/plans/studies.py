@@ -17,7 +17,7 @@ from cohortgate.operators import doubts, gates, genomes, profiling
 from cohortgate.operators import roster as rosters
 from cohortgate.operators.disclosure import free_text_values
 from cohortgate.operators.exposure import FieldPolicy
-from cohortgate.operators.joins import join_in_lots, keep_members, key_set, splittable
+from cohortgate.operators.joins import Join, inner_join, join_for, keep_members, key_set, splittable
 from cohortgate.operators.projection import (
     Field,
     blanked,
@@ -239,7 +239,7 @@ class LinkedStudy(Study):
         return {"members": members, "genome_keys": keys}
 
     def released_genomes(self, inputs: Inputs, cohort: TableSet) -> DataFrame:
-        return join_in_lots(inputs.shared[SEQUENCING], cohort["genome_keys"], "patientid")
+        return inner_join(inputs.shared[SEQUENCING], cohort["genome_keys"], "patientid")
 
     def tables(self, inputs: Inputs, cohort: TableSet) -> TableSet:
         gated = cohorts.filter_set_by_cohort(inputs.forms, cohort["members"], "patno", unique=True)
@@ -398,7 +398,9 @@ class RosterStudy(Study):
     def select_cohort(self, inputs: Inputs) -> TableSet:
         return {"roster": self.roster(inputs)}
 
-    def released_forms(self, inputs: Inputs, roster: DataFrame) -> TableSet:
+    def released_forms(
+        self, inputs: Inputs, roster: DataFrame, join: Join = inner_join
+    ) -> TableSet:
         if not inputs.forms:
             return {}
         packed = self.numbers.sources if isinstance(self.numbers, PackedNumbers) else ()
@@ -416,16 +418,18 @@ class RosterStudy(Study):
             {self.key: roster.where("export_to_research")},
             routes={name: self.key for name, df in forms.items() if present(df, self.key)},
             keyless=self.keyless,
-            gate=lambda form, _, key: rosters.attach_trialno(form, roster, key),
+            gate=lambda form, _, key: rosters.attach_trialno(form, roster, key, join),
         )
 
-    def released_genomes(self, inputs: Inputs, roster: DataFrame) -> DataFrame:
-        samples = rosters.cohort_genomes(inputs.shared[SEQUENCING], roster, self.identity_columns)
-        return samples.drop(*self.denylist)
+    def released_genomes(
+        self, inputs: Inputs, roster: DataFrame, join: Join = inner_join
+    ) -> DataFrame:
+        sequencing, ids = inputs.shared[SEQUENCING], self.identity_columns
+        return rosters.cohort_genomes(sequencing, roster, ids, join).drop(*self.denylist)
 
     def tables(self, inputs: Inputs, cohort: TableSet) -> TableSet:
-        forms = self.released_forms(inputs, cohort["roster"])
-        return {**forms, GENOMES: self.released_genomes(inputs, cohort["roster"])}
+        given = inputs, cohort["roster"], join_for(cohort["roster"], self.key, "patientid")
+        return {**self.released_forms(*given), GENOMES: self.released_genomes(*given)}
 
     def reports(self, inputs: Inputs, cohort: TableSet, tables: TableSet) -> TableSet:
         manifest = rosters.participant_manifest(cohort["roster"], inputs.shared[SEQUENCING])
