@@ -11,7 +11,15 @@ from hypothesis import strategies as st
 from cohortgate.llm.encoding import DocumentEncoder
 from cohortgate.llm.grammar import compress
 from cohortgate.llm.token_shards import read_documents, read_stretch, write_token_shards
-from tests.llm.corpora import BYTE_BPE, WORD_BPE, documents, in_id_order, library_ids, odd_rows
+from tests.llm.corpora import (
+    BYTE_BPE,
+    WORD_BPE,
+    documents,
+    in_id_order,
+    library_ids,
+    odd_rows,
+    prose,
+)
 
 PARTS = [*" \n\t\r.,'!aZé×1漢😀\u0085  \x1c", "  ", "'s", "'ll", " the", "<|endoftext|>", "<|"]
 TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=6)
@@ -50,6 +58,42 @@ def test_the_more_frequent_of_overlapping_pairs_becomes_the_rule():
     assert grammar.lengths.tolist() == [2, 3]
 
 
+def plain_re_pair(symbols, min_count):
+    """One pair at a time. Gives the expansion of each rule, and the symbols that remain."""
+    symbols, rules = [(symbol,) for symbol in symbols], []
+    while (best := Counter(zip(symbols, symbols[1:])).most_common(1)[0])[1] >= min_count:
+        rules.append(best[0][0] + best[0][1])
+        merged = []
+        for symbol in symbols:
+            merged += [merged.pop() + symbol if (*merged[-1:], symbol) == best[0] else symbol]
+        symbols = merged
+    return rules, symbols
+
+
+def test_a_grammar_is_about_that_of_replacing_one_pair_at_a_time():
+    random = np.random.default_rng(0)
+    phrases = [library_ids(f" {prose(3, seed)}.") for seed in range(40)]
+    ids = np.concatenate([phrases[n] for n in random.zipf(1.3, 600) % 40]).astype("<u4")
+    grammar, (rules, symbols) = compress(ids), plain_re_pair(ids.tolist(), 5)
+    assert max(Counter(zip(grammar.symbols, grammar.symbols[1:])).values()) < 2 * 5
+    size = len(grammar.symbols) + 2 * len(grammar.rules)
+    assert size == pytest.approx(len(symbols) + 2 * len(rules), rel=0.1)
+
+
+def test_a_corpus_that_stopped_before_its_index_is_finished(spark, tmp_path, monkeypatch):
+    arguments = documents(spark, [(1, "one"), (2, "two")]), str(tmp_path), BYTE_BPE
+    with monkeypatch.context() as patched, pytest.raises(TypeError):
+        patched.setattr("cohortgate.llm.token_shards.in_ranges", None)
+        write_token_shards(*arguments)
+    write_token_shards(*arguments)
+    assert sorted(row[:3] for row in read_documents(spark, str(tmp_path)).collect()) == [
+        (1, 0, 2),
+        (2, 2, 2),
+    ]
+    with pytest.raises(FileExistsError):
+        write_token_shards(*arguments)
+
+
 def test_repeats_collapse_into_a_few_symbols():
     passage = np.random.default_rng(0).permutation(40_000)
     assert len(compress(np.zeros(100_000, "<u4")).symbols) < 30
