@@ -5,7 +5,7 @@ body's container. Everything in there is kept, be it template text, links or cod
 clearly furniture. That takes one of these:
 
 - a tag or role of furniture, or a class name that can hardly mean anything else;
-- a weaker name, together with text that the host repeats or that is mostly links;
+- a weaker name, together with text that the host repeats, mostly links, or records;
 - a *box* apart from the running text, with a repeated message or with records such as comments;
 - outside an ``<article>``, repeated text before the first block that is new or after the last.
 """
@@ -13,7 +13,7 @@ clearly furniture. That takes one of these:
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -38,6 +38,7 @@ _FLOWING = frozenset(
     "article details header hgroup main section tbody td tfoot th thead tr".split()
 )
 _AUTHORED = frozenset("dl figure pre table".split())
+_WHOLE_PAGE = ("body", "page")
 
 
 class RoleText(NamedTuple):
@@ -64,7 +65,7 @@ class Article:
     """The article whose body has the role ``body_role`` and lies in ``container``.
 
     ``roles`` is what the host has shown of each role, ``is_template`` tells a text of the template
-    by its place, and ``repeats`` whether an element's class comes several times on a page.
+    by its place, and ``repeats`` whether a role's class comes several times on some page.
     """
 
     def __init__(
@@ -74,7 +75,7 @@ class Article:
         body_role: int,
         roles: Mapping[int, RoleText],
         is_template: Callable[[int], bool],
-        repeats: Callable[[Element], bool],
+        repeats: Callable[[int], bool],
     ):
         self._tokens, self._roles, self._body_role = tokens, roles, body_role
         self._is_template, self._repeats = is_template, repeats
@@ -83,6 +84,9 @@ class Article:
             for at, token in enumerate(tokens)
             if token.kind == TEXT and token.element.role == body_role
         ]
+        self._uses = Counter(token.key for token in tokens if token.kind == OPEN)
+        while container.name == "section" and self._is_repeated(container):
+            container = container.parent
         article = container
         while article and article.name != "article":
             article = article.parent
@@ -104,14 +108,26 @@ class Article:
         return [self._tokens[at].text for at in kept]
 
     def _find_headline(self) -> Element | None:
-        """The last ``<h1>`` before the body that is not the site's own name."""
-        for at in reversed(range(self._body[0])):
-            kind, _, element, _, _ = self._tokens[at]
-            if kind == TEXT and element.name == "h1" and not self._is_stale(at):
-                # In the site's header, only the host's other pages can show that it is a title.
-                if not element.furniture or element.role in self._roles:
-                    return element
-        return None
+        """The last ``<h1>`` before the body that is not the site's own name.
+
+        Failing that, it is an ``<h2>`` just before the body's container, in a wrapper of both.
+        """
+        headings = [
+            token
+            for at, token in enumerate(self._tokens[: self._body[0]])
+            if token.kind == TEXT and token.element.name in ("h1", "h2") and not self._is_stale(at)
+        ]
+        for _, _, element, _, _ in reversed(headings):
+            # In the site's header, only the host's other pages can show that it is a title.
+            if element.name == "h1" and (not element.furniture or element.role in self._roles):
+                return element
+        wrapper = self._container.parent
+        if not headings or not wrapper or wrapper.name in _WHOLE_PAGE or headings[-1].link_chars:
+            return None
+        last = headings[-1].element
+        is_beside = wrapper.first < last.first < self._container.first
+        is_own = not last.suspicion and (not last.furniture or last.parent.name == "header")
+        return last if is_beside and is_own else None
 
     def _grouped(self) -> tuple[list[int], dict[Element, list[int]], dict[Element, list[int]]]:
         """The places of the texts within bounds, also by their hinted element and by their box."""
@@ -159,13 +175,25 @@ class Article:
         if all(text.element.name in HEADINGS for text in texts):
             return places[0] > self._body[-1] and all(map(self._is_stale, places))
         fresh = [text for at, text in zip(places, texts) if not self._is_stale(at)]
-        return not fresh or _is_linked(fresh)
+        return not fresh or _is_linked(fresh) or self._has_records(element, texts)
+
+    def _within(self, outer: Element) -> list[Element]:
+        tokens = self._tokens[outer.first : outer.last]
+        return [token.element for token in tokens if token.kind == OPEN]
+
+    def _has_records(self, box: Element, texts: list[Token]) -> bool:
+        """Whether a box is or holds a repeated container, and has several kinds of text."""
+        containers = (each for each in self._within(box) if each.name not in TEXT_BLOCKS)
+        n_kinds = len({text.element.role for text in texts})
+        return n_kinds > 1 and any(map(self._is_repeated, containers))
+
+    def _is_repeated(self, element: Element) -> bool:
+        return self._uses[element.role] > 1 or self._repeats(element.role)
 
     def _is_foreign(self, box: Element, places: list[int]) -> bool:
         """Whether a box holds the host's message, or follows the body with records or links."""
-        inner = [each.element for each in self._tokens[box.first : box.last] if each.kind == OPEN]
         texts, is_after = [self._tokens[at] for at in places], box.first > self._body[-1]
-        if any(element.name in _AUTHORED for element in inner):
+        if any(element.name in _AUTHORED for element in self._within(box)):
             return False
         if all(map(self._is_stale, places)):
             return is_after or any(
@@ -177,10 +205,8 @@ class Article:
             return _is_linked(texts)
         if not is_after:
             return False
-        is_titled = texts[0].element.name in HEADINGS and not texts[0].link_chars
-        has_records = len({text.element.role for text in texts}) > 1 and any(
-            self._repeats(element) for element in inner if element.name not in TEXT_BLOCKS
-        )
-        if self._is_declared:
-            return has_records and not (is_titled and self._repeats(box))
-        return has_records or _is_linked(texts) or self._container.name in ("body", "page")
+        # Boxes that each start with a subheading are the article's own sections.
+        is_titled = texts[0].element.name in ("h2", "h3") and not texts[0].link_chars
+        if self._has_records(box, texts) and not (is_titled and self._is_repeated(box)):
+            return True
+        return not self._is_declared and (_is_linked(texts) or self._container.name in _WHOLE_PAGE)

@@ -8,12 +8,23 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from cohortgate.llm.html_article import Article, RoleText, container_of
-from cohortgate.llm.html_tokens import CLOSE, OPEN, TEXT, Token
+from cohortgate.llm.html_tokens import (
+    CLOSE,
+    COMMENTS,
+    OPEN,
+    STRONG_HINT,
+    TEXT,
+    WEAK_HINT,
+    Element,
+    Token,
+)
 
 # Text in repeated records of several elements, such as comments and teasers, counts this much.
 _RECORD_WEIGHT = 0.2
-# And text in an element that is named like furniture counts this much.
-_SUSPECT_WEIGHT = 0.1
+# Text under a name like furniture's counts less too, most of all comments, which may be very long.
+_SUSPECT_WEIGHTS = {WEAK_HINT: 0.4, STRONG_HINT: 0.4, COMMENTS: 0.05}
+# It does not count at all if the host shows each of its texts this often.
+_ROTATIONS = 4
 
 
 @dataclass
@@ -102,16 +113,20 @@ class Template(NamedTuple):
             return self._by_own_structure(tokens)
         # Beside an <article> that nothing speaks against, a suspect element is never the body.
         declared = any(
-            element.name == "article" and not (element.suspect or element.furniture)
+            element.name == "article" and element.suspicion < STRONG_HINT and not element.furniture
             for _, _, element, _, _ in tokens
         )
         texts = [
             (at, token)
             for at, token in enumerate(tokens)
             if token.kind == TEXT
-            and not (token.element.furniture or declared and token.element.suspect)
+            and not (token.element.furniture or declared and token.element.suspicion >= STRONG_HINT)
+        ]
+        data = [
+            (nesting.slots[at], token)
+            for at, token in texts
+            if at in nesting.slots and not self._is_rotating(token.element)
         ]
-        data = [(nesting.slots[at], token) for at, token in texts if at in nesting.slots]
         if not data:
             # If all the host's pages have the same article, it has been taken for template.
             copied = texts and self._is_static()
@@ -126,13 +141,18 @@ class Template(NamedTuple):
             body_role,
             self.roles,
             is_template=lambda at: at not in nesting.slots,
-            repeats=lambda element: self.class_of.get(element.role) in self.repeating,
+            repeats=lambda role: self.class_of.get(role) in self.repeating,
         )
         return "\n".join(article.blocks())
 
     def _by_own_structure(self, tokens: list[Token]) -> str:
         return Template.of_one_page(tokens)._replace(roles=self.roles).main_text(tokens)
 
+    def _is_rotating(self, element: Element) -> bool:
+        """Whether an element is named like furniture and shows a few texts again and again."""
+        role = element.suspicion >= STRONG_HINT and self.roles.get(element.role)
+        return bool(role) and _ROTATIONS * role.distinct_chars <= role.chars
+
     def _is_static(self) -> bool:
         return all(role.fresh_chars * role.pages <= role.chars for role in self.roles.values())
 
@@ -142,13 +162,14 @@ class Template(NamedTuple):
         This page stands in for a role of which the host has shown too little.
         """
         own, weights = Counter(), defaultdict(dict)
-        for slot, (_, _, element, text, link_chars) in data:
-            own[slot, element.role, element.suspect] += len(text) - link_chars
-        for (slot, role, suspect), weight in own.items():
+        for _, token in data:
+            own[token.element.role] += len(token.text) - token.link_chars
+        uses = ((slot, token.element.role, token.element.suspicion) for slot, token in data)
+        for slot, role, suspicion in dict.fromkeys(uses):
+            weight = own[role]
             if role in self.roles:
                 weight = self.roles[role].fresh_chars / self.roles[role].pages
-            if suspect:
-                weight *= _SUSPECT_WEIGHT
+            weight *= _SUSPECT_WEIGHTS.get(suspicion, 1)
             while slot[0] in self.repeating and nesting.parents[slot[0]]:
                 is_record = len(nesting.orders[slot[0]]) > 2
                 if is_record and nesting.gates[slot[0], 1].element.name != "section":

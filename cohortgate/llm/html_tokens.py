@@ -63,10 +63,11 @@ _HINTS = {
         WEAK_HINT,
     ),
 }
-# The words that may stand beside a hint in one name, as in "ad-slot". Any other cancels it.
+# The words that may stand beside a hint in one name, as in "ad-slot". Any other weakens it.
 _LAYOUT_WORDS = frozenset(
-    """area articles bar block body bottom box buttons container content inline inner item left
-    links list main page post posts right section site slot top unit wrap wrapper""".split()
+    """area article articles bar block body bottom box buttons container content entry inline inner
+    item left links list main media page post posts reader right section signup site slot stories
+    thread top unit user wrap wrapper""".split()
 )
 
 _MARKUP = re.compile(
@@ -85,11 +86,11 @@ def _key(parent: int, content: str) -> int:
 
 
 def _hint(name: str) -> int:
-    """What one class name or id hints at. "informed-consent" and "has-sidebar" hint at nothing."""
+    """What one class name or id hints at. "informed-consent" hints at nothing, "my-ad" weakly."""
     words = re.findall("[a-z]+", name)
-    if not all(word in _HINTS or word in _LAYOUT_WORDS for word in words):
-        return NO_HINT
     hint = max((_HINTS.get(word, NO_HINT) for word in words), default=NO_HINT)
+    if not all(word in _HINTS or word in _LAYOUT_WORDS for word in words):
+        return WEAK_HINT if hint >= STRONG_HINT else NO_HINT
     is_compound = hint == WEAK_HINT and len(words) > 1 and "header" not in words
     return STRONG_HINT if is_compound else hint
 
@@ -113,7 +114,7 @@ def _describe(name: str, attributes: str) -> tuple[str, bool, int]:
 class Element:
     """A block element, whose tags are the tokens ``first`` and ``last``.
 
-    ``hint`` is its own, and it is ``suspect`` if it or an ancestor has a strong one.
+    ``hint`` is its own, and ``suspicion`` the strongest that it or an ancestor has.
     """
 
     name: str
@@ -124,7 +125,7 @@ class Element:
     first: int
     last: int = 0
     holds_main: bool = False
-    suspect: bool = False
+    suspicion: int = NO_HINT
 
 
 class Token(NamedTuple):
@@ -233,5 +234,5 @@ def tokenize(html: str) -> list[Token]:
     for kind, _, element, _, _ in reader.tokens:
         if kind == OPEN and element.parent:
             element.furniture |= element.parent.furniture
-            element.suspect = element.parent.suspect or element.hint >= STRONG_HINT
+            element.suspicion = max(element.parent.suspicion, element.hint)
     return reader.tokens

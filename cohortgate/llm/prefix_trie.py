@@ -52,7 +52,10 @@ def _numbered(turns: DataFrame, cost: Column) -> DataFrame:
     order = ["slot.walk", "slot.turn"]
     tied = slim.groupBy("slot").count().where("count > 1")
     if not tied.isEmpty():
-        rows = stack([drop_members(slim, tied, "slot"), keep_members(full, tied, "slot")])
+        # Equal turns may come in any order, so their stored place can spread them over ranges.
+        spelled_out = materialize(keep_members(full, tied, "slot"))
+        spelled_out = spelled_out.withColumn("said", F.struct("said.*", "_metadata.row_index"))
+        rows = stack([drop_members(slim, tied, "slot"), spelled_out])
         order.append("said")
     ranged = in_ranges(rows, order).selectExpr(
         "* EXCEPT (slot)", "slot.walk", "monotonically_increasing_id() AS place"

@@ -125,9 +125,26 @@ ARTICLES = {
         "[[<header><h1>The Site</h1><p>All the news</p></header>]]"
         "<{0}><h2>{}</h2><p>{}</p><p>{}</p></{0}>"
     ),
+    "sections with the same titles": (
+        "<{0}><h1>{}</h1><section><h2>Ingredients</h2><p>{}</p></section>"
+        "<section><h2>Method</h2><p>{}</p></section></{0}>"
+    ),
+    "sections that are boxes": (
+        "<{0}><h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>"
+        "<div class=s><h2>{}</h2><p>{}</p></div><div class=s><h2>{}</h2><p>{}</p></div></{0}>"
+    ),
+    "title in a box of its own": (
+        "<{0} class=post><div class=t><h2>{}</h2></div><div class=b><p>{}</p><p>{}</p></div></{0}>"
+    ),
+    "a wrapper named like furniture": (
+        "<{0} class='content sidebar'><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p></{0}>"
+        "[[<div class=t><p>{}</p></div>]]"
+    ),
     "furniture within": (
         "<{0}><h1>{}</h1>[[<div class=share><a href=/s>Share</a></div>]]<p>{}</p><p>{}</p>"
-        "[[<div class='related-posts'><p>{}</p></div><div id=comments><p>{}</p></div>]]</{0}>"
+        "[[<div class='related-posts'><p>{}</p></div><div id=comments><p>{}</p></div>]]"
+        "[[<section class=our-comments><div><h4>{}</h4><p>{}</div><div><h4>{}</h4><p>{}</div>]]"
+        "</{0}>"
     ),
 }
 
