@@ -168,14 +168,14 @@ def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, path))
 
 
-def write_text(spark: SparkSession, path: str, text: str, editable: bool = False) -> None:
+def write_text(spark: SparkSession, path: str, text: str, checksum: bool = True) -> None:
     """Create a small file that appears whole or not at all. An existing one is never replaced.
 
-    An ``editable`` local file gets no checksum beside it, by which an edit would count as damage.
+    A local file gets a hidden ``checksum`` beside it, by which an edit would count as damage.
     """
     draft = draft_beside(path)
     system, located = _resolve(spark, draft)
-    if editable and system.getScheme() == "file":
+    if not checksum and system.getScheme() == "file":
         system = system.getRawFileSystem()
     with closing(system.create(located, False)) as stream:
         stream.write(text.encode())

@@ -27,7 +27,9 @@ def _new_or_changed(listing: DataFrame, store: TableStore) -> DataFrame:
     """The listed files that the register lacks, or has ``seen`` in another state."""
     if not store.version:
         return listing.withColumn("seen", F.lit(False))
-    entries = store.read(REGISTER).select("file_path", F.struct("*").alias("entry"))
+    # A register from before times were recorded gets the column, empty.
+    register = stack([store.read(REGISTER), listing.limit(0)])
+    entries = register.select("file_path", F.struct("*").alias("entry"))
     due = f"""entry IS NULL OR entry.n_bytes <> n_bytes OR entry.modified <> modified
         OR entry.problem IN ('{UNOPENED}', '{STILL_CHANGING}')"""
     compared = listing.join(entries, "file_path", "left").where(due)
@@ -80,12 +82,13 @@ def take_in(
     due, n_due = materialize_counted(_new_or_changed(listing, store))
     if store.version and not n_due:
         return store.read(REGISTER)
-    opened = materialize(inbox.open_received(due, folder))
+    delivery = inbox.Delivery(due, folder)
 
     def load(kind: str) -> DataFrame:
-        received = inbox.of_kind(opened, kind)
         if kind == "form":
-            return accepted_records(store_forms(change, received, max_columns)).select("file_path")
+            records = store_forms(change, delivery.form_records(), max_columns)
+            return accepted_records(records).select("file_path")
+        received = delivery.received(kind)
         if kind == "plate":
             skip = None if any_preamble else plates.PREAMBLE_LINES
             rows = plates.plate_samples(received, ["file_path"], skip)
@@ -104,8 +107,8 @@ def take_in(
         if store.version and not changed.isEmpty():
             _forget(change, changed)
         loaded = run_each(store.spark, load, inbox.LAYOUT).values()
-        _register(change, due, stack([*loaded, opened.select("file_path", "problem").dropna()]))
-    discard(opened, due)
+        _register(change, due, stack([*loaded, delivery.problems()]))
+    delivery.discard()
     return store.read(REGISTER)
 
 

@@ -124,9 +124,9 @@ def apply_visit_instalments(store: TableStore, visits: DataFrame) -> DataFrame:
     return store.read_merged("visits", _current_visits, schema)
 
 
-def store_forms(change: Change, received: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """Append form files to ``records``, ``quarantine`` and their forms; return the records."""
-    records = change.append("records", records_to_store(received))
+def store_forms(change: Change, records: DataFrame, max_columns: int = MAX_COLUMNS) -> DataFrame:
+    """Append records to ``records``, ``quarantine`` and their forms; return them as stored."""
+    records = change.append("records", records)
     forms = form_tables(records, max_columns=max_columns)
     tables = {FORM_TABLE_PREFIX + name: df for name, df in forms.items()}
     tables["quarantine"] = rejected_records(records)
@@ -149,7 +149,7 @@ def load_form_files(
     with store.change(f"load-{store.version + 1}") as change:
         run_together(
             store.spark,
-            lambda: store_forms(change, received, max_columns),
+            lambda: store_forms(change, records_to_store(received), max_columns),
             lambda: change.append("loaded_files", received.select("file_path")),
         )
     return store.read("records")

@@ -26,7 +26,7 @@ from cohortgate.operators.tablesets import literal_rows
 FOLD_PARTS = 16
 
 # The column that names a row's data file, as ``<folder>/<file>`` within its table.
-FILE = "_file"
+FILE = "_stored_in_file"
 
 _PART = "stored_part"
 
@@ -75,9 +75,9 @@ class TableStore:
         """The rows and their ``FILE``, for a table's entry in a version file."""
         folder, schema = self.table_folder(name), StructType.fromJson(table["schema"])
         reader = self.spark.read.schema(schema).option("basePath", folder)
-        rows = reader.parquet(*(f"{folder}/{part}" for part in table["parts"])).selectExpr(
-            *map(quoted, schema.names), f"substring_index(_metadata.file_path, '/', -2) AS {FILE}"
-        )
+        scan = reader.parquet(*(f"{folder}/{part}" for part in table["parts"]))
+        data_file = F.substring_index(scan.metadataColumn("_metadata")["file_path"], "/", -2)
+        rows = scan.withColumn(FILE, data_file).selectExpr(*map(quoted, schema.names), FILE)
         return rows.where(~in_files(table["retired"])) if table.get("retired") else rows
 
     def table_folder(self, name: str) -> str:

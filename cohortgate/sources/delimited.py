@@ -92,7 +92,7 @@ class DelimitedText:
 
     def misfits(self, schema: StructType) -> DataFrame:
         """The ``file``, ``line_no``, ``record`` and ``problem`` of each that does not fit."""
-        return self._checked(schema).where("problem IS NOT NULL").drop("row")
+        return self._checked(schema).where("problem IS NOT NULL").drop("record_no", "row")
 
     def _fields(self) -> DataFrame:
         return self.records.data.withColumn("fields", split_fields(F.col("record"), self.sep))

@@ -68,5 +68,5 @@ def write_starter_extracts(spark: SparkSession, tables: TableSet, folder: str) -
     missing = [name for name in tables if f"{name}.sql" not in there]
     for name in missing:
         query = starter_extract(name, tables[name])
-        files.write_text(spark, f"{folder}/{name}.sql", query, editable=True)
+        files.write_text(spark, f"{folder}/{name}.sql", query, checksum=False)
     return missing

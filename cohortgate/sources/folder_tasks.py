@@ -12,7 +12,6 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from functools import cached_property
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -70,15 +69,17 @@ class MountedFolder:
             return stream.read()
 
 
-@dataclass(frozen=True)
 class RemoteFolder:
     """A folder on HDFS or in an object store, reached through Arrow's file systems."""
 
-    uri: str
+    def __init__(self, uri: str):
+        self.uri = uri
+        self._connection = None
 
-    @cached_property
+    @property
     def _opened(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self.uri)
+        self._connection = self._connection or FileSystem.from_uri(self.uri)
+        return self._connection
 
     def entries(self, directory: str) -> Iterator[Entry]:
         system, root = self._opened

@@ -17,7 +17,7 @@ OUTSIDE, INSIDE = STATES = 0, 1
 # In place of the number of a record's earlier lines: it began before this split.
 BEGAN_EARLIER = -1
 
-READINGS = ("n", "back_0", "open_0", "back_1", "open_1")
+READINGS = ("n", "back_0", "open_0", "begun_0", "back_1", "open_1", "begun_1")
 
 
 def states_after(moves: np.ndarray, entry: int) -> np.ndarray:
@@ -40,12 +40,14 @@ class SplitReader:
         self.split = split
         self.n_lines = 0
         self.state = list(STATES)
+        self.n_records = [0 for _ in STATES]
         self.record_start = [BEGAN_EARLIER for _ in STATES]
 
-    def advance(self, moves: np.ndarray) -> pa.StructArray:
+    def advance(self, moves: np.ndarray, blank: np.ndarray) -> pa.StructArray:
         """Each line's number ``n`` in the split and, for either entry state, its place in a record.
 
-        ``back`` is how many lines earlier its record began, and ``open`` whether that goes on.
+        ``back`` is how many lines earlier its record began, ``open`` whether that goes on, and
+        ``begun`` how many records have begun in the split so far.
         """
         numbers = self.n_lines + np.arange(len(moves))
         self.n_lines += len(moves)
@@ -54,20 +56,23 @@ class SplitReader:
             after = states_after(moves, self.state[entry])
             begins = np.append(self.state[entry], after[:-1]) == OUTSIDE
             starts = np.maximum.accumulate(np.where(begins, numbers, self.record_start[entry]))
+            begun = self.n_records[entry] + np.cumsum(begins & ~blank)
             self.state[entry], self.record_start[entry] = after[-1], starts[-1]
-            columns += [np.where(starts < 0, BEGAN_EARLIER, numbers - starts), after == INSIDE]
+            self.n_records[entry] = begun[-1]
+            back = np.where(starts < 0, BEGAN_EARLIER, numbers - starts)
+            columns += [back, after == INSIDE, begun]
         return pa.StructArray.from_arrays(columns, READINGS)
 
 
-def follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """:meth:`SplitReader.advance` over the splits of one task, given each line's split and move."""
+def follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """:meth:`SplitReader.advance` over one task's lines, given as split, move and blankness."""
     reader = SplitReader(None)
     for batch in batches:
-        splits, moves = (column.to_numpy() for column in batch)
+        splits, moves, blank = (column.to_numpy(zero_copy_only=False) for column in batch)
         bounds = [0, *np.flatnonzero(splits[1:] != splits[:-1]) + 1, len(splits)]
         readings = []
         for first, stop in pairwise(bounds):
             if splits[first] != reader.split:
                 reader = SplitReader(splits[first])
-            readings.append(reader.advance(moves[first:stop]))
+            readings.append(reader.advance(moves[first:stop], blank[first:stop]))
         yield pa.concat_arrays(readings)

@@ -16,14 +16,18 @@ The files are read once, so the result does not depend on their being divided th
 
 from __future__ import annotations
 
+import posixpath
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortgate.operators.joins import measured
+from cohortgate import files
+from cohortgate.functions.columns import as_names
+from cohortgate.operators.joins import drop_members, measured
 from cohortgate.sources import record_tasks
 from cohortgate.sources.record_tasks import BEGAN_EARLIER, INSIDE, OUTSIDE, STATES
 from cohortgate.workspace import discard, materialize, materialize_counted
@@ -33,8 +37,7 @@ cloudpickle.register_pickle_by_value(record_tasks)
 # What follows an opening quote, up to the closing one. Possessive, so it needs no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
-_READING = "n long, back_0 long, open_0 boolean, back_1 long, open_1 boolean"
-_BLANK = r"line IN ('', '\r')"
+_READING = "n long" + "".join(f", back_{s} long, open_{s} boolean, begun_{s} long" for s in STATES)
 # Enough for the entry states of 400 TB in splits of 128 MB. More are joined by a shuffle.
 _ENTRY_BYTES = 256 * 2**20
 
@@ -43,55 +46,59 @@ class UnclosedQuoteError(ValueError):
     """A file ends inside a quoted value, so it is cut off or a quote is out of place."""
 
 
+def ends_in_quotes(text: Column, sep: str) -> Column:
+    """Whether some lines that begin outside a quoted value end inside one."""
+    ends = rf"{re.escape(sep)}\n"
+    field = rf'(?:"{QUOTED_TEXT}"|(?!"))[^{ends}]*+'
+    return text.rlike(rf'\A(?:{field}[{ends}])*+"{QUOTED_TEXT}\z')
+
+
 def line_move(line: Column, sep: str) -> Column:
     """A number whose bit ``s`` is the state after the line, if the state before it is ``s``."""
-    sep = re.escape(sep)
-    field = rf'(?:"{QUOTED_TEXT}"|(?!"))[^{sep}]*+'
-    left_open = rf'\A(?:{field}{sep})*+"{QUOTED_TEXT}\z'
     from_outside, from_inside = (
-        text.rlike(left_open).cast("int") for text in (line, F.concat(F.lit('"'), line))
+        ends_in_quotes(text, sep).cast("int") for text in (line, F.concat(F.lit('"'), line))
     )
     return F.when(line.contains('"'), from_outside + 2 * from_inside).otherwise(2 * INSIDE)
 
 
-def _followed_lines(spark: SparkSession, path: str, sep: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
+def _followed_lines(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
+    lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
         "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
         "value AS line",
+        r"value IN ('', '\r') AS blank",
     )
     follow = F.arrow_udf(record_tasks.follow_quotes, _READING)
-    reading = follow("split", line_move(F.col("line"), sep))
+    reading = follow("split", line_move(F.col("line"), sep), "blank")
     return lines.withColumn("reading", reading).select(*lines.columns, "reading.*")
 
 
 def summarise_splits(lines: DataFrame) -> DataFrame:
-    """Per split its lines and, for either entry state, its exit state and last record's start."""
+    """Per split its lines and, for either entry state, its exit, records and last one's start."""
     by_entry = (
         F.expr(summary)
         for state in STATES
         for summary in (
             f"int(max_by(open_{state}, n)) AS exit_{state}",
+            f"max(begun_{state}) AS n_records_{state}",
             f"max(n) FILTER (WHERE back_{state} = 0) AS last_start_{state}",
         )
     )
-    first_filled = F.expr("min(n) FILTER (WHERE NOT blank) AS first_filled")
-    return lines.groupBy("file", "start", "split").agg(
-        F.count("*").alias("n_lines"), first_filled, *by_entry
-    )
+    return lines.groupBy("file", "start", "split").agg(F.count("*").alias("n_lines"), *by_entry)
 
 
 def compose_splits(summaries: DataFrame) -> DataFrame:
     """Each split's true ``entry`` state and ``first_line`` number. Windows see one row per split.
 
-    ``carried_line`` is where the record began that reaches into it, ``header_line`` is its file's
-    first line that is not blank, and ``unclosed_line`` is where a record began that never ends.
+    ``carried_line`` is where the record began that reaches into it, ``records_before`` counts all
+    that began earlier in its file, and ``unclosed_line`` is where a record began that never ends.
     """
     in_order = Window.partitionBy("file").orderBy("start")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     settled = F.last(F.expr("IF(exit_0 = exit_1, exit_0 ^ flips, NULL)"), True).over(so_far)
     last_start = F.expr(f"first_line + IF(entry = {INSIDE}, last_start_1, last_start_0)")
+    n_records = F.expr(f"IF(entry = {INSIDE}, n_records_1, n_records_0)")
     left_open = (F.col("exit") == INSIDE) & F.lead("start").over(in_order).isNull()
     return (
         summaries.withColumn("flips", F.count_if(F.expr("exit_0 > exit_1")).over(so_far) % 2)
@@ -105,7 +112,7 @@ def compose_splits(summaries: DataFrame) -> DataFrame:
             "entry",
             "first_line",
             F.lag("last_start").over(in_order).alias("carried_line"),
-            F.min(F.expr("first_line + first_filled")).over(so_far).alias("header_line"),
+            (F.sum(n_records).over(so_far) - n_records).alias("records_before"),
             F.when(left_open, F.col("last_start")).alias("unclosed_line"),
         )
     )
@@ -115,12 +122,14 @@ def compose_splits(summaries: DataFrame) -> DataFrame:
 class Records:
     """Each file's first record in ``headers``, and the others in ``data``.
 
-    Both have ``file``, ``line_no`` from 1, and the ``record`` without its LF or CRLF. Blank lines
-    between records are none.
+    Both have ``file``, ``line_no`` from 1, ``record_no`` from 0, and the ``record`` without its LF
+    or CRLF. Blank lines between records are none. A file that ends inside a quoted value has no
+    records at all; ``unclosed`` lists it with the ``unclosed_line`` on which that record begins.
     """
 
     headers: DataFrame
     data: DataFrame
+    unclosed: DataFrame
     stored: tuple[DataFrame, ...]
 
     def discard(self) -> None:
@@ -128,39 +137,57 @@ class Records:
         discard(*self.stored)
 
 
-def scan_records(spark: SparkSession, path: str, sep: str) -> Records:
-    """The records of a file, or of all files in a folder, with ``sep`` between their fields."""
+def is_splittable(path: Column) -> Column:
+    """Whether Spark's readers open a file: they skip some names, and fail on a colon."""
+    return ~path.rlike(r":|(\A|/)[._][^/]*\z")
+
+
+def scan_records(
+    spark: SparkSession, paths: str | Sequence[str], sep: str, strict: bool = True
+) -> Records:
+    """The records of some files, or of all in some folders, with ``sep`` between their fields.
+
+    If ``strict``, a file that ends inside a quoted value raises :class:`UnclosedQuoteError`.
+    """
     if len(sep) != 1 or sep in '"\r\n':
         raise ValueError("the separator must be one character, and no quote or line break")
-    lines = materialize(_followed_lines(spark, path, sep).withColumn("blank", F.expr(_BLANK)))
+    for path in as_names(paths):
+        if posixpath.basename(path).startswith((".", "_")) and not files.is_folder(spark, path):
+            raise ValueError(f"{path}: Spark would take a file of this name for empty")
+    lines = materialize(_followed_lines(spark, as_names(paths), sep))
     splits, n_unclosed = materialize_counted(
         compose_splits(summarise_splits(lines)), "unclosed_line IS NOT NULL"
     )
-    if n_unclosed:
-        file, line_no = splits.select("file", "unclosed_line").dropna().first()
+    unclosed = splits.select("file", "unclosed_line").dropna()
+    if n_unclosed and strict:
+        file, line_no = unclosed.first()
         raise UnclosedQuoteError(f"{file}: the record on line {line_no} never closes its quote")
-    entries = measured(splits.drop("file", "unclosed_line"), _ENTRY_BYTES)
+    sound = drop_members(splits, unclosed, "file", unique=True) if n_unclosed else splits
+    entries = measured(sound.drop("file", "unclosed_line"), _ENTRY_BYTES)
+
+    def actual(name: str) -> str:
+        return f"IF(entry = {INSIDE}, {name}_1, {name}_0)"
+
     placed = lines.join(entries, "split").selectExpr(
         "file",
         "line",
-        "blank",
         "first_line + n AS place",
-        f"IF(entry = {INSIDE}, back_1, back_0) AS back",
+        f"{actual('back')} AS back",
         f"IF(back = {BEGAN_EARLIER}, carried_line, place - back) AS line_no",
-        "line_no <=> header_line AS is_header",
-        f"back = 0 AND NOT is_header AND NOT IF(entry = {INSIDE}, open_1, open_0) AS stays",
-    )
+        f"records_before + {actual('begun')} - 1 AS record_no",
+        f"back = 0 AND record_no > 0 AND NOT {actual('open')} AS stays",
+        "back = 0 AND blank AS skipped",
+    ).where("NOT skipped")
     in_order = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
     joined = materialize(
         placed.where("NOT stays")
-        .groupBy("file", "line_no", "is_header")
+        .groupBy("file", "line_no", "record_no")
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
 
     def records(df: DataFrame) -> DataFrame:
         bare = r"IF(endswith(line, '\r'), left(line, char_length(line) - 1), line) AS record"
-        return df.selectExpr("file", "line_no", bare)
+        return df.selectExpr("file", "line_no", "record_no", bare)
 
-    single, longer = placed.where("stays AND NOT blank"), joined.where("NOT is_header")
-    data = records(single).union(records(longer))
-    return Records(records(joined.where("is_header")), data, (lines, splits, joined))
+    data = records(placed.where("stays")).union(records(joined.where("record_no > 0")))
+    return Records(records(joined.where("record_no = 0")), data, unclosed, (lines, splits, joined))

@@ -119,3 +119,27 @@ def test_a_rerun_opens_only_new_and_changed_files_and_counts_none_twice(spark, t
     opened.clear()
     assert bag(intake.intake_inbox_folder(spark, str(folder), output)) == register and not opened
     assert bag(intake.intake_inbox_folder(spark, str(folder), f"{tmp_path}/afresh")) == register
+
+
+def test_form_files_shared_among_tasks_give_the_same_tables(spark, settings, tmp_path, monkeypatch):
+    records = '1|5" node\r\n\r\n2|"a\r\n|b"\r\n3\r\n' * 20
+    deliver(
+        tmp_path / "in 1+1",
+        {
+            "forms/a [1]/doses é.txt": f"\ufeff\nPatNo|_metadata\r\n{records}",
+            "forms/_b/doses é.txt": f"_metadata|PatNo\n{records}4|end",
+            "forms/c/_sent 10:30.txt": f"N|Note\n{records}",
+            "forms/c/cut.txt": f'N|Note\n{records}5|"cut of',
+        },
+    )
+
+    def tables(output):
+        intake.intake_inbox_folder(spark, f"{tmp_path}/in 1+1", output)
+        store = TableStore(spark, output)
+        return {name: bag(store.read(name)) for name in store.table_names}
+
+    whole = tables(f"{tmp_path}/whole")
+    assert whole["unusable_files"] == bag([("forms/c/cut.txt", "ends inside a quoted value")])
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    monkeypatch.setattr(inbox, "TASK_BYTES", 200)
+    assert tables(f"{tmp_path}/shared") == whole and whole["form-doses é"].total() == 81

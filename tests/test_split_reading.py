@@ -54,15 +54,12 @@ def test_any_text_gives_the_records_of_a_sequential_reader_at_any_split_size(
         text = "".join(chance.choices(PIECES, k=chance.randint(0, 90)))
         text += '"' * (plain_records(text) is None)
         (folder / str(number)).write_bytes(text.encode())
-        due += [(str(number), n == 0, *record) for n, record in enumerate(plain_records(text))]
+        due += [(str(number), n, *record) for n, record in enumerate(plain_records(text))]
     settings({SPLIT_BYTES: str(split_bytes)})
     records = scan_records(spark, str(folder), "|")
     name, fields = F.substring_index("file", "/", -1), split_fields(F.col("record"), "|")
-    headers, data = (
-        part.select(name, F.lit(part is records.headers), "line_no", fields)
-        for part in (records.headers, records.data)
-    )
-    assert bag(headers.union(data)) == bag(due)
+    found = records.headers.union(records.data).select(name, "record_no", "line_no", fields)
+    assert bag(found) == bag(due)
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "1000", "128m"])
@@ -126,6 +123,12 @@ def test_types_are_inferred_from_every_value_and_codes_stay_text(spark, tmp_path
     assert first in bag(table) and dict(table.dtypes)["n1"] == "double"
 
 
+def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
+    (tmp_path / "_late.txt").write_text("n\n1\n")
+    with pytest.raises(ValueError, match="for empty"):
+        scan_delimited(spark, f"{tmp_path}/_late.txt")
+
+
 @pytest.mark.parametrize("text", ["", "\n\n", "n\n"])
 def test_a_file_without_records_is_an_empty_table(spark, tmp_path, text):
     (tmp_path / "a.txt").write_text(text)
