@@ -26,6 +26,7 @@ from cohortgate.plans.programme import ALDER, BIRCH, FERN, linked_cohort
 from cohortgate.plans.refresh import refresh_programme
 from cohortgate.plans.release import Release, release_study, with_extract_folder, written_sizes
 from cohortgate.plans.studies import CONSENT, GENOMES, LINKS, SEQUENCING, LinkedStudy, Study
+from cohortgate.sinks.snapshots import read_snapshot
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources.forms import NAMELESS_FORMS
 from cohortgate.sources.released import scan_release
@@ -199,10 +200,19 @@ def release_settled_catalog(
 
 
 def hand_over_single_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, release_date: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    release_date: date | None = None,
+    snapshot: str | None = None,
 ) -> DataFrame:
-    """Hand each linked study over as one text file per table, and give the packing lists."""
+    """Hand each linked study over as one text file per table, and give the packing lists.
+
+    With the ``snapshot`` of an existing release, its tables are handed over instead.
+    """
     data, output = TrialTables(spark, data_dir), output_folder(spark, output, "hand_over")
+    if snapshot:
+        return handover.hand_over(read_snapshot(spark, snapshot), output, release_date)
     consent = programme.linked_consent(data)
     cohort = materialize(describe_cohort(consent, data[LINKS], data[SEQUENCING]))
     gated = filter_set_by_cohort(data.pick("visits", "randomisations"), cohort, unique=True)

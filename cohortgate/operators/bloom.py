@@ -20,12 +20,14 @@ from pyspark.sql.types import StructType
 from cohortgate.functions.columns import all_filled, as_column
 from cohortgate.workspace import materialize
 
-MAX_BYTES = 128 * 2**20
+MAX_BYTES = 256 * 2**20
 # With this many bits for each key, about one non-member in a thousand passes.
 BITS_PER_KEY = 16
 
 _WORDS, _PLACE_BITS = 8, 9
 _BLOCK_BITS = 64 * _WORDS
+# What a block takes in a broadcast table, with its key.
+_ROW_BYTES = 8 * _WORDS + 56
 
 
 def _block(keys: Sequence[Column], n_blocks: int) -> Column:
@@ -54,7 +56,7 @@ class BloomShape:
     @classmethod
     def for_keys(cls, n_keys: int, max_bytes: int = MAX_BYTES) -> BloomShape:
         n_keys = max(n_keys, 1)
-        n_blocks = max(min(n_keys * BITS_PER_KEY, max_bytes * 8) // _BLOCK_BITS, 1)
+        n_blocks = max(min(n_keys * BITS_PER_KEY // _BLOCK_BITS, max_bytes // _ROW_BYTES), 1)
         best = round(math.log(2) * n_blocks * _BLOCK_BITS / n_keys)
         return cls(n_keys, n_blocks, min(max(best, 1), 64 // _PLACE_BITS))
 

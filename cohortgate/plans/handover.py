@@ -22,7 +22,7 @@ from cohortgate import files
 from cohortgate.operators.tablesets import TableSet, literal_rows, stack, stack_named
 from cohortgate.plans.release import ExportMismatchError, ReleaseRun, study_folder, unfinished_date
 from cohortgate.plans.studies import Study
-from cohortgate.sinks.resumable import COMPLETE, Receipt, is_complete
+from cohortgate.sinks.resumable import COMPLETE, AlreadyCompleteError, Receipt, is_complete
 from cohortgate.workspace import run_each
 
 PACKING_LIST = "_packing_list.txt"
@@ -94,7 +94,7 @@ def _prepare(spark: SparkSession, tables: TableSet, work: str, key: str) -> None
     _verify(entries, receipts, folder)
     if not files.exists(spark, f"{folder}/{PACKING_LIST}"):
         text = "".join(map(_line, (measured.columns, *(entry.values() for entry in entries))))
-        files.write_text(spark, f"{folder}/{PACKING_LIST}", text)
+        files.write_text(spark, f"{folder}/{PACKING_LIST}", text, checksum=False)
     run.mark_complete(entries)
 
 
@@ -103,35 +103,42 @@ def _begun_on(spark: SparkSession, output: str) -> date | None:
     return unfinished_date(spark, f"{output}/{_WORK}", sealed_in=output)
 
 
+def _recorded_list(spark: SparkSession, work: str) -> DataFrame:
+    return literal_rows(spark, files.read_json(spark, f"{work}/{COMPLETE}"), _ENTRY)
+
+
 def hand_over(
     tables: TableSet, output: str, release_date: date | None = None, key: str = "patno"
 ) -> DataFrame:
     """Write gated tables to ``<output>/<date>`` as one file each, and give the packing list.
 
     Without a date, a hand-over that stopped is finished under the one it began with, and a new one
-    takes today's. A complete one is not written to again; its packing list is given as it stands.
+    takes today's. A complete one raises :class:`AlreadyCompleteError`.
     """
     spark = next(iter(tables.values())).sparkSession
     day = (release_date or _begun_on(spark, output) or date.today()).isoformat()
     work, path = f"{output}/{_WORK}/{day}", f"{output}/{day}"
+    if is_complete(spark, path):
+        raise AlreadyCompleteError(path)
     if not is_complete(spark, work):
         if files.exists(spark, path):
             raise FileExistsError(path)
         _prepare(spark, tables, work, key)
-    entries = files.read_json(spark, f"{work}/{COMPLETE}")
     if files.exists(spark, f"{work}/tables"):
         files.move(spark, f"{work}/tables", path)
-    if not is_complete(spark, path):
-        if not files.exists(spark, f"{path}/{PACKING_LIST}"):
-            raise FileNotFoundError(f"{path} was handed over and has since been removed")
-        files.write_json(spark, f"{path}/{COMPLETE}", entries)
-    return literal_rows(spark, entries, _ENTRY)
+    if not files.exists(spark, f"{path}/{PACKING_LIST}"):
+        raise FileNotFoundError(f"{path} was handed over and has since been removed")
+    files.write_text(spark, f"{path}/{COMPLETE}", "", checksum=False)
+    return _recorded_list(spark, work)
 
 
 def hand_over_studies(
     studies: Sequence[Study], tables: TableSet, output: str, release_date: date | None = None
 ) -> DataFrame:
-    """:func:`hand_over` each study's rows, all under one date; give the lists by ``trial``."""
+    """:func:`hand_over` each study's rows, all under one date; give the lists by ``trial``.
+
+    After a stop, the studies that were finished stay as they are.
+    """
     spark = next(iter(tables.values())).sparkSession
     folders = {study.name: study_folder(output, study) for study in studies}
     begun = filter(None, (_begun_on(spark, folder) for folder in folders.values()))
@@ -139,5 +146,9 @@ def hand_over_studies(
     own = {
         study.name: {name: study.own_rows(df) for name, df in tables.items()} for study in studies
     }
-    lists = run_each(spark, lambda name: hand_over(own[name], folders[name], day), folders)
+    due = [name for name, folder in folders.items() if not is_complete(spark, f"{folder}/{day}")]
+    if not due:
+        raise AlreadyCompleteError(f"{output}/*/{day}")
+    run_each(spark, lambda name: hand_over(own[name], folders[name], day), due)
+    lists = {name: _recorded_list(spark, f"{path}/{_WORK}/{day}") for name, path in folders.items()}
     return stack_named(lists, "trial")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortgate.functions.dates import is_month_text
 from cohortgate.functions.text import folder_safe
-from cohortgate.operators.cohort import PARTICIPANT
+from cohortgate.operators.cohort import PARTICIPANT, cohort_screen
 from cohortgate.operators.joins import keep_members
 from cohortgate.operators.projection import day_only, mid_month, project_allowlist
 from cohortgate.sinks.store import Change, TableStore
@@ -46,9 +46,10 @@ def release_visits(
     The table is divided by trial. Forms without a patno go to ``quarantine``. Every batch reads
     ``cohort``, so it should be a stored table with one row per member.
     """
+    screen = cohort_screen(cohort, PARTICIPANT)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        allowed = keep_members(batch, cohort, PARTICIPANT, unique=True)
+        allowed = keep_members(screen(batch), cohort, PARTICIPANT, unique=True)
         allowed = allowed.withColumn(_TRIAL_FOLDER, folder_safe("trial"))
         keyless = batch.where("patno IS NULL")
         within = touched(batch, _DAY) if change.store.version else None

@@ -6,6 +6,7 @@ from cohortgate import files
 from cohortgate.jobs import releases
 from cohortgate.plans import handover, release
 from cohortgate.sinks import single_file
+from cohortgate.sinks.snapshots import snapshot_set
 from cohortgate.sinks.text import verify_export, write_release_tsv
 from cohortgate.sources.released import scan_release
 from tests.support import bag, file_states, frame
@@ -84,7 +85,8 @@ def test_a_hand_over_holds_only_the_tables_and_their_packing_list(tables, tmp_pa
     listed = [line.split("\t") for line in (folder / "_packing_list.txt").read_text().splitlines()]
     assert listed[-1] == ["people.txt", "n PatNo", "4", "2", "2", "2", "27"] and len(listed) == 4
     finished = file_states(tmp_path)
-    assert bag(handover.hand_over(tables, str(tmp_path), DAY)) == bag(PACKED)
+    with pytest.raises(FileExistsError, match="is complete"):
+        handover.hand_over(tables, str(tmp_path), DAY)
     assert file_states(tmp_path) == finished
 
 
@@ -108,6 +110,12 @@ def test_a_stopped_hand_over_is_finished_under_its_own_date(
     assert (tmp_path / "2020-03-01/people.txt").stat().st_mtime_ns == written
 
 
+def test_the_tables_of_any_snapshot_can_be_handed_over(spark, tables, tmp_path):
+    snapshot_set(spark, tables, f"{tmp_path}/typed")
+    listed = releases.hand_over_single_files(spark, "", str(tmp_path), DAY, f"{tmp_path}/typed")
+    assert bag(listed) == bag(PACKED) and len(list((tmp_path / "2020-03-01").iterdir())) == 5
+
+
 def test_a_file_that_lost_a_line_is_not_handed_over(tables, tmp_path, monkeypatch):
     def lose_a_line(df, path, **options):
         return write_release_tsv(df.offset(1), path, **options)._replace(nrows=df.count())
