@@ -176,6 +176,9 @@ def _rewrite_their_files(change: Change, withdrawn: DataFrame) -> DataFrame:
 
 def locate_withdrawn(store: TableStore, cohort: DataFrame) -> DataFrame:
     """Each ``table_name`` and ``data_file`` that a purge would rewrite, and for whom."""
+    if file_index.INDEX not in store.table_names:
+        with store.change("indexing") as change:
+            file_index.index_new_parts(change, _personal_names(store.table_names), PARTICIPANT)
     return drop_members(store.read(file_index.INDEX), cohort, PARTICIPANT)
 
 

@@ -34,6 +34,7 @@ CONTENT = pa.schema(
     }
 )
 
+MEASURED_WHILE_LISTING = 10_000
 UNOPENED, STILL_CHANGING = "could not be opened", "changed while it was read"
 
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 2**23
@@ -55,14 +56,23 @@ class MountedFolder:
     root: str
 
     def entries(self, directory: str) -> Iterator[Entry]:
+        """Names are cheap, but each size is a request. So a huge directory's are left to others."""
         with os.scandir(f"{self.root}/{directory}") as found:
-            for entry in found:
+            for number, entry in enumerate(found):
                 name = os.fsencode(entry.name).decode(errors="backslashreplace")
-                with suppress(FileNotFoundError):
-                    if entry.is_dir(follow_symlinks=False):
-                        yield name, True, None, None
-                    elif entry.is_file() and not fnmatchcase(name, ".*.crc"):
-                        yield name, False, entry.stat().st_size, entry.stat().st_mtime_ns // 1000
+                if entry.is_dir(follow_symlinks=False):
+                    yield name, True, None, None
+                elif not entry.is_file() or fnmatchcase(name, ".*.crc"):
+                    continue
+                elif number >= MEASURED_WHILE_LISTING and name == entry.name:
+                    yield name, False, None, None
+                else:
+                    with suppress(FileNotFoundError):
+                        yield name, False, *self.measure(posixpath.join(directory, entry.name))
+
+    def measure(self, path: str) -> tuple[int, int]:
+        status = os.stat(f"{self.root}/{path}")
+        return status.st_size, status.st_mtime_ns // 1000
 
     def read(self, path: str) -> bytes:
         with open(f"{self.root}/{path}", "rb") as stream:
@@ -135,6 +145,19 @@ def list_directories(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Itera
     return _in_batches(rows(), ENTRY)
 
 
+def measure_files(
+    folder: MountedFolder, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The whole entries of files that were listed by name only, unless they have gone since."""
+
+    def rows() -> Iterator[tuple]:
+        for path in _paths(batches):
+            with suppress(FileNotFoundError):
+                yield path, False, *folder.measure(path)
+
+    return _in_batches(rows(), ENTRY)
+
+
 def read_files(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each listed file's content, or the problem if it is gone, forbidden or still being written.
 

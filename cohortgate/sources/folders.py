@@ -25,13 +25,15 @@ cloudpickle.register_pickle_by_value(folder_tasks)
 TASK_BYTES, OPENING_BYTES = 64 * 2**20, 2**15
 # Directories differ in size, so each core gets several tasks of them.
 _TASKS_PER_CORE = 2
+_ENTRY = from_arrow_schema(folder_tasks.ENTRY)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth: its ``file_path`` within the folder, ``n_bytes`` and ``modified``.
 
     The tree is walked level by level, each level's directories dealt out to tasks, and each level
-    is stored. No file is opened and no path is collected.
+    is stored. The files of a huge directory are dealt out as well, to be measured. No file is
+    opened and no path is collected.
     """
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
@@ -42,12 +44,16 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     levels = []
     while n_directories:
         dealt = directories.repartition(min(n_directories, most_tasks))
-        level, n_directories = materialize_counted(
-            dealt.mapInArrow(walk, from_arrow_schema(folder_tasks.ENTRY)), "is_folder"
-        )
+        level, n_directories = materialize_counted(dealt.mapInArrow(walk, _ENTRY), "is_folder")
         directories = level.where("is_folder").select("file_path")
         levels.append(level)
-    return stack(levels).where("NOT is_folder").drop("is_folder")
+    found = stack(levels).where("NOT is_folder")
+    names_only = found.where("n_bytes IS NULL")
+    if not names_only.isEmpty():
+        dealt = names_only.repartition(most_tasks, "file_path")
+        measured = dealt.mapInArrow(partial(folder_tasks.measure_files, located), _ENTRY)
+        found = found.where("n_bytes IS NOT NULL").union(materialize(measured))
+    return found.drop("is_folder")
 
 
 def read_files(wanted: DataFrame, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ def test_files_without_a_leaver_are_not_opened_rewritten_or_listed(spark, forms,
     before = holders(tmp_path / "tables/forms", 7, 150)
     assert len(before) >= 40 and sum(before.values()) == 2
     untouched = {Path(path): Path(path).read_bytes() for path, held in before.items() if not held}
+    # Made-up damage, undone below: the purge would fail if it opened one of these files.
     for path, content in untouched.items():
         path.write_bytes(bytes(len(content)))
     with pytest.warns(amendments.PurgeUnfinishedWarning):

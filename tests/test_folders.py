@@ -1,3 +1,5 @@
+"""Listing and taking in folders. The odd names and cut-off files are made up for the tests."""
+
 import os
 import random
 
@@ -56,6 +58,15 @@ def test_a_listing_equals_a_plain_walk_whatever_the_names(
     assert bag(read) == bag(contents.items())
 
 
+def test_the_files_of_a_huge_directory_are_measured_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_tasks, "MEASURED_WHILE_LISTING", 10)
+    contents = {f"plates/{number}.csv": "x" * number for number in range(300)}
+    deliver(tmp_path, contents)
+    listing = folders.list_files(spark, str(tmp_path))
+    assert bag(listing.drop("modified")) == bag(zip(contents, map(len, contents.values())))
+    assert len(listing.inputFiles()) > 4
+
+
 def test_links_to_folders_and_undecodable_names_stop_nothing(spark, tmp_path):
     deliver(tmp_path, {"in/plates/a.csv": PLATE, os.fsdecode(b"in/plates/\xff.csv"): PLATE})
     (tmp_path / "in/plates/again").symlink_to(tmp_path / "in")

@@ -1,3 +1,5 @@
+"""Finding the headers of plate files. The damaged preambles are made up for the tests."""
+
 from cohortgate.jobs import intake
 from cohortgate.operators.genomes import join_deliveries
 from cohortgate.plans.intake import load_plates

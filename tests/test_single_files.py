@@ -55,6 +55,7 @@ def test_a_release_in_single_files_is_verified_and_equals_one_in_parts(spark, sm
     )
     assert in_files == in_parts and visible(folders[1]) == [f"{name}.txt" for name in in_parts]
     assert (folders[1].parent / "_COMPLETE").exists()
+    # A made-up faulty line.
     with open(folders[1] / "deaths.txt", "a") as damaged:
         damaged.write("one field\n")
     expected = frame(spark, "table_name string, nrows long, ncols int", [("deaths", 1, 9)])
