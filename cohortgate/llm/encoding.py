@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cohortgate.llm.arrays import from_binary, in_pieces, offsets_of, text_lots, to_binary, to_lists
+from cohortgate.llm.arrays import from_binary, in_pieces, offsets_of, text_lots, to_binary
 from cohortgate.llm.execution import per_worker
 
 # Texts are encoded this many bytes at a time: the larger the lot, the more words repeat within it.
@@ -21,6 +22,8 @@ LOT_BYTES = 2**22
 # The most that a worker spends on remembering the ids of words.
 MEMO_BYTES = 2**25
 _WORDS_PER_CALL = 128
+# Words that the byte-level split pattern certainly leaves whole: Latin letters after a space.
+_UNSPLIT = r"\A ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}]+\z"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,6 +79,14 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
     return safe
 
 
+def _byte_characters() -> np.ndarray:
+    """Each byte's code point in a byte-level vocabulary: its own, or a later if unprintable."""
+    codes = np.arange(256, dtype="<u4")
+    unprintable = np.array([not chr(code).isprintable() or code == ord(" ") for code in codes])
+    codes[unprintable] = 256 + np.arange(unprintable.sum())
+    return codes
+
+
 class DocumentEncoder:
     """Gives the library's ids without added special tokens, followed by ``end_id``.
 
@@ -91,6 +102,8 @@ class DocumentEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._dtype = np.min_scalar_type(max(len(self._token_bytes), end_id))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._has_added_words = any(token.content.isalpha() for token in added)
         self._memo = self._encode_words(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,11 +115,12 @@ class DocumentEncoder:
             bounds = np.flatnonzero(cuts)
             words = to_binary(data, bounds).dictionary_encode()
             encoded = self._recall(words.dictionary).take(words.indices)
-            offsets = encoded.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)]
+            ids, offsets = from_binary(encoded, self._dtype)
+            offsets = offsets[np.searchsorted(bounds, text_bounds)]
         else:
             encoded = self._encode_each(texts)
-            offsets = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id)
+            ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        ids = np.insert(ids, offsets[1:], self._end_id)
         return ids.astype("<u4"), offsets + np.arange(len(offsets))
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -126,15 +140,32 @@ class DocumentEncoder:
         return pa.array(rows, pa.list_(pa.from_numpy_dtype(self._dtype)))
 
     def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        """Each ``word`` with its ``ids``, packed as bytes."""
+        matches = pc.match_substring_regex(words.view(pa.string()), _UNSPLIT)
+        unsplit = matches.to_numpy(zero_copy_only=False) & (not self._has_added_words)
+        parts = [self._merge(words.filter(unsplit)), self._split_and_merge(words.filter(~unsplit))]
+        places = np.argsort(np.argsort(~unsplit, kind="stable"))
+        return pa.record_batch({"word": words, "ids": pa.concat_arrays(parts).take(places)})
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go straight to the model."""
+        data, bounds = from_binary(words, np.uint8)
+        spelled = _byte_characters().take(data).tobytes().decode("utf-32-le")
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for start, stop in pairwise(bounds.tolist()):
+            ids += [token.id for token in tokenize(spelled[start:stop])]
+            offsets.append(len(ids))
+        return to_binary(np.array(ids, self._dtype), np.array(offsets))
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
         """Words that meet at a safe cut share one call, and are told apart by token sizes."""
         data, bounds = from_binary(words, np.uint8)
         apart = ~safe_cuts(data)[bounds]
         apart[::_WORDS_PER_CALL] = True
         ids = self._encode_each(to_binary(data, bounds[apart])).values.to_numpy()
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bounds)
-        return pa.record_batch({"word": words, "ids": to_lists(ids, offsets)})
+        return to_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
 
-    def _recall(self, words: pa.Array) -> pa.ListArray:
+    def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. The memo keeps those that were used last."""
         places = pc.index_in(self._memo["word"], words)
         known = places.drop_null().to_numpy()

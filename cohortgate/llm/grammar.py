@@ -86,14 +86,16 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
     """Replace frequent pairs by nonterminals until none can be replaced ``min_count`` times.
 
     Each pass replaces many pairs at once. Where occurrences overlap, the more frequent pair wins,
-    as it would if pairs were taken one at a time. Only pairs that were frequent, or hold a new
-    symbol, are counted again.
+    as it would if pairs were taken one at a time. No pair is more frequent than the one that met
+    at its place before, so symbols between two rare pairs are final, and leave the work.
     """
     present = np.bincount(ids) > 0
     terminals = np.flatnonzero(present).astype("<u4")
     symbols = (np.cumsum(present, dtype=np.int32) - 1).take(ids)
     rules, sizes = [np.empty((0, 2), np.int32)], np.ones(len(terminals), np.int64)
-    places = np.arange(len(ids) - 1)
+    places, origins = np.arange(len(ids) - 1), np.arange(len(ids), dtype=np.int32)
+    # By place in the ids, the symbol that starts there, or -1 within one.
+    sequence = symbols.copy()
     while len(places):
         places, groups = _sort_by_pair(symbols, places, len(sizes))
         counts = np.diff(groups)
@@ -107,12 +109,18 @@ def compress(ids: np.ndarray, min_count: int = MIN_PAIR_COUNT) -> Grammar:
         examples = replaced[offsets_of(won)[:-1]]
         rules.append(np.stack([symbols[examples], symbols[examples + 1]], axis=1))
         symbols[replaced] = np.repeat(np.arange(len(won), dtype=np.int32) + len(sizes), won)
-        fresh = symbols >= len(sizes)
+        replaced = np.flatnonzero(symbols >= len(sizes))
+        sequence[origins[replaced]], sequence[origins[replaced + 1]] = symbols[replaced], -1
         sizes = np.concatenate([sizes, sizes[rules[-1]].sum(axis=1)])
-        recount = np.append(fresh[1:], False)
-        recount[places] = True
-        kept = np.flatnonzero(np.append(True, ~fresh[:-1]))
-        symbols, places = symbols[kept], np.flatnonzero(recount[kept[:-1]])
+        # Whether each symbol starts a frequent pair, with one more flag in front of the first.
+        starts = np.zeros(len(symbols) + 1, bool)
+        starts[1:][places] = True
+        starts[1:][replaced] = starts[2:][replaced]
+        needed = starts[1:] | starts[:-1]
+        needed[1:][replaced] = False
+        kept = np.flatnonzero(needed)
+        symbols, origins, places = symbols[kept], origins[kept], np.flatnonzero(starts[1:][kept])
+    symbols = sequence[np.flatnonzero(sequence >= 0)]
     narrow = "<u2" if len(sizes) <= 2**16 else "<u4"
     lengths = sizes[len(terminals) :].astype("<u4")
     return Grammar(terminals, np.concatenate(rules).astype(narrow), lengths, symbols.astype(narrow))
