@@ -52,7 +52,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     system, located = _resolve(spark, path)
-    return system.getFileStatus(located).isDirectory()
+    return system.isDirectory(located)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -83,13 +83,13 @@ def locate(spark: SparkSession, path: str) -> tuple[str, str, str]:
     return uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without those starting ``_`` or ``.``; none if it is absent."""
+def list_names(spark: SparkSession, folder: str, hidden: str = "[._]") -> list[str]:
+    """The sorted names in a folder, but those that begin like ``hidden``; none if it is absent."""
     system, located = _resolve(spark, folder)
     if not system.exists(located):
         return []
     names = (status.getPath().getName() for status in system.listStatus(located))
-    return sorted(name for name in names if name[0] not in "._")
+    return sorted(name for name in names if not re.match(hidden, name))
 
 
 def count_numbered(spark: SparkSession, folder: str) -> int:

@@ -154,11 +154,12 @@ def scan_table_set(
 ) -> dict[str, DataFrame]:
     """Each matching file in a folder as its own table, named by the file less its extension.
 
-    The tables that ``schemas`` does not declare have text columns.
+    The tables that ``schemas`` does not declare have text columns. Names that start with a dot,
+    and markers without an extension such as ``_SUCCESS``, are no tables.
     """
     paths = {
         name.rsplit(".", 1)[0]: files.without_patterns(f"{folder}/{name}")
-        for name in files.list_names(spark, folder)
+        for name in files.list_names(spark, folder, hidden=r"\.|_[^.]*\Z")
         if fnmatchcase(name, pattern)
     }
     declared = (schemas or {}).get

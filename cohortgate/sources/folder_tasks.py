@@ -1,4 +1,4 @@
-"""What one task does in a folder: list some of its directories, or read some of its files.
+"""What one task does in a folder: list some directories, or read some files or parts of them.
 
 The module imports nothing from its package, so that it can be sent to executors by value. Names are
 taken literally: none is a pattern, and any character may occur in one, also at its start.
@@ -6,15 +6,19 @@ taken literally: none is a pattern, and any character may occur in one, also at
 
 from __future__ import annotations
 
+import io
 import os
 import posixpath
+from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSelector, FileSystem, FileType
 
 ENTRY = pa.schema(
@@ -33,11 +37,16 @@ CONTENT = pa.schema(
         "problem": pa.string(),
     }
 )
+LINE = pa.schema(
+    {"file": pa.string(), "start": pa.int64(), "problem": pa.string(), "line": pa.binary()}
+)
 
 MEASURED_WHILE_LISTING = 10_000
 UNOPENED, STILL_CHANGING = "could not be opened", "changed while it was read"
 
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 2**23
+# Any other failure is the storage's and not a file's, so it fails the task, which is retried.
+_FILE_FAULTS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 # Arrow's names for the file systems that Hadoop calls otherwise.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -74,9 +83,8 @@ class MountedFolder:
         status = os.stat(f"{self.root}/{path}")
         return status.st_size, status.st_mtime_ns // 1000
 
-    def read(self, path: str) -> bytes:
-        with open(f"{self.root}/{path}", "rb") as stream:
-            return stream.read()
+    def open(self, path: str) -> BinaryIO:
+        return open(f"{self.root}/{path}", "rb")
 
 
 class RemoteFolder:
@@ -99,10 +107,16 @@ class RemoteFolder:
             elif entry.is_file:
                 yield entry.base_name, False, entry.size, (entry.mtime_ns or 0) // 1000
 
-    def read(self, path: str) -> bytes:
+    def measure(self, path: str) -> tuple[int, int]:
+        system, root = self._opened
+        entry = system.get_file_info(posixpath.join(root, path))
+        if not entry.is_file:
+            raise FileNotFoundError(path)
+        return entry.size, (entry.mtime_ns or 0) // 1000
+
+    def open(self, path: str) -> BinaryIO:
         system, root = self._opened
-        with system.open_input_stream(posixpath.join(root, path), compression=None) as stream:
-            return stream.read()
+        return io.BufferedReader(system.open_input_file(posixpath.join(root, path)))
 
 
 Folder = MountedFolder | RemoteFolder
@@ -118,6 +132,10 @@ def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["file_path"].to_pylist())
 
 
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
 def _in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, n_bytes = [], 0
     for row in rows:
@@ -159,17 +177,54 @@ def measure_files(
 
 
 def read_files(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each listed file's content, or the problem if it is gone, forbidden or still being written.
-
-    Any other failure is the storage's and not the file's, so it fails the task, which is retried.
-    """
+    """Each listed file's content, or the problem if it is gone, forbidden or being written."""
 
     def read(listed: dict) -> tuple[bytes | None, str | None]:
         try:
-            content = folder.read(listed["file_path"])
-        except (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError):
+            with folder.open(listed["file_path"]) as stream:
+                # One byte more shows that the file has grown, without holding all it has gained.
+                content = stream.read(listed["n_bytes"] + 1)
+        except _FILE_FAULTS:
             return None, UNOPENED
         return (content, None) if len(content) == listed["n_bytes"] else (None, STILL_CHANGING)
 
-    wanted = (row for batch in batches for row in batch.to_pylist())
-    return _in_batches(((row["file_path"], row["modified"], *read(row)) for row in wanted), CONTENT)
+    contents = ((row["file_path"], row["modified"], *read(row)) for row in _rows(batches))
+    return _in_batches(contents, CONTENT)
+
+
+def lines_between(stream: BinaryIO, start: int, stop: int) -> Iterator[pa.Array]:
+    """The lines that begin from byte ``start`` up to ``stop``, whole and without LF, in batches."""
+    stream.seek(max(start - 1, 0))
+    if start:
+        stream.readline(stop - start + 1)
+    while (place := stream.tell()) < stop:
+        block = stream.read(min(stop - place, _BATCH_BYTES))
+        if not block:
+            return
+        if not block.endswith(b"\n"):
+            block += stream.readline()
+        block = block.removeprefix(b"" if place else BOM_UTF8).removesuffix(b"\n")
+        yield pc.split_pattern(pa.array([block]), b"\n").flatten()
+
+
+def read_lines(folder: Folder, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of each split of a listed file, and then a blank one with its problem, if any."""
+
+    def read(split: dict) -> Iterator[tuple[pa.Array, str | None]]:
+        try:
+            with folder.open(split["file_path"]) as stream:
+                for lines in lines_between(stream, split["start"], split["stop"]):
+                    yield lines, None
+            n_bytes, modified = folder.measure(split["file_path"])
+        except _FILE_FAULTS:
+            yield pa.array([b""]), UNOPENED
+            return
+        # An object store may give one file's time in whole seconds, and a listing's more finely.
+        if (n_bytes, modified // 10**6) != (split["n_bytes"], split["second"]):
+            yield pa.array([b""]), STILL_CHANGING
+
+    for split in _rows(batches):
+        for lines, problem in read(split):
+            tags = zip((split["file_path"], split["start"], problem), LINE.types)
+            columns = [pa.repeat(pa.scalar(*tag), len(lines)) for tag in tags]
+            yield pa.record_batch([*columns, lines], schema=LINE)

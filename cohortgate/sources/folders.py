@@ -3,7 +3,7 @@
 Spark's file sources gather every path on the driver, pass over empty files and names that start
 with ``_`` or ``.``, and cannot open a name with a colon. Here a listing is a table like any other:
 it can be compared with an earlier one by a join, and only the files that are then wanted are
-opened.
+opened, whole or in splits.
 """
 
 from __future__ import annotations
@@ -56,18 +56,58 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return found.drop("is_folder")
 
 
+def list_one(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The row that :func:`list_files` would give for one file."""
+    n_bytes, micros = folder_tasks.folder_at(*files.locate(spark, folder)).measure(name)
+    row = {"file_path": name, "n_bytes": n_bytes, "micros": micros}
+    listed = literal_rows(spark, [row], "file_path string, n_bytes long, micros long")
+    return listed.selectExpr("file_path", "n_bytes", "timestamp_micros(micros) AS modified")
+
+
+def _share_out(wanted: DataFrame) -> tuple[int, int]:
+    """How many tasks should read some rows of a listing, and how many bytes each."""
+    work = wanted.selectExpr(f"coalesce(sum(n_bytes + {OPENING_BYTES}), 0)").first()[0]
+    cores = min(wanted.sparkSession.sparkContext.defaultParallelism, work // OPENING_BYTES)
+    n_tasks = max(work // TASK_BYTES + 1, cores)
+    return n_tasks, work // n_tasks + 1
+
+
 def read_files(wanted: DataFrame, folder: str) -> DataFrame:
     """For rows of a listing: ``file_path``, ``modified``, and the ``content`` or a ``problem``.
 
     The files are opened whenever the result is computed, and each must fit in a task.
     """
-    spark = wanted.sparkSession
-    work = wanted.selectExpr(f"coalesce(sum(n_bytes + {OPENING_BYTES}), 0)").first()[0]
-    cores = min(spark.sparkContext.defaultParallelism, work // OPENING_BYTES)
-    read = partial(folder_tasks.read_files, folder_tasks.folder_at(*files.locate(spark, folder)))
+    located = folder_tasks.folder_at(*files.locate(wanted.sparkSession, folder))
+    read, (n_tasks, _) = partial(folder_tasks.read_files, located), _share_out(wanted)
     return (
         wanted.select("file_path", "n_bytes", "modified")
-        .repartition(max(work // TASK_BYTES + 1, cores), "file_path")
+        .repartition(n_tasks, "file_path")
         .sortWithinPartitions("file_path")
         .mapInArrow(read, from_arrow_schema(folder_tasks.CONTENT))
     )
+
+
+def read_lines(wanted: DataFrame, folder: str) -> DataFrame:
+    """For rows of a listing: each ``line`` of each ``file``, with the ``start`` of its split.
+
+    Files of any size and name are cut into splits of at most ``spark.sql.files.maxPartitionBytes``,
+    which are rows of a table and are dealt out to tasks. A split's lines come together and in
+    order. If its file is gone, forbidden or no longer as listed, a blank line with that ``problem``
+    follows, and the file's other lines must not be trusted.
+    """
+    spark = wanted.sparkSession
+    n_tasks, share = _share_out(wanted)
+    split_bytes = min(share, spark._jconf.filesMaxPartitionBytes())
+    splits = wanted.where("n_bytes > 0").selectExpr(
+        "file_path",
+        "n_bytes",
+        "unix_seconds(modified) AS second",
+        f"explode(sequence(0L, n_bytes - 1, {split_bytes}L)) AS start",
+    )
+    read = partial(folder_tasks.read_lines, folder_tasks.folder_at(*files.locate(spark, folder)))
+    return (
+        splits.selectExpr("*", f"least(start + {split_bytes}, n_bytes) AS stop")
+        .repartition(n_tasks)
+        .mapInArrow(read, from_arrow_schema(folder_tasks.LINE))
+        .selectExpr("file", "start", "problem", "string(line) AS line")
+    )

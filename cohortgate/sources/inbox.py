@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortgate import files
 from cohortgate.operators.joins import measured
 from cohortgate.sources.delimited import split_fields, text_content
-from cohortgate.sources.folders import TASK_BYTES, list_files, read_files
+from cohortgate.sources.folders import TASK_BYTES, list_files, read_files, read_lines
 from cohortgate.sources.forms import FORM_SEPARATOR, records_to_store
-from cohortgate.sources.records import ends_in_quotes, is_splittable, scan_records
+from cohortgate.sources.records import UNCLOSED, ends_in_quotes, find_records
 from cohortgate.workspace import discard, materialize
 
 # Where each kind of file belongs.
@@ -22,8 +21,6 @@ LAYOUT = {
 }
 UNKNOWN = "unknown"
 
-_UNCLOSED = "ends inside a quoted value"
-
 
 def _classified(found: DataFrame) -> DataFrame:
     path = F.col("file_path")
@@ -47,20 +44,16 @@ class Delivery:
     """
 
     def __init__(self, listed: DataFrame, folder: str):
-        spark = listed.sparkSession
         wanted = listed.where(f"n_bytes > 0 AND kind <> '{UNKNOWN}'")
         is_large = F.expr(f"kind = 'form' AND n_bytes > {TASK_BYTES}")
-        is_large &= is_splittable(F.col("file_path"))
         cut_off = (F.col("kind") == "form") & ends_in_quotes(text_content(), FORM_SEPARATOR)
         opened = _classified(read_files(wanted.where(~is_large), folder))
         self._whole = materialize(
-            opened.withColumn("problem", F.coalesce("problem", F.when(cut_off, _UNCLOSED)))
+            opened.withColumn("problem", F.coalesce("problem", F.when(cut_off, UNCLOSED)))
         )
-        # There is at most one of these for every task's worth of bytes.
-        large = [f"{folder}/{row.file_path}" for row in wanted.where(is_large).collect()]
-        large = [files.without_patterns(path) for path in large]
-        self._shared = scan_records(spark, large, FORM_SEPARATOR, strict=False) if large else None
-        self._root = files.locate(spark, folder)[2]
+        large, self._shared = wanted.where(is_large), None
+        if not large.isEmpty():
+            self._shared = find_records(read_lines(large, folder), FORM_SEPARATOR, strict=False)
 
     def received(self, kind: str) -> DataFrame:
         """The files of one kind that were read whole, as text in ``body`` and as ``workbook``."""
@@ -74,23 +67,16 @@ class Delivery:
         if not self._shared:
             return records
         fields = split_fields(F.col("record"), FORM_SEPARATOR)
-        headers = _classified(self._shared.headers.select("file", self._relative(), "record"))
-        headers = measured(headers).withColumn("header", fields).drop("record")
+        headers = self._shared.headers.selectExpr("file", "file AS file_path", "record")
+        headers = measured(_classified(headers)).withColumn("header", fields).drop("record")
         shared = self._shared.headers.union(self._shared.data).join(headers, "file")
         return records.union(shared.withColumn("fields", fields).select(*records.columns))
 
     def problems(self) -> DataFrame:
         """The ``file_path`` and ``problem`` of the files that could not be read."""
         found = self._whole.select("file_path", "problem").dropna()
-        if self._shared:
-            found = found.union(self._shared.unclosed.select(self._relative(), F.lit(_UNCLOSED)))
-        return found
+        return found.union(self._shared.unusable) if self._shared else found
 
     def discard(self) -> None:
         """Delete the stored contents, once all is loaded."""
         discard(self._whole, *(self._shared.stored if self._shared else ()))
-
-    def _relative(self) -> Column:
-        path = F.regexp_replace("file", r"\A[^:/]+:(//[^/]*)?", "")
-        decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.lit(len(self._root) + 2)).alias("file_path")

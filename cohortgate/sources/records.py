@@ -18,17 +18,17 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NoReturn
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortgate import files
-from cohortgate.functions.columns import as_names
 from cohortgate.operators.joins import drop_members, measured
 from cohortgate.sources import record_tasks
+from cohortgate.sources.folders import list_one, read_lines
 from cohortgate.sources.record_tasks import BEGAN_EARLIER, INSIDE, OUTSIDE, STATES
 from cohortgate.workspace import discard, materialize, materialize_counted
 
@@ -36,6 +36,7 @@ cloudpickle.register_pickle_by_value(record_tasks)
 
 # What follows an opening quote, up to the closing one. Possessive, so it needs no stack.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
+UNCLOSED = "ends inside a quoted value"
 
 _READING = "n long" + "".join(f", back_{s} long, open_{s} boolean, begun_{s} long" for s in STATES)
 # Enough for the entry states of 400 TB in splits of 128 MB. More are joined by a shuffle.
@@ -61,14 +62,28 @@ def line_move(line: Column, sep: str) -> Column:
     return F.when(line.contains('"'), from_outside + 2 * from_inside).otherwise(2 * INSIDE)
 
 
-def _followed_lines(spark: SparkSession, paths: list[str], sep: str) -> DataFrame:
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
+def _needs_own_reader(spark: SparkSession, path: str) -> bool:
+    """Whether this is a file that Spark's readers skip for its name, or fail on for its colon."""
+    name = posixpath.basename(path)
+    return (name.startswith((".", "_")) or ":" in name) and not files.is_folder(spark, path)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines under a path, as :func:`cohortgate.sources.folders.read_lines` gives them."""
+    literal = re.sub(r"\\(.)", r"\1", path)
+    if _needs_own_reader(spark, literal):
+        folder, name = posixpath.dirname(literal) or ".", posixpath.basename(literal)
+        return read_lines(list_one(spark, folder, name), folder).withColumn("file", F.lit(literal))
+    return spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "string(NULL) AS problem",
         "value AS line",
-        r"value IN ('', '\r') AS blank",
     )
+
+
+def _followed(lines: DataFrame, sep: str) -> DataFrame:
+    lines = lines.selectExpr("*", "xxhash64(file, start) AS split", r"line IN ('', '\r') AS blank")
     follow = F.arrow_udf(record_tasks.follow_quotes, _READING)
     reading = follow("split", line_move(F.col("line"), sep), "blank")
     return lines.withColumn("reading", reading).select(*lines.columns, "reading.*")
@@ -85,7 +100,9 @@ def summarise_splits(lines: DataFrame) -> DataFrame:
             f"max(n) FILTER (WHERE back_{state} = 0) AS last_start_{state}",
         )
     )
-    return lines.groupBy("file", "start", "split").agg(F.count("*").alias("n_lines"), *by_entry)
+    return lines.groupBy("file", "start", "split").agg(
+        F.count("*").alias("n_lines"), F.collect_set("problem").alias("problems"), *by_entry
+    )
 
 
 def compose_splits(summaries: DataFrame) -> DataFrame:
@@ -114,6 +131,7 @@ def compose_splits(summaries: DataFrame) -> DataFrame:
             F.lag("last_start").over(in_order).alias("carried_line"),
             (F.sum(n_records).over(so_far) - n_records).alias("records_before"),
             F.when(left_open, F.col("last_start")).alias("unclosed_line"),
+            F.array_max("problems").alias("problem"),
         )
     )
 
@@ -123,13 +141,13 @@ class Records:
     """Each file's first record in ``headers``, and the others in ``data``.
 
     Both have ``file``, ``line_no`` from 1, ``record_no`` from 0, and the ``record`` without its LF
-    or CRLF. Blank lines between records are none. A file that ends inside a quoted value has no
-    records at all; ``unclosed`` lists it with the ``unclosed_line`` on which that record begins.
+    or CRLF. Blank lines between records are none. A file that ends inside a quoted value, or of
+    which a split could not be read, has no records at all. It is ``unusable``, for its ``problem``.
     """
 
     headers: DataFrame
     data: DataFrame
-    unclosed: DataFrame
+    unusable: DataFrame
     stored: tuple[DataFrame, ...]
 
     def discard(self) -> None:
@@ -137,33 +155,36 @@ class Records:
         discard(*self.stored)
 
 
-def is_splittable(path: Column) -> Column:
-    """Whether Spark's readers open a file: they skip some names, and fail on a colon."""
-    return ~path.rlike(r":|(\A|/)[._][^/]*\z")
+def scan_records(spark: SparkSession, path: str, sep: str, strict: bool = True) -> Records:
+    """The records of a file of any name, or of the visible files in a folder."""
+    return find_records(_lines(spark, path), sep, strict)
 
 
-def scan_records(
-    spark: SparkSession, paths: str | Sequence[str], sep: str, strict: bool = True
-) -> Records:
-    """The records of some files, or of all in some folders, with ``sep`` between their fields.
+def _refuse(file: str, problem: str, line_no: int | None) -> NoReturn:
+    if problem == UNCLOSED:
+        raise UnclosedQuoteError(f"{file}: the record on line {line_no} never closes its quote")
+    raise OSError(f"{file} {problem}")
+
+
+def find_records(lines: DataFrame, sep: str, strict: bool = True) -> Records:
+    """The records in the lines of some files, with ``sep`` between their fields.
 
-    If ``strict``, a file that ends inside a quoted value raises :class:`UnclosedQuoteError`.
+    If ``strict``, a file that ends inside a quoted value raises :class:`UnclosedQuoteError`, and
+    one with another problem an :class:`OSError`.
     """
     if len(sep) != 1 or sep in '"\r\n':
         raise ValueError("the separator must be one character, and no quote or line break")
-    for path in as_names(paths):
-        if posixpath.basename(path).startswith((".", "_")) and not files.is_folder(spark, path):
-            raise ValueError(f"{path}: Spark would take a file of this name for empty")
-    lines = materialize(_followed_lines(spark, as_names(paths), sep))
-    splits, n_unclosed = materialize_counted(
-        compose_splits(summarise_splits(lines)), "unclosed_line IS NOT NULL"
-    )
-    unclosed = splits.select("file", "unclosed_line").dropna()
-    if n_unclosed and strict:
-        file, line_no = unclosed.first()
-        raise UnclosedQuoteError(f"{file}: the record on line {line_no} never closes its quote")
-    sound = drop_members(splits, unclosed, "file", unique=True) if n_unclosed else splits
-    entries = measured(sound.drop("file", "unclosed_line"), _ENTRY_BYTES)
+    lines = materialize(_followed(lines, sep))
+    faulty = "unclosed_line IS NOT NULL OR problem IS NOT NULL"
+    splits, n_faulty = materialize_counted(compose_splits(summarise_splits(lines)), faulty)
+    # An open quote says nothing about a file of which a part is missing.
+    problem = F.coalesce(F.max("problem"), F.lit(UNCLOSED)).alias("problem")
+    faults = splits.where(faulty).groupBy("file").agg(problem, F.max("unclosed_line"))
+    if n_faulty and strict:
+        _refuse(*faults.first())
+    unusable = faults.select("file", "problem")
+    sound = drop_members(splits, unusable, "file", unique=True) if n_faulty else splits
+    entries = measured(sound.drop("file", "unclosed_line", "problem"), _ENTRY_BYTES)
 
     def actual(name: str) -> str:
         return f"IF(entry = {INSIDE}, {name}_1, {name}_0)"
@@ -190,4 +211,4 @@ def scan_records(
         return df.selectExpr("file", "line_no", "record_no", bare)
 
     data = records(placed.where("stays")).union(records(joined.where("record_no > 0")))
-    return Records(records(joined.where("record_no = 0")), data, unclosed, (lines, splits, joined))
+    return Records(records(joined.where("record_no = 0")), data, unusable, (lines, splits, joined))

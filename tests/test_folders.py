@@ -1,14 +1,20 @@
 """Listing and taking in folders. The odd names and cut-off files are made up for the tests."""
 
+import io
 import os
 import random
+from codecs import BOM_UTF8
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as examples
+from hypothesis import strategies as st
 from pyspark.sql.classic.dataframe import DataFrame
 
 from cohortgate.jobs import intake
 from cohortgate.sinks.store import TableStore
 from cohortgate.sources import folder_tasks, folders, inbox
+from cohortgate.sources.records import find_records
 from tests.support import bag, file_states
 
 PLATE = "\n" * 6 + "Sample ID,Sample Well\nP_GL,L_DNA_A1\n"
@@ -132,7 +138,9 @@ def test_a_rerun_opens_only_new_and_changed_files_and_counts_none_twice(spark, t
     assert bag(intake.intake_inbox_folder(spark, str(folder), f"{tmp_path}/afresh")) == register
 
 
-def test_form_files_shared_among_tasks_give_the_same_tables(spark, settings, tmp_path, monkeypatch):
+def test_form_files_of_any_name_shared_among_tasks_give_the_same_tables(
+    spark, settings, tmp_path, monkeypatch, opened
+):
     records = '1|5" node\r\n\r\n2|"a\r\n|b"\r\n3\r\n' * 20
     deliver(
         tmp_path / "in 1+1",
@@ -153,4 +161,44 @@ def test_form_files_shared_among_tasks_give_the_same_tables(spark, settings, tmp
     assert whole["unusable_files"] == bag([("forms/c/cut.txt", "ends inside a quoted value")])
     settings({"spark.sql.files.maxPartitionBytes": "200"})
     monkeypatch.setattr(inbox, "TASK_BYTES", 200)
+    opened.clear()
     assert tables(f"{tmp_path}/shared") == whole and whole["form-doses é"].total() == 81
+    assert not opened
+
+
+@examples(deadline=None)
+@given(st.lists(st.sampled_from([b"\n", b"\r\n", b"a", b"\xff", BOM_UTF8])), st.integers(1, 12))
+def test_every_line_belongs_to_exactly_one_split(pieces, split_bytes):
+    content = b"".join(pieces)
+    found = [
+        line
+        for start in range(0, len(content), split_bytes)
+        for lines in folder_tasks.lines_between(io.BytesIO(content), start, start + split_bytes)
+        for line in lines.to_pylist()
+    ]
+    plain = content.removeprefix(BOM_UTF8).removesuffix(b"\n").split(b"\n")
+    assert found == (plain if content else [])
+
+
+@pytest.mark.parametrize("through_arrow", [False, True])
+def test_a_split_file_that_goes_or_changes_gives_no_records_at_all(
+    spark, settings, tmp_path, monkeypatch, through_arrow
+):
+    text = "n|v\n" + '1|"x\ny"\n' * 20
+    deliver(tmp_path, dict.fromkeys(["gone", "cut", "rewritten", "steady"], text))
+    os.utime(tmp_path / "rewritten", (0, 0))
+    if through_arrow:
+        remote = folder_tasks.RemoteFolder(tmp_path.as_uri())
+        monkeypatch.setattr(folder_tasks, "folder_at", lambda *_: remote)
+    settings({"spark.sql.files.maxPartitionBytes": "30"})
+    lines = folders.read_lines(folders.list_files(spark, str(tmp_path)), str(tmp_path))
+    (tmp_path / "gone").unlink()
+    deliver(tmp_path, {"cut": text[:-3], "rewritten": text.upper()})
+    records = find_records(lines, "|", strict=False)
+    assert bag(records.data.select("file", "record")) == {("steady", '1|"x\ny"'): 20}
+    assert dict(records.unusable.collect()) == {
+        "gone": folder_tasks.UNOPENED,
+        **dict.fromkeys(["cut", "rewritten"], folder_tasks.STILL_CHANGING),
+    }
+    with pytest.raises(OSError, match="changed while|could not be opened"):
+        find_records(lines, "|")

@@ -123,10 +123,14 @@ def test_types_are_inferred_from_every_value_and_codes_stay_text(spark, tmp_path
     assert first in bag(table) and dict(table.dtypes)["n1"] == "double"
 
 
-def test_a_file_that_spark_would_skip_is_refused(spark, tmp_path):
-    (tmp_path / "_late.txt").write_text("n\n1\n")
-    with pytest.raises(ValueError, match="for empty"):
-        scan_delimited(spark, f"{tmp_path}/_late.txt")
+@pytest.mark.parametrize("name", ["_late [1]", "sent 10:30"])
+def test_a_file_that_spark_would_skip_or_fail_on_is_read_in_splits(spark, settings, tmp_path, name):
+    (tmp_path / f"{name}.txt").write_text("\ufeffn|v\n" + '1|"x\ny"\n2|5" node\n' * 30)
+    settings({SPLIT_BYTES: "23"})
+    table = scan_table_set(spark, str(tmp_path))[name]
+    assert table.columns == ["n", "v"] and bag(table) == {("1", "x\ny"): 30, ("2", '5" node'): 30}
+    with pytest.raises(FileNotFoundError):
+        scan_delimited(spark, f"{tmp_path}/{name}.absent")
 
 
 @pytest.mark.parametrize("text", ["", "\n\n", "n\n"])
