@@ -18,6 +18,7 @@ JOBS = (
     queries.nearest_vectors,
     queries.whitened_embeddings,
     queries.benchmark_overlaps,
+    queries.decontaminated_documents,
     queries.conversation_prefixes,
 )
 

@@ -7,6 +7,7 @@ and compared with the benchmark's own words, so a hash collision never counts as
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,12 @@ from cohortgate.functions.text import ascii_lower
 from cohortgate.llm.execution import whole_text
 from cohortgate.operators.bloom import BloomFilter, BloomShape
 from cohortgate.operators.joins import BROADCAST_BYTES
+from cohortgate.operators.tablesets import stack
 from cohortgate.workspace import materialize, materialize_counted
 
 WINDOW_WORDS = 10
+# A long text is split into words this many at a time.
+SEGMENT_WORDS = 2**17
 
 # Words are separated by the ASCII characters that are neither letters nor digits.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -35,6 +39,19 @@ def _with_words(texts: DataFrame, *kept: str) -> DataFrame:
     return texts.select(*kept, words).withColumn("hashes", hashes)
 
 
+def _in_segments(texts: DataFrame, overlap: int) -> DataFrame:
+    """Each ``text`` in segments: ``SEGMENT_WORDS`` from ``first_word``, and ``overlap`` more."""
+    words = f"(?:[{_SEPARATORS}]*+{_WORD}+){{1,%d}}+"
+    pattern = rf"\G(?=({words % (SEGMENT_WORDS + overlap)})){words % SEGMENT_WORDS}"
+    # Every word but the last takes two bytes, with its gap.
+    is_long = F.octet_length("text") > 2 * SEGMENT_WORDS
+    segments = F.when(is_long, F.regexp_extract_all("text", F.lit(pattern)))
+    cut = F.posexplode_outer(segments.otherwise(F.array("text")))
+    return texts.select("text_key", cut).selectExpr(
+        "text_key", f"coalesce(pos, 0) * {SEGMENT_WORDS} AS first_word", "coalesce(col, '') AS text"
+    )
+
+
 def _window_hash(longest: int) -> Column:
     """The hash of the ``length`` words from ``start``. A hash passes over the nulls after them."""
     parts = (f"IF({n} < length, get(hashes, start + {n}), NULL)" for n in range(longest))
@@ -57,24 +74,63 @@ def _text_key() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("digest"))
 
 
-def _with_spans(found: DataFrame) -> DataFrame:
-    """Merge each row's overlapping or adjoining ``hits`` into ``spans``, and count their words."""
-    covered = "flatten(transform(hits, hit -> sequence(hit.start, hit.start + hit.length - 1)))"
+def _with_spans(found: DataFrame, longest: int) -> DataFrame:
+    """Merge each row's sorted ``hits`` into ``spans`` where they touch, and count their words.
+
+    Once each start has only its longest hit, no more than ``longest`` hits can reach the next. So
+    an edge between two spans shows locally, and the work is linear in the hits.
+    """
+    earlier = ", ".join(f"get(hits, n - {back}).end" for back in range(1, longest + 1))
+    steps = f"""transform(sequence(0, size(hits)),
+        n -> struct(get(hits, n).start AS start, greatest(NULL, {earlier}) AS reach))"""
+    edges = f"filter({steps}, step -> coalesce(step.start > step.reach, true))"
+    spans = """transform(slice(edges, 2, size(edges)),
+        (edge, n) -> struct(get(edges, n).start AS start, edge.reach AS end))"""
+    of_each_start = "filter(hits, (hit, n) -> NOT get(hits, n + 1).start <=> hit.start)"
+    # Passing through a generator keeps a filter on the count from merging the hits again.
     return (
-        found.selectExpr("* EXCEPT (hits)", f"sort_array(array_distinct({covered})) AS covered")
-        .selectExpr(
-            "* EXCEPT (covered)",
-            "bigint(size(covered)) AS n_hit",
-            "filter(covered, (word, n) -> NOT get(covered, n - 1) <=> word - 1) AS firsts",
-            "filter(covered, (word, n) -> NOT get(covered, n + 1) <=> word + 1) AS lasts",
-        )
-        .selectExpr(
-            "* EXCEPT (firsts, lasts)",
-            "zip_with(firsts, lasts, (a, z) -> struct(a AS start, z + 1 AS end)) AS spans",
-        )
+        found.withColumn("hits", F.expr(of_each_start))
+        .selectExpr("* EXCEPT (hits)", f"{edges} AS edges")
+        .selectExpr("* EXCEPT (edges)", f"explode(array({spans})) AS spans")
+        .selectExpr("*", "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_hit")
     )
 
 
+def _without_spans(marked: DataFrame, replacement: str) -> DataFrame:
+    """Put ``replacement`` for each of the ``spans`` in the text of each ``doc``."""
+    text = F.when(F.col("spans").isNotNull(), whole_text("doc.text"))
+    # One match per segment, each from its first word up to that of the next.
+    pattern = rf"\G[{_SEPARATORS}]*+(?:{_WORD}+[{_SEPARATORS}]*+){{1,{SEGMENT_WORDS}}}+"
+
+    def cleaned(segment: Column, number: Column) -> Column:
+        first, stop = number * SEGMENT_WORDS, (number + 1) * SEGMENT_WORDS
+        spans = F.filter("spans", lambda span: (span["start"] < stop) & (span["end"] > first))
+        parts = F.struct(
+            F.regexp_extract_all(segment, F.lit(f"{_WORD}|{_GAP}"), 0).alias("tokens"),
+            spans.alias("spans"),
+            # Words and gaps alternate, so word n is token 2n, or 2n + 1 after a leading gap.
+            (segment.rlike(rf"\A{_GAP}").cast("int") - 2 * first).alias("shift"),
+        )
+        return F.transform(F.array(parts), joined)[0]
+
+    def joined(parts: Column) -> Column:
+        tokens, spans, shift = parts["tokens"], parts["spans"], parts["shift"]
+        firsts = F.transform(spans, lambda span: 2 * span["end"] - 1 + shift)
+        stops = F.transform(spans, lambda span: 2 * span["start"] + shift)
+
+        def before_span(first: Column, stop: Column) -> Column:
+            length = F.greatest(F.coalesce(stop, F.size(tokens)) - first, F.lit(0))
+            # A span that began in an earlier segment has had its replacement there.
+            mark = F.when(stop >= 0, replacement)
+            return F.concat_ws("", F.slice(tokens, first + 1, length), mark)
+
+        return F.concat_ws("", F.zip_with(F.array_prepend(firsts, 0), stops, before_span))
+
+    segments = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), cleaned)
+    new_text = F.coalesce(F.array_join(segments, ""), "doc.text")
+    return marked.withColumn("doc", F.col("doc").withField("text", new_text))
+
+
 @dataclass(frozen=True)
 class BenchmarkIndex:
     """The distinct windows of a benchmark: their ``phrase``, ``hash`` and ``item_ids``.
@@ -86,8 +142,8 @@ class BenchmarkIndex:
     A null text has no words. Rows with the same ``item_id`` are one item; an item without an id
     hits words but is not listed. Every document row has its own result, also if it is repeated or
     its id is null or shared. Further columns are ignored, and kept by the two cleaning methods. An
-    empty benchmark hits nothing, and an empty corpus gives no rows. A text is one task's work, in
-    time and memory proportional to its length.
+    empty benchmark hits nothing, and an empty corpus gives no rows. A long text is scanned in
+    overlapping segments, so its task holds a few copies of it but only one segment's words.
 
     No broadcast exceeds ``max_bytes``. A hash set beyond it is folded into a Bloom filter of that
     size, and phrases beyond it are verified in a shuffled join, with the same result.
@@ -142,38 +198,43 @@ class BenchmarkIndex:
     def remove_spans(self, docs: DataFrame, replacement: str = "") -> DataFrame:
         """All documents, with ``replacement`` for each span from its first word to its last.
 
-        All other characters, and the texts of clean documents, stay as they are.
+        All other characters, and the texts of clean documents, stay as they are. The words on
+        either side of a span become neighbours and may form a window; :meth:`scrub` sees to that.
         """
-        text = F.when(F.col("spans").isNotNull(), whole_text("doc.text"))
-        cut = self._marked(docs, F.col("n_hit") > 0).select(
-            "doc",
-            "spans",
-            F.regexp_extract_all(text, F.lit(f"{_WORD}|{_GAP}"), 0).alias("tokens"),
-            text.rlike(rf"\A{_GAP}").cast("int").alias("lead"),
-        )
-        # Words and gaps alternate, so word n is token 2n, or 2n + 1 after a leading gap.
-        between_spans = F.expr("""zip_with(
-            array_prepend(transform(spans, span -> 2 * span.end - 1 + lead), 0),
-            array_append(transform(spans, span -> 2 * span.start + lead), size(tokens)),
-            (first, stop) -> array_join(slice(tokens, first + 1, stop - first), ''))""")
-        cleaned = F.coalesce(F.array_join(between_spans, replacement), "doc.text")
-        return cut.select(F.col("doc").withField("text", cleaned).alias("doc")).select("doc.*")
+        return _without_spans(self._marked(docs, F.col("n_hit") > 0), replacement).select("doc.*")
+
+    def scrub(self, docs: DataFrame, replacement: str = "") -> DataFrame:
+        """:meth:`remove_spans` until no window occurs in any document.
+
+        Only the documents that have just been cut are stored and scanned again. Each round takes
+        words out of all of them, so the rounds end as long as ``replacement`` adds none.
+        """
+        if re.search(_WORD, replacement):
+            raise ValueError("a replacement with words could itself form benchmark text")
+        finished, n_cut = [], None
+        while n_cut != 0:
+            marked = self._marked(docs, F.col("n_hit") > 0)
+            finished.append(marked.where("spans IS NULL").select("doc.*"))
+            cut = _without_spans(marked.where("spans IS NOT NULL"), replacement)
+            docs, n_cut = materialize_counted(cut.select("doc.*"))
+        return stack(finished)
 
     def _candidates(self, docs: DataFrame) -> DataFrame:
-        """The windows whose hash is known, spelled out, and one of no words for each document."""
+        """The windows whose hash is known, spelled out, and one of no words for each segment."""
         texts = docs.select(_text_key().alias("text_key"), whole_text().alias("text"))
         lengths = F.when(F.col("start") < 0, F.lit([0])).otherwise(F.lit(list(self.lengths)))
+        starts = f"sequence(-1, least(size(words), {SEGMENT_WORDS}) - 1)"
         windows = (
-            _with_words(texts, "text_key")
-            .withColumn("start", F.expr("explode(sequence(-1, size(words) - 1))"))
+            _with_words(_in_segments(texts, max(self.lengths) - 1), "text_key", "first_word")
+            .withColumn("start", F.explode(F.expr(starts)))
             .withColumn("length", F.explode(lengths))
             .where("start + length <= size(words)")
             .select("*", _window_hash(max(self.lengths)))
         )
         return self._screen(windows).select(
             "text_key",
-            F.size("words").cast("long").alias("n_words"),
-            "start",
+            F.expr("bigint(first_word + size(words)) AS n_words"),
+            F.expr("first_word + start AS place"),
             "length",
             # A comma is in no phrase, and the key spreads these rows over a shuffled join.
             F.when(F.col("length") > 0, _phrase())
@@ -189,18 +250,20 @@ class BenchmarkIndex:
     def _scan(self, docs: DataFrame) -> DataFrame:
         """One pass over the texts, giving a row for each distinct ``text_key``."""
         phrases = self._lookup(self.windows.select("phrase", "item_ids"), self.n_bytes)
-        verified = F.when(F.col("item_ids").isNotNull(), F.struct("start", "length"))
+        hit = F.expr("IF(item_ids IS NULL, NULL, struct(place AS start, place + length AS end))")
         items = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-        return _with_spans(
+        found = (
             self._candidates(docs)
             .join(phrases, "phrase", "left")
-            .groupBy("text_key", "n_words")
+            .groupBy("text_key")
             .agg(
-                F.count_if(F.col("length") == 0).alias("n_copies"),
-                F.collect_set(verified).alias("hits"),
+                F.max("n_words").alias("n_words"),
+                F.count_if(F.col("place") < 0).alias("n_copies"),
+                F.sort_array(F.collect_set(hit)).alias("hits"),
                 items.alias("item_ids"),
             )
         )
+        return _with_spans(found, max(self.lengths))
 
     def _marked(self, docs: DataFrame, affected: Column) -> DataFrame:
         """Each row as the struct ``doc``, with its ``spans`` if it is ``affected``."""

@@ -188,3 +188,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )
+
+
+def decontaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, with all benchmark text cut out of it."""
+    index = BenchmarkIndex.build(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    scrubbed = index.scrub(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return scrubbed.withColumn("n_chars", F.char_length("text").cast("long"))

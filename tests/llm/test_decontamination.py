@@ -55,13 +55,16 @@ def corpus():
 
     items = [(number, text(7) + " b b") for number in range(8, 14)]
     items += [(9, "É 7"), (None, "😀 😀"), (20, "?!"), (21, None), items[0]]
-    docs = [(number, text(60)) for number in range(60)]
+    docs = [(number, text(60)) for number in range(60)] + [(69, " ,. " * 9)]
     return items, [*docs, docs[0], (1, "b b É 7"), (None, "É,7"), (None, None), (70, "")]
 
 
-@pytest.mark.parametrize("max_bytes", [2**26, 64])
-def test_hits_match_a_plain_search_within_and_beyond_the_broadcast_bound(spark, corpus, max_bytes):
+@pytest.mark.parametrize(("max_bytes", "segment_words"), [(2**26, 999), (64, 999), (2**26, 3)])
+def test_hits_match_a_plain_search_at_any_broadcast_bound_and_segment_size(
+    spark, monkeypatch, corpus, max_bytes, segment_words
+):
     items, docs = corpus
+    monkeypatch.setattr(decontamination, "SEGMENT_WORDS", segment_words)
     index = BenchmarkIndex.build(frame(spark, ITEMS, items), window=4, max_bytes=max_bytes)
     plain = [(doc_id, text, *plain_overlap(text, items, 4)) for doc_id, text in docs]
     table = frame(spark, DOCS, docs)
@@ -74,6 +77,34 @@ def test_hits_match_a_plain_search_within_and_beyond_the_broadcast_bound(spark,
     assert bag(index.drop_documents(table)) == bag(row[:2] for row in plain if not row[2])
 
 
+def test_scrubbing_also_takes_out_windows_that_a_cut_has_joined(spark):
+    items = [(1, "red fox"), (2, "old hen"), (3, "owl")]
+    index = BenchmarkIndex.build(frame(spark, ITEMS, items))
+    rows = [(1, "A red old OWL hen fox ran."), (2, "An owl."), (2, "An owl."), (3, "A fox.")]
+    docs = frame(spark, DOCS, [*rows, (None, None)]).withColumn("spans", F.lit("kept"))
+    scrubbed = index.scrub(docs, "<>")
+    due = [(1, "A <> ran."), (2, "An <>."), (2, "An <>."), (3, "A fox."), (None, None)]
+    assert bag(scrubbed) == bag((*row, "kept") for row in due)
+    with pytest.raises(ValueError, match="replacement with words"):
+        index.scrub(docs, "[owl]")
+
+
+def test_the_decontaminated_corpus_has_every_document_and_no_hit(spark, small_dir):
+    connection = duckdb.connect()
+    connection.sql(f"CREATE VIEW benchmark AS FROM '{small_dir}/benchmark.parquet'")
+
+    def contaminated(docs):
+        connection.register("documents", docs)
+        found = connection.sql(queries_sql.BENCHMARK_OVERLAPS).filter("contaminated")
+        return {row[0] for row in found.fetchall()}
+
+    before = spark.read.parquet(f"{small_dir}/documents.parquet").toArrow()
+    after = queries.decontaminated_documents(spark, small_dir).toArrow()
+    changed = {row[0] for row in bag(after) - bag(before)}
+    assert sorted(after["doc_id"].to_pylist()) == sorted(before["doc_id"].to_pylist())
+    assert changed and changed == contaminated(before) and not contaminated(after)
+
+
 def test_a_hash_collision_is_not_a_hit(spark, monkeypatch):
     colliding = F.expr("xxhash64(IF(length = 0, NULL, start < 0)) AS hash")
     monkeypatch.setattr(decontamination, "_window_hash", lambda _: colliding)
@@ -101,6 +132,7 @@ def test_empty_tables(spark):
     assert bag(BenchmarkIndex.build(items.limit(0)).overlaps(docs)) == bag([(1, 14, 0, [], [])])
     index = BenchmarkIndex.build(items)
     assert not bag(index.overlaps(docs.limit(0))) and not bag(index.remove_spans(docs.limit(0)))
+    assert not bag(index.scrub(docs.limit(0)))
 
 
 def test_the_query_matches_sql_in_one_scan_without_python(spark, small_dir):
@@ -112,4 +144,5 @@ def test_the_query_matches_sql_in_one_scan_without_python(spark, small_dir):
     assert result.columns == stated.column_names and bag(result) == bag(stated)
     assert any(stated["contaminated"].to_pylist())
     plan = executed_plan(result)
-    assert plan.count("regexp_extract_all") == 1 and not re.search("Python|Arrow|Pandas", plan)
+    # One pattern cuts a text into segments, and one a segment into words.
+    assert plan.count("regexp_extract_all") == 2 and not re.search("Python|Arrow|Pandas", plan)
