@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortgate.operators.cohort import PARTICIPANT
 from cohortgate.operators.joins import key_set
 from cohortgate.plans.programme import by_study, linked_cohort
+from cohortgate.sources.plates import plate_samples
 from cohortgate.sources.tables import TrialTables, inbox
-from cohortgate.streaming import consent, samples, visits
+from cohortgate.streaming import consent, manifest, samples, visits
 from cohortgate.streaming.backfill import backfill
 from cohortgate.workspace import materialize, output_folder
 
@@ -85,6 +86,24 @@ def stream_plate_intake(spark: SparkSession, data_dir: str, output: str | None =
     return samples.plate_register(spark, path)
 
 
+def stream_sequencing_manifest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the sequencing manifest current as plates and report lines arrive, in either order."""
+    data, path = TrialTables(spark, data_dir), output_folder(spark, output, "live_manifest")
+    plates, report = inbox(data, "plate").select("file_path", "body"), data["delivery_report"]
+    history = plate_samples(plates, ["file_path"]), report
+    backfill(
+        [plates, report],
+        path,
+        lambda files, lines: manifest.track_manifest(
+            plate_samples(files, ["file_path"]), lines, path, history=history
+        ),
+        max_bytes=math.inf,
+    )
+    return manifest.current_manifest(spark, path)
+
+
 def stream_delivery_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The final results of :mod:`cohortgate.jobs.streams`, as DuckDB SQL over the whole tables."""
 
+from cohortgate.jobs.intake_sql import BUILD_SEQUENCING_MANIFEST
 from cohortgate.jobs.shared_sql import (
     BUILD,
     ELIGIBLE,
@@ -83,3 +84,5 @@ FROM deliveries WHERE patientid IS NOT NULL AND path IS NOT NULL AND delivery_da
 GROUP BY patientid
 HAVING count(DISTINCT germline) = 2 AND count(DISTINCT germline) FILTER (known) < 2
 """
+
+STREAM_SEQUENCING_MANIFEST = BUILD_SEQUENCING_MANIFEST

@@ -23,6 +23,8 @@ from tests.support import NO, assert_matches_sql, bag, frame
         ("stream_entry_quality", True),
         ("stream_entry_quality", False),
         ("stream_plate_intake", True),
+        ("stream_sequencing_manifest", False),
+        ("stream_sequencing_manifest", True),
         ("stream_delivery_totals", False),
         ("stream_delivery_totals", True),
         ("stream_pair_ready", False),
@@ -40,7 +42,7 @@ def test_a_crash_around_a_commit_loses_and_doubles_nothing(
     crashing = "batch-2" if name in ("stream_delivery_totals", "stream_pair_ready") else "batch-1"
 
     def crash_in_second_batch(session, path, state):
-        due = state["batches"][-1] == crashing
+        due = "batches" in state and state["batches"][-1] == crashing
         if committed or not due:
             write_json(session, path, state)
         if due:
