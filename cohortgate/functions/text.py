@@ -1,7 +1,8 @@
-"""Text comparisons that touch ASCII only, so that results don't depend on a locale."""
+"""Decoding text, and comparisons that touch ASCII only so that no result depends on a locale."""
 
 from __future__ import annotations
 
+import codecs
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -42,3 +43,18 @@ def folder_safe(value: ColumnOrName) -> Column:
 def null_if_missing(value: ColumnOrName, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     text = as_column(value)
     return F.when(~text.isin(*markers), text)
+
+
+def decoded(value: ColumnOrName, encoding: str) -> Column:
+    """Text from bytes in UTF-8, or in an encoding that extends ASCII by single bytes.
+
+    A byte that such an encoding leaves open keeps its Latin-1 meaning, so none is lost.
+    """
+    if codecs.lookup(encoding).name.startswith("utf-8"):
+        return as_column(value).cast("string")
+    latin, meant = (bytes(range(256)).decode(name, "replace") for name in ("latin-1", encoding))
+    if len(meant) != len(latin) or meant[:128] != latin[:128]:
+        raise ValueError(f"{encoding} is neither UTF-8 nor ASCII extended by single bytes")
+    others = {old: new for old, new in zip(latin, meant) if new not in (old, "\ufffd")}
+    text = F.decode(as_column(value).cast("binary"), "ISO-8859-1")
+    return F.translate(text, "".join(others), "".join(others.values())) if others else text

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortgate.operators import shapes
 from cohortgate.operators.genomes import join_deliveries
 from cohortgate.operators.profiling import value_profile
-from cohortgate.plans.intake import load_delimited, load_plates, take_in
+from cohortgate.plans.intake import backlog, load_delimited, load_plates, take_in
 from cohortgate.plans.programme import BIOBANK_ANNOTATION, POLICY_FOLDER
 from cohortgate.plans.upserts import load_form_files
 from cohortgate.sinks.snapshots import snapshot_set
@@ -44,6 +44,11 @@ def intake_inbox_folder(
     return register.drop("modified", "problem")
 
 
+def inbox_backlog(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """List the files that the next intake into an output would load, and those that have gone."""
+    return backlog(TableStore(spark, output_folder(spark, output, "intake")), folder)
+
+
 def measure_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Count the files and bytes of each kind in each directory of an inbox, opening none."""
     directory = F.regexp_replace("file_path", r"/?[^/]*\z", "").alias("directory")
@@ -66,6 +71,7 @@ def load_large_form_file(
     schema: str | None = None,
     sep: str = forms.FORM_SEPARATOR,
     set_aside: bool = False,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """Store a delimited export of any size as a table of the declared schema, and give its rows.
 
@@ -73,7 +79,7 @@ def load_large_form_file(
     set aside.
     """
     target = f"{output_folder(spark, output, 'form_export')}/snapshot"
-    return load_delimited(spark, path, target, schema, sep, set_aside)["records"]
+    return load_delimited(spark, path, target, schema, sep, set_aside, encoding)["records"]
 
 
 def load_plates_any_preamble(

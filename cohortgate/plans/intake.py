@@ -21,19 +21,39 @@ REGISTER, BIOBANK_PAIRS = "register", "biobank_pairs"
 _PROBLEM = f"""CASE WHEN kind = '{inbox.UNKNOWN}' THEN 'of no known kind'
     WHEN n_bytes = 0 THEN 'empty'
     WHEN coalesce(n_records, 0) = 0 THEN coalesce(problem, 'no usable records') END AS problem"""
+_STATE = f"""CASE WHEN entry IS NULL THEN 'new' WHEN n_bytes IS NULL THEN 'gone'
+    WHEN entry.n_bytes <> n_bytes OR entry.modified <> modified THEN 'changed'
+    WHEN entry.problem IN ('{UNOPENED}', '{STILL_CHANGING}') THEN 'retry' END AS state"""
 
 
-def _new_or_changed(listing: DataFrame, store: TableStore) -> DataFrame:
-    """The listed files that the register lacks, or has ``seen`` in another state."""
-    if not store.version:
-        return listing.withColumn("seen", F.lit(False))
+def _compared(listing: DataFrame, store: TableStore) -> DataFrame:
+    """The files on which a listing and the register differ: their ``entry`` and ``state``."""
     # A register from before times were recorded gets the column, empty.
-    register = stack([store.read(REGISTER), listing.limit(0)])
+    register = stack([store.read(REGISTER, "n_records long, problem string"), listing.limit(0)])
     entries = register.select("file_path", F.struct("*").alias("entry"))
-    due = f"""entry IS NULL OR entry.n_bytes <> n_bytes OR entry.modified <> modified
-        OR entry.problem IN ('{UNOPENED}', '{STILL_CHANGING}')"""
-    compared = listing.join(entries, "file_path", "left").where(due)
-    return compared.selectExpr("* EXCEPT (entry)", "entry IS NOT NULL AS seen")
+    compared = listing.join(entries, "file_path", "full").selectExpr("*", _STATE)
+    return compared.where("state IS NOT NULL")
+
+
+def _new_or_changed(listing: DataFrame, store: TableStore) -> DataFrame:
+    """The listed files that the register lacks, or has ``seen`` in another state."""
+    due = _compared(listing, store).where("n_bytes IS NOT NULL")
+    return due.selectExpr("* EXCEPT (entry, state)", "entry IS NOT NULL AS seen")
+
+
+def backlog(store: TableStore, folder: str) -> DataFrame:
+    """How an inbox differs from what has been taken in. No file is opened and nothing is changed.
+
+    :func:`take_in` would load the files whose ``state`` is ``new``, ``changed`` or ``retry``, in
+    place of the ``n_loaded`` rows that they gave before. Those that are ``gone`` stay loaded.
+    """
+    return _compared(inbox.list_inbox(store.spark, folder), store).selectExpr(
+        "file_path",
+        "coalesce(kind, entry.kind) AS kind",
+        "state",
+        "n_bytes",
+        "coalesce(entry.n_records, 0) AS n_loaded",
+    )
 
 
 def _forget(change: Change, changed: DataFrame) -> None:
@@ -141,13 +161,14 @@ def load_delimited(
     schema: str | None = None,
     sep: str = "|",
     set_aside: bool = False,
+    encoding: str = "utf-8",
 ) -> TableSet:
     """Store a delimited file of any size as the typed table ``records``, whole or not at all.
 
     Without a declared schema, types are inferred. A record that does not fit stops the load or,
     with ``set_aside``, goes to the table ``misfits`` with its line and problem.
     """
-    text = DelimitedText(spark, source, sep)
+    text = DelimitedText(spark, source, sep, encoding)
     columns = text.schema(schema, infer_types=True)
     tables = {"records": text.table(columns, strict=not set_aside)}
     if set_aside:

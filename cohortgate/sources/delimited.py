@@ -46,12 +46,13 @@ class DelimitedText:
 
     A quote opens a value only as the first character of a field; elsewhere it is data, as are
     ``#``, backslashes and outer spaces. Empty fields and ``NA``, quoted or not, are null. The rows
-    are the same for files of any size, wherever they are divided among tasks.
+    are the same for files of any size, wherever they are divided among tasks. A record that is not
+    valid UTF-8 does not fit, unless the file's ``encoding`` is named, such as ``cp1252``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, sep: str = "|"):
+    def __init__(self, spark: SparkSession, path: str, sep: str = "|", encoding: str = "utf-8"):
         self.path, self.sep = path, sep
-        self.records = scan_records(spark, path, sep)
+        self.records = scan_records(spark, path, sep, encoding)
         names = split_fields(F.col("record"), sep)
         headers = (
             self.records.headers.groupBy(F.transform(names, F.lower))
@@ -92,7 +93,8 @@ class DelimitedText:
 
     def misfits(self, schema: StructType) -> DataFrame:
         """The ``file``, ``line_no``, ``record`` and ``problem`` of each that does not fit."""
-        return self._checked(schema).where("problem IS NOT NULL").drop("record_no", "row")
+        found = self._checked(schema).where("problem IS NOT NULL").drop("record_no", "row")
+        return found.withColumn("record", F.make_valid_utf8("record"))
 
     def _fields(self) -> DataFrame:
         return self.records.data.withColumn("fields", split_fields(F.col("record"), self.sep))
@@ -100,7 +102,10 @@ class DelimitedText:
     def _checked(self, schema: StructType) -> DataFrame:
         """Each record with its typed ``row``, and the first ``problem`` with it, if any."""
         found, due = F.size("fields"), len(schema)
-        problems = [F.when(found != due, F.format_string(f"%d fields instead of {due}", found))]
+        problems = [
+            F.when(~F.is_valid_utf8("record"), "not valid UTF-8"),
+            F.when(found != due, F.format_string(f"%d fields instead of {due}", found)),
+        ]
         values = []
         for place, field in enumerate(schema):
             text, fault = _value(place), f"{field.name} is no {field.dataType.simpleString()}"
@@ -135,13 +140,14 @@ def scan_delimited(
     schema: str | None = None,
     origin: str | None = None,
     infer_types: bool = False,
+    encoding: str = "utf-8",
 ) -> DataFrame:
     """The rows of a :class:`DelimitedText`. A record that does not fit stops the job.
 
     Columns are text, which keeps leading zeros, unless a schema is given or types are inferred.
     ``origin`` names a column to add, with the file that each row came from.
     """
-    text = DelimitedText(spark, path, sep)
+    text = DelimitedText(spark, path, sep, encoding)
     return text.table(text.schema(schema, infer_types), origin)
 
 
@@ -151,6 +157,7 @@ def scan_table_set(
     pattern: str = "*.txt",
     sep: str = "|",
     schemas: Mapping[str, str] | None = None,
+    encoding: str = "utf-8",
 ) -> dict[str, DataFrame]:
     """Each matching file in a folder as its own table, named by the file less its extension.
 
@@ -162,10 +169,11 @@ def scan_table_set(
         for name in files.list_names(spark, folder, hidden=r"\.|_[^.]*\Z")
         if fnmatchcase(name, pattern)
     }
-    declared = (schemas or {}).get
-    return run_each(
-        spark, lambda name: scan_delimited(spark, paths[name], sep, declared(name)), paths
-    )
+
+    def scan(name: str) -> DataFrame:
+        return scan_delimited(spark, paths[name], sep, (schemas or {}).get(name), encoding=encoding)
+
+    return run_each(spark, scan, paths)
 
 
 def text_content() -> Column:

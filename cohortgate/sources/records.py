@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortgate import files
+from cohortgate.functions.text import decoded
 from cohortgate.operators.joins import drop_members, measured
 from cohortgate.sources import record_tasks
 from cohortgate.sources.folders import list_one, read_lines
@@ -155,9 +156,9 @@ class Records:
         discard(*self.stored)
 
 
-def scan_records(spark: SparkSession, path: str, sep: str, strict: bool = True) -> Records:
+def scan_records(spark: SparkSession, path: str, sep: str, encoding: str = "utf-8") -> Records:
     """The records of a file of any name, or of the visible files in a folder."""
-    return find_records(_lines(spark, path), sep, strict)
+    return find_records(_lines(spark, path).withColumn("line", decoded("line", encoding)), sep)
 
 
 def _refuse(file: str, problem: str, line_no: int | None) -> NoReturn:
@@ -207,7 +208,9 @@ def find_records(lines: DataFrame, sep: str, strict: bool = True) -> Records:
     )
 
     def records(df: DataFrame) -> DataFrame:
-        bare = r"IF(endswith(line, '\r'), left(line, char_length(line) - 1), line) AS record"
+        # Cut by bytes, as a broken character before the CR would otherwise go with it.
+        cut = "string(substring(binary(line), 1, octet_length(line) - 1))"
+        bare = rf"IF(endswith(line, '\r'), {cut}, line) AS record"
         return df.selectExpr("file", "line_no", "record_no", bare)
 
     data = records(placed.where("stays")).union(records(joined.where("record_no > 0")))

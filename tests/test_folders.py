@@ -125,6 +125,12 @@ def test_a_rerun_opens_only_new_and_changed_files_and_counts_none_twice(spark, t
     deliver(folder, later)
     os.utime(folder / "plates/old.csv", (0, 0))
     opened.clear()
+    due = [
+        ("forms/b/doses.txt", "form", "changed", 4, 0),
+        ("forms/c/doses.txt", "form", "changed", 7, 2),
+        ("plates/old.csv", "plate", "new", len(PLATE), 0),
+    ]
+    assert bag(intake.inbox_backlog(spark, str(folder), output)) == bag(due) and not opened
     plates = file_states(f"{output}/tables/plate_rows")
     register = bag(intake.intake_inbox_folder(spark, str(folder), output))
     assert sorted(opened) == sorted(later)
@@ -137,6 +143,11 @@ def test_a_rerun_opens_only_new_and_changed_files_and_counts_none_twice(spark, t
     assert bag(intake.intake_inbox_folder(spark, str(folder), output)) == register and not opened
     assert bag(intake.intake_inbox_folder(spark, str(folder), f"{tmp_path}/afresh")) == register
 
+    (folder / "plates/p.csv").unlink()
+    assert bag(intake.intake_inbox_folder(spark, str(folder), output)) == register
+    gone = "plates/p.csv", "plate", "gone", None, 1
+    assert bag(intake.inbox_backlog(spark, str(folder), output)) == {gone: 1}
+
 
 def test_form_files_of_any_name_shared_among_tasks_give_the_same_tables(
     spark, settings, tmp_path, monkeypatch, opened

@@ -138,3 +138,19 @@ def test_a_file_without_records_is_an_empty_table(spark, tmp_path, text):
     (tmp_path / "a.txt").write_text(text)
     table = scan_delimited(spark, str(tmp_path), schema="n long")
     assert table.dtypes == [("n", "bigint")] and not table.collect()
+
+
+def test_other_encodings_are_read_if_named_and_never_silently_mangled(spark, settings, tmp_path):
+    rows = [("1", "plain"), ("2", "5 € “dose”\n±µg"), ("3", "café")]
+    text = 'n|note\r\n1|plain\r\n2|"5 € “dose”\n±µg"\r\n3|café\r\n'
+    (tmp_path / "a.txt").write_bytes(text.encode("cp1252"))
+    settings({SPLIT_BYTES: "9"})
+    path, output = f"{tmp_path}/a.txt", f"{tmp_path}/out"
+    assert bag(scan_table_set(spark, str(tmp_path), encoding="cp1252")["a"]) == bag(rows)
+    loaded = intake.load_large_form_file(spark, path, output, set_aside=True)
+    assert bag(loaded) == {(1, "plain"): 1}
+    misfits = read_snapshot(spark, f"{output}/snapshot")["misfits"].select("line_no", "problem")
+    assert bag(misfits) == bag((line_no, "not valid UTF-8") for line_no in (3, 5))
+    for encoding in ("utf-16", "shift_jis", "cp500"):
+        with pytest.raises(ValueError, match="single bytes"):
+            scan_delimited(spark, path, encoding=encoding)
