@@ -31,6 +31,8 @@ ROCKSDB = {
     # A commit then uploads the batch's changes, and whole snapshots are taken in the background.
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise every partition's store reserves megabytes of disk at each start, even if empty.
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
 
